@@ -36,21 +36,30 @@ def is_absent(column: str) -> str:
     return f"array_contains(absent_columns, {literal(column)})"
 
 
-def is_null_mark(cell: str) -> str:
-    """Whether the cell is exactly one of the null marks."""
-    return one_of(cell, NULL_MARKS)
-
-
-def is_blank(text: str) -> str:
-    """Whether stripped text stands for a missing value."""
-    return one_of(text, BLANKS)
+def _may_be_padded(cell: str) -> str:
+    """A test that most bare cells fail, and that is far cheaper than trimming them."""
+    return f"{cell} < '!' OR {cell} > '~' OR contains({literal(WHITE_SPACE)}, substring({cell}, -1))"
 
 
 def stripped(cell: str) -> str:
     """The cell without white space at either end."""
-    # Most cells begin and end with visible ASCII, which is far cheaper to see than to trim.
-    bare = f"{cell} >= '!' AND {cell} < '~' AND right({cell}, 1) BETWEEN '!' AND '~'"
-    return f"IF({bare}, {cell}, btrim({cell}, {literal(WHITE_SPACE)}))"
+    return f"IF({_may_be_padded(cell)}, btrim({cell}, {literal(WHITE_SPACE)}), {cell})"
+
+
+def is_empty(cell: str) -> str:
+    """Whether the cell holds nothing but white space."""
+    return f"({cell} < '!' OR {cell} > '~') AND btrim({cell}, {literal(WHITE_SPACE)}) = ''"
+
+
+def as_text(cell: str) -> str:
+    """The stripped cell, or null if it is a null mark or blank.
+
+    Null marks are looked for before stripping, so a padded ``NA`` survives as text. The lambda trims a
+    padded cell only once. It also keeps the projection out of whole-stage code generation, which would
+    put all columns into one method too large for the JVM to compile, at less than half the speed.
+    """
+    trimmed = f"get(filter(array(btrim({cell}, {literal(WHITE_SPACE)})), text -> NOT {one_of('text', BLANKS)}), 0)"
+    return f"CASE WHEN {one_of(cell, NULL_MARKS)} THEN NULL WHEN {_may_be_padded(cell)} THEN {trimmed} ELSE {cell} END"
 
 
 def as_date(text: str) -> str:
@@ -85,3 +94,8 @@ def to_cents(number: str) -> str:
     ``bround`` differs, because it rounds the decimal spelling: it gives 1.02 for 1.015, not 1.01.
     """
     return f"(rint(({number}) * 100D) / 100D + 0D)"
+
+
+def as_decimal(amount: str, kind: str) -> str:
+    """A double that ``to_cents`` gave, as a decimal type with two places; null if it does not fit."""
+    return f"try_cast(try_cast(rint({amount} * 100D) AS bigint) * 0.01 AS {kind})"

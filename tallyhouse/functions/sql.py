@@ -1,6 +1,7 @@
 """Helpers for composing Spark SQL expressions and applying them to a DataFrame."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +42,8 @@ def with_sql(rows: DataFrame, **expressions: str) -> DataFrame:
 def aggregate(rows: DataFrame, keys: Iterable[str], **measures: str) -> DataFrame:
     """Group by the key columns and compute the named measures; without keys the result is one row."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -22,21 +22,27 @@ BASKET = ("customer_id", "order_date")
 def frequent_sets(orders: DataFrame, min_baskets: int = 3, one_in: int = 1000) -> DataFrame:
     """The sets in at least ``min_baskets`` baskets and in one of every ``one_in``, with support and lift."""
     with Scratch(orders.sparkSession) as scratch:
-        contents = scratch.materialize(orders.where("customer_id IS NOT NULL").select(*BASKET, "product_name").distinct())
+        contents = scratch.materialize(
+            orders.where("customer_id IS NOT NULL").select(*BASKET, "product_name").distinct()
+        )
         total = contents.select(*BASKET).distinct().count()
         enough = f"baskets >= {max(min_baskets, -(-total // one_in))}"
         # Items are numbered in name order, so sorted items are sorted names.
         frequent = aggregate(contents, ["product_name"], baskets="count(*)").where(enough).orderBy("product_name")
         items = materialize(frequent.withColumn("item", F.monotonically_increasing_id()))
-        listed = aggregate(lookup(contents, items.drop("baskets"), ["product_name"]), BASKET, items="sort_array(collect_list(item))")
+        listed = aggregate(
+            lookup(contents, items.drop("baskets"), ["product_name"]), BASKET, items="sort_array(collect_list(item))"
+        )
         baskets = scratch.materialize(listed.select("items").where("array_size(items) >= 2"))
-        pairs = materialize(_count_pairs(with_sql(baskets, prefix="0L")).where(enough).drop("prefix"))
-        triples = materialize(_count_pairs(_by_first_item(scratch, baskets, pairs)).where(enough))
+        pairs = materialize(count_pairs(with_sql(baskets, prefix="0L")).where(enough).drop("prefix"))
+        triples = materialize(count_pairs(_by_first_item(scratch, baskets, pairs)).where(enough))
     sets = pairs.selectExpr("left AS item_1", "right AS item_2", "bigint(NULL) AS item_3", "baskets").unionByName(
         triples.selectExpr("prefix AS item_1", "left AS item_2", "right AS item_3", "baskets")
     )
     for place in (1, 2, 3):
-        member = items.selectExpr(f"item AS item_{place}", f"product_name AS product_{place}", f"baskets / {total}D AS support_{place}")
+        member = items.selectExpr(
+            f"item AS item_{place}", f"product_name AS product_{place}", f"baskets / {total}D AS support_{place}"
+        )
         sets = sets.join(member, f"item_{place}", "left")
     return sets.selectExpr(
         "product_1",
@@ -56,7 +62,7 @@ def _by_first_item(scratch: Scratch, baskets: DataFrame, pairs: DataFrame) -> Da
     return projected.selectExpr("prefix", "array_intersect(items, partners) AS items").where("array_size(items) >= 2")
 
 
-def _count_pairs(baskets: DataFrame, tile: int = 2048) -> DataFrame:
+def count_pairs(baskets: DataFrame, tile: int = 2048) -> DataFrame:
     """Per ``prefix``, in how many rows of ``items`` each two items occur together.
 
     A task multiplies its baskets' incidence matrix by itself, a tile at a time. Pairs are never listed
@@ -75,9 +81,16 @@ def _count_pairs(baskets: DataFrame, tile: int = 2048) -> DataFrame:
         for low in range(0, len(items), tile):
             first = incidence(rows, columns, low, len(items))
             for high in range(low, len(items), tile):
-                together = np.triu(first.T @ first, 1) if high == low else first.T @ incidence(rows, columns, high, len(items))
+                together = np.triu(first.T @ first, 1) if high == low else first.T @ incidence(
+                    rows, columns, high, len(items)
+                )
                 left, right = np.nonzero(together)
-                counts = [np.full(len(left), prefix), items[low + left], items[high + right], together[left, right].astype(np.int64)]
+                counts = [
+                    np.full(len(left), prefix),
+                    items[low + left],
+                    items[high + right],
+                    together[left, right].astype(np.int64),
+                ]
                 yield pa.record_batch(counts, names=["prefix", "left", "right", "baskets"])
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,5 +101,7 @@ def _count_pairs(baskets: DataFrame, tile: int = 2048) -> DataFrame:
                 for start in range(0, len(group), tile):
                     yield from count(prefixes[group[0]], batch["items"].take(group[start : start + tile]))
 
-    partial_counts = baskets.select("prefix", "items").mapInArrow(count_batches, "prefix bigint, left bigint, right bigint, baskets bigint")
+    partial_counts = baskets.select("prefix", "items").mapInArrow(
+        count_batches, "prefix bigint, left bigint, right bigint, baskets bigint"
+    )
     return aggregate(partial_counts, ["prefix", "left", "right"], baskets="sum(baskets)")

@@ -43,7 +43,9 @@ def _customer_states(orders: DataFrame, horizon_days: int, cutoff_days_ago: int)
     """Each customer's features at the cutoff and, as a training example, one horizon before it."""
     latest = aggregate(orders, [], day="max(order_date)").scalar()
     visits = orders.where("customer_id IS NOT NULL").select("customer_id", "order_date").distinct()
-    viewed = with_sql(visits.withColumn("days_ago", F.datediff(latest, "order_date")), is_example="explode(array(false, true))")
+    viewed = with_sql(
+        visits.withColumn("days_ago", F.datediff(latest, "order_date")), is_example="explode(array(false, true))"
+    )
     aged = with_sql(viewed, age=f"days_ago - {cutoff_days_ago} - IF(is_example, {horizon_days}, 0)")
     states = aggregate(
         aged,
@@ -63,7 +65,9 @@ def _fit(examples: DataFrame) -> str | None:
     rarer = aggregate(examples, [], rarer="least(count_if(churned), count_if(NOT churned))").collect()[0].rarer
     if rarer < MIN_EXAMPLES:
         return None
-    training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_sql(examples, label="double(churned)"))
+    training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
+        with_sql(examples, label="double(churned)")
+    )
     model = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4).fit(training)
     terms = (f"({float(weight)!r}D) * {name}" for name, weight in zip(FEATURES, model.coefficients))
     return f"1 / (1 + exp(-(({model.intercept!r}D) + {' + '.join(terms)})))"

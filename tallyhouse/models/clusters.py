@@ -28,24 +28,33 @@ def cluster_customers(orders: DataFrame, k: int = 5, attempts: int = 4) -> DataF
     points = _standardized(with_sql(customers, **COORDINATES))
     with Scratch(orders.sparkSession) as scratch:
         centres = _fit_centres(scratch, points, k, attempts)
-    distances = (" + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(COORDINATES, centre)) for centre in centres)
+    distances = (
+        " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(COORDINATES, centre)) for centre in centres
+    )
     placed = with_sql(points, distances=f"array({', '.join(distances)})")
     return placed.selectExpr(*customers.columns, "int(array_position(distances, array_min(distances)) - 1) AS cluster")
 
 
 def _standardized(points: DataFrame) -> DataFrame:
     """Scale each coordinate to mean 0 and variance 1; a constant one becomes 0."""
-    moments = aggregate(points, [], **{name: f"struct(avg({name}), stddev_pop({name}))" for name in COORDINATES}).collect()[0]
+    moments = aggregate(
+        points, [], **{name: f"struct(avg({name}), stddev_pop({name}))" for name in COORDINATES}
+    ).collect()[0]
     return with_sql(
         points,
-        **{name: f"({name} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D" for name, (mean, deviation) in zip(COORDINATES, moments)},
+        **{
+            name: f"({name} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
+            for name, (mean, deviation) in zip(COORDINATES, moments)
+        },
     )
 
 
 def _pooled(points: DataFrame, cell: str) -> DataFrame:
     """The mean and number of the points in each cell; ``cell`` maps a coordinate to its cell's."""
     celled = with_sql(points, cell=f"struct({', '.join(cell.format(name) for name in COORDINATES)})")
-    return aggregate(celled, ["cell"], mean=f"array({', '.join(f'avg({name})' for name in COORDINATES)})", weight="double(count(*))").drop("cell")
+    return aggregate(
+        celled, ["cell"], mean=f"array({', '.join(f'avg({name})' for name in COORDINATES)})", weight="double(count(*))"
+    ).drop("cell")
 
 
 def _fit_centres(scratch: Scratch, points: DataFrame, k: int, attempts: int) -> list[list[float]]:
@@ -56,7 +65,9 @@ def _fit_centres(scratch: Scratch, points: DataFrame, k: int, attempts: int) ->
         if len(few) <= k:
             return _by_spending([cell.mean for cell in few] or [[0.0] * len(COORDINATES)])
     training = cells.select(array_to_vector("mean").alias("features"), "weight")
-    starts = (KMeans(k=k, seed=seed, weightCol="weight", initSteps=3, maxIter=100, tol=0.01) for seed in range(attempts))
+    starts = (
+        KMeans(k=k, seed=seed, weightCol="weight", initSteps=3, maxIter=100, tol=0.01) for seed in range(attempts)
+    )
     models = run_together(scratch.spark, *(partial(start.fit, training) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return _by_spending([centre.tolist() for centre in best.clusterCenters()])

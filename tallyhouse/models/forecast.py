@@ -25,21 +25,42 @@ def forecast_revenue(orders: DataFrame, horizon: int = 6) -> DataFrame:
     span = aggregate(monthly, [], span="struct(min(month) AS first, max(month) AS last)").scalar()
     origins = with_sql(monthly.withColumn("span", span), kind="explode(array('test', 'future'))")
     placed = with_sql(origins, origin=f"add_months(span.last, IF(kind = 'test', {1 - horizon}, 1))")
-    history = with_sql(placed, months_known=months_apart("span.first", "origin"), months_back=months_apart("month", "origin"))
+    history = with_sql(
+        placed, months_known=months_apart("span.first", "origin"), months_back=months_apart("month", "origin")
+    )
     targets = with_sql(_fit(history, horizon), step=f"explode(sequence(0, {horizon - 1}))")
-    forecasts = targets.selectExpr(*SERIES, "add_months(origin, step) AS month", "kind", "coalesce(level * season[step], flat, 0D) AS forecast")
+    forecasts = targets.selectExpr(
+        *SERIES, "add_months(origin, step) AS month", "kind", "coalesce(level * season[step], flat, 0D) AS forecast"
+    )
     return forecasts.join(monthly, [*SERIES, "month"], "left").selectExpr(
         *SERIES, "month", "kind", f"IF(kind = 'test', {money('coalesce(revenue, 0)')}, NULL) AS actual", "forecast"
     )
 
 
 def _fit(history: DataFrame, horizon: int) -> DataFrame:
-    """Per kind and series its yearly ``level``, the ``season`` of each step, and a ``flat`` mean for short histories."""
+    """Per kind and series: a yearly ``level``, each step's ``season``, and a ``flat`` mean for short histories."""
     dated = with_sql(history, years_back="(months_back - 1) DIV 12", past="IF(months_back > 0, double(revenue), 0D)")
-    weighted = with_sql(dated, weighted=f"IF(years_back < months_known DIV 12, past * pow({YEAR_WEIGHT}, years_back), 0D)")
-    last_year, year_before = "sum(IF(years_back = 0, past, 0D))", "sum(IF(years_back = 1 AND months_known >= 24, past, 0D))"
+    weighted = with_sql(
+        dated, weighted=f"IF(years_back < months_known DIV 12, past * pow({YEAR_WEIGHT}, years_back), 0D)"
+    )
+    last_year = "sum(IF(years_back = 0, past, 0D))"
+    year_before = "sum(IF(years_back = 1 AND months_known >= 24, past, 0D))"
     growth = f"IF({year_before} > 0, least(greatest({last_year} / {year_before}, {MIN_GROWTH}), {MAX_GROWTH}), 1D)"
-    seasons = (f"try_divide(sum(IF(pmod(months_back + {step}, 12) = 0, weighted, 0D)), sum(weighted))" for step in range(horizon))
-    totals = aggregate(weighted, ["kind"], total="sum(weighted)", next_year=f"{last_year} * {growth}", season=f"array({', '.join(seasons)})")
-    series = aggregate(weighted, ["kind", "origin", *SERIES], own="sum(weighted)", flat="try_divide(sum(past), greatest(max(months_known), 0))")
+    seasons = (
+        f"try_divide(sum(IF(pmod(months_back + {step}, 12) = 0, weighted, 0D)), sum(weighted))"
+        for step in range(horizon)
+    )
+    totals = aggregate(
+        weighted,
+        ["kind"],
+        total="sum(weighted)",
+        next_year=f"{last_year} * {growth}",
+        season=f"array({', '.join(seasons)})",
+    )
+    series = aggregate(
+        weighted,
+        ["kind", "origin", *SERIES],
+        own="sum(weighted)",
+        flat="try_divide(sum(past), greatest(max(months_known), 0))",
+    )
     return with_sql(series.join(totals, "kind"), level="next_year * try_divide(own, total)")

@@ -20,7 +20,9 @@ def identity_groups(orders: DataFrame) -> DataFrame:
     known = orders.where("customer_id IS NOT NULL")
     with Scratch(orders.sparkSession) as scratch:
         sightings = known.where("customer_name IS NOT NULL AND city IS NOT NULL").select("customer_id", *ADDRESS)
-        shared = aggregate(sightings, ADDRESS, hub="min(customer_id)", last="max(customer_id)").where("hub < last").drop("last")
+        shared = aggregate(
+            sightings, ADDRESS, hub="min(customer_id)", last="max(customer_id)"
+        ).where("hub < last").drop("last")
         links = lookup(sightings, scratch.materialize(shared), ADDRESS).selectExpr("customer_id AS a", "hub AS b")
         roots = connected_components(scratch, links).withColumnRenamed("node", "customer_id")
         customers = aggregate(known, ["customer_id"], revenue=REVENUE).join(roots, "customer_id", "left")

@@ -6,12 +6,14 @@ and ``Desk 148`` are different products. A name that fits several products is no
 """
 
 import unicodedata
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.measures import ORDERS, PROFIT, REVENUE
 from tallyhouse.functions.sql import aggregate, literal, with_sql
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, possibly_among
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 
 # Latin letters with accents, and the letters that remain without them.
@@ -21,6 +23,10 @@ ACCENTED = {
     if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]).isascii()
 }
 
+# Combining accents and zero-width characters; and what separates words, which + and # do not.
+INVISIBLE = r"[\p{M}\p{Cf}]"
+SEPARATORS = r"[^\p{L}\p{N}+#]+"
+
 # What tells models apart: numbers, and words of one or two letters such as sizes.
 MODEL_MARKS = r"\p{N}+|(?<![\p{L}\p{N}])\p{L}{1,2}(?![\p{L}\p{N}])"
 
@@ -31,8 +37,16 @@ MIN_LENGTH_FOR_SLIPS = 8
 def plain_name(name: str) -> str:
     """A name in lower case without accents, its words separated by single spaces."""
     letters = f"translate(lower({name}), {literal(''.join(ACCENTED))}, {literal(''.join(ACCENTED.values()))})"
-    visible = f"regexp_replace({letters}, {literal(r'[\p{M}\p{Cf}]')}, '')"
-    return f"coalesce(nullif(trim(regexp_replace({visible}, {literal(r'[^\p{L}\p{N}+#]+')}, ' ')), ''), {name})"
+    visible = f"regexp_replace({letters}, {literal(INVISIBLE)}, '')"
+    folded = f"IF(length({name}) = octet_length({name}), lower({name}), {visible})"
+    return f"trim(regexp_replace({folded}, {literal(SEPARATORS)}, ' '))"
+
+
+def _with_plain_name(rows: DataFrame) -> DataFrame:
+    """Add ``plain`` and a hash of its model ``marks``. A name of punctuation alone stands for itself."""
+    plain = with_sql(rows, plain=plain_name("product_name"))
+    marks = f"xxhash64(regexp_extract_all(plain, {literal(MODEL_MARKS)}, 0))"
+    return with_sql(plain, plain="IF(plain = '', product_name, plain)", marks=marks)
 
 
 def consolidate_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -42,10 +56,12 @@ def consolidate_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     no product; variants of an unlisted name get its most ordered spelling as their canonical name.
     """
     sold = aggregate(orders, ["product_name"], orders=ORDERS, revenue=REVENUE, profit=PROFIT)
-    names = materialize(with_sql(sold, plain=plain_name("product_name")))
-    listed = catalog.selectExpr("product_name", "struct(id, product_name AS name) AS product")
-    resolved = materialize(_resolve(names, with_sql(listed, plain=plain_name("product_name"))))
-    joined = lookup(names, resolved, ["plain"]).join(listed, "product_name", "left")
+    products = catalog.selectExpr("product_name", "struct(id, product_name AS name) AS product")
+    names, listed = run_together(
+        orders.sparkSession, *(partial(materialize, _with_plain_name(rows)) for rows in (sold, products))
+    )
+    resolved = materialize(_resolve(names, listed))
+    joined = lookup(names, resolved, ["plain"]).join(products, "product_name", "left")
     return joined.selectExpr(
         "product_name",
         "coalesce(product.id, found.id) AS product_id",
@@ -59,18 +75,26 @@ def consolidate_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def consolidated_totals(names: DataFrame) -> DataFrame:
     """The totals of ``consolidate_names`` per product instead of per spelling."""
-    return aggregate(names, ["product_id", "canonical_name"], spellings="count(*)", orders="sum(orders)", revenue=REVENUE, profit=PROFIT)
+    return aggregate(
+        names,
+        ["product_id", "canonical_name"],
+        spellings="count(*)",
+        orders="sum(orders)",
+        revenue=REVENUE,
+        profit=PROFIT,
+    )
 
 
 def _resolve(names: DataFrame, listed: DataFrame) -> DataFrame:
     """Per plain name of the orders: the product ``found``, the ``match`` and the ``usual_name``."""
-    spellings = aggregate(names, ["plain"], usual_name="min(struct(-orders, product_name)).product_name")
-    alike = aggregate(listed, ["plain"], low="min(product)", high="max(product)")
-    strangers = _slips(spellings.join(alike, "plain", "left_anti"))
-    # Each side is reduced to its two extremes per key, which tells one product from several without pairing names.
-    reachable = aggregate(_slips(alike), ["slip"], low="min(low)", high="max(high)")
-    near = aggregate(strangers.join(reachable, "slip"), ["plain"], near_low="min(low)", near_high="max(high)")
-    return spellings.join(alike, "plain", "left").join(near, "plain", "left").selectExpr(
+    key = ["plain", "marks"]
+    spellings = aggregate(names, key, usual_name="min(struct(-orders, product_name)).product_name")
+    alike = aggregate(listed, key, low="min(product)", high="max(product)")
+    strangers = spellings.join(alike, key, "left_anti")
+    # Keeping the two extremes per key tells one product from several without pairing names.
+    reachable = aggregate(_slips(possibly_among(alike, strangers, "marks")), ["slip"], low="min(low)", high="max(high)")
+    near = aggregate(_slips(strangers).join(reachable, "slip"), key, near_low="min(low)", near_high="max(high)")
+    return spellings.join(alike, key, "left").join(near, key, "left").selectExpr(
         "plain",
         "usual_name",
         "CASE WHEN low = high THEN low WHEN near_low = near_high THEN near_low END AS found",
@@ -84,6 +108,6 @@ def _slips(names: DataFrame) -> DataFrame:
 
     Two names share a key if they differ by one added, dropped, wrong or moved character.
     """
-    marked = with_sql(names.where(f"length(plain) >= {MIN_LENGTH_FOR_SLIPS}"), marks=f"xxhash64(regexp_extract_all(plain, {literal(MODEL_MARKS)}, 0))")
-    gaps = with_sql(marked, gap="explode(sequence(0, length(plain)))")
-    return with_sql(gaps, slip="xxhash64(marks, concat(left(plain, gap), substring(plain, gap + 2)))").drop("marks", "gap")
+    long_enough = names.where(f"length(plain) >= {MIN_LENGTH_FOR_SLIPS}")
+    gaps = with_sql(long_enough, gap="explode(sequence(0, length(plain)))")
+    return with_sql(gaps, slip="xxhash64(marks, concat(left(plain, gap), substring(plain, gap + 2)))")

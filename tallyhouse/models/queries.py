@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import baskets, churn, clusters, discounts, forecast, identity, product_names, recommendations, segments
+from tallyhouse.models import (
+    baskets,
+    churn,
+    clusters,
+    discounts,
+    forecast,
+    identity,
+    product_names,
+    recommendations,
+    segments,
+)
 from tallyhouse.sources.datasets import read_dataset, read_orders
 
 
@@ -48,7 +58,9 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_name_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product name in the orders, mapped to its catalog product."""
-    return product_names.consolidate_names(read_orders(spark, data_dir), read_dataset(spark, data_dir, "product_catalog"))
+    return product_names.consolidate_names(
+        read_orders(spark, data_dir), read_dataset(spark, data_dir, "product_catalog")
+    )
 
 
 def consolidated_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,10 @@ def recommend(orders: DataFrame, count: int = 10, test_days: int = 90) -> DataFr
         history = scratch.materialize(lookup(purchases, products, ["product_name"]).drop("product_name", "share"))
         owned = history.where("times > 0")
         favourites = scratch.materialize(_favourites(owned, customers.count()))
-        rules = scratch.materialize(_rules(owned, favourites))
-        suggestions = lookup(favourites, rules, ["favourite"]).drop("favourite").unionByName(_most_popular(customers, count))
+        rules = scratch.materialize(_rules(scratch, owned, favourites))
+        suggestions = lookup(favourites, rules, ["favourite"]).drop("favourite").unionByName(
+            _most_popular(customers, count)
+        )
         # The history joins in as rows of its own, which saves two joins on the candidates.
         known = history.selectExpr("customer_id", "rank", "times > 0 AS owned", "later")
         candidates = aggregate(
@@ -78,17 +80,25 @@ def _ranked_products(trained: DataFrame) -> DataFrame:
 
 
 def _favourites(owned: DataFrame, customer_count: int) -> DataFrame:
-    telling = with_sql(owned.where(f"buyers >= {MIN_BUYERS_OF_FAVOURITE}"), weight=f"times * ln({customer_count} / buyers)")
-    return top_per_group(telling, ["customer_id"], "weight DESC, rank", FAVOURITES).selectExpr("customer_id", "rank AS favourite")
+    telling = with_sql(
+        owned.where(f"buyers >= {MIN_BUYERS_OF_FAVOURITE}"), weight=f"times * ln({customer_count} / buyers)"
+    )
+    return top_per_group(telling, ["customer_id"], "weight DESC, rank", FAVOURITES).selectExpr(
+        "customer_id", "rank AS favourite"
+    )
 
 
-def _rules(owned: DataFrame, favourites: DataFrame) -> DataFrame:
+def _rules(scratch: Scratch, owned: DataFrame, favourites: DataFrame) -> DataFrame:
     """Per ``favourite``, the products that its peer group buys, with their ``confidence``."""
     sizes = aggregate(owned, ["customer_id"], others="count(*) - 1")
-    groups = materialize(aggregate(favourites.join(sizes, "customer_id"), ["favourite"], group_purchases="sum(others)"))
+    groups = scratch.materialize(
+        aggregate(favourites.join(sizes, "customer_id"), ["favourite"], group_purchases="sum(others)")
+    )
     paired = lookup(owned.select("customer_id", "rank"), favourites, ["customer_id"]).where("rank != favourite")
     counts = aggregate(paired, ["favourite", "rank"], peers="count(*)").where(f"peers >= {MIN_CONFIDENCE * SHRINKAGE}")
-    rules = lookup(counts, groups, ["favourite"]).selectExpr("favourite", "rank", f"peers / (group_purchases + {SHRINKAGE}) AS confidence")
+    rules = lookup(counts, groups, ["favourite"]).selectExpr(
+        "favourite", "rank", f"peers / (group_purchases + {SHRINKAGE}) AS confidence"
+    )
     return rules.where(f"confidence >= {MIN_CONFIDENCE}")
 
 
@@ -98,6 +108,8 @@ def _most_popular(customers: DataFrame, count: int) -> DataFrame:
     No product beyond these can win without a rule, so the ranking stays exact. The ranks of a customer
     who has bought a great deal are listed in chunks, on many tasks.
     """
-    chunks = customers.selectExpr("customer_id", f"owned + {count} AS last", f"explode(sequence(1L, owned + {count}, {RANKS_PER_CHUNK})) AS first")
+    chunks = customers.selectExpr(
+        "customer_id", f"owned + {count} AS last", f"explode(sequence(1L, owned + {count}, {RANKS_PER_CHUNK})) AS first"
+    )
     ranks = f"explode(sequence(first, least(first + {RANKS_PER_CHUNK - 1}, last)))"
     return chunks.repartition("customer_id", "first").selectExpr("customer_id", f"{ranks} AS rank", "0D AS confidence")

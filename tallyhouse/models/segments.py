@@ -25,23 +25,35 @@ def impute_segments(orders: DataFrame, test_months: int = 6) -> DataFrame:
     described = with_sql(
         orders.withColumn("latest", latest),
         is_training=f"segment IS NOT NULL AND {months_apart('order_date', 'latest')} >= {int(test_months)}",
-        **{name: f"xxhash64('{name}', to_json(struct({parts})))" for name, (parts, _) in CLUES.items()},
+        **{name: f"xxhash64('{name}', {parts})" for name, (parts, _) in CLUES.items()},
     )
     priors, evidence = _train(described.where("is_training"))
     scored = described.where("NOT is_training").select("order_id", "segment", *CLUES)
     for name in CLUES:
         scored = lookup(scored, evidence.selectExpr(f"clue AS {name}", f"weights AS {name}_weights"), [name], "left")
     ranked = aggregate(priors, [], priors="collect_list(struct(segment, ln(share) AS score))").scalar()
-    score = " + ".join(["prior.score", *(f"coalesce(try_element_at({name}_weights, prior.segment), 0D)" for name in CLUES)])
+    score = " + ".join(
+        ["prior.score", *(f"coalesce(try_element_at({name}_weights, prior.segment), 0D)" for name in CLUES)]
+    )
     best = f"array_min(transform(priors, prior -> struct(-({score}) AS loss, prior.segment AS segment))).segment"
-    return scored.withColumn("priors", ranked).selectExpr("order_id", "segment AS actual_segment", f"{best} AS predicted_segment")
+    return scored.withColumn("priors", ranked).selectExpr(
+        "order_id", "segment AS actual_segment", f"{best} AS predicted_segment"
+    )
 
 
 def _train(training: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The segments' shares, and per clue value how much it adds to each segment's log odds."""
     clues = ", ".join(f"struct({name} AS clue, {strength} AS strength)" for name, (_, strength) in CLUES.items())
-    counts = materialize(aggregate(training.selectExpr("segment", f"inline(array({clues}))"), ["clue", "strength", "segment"], n="count(*)"))
-    sizes = aggregate(counts, ["segment"], size="sum(n)").withColumn("total", aggregate(counts, [], total="sum(n)").scalar())
+    counts = materialize(
+        aggregate(
+            training.selectExpr("segment", f"inline(array({clues}))"), ["clue", "strength", "segment"], n="count(*)"
+        )
+    )
+    sizes = aggregate(counts, ["segment"], size="sum(n)").withColumn(
+        "total", aggregate(counts, [], total="sum(n)").scalar()
+    )
     priors = sizes.selectExpr("segment", "size / total AS share")
     weighted = with_sql(counts.join(priors, "segment"), weight="ln(1 + n / (strength * share))")
-    return priors, materialize(aggregate(weighted, ["clue"], weights="map_from_entries(collect_list(struct(segment, weight)))"))
+    return priors, materialize(
+        aggregate(weighted, ["clue"], weights="map_from_entries(collect_list(struct(segment, weight)))")
+    )

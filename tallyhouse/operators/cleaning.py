@@ -42,22 +42,9 @@ def strip_strings(feed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> Da
     return with_sql(feed, **{name: cells.stripped(name) for name in columns})
 
 
-def drop_null_marks(feed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """Make null the cells of absent columns and those that are exactly a null mark such as ``N/A``."""
-    return with_sql(feed, **{name: f"IF({is_absent(name)} OR {cells.is_null_mark(name)}, NULL, {name})" for name in columns})
-
-
-def drop_blanks(feed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """Make null the stripped cells that are empty or ``nan``."""
-    return with_sql(feed, **{name: f"IF({cells.is_blank(name)}, NULL, {name})" for name in columns})
-
-
 def normalize_nulls(feed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """Stripped cells, null where the value is missing.
-
-    Null marks are looked for before stripping, so a padded ``NA`` survives as text.
-    """
-    return drop_blanks(strip_strings(drop_null_marks(feed, columns), columns), columns)
+    """Strip the cells, and make null those that are absent, blank or a null mark such as ``N/A``."""
+    return with_sql(feed, **{name: f"IF({is_absent(name)}, NULL, {cells.as_text(name)})" for name in columns})
 
 
 def default_segment(feed: DataFrame) -> DataFrame:
@@ -93,7 +80,9 @@ def clamp_discount(rows: DataFrame) -> DataFrame:
 
 def derive_revenue(rows: DataFrame) -> DataFrame:
     """Replace the sender's revenue wherever the file has price, quantity and discount."""
-    return with_sql(rows, revenue=f"IF({REVENUE_IS_DERIVED}, {to_cents('unit_price * quantity * (1D - discount)')}, revenue)")
+    return with_sql(
+        rows, revenue=f"IF({REVENUE_IS_DERIVED}, {to_cents('unit_price * quantity * (1D - discount)')}, revenue)"
+    )
 
 
 def derive_profit(rows: DataFrame) -> DataFrame:

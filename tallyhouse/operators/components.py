@@ -5,9 +5,10 @@ number of passes that is logarithmic in the length of a chain, and never adds ed
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_broadcast, salted_join
 from tallyhouse.sources.scratch import Scratch
 
 
@@ -16,14 +17,25 @@ def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
 
     Roots get no row of their own. The result stays readable as long as ``scratch`` does.
     """
-    edges = _keep(scratch, links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
-    while not _is_forest_of_stars(edges):
-        edges = _small_star(scratch, _large_star(scratch, edges))
-    return edges.selectExpr("high AS node", "low AS root")
+    ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = scratch.materialize(ordered.distinct())
+    # No step adds edges, and there is at most one least neighbour per edge, so one measurement holds for all passes.
+    small = fits_broadcast(edges)
 
+    def with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+        least = aggregate(edges, ["high"], least="min(low)").withColumnRenamed("high", end)
+        if small:
+            return edges.join(F.broadcast(least), end, "left")
+        return salted_join(edges, least, [end], "left")
 
-def _keep(scratch: Scratch, edges: DataFrame) -> DataFrame:
-    return scratch.materialize(edges.where("high != low").distinct())
+    while not _is_forest_of_stars(edges):
+        # Large star: every edge's lower end moves on to that node's own least neighbour.
+        moved = with_least_neighbour(edges, "low").selectExpr("high", "coalesce(least, low) AS low")
+        edges = moved if small else scratch.materialize(moved.distinct())
+        # Small star: every node and its lower neighbours hang on the least of them.
+        hung = with_least_neighbour(edges, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low")
+        edges = scratch.materialize(hung.distinct())
+    return edges.selectExpr("high AS node", "low AS root")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -31,19 +43,3 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("inline(array(struct(high AS node, 1 AS up), struct(low AS node, 0 AS up)))")
     nodes = aggregate(ends, ["node"], up="sum(up)", degree="count(*)")
     return nodes.where("up > 0 AND degree > 1").isEmpty()
-
-
-def _least_neighbours(scratch: Scratch, edges: DataFrame) -> DataFrame:
-    return scratch.materialize(aggregate(edges, ["high"], least="min(low)"))
-
-
-def _large_star(scratch: Scratch, edges: DataFrame) -> DataFrame:
-    """Move every edge's lower end on to that node's own least neighbour."""
-    onward = _least_neighbours(scratch, edges).withColumnRenamed("high", "low")
-    return _keep(scratch, lookup(edges, onward, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low"))
-
-
-def _small_star(scratch: Scratch, edges: DataFrame) -> DataFrame:
-    """Hang every node and its lower neighbours on the least of them."""
-    paired = lookup(edges, _least_neighbours(scratch, edges), ["high"])
-    return _keep(scratch, paired.selectExpr("IF(low = least, high, low) AS high", "least AS low"))

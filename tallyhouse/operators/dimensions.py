@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import rounded_ratio
 from tallyhouse.functions.sql import aggregate
-from tallyhouse.operators.ranking import assign_ids
-from tallyhouse.schema import PRODUCT_TYPES
+from tallyhouse.operators.ranking import assign_ids, last_id
+from tallyhouse.schema import PRODUCT_TYPES, REGION_TYPES
 from tallyhouse.sources.datasets import small_table
 
 # The sales regions that every installation has, with their time zones.
@@ -21,21 +21,25 @@ STANDARD_REGIONS = {
 }
 
 
-def with_standard_regions(regions: DataFrame) -> DataFrame:
-    """The dimension as it is, plus every standard region whose exact name it lacks."""
+def missing_regions(regions: DataFrame) -> DataFrame:
+    """The standard regions whose exact name the dimension lacks, as new rows for it."""
     standard = small_table(
         regions.sparkSession,
         {"position": "int", "region_name": "string", "country": "string", "timezone": "string"},
-        [(position, name, STANDARD_COUNTRY, zone) for position, (name, zone) in enumerate(STANDARD_REGIONS.items(), start=1)],
+        [
+            (position, name, STANDARD_COUNTRY, zone)
+            for position, (name, zone) in enumerate(STANDARD_REGIONS.items(), start=1)
+        ],
     )
-    last_id = aggregate(regions, [], last_id="greatest(max(id), 0)").scalar()
-    missing = standard.join(regions, "region_name", "left_anti").withColumn("id", last_id + F.col("position"))
-    return regions.unionByName(missing.drop("position"))
+    missing = standard.join(regions, "region_name", "left_anti")
+    return missing.withColumn("id", last_id(regions) + F.col("position")).select(*REGION_TYPES)
 
 
 def latest_product_facts(orders: DataFrame) -> DataFrame:
     """Each sold product's labels and unit cost, as of its latest order."""
-    latest = aggregate(orders, ["product_name"], latest="max(struct(order_date, order_id, category, sub_category, cost, quantity))")
+    latest = aggregate(
+        orders, ["product_name"], latest="max(struct(order_date, order_id, category, sub_category, cost, quantity))"
+    )
     unit_cost = rounded_ratio("latest.cost", "latest.quantity", places=2, precision=12)
     return latest.selectExpr("product_name", "latest.category", "latest.sub_category", f"{unit_cost} AS base_cost")
 

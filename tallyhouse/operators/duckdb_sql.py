@@ -3,13 +3,35 @@
 The tests compare the Spark jobs with these statements.
 """
 
-TEXT = ("order_id", "region", "state", "city", "category", "sub_category", "product_name", "customer_id", "customer_name", "segment")
+TEXT = (
+    "order_id",
+    "region",
+    "state",
+    "city",
+    "category",
+    "sub_category",
+    "product_name",
+    "customer_id",
+    "customer_name",
+    "segment",
+)
 AMOUNTS = ("unit_price", "discount", "revenue", "cost", "profit")
 COLUMNS = (
     "order_id", "order_date", "ship_date", "region", "state", "city", "category", "sub_category", "product_name",
     "quantity", "unit_price", "discount", "revenue", "cost", "profit", "customer_id", "customer_name", "segment",
 )
-REQUIRED = ("order_id", "order_date", "region", "category", "product_name", "quantity", "unit_price", "discount", "revenue", "profit")
+REQUIRED = (
+    "order_id",
+    "order_date",
+    "region",
+    "category",
+    "product_name",
+    "quantity",
+    "unit_price",
+    "discount",
+    "revenue",
+    "profit",
+)
 FROZEN = tuple(name for name in COLUMNS if name not in ("order_id", "ship_date", "revenue", "profit"))
 ALL_COLUMNS = ", ".join(COLUMNS)
 

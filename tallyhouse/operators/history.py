@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal, with_sql
+from tallyhouse.operators.joins import possibly_among
 from tallyhouse.schema import CORRECTABLE_COLUMNS, FIXED_COLUMNS
 
 IN_TURN = "OVER (PARTITION BY order_id ORDER BY source_file NULLS FIRST)"
@@ -16,50 +17,49 @@ IN_TURN = "OVER (PARTITION BY order_id ORDER BY source_file NULLS FIRST)"
 def _states(stored: DataFrame, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each order's successive values as ``state``; the stored row has a null ``source_file``."""
     state = f"struct({', '.join(columns)}) AS state"
-    handed_over = staged.select("order_id", "source_file", *columns).distinct().selectExpr("order_id", "source_file", state)
+    handed_over = staged.select("order_id", "source_file", *columns).distinct().selectExpr(
+        "order_id", "source_file", state
+    )
     return stored.selectExpr("order_id", "string(NULL) AS source_file", state).unionByName(handed_over)
 
 
-def _touched(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    return stored.join(staged.select("order_id").distinct(), "order_id", "left_semi")
-
-
 def change_log(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Per staged row, whether it inserts, updates or changes nothing, with the values before and after."""
-    states = _states(_touched(stored, staged), staged, CORRECTABLE_COLUMNS)
+    states = _states(possibly_among(stored, staged, "order_id"), staged, CORRECTABLE_COLUMNS)
     steps = with_sql(states, prior=f"lag(state) {IN_TURN}").where("source_file IS NOT NULL")
     return steps.selectExpr(
         "source_file",
         "order_id",
         "CASE WHEN prior IS NULL THEN 'insert' WHEN prior <=> state THEN 'unchanged' ELSE 'update' END AS action",
-        *(f"{side}.{name} AS {age}_{name}" for name in CORRECTABLE_COLUMNS for side, age in (("prior", "old"), ("state", "new"))),
+        *(
+            f"{side}.{name} AS {age}_{name}"
+            for name in CORRECTABLE_COLUMNS
+            for side, age in (("prior", "old"), ("state", "new"))
+        ),
         "CAST(state.revenue - coalesce(prior.revenue, 0) AS decimal(13,2)) AS revenue_delta",
     )
 
 
 def version_history(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Every order's successive revenue, profit and ship date, with the files that opened and closed each.
-
-    Orders that no file touches have their one version without going through the window.
-    """
-    keys = staged.select("order_id").distinct()
-    states = _states(stored.join(keys, "order_id", "left_semi"), staged, CORRECTABLE_COLUMNS)
-    openings = with_sql(states, prior=f"lag(state) {IN_TURN}").where("NOT prior <=> state")
-    versions = openings.selectExpr(
-        "order_id", f"row_number() {IN_TURN} AS version", "state.*", "source_file AS from_file", f"lead(source_file) {IN_TURN} AS to_file"
-    )
-    untouched = stored.join(keys, "order_id", "left_anti").selectExpr(
-        "order_id", "1 AS version", *CORRECTABLE_COLUMNS, "string(NULL) AS from_file", "string(NULL) AS to_file"
+    """Every order's successive revenue, profit and ship date, with the files that opened and closed each."""
+    steps = with_sql(_states(stored, staged, CORRECTABLE_COLUMNS), prior=f"lag(state) {IN_TURN}")
+    versions = steps.where("NOT prior <=> state").selectExpr(
+        "order_id",
+        f"row_number() {IN_TURN} AS version",
+        "state.*",
+        "source_file AS from_file",
+        f"lead(source_file) {IN_TURN} AS to_file",
     )
-    return with_sql(versions.unionByName(untouched), is_current="to_file IS NULL")
+    return with_sql(versions, is_current="to_file IS NULL")
 
 
 def ignored_corrections(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged values that the upsert drops because their column is never updated, as text."""
-    states = _states(_touched(stored, staged), staged, FIXED_COLUMNS)
+    states = _states(possibly_among(stored, staged, "order_id"), staged, FIXED_COLUMNS)
     differing = with_sql(states, kept=f"first(state) {IN_TURN}").where("NOT kept <=> state")
     pairs = (
-        f"struct({literal(name)} AS column_name, string(kept.{name}) AS kept_value, string(state.{name}) AS ignored_value)"
+        f"struct({literal(name)} AS column_name, "
+        f"string(kept.{name}) AS kept_value, string(state.{name}) AS ignored_value)"
         for name in FIXED_COLUMNS
     )
     compared = differing.selectExpr("source_file", "order_id", f"inline(array({', '.join(pairs)}))")

@@ -1,8 +1,8 @@
-"""Joins against a keyed table that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and small when one side is."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -12,11 +12,17 @@ BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.tallyhouse.rowsPerSalt"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_SALT = 1_000_000
+BYTES_PER_FILTER_WORD = 40
 
 # A key is hot only if it holds more than one in this many rows, so there are never more hot keys.
 MAX_HOT_KEYS = 10_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library sends to every executor for one join."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor. Runs a job over it."""
     widths = ["16"]
@@ -27,7 +33,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         elif isinstance(column.dataType, ArrayType):
             widths.append(f"coalesce(octet_length(string(`{column.name}`)) + 16 * array_size(`{column.name}`), 0)")
     size = aggregate(table, [], size=f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0].size
-    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,3 +60,22 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     spread = with_sql(rows.join(hot, on, "left"), salt=f"int(pmod({row_hash}, coalesce(salts, 1)))").drop("salts")
     copied = with_sql(table.join(hot, on, "left"), salt="explode(sequence(0, coalesce(salts, 1) - 1))").drop("salts")
     return spread.join(copied, [*on, "salt"], how).drop("salt")
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``keys``, and a few others, found without shuffling ``rows``.
+
+    It thins out a large table before an exact join with a much smaller one. The keys set bits in a Bloom
+    filter of 64-bit words. The broadcast limit fixes the number of words, so more keys only let more
+    rows through: about one in fifty for 12 million keys at the default.
+    """
+    words = max(1, broadcast_limit(rows.sparkSession) // BYTES_PER_FILTER_WORD)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+
+    def located(table: DataFrame) -> DataFrame:
+        hashed = table.selectExpr("*", f"xxhash64({key}) AS key_hash")
+        return hashed.selectExpr("*", f"pmod(key_hash, {words}L) AS word", f"{bits} AS bits")
+
+    bloom = aggregate(located(keys.select(key)), ["word"], set_bits="bit_or(bits)")
+    passed = located(rows).join(F.broadcast(bloom), "word").where("bits & set_bits = bits")
+    return passed.drop("key_hash", "word", "bits", "set_bits")

@@ -96,7 +96,9 @@ def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the accepted rows of each file in the order table's types, ready for the upsert."""
-    return write_dataset(validation.accepted(validation.screen(clean_sales(spark, data_dir))), fresh_path(spark, "staged"))
+    return write_dataset(
+        validation.accepted(validation.screen(clean_sales(spark, data_dir))), fresh_path(spark, "staged")
+    )
 
 
 def validate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,9 @@ def first_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _failures(spark: SparkSession, data_dir: str, field: str | None) -> DataFrame:
     """All uncleaned records that break one field's rules or, without a field, leave a required one empty."""
-    checks = [check for check in validation.text_checks() if field == (None if check.reason == "missing" else check.field)]
+    checks = [
+        check for check in validation.text_checks() if field == (None if check.reason == "missing" else check.field)
+    ]
     return validation.all_failures(validation.as_sent(read_feed(spark, data_dir)), checks)
 
 

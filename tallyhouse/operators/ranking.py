@@ -10,15 +10,20 @@ from tallyhouse.functions.sql import aggregate, with_sql
 from tallyhouse.sources.scratch import materialize
 
 
+def last_id(rows: DataFrame) -> Column:
+    """The greatest ``id`` of some rows, or zero, as a scalar subquery."""
+    return aggregate(rows, [], last_id="greatest(max(id), 0)").scalar()
+
+
 def assign_ids(rows: DataFrame, existing: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add an ``id`` that is above zero and all ids of ``existing`` and rises with a unique sort key.
 
     Each range of the key is numbered by its own task, which leaves gaps between ranges. A task that is
     run again gets the same range and gives out the same ids.
     """
-    last_id = aggregate(existing, [], last_id="greatest(max(id), 0)").scalar()
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return ordered.withColumn("position", F.monotonically_increasing_id()).withColumn("id", last_id + F.col("position") + 1).drop("position")
+    numbered = ordered.withColumn("id", F.monotonically_increasing_id())
+    return numbered.withColumn("id", last_id(existing) + F.col("id") + 1)
 
 
 def running_totals(

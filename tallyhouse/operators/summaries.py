@@ -42,7 +42,9 @@ def product_summary(orders: DataFrame) -> DataFrame:
 
 def adjust_product_summary(summary: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """The product summary after some orders left the table and others entered it."""
-    parts = summary.select(*PRODUCT_KEY, *PRODUCT_SUMS).unionByName(_contributions(removed, "-")).unionByName(_contributions(added))
+    parts = summary.select(*PRODUCT_KEY, *PRODUCT_SUMS).unionByName(
+        _contributions(removed, "-")
+    ).unionByName(_contributions(added))
     return _total_products(parts).where("order_count > 0")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.operators.joins import possibly_among
 from tallyhouse.operators.ranking import assign_ids
 from tallyhouse.schema import CORRECTABLE_COLUMNS, FIXED_COLUMNS, STORED_TYPES
 
@@ -37,20 +38,24 @@ def plan_changes(stored: DataFrame, staged: DataFrame, by_file_name: bool = Fals
     than the stored one is ignored, and a file older than the one that inserted an order will
     ``replace`` the order's fixed columns.
 
-    Only the key and a few narrow columns of the table are read. The semi-join lets Spark drop the
-    table's other orders in the scan whenever the staged keys are few enough to broadcast.
+    Only the key and a few narrow columns of the table are read, and orders that were certainly not
+    staged are dropped in the scan. So the shuffle follows the size of the load, not that of the table.
     """
     incoming = collapse(staged)
     state = ", ".join(("id", "created_at", "order_date", *CORRECTABLE_COLUMNS, *LINEAGE))
-    known = stored.join(staged.select("order_id").distinct(), "order_id", "left_semi")
+    known = possibly_among(stored, staged, "order_id")
     paired = incoming.join(known.selectExpr("order_id", f"struct({state}) AS stored"), "order_id", "left")
     if by_file_name:
-        corrects, precedes = "stored.last_file IS NULL OR last_file > stored.last_file", "first_file < stored.first_file"
+        corrects = "stored.last_file IS NULL OR last_file > stored.last_file"
+        precedes = "first_file < stored.first_file"
     else:
-        corrects, precedes = " OR ".join(f"NOT {name} <=> stored.{name}" for name in CORRECTABLE_COLUMNS), "false"
+        corrects = " OR ".join(f"NOT {name} <=> stored.{name}" for name in CORRECTABLE_COLUMNS)
+        precedes = "false"
     changes = with_sql(
         paired,
-        action=f"CASE WHEN stored IS NULL THEN 'insert' WHEN {precedes} THEN 'replace' WHEN {corrects} THEN 'update' END",
+        action=f"""CASE WHEN stored IS NULL THEN 'insert'
+                        WHEN {precedes} THEN 'replace'
+                        WHEN {corrects} THEN 'update' END""",
         id="stored.id",
         created_at="stored.created_at",
         stored_date="stored.order_date",
@@ -59,12 +64,19 @@ def plan_changes(stored: DataFrame, staged: DataFrame, by_file_name: bool = Fals
     return changes.drop("stored").where("action IS NOT NULL")
 
 
-def apply_corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored rows after the planned updates and replacements; ``stored`` must hold all that they touch."""
+def apply_corrections(stored: DataFrame, changes: DataFrame, few: bool = False) -> DataFrame:
+    """Stored rows after the planned updates and replacements; ``stored`` must hold all that they touch.
+
+    ``few`` says that the corrections were measured to fit in a broadcast.
+    """
     fixes = changes.where("action != 'insert'").selectExpr("order_id", f"struct(action, {', '.join(CORRECTED)}) AS fix")
-    kept = stored.join(fixes, "order_id", "left").where("fix IS NULL OR fix.action = 'update'")
+    kept = stored.join(F.broadcast(fixes) if few else fixes, "order_id", "left").where(
+        "fix IS NULL OR fix.action = 'update'"
+    )
     corrected = with_sql(kept, **{name: f"IF(fix IS NULL, {name}, fix.{name})" for name in CORRECTED})
-    return corrected.selectExpr(*STORED_COLUMNS).unionByName(changes.where("action = 'replace'").selectExpr(*STORED_COLUMNS))
+    return corrected.selectExpr(*STORED_COLUMNS).unionByName(
+        changes.where("action = 'replace'").selectExpr(*STORED_COLUMNS)
+    )
 
 
 def new_orders(stored: DataFrame, changes: DataFrame, load_time: datetime) -> DataFrame:

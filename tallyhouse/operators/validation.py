@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import cells
 from tallyhouse.functions.sql import computed_once, literal, matches, one_of, with_sql
-from tallyhouse.schema import MAX_LENGTHS, ORDER_TYPES, RECORD_KEY, REQUIRED_COLUMNS
+from tallyhouse.schema import AMOUNT_COLUMNS, MAX_LENGTHS, ORDER_TYPES, RECORD_KEY, REQUIRED_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def as_sent(feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     present = with_sql(
         feed,
         segment=f"IF({cells.is_absent('segment')} OR segment = '', NULL, segment)",
-        **{name: f"IF({cells.is_absent(name)} OR {cells.stripped(name)} = '', NULL, {name})" for name in rules.required},
+        **{name: f"IF({cells.is_absent(name)} OR ({cells.is_empty(name)}), NULL, {name})" for name in rules.required},
     )
     texts = with_sql(
         present,
@@ -154,7 +154,8 @@ def all_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         f"{check.message} AS message), NULL)"
         for check in checks
     )
-    found = rows.selectExpr(*RECORD_KEY, f"inline(array_compact(array({', '.join(failures)})))")
+    failing = with_sql(rows, failed=computed_once(first_failure(checks, "field"))).where("failed IS NOT NULL")
+    found = failing.selectExpr(*RECORD_KEY, f"inline(array_compact(array({', '.join(failures)})))")
     return found.selectExpr(*RECORD_KEY, "field", "reason", f"{_at_row('message')} AS error")
 
 
@@ -170,10 +171,15 @@ def screen(cleaned: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """
     shape = [MALFORMED] if "malformed" in cleaned.columns else []
     judged = with_first_error(cleaned, [*shape, *value_checks(rules), *limit_checks()])
-    values = {**{name: name for name in ORDER_TYPES}, "cost": "coalesce(cost, 0D)"}
-    return judged.selectExpr(
-        *RECORD_KEY, *(f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in ORDER_TYPES.items()), "error"
+    conformed = with_sql(
+        judged,
+        quantity="try_cast(quantity AS int)",
+        **{
+            name: cells.as_decimal("coalesce(cost, 0D)" if name == "cost" else name, ORDER_TYPES[name])
+            for name in AMOUNT_COLUMNS
+        },
     )
+    return conformed.selectExpr(*RECORD_KEY, *ORDER_TYPES, "error")
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.sql import literal, stack
 from tallyhouse.sources.store import MONTH, Snapshot, Store
 from tallyhouse.sources.tables import SALES
 
@@ -49,7 +48,9 @@ def select(orders: DataFrame, wanted: Slice) -> DataFrame:
     labels = {name: value for name, value in asdict(wanted).items() if value is not None}
     for name, relation in (("first_day", ">="), ("last_day", "<=")):
         if day := labels.pop(name, None):
-            orders = orders.where(f"order_date {relation} DATE '{day}' AND {MONTH} {relation} {day.year * 100 + day.month}")
+            orders = orders.where(
+                f"order_date {relation} DATE '{day}' AND {MONTH} {relation} {day.year * 100 + day.month}"
+            )
     for name, value in labels.items():
         orders = orders.where(F.col(name) == value)
     return orders
@@ -63,4 +64,4 @@ def read_slice(snapshot: Snapshot, wanted: Slice) -> DataFrame:
 def slice_totals(slices: Mapping[str, DataFrame]) -> DataFrame:
     """Orders, revenue and profit of each named slice, also of an empty one."""
     sums = (f"{measures.ORDERS} AS orders", f"{measures.REVENUE} AS revenue", f"{measures.PROFIT} AS profit")
-    return reduce(DataFrame.unionByName, (rows.selectExpr(f"{literal(name)} AS slice", *sums) for name, rows in slices.items()))
+    return stack(rows.selectExpr(f"{literal(name)} AS slice", *sums) for name, rows in slices.items())

@@ -5,15 +5,15 @@ audit rows appear in a single commit, so no file is ever half applied and the lo
 """
 
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, stack, with_sql
 from tallyhouse.operators import cleaning, validation
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import assign_ids, running_totals
@@ -24,7 +24,6 @@ from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.session import run_together
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.datasets import small_table
-from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import AUDIT_LOG, REJECTED_ROWS, SALES
@@ -33,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class LoadRun:
+class LoadResult:
     """A finished load: when it ran, and the state of the store that it left.
 
     ``orders`` is given for a single file: the orders that it loaded as now stored, with their ``action``.
@@ -44,35 +43,80 @@ class LoadRun:
     orders: DataFrame | None = None
 
     def audit_rows(self) -> DataFrame:
-        """The audit rows of this run, one per file."""
+        """The audit rows of this load, one per file."""
         return self.snapshot.read(AUDIT_LOG).where(F.col("run_at") == F.lit(self.run_at))
 
     def rejected_rows(self) -> DataFrame:
-        """The rows that this run rejected, each with its reason."""
+        """The rows that this load rejected, each with its reason."""
         return self.snapshot.read(REJECTED_ROWS).where(F.col("run_at") == F.lit(self.run_at))
 
     def report(self) -> dict[str, int]:
         """Log and return the numbers of files, failed files, loaded rows and rejected rows."""
-        totals = aggregate(
+        (totals,) = aggregate(
             self.audit_rows(),
             [],
             files="count(*)",
             files_failed="count_if(status != 'success')",
             rows_loaded="coalesce(sum(rows_loaded), 0)",
             rows_rejected="coalesce(sum(rows_rejected), 0)",
-        ).collect()[0]
+        ).collect()
         logger.info("%d files, %d failed: %d rows loaded, %d rejected", *totals)
         return totals.asDict()
 
 
-def load_feed(store: Store, feed: DataFrame, pending_only: bool = False, commits: int = 1, rules: Rules = STANDARD_RULES) -> LoadRun:
+@dataclass(frozen=True)
+class Load:
+    """The settings of one load, and the step that commits files with them.
+
+    ``by_file_name`` lets files take effect in name order even across loads. ``marks`` are committed with
+    the files, for a caller that must know later whether they were loaded.
+    """
+
+    store: Store
+    rules: Rules = STANDARD_RULES
+    by_file_name: bool = False
+    marks: Mapping[str, int] = field(default_factory=dict)
+    run_at: datetime = field(default_factory=partial(datetime.now, UTC))
+
+    def commit_csv_files(self, scratch: Scratch, folder: str, names: Sequence[str]) -> DataFrame:
+        """Commit the named files of a folder. One that cannot be read is logged as an error; the others load."""
+        delivery = csv_files.read_csv_files(scratch, folder, names)
+        return self.commit_records(scratch, delivery.records, delivery.files)
+
+    def commit_records(self, scratch: Scratch, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
+        """Screen records once, commit their orders, rejected rows and audit rows, and return the accepted ones.
+
+        ``files`` names the files that have no records, with an ``error_msg`` for those that failed.
+        """
+        draft, run_at = self.store.begin(self.marks), F.lit(self.run_at)
+        screened = scratch.materialize(validation.screen(cleaning.clean(records), self.rules))
+        staged = validation.accepted(screened)
+        changes = plan_merge(scratch, draft, staged, self.by_file_name)
+
+        def write_rejected_rows() -> None:
+            draft.append(REJECTED_ROWS, validation.rejected(screened).withColumn("run_at", run_at))
+
+        def write_audit_rows() -> None:
+            outcomes = assign_ids(_outcomes(screened, changes, files), draft.base.read(AUDIT_LOG), ["source_file"])
+            draft.append(AUDIT_LOG, outcomes.withColumn("run_at", run_at))
+
+        write_orders = partial(write_changes, draft, changes, self.run_at)
+        run_together(self.store.spark, write_orders, write_rejected_rows, write_audit_rows)
+        snapshot = draft.commit()
+        logger.info("committed version %d of %s", snapshot.version, self.store.root)
+        return staged
+
+
+def load_feed(
+    store: Store, feed: DataFrame, pending_only: bool = False, commits: int = 1, rules: Rules = STANDARD_RULES
+) -> LoadResult:
     """Load the files of a feed in name order.
 
     ``pending_only`` leaves out the files that the audit log shows as loaded. ``commits`` cuts the files
     into that many consecutive groups, each committed by itself. Together they make a long load
     resumable: after a stop, the same call goes on with the first group that was not committed.
     """
-    run_at = datetime.now(UTC)
+    load = Load(store, rules)
     for group in _consecutive_groups(feed, commits):
         with Scratch(store.spark) as scratch:
             if pending_only:
@@ -80,47 +124,37 @@ def load_feed(store: Store, feed: DataFrame, pending_only: bool = False, commits
                 if pending.isEmpty():
                     continue
                 group = lookup(group, pending, ["source_file"])
-            _commit_records(store, scratch, group, None, run_at, rules, {})
-    return LoadRun(run_at, refresh_summaries(store))
+            load.commit_records(scratch, group)
+    return LoadResult(load.run_at, refresh_summaries(store))
 
 
-def load_csv_folder(store: Store, folder: str, pending_only: bool = False, rules: Rules = STANDARD_RULES) -> LoadRun:
+def load_csv_folder(store: Store, folder: str, pending_only: bool = False, rules: Rules = STANDARD_RULES) -> LoadResult:
     """Load every ``.csv`` file of a drop folder, or only those that the audit log does not show as loaded."""
-    names = [entry.name for entry in csv_files.list_csv_files(store.spark, folder)]
-    if pending_only and names:
-        listed = small_table(store.spark, {"source_file": "string"}, [(name,) for name in names])
-        names = [row.source_file for row in pending_files(listed, store.read(AUDIT_LOG)).collect()]
-    return load_csv_files(store, folder, names, rules)
+    load, names = Load(store, rules), csv_files.list_csv_files(store.spark, folder)
+    if pending_only:
+        names = pending_names(store, names)
+    if names:
+        with Scratch(store.spark) as scratch:
+            load.commit_csv_files(scratch, folder, names)
+    else:
+        logger.warning("%s has no CSV files to load", folder)
+    return LoadResult(load.run_at, refresh_summaries(store))
 
 
-def load_csv_file(store: Store, folder: str, stem: str, rules: Rules = STANDARD_RULES) -> LoadRun:
+def load_csv_file(store: Store, folder: str, stem: str, rules: Rules = STANDARD_RULES) -> LoadResult:
     """Load the one file ``<stem>.csv``. If there is none, nothing is loaded and no audit row is written."""
-    name = stem + csv_files.SUFFIX
-    run_at = datetime.now(UTC)
-    if not Folder(store.spark, folder).has(name):
+    load, name = Load(store, rules), stem + csv_files.SUFFIX
+    if name in csv_files.list_csv_files(store.spark, folder):
+        with Scratch(store.spark) as scratch:
+            loaded = materialize(load.commit_csv_files(scratch, folder, [name]).select("order_id"))
+        snapshot = refresh_summaries(store)
+        orders = snapshot.read(SALES).join(loaded, "order_id", "left_semi")
+    else:
         logger.warning("%s has no file %s", folder, name)
-        return LoadRun(run_at, store.latest(), _with_action(store.read(SALES).limit(0), run_at))
-    with Scratch(store.spark) as scratch:
-        delivery = csv_files.read_csv_files(scratch, folder, [name])
-        staged = _commit_records(store, scratch, delivery.records, delivery.files, run_at, rules, {})
-        snapshot, loaded = run_together(store.spark, partial(refresh_summaries, store), partial(materialize, staged.select("order_id")))
-    return LoadRun(run_at, snapshot, _with_action(snapshot.read(SALES).join(loaded, "order_id", "left_semi"), run_at))
-
-
-def load_csv_files(
-    store: Store, folder: str, names: Iterable[str], rules: Rules = STANDARD_RULES, marks: Mapping[str, int] | None = None
-) -> LoadRun:
-    """Load the named files of a folder. One that cannot be read is logged as an error; the others load.
-
-    ``marks`` are committed with the files, for a caller that must know later whether they were loaded.
-    """
-    run_at, names = datetime.now(UTC), list(names)
-    if not names:
-        return LoadRun(run_at, store.latest())
-    with Scratch(store.spark) as scratch:
-        delivery = csv_files.read_csv_files(scratch, folder, names)
-        _commit_records(store, scratch, delivery.records, delivery.files, run_at, rules, marks or {})
-    return LoadRun(run_at, refresh_summaries(store))
+        snapshot = store.latest()
+        orders = snapshot.read(SALES).limit(0)
+    action = F.when(F.col("created_at") == F.lit(load.run_at), "inserted").otherwise("updated")
+    return LoadResult(load.run_at, snapshot, orders.select(*ORDER_COLUMNS, action.alias("action")))
 
 
 def pending_files(records: DataFrame, audit_log: DataFrame) -> DataFrame:
@@ -129,9 +163,12 @@ def pending_files(records: DataFrame, audit_log: DataFrame) -> DataFrame:
     return records.select("source_file").distinct().join(loaded, "source_file", "left_anti")
 
 
-def _with_action(orders: DataFrame, run_at: datetime) -> DataFrame:
-    action = F.when(F.col("created_at") == F.lit(run_at), "inserted").otherwise("updated")
-    return orders.select(*ORDER_COLUMNS, action.alias("action"))
+def pending_names(store: Store, names: Sequence[str]) -> list[str]:
+    """Those of a folder's file names that no audit row shows as a success."""
+    if not names:
+        return []
+    listed = small_table(store.spark, {"source_file": "string"}, [(name,) for name in names])
+    return sorted(row.source_file for row in pending_files(listed, store.read(AUDIT_LOG)).collect())
 
 
 def _consecutive_groups(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -144,44 +181,19 @@ def _consecutive_groups(feed: DataFrame, count: int) -> list[DataFrame]:
     return [feed.where(F.col("source_file").between(low, high)) for _, low, high in sorted(bounds)]
 
 
-def _commit_records(
-    store: Store, scratch: Scratch, records: DataFrame, files: DataFrame | None, run_at: datetime, rules: Rules, marks: Mapping[str, int]
-) -> DataFrame:
-    """Screen the records once, write their orders, rejected rows and audit rows, and return the accepted ones."""
-    draft = store.begin()
-    screened = scratch.materialize(validation.screen(cleaning.clean(records), rules))
-    staged = validation.accepted(screened)
-    changes = plan_merge(scratch, draft, staged)
-
-    def write_audit_rows() -> None:
-        outcomes = assign_ids(_outcomes(screened, changes, files), draft.base.read(AUDIT_LOG), ["source_file"])
-        draft.append(AUDIT_LOG, outcomes.withColumn("run_at", F.lit(run_at)))
-
-    run_together(
-        store.spark,
-        lambda: write_changes(draft, changes, run_at),
-        lambda: draft.append(REJECTED_ROWS, validation.rejected(screened).withColumn("run_at", F.lit(run_at))),
-        write_audit_rows,
-    )
-    draft.marks.update(marks)
-    logger.info("committed version %d of %s", draft.commit().version, store.root)
-    return staged
-
-
 def _outcomes(screened: DataFrame, changes: DataFrame, files: DataFrame | None) -> DataFrame:
-    """One row per file with its counts and status. ``files`` adds those without records, and their errors."""
+    """One row per file with its counts and status."""
     evidence = [
-        screened.selectExpr("source_file", "error IS NULL AS is_loaded"),
-        changes.where("action = 'insert'").selectExpr("first_file AS source_file", "true AS is_inserted", "string(NULL) AS error_msg"),
+        screened.selectExpr("source_file", "error IS NULL AS is_loaded", "string(NULL) AS error_msg"),
+        changes.where("action = 'insert'").selectExpr("first_file AS source_file", "true AS is_inserted"),
     ]
     if files is not None:
         evidence.append(files.select("source_file", "error_msg"))
-    return aggregate(
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), evidence),
-        ["source_file"],
+    counts = aggregate(
+        stack(evidence),
+        ["source_file", "error_msg"],
         rows_loaded="count_if(is_loaded)",
         rows_rejected="count_if(NOT is_loaded)",
         rows_inserted="count_if(is_inserted)",
-        status="IF(max(error_msg) IS NULL, 'success', 'error')",
-        error_msg="max(error_msg)",
     )
+    return with_sql(counts, status="IF(error_msg IS NULL, 'success', 'error')")

@@ -5,11 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import year_month
+from tallyhouse.functions.sql import aggregate, stack, with_sql
 from tallyhouse.operators import upsert
+from tallyhouse.operators.joins import broadcast_limit
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.store import Draft, Snapshot, Store, is_adopted
+from tallyhouse.sources.store import Draft, Snapshot, Store
 from tallyhouse.sources.tables import SALES
 
+# The size of one correction in a join, apart from its order id and file name.
+CORRECTION_BYTES = 128
+
 
 def merge_staged(store: Store, staged: DataFrame, load_time: datetime | None = None) -> Snapshot:
     """Apply staged batches in name order, all in one commit. Applying them again changes nothing."""
@@ -31,14 +36,19 @@ def write_changes(draft: Draft, changes: DataFrame, load_time: datetime) -> None
     data has no month folders, so its first correction moves all of it into the store.
     """
     base = draft.base
-    months = {row.month for row in changes.selectExpr(f"{year_month('stored_date')} AS month").distinct().collect()}
-    if not months:
-        return
-    corrected_months = months - {None}
-    rewritten = base.folders_of(SALES, corrected_months)
-    if corrected_months:
-        rewritten += filter(is_adopted, base.folders_of(SALES))
-    rows = upsert.apply_corrections(base.scan(SALES, rewritten), changes)
-    if None in months:
-        rows = rows.unionByName(upsert.new_orders(base.scan(SALES), changes, load_time))
-    draft.append(SALES, rows, replacing=rewritten)
+    sizes = aggregate(
+        with_sql(changes, month=year_month("stored_date")),
+        ["month"],
+        size=f"sum({CORRECTION_BYTES} + octet_length(order_id) + octet_length(last_file))",
+    )
+    corrections = dict(sizes.collect())
+    has_inserts = corrections.pop(None, None) is not None
+    parts, rewritten = [], []
+    if corrections:
+        rewritten = base.folders_of(SALES, {*corrections, None})
+        few = sum(corrections.values()) <= broadcast_limit(base.store.spark)
+        parts.append(upsert.apply_corrections(base.scan(SALES, rewritten), changes, few))
+    if has_inserts:
+        parts.append(upsert.new_orders(base.scan(SALES), changes, load_time))
+    if parts:
+        draft.append(SALES, stack(parts), replacing=rewritten)

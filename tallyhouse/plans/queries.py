@@ -5,16 +5,16 @@ from them, and returns what it reads back from there.
 """
 
 from datetime import UTC, date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate, literal
+from tallyhouse.functions.sql import aggregate, literal, stack
+from tallyhouse.operators.ranking import last_id
 from tallyhouse.plans import layout, load, publish, refresh, setup
 from tallyhouse.plans.layout import Slice
 from tallyhouse.plans.merge import merge_staged
-from tallyhouse.schema import ORDER_COLUMNS, REGION_TYPES
+from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.sources.datasets import dataset_path, read_dataset, read_feed, read_orders, read_staged
 from tallyhouse.sources.scratch import fresh_path
 from tallyhouse.sources.store import Store
@@ -44,7 +44,9 @@ def load_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files that the audit log does not show as loaded, and return what each of them did."""
     run = load.load_feed(new_store(spark, data_dir, SALES, AUDIT_LOG), read_feed(spark, data_dir), pending_only=True)
-    return run.audit_rows().selectExpr("source_file", "rows_inserted", "rows_loaded - rows_inserted AS rows_updated", "rows_rejected")
+    return run.audit_rows().selectExpr(
+        "source_file", "rows_inserted", "rows_loaded - rows_inserted AS rows_updated", "rows_rejected"
+    )
 
 
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +58,14 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged batches into the order table and return the table."""
-    return merge_staged(new_store(spark, data_dir, SALES), read_staged(spark, data_dir)).read(SALES).selectExpr(*ORDER_COLUMNS)
+    return merge_staged(
+        new_store(spark, data_dir, SALES), read_staged(spark, data_dir)
+    ).read(SALES).selectExpr(*ORDER_COLUMNS)
 
 
-def row_metadata(spark: SparkSession, data_dir: str, load_time: datetime = datetime(2025, 8, 1, tzinfo=UTC)) -> DataFrame:
+def row_metadata(
+    spark: SparkSession, data_dir: str, load_time: datetime = datetime(2025, 8, 1, tzinfo=UTC)
+) -> DataFrame:
     """Merge the staged batches at a given time and return every order's id and creation time."""
     merged = merge_staged(new_store(spark, data_dir, SALES), read_staged(spark, data_dir), load_time)
     return merged.scan(SALES).selectExpr("order_id", "first_file IS NOT NULL AS is_new", "id", "created_at")
@@ -73,22 +79,17 @@ def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_summaries(store).read(PRODUCT_SUMMARY)
 
 
-def _added_since(rows: DataFrame, before: DataFrame, flag: str) -> DataFrame:
-    """Flag the rows whose id was given out after ``before``."""
-    last_id = aggregate(before, [], last_id="greatest(max(id), 0)").scalar()
-    return rows.withColumn(flag, F.col("id") > last_id)
-
-
 def seed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the missing standard regions and return the dimension, with the added rows flagged."""
     regions = setup.seed_regions(new_store(spark, data_dir, REGIONS)).read(REGIONS)
-    return _added_since(regions.select(*REGION_TYPES), read_dataset(spark, data_dir, "sales_regions"), "added")
+    return regions.withColumn("added", F.col("id") > last_id(read_dataset(spark, data_dir, "sales_regions")))
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the product dimension up to date with the orders and return it, with new products flagged."""
     products = setup.refresh_products(new_store(spark, data_dir, SALES, PRODUCTS)).read(PRODUCTS)
-    return _added_since(products.drop("created_at"), read_dataset(spark, data_dir, "product_catalog"), "is_new")
+    is_new = F.col("id") > last_id(read_dataset(spark, data_dir, "product_catalog"))
+    return products.drop("created_at").withColumn("is_new", is_new)
 
 
 def sales_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +126,7 @@ def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data of all dashboard sheets and return it as one table."""
     sheets = publish.export_dashboard(read_orders(spark, data_dir), fresh_path(spark, "dashboard"))
-    named = (rows.selectExpr(f"{literal(name)} AS sheet", "*") for name, rows in sheets.items())
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
-    return stacked.select("sheet", "month", "region", "category", "sub_category", "revenue", "profit", "units", "orders", "margin")
+    stacked = stack(rows.selectExpr(f"{literal(name)} AS sheet", "*") for name, rows in sheets.items())
+    return stacked.select(
+        "sheet", "month", "region", "category", "sub_category", "revenue", "profit", "units", "orders", "margin"
+    )

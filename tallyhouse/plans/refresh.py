@@ -29,7 +29,9 @@ def refresh_summaries(store: Store) -> Snapshot:
     else:
         orders = now.scan(SALES)
         monthly, products = monthly_summary(orders), product_summary(orders)
-    run_together(store.spark, lambda: draft.replace(MONTHLY_SUMMARY, monthly), lambda: draft.replace(PRODUCT_SUMMARY, products))
+    run_together(
+        store.spark, lambda: draft.replace(MONTHLY_SUMMARY, monthly), lambda: draft.replace(PRODUCT_SUMMARY, products)
+    )
     draft.marks[SUMMARIZED_VERSION] = now.version
     return draft.commit()
 
@@ -43,3 +45,9 @@ def _adjusted(now: Snapshot, removed: list[str], added: list[str]) -> tuple[Data
     unchanged = now.read(MONTHLY_SUMMARY).where(f"{year_month('month')} NOT IN ({', '.join(map(str, sorted(months)))})")
     monthly = unchanged.unionByName(monthly_summary(now.scan(SALES, now.folders_of(SALES, months))))
     return monthly, adjust_product_summary(now.scan(PRODUCT_SUMMARY), now.scan(SALES, removed), now.scan(SALES, added))
+
+
+def obsolete_folders(store: Store) -> list[str]:
+    """The folders that neither the current tables nor the next refresh of the summaries need."""
+    now = store.latest()
+    return store.unused_folders(oldest_needed=now.marks.get(SUMMARIZED_VERSION, now.version))

@@ -2,24 +2,23 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.sql import literal, stack
 from tallyhouse.operators import dimensions
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.store import Snapshot, Store
+from tallyhouse.sources.store import Draft, Snapshot, Store
 from tallyhouse.sources.tables import CORE_TABLES, PRODUCTS, REGIONS, SALES, Table
 
 
 def initialize(store: Store) -> Snapshot:
     """Create the tables that are absent and add the standard regions. Safe to run on a store in use."""
     draft = store.begin()
-    regions = dimensions.with_standard_regions(draft.base.read(REGIONS))
     creations = [partial(draft.create, table) for table in CORE_TABLES if table is not REGIONS]
-    run_together(store.spark, lambda: draft.replace(REGIONS, regions), *creations)
+    run_together(store.spark, partial(_add_missing_regions, draft), *creations)
     return draft.commit()
 
 
@@ -34,10 +33,17 @@ def adopt(store: Store, paths: Mapping[Table, str]) -> Snapshot:
 def seed_regions(store: Store) -> Snapshot:
     """Add the standard regions that the region dimension lacks."""
     draft = store.begin()
-    draft.replace(REGIONS, dimensions.with_standard_regions(draft.base.read(REGIONS)))
+    _add_missing_regions(draft)
     return draft.commit()
 
 
+def _add_missing_regions(draft: Draft) -> None:
+    regions = draft.base.read(REGIONS)
+    missing = dimensions.missing_regions(regions)
+    if not draft.base.has(REGIONS) or not missing.isEmpty():
+        draft.replace(REGIONS, regions.unionByName(missing))
+
+
 def refresh_products(store: Store) -> Snapshot:
     """List every sold product in the product dimension, with the labels and cost of its latest order."""
     draft = store.begin()
@@ -49,5 +55,8 @@ def refresh_products(store: Store) -> Snapshot:
 
 def row_counts(snapshot: Snapshot) -> DataFrame:
     """The number of rows of each core table, read from storage."""
-    counts = (snapshot.scan(table).selectExpr(f"{literal(table.name)} AS relation", "count(*) AS row_count") for table in CORE_TABLES)
-    return reduce(DataFrame.unionByName, counts)
+    counts = (
+        snapshot.scan(table).selectExpr(f"{literal(table.name)} AS relation", "count(*) AS row_count")
+        for table in CORE_TABLES
+    )
+    return stack(counts)

@@ -3,7 +3,18 @@
 The tests compare the Spark jobs with these statements.
 """
 
-from tallyhouse.operators.duckdb_sql import ABSENT, AMOUNTS, COLUMNS, JUDGED_ROWS, LAST_COPIES, NULL_MARKS, day, each, number, strip
+from tallyhouse.operators.duckdb_sql import (
+    ABSENT,
+    AMOUNTS,
+    COLUMNS,
+    JUDGED_ROWS,
+    LAST_COPIES,
+    NULL_MARKS,
+    day,
+    each,
+    number,
+    strip,
+)
 from tallyhouse.reports.duckdb_sql import MONTH, REVENUE
 
 

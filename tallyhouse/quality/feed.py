@@ -18,7 +18,11 @@ def validation_summary(feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     judged = validation.validate(cleaning.clean(feed), rules)
     counts = aggregate(judged, ["source_file"], valid_rows="count_if(valid)", total_rows="count(*)")
     return counts.selectExpr(
-        "source_file", "valid_rows", "total_rows - valid_rows AS invalid_rows", "total_rows", "100D * valid_rows / total_rows AS pass_rate"
+        "source_file",
+        "valid_rows",
+        "total_rows - valid_rows AS invalid_rows",
+        "total_rows",
+        "100D * valid_rows / total_rows AS pass_rate",
     )
 
 
@@ -43,7 +47,13 @@ def rejection_reasons(feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     rejected = with_sql(cleaning.clean(feed), reason=reason).where("reason IS NOT NULL")
     per_file = aggregate(rejected, ["reason", "source_file"], rejected_rows="count(*)", row_num="min(row_num)")
     reasons = materialize(
-        aggregate(per_file, ["reason"], rejected_rows="sum(rejected_rows)", files="count(*)", first="min(struct(source_file, row_num))")
+        aggregate(
+            per_file,
+            ["reason"],
+            rejected_rows="sum(rejected_rows)",
+            files="count(*)",
+            first="min(struct(source_file, row_num))",
+        )
     )
     totalled = reasons.withColumn("total", reasons.select(F.sum("rejected_rows")).scalar())
     return totalled.selectExpr(
@@ -63,9 +73,10 @@ def column_profile(feed: DataFrame) -> DataFrame:
     """
     stacked = ", ".join(f"{literal(name)}, {cells.is_absent(name)}, {name}" for name in ORDER_COLUMNS)
     raw = feed.selectExpr(f"stack({len(ORDER_COLUMNS)}, {stacked}) AS (column_name, absent, cell)")
-    read = with_sql(raw, text=f"IF(absent OR {cells.is_null_mark('cell')}, NULL, {cells.stripped('cell')})")
-    filled = with_sql(read, text=f"IF({cells.is_blank('text')}, NULL, text)")
-    texts = aggregate(filled, ["column_name", "text"], times="count(*)", absent="count_if(absent)", padded="count_if(cell != text)")
+    filled = with_sql(raw, text=f"IF(absent, NULL, {cells.as_text('cell')})")
+    texts = aggregate(
+        filled, ["column_name", "text"], times="count(*)", absent="count_if(absent)", padded="count_if(cell != text)"
+    )
     unreadable = f"""text IS NOT NULL AND CASE
         WHEN {one_of("column_name", DATE_COLUMNS)} THEN {cells.as_date("text")} IS NULL
         WHEN {one_of("column_name", NUMBER_COLUMNS)} THEN {cells.as_number("text")} IS NULL

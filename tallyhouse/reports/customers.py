@@ -17,7 +17,13 @@ SCORED = {"r_score": "-recency_days", "f_score": "orders", "m_score": "revenue"}
 
 def activity(orders: DataFrame) -> DataFrame:
     """Per customer: days from their last order to the table's latest, their orders and their revenue."""
-    customers = aggregate(orders.where("customer_id IS NOT NULL"), ["customer_id"], last_day="max(order_date)", orders=ORDERS, revenue=REVENUE)
+    customers = aggregate(
+        orders.where("customer_id IS NOT NULL"),
+        ["customer_id"],
+        last_day="max(order_date)",
+        orders=ORDERS,
+        revenue=REVENUE,
+    )
     latest = aggregate(orders, [], day="max(order_date)").scalar()
     return customers.select("customer_id", F.datediff(latest, "last_day").alias("recency_days"), "orders", "revenue")
 
@@ -29,13 +35,18 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     the one at that position. So four cut values per measure replace a ranking of all customers.
     """
     customers = materialize(activity(orders))
-    pairs = ", ".join(f"struct('{score}' AS score, CAST({value} AS decimal(22,2)) AS value)" for score, value in SCORED.items())
+    pairs = ", ".join(
+        f"struct('{score}' AS score, CAST({value} AS decimal(22,2)) AS value)" for score, value in SCORED.items()
+    )
     fifths = {f"cut_{k}": Fraction(k, 5) for k in range(1, 5)}
     quantiles = exact_quantiles(customers.selectExpr(f"inline(array({pairs}))"), "value", fifths, ["score"])
     cuts = {row.score: [row[name] for name in fifths] for row in quantiles.collect()}
     return with_sql(
         customers,
-        **{score: " + ".join(["1", *(f"int({value} > {cut:f})" for cut in cuts.get(score, []))]) for score, value in SCORED.items()},
+        **{
+            score: " + ".join(["1", *(f"int({value} > {cut:f})" for cut in cuts.get(score, []))])
+            for score, value in SCORED.items()
+        },
     )
 
 
@@ -46,7 +57,14 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     cohorts = with_sql(active, cohort_month="min(month) OVER (PARTITION BY customer_id)")
     aged = with_sql(cohorts, months_since=months_apart("cohort_month", "month"))
     cells = aggregate(aged, ["cohort_month", "months_since"], active_customers="count(*)", revenue=REVENUE)
-    sized = with_sql(cells, cohort_size="first(active_customers) OVER (PARTITION BY cohort_month ORDER BY months_since)")
+    sized = with_sql(
+        cells, cohort_size="first(active_customers) OVER (PARTITION BY cohort_month ORDER BY months_since)"
+    )
     return sized.selectExpr(
-        "cohort_month", "months_since", "cohort_size", "active_customers", f"{fraction('active_customers', 'cohort_size')} AS retention", "revenue"
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        f"{fraction('active_customers', 'cohort_size')} AS retention",
+        "revenue",
     )

@@ -31,7 +31,12 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
     leveled = with_sql(sketches, level="explode(array('month', 'year', 'all'))")
     dated = with_sql(leveled, period="CASE level WHEN 'month' THEN month WHEN 'year' THEN trunc(month, 'year') END")
     return aggregate(
-        dated, ["level", "period", "region", "category"], orders="sum(orders)", customers="hll_sketch_estimate(hll_union_agg(sketch))"
+        dated, [
+            "level",
+            "period",
+            "region",
+            "category",
+        ], orders="sum(orders)", customers="hll_sketch_estimate(hll_union_agg(sketch))"
     )
 
 
@@ -40,7 +45,9 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = 2000) -> DataFrame:
     keys = ["order_year", "region", "category"]
     cents = f"percentile_approx(bigint(revenue * 100), array(0.5, 0.9, 0.99), {int(accuracy)})"
     groups = aggregate(with_sql(orders, order_year=ORDER_YEAR), keys, orders=ORDERS, cents=cents)
-    quantiles = (f"CAST(cents[{index}] * 0.01 AS decimal(12,2)) AS {name}" for index, name in enumerate(("p50", "p90", "p99")))
+    quantiles = (
+        f"CAST(cents[{index}] * 0.01 AS decimal(12,2)) AS {name}" for index, name in enumerate(("p50", "p90", "p99"))
+    )
     return groups.selectExpr(*keys, "orders", *quantiles)
 
 
@@ -51,7 +58,9 @@ def heavy_hitters(orders: DataFrame, share: float = 0.005) -> DataFrame:
     every product that reaches the share, and none below eight tenths of it.
     """
     reported, tracked = round(1.25 / share), round(50 / share)
-    regions = aggregate(orders, ["region"], region_orders=ORDERS, frequent=f"approx_top_k(product_name, {reported}, {tracked})")
+    regions = aggregate(
+        orders, ["region"], region_orders=ORDERS, frequent=f"approx_top_k(product_name, {reported}, {tracked})"
+    )
     products = regions.selectExpr("region", "inline(frequent) AS (product_name, estimated_orders)", "region_orders")
     return products.where(f"estimated_orders >= {0.9 * share} * region_orders")
 
@@ -64,7 +73,9 @@ def stratified_sample(orders: DataFrame, one_in: int = 100, seed: int = 0) -> Da
     last one are ranked.
     """
     stratum = ["region", "category"]
-    hashed = with_sql(orders.select("order_id", "order_date", *stratum, "revenue"), draw=f"xxhash64({int(seed)}, order_id)")
+    hashed = with_sql(
+        orders.select("order_id", "order_date", *stratum, "revenue"), draw=f"xxhash64({int(seed)}, order_id)"
+    )
     slotted = with_sql(hashed, slot=f"shiftright(draw, {64 - SLOT_BITS})")
     by_slot = "PARTITION BY region, category ORDER BY slot"
     slots = with_sql(
@@ -73,7 +84,13 @@ def stratified_sample(orders: DataFrame, one_in: int = 100, seed: int = 0) -> Da
         n=f"sum(size) OVER ({by_slot} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
     )
     last_slots = with_sql(slots, k=f"(n + {one_in - 1}) DIV {one_in}").where("reached >= k AND reached - size < k")
-    cuts = materialize(last_slots.selectExpr(*stratum, "slot AS last_slot", "k - (reached - size) AS wanted", "n / k AS weight"))
+    cuts = materialize(
+        last_slots.selectExpr(*stratum, "slot AS last_slot", "k - (reached - size) AS wanted", "n / k AS weight")
+    )
     candidates = lookup(slotted, cuts, stratum).where("slot <= last_slot")
-    ranked = with_sql(candidates, rank="row_number() OVER (PARTITION BY region, category, slot ORDER BY draw, order_id)")
-    return ranked.where("slot < last_slot OR rank <= wanted").select("order_id", "order_date", *stratum, "revenue", "weight")
+    ranked = with_sql(
+        candidates, rank="row_number() OVER (PARTITION BY region, category, slot ORDER BY draw, order_id)"
+    )
+    return ranked.where("slot < last_slot OR rank <= wanted").select(
+        "order_id", "order_date", *stratum, "revenue", "weight"
+    )

@@ -79,7 +79,9 @@ def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calculated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's year, month number and margin."""
-    return dashboard.with_calculated_fields(read_orders(spark, data_dir)).select("order_id", "order_year", "order_month", "profit_margin")
+    return dashboard.with_calculated_fields(read_orders(spark, data_dir)).select(
+        "order_id", "order_year", "order_month", "profit_margin"
+    )
 
 
 def row_profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +170,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly customer sketches and estimate monthly, yearly and all-time customers from them."""
-    sketches = write_dataset(estimates.customer_sketches(read_orders(spark, data_dir)), fresh_path(spark, "customer-sketches"))
+    sketches = write_dataset(
+        estimates.customer_sketches(read_orders(spark, data_dir)), fresh_path(spark, "customer-sketches")
+    )
     return estimates.distinct_customers(sketches)
 
 

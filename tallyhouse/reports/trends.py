@@ -39,7 +39,9 @@ def rolling_sales(orders: DataFrame) -> DataFrame:
     """
     visits = aggregate(orders, ["region", "customer_id", "order_date"], revenue=REVENUE)
     next_visit = "lead(order_date) OVER (PARTITION BY region, customer_id ORDER BY order_date)"
-    stretches = with_sql(visits, until=f"least(date_add(order_date, 28), {next_visit})", active="int(customer_id IS NOT NULL)")
+    stretches = with_sql(
+        visits, until=f"least(date_add(order_date, 28), {next_visit})", active="int(customer_id IS NOT NULL)"
+    )
     events = stretches.selectExpr(
         "region",
         f"""inline(array(struct(order_date, revenue, active AS change),
@@ -85,7 +87,8 @@ def shipping_delay(orders: DataFrame) -> DataFrame:
 
 def discount_bands(orders: DataFrame) -> DataFrame:
     """What discounts cost: volume, margin and loss-making orders per category and discount band."""
-    band = "CASE WHEN discount = 0 THEN 'none' WHEN discount <= 0.10 THEN 'low' WHEN discount <= 0.30 THEN 'medium' ELSE 'high' END"
+    band = """CASE WHEN discount = 0 THEN 'none' WHEN discount <= 0.10 THEN 'low'
+                   WHEN discount <= 0.30 THEN 'medium' ELSE 'high' END"""
     return aggregate(
         with_sql(orders, band=band),
         ["category", "band"],

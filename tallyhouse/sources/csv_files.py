@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import aggregate, literal, matches, with_sql
 from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.sources.datasets import small_table
-from tallyhouse.sources.filesystem import Entry, Folder, exact_path, listing_in_place
+from tallyhouse.sources.filesystem import Folder, exact_path, listing_in_place
 from tallyhouse.sources.scratch import Scratch
 
 SUFFIX = ".csv"
@@ -41,13 +41,12 @@ class Delivery(NamedTuple):
     records: DataFrame
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[Entry]:
-    """The files of a folder whose name ends in ``.csv``, in name order."""
-    return [entry for entry in Folder(spark, folder).files() if entry.name.endswith(SUFFIX)]
+def list_csv_files(spark: SparkSession, folder: str, hidden_only: bool = False) -> list[str]:
+    """The names in a folder that end in ``.csv``, in name order; or those of them that Spark's sources pass over."""
+    return Folder(spark, folder).files(f"[_.]*{SUFFIX}" if hidden_only else f"*{SUFFIX}")
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's file sources pass over a file of this name."""
+def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
@@ -61,7 +60,9 @@ def read_csv_files(scratch: Scratch, folder: str, names: Iterable[str]) -> Deliv
         {"source_file": "string", "load_order": "bigint"},
         [(name, position) for position, name in enumerate(names, start=1)],
     )
-    headers = blocks.where("block = 0").select("source_file", "header_width", "absent_columns", "extra_columns", "error_msg")
+    headers = blocks.where("block = 0").select(
+        "source_file", "header_width", "absent_columns", "extra_columns", "error_msg"
+    )
     files = with_sql(
         listed.join(headers, "source_file", "left"),
         error_msg="coalesce(error_msg, IF(header_width IS NULL, 'the file has no header line', NULL))",
@@ -71,7 +72,7 @@ def read_csv_files(scratch: Scratch, folder: str, names: Iterable[str]) -> Deliv
 
 def read_csv_folder(scratch: Scratch, folder: str) -> Delivery:
     """Read all CSV files of a folder."""
-    return read_csv_files(scratch, folder, (entry.name for entry in list_csv_files(scratch.spark, folder)))
+    return read_csv_files(scratch, folder, list_csv_files(scratch.spark, folder))
 
 
 def describe_files(delivery: Delivery) -> DataFrame:
@@ -94,10 +95,13 @@ def describe_files(delivery: Delivery) -> DataFrame:
 
 
 def _read_lines(scratch: Scratch, folder: str, names: list[str]) -> DataFrame:
-    """The files' lines, each with the block that it was read in and a position that rises within it."""
+    """The files' lines, each with the block that it was read in and a position that rises within it.
+
+    Spark takes a name that begins with a dot or an underscore for metadata, so such a file is read from a copy.
+    """
     spark, source = scratch.spark, Folder(scratch.spark, folder)
-    paths = [f"{source.path}/{name}" for name in names if not is_hidden(name)]
-    copies = {f"hidden-{index}": name for index, name in enumerate(filter(is_hidden, names))}
+    paths = [f"{source.path}/{name}" for name in names if not _is_hidden(name)]
+    copies = {f"hidden-{index}": name for index, name in enumerate(filter(_is_hidden, names))}
     for copy, name in copies.items():
         source.copy_to(name, scratch.folder, copy)
         paths.append(f"{scratch.folder.path}/{copy}")
@@ -210,7 +214,9 @@ def _assemble_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
         "blank",
         f"{quoted} OR exit_0 AS is_piece",
     ).where("row_num > 1")
-    whole = numbered.where("NOT is_piece AND NOT blank").select("source_file", "row_num", *layout, F.col("line").alias("record"))
+    whole = numbered.where("NOT is_piece AND NOT blank").select(
+        "source_file", "row_num", *layout, F.col("line").alias("record")
+    )
     joined = aggregate(
         numbered.where("is_piece"),
         ["source_file", "row_num", *layout],
@@ -235,7 +241,9 @@ def _pick_columns(records: DataFrame) -> DataFrame:
     """Give each order column the field under its name; a record with too many fields keeps none."""
     split = with_sql(records, fields=_split_fields("record"))
     measured = with_sql(split, surplus_fields="array_size(fields) - header_width")
-    picked = with_sql(measured, cells="transform(field_indexes, index -> IF(surplus_fields > 0, NULL, get(fields, index)))")
+    picked = with_sql(
+        measured, cells="transform(field_indexes, index -> IF(surplus_fields > 0, NULL, get(fields, index)))"
+    )
     values = with_sql(picked, cells=f"transform(cells, cell -> nullif({_unquoted('cell')}, ''))")
     return values.selectExpr(
         "source_file",

@@ -4,7 +4,6 @@ import re
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,13 +13,6 @@ PATHS_LISTED_IN_PLACE = 128
 _listing_lock = threading.Lock()
 
 
-class Entry(NamedTuple):
-    """A file in a folder."""
-
-    name: str
-    size: int
-
-
 class Folder:
     """A folder on the file system that its path names; it need not exist yet."""
 
@@ -46,10 +38,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
-    def files(self) -> list[Entry]:
-        """The files directly inside, in code point order."""
-        statuses = self._fs.listStatus(self._root)
-        return sorted(Entry(status.getPath().getName(), status.getLen()) for status in statuses if status.isFile())
+    def files(self, pattern: str = "*") -> list[str]:
+        """The names of the files directly inside that match a glob pattern, in code point order."""
+        statuses = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in statuses if status.isFile())
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -73,7 +65,9 @@ class Folder:
 
     def copy_to(self, name: str, target: "Folder", target_name: str) -> None:
         """Copy one file into another folder."""
-        self._hadoop.FileUtil.copy(self._fs, self._child(name), target._fs, target._child(target_name), False, self._conf)
+        self._hadoop.FileUtil.copy(
+            self._fs, self._child(name), target._fs, target._child(target_name), False, self._conf
+        )
 
 
 class OwnFolder(Folder):

@@ -12,7 +12,7 @@ One job writes at a time. A second one that started from the same state fails wh
 import json
 from bisect import bisect
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -63,7 +63,9 @@ class Store:
         beyond = 1
         while self._commits.has(_commit_name(beyond)):
             beyond *= 2
-        return self.at(bisect(range(1, beyond), False, key=lambda version: not self._commits.has(_commit_name(version))))
+        return self.at(
+            bisect(range(1, beyond), False, key=lambda version: not self._commits.has(_commit_name(version)))
+        )
 
     def at(self, version: int) -> "Snapshot":
         """The state after an earlier commit."""
@@ -75,9 +77,28 @@ class Store:
         """A table as it is now. Later commits do not affect the DataFrame."""
         return self.latest().read(table)
 
-    def begin(self) -> "Draft":
-        """Start a change on top of the current state."""
-        return Draft(self.latest())
+    def begin(self, marks: Mapping[str, int] | None = None) -> "Draft":
+        """Start a change on top of the current state; ``marks`` will be committed with it."""
+        draft = Draft(self.latest())
+        draft.marks.update(marks or {})
+        return draft
+
+    def unused_folders(self, oldest_needed: int) -> list[str]:
+        """The folders that no version from ``oldest_needed`` on refers to, such as those of a crashed job.
+
+        The library deletes none of them. An operator may, while no job is writing.
+        """
+        used = set()
+        for version in range(oldest_needed, self.latest().version + 1):
+            used |= {f"{name}/{path}" for name, paths in self.at(version).folders.items() for path in paths}
+        unused = []
+        for name in set(Folder(self.spark, self.root).names()) - {"commits", "streams"}:
+            for draft in Folder(self.spark, f"{self.root}/{name}").names():
+                inside = (
+                    f"{name}/{draft}/{entry}" for entry in Folder(self.spark, f"{self.root}/{name}/{draft}").names()
+                )
+                unused += {path for path in inside if month_of(path.removeprefix(f"{name}/"))} or [f"{name}/{draft}"]
+        return sorted(f"{self.root}/{path}" for path in unused if path not in used and "/draft=" in path)
 
     def publish(self, snapshot: "Snapshot") -> None:
         """Make a drafted state the current one."""
@@ -183,7 +204,10 @@ class Draft:
     def _conform(table: Table, rows: DataFrame) -> DataFrame:
         unset = set(table.bookkeeping) - set(rows.columns)
         return rows.selectExpr(
-            *(f"CAST({'NULL' if name in unset else name} AS {kind}) AS {name}" for name, kind in table.stored_types.items())
+            *(
+                f"CAST({'NULL' if name in unset else name} AS {kind}) AS {name}"
+                for name, kind in table.stored_types.items()
+            )
         )
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[str]:
@@ -195,6 +219,8 @@ class Draft:
             return [self._name]
         order = (MONTH, *table.sort_by)
         # Either way a large month is spread over many tasks, and small ones do not become tiny files.
-        spread = rows.repartitionByRange(*order, next(iter(table.types))) if clustered else rows.hint("rebalance", MONTH)
+        spread = rows.repartitionByRange(
+            *order, next(iter(table.types))
+        ) if clustered else rows.hint("rebalance", MONTH)
         spread.sortWithinPartitions(*order).write.options(**table.write_options).partitionBy(MONTH).parquet(path)
         return [f"{self._name}/{name}" for name in Folder(store.spark, path).names() if name.startswith(f"{MONTH}=")]

@@ -21,11 +21,23 @@ DAILY_PASS_RATES = Table(
 )
 INTAKE_WINDOWS = Table(
     "intake_windows",
-    {"start_date": "date", "region": "string", "staged_rows": "bigint", "revenue": "decimal(22,2)", "late_rows": "bigint"},
+    {
+        "start_date": "date",
+        "region": "string",
+        "staged_rows": "bigint",
+        "revenue": "decimal(22,2)",
+        "late_rows": "bigint",
+    },
 )
 BELOW_COST_ALERTS = Table(
     "below_cost_alerts",
-    {"source_file": "string", "order_id": "string", "product_id": "bigint", "revenue": "decimal(12,2)", "shortfall": "decimal(22,2)"},
+    {
+        "source_file": "string",
+        "order_id": "string",
+        "product_id": "bigint",
+        "revenue": "decimal(12,2)",
+        "shortfall": "decimal(22,2)",
+    },
     bookkeeping={"staged_at": "timestamp"},
     month_of=utc_day("staged_at"),
     sort_by=("source_file", "order_id"),
@@ -36,19 +48,24 @@ def daily_pass_rates(feed: DataFrame, alert_above_pct: int = 10, rules: Rules =
     """Per UTC day of arrival, the records, the rejected ones and whether those are too many; batch or stream."""
     judged = with_sql(validation.validate(cleaning.clean_cells(feed), rules), received_date=utc_day("received_at"))
     days = aggregate(judged, ["received_date"], records="count(*)", rejected="count_if(NOT valid)")
-    return with_sql(days, pass_rate="100D * (records - rejected) / records", alert=f"rejected * 100 > records * {alert_above_pct}")
+    return with_sql(
+        days, pass_rate="100D * (records - rejected) / records", alert=f"rejected * 100 > records * {alert_above_pct}"
+    )
 
 
-def monitor_validation(store: Store, feed: DataFrame, alert_above_pct: int = 10, every: str | None = None) -> StreamingQuery:
+def monitor_validation(
+    store: Store, feed: DataFrame, alert_above_pct: int = 10, every: str | None = None
+) -> StreamingQuery:
     """Keep ``DAILY_PASS_RATES`` current from a stream of feed records. The state is one row per day."""
 
     def write(days: DataFrame, marks: dict[str, int]) -> None:
-        draft = store.begin()
+        draft = store.begin(marks)
         draft.replace(DAILY_PASS_RATES, days)
-        draft.marks.update(marks)
         draft.commit()
 
-    return start_stream(store, "validation", daily_pass_rates(feed, alert_above_pct), write, output_mode="complete", every=every)
+    return start_stream(
+        store, "validation", daily_pass_rates(feed, alert_above_pct), write, output_mode="complete", every=every
+    )
 
 
 def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,18 +79,24 @@ def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return seen.where("first_seen = last_seen").select(*columns)
 
 
-def monitor_intake(store: Store, staged: DataFrame, span_days: int = 7, late_after_days: int = 30, every: str | None = None) -> StreamingQuery:
+def monitor_intake(
+    store: Store, staged: DataFrame, span_days: int = 7, late_after_days: int = 30, every: str | None = None
+) -> StreamingQuery:
     """Keep ``INTAKE_WINDOWS`` current: staged rows per region over spans that start at every UTC midnight.
 
     A row that is handed over twice counts once. New rows are totalled per day before they are spread
     over their spans and added to the stored figures.
     """
-    dated = with_sql(staged, day=utc_day("staged_at"), is_late=f"datediff({utc_day('staged_at')}, order_date) > {late_after_days}")
+    dated = with_sql(
+        staged, day=utc_day("staged_at"), is_late=f"datediff({utc_day('staged_at')}, order_date) > {late_after_days}"
+    )
     new_rows = first_sightings(dated, ["source_file", "order_id", "day", "region", "revenue", "is_late"])
 
     def add(batch: DataFrame, marks: dict[str, int]) -> None:
-        draft = store.begin()
-        days = aggregate(batch, ["day", "region"], staged_rows="count(*)", revenue=measures.REVENUE, late_rows="count_if(is_late)")
+        draft = store.begin(marks)
+        days = aggregate(
+            batch, ["day", "region"], staged_rows="count(*)", revenue=measures.REVENUE, late_rows="count_if(is_late)"
+        )
         spans = with_sql(days, start_date=f"explode(sequence(date_sub(day, {span_days - 1}), day))").drop("day")
         totals = aggregate(
             spans.unionByName(draft.base.read(INTAKE_WINDOWS)),
@@ -83,7 +106,6 @@ def monitor_intake(store: Store, staged: DataFrame, span_days: int = 7, late_aft
             late_rows="sum(late_rows)",
         )
         draft.replace(INTAKE_WINDOWS, totals)
-        draft.marks.update(marks)
         draft.commit()
 
     return start_stream(store, "intake", new_rows, add, output_mode="update", every=every)
@@ -92,7 +114,11 @@ def monitor_intake(store: Store, staged: DataFrame, span_days: int = 7, late_aft
 def below_cost(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct staged rows whose revenue is less than their catalog cost."""
     costs = catalog.selectExpr("product_name", "id AS product_id", "base_cost")
-    priced = lookup(staged.select("source_file", "order_id", "staged_at", "product_name", "quantity", "revenue"), costs, ["product_name"])
+    priced = lookup(
+        staged.select("source_file", "order_id", "staged_at", "product_name", "quantity", "revenue"),
+        costs,
+        ["product_name"],
+    )
     short = with_sql(priced, shortfall=measures.money("base_cost * quantity - revenue")).where("shortfall > 0")
     return short.select(*BELOW_COST_ALERTS.stored_types).distinct()
 
@@ -101,10 +127,11 @@ def alert_below_cost(store: Store, staged: DataFrame, catalog: DataFrame, every:
     """Append to ``BELOW_COST_ALERTS`` one alert per file and order that sells below cost, however often it comes."""
 
     def append(batch: DataFrame, marks: dict[str, int]) -> None:
-        draft = store.begin()
+        draft = store.begin(marks)
         raised = draft.base.read(BELOW_COST_ALERTS)
-        draft.append(BELOW_COST_ALERTS, below_cost(batch, catalog).join(raised, ["source_file", "order_id"], "left_anti"))
-        draft.marks.update(marks)
+        draft.append(
+            BELOW_COST_ALERTS, below_cost(batch, catalog).join(raised, ["source_file", "order_id"], "left_anti")
+        )
         draft.commit()
 
     return start_stream(store, "below_cost", staged, append, every=every)

@@ -41,7 +41,9 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ by rounding."""
-    assert [(column.name, _kind(column)) for column in actual.schema] == [(column.name, _kind(column)) for column in expected.schema]
+    assert [(column.name, _kind(column)) for column in actual.schema] == [
+        (column.name, _kind(column)) for column in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
