@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import layout, load, publish, refresh, setup
 from tallyhouse.quality import audit
+from tallyhouse.quality.orders import integrity
 from tallyhouse.reports import products, sales
 from tallyhouse.session import build_session
 from tallyhouse.sources.json_records import json_lines, write_json_records
@@ -36,6 +37,7 @@ REPORTS: dict[str, Callable[[Snapshot, argparse.Namespace], DataFrame]] = {
     "top-products": lambda state, _: products.top_of_summary(state.read(PRODUCT_SUMMARY)),
     "products": lambda state, options: products.detail(state.read(PRODUCTS), state.read(SALES), options.product_id),
     "regions": lambda state, _: sales.regions_with_sales(state.read(REGIONS), state.read(SALES)),
+    "integrity": lambda state, _: integrity(state.read(SALES)),
     "files": lambda state, _: audit.file_status(state.read(AUDIT_LOG)),
     "load-totals": lambda state, _: audit.daily_totals(state.read(AUDIT_LOG)),
     "rejected": lambda state, _: state.read(REJECTED_ROWS),
@@ -45,7 +47,7 @@ REPORTS: dict[str, Callable[[Snapshot, argparse.Namespace], DataFrame]] = {
 def run_init(store: Store, options: argparse.Namespace) -> None:
     """Create the tables that are absent and add the standard regions."""
     if options.orders:
-        setup.adopt(store, {SALES: options.orders})
+        setup.adopt_orders(store, options.orders)
     setup.initialize(store)
     refresh.refresh_summaries(store)
 

@@ -3,18 +3,6 @@
 The tests compare the Spark jobs with these statements.
 """
 
-TEXT = (
-    "order_id",
-    "region",
-    "state",
-    "city",
-    "category",
-    "sub_category",
-    "product_name",
-    "customer_id",
-    "customer_name",
-    "segment",
-)
 AMOUNTS = ("unit_price", "discount", "revenue", "cost", "profit")
 COLUMNS = (
     "order_id", "order_date", "ship_date", "region", "state", "city", "category", "sub_category", "product_name",
@@ -34,6 +22,18 @@ REQUIRED = (
 )
 FROZEN = tuple(name for name in COLUMNS if name not in ("order_id", "ship_date", "revenue", "profit"))
 ALL_COLUMNS = ", ".join(COLUMNS)
+LENGTHS = {
+    "order_id": 20,
+    "region": 50,
+    "state": 50,
+    "city": 100,
+    "category": 50,
+    "sub_category": 50,
+    "product_name": 255,
+    "customer_id": 20,
+    "customer_name": 100,
+    "segment": 30,
+}
 
 SPACE = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 NULL_MARKS = (
@@ -104,7 +104,7 @@ FROM earned"""
 
 STRIPPED_CELLS = f"SELECT source_file, row_num, {each(strip('@') + ' AS @', COLUMNS)} FROM order_feed"
 NORMALIZED_CELLS = f"SELECT source_file, row_num, {ALL_COLUMNS} FROM ({_NORMALIZED})"
-CLEAN_TEXT = f"SELECT source_file, row_num, {', '.join(TEXT)} FROM ({_TYPED})"
+CLEAN_TEXT = f"SELECT source_file, row_num, {', '.join(LENGTHS)} FROM ({_TYPED})"
 SEGMENTS_WITH_DEFAULT = f"SELECT source_file, row_num, segment FROM ({_TYPED})"
 PARSED_DATES = f"SELECT source_file, row_num, order_date, ship_date FROM ({_TYPED})"
 COERCED_NUMBERS = f"SELECT source_file, row_num, quantity, {', '.join(AMOUNTS)} FROM ({_TYPED})"
@@ -138,11 +138,7 @@ FROM ({JUDGED_ROWS})"""
 
 _BROKEN_LIMITS = f"""list_filter([
     {each("IF(@ IS NULL, ['@', 'null'], NULL)", REQUIRED)},
-    {each("IF(length(@) > 20, ['@', 'length'], NULL)", ("order_id", "customer_id"))},
-    IF(length(segment) > 30, ['segment', 'length'], NULL),
-    {each("IF(length(@) > 50, ['@', 'length'], NULL)", ("region", "state", "category", "sub_category"))},
-    {each("IF(length(@) > 100, ['@', 'length'], NULL)", ("city", "customer_name"))},
-    IF(length(product_name) > 255, ['product_name', 'length'], NULL),
+    {", ".join(f"IF(length({name}) > {limit}, ['{name}', 'length'], NULL)" for name, limit in LENGTHS.items())},
     IF(quantity < 1 OR quantity > 2147483647, ['quantity', 'range'], NULL),
     IF(unit_price < 0 OR unit_price >= 1e8, ['unit_price', 'range'], NULL),
     {each("IF(isnan(@) OR abs(@) >= 1e10, ['@', 'range'], NULL)", ("revenue", "cost", "profit"))}
@@ -152,7 +148,9 @@ BROKEN_LIMITS = f"""
 SELECT source_file, row_num, broken[1] AS column_name, broken[2] AS rule
 FROM (SELECT source_file, row_num, unnest({_BROKEN_LIMITS}) AS broken FROM ({CLEAN_ROWS}))"""
 
-SCREENED_ROWS = f"SELECT *, reason IS NULL AND len({_BROKEN_LIMITS}) = 0 AS accepted FROM ({JUDGED_ROWS})"
+SCREENED_ROWS = f"""
+SELECT *, reason IS NULL AND len(broken) = 0 AS accepted
+FROM (SELECT *, {_BROKEN_LIMITS} AS broken FROM ({JUDGED_ROWS}))"""
 
 ACCEPTED_ROWS = f"""
 SELECT * REPLACE (

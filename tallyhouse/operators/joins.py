@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import AtomicType, MapType, StringType, StructField
 
 from tallyhouse.functions.sql import aggregate, with_sql
 
@@ -13,6 +13,7 @@ ROWS_PER_SALT_SETTING = "spark.tallyhouse.rowsPerSalt"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_SALT = 1_000_000
 BYTES_PER_FILTER_WORD = 40
+BYTES_PER_VALUE = 16
 
 # A key is hot only if it holds more than one in this many rows, so there are never more hot keys.
 MAX_HOT_KEYS = 10_000
@@ -25,17 +26,20 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor. Runs a job over it."""
-    widths = ["16"]
-    for column in table.schema:
-        widths.append("16")
-        if isinstance(column.dataType, StringType):
-            widths.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif isinstance(column.dataType, ArrayType):
-            widths.append(f"coalesce(octet_length(string(`{column.name}`)) + 16 * array_size(`{column.name}`), 0)")
-    size = aggregate(table, [], size=f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0].size
+    widths = " + ".join(map(_bytes_of, table.schema))
+    (size,) = aggregate(table, [], size=f"coalesce(sum({BYTES_PER_VALUE}L + {widths}), 0)").collect()[0]
     return size <= broadcast_limit(table.sparkSession)
 
 
+def _bytes_of(column: StructField) -> str:
+    """A generous estimate of a value's size in memory; nested values are measured by their text."""
+    if isinstance(column.dataType, StringType):
+        return f"{BYTES_PER_VALUE} + coalesce(octet_length(`{column.name}`), 0)"
+    if isinstance(column.dataType, AtomicType):
+        return str(BYTES_PER_VALUE)
+    return f"{BYTES_PER_VALUE} + coalesce(octet_length(string(`{column.name}`)), 0) * 4L"
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with few rows per key: by broadcast if it is measured to fit, else salted.
 
@@ -56,7 +60,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     rows_per_salt = max(least, rows.count() // MAX_HOT_KEYS + 1)
     sizes = aggregate(rows, on, salts=f"int(ceil(count(*) / {rows_per_salt}))")
     hot = F.broadcast(sizes.where("salts > 1"))
-    row_hash = f"xxhash64({', '.join(f'`{name}`' for name in rows.columns)})"
+    hashable = (f"`{column.name}`" for column in rows.schema if not isinstance(column.dataType, MapType))
+    row_hash = f"xxhash64({', '.join(hashable)})"
     spread = with_sql(rows.join(hot, on, "left"), salt=f"int(pmod({row_hash}, coalesce(salts, 1)))").drop("salts")
     copied = with_sql(table.join(hot, on, "left"), salt="explode(sequence(0, coalesce(salts, 1) - 1))").drop("salts")
     return spread.join(copied, [*on, "salt"], how).drop("salt")

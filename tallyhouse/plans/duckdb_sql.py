@@ -3,7 +3,7 @@
 The tests compare the Spark jobs with these statements. Surrogate ids are left out; their values are free.
 """
 
-from tallyhouse.operators.duckdb_sql import ACCEPTED_ROWS, ALL_COLUMNS, SCREENED_ROWS
+from tallyhouse.operators.duckdb_sql import ACCEPTED_ROWS, ALL_COLUMNS, LENGTHS, SCREENED_ROWS
 from tallyhouse.reports import duckdb_sql as reports
 
 
@@ -24,6 +24,12 @@ LOADED_ORDERS = merged(f"({ACCEPTED_ROWS})")
 LOADED_MONTHLY_SUMMARY = reports.monthly_summary_of(f"({LOADED_ORDERS})")
 UPSERTED_PRODUCT_SUMMARY = reports.product_summary_of(f"({UPSERTED_ORDERS})")
 
+REJECTED_ROWS = f"""
+SELECT source_file, row_num, order_id, 'Row ' || row_num || ': ' || coalesce(reason, CASE broken[1][2]
+           WHEN 'length' THEN broken[1][1] || ' is longer than ' || (MAP {LENGTHS})[broken[1][1]] || ' characters'
+           ELSE broken[1][1] || ' is out of range' END) AS error
+FROM ({SCREENED_ROWS}) WHERE NOT accepted"""
+
 PENDING_FILE_OUTCOMES = f"""
 WITH pending AS (
     SELECT source_file, accepted,

@@ -41,6 +41,12 @@ def load_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_feed(new_store(spark, data_dir, SALES), read_feed(spark, data_dir)).snapshot.read(MONTHLY_SUMMARY)
 
 
+def load_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed onto the order table and return the stored report of the rows that it turned down."""
+    run = load.load_feed(new_store(spark, data_dir, SALES), read_feed(spark, data_dir))
+    return run.rejected_rows().drop("run_at")
+
+
 def load_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files that the audit log does not show as loaded, and return what each of them did."""
     run = load.load_feed(new_store(spark, data_dir, SALES, AUDIT_LOG), read_feed(spark, data_dir), pending_only=True)

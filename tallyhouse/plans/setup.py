@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal, stack
 from tallyhouse.operators import dimensions
+from tallyhouse.quality.orders import integrity
+from tallyhouse.schema import ddl
 from tallyhouse.session import run_together
+from tallyhouse.sources.filesystem import exact_path
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Snapshot, Store
 from tallyhouse.sources.tables import CORE_TABLES, PRODUCTS, REGIONS, SALES, Table
@@ -23,13 +26,22 @@ def initialize(store: Store) -> Snapshot:
 
 
 def adopt(store: Store, paths: Mapping[Table, str]) -> Snapshot:
-    """Start tables from Parquet data that exists elsewhere, without copying or ever changing it."""
+    """Start tables from trusted Parquet data that exists elsewhere, without copying or ever changing it."""
     draft = store.begin()
     for table, path in paths.items():
         draft.adopt(table, path)
     return draft.commit()
 
 
+def adopt_orders(store: Store, path: str) -> Snapshot:
+    """Start the order table from Parquet data that exists elsewhere, if it keeps the table's constraints."""
+    orders = store.spark.read.schema(ddl(SALES.types)).parquet(exact_path(path))
+    if broken := integrity(orders).where("violations > 0").collect():
+        details = ", ".join(f"{row.column_name} ({row.rule}): {row.violations}" for row in broken)
+        raise ValueError(f"{path} has rows that break the order table's constraints: {details}")
+    return adopt(store, {SALES: path})
+
+
 def seed_regions(store: Store) -> Snapshot:
     """Add the standard regions that the region dimension lacks."""
     draft = store.begin()

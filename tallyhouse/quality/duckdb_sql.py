@@ -9,7 +9,9 @@ from tallyhouse.operators.duckdb_sql import (
     COLUMNS,
     JUDGED_ROWS,
     LAST_COPIES,
+    LENGTHS,
     NULL_MARKS,
+    REQUIRED,
     day,
     each,
     number,
@@ -65,6 +67,23 @@ SELECT source_file, count(*) AS attempts, arg_max(status, turn) AS last_status,
 FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY run_at, id) AS turn FROM etl_runs WHERE source_file IS NOT NULL)
 GROUP BY 1"""
 
+_CONSTRAINTS = {
+    **{(name, "null"): f"{name} IS NULL" for name in (*REQUIRED, "id", "cost", "created_at")},
+    **{(name, "length"): f"length({name}) > {limit}" for name, limit in LENGTHS.items()},
+    **{(name, "range"): f"abs({name}) >= 10000000000" for name in ("revenue", "cost", "profit")},
+    ("quantity", "range"): "quantity < 1",
+    ("unit_price", "range"): "unit_price < 0",
+    ("discount", "range"): "discount < 0 OR discount > 1",
+    **{(key, "unique"): f"{key} IS NOT NULL AND {key}_copy > 1" for key in ("id", "order_id")},
+}
+
+CONSTRAINT_VIOLATIONS = f"""
+WITH numbered AS (SELECT *, {each("row_number() OVER (PARTITION BY @) AS @_copy", ("id", "order_id"))} FROM stored_orders)
+""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, '{rule}' AS rule, count(*) AS violations FROM numbered WHERE {broken}"
+    for (name, rule), broken in _CONSTRAINTS.items()
+)
+
 AMOUNT_GAPS = """
 SELECT order_id, (revenue - unit_price::DECIMAL(24,2) * quantity * (1 - discount)::DECIMAL(4,2))::DECIMAL(26,4) AS revenue_gap,
        (profit - revenue + cost)::DECIMAL(14,2) AS profit_gap

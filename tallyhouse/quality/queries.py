@@ -36,6 +36,11 @@ def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.file_status(read_dataset(spark, data_dir, "etl_runs"))
 
 
+def order_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored orders break each of the table's constraints, its unique keys included."""
+    return orders.integrity(read_orders(spark, data_dir))
+
+
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose amounts disagree with one another."""
     return orders.amount_gaps(read_orders(spark, data_dir))

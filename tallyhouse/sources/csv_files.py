@@ -46,10 +46,6 @@ def list_csv_files(spark: SparkSession, folder: str, hidden_only: bool = False)
     return Folder(spark, folder).files(f"[_.]*{SUFFIX}" if hidden_only else f"*{SUFFIX}")
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", "."))
-
-
 def read_csv_files(scratch: Scratch, folder: str, names: Iterable[str]) -> Delivery:
     """Read the named files of a folder. The result stays readable as long as ``scratch`` does."""
     names = sorted(names)
@@ -97,11 +93,13 @@ def describe_files(delivery: Delivery) -> DataFrame:
 def _read_lines(scratch: Scratch, folder: str, names: list[str]) -> DataFrame:
     """The files' lines, each with the block that it was read in and a position that rises within it.
 
-    Spark takes a name that begins with a dot or an underscore for metadata, so such a file is read from a copy.
+    Spark takes a name that begins with a dot or an underscore for metadata, and cannot open a local file
+    with a colon in its name. Such a file is read from a copy.
     """
     spark, source = scratch.spark, Folder(scratch.spark, folder)
-    paths = [f"{source.path}/{name}" for name in names if not _is_hidden(name)]
-    copies = {f"hidden-{index}": name for index, name in enumerate(filter(_is_hidden, names))}
+    unusable = {name for name in names if name.startswith(("_", ".")) or (source.is_local and ":" in name)}
+    paths = [f"{source.path}/{name}" for name in names if name not in unusable]
+    copies = {f"copy-{index}": name for index, name in enumerate(unusable)}
     for copy, name in copies.items():
         source.copy_to(name, scratch.folder, copy)
         paths.append(f"{scratch.folder.path}/{copy}")

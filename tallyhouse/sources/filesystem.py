@@ -24,6 +24,10 @@ class Folder:
         self._fs = given.getFileSystem(self._conf)
         self._root = self._fs.makeQualified(given)
         self.path = self._root.toString()
+        self.is_local = self.path.startswith("file:")
+        if self.is_local:
+            # The checksum layer over local files litters folders and rejects names with a colon.
+            self._fs = self._fs.getRawFileSystem()
 
     def _child(self, name: str):
         return self._path_of(f"{self.path}/{name}")
@@ -33,10 +37,11 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
-        """The names of everything directly inside, in code point order."""
+        """The names of what Spark wrote directly inside, without its markers and checksums, in order."""
         if not self._fs.exists(self._root):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+        statuses = self._fs.listStatus(self._root, self._hadoop.GlobFilter("[^._]*"))
+        return sorted(status.getPath().getName() for status in statuses)
 
     def files(self, pattern: str = "*") -> list[str]:
         """The names of the files directly inside that match a glob pattern, in code point order."""

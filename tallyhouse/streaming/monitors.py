@@ -1,20 +1,27 @@
-"""Live figures and alerts on incoming orders. None of them drops a row for being late."""
+"""Live figures and alerts on incoming orders.
 
-from collections.abc import Sequence
+None of them drops a row for being late, so none can use a watermark. The rows that were seen already
+are therefore remembered in a table rather than in streaming state, which would grow without end.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions import measures
-from tallyhouse.functions.dates import utc_day
+from tallyhouse.functions.dates import utc_day, year_month
+from tallyhouse.functions.measures import REVENUE, money
 from tallyhouse.functions.sql import aggregate, with_sql
 from tallyhouse.operators import cleaning, validation
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, possibly_among
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
-from tallyhouse.sources.store import Store
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.sink import start_stream
 
+# Staged rows that agree in these columns are copies, and so also agree in ``staged_at``.
+HANDOVER = ("source_file", "order_id")
+
 DAILY_PASS_RATES = Table(
     "daily_pass_rates",
     {"received_date": "date", "records": "bigint", "rejected": "bigint", "pass_rate": "double", "alert": "boolean"},
@@ -29,6 +36,12 @@ INTAKE_WINDOWS = Table(
         "late_rows": "bigint",
     },
 )
+COUNTED_HANDOVERS = Table(
+    "counted_handovers",
+    {"source_file": "string", "order_id": "string", "staged_at": "timestamp"},
+    month_of=utc_day("staged_at"),
+    sort_by=HANDOVER,
+)
 BELOW_COST_ALERTS = Table(
     "below_cost_alerts",
     {
@@ -40,7 +53,7 @@ BELOW_COST_ALERTS = Table(
     },
     bookkeeping={"staged_at": "timestamp"},
     month_of=utc_day("staged_at"),
-    sort_by=("source_file", "order_id"),
+    sort_by=HANDOVER,
 )
 
 
@@ -49,7 +62,9 @@ def daily_pass_rates(feed: DataFrame, alert_above_pct: int = 10, rules: Rules =
     judged = with_sql(validation.validate(cleaning.clean_cells(feed), rules), received_date=utc_day("received_at"))
     days = aggregate(judged, ["received_date"], records="count(*)", rejected="count_if(NOT valid)")
     return with_sql(
-        days, pass_rate="100D * (records - rejected) / records", alert=f"rejected * 100 > records * {alert_above_pct}"
+        days,
+        pass_rate="100D * (records - rejected) / records",
+        alert=f"rejected * 100 > records * {alert_above_pct}",
     )
 
 
@@ -63,64 +78,57 @@ def monitor_validation(
         draft.replace(DAILY_PASS_RATES, days)
         draft.commit()
 
-    return start_stream(
-        store, "validation", daily_pass_rates(feed, alert_above_pct), write, output_mode="complete", every=every
-    )
+    rates = daily_pass_rates(feed, alert_above_pct)
+    return start_stream(store, "validation", rates, write, output_mode="complete", every=every)
 
 
-def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """In update mode, each distinct row of a stream once, in the batch that first brings it.
+def intake_windows(staged: DataFrame, span_days: int = 7, late_after_days: int = 30) -> DataFrame:
+    """Rows, revenue and late rows per region over spans that start at every UTC midnight.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so that a row which is
-    repeated without end does not load one task. A row is new while all its sightings share one batch time.
+    Rows are totalled per day first; only those totals are copied to each span that holds the day.
     """
-    timed = with_sql(rows, batch_time="current_timestamp()")
-    seen = aggregate(timed, columns, first_seen="min(batch_time)", last_seen="max(batch_time)")
-    return seen.where("first_seen = last_seen").select(*columns)
-
+    days = aggregate(
+        with_sql(staged, day=utc_day("staged_at")),
+        ["day", "region"],
+        staged_rows="count(*)",
+        revenue=REVENUE,
+        late_rows=f"count_if(datediff(day, order_date) > {late_after_days})",
+    )
+    spans = with_sql(days, start_date=f"explode(sequence(date_sub(day, {span_days - 1}), day))")
+    return _add_up_windows(spans)
 
-def monitor_intake(
-    store: Store, staged: DataFrame, span_days: int = 7, late_after_days: int = 30, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``INTAKE_WINDOWS`` current: staged rows per region over spans that start at every UTC midnight.
 
-    A row that is handed over twice counts once. New rows are totalled per day before they are spread
-    over their spans and added to the stored figures.
-    """
-    dated = with_sql(
-        staged, day=utc_day("staged_at"), is_late=f"datediff({utc_day('staged_at')}, order_date) > {late_after_days}"
+def _add_up_windows(windows: DataFrame) -> DataFrame:
+    return aggregate(
+        windows, ["start_date", "region"], staged_rows="sum(staged_rows)", revenue=REVENUE, late_rows="sum(late_rows)"
     )
-    new_rows = first_sightings(dated, ["source_file", "order_id", "day", "region", "revenue", "is_late"])
+
+
+def monitor_intake(store: Store, staged: DataFrame, span_days: int = 7, every: str | None = None) -> StreamingQuery:
+    """Keep ``INTAKE_WINDOWS`` current from a stream of staged rows; one that is handed over twice counts once."""
 
     def add(batch: DataFrame, marks: dict[str, int]) -> None:
         draft = store.begin(marks)
-        days = aggregate(
-            batch, ["day", "region"], staged_rows="count(*)", revenue=measures.REVENUE, late_rows="count_if(is_late)"
-        )
-        spans = with_sql(days, start_date=f"explode(sequence(date_sub(day, {span_days - 1}), day))").drop("day")
-        totals = aggregate(
-            spans.unionByName(draft.base.read(INTAKE_WINDOWS)),
-            ["start_date", "region"],
-            staged_rows="sum(staged_rows)",
-            revenue=measures.REVENUE,
-            late_rows="sum(late_rows)",
-        )
-        draft.replace(INTAKE_WINDOWS, totals)
+        with Scratch(store.spark) as scratch:
+            rows = batch.select(*HANDOVER, "staged_at", "order_date", "region", "revenue")
+            new_rows = _not_seen_before(scratch, draft.base, COUNTED_HANDOVERS, rows)
+            windows = draft.base.read(INTAKE_WINDOWS).unionByName(intake_windows(new_rows, span_days))
+            run_together(
+                store.spark,
+                lambda: draft.replace(INTAKE_WINDOWS, _add_up_windows(windows)),
+                lambda: draft.append(COUNTED_HANDOVERS, new_rows),
+            )
         draft.commit()
 
-    return start_stream(store, "intake", new_rows, add, output_mode="update", every=every)
+    return start_stream(store, "intake", staged, add, every=every)
 
 
 def below_cost(staged: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The distinct staged rows whose revenue is less than their catalog cost."""
-    costs = catalog.selectExpr("product_name", "id AS product_id", "base_cost")
-    priced = lookup(
-        staged.select("source_file", "order_id", "staged_at", "product_name", "quantity", "revenue"),
-        costs,
-        ["product_name"],
-    )
-    short = with_sql(priced, shortfall=measures.money("base_cost * quantity - revenue")).where("shortfall > 0")
-    return short.select(*BELOW_COST_ALERTS.stored_types).distinct()
+    """The staged rows whose revenue is less than their catalog cost, with the ``shortfall``."""
+    sold = staged.select(*HANDOVER, "staged_at", "product_name", "quantity", "revenue").distinct()
+    priced = lookup(sold, catalog.selectExpr("product_name", "id AS product_id", "base_cost"), ["product_name"])
+    short = with_sql(priced, shortfall=money("base_cost * quantity - revenue")).where("shortfall > 0")
+    return short.select(*BELOW_COST_ALERTS.stored_types)
 
 
 def alert_below_cost(store: Store, staged: DataFrame, catalog: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -128,10 +136,17 @@ def alert_below_cost(store: Store, staged: DataFrame, catalog: DataFrame, every:
 
     def append(batch: DataFrame, marks: dict[str, int]) -> None:
         draft = store.begin(marks)
-        raised = draft.base.read(BELOW_COST_ALERTS)
-        draft.append(
-            BELOW_COST_ALERTS, below_cost(batch, catalog).join(raised, ["source_file", "order_id"], "left_anti")
-        )
+        with Scratch(store.spark) as scratch:
+            alerts = _not_seen_before(scratch, draft.base, BELOW_COST_ALERTS, below_cost(batch, catalog))
+            draft.append(BELOW_COST_ALERTS, alerts)
         draft.commit()
 
     return start_stream(store, "below_cost", staged, append, every=every)
+
+
+def _not_seen_before(scratch: Scratch, state: Snapshot, seen: Table, rows: DataFrame) -> DataFrame:
+    """One copy of each staged row that a table does not list yet. Only the rows' own months of it are read."""
+    distinct = scratch.materialize(rows.distinct())
+    months = {month for (month,) in distinct.selectExpr(year_month(seen.month_of)).distinct().collect()}
+    earlier = state.scan(seen, state.folders_of(seen, months))
+    return distinct.join(possibly_among(earlier, distinct, "order_id"), list(HANDOVER), "left_anti")

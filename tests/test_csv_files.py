@@ -72,6 +72,7 @@ def test_a_file_that_cannot_be_read_fails_alone(read):
 
 def test_any_file_name_will_do(read, tmp_path):
     names = ["_under.csv", ".dot.csv", "a b+c%20d.csv", "[x]{y,z}*?.csv", "#1=2.csv", "\xe9\U0001f4e6.csv", ".csv"]
+    names += ["2025-01-01T10:00.csv", "back\\slash\n.csv"]
     (tmp_path / "folder.csv").mkdir()
     delivery = read({name: f"order_id\n{index}\n" for index, name in enumerate(names)})
     assert values(delivery.records.orderBy("order_id"), "source_file") == names

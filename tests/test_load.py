@@ -157,6 +157,7 @@ def test_the_command_line_from_set_up_to_reports(spark, store, drop, capsys):
         "top-products": 4,
         "products": 4,
         "regions": 4,
+        "integrity": 31,
         "files": 1,
         "load-totals": 1,
         "rejected": 6,

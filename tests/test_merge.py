@@ -98,6 +98,18 @@ def test_setting_up_again_changes_nothing(store):
     assert setup.initialize(store).version == first.version
 
 
+def test_a_table_from_elsewhere_is_adopted_only_if_it_is_sound(spark, store, tmp_path):
+    sound, unsound = str(tmp_path / "sound"), str(tmp_path / "unsound")
+    orders(spark, {}, {}).write.parquet(sound)
+    orders(spark, {}, {"order_id": "K1"}, {"discount": "1.01", "region": None}).write.parquet(unsound)
+    with pytest.raises(ValueError, match=r"region \(null\): 1, discount \(range\): 1, order_id \(unique\): 1$"):
+        setup.adopt_orders(store, unsound)
+    assert setup.adopt_orders(store, sound).read(SALES).count() == 2
+    files = sorted(path.name for path in (tmp_path / "sound").iterdir())
+    assert merge_staged(store, staged(spark, {"revenue": "1.00"})).read(SALES).count() == 2
+    assert sorted(path.name for path in (tmp_path / "sound").iterdir()) == files
+
+
 def test_products_keep_their_ids_and_follow_their_latest_order(spark, store):
     draft = store.begin()
     draft.replace(PRODUCTS, catalog(spark, "Kite", "Stool"))

@@ -14,7 +14,7 @@ from tallyhouse.operators import joins
 from tallyhouse.reports.duckdb_sql import CUSTOMER_ACTIVITY
 from tallyhouse.sources.datasets import read_orders
 from tests.builders import catalog, frame, orders, values
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table
 
 
 def stored(folder):
@@ -39,6 +39,22 @@ def test_no_orders_give_no_rows(spark, folders, query):
     assert query(spark, folders["empty"]).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.segment_imputation,
+        queries.product_recommendations,
+        queries.product_name_consolidation,
+        queries.customer_identity_groups,
+    ],
+)
+def test_results_stay_the_same_when_nothing_fits_a_broadcast(spark, folders, configure, query):
+    usual = query(spark, folders["awkward"]).toArrow()
+    configure(joins.BROADCAST_LIMIT_SETTING, 0)
+    configure(joins.ROWS_PER_SALT_SETTING, 10)
+    assert_same_table(query(spark, folders["awkward"]).toArrow(), usual)
+
+
 def test_the_forecast_beats_last_years_figures(spark, folders):
     table = stored(folders["generated"])
     revenue = table.groupby(["region", "category", "months_ago"]).revenue.sum()
