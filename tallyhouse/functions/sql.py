@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,6 +44,11 @@ def aggregate(rows: DataFrame, keys: Iterable[str], **measures: str) -> DataFram
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
 
 
+def overall(rows: DataFrame, measure: str) -> Column:
+    """An aggregate over all rows as a scalar subquery, for use beside each row without a join."""
+    return rows.selectExpr(measure).scalar()
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, stack, with_sql
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch, materialize
 
@@ -21,24 +21,24 @@ BASKET = ("customer_id", "order_date")
 
 def frequent_sets(orders: DataFrame, min_baskets: int = 3, one_in: int = 1000) -> DataFrame:
     """The sets in at least ``min_baskets`` baskets and in one of every ``one_in``, with support and lift."""
+    bought = orders.where("customer_id IS NOT NULL").select(*BASKET, "product_name")
     with Scratch(orders.sparkSession) as scratch:
-        contents = scratch.materialize(
-            orders.where("customer_id IS NOT NULL").select(*BASKET, "product_name").distinct()
-        )
+        contents = scratch.materialize(bought.distinct())
         total = contents.select(*BASKET).distinct().count()
-        enough = f"baskets >= {max(min_baskets, -(-total // one_in))}"
+        enough = f"baskets >= {min_baskets} AND baskets * {one_in} >= {total}"
         # Items are numbered in name order, so sorted items are sorted names.
         frequent = aggregate(contents, ["product_name"], baskets="count(*)").where(enough).orderBy("product_name")
         items = materialize(frequent.withColumn("item", F.monotonically_increasing_id()))
-        listed = aggregate(
-            lookup(contents, items.drop("baskets"), ["product_name"]), BASKET, items="sort_array(collect_list(item))"
-        )
+        numbered = lookup(contents, items.drop("baskets"), ["product_name"])
+        listed = aggregate(numbered, BASKET, items="sort_array(collect_list(item))")
         baskets = scratch.materialize(listed.select("items").where("array_size(items) >= 2"))
         pairs = materialize(count_pairs(with_sql(baskets, prefix="0L")).where(enough).drop("prefix"))
         triples = materialize(count_pairs(_by_first_item(scratch, baskets, pairs)).where(enough))
-    sets = pairs.selectExpr("left AS item_1", "right AS item_2", "bigint(NULL) AS item_3", "baskets").unionByName(
-        triples.selectExpr("prefix AS item_1", "left AS item_2", "right AS item_3", "baskets")
-    )
+    sets = stack([triples.toDF("item_1", "item_2", "item_3", "baskets"), pairs.toDF("item_1", "item_2", "baskets")])
+    return _with_names_and_lift(sets, items, total)
+
+
+def _with_names_and_lift(sets: DataFrame, items: DataFrame, total: int) -> DataFrame:
     for place in (1, 2, 3):
         member = items.selectExpr(
             f"item AS item_{place}", f"product_name AS product_{place}", f"baskets / {total}D AS support_{place}"
@@ -66,7 +66,8 @@ def count_pairs(baskets: DataFrame, tile: int = 2048) -> DataFrame:
     """Per ``prefix``, in how many rows of ``items`` each two items occur together.
 
     A task multiplies its baskets' incidence matrix by itself, a tile at a time. Pairs are never listed
-    per basket; only each task's counts are shuffled.
+    per basket; only each task's counts are shuffled. The helpers are local, so that they travel with
+    the task and executors need not have the package.
     """
 
     def incidence(rows: np.ndarray, columns: np.ndarray, start: int, width: int) -> np.ndarray:
@@ -81,9 +82,10 @@ def count_pairs(baskets: DataFrame, tile: int = 2048) -> DataFrame:
         for low in range(0, len(items), tile):
             first = incidence(rows, columns, low, len(items))
             for high in range(low, len(items), tile):
-                together = np.triu(first.T @ first, 1) if high == low else first.T @ incidence(
-                    rows, columns, high, len(items)
-                )
+                if high == low:
+                    together = np.triu(first.T @ first, 1)
+                else:
+                    together = first.T @ incidence(rows, columns, high, len(items))
                 left, right = np.nonzero(together)
                 counts = [
                     np.full(len(left), prefix),
@@ -101,7 +103,6 @@ def count_pairs(baskets: DataFrame, tile: int = 2048) -> DataFrame:
                 for start in range(0, len(group), tile):
                     yield from count(prefixes[group[0]], batch["items"].take(group[start : start + tile]))
 
-    partial_counts = baskets.select("prefix", "items").mapInArrow(
-        count_batches, "prefix bigint, left bigint, right bigint, baskets bigint"
-    )
+    schema = "prefix bigint, left bigint, right bigint, baskets bigint"
+    partial_counts = baskets.select("prefix", "items").mapInArrow(count_batches, schema)
     return aggregate(partial_counts, ["prefix", "left", "right"], baskets="sum(baskets)")

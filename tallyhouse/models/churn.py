@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, overall, with_sql
 from tallyhouse.sources.scratch import materialize
 
 FEATURES = {
@@ -41,7 +41,7 @@ def churn_risk(orders: DataFrame, horizon_days: int = 180, backtest: bool = True
 
 def _customer_states(orders: DataFrame, horizon_days: int, cutoff_days_ago: int) -> DataFrame:
     """Each customer's features at the cutoff and, as a training example, one horizon before it."""
-    latest = aggregate(orders, [], day="max(order_date)").scalar()
+    latest = overall(orders, "max(order_date)")
     visits = orders.where("customer_id IS NOT NULL").select("customer_id", "order_date").distinct()
     viewed = with_sql(
         visits.withColumn("days_ago", F.datediff(latest, "order_date")), is_example="explode(array(false, true))"

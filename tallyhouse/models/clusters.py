@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,8 @@ from tallyhouse.reports.customers import activity
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch, materialize
 
+Point = list[float]
+
 COORDINATES = {"r": "ln(1 + recency_days)", "f": "ln(orders)", "m": "ln(1 + greatest(revenue, 0))"}
 
 # Customers are pooled in cells a twentieth of a standard deviation wide, unless that leaves very few.
@@ -28,50 +30,48 @@ def cluster_customers(orders: DataFrame, k: int = 5, attempts: int = 4) -> DataF
     points = _standardized(with_sql(customers, **COORDINATES))
     with Scratch(orders.sparkSession) as scratch:
         centres = _fit_centres(scratch, points, k, attempts)
-    distances = (
-        " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(COORDINATES, centre)) for centre in centres
-    )
-    placed = with_sql(points, distances=f"array({', '.join(distances)})")
+    placed = with_sql(points, distances=f"array({', '.join(map(_squared_distance, centres))})")
     return placed.selectExpr(*customers.columns, "int(array_position(distances, array_min(distances)) - 1) AS cluster")
 
 
+def _squared_distance(centre: Point) -> str:
+    return " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(COORDINATES, centre))
+
+
 def _standardized(points: DataFrame) -> DataFrame:
     """Scale each coordinate to mean 0 and variance 1; a constant one becomes 0."""
-    moments = aggregate(
-        points, [], **{name: f"struct(avg({name}), stddev_pop({name}))" for name in COORDINATES}
-    ).collect()[0]
-    return with_sql(
-        points,
-        **{
-            name: f"({name} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
-            for name, (mean, deviation) in zip(COORDINATES, moments)
-        },
-    )
-
-
-def _pooled(points: DataFrame, cell: str) -> DataFrame:
-    """The mean and number of the points in each cell; ``cell`` maps a coordinate to its cell's."""
-    celled = with_sql(points, cell=f"struct({', '.join(cell.format(name) for name in COORDINATES)})")
-    return aggregate(
-        celled, ["cell"], mean=f"array({', '.join(f'avg({name})' for name in COORDINATES)})", weight="double(count(*))"
-    ).drop("cell")
-
-
-def _fit_centres(scratch: Scratch, points: DataFrame, k: int, attempts: int) -> list[list[float]]:
-    cells = scratch.materialize(_pooled(points, f"floor({{}} * {CELLS_PER_DEVIATION})"))
+    moments = points.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in COORDINATES)).first()
+    scaled = {
+        name: f"({name} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
+        for name, (mean, deviation) in zip(COORDINATES, moments)
+    }
+    return with_sql(points, **scaled)
+
+
+def _pooled(points: DataFrame, on_grid: bool) -> DataFrame:
+    """The ``mean`` and ``weight`` of the points in each cell of the grid, or of each set of equal points."""
+    cell = (f"floor({name} * {CELLS_PER_DEVIATION})" if on_grid else name for name in COORDINATES)
+    mean = (f"avg({name})" for name in COORDINATES)
+    celled = with_sql(points, cell=f"struct({', '.join(cell)})")
+    return aggregate(celled, ["cell"], mean=f"array({', '.join(mean)})", weight="double(count(*))").drop("cell")
+
+
+def _fit_centres(scratch: Scratch, points: DataFrame, k: int, attempts: int) -> list[Point]:
+    cells = scratch.materialize(_pooled(points, on_grid=True))
     if cells.count() < MIN_CELLS:
-        cells = scratch.materialize(_pooled(points, "{}"))
+        cells = scratch.materialize(_pooled(points, on_grid=False))
         few = cells.take(k + 1)
         if len(few) <= k:
             return _by_spending([cell.mean for cell in few] or [[0.0] * len(COORDINATES)])
     training = cells.select(array_to_vector("mean").alias("features"), "weight")
-    starts = (
-        KMeans(k=k, seed=seed, weightCol="weight", initSteps=3, maxIter=100, tol=0.01) for seed in range(attempts)
-    )
-    models = run_together(scratch.spark, *(partial(start.fit, training) for start in starts))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, weightCol="weight", initSteps=3, maxIter=100, tol=0.01).fit(training)
+
+    models = run_together(scratch.spark, *(partial(fit, seed) for seed in range(attempts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return _by_spending([centre.tolist() for centre in best.clusterCenters()])
 
 
-def _by_spending(centres: list[list[float]]) -> list[list[float]]:
+def _by_spending(centres: list[Point]) -> list[Point]:
     return sorted(centres, key=lambda centre: centre[::-1], reverse=True)

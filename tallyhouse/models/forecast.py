@@ -1,66 +1,76 @@
 """Monthly revenue forecasts per region and category.
 
-A single series is too noisy to show its own season and trend, so both are taken from the total. The
-forecast is the total of the last twelve months, times its growth, times the calendar month's usual
-share of a year, times the series' usual share of the total. Recent years weigh more in both shares.
+Revenue is too noisy to show its own season and trend, because a few large orders move it. Both are
+therefore taken from the number of all orders. A month's orders are forecast as those of the last twelve
+months, times their damped growth, times the calendar month's usual share of a year. Each series then
+earns what it usually has per order of the whole table. Recent years weigh more in what is usual.
 """
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import ORDER_MONTH, months_apart
-from tallyhouse.functions.measures import REVENUE, money
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.measures import ORDERS, REVENUE, money
+from tallyhouse.functions.sql import aggregate, overall, with_sql
 from tallyhouse.sources.scratch import materialize
 
 SERIES = ("region", "category")
 
-# The weight of a year relative to the one after it, and the range in which growth is believed.
+# The weight of a year relative to the one after it.
 YEAR_WEIGHT = 0.7
+
+# Last year's growth is believed within this range, and carried on to this power.
 MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
+DAMPING = 0.8
 
 
 def forecast_revenue(orders: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecasts for the ``horizon`` months to come, and as a test for the latest ones, made without them."""
-    monthly = materialize(aggregate(with_sql(orders, month=ORDER_MONTH), [*SERIES, "month"], revenue=REVENUE))
-    span = aggregate(monthly, [], span="struct(min(month) AS first, max(month) AS last)").scalar()
-    origins = with_sql(monthly.withColumn("span", span), kind="explode(array('test', 'future'))")
-    placed = with_sql(origins, origin=f"add_months(span.last, IF(kind = 'test', {1 - horizon}, 1))")
-    history = with_sql(
-        placed, months_known=months_apart("span.first", "origin"), months_back=months_apart("month", "origin")
-    )
-    targets = with_sql(_fit(history, horizon), step=f"explode(sequence(0, {horizon - 1}))")
-    forecasts = targets.selectExpr(
-        *SERIES, "add_months(origin, step) AS month", "kind", "coalesce(level * season[step], flat, 0D) AS forecast"
-    )
-    return forecasts.join(monthly, [*SERIES, "month"], "left").selectExpr(
-        *SERIES, "month", "kind", f"IF(kind = 'test', {money('coalesce(revenue, 0)')}, NULL) AS actual", "forecast"
+    dated = with_sql(orders, month=ORDER_MONTH)
+    monthly = materialize(aggregate(dated, [*SERIES, "month"], orders=ORDERS, revenue=REVENUE))
+    steps = with_sql(_fit(_seen_from_origins(monthly, horizon), horizon), step=f"explode(sequence(0, {horizon - 1}))")
+    forecasts = with_sql(steps, month="add_months(origin, step)", forecast="coalesce(level * season[step], flat, 0D)")
+    actual = f"IF(kind = 'test', {money('coalesce(revenue, 0)')}, NULL) AS actual"
+    return forecasts.join(monthly, [*SERIES, "month"], "left").selectExpr(*SERIES, "month", "kind", actual, "forecast")
+
+
+def _seen_from_origins(monthly: DataFrame, horizon: int) -> DataFrame:
+    """Each month as seen from the ``origin``, the first forecast month, of the test and of the future.
+
+    ``year`` counts back from 0 and is null from the origin on. Only whole years of history have a
+    ``weight``, so that every calendar month weighs the same.
+    """
+    spanned = monthly.withColumn("span", overall(monthly, "struct(min(month) AS first, max(month) AS last)"))
+    kinds = with_sql(spanned, kind="explode(array('test', 'future'))")
+    origins = with_sql(kinds, origin=f"add_months(span.last, IF(kind = 'test', {1 - horizon}, 1))")
+    aged = with_sql(
+        origins,
+        months_known=months_apart("span.first", "origin"),
+        months_back=months_apart("month", "origin"),
     )
+    years = with_sql(aged, year="IF(months_back > 0, (months_back - 1) DIV 12, NULL)")
+    return with_sql(years, weight=f"IF(year < months_known DIV 12, pow({YEAR_WEIGHT}, year), 0D)")
 
 
 def _fit(history: DataFrame, horizon: int) -> DataFrame:
     """Per kind and series: a yearly ``level``, each step's ``season``, and a ``flat`` mean for short histories."""
-    dated = with_sql(history, years_back="(months_back - 1) DIV 12", past="IF(months_back > 0, double(revenue), 0D)")
-    weighted = with_sql(
-        dated, weighted=f"IF(years_back < months_known DIV 12, past * pow({YEAR_WEIGHT}, years_back), 0D)"
-    )
-    last_year = "sum(IF(years_back = 0, past, 0D))"
-    year_before = "sum(IF(years_back = 1 AND months_known >= 24, past, 0D))"
-    growth = f"IF({year_before} > 0, least(greatest({last_year} / {year_before}, {MIN_GROWTH}), {MAX_GROWTH}), 1D)"
+    last_year = "sum(IF(year = 0, orders, 0))"
+    year_before = "sum(IF(year = 1 AND months_known >= 24, orders, 0))"
+    growth = f"least(greatest(coalesce(try_divide({last_year}, {year_before}), 1), {MIN_GROWTH}), {MAX_GROWTH})"
     seasons = (
-        f"try_divide(sum(IF(pmod(months_back + {step}, 12) = 0, weighted, 0D)), sum(weighted))"
+        f"try_divide(sum(IF(pmod(months_back + {step}, 12) = 0, weight * orders, 0)), sum(weight * orders))"
         for step in range(horizon)
     )
     totals = aggregate(
-        weighted,
+        history,
         ["kind"],
-        total="sum(weighted)",
-        next_year=f"{last_year} * {growth}",
+        usual_orders="sum(weight * orders)",
+        coming_orders=f"{last_year} * pow({growth}, {DAMPING})",
         season=f"array({', '.join(seasons)})",
     )
     series = aggregate(
-        weighted,
+        history,
         ["kind", "origin", *SERIES],
-        own="sum(weighted)",
-        flat="try_divide(sum(past), greatest(max(months_known), 0))",
+        usual_revenue="sum(weight * revenue)",
+        flat="sum(IF(year >= 0, double(revenue) / months_known, NULL))",
     )
-    return with_sql(series.join(totals, "kind"), level="next_year * try_divide(own, total)")
+    return with_sql(series.join(totals, "kind"), level="coming_orders * try_divide(usual_revenue, usual_orders)")

@@ -8,12 +8,10 @@ rule that leads to it from one of the customer's favourites.
 Purchases are only ever paired with a customer's few favourites, so the work is linear in the purchases.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, overall, stack, with_sql
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import running_totals, top_per_group
 from tallyhouse.session import run_together
@@ -35,39 +33,27 @@ def recommend(orders: DataFrame, count: int = 10, test_days: int = 90) -> DataFr
 
     ``bought_later`` tells whether the customer bought the product in those days.
     """
-    spark = orders.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(orders.sparkSession) as scratch:
         purchases = scratch.materialize(_purchases(orders, test_days))
         trained = purchases.where("times > 0")
         products, customers = run_together(
-            spark,
+            scratch.spark,
             lambda: scratch.materialize(_ranked_products(trained)),
-            partial(scratch.materialize, aggregate(trained, ["customer_id"], owned="count(*)")),
+            lambda: scratch.materialize(aggregate(trained, ["customer_id"], bought="count(*)")),
         )
         history = scratch.materialize(lookup(purchases, products, ["product_name"]).drop("product_name", "share"))
         owned = history.where("times > 0")
         favourites = scratch.materialize(_favourites(owned, customers.count()))
-        rules = scratch.materialize(_rules(scratch, owned, favourites))
-        suggestions = lookup(favourites, rules, ["favourite"]).drop("favourite").unionByName(
-            _most_popular(customers, count)
-        )
-        # The history joins in as rows of its own, which saves two joins on the candidates.
-        known = history.selectExpr("customer_id", "rank", "times > 0 AS owned", "later")
-        candidates = aggregate(
-            suggestions.unionByName(known, allowMissingColumns=True),
-            ["customer_id", "rank"],
-            confidence="sum(confidence)",
-            owned="count_if(owned) > 0",
-            bought_later="count_if(later) > 0",
-        ).where("confidence IS NOT NULL AND NOT owned")
-        scored = lookup(candidates, products.drop("buyers"), ["rank"])
+        rules = scratch.materialize(_rules(scratch, owned, favourites, customers))
+        suggestions = stack([lookup(favourites, rules, ["favourite"]), _most_popular(customers, count)])
+        scored = lookup(_new_to_customer(suggestions, history), products.drop("buyers"), ["rank"])
         best = top_per_group(scored, ["customer_id"], "round(confidence + share, 12) DESC, rank", count)
         return materialize(best.select("customer_id", "position", "product_name", "bought_later"))
 
 
 def _purchases(orders: DataFrame, test_days: int) -> DataFrame:
     """Per customer and product, the ``times`` it was ordered in training and whether it was ordered ``later``."""
-    latest = aggregate(orders, [], day="max(order_date)").scalar()
+    latest = overall(orders, "max(order_date)")
     dated = orders.where("customer_id IS NOT NULL").withColumn("is_test", F.datediff(latest, "order_date") < test_days)
     return aggregate(dated, ["customer_id", "product_name"], times="count_if(NOT is_test)", later="bool_or(is_test)")
 
@@ -80,25 +66,20 @@ def _ranked_products(trained: DataFrame) -> DataFrame:
 
 
 def _favourites(owned: DataFrame, customer_count: int) -> DataFrame:
-    telling = with_sql(
-        owned.where(f"buyers >= {MIN_BUYERS_OF_FAVOURITE}"), weight=f"times * ln({customer_count} / buyers)"
-    )
-    return top_per_group(telling, ["customer_id"], "weight DESC, rank", FAVOURITES).selectExpr(
-        "customer_id", "rank AS favourite"
-    )
+    """Each customer's most telling products: often ordered by them, and rare among all customers."""
+    shared = owned.where(f"buyers >= {MIN_BUYERS_OF_FAVOURITE}")
+    weighted = with_sql(shared, weight=f"times * ln({customer_count} / buyers)")
+    best = top_per_group(weighted, ["customer_id"], "weight DESC, rank", FAVOURITES)
+    return best.selectExpr("customer_id", "rank AS favourite")
 
 
-def _rules(scratch: Scratch, owned: DataFrame, favourites: DataFrame) -> DataFrame:
+def _rules(scratch: Scratch, owned: DataFrame, favourites: DataFrame, customers: DataFrame) -> DataFrame:
     """Per ``favourite``, the products that its peer group buys, with their ``confidence``."""
-    sizes = aggregate(owned, ["customer_id"], others="count(*) - 1")
-    groups = scratch.materialize(
-        aggregate(favourites.join(sizes, "customer_id"), ["favourite"], group_purchases="sum(others)")
-    )
+    members = favourites.join(customers, "customer_id")
+    groups = scratch.materialize(aggregate(members, ["favourite"], group_purchases="sum(bought - 1)"))
     paired = lookup(owned.select("customer_id", "rank"), favourites, ["customer_id"]).where("rank != favourite")
-    counts = aggregate(paired, ["favourite", "rank"], peers="count(*)").where(f"peers >= {MIN_CONFIDENCE * SHRINKAGE}")
-    rules = lookup(counts, groups, ["favourite"]).selectExpr(
-        "favourite", "rank", f"peers / (group_purchases + {SHRINKAGE}) AS confidence"
-    )
+    counts = lookup(aggregate(paired, ["favourite", "rank"], peers="count(*)"), groups, ["favourite"])
+    rules = counts.selectExpr("favourite", "rank", f"peers / (group_purchases + {SHRINKAGE}) AS confidence")
     return rules.where(f"confidence >= {MIN_CONFIDENCE}")
 
 
@@ -108,8 +89,19 @@ def _most_popular(customers: DataFrame, count: int) -> DataFrame:
     No product beyond these can win without a rule, so the ranking stays exact. The ranks of a customer
     who has bought a great deal are listed in chunks, on many tasks.
     """
-    chunks = customers.selectExpr(
-        "customer_id", f"owned + {count} AS last", f"explode(sequence(1L, owned + {count}, {RANKS_PER_CHUNK})) AS first"
-    )
+    needed = with_sql(customers, last=f"bought + {count}")
+    chunks = with_sql(needed, first=f"explode(sequence(1L, last, {RANKS_PER_CHUNK}))")
     ranks = f"explode(sequence(first, least(first + {RANKS_PER_CHUNK - 1}, last)))"
     return chunks.repartition("customer_id", "first").selectExpr("customer_id", f"{ranks} AS rank", "0D AS confidence")
+
+
+def _new_to_customer(suggestions: DataFrame, history: DataFrame) -> DataFrame:
+    """Each suggested product once, unless the customer has it. The history joins in as rows of its own."""
+    candidates = aggregate(
+        stack([suggestions, history]),
+        ["customer_id", "rank"],
+        confidence="sum(confidence)",
+        is_owned="count_if(times > 0) > 0",
+        bought_later="count_if(later) > 0",
+    )
+    return candidates.where("confidence IS NOT NULL AND NOT is_owned")

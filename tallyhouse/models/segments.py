@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import months_apart
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, overall, with_sql
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -21,39 +21,36 @@ def impute_segments(orders: DataFrame, test_months: int = 6) -> DataFrame:
 
     Training is one count per clue value and segment. Nothing that identifies a customer is used.
     """
-    latest = aggregate(orders, [], day="max(order_date)").scalar()
     described = with_sql(
-        orders.withColumn("latest", latest),
+        orders.withColumn("latest", overall(orders, "max(order_date)")),
         is_training=f"segment IS NOT NULL AND {months_apart('order_date', 'latest')} >= {int(test_months)}",
         **{name: f"xxhash64('{name}', {parts})" for name, (parts, _) in CLUES.items()},
     )
-    priors, evidence = _train(described.where("is_training"))
-    scored = described.where("NOT is_training").select("order_id", "segment", *CLUES)
+    evidence = materialize(_count_segments(described.where("is_training")))
+    targets = described.where("NOT is_training").select("order_id", "segment", *CLUES)
     for name in CLUES:
-        scored = lookup(scored, evidence.selectExpr(f"clue AS {name}", f"weights AS {name}_weights"), [name], "left")
-    ranked = aggregate(priors, [], priors="collect_list(struct(segment, ln(share) AS score))").scalar()
-    score = " + ".join(
-        ["prior.score", *(f"coalesce(try_element_at({name}_weights, prior.segment), 0D)" for name in CLUES)]
-    )
-    best = f"array_min(transform(priors, prior -> struct(-({score}) AS loss, prior.segment AS segment))).segment"
-    return scored.withColumn("priors", ranked).selectExpr(
-        "order_id", "segment AS actual_segment", f"{best} AS predicted_segment"
-    )
-
-
-def _train(training: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The segments' shares, and per clue value how much it adds to each segment's log odds."""
-    clues = ", ".join(f"struct({name} AS clue, {strength} AS strength)" for name, (_, strength) in CLUES.items())
-    counts = materialize(
-        aggregate(
-            training.selectExpr("segment", f"inline(array({clues}))"), ["clue", "strength", "segment"], n="count(*)"
-        )
-    )
-    sizes = aggregate(counts, ["segment"], size="sum(n)").withColumn(
-        "total", aggregate(counts, [], total="sum(n)").scalar()
-    )
-    priors = sizes.selectExpr("segment", "size / total AS share")
-    weighted = with_sql(counts.join(priors, "segment"), weight="ln(1 + n / (strength * share))")
-    return priors, materialize(
-        aggregate(weighted, ["clue"], weights="map_from_entries(collect_list(struct(segment, weight)))")
+        seen = evidence.where(f"kind = '{name}'").selectExpr(f"clue AS {name}", f"counts AS {name}_counts")
+        targets = lookup(targets, seen, [name], "left")
+    totals = overall(evidence.where("kind = 'any'"), "first(counts)")
+    scored = with_sql(targets.withColumn("totals", totals), total="aggregate(map_values(totals), 0L, (a, b) -> a + b)")
+    ranked = f"transform(map_entries(totals), prior -> struct(-({_log_odds()}) AS loss, prior.key AS segment))"
+    best = f"array_min({ranked}).segment"
+    return scored.selectExpr("order_id", "segment AS actual_segment", f"{best} AS predicted_segment")
+
+
+def _count_segments(training: DataFrame) -> DataFrame:
+    """Per clue value a map from segment to its number of orders; the kind ``any`` counts all orders."""
+    clues = (f"struct('{kind}' AS kind, {value} AS clue)" for kind, value in [*zip(CLUES, CLUES), ("any", "0L")])
+    seen = training.selectExpr("segment", f"inline(array({', '.join(clues)}))")
+    counts = aggregate(seen, ["kind", "clue", "segment"], n="count(*)")
+    return aggregate(counts, ["kind", "clue"], counts="map_from_entries(collect_list(struct(segment, n)))")
+
+
+def _log_odds() -> str:
+    """The score of the segment in ``prior``: its share, raised by each clue that was seen with it."""
+    share = "prior.value / total"
+    lifts = (
+        f"ln(1 + coalesce(try_element_at({name}_counts, prior.key), 0) / ({strength} * {share}))"
+        for name, (_, strength) in CLUES.items()
     )
+    return " + ".join([f"ln({share})", *lifts])

@@ -57,14 +57,17 @@ def strip(cell: str) -> str:
 
 def number(text: str) -> str:
     """The double that stripped text spells, or null."""
-    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST({text} AS DOUBLE)
-        WHEN regexp_full_match({text}, '[+-]?[iI][nN][fF]([iI][nN][iI][tT][yY])?') THEN IF({text} LIKE '-%', '-inf', 'inf')::DOUBLE END"""
+    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        THEN TRY_CAST({text} AS DOUBLE)
+        WHEN regexp_full_match({text}, '[+-]?[iI][nN][fF]([iI][nN][iI][tT][yY])?')
+            THEN IF({text} LIKE '-%', '-inf', 'inf')::DOUBLE END"""
 
 
 def day(text: str) -> str:
     """The date that stripped text spells, or null."""
     return rf"""CASE WHEN {text} LIKE '0000-%' OR {text} LIKE '%/0000' THEN NULL
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?') THEN try_strptime({text}[:10], '%Y-%m-%d')
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+            THEN try_strptime({text}[:10], '%Y-%m-%d')
         WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}') THEN try_strptime({text}, '%m/%d/%Y') END::DATE"""
 
 
@@ -75,19 +78,21 @@ def cents(value: str) -> str:
 
 ABSENT = "list_contains(absent_columns, '@')"
 
-_NORMALIZED = f"""
-SELECT * REPLACE ({each(f"CASE WHEN NOT {ABSENT} AND @ NOT IN {NULL_MARKS} THEN nullif(nullif({strip('@')}, ''), 'nan') END AS @", COLUMNS)})
-FROM order_feed"""
+_TEXT = f"CASE WHEN NOT {ABSENT} AND @ NOT IN {NULL_MARKS} THEN nullif(nullif({strip('@')}, ''), 'nan') END AS @"
+_NUMBER = f"CASE WHEN NOT {ABSENT} THEN coalesce({number('@')}, IF('@' = 'quantity', 1, 0)) END AS @"
+
+_NORMALIZED = f"SELECT * REPLACE ({each(_TEXT, COLUMNS)}) FROM order_feed"
 
 _TYPED = f"""
 SELECT * REPLACE (
-    CASE WHEN quantity >= -9223372036854775808e0 AND quantity < 9223372036854775808e0 THEN trunc(quantity)::BIGINT END AS quantity,
+    CASE WHEN quantity >= -9223372036854775808e0 AND quantity < 9223372036854775808e0
+        THEN trunc(quantity)::BIGINT END AS quantity,
     {each(cents("@") + " AS @", AMOUNTS)})
 FROM (
     SELECT * REPLACE (
         IF(list_contains(absent_columns, 'segment'), 'Consumer', segment) AS segment,
         {each(day("@") + " AS @", ("order_date", "ship_date"))},
-        {each(f"CASE WHEN NOT {ABSENT} THEN coalesce({number('@')}, IF('@' = 'quantity', 1, 0)) END AS @", ("quantity", *AMOUNTS))})
+        {each(_NUMBER, ("quantity", *AMOUNTS))})
     FROM ({_NORMALIZED}))"""
 
 DERIVED_RECORDS = f"""
@@ -96,7 +101,8 @@ WITH clamped AS (
            discount AS sent_discount, revenue AS sent_revenue, profit AS sent_profit,
            NOT list_has_any(absent_columns, ['unit_price', 'quantity', 'discount']) AS priced
     FROM ({_TYPED})),
-earned AS (SELECT * REPLACE (IF(priced, {cents("unit_price * quantity * (1 - discount)")}, revenue) AS revenue) FROM clamped)
+earned AS (SELECT * REPLACE (IF(priced, {cents("unit_price * quantity * (1 - discount)")}, revenue) AS revenue)
+    FROM clamped)
 SELECT * REPLACE (
     IF(NOT list_contains(absent_columns, 'cost') AND (priced OR NOT list_contains(absent_columns, 'revenue')),
        {cents("revenue - cost")}, profit) AS profit)
@@ -121,7 +127,8 @@ FROM ({_NORMALIZED})
 WINDOW copies AS ({_COPIES})
 QUALIFY row_num = max(row_num) OVER copies"""
 
-CLEAN_ROWS = f"SELECT source_file, row_num, {ALL_COLUMNS} FROM ({DERIVED_RECORDS}) QUALIFY row_num = max(row_num) OVER ({_COPIES})"
+CLEAN_ROWS = f"""
+SELECT source_file, row_num, {ALL_COLUMNS} FROM ({DERIVED_RECORDS}) QUALIFY row_num = max(row_num) OVER ({_COPIES})"""
 
 REASON = f"""CASE {each("WHEN @ IS NULL THEN 'missing required field ''@'''", REQUIRED, " ")}
     WHEN region NOT IN {REGIONS} THEN 'unknown region ''' || region || ''''
@@ -154,7 +161,8 @@ FROM (SELECT *, {_BROKEN_LIMITS} AS broken FROM ({JUDGED_ROWS}))"""
 
 ACCEPTED_ROWS = f"""
 SELECT * REPLACE (
-    TRY_CAST(quantity AS INTEGER) AS quantity, TRY_CAST(unit_price AS DECIMAL(10,2)) AS unit_price, TRY_CAST(discount AS DECIMAL(4,2)) AS discount,
+    TRY_CAST(quantity AS INTEGER) AS quantity, TRY_CAST(unit_price AS DECIMAL(10,2)) AS unit_price,
+        TRY_CAST(discount AS DECIMAL(4,2)) AS discount,
     {each("TRY_CAST(coalesce(@, 0) AS DECIMAL(12,2)) AS @", ("revenue", "cost", "profit"))})
 FROM (SELECT source_file, {ALL_COLUMNS} FROM ({SCREENED_ROWS}) WHERE accepted)"""
 
@@ -165,29 +173,39 @@ WITH sent AS (
            CASE WHEN NOT list_contains(absent_columns, 'segment') THEN nullif(segment, '') END AS segment
     FROM order_feed),
 parsed AS (
-    SELECT *, {strip("quantity")} AS digits, {number(strip("unit_price"))} AS price, {number(strip("discount"))} AS rate,
+    SELECT *, {strip("quantity")} AS digits, {number(strip("unit_price"))} AS price,
+           {number(strip("discount"))} AS rate,
            order_date NOT LIKE '0000%' AND CASE
                WHEN regexp_full_match(order_date, '\d{{4}}-\d\d-\d\d') THEN try_strptime(order_date, '%Y-%m-%d')
-               WHEN regexp_full_match(order_date, '\d{{8}}') THEN try_strptime(order_date, '%Y%m%d') END IS NOT NULL AS is_day
+               WHEN regexp_full_match(order_date, '\d{{8}}')
+                   THEN try_strptime(order_date, '%Y%m%d') END IS NOT NULL AS is_day
     FROM sent)
 SELECT source_file, row_num, list_filter([
     {each("IF(@ IS NULL, ['@', 'missing', 'missing required field ''@'''], NULL)", REQUIRED)},
-    IF(order_date IS NOT NULL AND NOT is_day, ['order_date', 'invalid', 'invalid order_date ''' || order_date || ''''], NULL),
+    IF(order_date IS NOT NULL AND NOT is_day, ['order_date', 'invalid', 'invalid order_date ''' || order_date || ''''],
+        NULL),
     IF(region NOT IN {REGIONS}, ['region', 'unknown', 'unknown region ''' || region || ''''], NULL),
     IF(category NOT IN {CATEGORIES}, ['category', 'unknown', 'unknown category ''' || category || ''''], NULL),
-    CASE WHEN NOT regexp_full_match(digits, '[+-]?\d+') THEN ['quantity', 'invalid', 'invalid quantity ''' || quantity || '''']
+    CASE WHEN NOT regexp_full_match(digits, '[+-]?\d+') THEN ['quantity', 'invalid',
+        'invalid quantity ''' || quantity || '''']
          WHEN NOT regexp_full_match(digits, '\+?0*[1-9]\d*')
-         THEN ['quantity', 'range', 'quantity must be > 0, got ' || coalesce(TRY_CAST(digits AS BIGINT)::VARCHAR, digits)] END,
-    CASE WHEN unit_price IS NOT NULL AND price IS NULL THEN ['unit_price', 'invalid', 'invalid unit_price ''' || unit_price || '''']
+         THEN ['quantity', 'range', 'quantity must be > 0, got ' || coalesce(TRY_CAST(digits AS BIGINT)::VARCHAR,
+         digits)] END,
+    CASE WHEN unit_price IS NOT NULL AND price IS NULL THEN ['unit_price', 'invalid',
+        'invalid unit_price ''' || unit_price || '''']
          WHEN price < 0 THEN ['unit_price', 'range', 'unit_price must be >= 0'] END,
-    CASE WHEN discount IS NOT NULL AND rate IS NULL THEN ['discount', 'invalid', 'invalid discount ''' || discount || '''']
-         WHEN rate NOT BETWEEN 0 AND 1 THEN ['discount', 'range', 'discount must be between 0 and 1, got ' || {strip("discount")}] END,
+    CASE WHEN discount IS NOT NULL AND rate IS NULL THEN ['discount', 'invalid',
+        'invalid discount ''' || discount || '''']
+         WHEN rate NOT BETWEEN 0 AND 1 THEN ['discount', 'range',
+         'discount must be between 0 and 1, got ' || {strip("discount")}] END,
     IF(segment NOT IN {SEGMENTS}, ['segment', 'unknown', 'unknown segment ''' || segment || ''''], NULL)
 ], lambda failure: failure IS NOT NULL) AS failures
 FROM parsed"""
 
 RAW_VERDICTS = f"SELECT source_file, row_num, failures[1][1] AS field, failures[1][2] AS reason FROM ({_RAW_FAILURES})"
-RAW_FIRST_ERRORS = f"SELECT source_file, row_num, 'Row ' || row_num || ': ' || failures[1][3] AS error FROM ({_RAW_FAILURES})"
+
+RAW_FIRST_ERRORS = f"""
+SELECT source_file, row_num, 'Row ' || row_num || ': ' || failures[1][3] AS error FROM ({_RAW_FAILURES})"""
 
 _EVERY_RAW_FAILURE = f"""
 SELECT source_file, row_num, failure[1] AS field, failure[2] AS reason, 'Row ' || row_num || ': ' || failure[3] AS error
@@ -211,7 +229,8 @@ _STEPS = f"""
 WITH states AS ({_STATES})
 SELECT new.source_file, new.order_id,
        CASE WHEN old.order_id IS NULL THEN 'insert'
-            WHEN {each("old.@ IS NOT DISTINCT FROM new.@", ("revenue", "profit", "ship_date"), " AND ")} THEN 'unchanged'
+            WHEN {each("old.@ IS NOT DISTINCT FROM new.@", ("revenue", "profit", "ship_date"), " AND ")}
+                THEN 'unchanged'
             ELSE 'update' END AS action,
        {each("old.@ AS old_@, new.@ AS new_@", ("revenue", "profit", "ship_date"))},
        (new.revenue - coalesce(old.revenue, 0))::DECIMAL(13,2) AS revenue_delta
@@ -220,14 +239,17 @@ FROM states new LEFT JOIN states old ON old.order_id = new.order_id AND old.turn
 CHANGE_LOG = f"SELECT * FROM ({_STEPS}) WHERE source_file IS NOT NULL"
 
 VERSION_HISTORY = f"""
-SELECT order_id, (row_number() OVER versions)::INTEGER AS version, new_revenue AS revenue, new_profit AS profit, new_ship_date AS ship_date,
-       source_file AS from_file, lead(source_file) OVER versions AS to_file, lead(source_file) OVER versions IS NULL AS is_current
+SELECT order_id, (row_number() OVER versions)::INTEGER AS version, new_revenue AS revenue, new_profit AS profit,
+       new_ship_date AS ship_date,
+       source_file AS from_file, lead(source_file) OVER versions AS to_file,
+       lead(source_file) OVER versions IS NULL AS is_current
 FROM ({_STEPS})
 WHERE action != 'unchanged'
 WINDOW versions AS (PARTITION BY order_id ORDER BY source_file NULLS FIRST)"""
 
 IGNORED_CORRECTIONS = f"WITH states AS ({_STATES}) " + each(
-    """SELECT sent.source_file, sent.order_id, '@' AS column_name, kept.@::VARCHAR AS kept_value, sent.@::VARCHAR AS ignored_value
+    """SELECT sent.source_file, sent.order_id, '@' AS column_name, kept.@::VARCHAR AS kept_value,
+        sent.@::VARCHAR AS ignored_value
        FROM states sent JOIN states kept ON kept.order_id = sent.order_id AND kept.turn = 1
        WHERE kept.@ IS DISTINCT FROM sent.@""",
     FROZEN,

@@ -6,13 +6,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, overall, with_sql
 from tallyhouse.sources.scratch import materialize
 
 
 def last_id(rows: DataFrame) -> Column:
     """The greatest ``id`` of some rows, or zero, as a scalar subquery."""
-    return aggregate(rows, [], last_id="greatest(max(id), 0)").scalar()
+    return overall(rows, "greatest(max(id), 0)")
 
 
 def assign_ids(rows: DataFrame, existing: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The monthly and the product summary, built afresh or brought up to date from a change."""
+"""Summaries of the order table, built afresh or brought up to date from a change."""
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,26 @@ PRODUCT_SUMS = {
 }
 
 
+def order_totals(orders: DataFrame) -> DataFrame:
+    """Orders pooled by month, region, category and sub-category, with the number of ``orders`` in each row.
+
+    Reports that need no finer detail and no distinct customers take these few rows in place of the orders.
+    """
+    return aggregate(
+        with_sql(orders, order_date=ORDER_MONTH),
+        ["order_date", "region", "category", "sub_category"],
+        orders=measures.ORDERS,
+        quantity=measures.UNITS,
+        revenue=measures.REVENUE,
+        profit=measures.PROFIT,
+    )
+
+
+def order_count(rows: DataFrame) -> str:
+    """The measure that counts orders, in a table of orders or of ``order_totals``."""
+    return "coalesce(sum(orders), 0)" if "orders" in rows.columns else measures.ORDERS
+
+
 def monthly_summary(orders: DataFrame) -> DataFrame:
     """Revenue, profit, units, orders, exact distinct customers and margin per month, region and category."""
     return aggregate(

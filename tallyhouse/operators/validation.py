@@ -38,7 +38,9 @@ class Check(NamedTuple):
 
 
 def _quoting(prefix: str, value: str) -> str:
-    return f"concat({literal(prefix + " '")}, {value}, {literal("'")})"
+    """A message that ends with the offending value in single quotes."""
+    opening, closing = literal(f"{prefix} '"), literal("'")
+    return f"concat({opening}, {value}, {closing})"
 
 
 def _missing(field: str) -> Check:
@@ -134,8 +136,9 @@ def as_sent(feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def first_failure(checks: Sequence[Check], part: str) -> str:
     """The ``field``, ``reason`` or ``message`` of the first check that a row fails; null if it fails none."""
-    quoted = str if part == "message" else literal
-    return f"CASE {' '.join(f'WHEN {check.fails} THEN {quoted(getattr(check, part))}' for check in checks)} END"
+    outcomes = (check.message if part == "message" else literal(getattr(check, part)) for check in checks)
+    branches = (f"WHEN {check.fails} THEN {outcome}" for check, outcome in zip(checks, outcomes))
+    return f"CASE {' '.join(branches)} END"
 
 
 def _at_row(message: str) -> str:
@@ -171,14 +174,9 @@ def screen(cleaned: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """
     shape = [MALFORMED] if "malformed" in cleaned.columns else []
     judged = with_first_error(cleaned, [*shape, *value_checks(rules), *limit_checks()])
-    conformed = with_sql(
-        judged,
-        quantity="try_cast(quantity AS int)",
-        **{
-            name: cells.as_decimal("coalesce(cost, 0D)" if name == "cost" else name, ORDER_TYPES[name])
-            for name in AMOUNT_COLUMNS
-        },
-    )
+    costed = with_sql(judged, cost="coalesce(cost, 0D)")
+    amounts = {name: cells.as_decimal(name, ORDER_TYPES[name]) for name in AMOUNT_COLUMNS}
+    conformed = with_sql(costed, quantity="try_cast(quantity AS int)", **amounts)
     return conformed.selectExpr(*RECORD_KEY, *ORDER_TYPES, "error")
 
 

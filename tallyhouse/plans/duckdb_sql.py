@@ -11,9 +11,12 @@ def merged(staged: str, stored: str = "stored_orders") -> str:
     """The order table after staged rows were applied to it in name order."""
     return f"""
 SELECT {ALL_COLUMNS} FROM (
-    SELECT * REPLACE (last(revenue) OVER turns AS revenue, last(profit) OVER turns AS profit, last(ship_date) OVER turns AS ship_date)
-    FROM (SELECT NULL::VARCHAR AS source_file, {ALL_COLUMNS} FROM {stored} UNION ALL SELECT source_file, {ALL_COLUMNS} FROM {staged})
-    WINDOW turns AS (PARTITION BY order_id ORDER BY source_file NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    SELECT * REPLACE (last(revenue) OVER turns AS revenue, last(profit) OVER turns AS profit,
+           last(ship_date) OVER turns AS ship_date)
+    FROM (SELECT NULL::VARCHAR AS source_file, {ALL_COLUMNS} FROM {stored} UNION ALL SELECT source_file, {ALL_COLUMNS}
+    FROM {staged})
+    WINDOW turns AS (PARTITION BY order_id ORDER BY source_file NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING
+        AND UNBOUNDED FOLLOWING)
     QUALIFY row_number() OVER turns = 1)"""
 
 
@@ -37,7 +40,8 @@ WITH pending AS (
                AND row_number() OVER (PARTITION BY order_id, accepted ORDER BY source_file) = 1 AS inserted
     FROM ({SCREENED_ROWS}) screened
     WHERE NOT EXISTS (SELECT 1 FROM etl_runs r WHERE r.source_file = screened.source_file AND status = 'success'))
-SELECT source_file, count(*) FILTER (inserted) AS rows_inserted, count(*) FILTER (accepted AND NOT inserted) AS rows_updated,
+SELECT source_file, count(*) FILTER (inserted) AS rows_inserted,
+       count(*) FILTER (accepted AND NOT inserted) AS rows_updated,
        count(*) FILTER (NOT accepted) AS rows_rejected
 FROM pending GROUP BY 1"""
 
@@ -51,14 +55,17 @@ UNION ALL SELECT 'mv_monthly_revenue', count(*) FROM ({reports.monthly_summary_o
 UNION ALL SELECT 'mv_product_performance', count(*) FROM ({reports.product_summary_of("sales")})"""
 
 CREATION_TIMES = """
-SELECT order_id, stored_orders.id IS NULL AS is_new, coalesce(created_at, TIMESTAMPTZ '2025-08-01 00:00:00+00') AS created_at
-FROM (SELECT order_id FROM stored_orders UNION SELECT order_id FROM staged_orders) LEFT JOIN stored_orders USING (order_id)"""
+SELECT order_id, stored_orders.id IS NULL AS is_new,
+       coalesce(created_at, TIMESTAMPTZ '2025-08-01 00:00:00+00') AS created_at
+FROM (SELECT order_id FROM stored_orders UNION SELECT order_id FROM staged_orders) LEFT JOIN stored_orders
+    USING (order_id)"""
 
 SEEDED_REGIONS = """
 SELECT region_name, country, timezone, false AS added FROM sales_regions
 UNION ALL
 SELECT name, 'United States', zone, true
-FROM (VALUES ('East', 'America/New_York'), ('West', 'America/Los_Angeles'), ('Central', 'America/Chicago'), ('South', 'America/Chicago')) v(name, zone)
+FROM (VALUES ('East', 'America/New_York'), ('West', 'America/Los_Angeles'), ('Central', 'America/Chicago'),
+    ('South', 'America/Chicago')) v(name, zone)
 WHERE name NOT IN (SELECT region_name FROM sales_regions)"""
 
 REFRESHED_PRODUCTS = f"""
@@ -66,7 +73,8 @@ SELECT product_name, category, sub_category, {reports.rounded("cost", "quantity:
        product_name NOT IN (SELECT product_name FROM product_catalog) AS is_new
 FROM stored_orders QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY order_date DESC, order_id DESC) = 1
 UNION ALL
-SELECT product_name, category, sub_category, base_cost, false FROM product_catalog ANTI JOIN stored_orders USING (product_name)"""
+SELECT product_name, category, sub_category, base_cost, false FROM product_catalog ANTI JOIN stored_orders
+    USING (product_name)"""
 
 _PERIOD = "order_date BETWEEN DATE '2024-03-15' AND DATE '2024-04-14'"
 _SLICES = {
@@ -80,7 +88,8 @@ _SLICES = {
     "date_category": f"{_PERIOD} AND category = 'Furniture'",
 }
 SLICE_TOTALS = " UNION ALL ".join(
-    f"SELECT '{name}' AS slice, count(*) AS orders, {reports.REVENUE} AS revenue, {reports.PROFIT} AS profit FROM stored_orders WHERE {condition}"
+    f"SELECT '{name}' AS slice, count(*) AS orders, {reports.REVENUE} AS revenue, {reports.PROFIT} AS profit "
+    f"FROM stored_orders WHERE {condition}"
     for name, condition in _SLICES.items()
 )
 
@@ -92,7 +101,8 @@ FROM (SELECT 'sales' AS relation, count(*) AS row_count FROM stored_orders
      ({reports.KPI_SHEET})"""
 
 EXPORTED_FIGURES = f"""
-SELECT 'sales_summary' AS report, NULL::VARCHAR AS group_1, NULL::VARCHAR AS group_2, orders, revenue, profit FROM ({reports.KPI_SHEET})
+SELECT 'sales_summary' AS report, NULL::VARCHAR AS group_1, NULL::VARCHAR AS group_2, orders, revenue, profit
+FROM ({reports.KPI_SHEET})
 UNION ALL SELECT 'sales_by_region', region, NULL, orders, revenue, profit FROM ({reports.SALES_BY_REGION})
 UNION ALL SELECT 'sales_by_category', category, sub_category, orders, revenue, profit FROM ({reports.SALES_BY_CATEGORY})
 UNION ALL SELECT 'sales_by_segment', segment, NULL, orders, revenue, profit FROM ({reports.SALES_BY_SEGMENT})

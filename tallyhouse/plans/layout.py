@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
+from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.sql import literal, stack
 from tallyhouse.sources.store import MONTH, Snapshot, Store
 from tallyhouse.sources.tables import SALES
@@ -48,9 +49,8 @@ def select(orders: DataFrame, wanted: Slice) -> DataFrame:
     labels = {name: value for name, value in asdict(wanted).items() if value is not None}
     for name, relation in (("first_day", ">="), ("last_day", "<=")):
         if day := labels.pop(name, None):
-            orders = orders.where(
-                f"order_date {relation} DATE '{day}' AND {MONTH} {relation} {day.year * 100 + day.month}"
-            )
+            month = year_month(f"DATE '{day}'")
+            orders = orders.where(f"order_date {relation} DATE '{day}' AND {MONTH} {relation} {month}")
     for name, value in labels.items():
         orders = orders.where(F.col(name) == value)
     return orders

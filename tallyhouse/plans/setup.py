@@ -67,8 +67,7 @@ def refresh_products(store: Store) -> Snapshot:
 
 def row_counts(snapshot: Snapshot) -> DataFrame:
     """The number of rows of each core table, read from storage."""
-    counts = (
+    return stack(
         snapshot.scan(table).selectExpr(f"{literal(table.name)} AS relation", "count(*) AS row_count")
         for table in CORE_TABLES
     )
-    return stack(counts)

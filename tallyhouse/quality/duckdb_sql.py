@@ -33,30 +33,37 @@ FROM ({JUDGED_ROWS}) GROUP BY 1"""
 DUPLICATES_PER_FILE = f"""
 WITH kept AS ({LAST_COPIES})
 SELECT source_file, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after, sum(copies - 1)::BIGINT AS rows_removed,
-       count(*) FILTER (EXISTS (SELECT 1 FROM kept e WHERE e.order_id = kept.order_id AND e.source_file < kept.source_file)) AS resent_orders
+       count(*) FILTER (EXISTS (SELECT 1 FROM kept e WHERE e.order_id = kept.order_id
+           AND e.source_file < kept.source_file)) AS resent_orders
 FROM kept GROUP BY 1"""
 
 REJECTION_REASONS = f"""
-SELECT reason, count(*) AS rejected_rows, count(DISTINCT source_file) AS files, count(*) / sum(count(*)) OVER () AS share,
+SELECT reason, count(*) AS rejected_rows, count(DISTINCT source_file) AS files,
+       count(*) / sum(count(*)) OVER () AS share,
        min(source_file) AS first_file, first(row_num ORDER BY source_file, row_num) AS first_row_num
 FROM ({JUDGED_ROWS}) WHERE reason IS NOT NULL GROUP BY 1"""
 
+_CELLS = f"SELECT '@' AS column_name, {ABSENT} AS absent, @ AS cell, {strip('@')} AS text FROM order_feed"
+
 COLUMN_PROFILE = f"""
-WITH cells AS ({each(f"SELECT '@' AS column_name, {ABSENT} AS absent, @ AS cell, {strip('@')} AS text FROM order_feed", COLUMNS, " UNION ALL ")}),
+WITH cells AS ({each(_CELLS, COLUMNS, " UNION ALL ")}),
 judged AS (
     SELECT *, CASE WHEN absent THEN 'absent'
                    WHEN cell IS NULL OR cell IN {NULL_MARKS} OR text IN ('', 'nan') THEN 'missing'
                    WHEN column_name LIKE '%date' AND {day("text")} IS NULL THEN 'unreadable'
-                   WHEN column_name IN ('quantity', {each("'@'", AMOUNTS)}) AND {number("text")} IS NULL THEN 'unreadable'
+                   WHEN column_name IN ('quantity', {each("'@'", AMOUNTS)}) AND {number("text")} IS NULL
+                       THEN 'unreadable'
                    ELSE 'good' END AS kind, kind IN ('unreadable', 'good') AS filled
     FROM cells)
 SELECT column_name, {each("count(*) FILTER (kind = '@') AS @_cells", ("absent", "missing", "unreadable", "good"))},
-       count(*) FILTER (filled AND cell != text) AS padded_cells, count(DISTINCT text) FILTER (filled) AS distinct_values,
+       count(*) FILTER (filled AND cell != text) AS padded_cells,
+       count(DISTINCT text) FILTER (filled) AS distinct_values,
        (max(length(text)) FILTER (filled))::INTEGER AS max_length
 FROM (SELECT unnest([{each("'@'", COLUMNS)}]) AS column_name) LEFT JOIN judged USING (column_name) GROUP BY 1"""
 
 DAILY_LOAD_TOTALS = f"""
-SELECT {utc_day("run_at")} AS run_date, count(*) FILTER (status = 'success') AS files_succeeded, count(*) FILTER (status != 'success') AS files_failed,
+SELECT {utc_day("run_at")} AS run_date, count(*) FILTER (status = 'success') AS files_succeeded,
+       count(*) FILTER (status != 'success') AS files_failed,
        {each("coalesce(sum(@) FILTER (status = 'success'), 0)::BIGINT AS @", ("rows_loaded", "rows_rejected"))}
 FROM etl_runs GROUP BY 1"""
 
@@ -64,7 +71,8 @@ FILE_STATUS = """
 SELECT source_file, count(*) AS attempts, arg_max(status, turn) AS last_status, max(run_at) AS last_run_at,
        arg_max(rows_loaded, turn) FILTER (status = 'success') AS rows_loaded,
        count(*) - coalesce(max(turn) FILTER (status = 'success'), 0) AS failures_since
-FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY run_at, id) AS turn FROM etl_runs WHERE source_file IS NOT NULL)
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY run_at, id) AS turn FROM etl_runs
+WHERE source_file IS NOT NULL)
 GROUP BY 1"""
 
 _CONSTRAINTS = {
@@ -78,14 +86,16 @@ _CONSTRAINTS = {
 }
 
 CONSTRAINT_VIOLATIONS = f"""
-WITH numbered AS (SELECT *, {each("row_number() OVER (PARTITION BY @) AS @_copy", ("id", "order_id"))} FROM stored_orders)
+WITH numbered AS (SELECT *, {each("row_number() OVER (PARTITION BY @) AS @_copy", ("id", "order_id"))}
+    FROM stored_orders)
 """ + " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, '{rule}' AS rule, count(*) AS violations FROM numbered WHERE {broken}"
     for (name, rule), broken in _CONSTRAINTS.items()
 )
 
 AMOUNT_GAPS = """
-SELECT order_id, (revenue - unit_price::DECIMAL(24,2) * quantity * (1 - discount)::DECIMAL(4,2))::DECIMAL(26,4) AS revenue_gap,
+SELECT order_id, (revenue - unit_price::DECIMAL(24,2) * quantity * (1 - discount)::DECIMAL(4,2))::DECIMAL(26,4)
+    AS revenue_gap,
        (profit - revenue + cost)::DECIMAL(14,2) AS profit_gap
 FROM stored_orders WHERE abs(revenue_gap) > 0.01 OR abs(profit_gap) > 0.01"""
 
@@ -97,6 +107,7 @@ FROM (SELECT *, {utc_day("created_at")} - order_date AS lag FROM stored_orders)
 PRICE_OUTLIERS = """
 SELECT order_id, product_name, unit_price, median_price, IF(unit_price > median_price, 'high', 'low') AS direction
 FROM stored_orders
-JOIN (SELECT product_name, list_sort(list(unit_price))[(count(*) + 1) // 2] AS median_price FROM stored_orders GROUP BY 1 HAVING count(*) >= 5)
+JOIN (SELECT product_name, list_sort(list(unit_price))[(count(*) + 1) // 2] AS median_price FROM stored_orders
+    GROUP BY 1 HAVING count(*) >= 5)
 USING (product_name)
 WHERE unit_price > 3 * median_price OR 3 * unit_price < median_price"""

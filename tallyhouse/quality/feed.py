@@ -1,11 +1,10 @@
 """How good the delivered files are."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import cells
 from tallyhouse.functions.measures import fraction
-from tallyhouse.functions.sql import aggregate, computed_once, literal, one_of, with_sql
+from tallyhouse.functions.sql import aggregate, computed_once, literal, one_of, overall, with_sql
 from tallyhouse.operators import cleaning, validation
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
 from tallyhouse.schema import DATE_COLUMNS, NUMBER_COLUMNS, ORDER_COLUMNS
@@ -55,7 +54,7 @@ def rejection_reasons(feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
             first="min(struct(source_file, row_num))",
         )
     )
-    totalled = reasons.withColumn("total", reasons.select(F.sum("rejected_rows")).scalar())
+    totalled = reasons.withColumn("total", overall(reasons, "sum(rejected_rows)"))
     return totalled.selectExpr(
         "reason",
         "rejected_rows",

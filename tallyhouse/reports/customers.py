@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ORDER_MONTH, months_apart
 from tallyhouse.functions.measures import ORDERS, REVENUE, fraction
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, overall, with_sql
 from tallyhouse.operators.ranking import exact_quantiles
 from tallyhouse.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def activity(orders: DataFrame) -> DataFrame:
         orders=ORDERS,
         revenue=REVENUE,
     )
-    latest = aggregate(orders, [], day="max(order_date)").scalar()
+    latest = overall(orders, "max(order_date)")
     return customers.select("customer_id", F.datediff(latest, "last_day").alias("recency_days"), "orders", "revenue")
 
 
@@ -41,13 +41,11 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     fifths = {f"cut_{k}": Fraction(k, 5) for k in range(1, 5)}
     quantiles = exact_quantiles(customers.selectExpr(f"inline(array({pairs}))"), "value", fifths, ["score"])
     cuts = {row.score: [row[name] for name in fifths] for row in quantiles.collect()}
-    return with_sql(
-        customers,
-        **{
-            score: " + ".join(["1", *(f"int({value} > {cut:f})" for cut in cuts.get(score, []))])
-            for score, value in SCORED.items()
-        },
-    )
+
+    def scored(score: str) -> str:
+        return " + ".join(["1", *(f"int({SCORED[score]} > {cut:f})" for cut in cuts.get(score, []))])
+
+    return with_sql(customers, **{score: scored(score) for score in SCORED})
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:

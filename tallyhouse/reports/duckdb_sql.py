@@ -23,7 +23,8 @@ MARGIN_PCT = rounded("100 * sum(profit)", "sum(revenue)", 2, 29)
 
 SALES_SUMMARY = f"""
 SELECT {ORDERS} AS total_orders, {CUSTOMERS} AS total_customers, {UNITS} AS total_units, {REVENUE} AS total_revenue,
-       {PROFIT} AS total_profit, {rounded("100 * sum(discount)", "count(*)", 1, 5)} AS avg_discount_pct, {MARGIN_PCT} AS profit_margin_pct
+       {PROFIT} AS total_profit, {rounded("100 * sum(discount)", "count(*)", 1, 5)} AS avg_discount_pct,
+       {MARGIN_PCT} AS profit_margin_pct
 FROM stored_orders"""
 
 SALES_ROW_COUNT = "SELECT count(*) AS sales_rows FROM stored_orders"
@@ -33,21 +34,25 @@ SELECT region, {ORDERS} AS orders, {REVENUE} AS revenue, {PROFIT} AS profit, {MA
 FROM stored_orders GROUP BY region"""
 
 REGIONS_WITH_SALES = f"""
-SELECT r.id, region_name, country, timezone, {ORDERS} AS orders, {REVENUE} AS revenue, {PROFIT} AS profit, {MARGIN_PCT} AS margin_pct
+SELECT r.id, region_name, country, timezone, {ORDERS} AS orders, {REVENUE} AS revenue, {PROFIT} AS profit,
+       {MARGIN_PCT} AS margin_pct
 FROM sales_regions r LEFT JOIN stored_orders ON region = region_name GROUP BY ALL"""
 
 SALES_BY_CATEGORY = f"""
-SELECT category, sub_category, {ORDERS} AS orders, {UNITS} AS units, {REVENUE} AS revenue, {PROFIT} AS profit, {MARGIN_PCT} AS margin_pct
+SELECT category, sub_category, {ORDERS} AS orders, {UNITS} AS units, {REVENUE} AS revenue, {PROFIT} AS profit,
+       {MARGIN_PCT} AS margin_pct
 FROM stored_orders GROUP BY category, sub_category"""
 
 SALES_BY_SEGMENT = f"""
 SELECT segment, {CUSTOMERS} AS customers, {ORDERS} AS orders, {REVENUE} AS revenue, {PROFIT} AS profit
 FROM stored_orders WHERE segment IS NOT NULL GROUP BY segment"""
 
-SALES_PER_MONTH = f"SELECT {MONTH} AS period, {REVENUE} AS revenue, {PROFIT} AS profit, {ORDERS} AS orders FROM stored_orders GROUP BY 1"
+SALES_PER_MONTH = f"""
+SELECT {MONTH} AS period, {REVENUE} AS revenue, {PROFIT} AS profit, {ORDERS} AS orders FROM stored_orders GROUP BY 1"""
 
 SALES_PER_YEAR = f"""
-SELECT make_date({YEAR}, 1, 1) AS period, {REVENUE} AS revenue, {PROFIT} AS profit, {ORDERS} AS orders FROM stored_orders GROUP BY 1"""
+SELECT make_date({YEAR}, 1, 1) AS period, {REVENUE} AS revenue, {PROFIT} AS profit, {ORDERS} AS orders
+FROM stored_orders GROUP BY 1"""
 
 
 def monthly_summary_of(orders: str) -> str:
@@ -58,8 +63,9 @@ SELECT {MONTH} AS month, region, category, {REVENUE} AS total_revenue, {PROFIT}
 FROM {orders} GROUP BY 1, 2, 3"""
 
 
-_PRODUCT_MEASURES = f"""{ORDERS} AS order_count, {UNITS} AS total_units, {REVENUE} AS total_revenue, {PROFIT} AS total_profit,
-       avg(discount) AS avg_discount, {MARGIN_PCT} AS profit_margin_pct"""
+_PRODUCT_MEASURES = f"""
+{ORDERS} AS order_count, {UNITS} AS total_units, {REVENUE} AS total_revenue, {PROFIT} AS total_profit,
+avg(discount) AS avg_discount, {MARGIN_PCT} AS profit_margin_pct"""
 
 
 def product_summary_of(orders: str) -> str:
@@ -71,7 +77,8 @@ MONTHLY_SUMMARY = monthly_summary_of("stored_orders")
 PRODUCT_SUMMARY = product_summary_of("stored_orders")
 
 TOP_PRODUCTS = f"""
-SELECT (row_number() OVER (ORDER BY total_revenue DESC, product_name, category, sub_category NULLS LAST))::INTEGER AS position,
+SELECT (row_number() OVER (ORDER BY total_revenue DESC, product_name, category, sub_category NULLS LAST))::INTEGER
+    AS position,
        * EXCLUDE (avg_discount)
 FROM ({PRODUCT_SUMMARY}) QUALIFY position <= 10"""
 
@@ -80,56 +87,71 @@ SELECT p.id, p.product_name, p.category, p.sub_category, base_cost, {_PRODUCT_ME
 FROM product_catalog p LEFT JOIN stored_orders o ON o.product_name = p.product_name GROUP BY 1, 2, 3, 4, 5"""
 
 TOP_PRODUCTS_BY_MARKET = f"""
-SELECT month, region, category, (row_number() OVER (PARTITION BY month, region, category ORDER BY revenue DESC, product_name))::INTEGER AS position,
-       product_name, revenue, units, revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY month, region, category), 0)::DOUBLE AS market_share
-FROM (SELECT {MONTH} AS month, region, category, product_name, {REVENUE} AS revenue, {UNITS} AS units FROM stored_orders GROUP BY 1, 2, 3, 4)
+SELECT month, region, category, (row_number() OVER (market ORDER BY revenue DESC, product_name))::INTEGER AS position,
+       product_name, revenue, units, revenue::DOUBLE / nullif(sum(revenue) OVER market, 0)::DOUBLE AS market_share
+FROM (SELECT {MONTH} AS month, region, category, product_name, {REVENUE} AS revenue, {UNITS} AS units
+      FROM stored_orders GROUP BY 1, 2, 3, 4)
+WINDOW market AS (PARTITION BY month, region, category)
 QUALIFY position <= 5"""
 
 ABC_CLASSES = f"""
 SELECT product_name, revenue, position, reached::DOUBLE / total::DOUBLE AS cumulative_share,
-       CASE WHEN reached - revenue < total * 0.80 THEN 'A' WHEN reached - revenue < total * 0.95 THEN 'B' ELSE 'C' END AS abc_class
-FROM (SELECT *, row_number() OVER ranking AS position, sum(revenue) OVER ranking AS reached, sum(revenue) OVER () AS total
+       CASE WHEN reached - revenue < total * 0.80 THEN 'A' WHEN reached - revenue < total * 0.95 THEN 'B'
+           ELSE 'C' END AS abc_class
+FROM (SELECT *, row_number() OVER ranking AS position, sum(revenue) OVER ranking AS reached,
+             sum(revenue) OVER () AS total
       FROM (SELECT product_name, {REVENUE} AS revenue FROM stored_orders GROUP BY 1 HAVING sum(revenue) > 0)
       WINDOW ranking AS (ORDER BY revenue DESC, product_name))"""
 
 CALCULATED_FIELDS = f"""
-SELECT order_id, {YEAR} AS order_year, month(order_date)::INTEGER AS order_month, profit::DOUBLE / nullif(revenue, 0)::DOUBLE AS profit_margin
+SELECT order_id, {YEAR} AS order_year, month(order_date)::INTEGER AS order_month,
+       profit::DOUBLE / nullif(revenue, 0)::DOUBLE AS profit_margin
 FROM stored_orders"""
 ORDER_MARGINS = f"SELECT order_id, profit_margin FROM ({CALCULATED_FIELDS})"
 ORDER_YEARS = f"SELECT order_id, order_year FROM ({CALCULATED_FIELDS})"
 ORDER_MONTH_NUMBERS = f"SELECT order_id, order_month FROM ({CALCULATED_FIELDS})"
 
 REVENUE_PER_ORDER = f"""
-SELECT {YEAR} AS order_year, state, segment, {ORDERS} AS orders, {REVENUE} AS revenue, sum(revenue)::DOUBLE / {ORDERS} AS revenue_per_order
+SELECT {YEAR} AS order_year, state, segment, {ORDERS} AS orders, {REVENUE} AS revenue,
+       sum(revenue)::DOUBLE / {ORDERS} AS revenue_per_order
 FROM stored_orders GROUP BY 1, 2, 3"""
 
 TREND_SHEET = f"SELECT {MONTH} AS month, region, {REVENUE} AS revenue FROM stored_orders GROUP BY 1, 2"
 REGION_SHEET = f"SELECT region, {REVENUE} AS revenue, {PROFIT} AS profit FROM stored_orders GROUP BY 1"
 MIX_SHEET = f"SELECT category, sub_category, {REVENUE} AS revenue, {MARGIN} AS margin FROM stored_orders GROUP BY 1, 2"
-KPI_SHEET = f"SELECT {REVENUE} AS revenue, {PROFIT} AS profit, {UNITS} AS units, {ORDERS} AS orders, {MARGIN} AS margin FROM stored_orders"
+
+KPI_SHEET = f"""
+SELECT {REVENUE} AS revenue, {PROFIT} AS profit, {UNITS} AS units, {ORDERS} AS orders, {MARGIN} AS margin
+FROM stored_orders"""
 
 SALES_CUBE = f"""
-SELECT grouping(order_year, region, category, segment)::INTEGER AS rolled_up, order_year, region, category, segment, {ORDERS} AS orders,
+SELECT grouping(order_year, region, category, segment)::INTEGER AS rolled_up, order_year, region, category, segment,
+       {ORDERS} AS orders,
        {CUSTOMERS} AS customers, {UNITS} AS units, {REVENUE} AS revenue, {PROFIT} AS profit, {MARGIN_PCT} AS margin_pct
 FROM (SELECT *, {YEAR} AS order_year FROM stored_orders)
 GROUP BY CUBE (order_year, region, category, segment) HAVING count(*) > 0"""
 
 GEOGRAPHY_ROLLUP = f"""
 WITH places AS (
-    SELECT grouping(region, state, city) AS mask, region, state, city, {ORDERS} AS orders, {REVENUE} AS revenue, {PROFIT} AS profit
+    SELECT grouping(region, state, city) AS mask, region, state, city, {ORDERS} AS orders, {REVENUE} AS revenue,
+           {PROFIT} AS profit
     FROM stored_orders GROUP BY ROLLUP (region, state, city))
-SELECT CASE p.mask WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'region' END AS level, p.region, p.state, p.city, p.orders, p.revenue, p.profit,
+SELECT CASE p.mask WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'region' END AS level, p.region, p.state, p.city,
+       p.orders, p.revenue, p.profit,
        p.revenue::DOUBLE / nullif(above.revenue, 0)::DOUBLE AS parent_share
 FROM places p JOIN places above
-  ON above.mask = 2 * p.mask + 1 AND (p.mask = 3 OR above.region = p.region) AND (p.mask > 0 OR above.state IS NOT DISTINCT FROM p.state)"""
+  ON above.mask = 2 * p.mask + 1 AND (p.mask = 3 OR above.region = p.region)
+      AND (p.mask > 0 OR above.state IS NOT DISTINCT FROM p.state)"""
 
 REVENUE_GROWTH = f"""
-WITH months AS (SELECT unnest(generate_series(min({MONTH}), max({MONTH}), INTERVAL 1 MONTH))::DATE AS month FROM stored_orders),
+WITH months AS (SELECT unnest(generate_series(min({MONTH}), max({MONTH}), INTERVAL 1 MONTH))::DATE AS month
+    FROM stored_orders),
 filled AS (
     SELECT region, month, coalesce(revenue, 0)::DECIMAL(22,2) AS revenue
     FROM (SELECT DISTINCT region FROM stored_orders) CROSS JOIN months LEFT JOIN ({TREND_SHEET}) USING (region, month))
 SELECT now.region, now.month, now.revenue,
-       (SELECT {REVENUE} FROM filled f WHERE f.region = now.region AND year(f.month) = year(now.month) AND f.month <= now.month) AS ytd_revenue,
+       (SELECT {REVENUE} FROM filled f WHERE f.region = now.region AND year(f.month) = year(now.month)
+           AND f.month <= now.month) AS ytd_revenue,
        (now.revenue - m.revenue)::DOUBLE / nullif(m.revenue, 0)::DOUBLE AS mom_growth,
        (now.revenue - y.revenue)::DOUBLE / nullif(y.revenue, 0)::DOUBLE AS yoy_growth
 FROM filled now
@@ -138,27 +160,33 @@ LEFT JOIN filled y ON y.region = now.region AND y.month = now.month - INTERVAL 1
 
 ROLLING_SALES = f"""
 SELECT d.region, d.order_date, sum(IF(o.order_date = d.order_date, revenue, 0))::DECIMAL(22,2) AS revenue,
-       sum(IF(o.order_date > d.order_date - 7, o.revenue, 0))::DECIMAL(22,2) AS revenue_7d, sum(o.revenue)::DECIMAL(22,2) AS revenue_28d,
+       sum(IF(o.order_date > d.order_date - 7, o.revenue, 0))::DECIMAL(22,2) AS revenue_7d,
+       sum(o.revenue)::DECIMAL(22,2) AS revenue_28d,
        {CUSTOMERS} AS customers_28d
 FROM (SELECT DISTINCT region, order_date FROM stored_orders) d
 JOIN stored_orders o ON o.region = d.region AND o.order_date BETWEEN d.order_date - 27 AND d.order_date
 GROUP BY 1, 2"""
 
 SHIPPING_DELAYS = f"""
-SELECT * EXCLUDE (delays), list_avg(delays) AS mean_days, delays[(shipped + 1) // 2] AS median_days, delays[(95 * shipped + 99) // 100] AS p95_days
+SELECT * EXCLUDE (delays), list_avg(delays) AS mean_days, delays[(shipped + 1) // 2] AS median_days,
+       delays[(95 * shipped + 99) // 100] AS p95_days
 FROM (SELECT {MONTH} AS month, region, category, count(*) FILTER (ship_date IS NULL) AS unshipped,
-             count(*) FILTER (ship_date < order_date) AS shipped_early, count(*) FILTER (ship_date >= order_date) AS shipped,
+             count(*) FILTER (ship_date < order_date) AS shipped_early,
+             count(*) FILTER (ship_date >= order_date) AS shipped,
              list_sort(list((ship_date - order_date)::INTEGER) FILTER (ship_date >= order_date)) AS delays
       FROM stored_orders GROUP BY 1, 2, 3)"""
 
 DISCOUNT_BANDS = f"""
-SELECT category, CASE WHEN discount > 0.3 THEN 'high' WHEN discount > 0.1 THEN 'medium' WHEN discount > 0 THEN 'low' ELSE 'none' END AS band,
-       {ORDERS} AS orders, count(*) FILTER (profit < 0) AS loss_orders, {UNITS} AS units, {REVENUE} AS revenue, {PROFIT} AS profit,
+SELECT category, CASE WHEN discount > 0.3 THEN 'high' WHEN discount > 0.1 THEN 'medium' WHEN discount > 0 THEN 'low'
+    ELSE 'none' END AS band,
+       {ORDERS} AS orders, count(*) FILTER (profit < 0) AS loss_orders, {UNITS} AS units, {REVENUE} AS revenue,
+       {PROFIT} AS profit,
        sum(unit_price::DECIMAL(24,2) * quantity * discount)::DECIMAL(32,4) AS discount_given, {MARGIN_PCT} AS margin_pct
 FROM stored_orders GROUP BY 1, 2"""
 
 CUSTOMER_ACTIVITY = f"""
-SELECT customer_id, ((SELECT max(order_date) FROM stored_orders) - max(order_date))::INTEGER AS recency_days, {ORDERS} AS orders, {REVENUE} AS revenue
+SELECT customer_id, ((SELECT max(order_date) FROM stored_orders) - max(order_date))::INTEGER AS recency_days,
+       {ORDERS} AS orders, {REVENUE} AS revenue
 FROM stored_orders WHERE customer_id IS NOT NULL GROUP BY 1"""
 
 RFM_SCORES = f"""
@@ -171,6 +199,7 @@ COHORT_RETENTION = f"""
 WITH joined AS (
     SELECT customer_id, min({MONTH}) AS cohort_month, count(*) OVER (PARTITION BY min({MONTH})) AS cohort_size
     FROM stored_orders WHERE customer_id IS NOT NULL GROUP BY 1)
-SELECT cohort_month, date_diff('month', cohort_month, {MONTH})::INTEGER AS months_since, cohort_size, {CUSTOMERS} AS active_customers,
+SELECT cohort_month, date_diff('month', cohort_month, {MONTH})::INTEGER AS months_since, cohort_size,
+       {CUSTOMERS} AS active_customers,
        {CUSTOMERS} / cohort_size AS retention, {REVENUE} AS revenue
 FROM stored_orders JOIN joined USING (customer_id) GROUP BY 1, 2, 3"""

@@ -11,8 +11,11 @@ from tallyhouse.sources.scratch import materialize
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 # The sample's hash range is cut into 2^16 slots, of which only one per stratum has to be sorted.
 SLOT_BITS = 16
+STRATUM = ("region", "category")
 
 
 def customer_sketches(orders: DataFrame) -> DataFrame:
@@ -30,25 +33,18 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
     """Estimated distinct customers per month, per year and for all time, from the sketches alone."""
     leveled = with_sql(sketches, level="explode(array('month', 'year', 'all'))")
     dated = with_sql(leveled, period="CASE level WHEN 'month' THEN month WHEN 'year' THEN trunc(month, 'year') END")
-    return aggregate(
-        dated, [
-            "level",
-            "period",
-            "region",
-            "category",
-        ], orders="sum(orders)", customers="hll_sketch_estimate(hll_union_agg(sketch))"
-    )
+    keys = ["level", "period", "region", "category"]
+    return aggregate(dated, keys, orders="sum(orders)", customers="hll_sketch_estimate(hll_union_agg(sketch))")
 
 
 def order_value_quantiles(orders: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median, 90th and 99th percentile of revenue per year, region and category, within ``1/accuracy`` in rank."""
     keys = ["order_year", "region", "category"]
-    cents = f"percentile_approx(bigint(revenue * 100), array(0.5, 0.9, 0.99), {int(accuracy)})"
+    shares = ", ".join(map(str, QUANTILES.values()))
+    cents = f"percentile_approx(bigint(revenue * 100), array({shares}), {int(accuracy)})"
     groups = aggregate(with_sql(orders, order_year=ORDER_YEAR), keys, orders=ORDERS, cents=cents)
-    quantiles = (
-        f"CAST(cents[{index}] * 0.01 AS decimal(12,2)) AS {name}" for index, name in enumerate(("p50", "p90", "p99"))
-    )
-    return groups.selectExpr(*keys, "orders", *quantiles)
+    quantiles = {name: f"CAST(cents[{index}] * 0.01 AS decimal(12,2))" for index, name in enumerate(QUANTILES)}
+    return with_sql(groups, **quantiles).drop("cents")
 
 
 def heavy_hitters(orders: DataFrame, share: float = 0.005) -> DataFrame:
@@ -58,9 +54,8 @@ def heavy_hitters(orders: DataFrame, share: float = 0.005) -> DataFrame:
     every product that reaches the share, and none below eight tenths of it.
     """
     reported, tracked = round(1.25 / share), round(50 / share)
-    regions = aggregate(
-        orders, ["region"], region_orders=ORDERS, frequent=f"approx_top_k(product_name, {reported}, {tracked})"
-    )
+    sketch = f"approx_top_k(product_name, {reported}, {tracked})"
+    regions = aggregate(orders, ["region"], region_orders=ORDERS, frequent=sketch)
     products = regions.selectExpr("region", "inline(frequent) AS (product_name, estimated_orders)", "region_orders")
     return products.where(f"estimated_orders >= {0.9 * share} * region_orders")
 
@@ -72,25 +67,21 @@ def stratified_sample(orders: DataFrame, one_in: int = 100, seed: int = 0) -> Da
     Counting orders per slot of the hash range shows which slots are taken whole; only the orders of the
     last one are ranked.
     """
-    stratum = ["region", "category"]
-    hashed = with_sql(
-        orders.select("order_id", "order_date", *stratum, "revenue"), draw=f"xxhash64({int(seed)}, order_id)"
-    )
+    columns = ["order_id", "order_date", *STRATUM, "revenue"]
+    hashed = with_sql(orders.select(*columns), draw=f"xxhash64({int(seed)}, order_id)")
     slotted = with_sql(hashed, slot=f"shiftright(draw, {64 - SLOT_BITS})")
+    candidates = lookup(slotted, materialize(_last_slots(slotted, one_in)), STRATUM).where("slot <= last_slot")
+    rank = "row_number() OVER (PARTITION BY region, category, slot ORDER BY draw, order_id)"
+    return with_sql(candidates, rank=rank).where("slot < last_slot OR rank <= wanted").select(*columns, "weight")
+
+
+def _last_slots(slotted: DataFrame, one_in: int) -> DataFrame:
+    """Per stratum the slot in which its sample is complete, how many orders are ``wanted`` from it, and the weight."""
     by_slot = "PARTITION BY region, category ORDER BY slot"
     slots = with_sql(
-        aggregate(slotted, [*stratum, "slot"], size="count(*)"),
+        aggregate(slotted, [*STRATUM, "slot"], size="count(*)"),
         reached=f"sum(size) OVER ({by_slot})",
         n=f"sum(size) OVER ({by_slot} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
     )
-    last_slots = with_sql(slots, k=f"(n + {one_in - 1}) DIV {one_in}").where("reached >= k AND reached - size < k")
-    cuts = materialize(
-        last_slots.selectExpr(*stratum, "slot AS last_slot", "k - (reached - size) AS wanted", "n / k AS weight")
-    )
-    candidates = lookup(slotted, cuts, stratum).where("slot <= last_slot")
-    ranked = with_sql(
-        candidates, rank="row_number() OVER (PARTITION BY region, category, slot ORDER BY draw, order_id)"
-    )
-    return ranked.where("slot < last_slot OR rank <= wanted").select(
-        "order_id", "order_date", *stratum, "revenue", "weight"
-    )
+    last = with_sql(slots, k=f"(n + {one_in - 1}) DIV {one_in}").where("reached >= k AND reached - size < k")
+    return last.selectExpr(*STRATUM, "slot AS last_slot", "k - (reached - size) AS wanted", "n / k AS weight")

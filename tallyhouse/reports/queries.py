@@ -104,28 +104,24 @@ def revenue_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.revenue_per_order(read_orders(spark, data_dir), ["order_year", "state", "segment"])
 
 
-def _sheet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return dashboard.sheet(dashboard.order_facts(read_orders(spark, data_dir)), name)
-
-
 def revenue_trend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend chart: revenue per month and region."""
-    return _sheet(spark, data_dir, "trend")
+    return dashboard.sheet(read_orders(spark, data_dir), "trend")
 
 
 def region_revenue_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional chart: revenue and profit per region."""
-    return _sheet(spark, data_dir, "region")
+    return dashboard.sheet(read_orders(spark, data_dir), "region")
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product mix chart: revenue and margin per category and sub-category."""
-    return _sheet(spark, data_dir, "mix")
+    return dashboard.sheet(read_orders(spark, data_dir), "mix")
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures."""
-    return _sheet(spark, data_dir, "kpi")
+    return dashboard.sheet(read_orders(spark, data_dir), "kpi")
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import ORDER_MONTH
 from tallyhouse.functions.measures import MARGIN_PCT, ORDERS, PROFIT, REVENUE, UNITS, fraction, money
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, overall, with_sql
 from tallyhouse.operators.ranking import value_at
 
 
@@ -14,13 +14,12 @@ def revenue_growth(orders: DataFrame) -> DataFrame:
     """Per region and month of the table's whole span: revenue, year to date, and growth on last month and year."""
     monthly = aggregate(with_sql(orders, month=ORDER_MONTH), ["region", "month"], revenue=REVENUE)
     series = aggregate(monthly, ["region"], revenues="map_from_entries(collect_list(struct(month, revenue)))")
-    span = aggregate(orders, [], months="sequence(trunc(min(order_date), 'month'), max(order_date), INTERVAL 1 MONTH)")
-    filled = with_sql(series.withColumn("months", span.scalar()), month="explode(months)").selectExpr(
-        "region", "month", f"{money('coalesce(try_element_at(revenues, month), 0)')} AS revenue"
-    )
+    span = overall(orders, "sequence(trunc(min(order_date), 'month'), max(order_date), INTERVAL 1 MONTH)")
+    months = with_sql(series.withColumn("span", span), month="explode(span)")
+    filled = months.selectExpr("region", "month", f"{money('coalesce(try_element_at(revenues, month), 0)')} AS revenue")
 
-    def growth(months: int) -> str:
-        earlier = f"lag(revenue, {months}) OVER (PARTITION BY region ORDER BY month)"
+    def growth(months_back: int) -> str:
+        earlier = f"lag(revenue, {months_back}) OVER (PARTITION BY region ORDER BY month)"
         return fraction(f"revenue - {earlier}", earlier)
 
     return with_sql(

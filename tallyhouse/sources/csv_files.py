@@ -10,7 +10,6 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate, literal, matches, with_sql
 from tallyhouse.schema import ORDER_COLUMNS
@@ -26,6 +25,9 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 UNFINISHED_RECORD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
 
+# A record is put together in one task. One that swallows whole blocks of this size comes from a stray quote.
+MAX_QUOTED_BYTES = 64 * 1024 * 1024
+
 ORDER_COLUMN_ARRAY = f"array({', '.join(map(literal, ORDER_COLUMNS))})"
 
 
@@ -56,9 +58,7 @@ def read_csv_files(scratch: Scratch, folder: str, names: Iterable[str]) -> Deliv
         {"source_file": "string", "load_order": "bigint"},
         [(name, position) for position, name in enumerate(names, start=1)],
     )
-    headers = blocks.where("block = 0").select(
-        "source_file", "header_width", "absent_columns", "extra_columns", "error_msg"
-    )
+    headers = blocks.where("block = 0").drop("block", "begins_quoted", "records_before", "field_indexes")
     files = with_sql(
         listed.join(headers, "source_file", "left"),
         error_msg="coalesce(error_msg, IF(header_width IS NULL, 'the file has no header line', NULL))",
@@ -147,6 +147,7 @@ def _count_records(lines: DataFrame) -> DataFrame:
         exit_1=f"NOT contains(line, {quote}) OR {_ends_quoted(f'concat({quote}, line)')}",
         blank="line < '!' AND btrim(line, ' \t') = ''",
         legible="is_valid_utf8(line)",
+        size="octet_length(line) + 1",
     )
     so_far = f"OVER ({sequence} ROWS UNBOUNDED PRECEDING)"
     counted = with_sql(
@@ -167,6 +168,7 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         records_0="max(record_0)",
         records_1="max(record_1)",
         legible="bool_and(legible)",
+        size="sum(size)",
         opening="sort_array(collect_list(IF(opening_line IS NULL, NULL, struct(position, opening_line))))",
     )
     sequence = "PARTITION BY source_file ORDER BY block"
@@ -179,6 +181,7 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         f"sum({records}) OVER ({sequence}) - {records} AS records_before",
         f"first(nullif(array_join(opening.opening_line, '\n'), ''), true) {whole_file} AS header",
         f"last(IF(quoted_0, exit_1, exit_0)) {whole_file} AS unclosed",
+        f"sum(IF(quoted_0 AND records_1 = 0, size, 0)) {whole_file} AS swallowed",
         f"bool_and(legible) {whole_file} AS legible",
     )
     header = f"regexp_replace(header, '^{BYTE_ORDER_MARK}', '')"
@@ -194,6 +197,7 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         f"array_size(names) - array_size(array_intersect({ORDER_COLUMN_ARRAY}, names)) AS extra_columns",
         f"""CASE WHEN NOT legible THEN 'the file is not valid UTF-8'
                  WHEN unclosed OR {_ends_quoted('header')} THEN 'a quoted field is never closed'
+                 WHEN swallowed > {MAX_QUOTED_BYTES} THEN 'a quoted field runs on through whole blocks'
             END AS error_msg""",
     )
 
@@ -201,20 +205,13 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
 def _assemble_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The text of every record after the header. Only records of several lines are shuffled."""
     layout = ("header_width", "field_indexes", "absent_columns")
-    quoted = "IF(begins_quoted, quoted_1, quoted_0)"
-    numbered = lines.join(blocks.drop("error_msg"), ["source_file", "block"]).selectExpr(
-        "source_file",
-        "records_before + IF(begins_quoted, record_1, record_0) AS row_num",
-        *layout,
-        "block",
-        "position",
-        "line",
-        "blank",
-        f"{quoted} OR exit_0 AS is_piece",
-    ).where("row_num > 1")
-    whole = numbered.where("NOT is_piece AND NOT blank").select(
-        "source_file", "row_num", *layout, F.col("line").alias("record")
+    placed = with_sql(
+        lines.join(blocks, ["source_file", "block"]),
+        row_num="records_before + IF(begins_quoted, record_1, record_0)",
+        is_piece="IF(begins_quoted, quoted_1, quoted_0) OR exit_0",
     )
+    numbered = placed.where("row_num > 1")
+    whole = numbered.where("NOT is_piece AND NOT blank").selectExpr("source_file", "row_num", *layout, "line AS record")
     joined = aggregate(
         numbered.where("is_piece"),
         ["source_file", "row_num", *layout],
@@ -239,10 +236,8 @@ def _pick_columns(records: DataFrame) -> DataFrame:
     """Give each order column the field under its name; a record with too many fields keeps none."""
     split = with_sql(records, fields=_split_fields("record"))
     measured = with_sql(split, surplus_fields="array_size(fields) - header_width")
-    picked = with_sql(
-        measured, cells="transform(field_indexes, index -> IF(surplus_fields > 0, NULL, get(fields, index)))"
-    )
-    values = with_sql(picked, cells=f"transform(cells, cell -> nullif({_unquoted('cell')}, ''))")
+    picked = "transform(field_indexes, index -> IF(surplus_fields > 0, NULL, get(fields, index)))"
+    values = with_sql(measured, cells=f"transform({picked}, cell -> nullif({_unquoted('cell')}, ''))")
     return values.selectExpr(
         "source_file",
         "row_num",

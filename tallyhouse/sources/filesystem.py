@@ -36,12 +36,11 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of what Spark wrote directly inside, without its markers and checksums, in order."""
-        if not self._fs.exists(self._root):
-            return []
-        statuses = self._fs.listStatus(self._root, self._hadoop.GlobFilter("[^._]*"))
-        return sorted(status.getPath().getName() for status in statuses)
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths below the folder that match a pattern such as ``*/part-*``, in order."""
+        statuses = self._fs.globStatus(self._path_of(f"{exact_path(self.path)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in statuses)
 
     def files(self, pattern: str = "*") -> list[str]:
         """The names of the files directly inside that match a glob pattern, in code point order."""
@@ -70,9 +69,8 @@ class Folder:
 
     def copy_to(self, name: str, target: "Folder", target_name: str) -> None:
         """Copy one file into another folder."""
-        self._hadoop.FileUtil.copy(
-            self._fs, self._child(name), target._fs, target._child(target_name), False, self._conf
-        )
+        source, copy = self._child(name), target._child(target_name)
+        self._hadoop.FileUtil.copy(self._fs, source, target._fs, copy, False, self._conf)
 
 
 class OwnFolder(Folder):

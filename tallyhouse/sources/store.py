@@ -19,11 +19,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import year_month
-from tallyhouse.functions.sql import with_sql
+from tallyhouse.functions.sql import stack, with_sql
 from tallyhouse.schema import ddl
 from tallyhouse.sources.filesystem import Folder, exact_path, listing_in_place
 from tallyhouse.sources.tables import Table
 
+# The partition columns that the folder names spell.
+DRAFT = "draft"
 MONTH = "year_month"
 
 # A month that appends have spread over this many folders is rewritten into one by the next append.
@@ -42,7 +44,7 @@ def month_of(folder: str) -> int | None:
 
 def is_adopted(folder: str) -> bool:
     """Whether a folder lies outside the store, whose own folders are listed by relative path."""
-    return not folder.startswith("draft=")
+    return not folder.startswith(f"{DRAFT}=")
 
 
 def _commit_name(version: int) -> str:
@@ -59,13 +61,15 @@ class Store:
 
     def latest(self) -> "Snapshot":
         """The current state; version 0, without tables, if nothing was committed yet."""
+
+        def is_free(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
         # Versions have no gaps, so a few probes find the last without listing a long history.
         beyond = 1
-        while self._commits.has(_commit_name(beyond)):
+        while not is_free(beyond):
             beyond *= 2
-        return self.at(
-            bisect(range(1, beyond), False, key=lambda version: not self._commits.has(_commit_name(version)))
-        )
+        return self.at(bisect(range(1, beyond), False, key=is_free))
 
     def at(self, version: int) -> "Snapshot":
         """The state after an earlier commit."""
@@ -88,17 +92,12 @@ class Store:
 
         The library deletes none of them. An operator may, while no job is writing.
         """
-        used = set()
-        for version in range(oldest_needed, self.latest().version + 1):
-            used |= {f"{name}/{path}" for name, paths in self.at(version).folders.items() for path in paths}
-        unused = []
-        for name in set(Folder(self.spark, self.root).names()) - {"commits", "streams"}:
-            for draft in Folder(self.spark, f"{self.root}/{name}").names():
-                inside = (
-                    f"{name}/{draft}/{entry}" for entry in Folder(self.spark, f"{self.root}/{name}/{draft}").names()
-                )
-                unused += {path for path in inside if month_of(path.removeprefix(f"{name}/"))} or [f"{name}/{draft}"]
-        return sorted(f"{self.root}/{path}" for path in unused if path not in used and "/draft=" in path)
+        states = map(self.at, range(oldest_needed, self.latest().version + 1))
+        used = {f"{name}/{path}" for state in states for name, paths in state.folders.items() for path in paths}
+        root = Folder(self.spark, self.root)
+        months = set(root.glob(f"*/{DRAFT}=*/{MONTH}=*"))
+        unsplit = set(root.glob(f"*/{DRAFT}=*")) - {path.rpartition("/")[0] for path in months}
+        return sorted(f"{self.root}/{path}" for path in (months | unsplit) - used)
 
     def publish(self, snapshot: "Snapshot") -> None:
         """Make a drafted state the current one."""
@@ -140,13 +139,13 @@ class Snapshot:
         parts = []
         if own:
             with listing_in_place(spark):
-                parts.append(spark.read.schema(ddl(types)).option("basePath", base).parquet(*own).drop("draft"))
+                parts.append(spark.read.schema(ddl(types)).option("basePath", base).parquet(*own).drop(DRAFT))
         if adopted or not own:
-            parts.append(with_month(table, spark.read.schema(ddl(table.stored_types)).parquet(*adopted)))
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            parts.append(_with_month(table, spark.read.schema(ddl(table.stored_types)).parquet(*adopted)))
+        return stack(parts)
 
 
-def with_month(table: Table, rows: DataFrame) -> DataFrame:
+def _with_month(table: Table, rows: DataFrame) -> DataFrame:
     """Add the partition column of a table that is split by month."""
     return with_sql(rows, **{MONTH: year_month(table.month_of)}) if table.month_of else rows
 
@@ -161,7 +160,7 @@ class Draft:
         self.base = base
         self.marks = dict(base.marks)
         self._folders = dict(base.folders)
-        self._name = f"draft={uuid4().hex}"
+        self._name = f"{DRAFT}={uuid4().hex}"
 
     def create(self, table: Table) -> None:
         """Create an empty table with its schema, unless the table exists."""
@@ -178,7 +177,7 @@ class Draft:
     def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the whole table.
 
-        ``clustered`` gives every file its own range of the table's sort order, which lets slices skip
+        ``clustered`` gives every file its own range of the sort order and ``id``, which lets slices skip
         whole files and costs one more pass over the rows.
         """
         self._folders[table.name] = self._write(table, rows, clustered)
@@ -189,7 +188,7 @@ class Draft:
         spread = Counter(map(month_of, kept))
         crowded = [path for path in kept if spread[month_of(path)] >= MAX_FOLDERS_PER_MONTH]
         if crowded:
-            rows = self._conform(table, rows).unionByName(self.base.scan(table, crowded).drop(MONTH))
+            rows = _conform(table, rows).unionByName(self.base.scan(table, crowded).drop(MONTH))
         self._folders[table.name] = [path for path in kept if path not in crowded] + self._write(table, rows)
 
     def commit(self) -> Snapshot:
@@ -200,27 +199,24 @@ class Draft:
         self.base.store.publish(snapshot)
         return snapshot
 
-    @staticmethod
-    def _conform(table: Table, rows: DataFrame) -> DataFrame:
-        unset = set(table.bookkeeping) - set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({'NULL' if name in unset else name} AS {kind}) AS {name}"
-                for name, kind in table.stored_types.items()
-            )
-        )
-
     def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[str]:
-        store = self.base.store
-        path = f"{store.root}/{table.name}/{self._name}"
-        rows = with_month(table, self._conform(table, rows))
+        folder = Folder(self.base.store.spark, f"{self.base.store.root}/{table.name}")
+        rows = _with_month(table, _conform(table, rows))
         if not table.month_of:
-            rows.write.parquet(path)
+            rows.write.parquet(f"{folder.path}/{self._name}")
             return [self._name]
-        order = (MONTH, *table.sort_by)
         # Either way a large month is spread over many tasks, and small ones do not become tiny files.
-        spread = rows.repartitionByRange(
-            *order, next(iter(table.types))
-        ) if clustered else rows.hint("rebalance", MONTH)
-        spread.sortWithinPartitions(*order).write.options(**table.write_options).partitionBy(MONTH).parquet(path)
-        return [f"{self._name}/{name}" for name in Folder(store.spark, path).names() if name.startswith(f"{MONTH}=")]
+        if clustered:
+            rows = rows.repartitionByRange(MONTH, *table.sort_by, "id")
+        else:
+            rows = rows.hint("rebalance", MONTH)
+        writer = rows.sortWithinPartitions(MONTH, *table.sort_by).write.options(**table.write_options)
+        writer.partitionBy(MONTH).parquet(f"{folder.path}/{self._name}")
+        return folder.glob(f"{self._name}/{MONTH}=*")
+
+
+def _conform(table: Table, rows: DataFrame) -> DataFrame:
+    """Exactly the table's columns and types; bookkeeping columns that the rows lack are null."""
+    unset = set(table.bookkeeping) - set(rows.columns)
+    values = {name: "NULL" if name in unset else name for name in table.stored_types}
+    return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in table.stored_types.items()))

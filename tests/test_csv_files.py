@@ -70,6 +70,16 @@ def test_a_file_that_cannot_be_read_fails_alone(read):
     assert values(delivery.records, "order_id") == ["K1"]
 
 
+def test_stray_quotes_far_apart_fail_the_file_instead_of_making_one_huge_record(read, configure, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_QUOTED_BYTES", 500)
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    plain = "K1,Albany\n" * 100
+    delivery = read({"long.csv": f"order_id,city\n{plain}", "stray.csv": f'order_id,city\nK2,"Troy\n{plain}K3,5"\n'})
+    errors = values(delivery.files.orderBy("load_order"), "error_msg")
+    assert errors == [None, "a quoted field runs on through whole blocks"]
+    assert values(delivery.records, "source_file") == ["long.csv"] * 100
+
+
 def test_any_file_name_will_do(read, tmp_path):
     names = ["_under.csv", ".dot.csv", "a b+c%20d.csv", "[x]{y,z}*?.csv", "#1=2.csv", "\xe9\U0001f4e6.csv", ".csv"]
     names += ["2025-01-01T10:00.csv", "back\\slash\n.csv"]

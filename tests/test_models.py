@@ -71,14 +71,15 @@ def test_the_forecast_beats_last_years_figures(spark, folders):
 
 
 def test_the_forecast_carries_on_season_and_growth_without_seeing_the_test_months(spark):
-    def amount(year, month):
-        return (100 if month == 12 else 10) * 1.5 ** (year - 2021)
+    def count(year, month):
+        return (5 if month == 2 else 1) * {2021: 4, 2022: 6, 2023: 9}[year]
 
-    history = [(year, month) for year in (2021, 2022, 2023) for month in range(1, 13)]
-    known = [{"order_date": date(year, month, 9), "revenue": amount(year, month)} for year, month in history]
+    months = [(year, month) for year in (2021, 2022, 2023) for month in range(1, 13)]
+    known = [{"order_date": date(year, month, 9)} for year, month in months for _ in range(count(year, month))]
     surprise = {"order_date": "2024-06-30", "region": "West", "revenue": "1000000"}
     rows = forecast.forecast_revenue(orders(spark, *known, surprise)).where("kind = 'test'").orderBy("region", "month")
-    assert values(rows, "forecast") == pytest.approx([amount(2024, month) for month in range(1, 7)] + [0] * 6)
+    expected = [90 * count(2023, month) * 1.5**forecast.DAMPING for month in range(1, 7)]
+    assert values(rows, "forecast") == pytest.approx(expected + [0] * 6)
 
 
 def test_a_short_history_is_forecast_by_its_mean(spark):
