@@ -26,6 +26,8 @@ from tallyhouse.sources.tables import (
 )
 from tallyhouse.streaming.loads import stream_csv_folder
 
+logger = logging.getLogger(__name__)
+
 REPORTS: dict[str, Callable[[Snapshot, argparse.Namespace], DataFrame]] = {
     "health": lambda state, _: sales.row_count(state.read(SALES)),
     "summary": lambda state, _: sales.summary(state.read(SALES)),
@@ -148,4 +150,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return options.run(Store(spark or build_session(options.master), options.store), options) or 0
+    store = Store(spark or build_session(options.master), options.store)
+    if options.run is not run_init and store.latest().version == 0:
+        logger.error("%s holds no store; run init first", store.root)
+        return 2
+    return options.run(store, options) or 0

@@ -4,6 +4,7 @@ Any number of files merge in one pass. Applying them in name order comes to the
 order's fixed columns from its first file and its correctable ones from its last.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -41,27 +42,38 @@ def plan_changes(stored: DataFrame, staged: DataFrame, by_file_name: bool = Fals
     Only the key and a few narrow columns of the table are read, and orders that were certainly not
     staged are dropped in the scan. So the shuffle follows the size of the load, not that of the table.
     """
-    incoming = collapse(staged)
-    state = ", ".join(("id", "created_at", "order_date", *CORRECTABLE_COLUMNS, *LINEAGE))
+    planned = _in_name_order(stored, staged) if by_file_name else _on_top(stored, staged)
+    return with_sql(planned, stored_date="stored.order_date").drop("stored").where("action IS NOT NULL")
+
+
+def _beside_stored(stored: DataFrame, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each staged order with some columns of its stored row as ``stored``, null for a new order."""
     known = possibly_among(stored, staged, "order_id")
-    paired = incoming.join(known.selectExpr("order_id", f"struct({state}) AS stored"), "order_id", "left")
-    if by_file_name:
-        corrects = "stored.last_file IS NULL OR last_file > stored.last_file"
-        precedes = "first_file < stored.first_file"
-    else:
-        corrects = " OR ".join(f"NOT {name} <=> stored.{name}" for name in CORRECTABLE_COLUMNS)
-        precedes = "false"
-    changes = with_sql(
-        paired,
+    state = f"struct(order_date, {', '.join(columns)}) AS stored"
+    return collapse(staged).join(known.selectExpr("order_id", state), "order_id", "left")
+
+
+def _on_top(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    differs = " OR ".join(f"NOT {name} <=> stored.{name}" for name in CORRECTABLE_COLUMNS)
+    return with_sql(
+        _beside_stored(stored, staged, CORRECTABLE_COLUMNS),
+        action=f"CASE WHEN stored IS NULL THEN 'insert' WHEN {differs} THEN 'update' END",
+        id="bigint(NULL)",
+        created_at="timestamp(NULL)",
+    )
+
+
+def _in_name_order(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    is_newer = "stored.last_file IS NULL OR last_file > stored.last_file"
+    return with_sql(
+        _beside_stored(stored, staged, ("id", "created_at", "first_file", *CORRECTED)),
         action=f"""CASE WHEN stored IS NULL THEN 'insert'
-                        WHEN {precedes} THEN 'replace'
-                        WHEN {corrects} THEN 'update' END""",
+                        WHEN first_file < stored.first_file THEN 'replace'
+                        WHEN {is_newer} THEN 'update' END""",
         id="stored.id",
         created_at="stored.created_at",
-        stored_date="stored.order_date",
-        **{name: f"IF(stored IS NULL OR {corrects}, {name}, stored.{name})" for name in CORRECTED},
+        **{name: f"IF({is_newer}, {name}, stored.{name})" for name in CORRECTED},
     )
-    return changes.drop("stored").where("action IS NOT NULL")
 
 
 def apply_corrections(stored: DataFrame, changes: DataFrame, few: bool = False) -> DataFrame:

@@ -119,12 +119,9 @@ def load_feed(
     load = Load(store, rules)
     for group in _consecutive_groups(feed, commits):
         with Scratch(store.spark) as scratch:
-            if pending_only:
-                pending = scratch.materialize(pending_files(group, store.read(AUDIT_LOG)))
-                if pending.isEmpty():
-                    continue
-                group = lookup(group, pending, ["source_file"])
-            load.commit_records(scratch, group)
+            records = _pending_records(scratch, group, store.read(AUDIT_LOG)) if pending_only else group
+            if records is not None:
+                load.commit_records(scratch, records)
     return LoadResult(load.run_at, refresh_summaries(store))
 
 
@@ -171,6 +168,15 @@ def pending_names(store: Store, names: Sequence[str]) -> list[str]:
     return sorted(row.source_file for row in pending_files(listed, store.read(AUDIT_LOG)).collect())
 
 
+def _pending_records(scratch: Scratch, feed: DataFrame, audit_log: DataFrame) -> DataFrame | None:
+    """The records of the pending files, if there are any. The range of their names reaches the scan."""
+    pending = scratch.materialize(pending_files(feed, audit_log))
+    first, last = pending.selectExpr("min(source_file)", "max(source_file)").first()
+    if first is None:
+        return None
+    return lookup(feed.where(F.col("source_file").between(first, last)), pending, ["source_file"])
+
+
 def _consecutive_groups(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut a feed into runs of files in name order, of equal length as far as possible."""
     if count == 1:

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.sql import aggregate, stack, with_sql
@@ -25,8 +26,13 @@ def merge_staged(store: Store, staged: DataFrame, load_time: datetime | None = N
 
 
 def plan_merge(scratch: Scratch, draft: Draft, staged: DataFrame, by_file_name: bool = False) -> DataFrame:
-    """The changes that staged rows make to the order table, computed once for all their uses."""
-    return scratch.materialize(upsert.plan_changes(draft.base.scan(SALES), staged, by_file_name))
+    """The changes that staged rows make to the order table, computed once for all their uses.
+
+    Order ids tend to rise with time, so their range lets Parquet skip the old months for a recent load.
+    """
+    first, last = staged.selectExpr("min(order_id)", "max(order_id)").first()
+    stored = draft.base.scan(SALES).where(F.col("order_id").between(first, last))
+    return scratch.materialize(upsert.plan_changes(stored, staged, by_file_name))
 
 
 def write_changes(draft: Draft, changes: DataFrame, load_time: datetime) -> None:

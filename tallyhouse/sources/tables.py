@@ -29,8 +29,8 @@ class Table:
         return {**self.types, **self.bookkeeping}
 
 
-# Month folders serve date slices. The sort order lets Parquet's statistics skip to a region, category,
-# sub-category or segment, and the Bloom filter skips row groups without a given customer.
+# Month folders serve date slices. The sort order and small pages let Parquet's statistics skip to a region,
+# category, sub-category or segment, and the Bloom filter skips row groups without a given customer.
 SALES = Table(
     "sales",
     schema.STORED_TYPES,
@@ -38,6 +38,7 @@ SALES = Table(
     month_of="order_date",
     sort_by=("region", "category", "sub_category", "segment", "order_date"),
     write_options={
+        "parquet.page.row.count.limit": "4096",
         "parquet.bloom.filter.enabled#customer_id": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
     },

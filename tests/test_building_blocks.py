@@ -58,6 +58,15 @@ def test_ids_are_unique_and_rise_with_the_key(spark, many_tasks):
     assert ids == sorted(set(ids)) and ids[0] == 100 and len(ids) == 500
 
 
+def test_ids_are_the_same_when_lost_shuffle_output_is_computed_again(spark, many_tasks):
+    rows = spark.range(2000).selectExpr("hash(id) AS key").repartition(5)
+    numbered = ranking.assign_ids(rows, spark.range(1), ["key"]).repartition(3, "key")
+    first = sorted(numbered.collect())
+    local_executor = spark.sparkContext._jsc.sc().env()
+    local_executor.mapOutputTracker().removeOutputsOnExecutor(local_executor.executorId())
+    assert sorted(numbered.collect()) == first
+
+
 def test_running_totals_carry_across_ranges(spark, many_tasks):
     rows = spark.range(300).selectExpr("IF(id % 10 = 0, 'small', 'hot') AS part", "id", "id % 7 - 2 AS amount")
     totals = ranking.running_totals(

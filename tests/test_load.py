@@ -136,6 +136,7 @@ def test_the_command_line_from_set_up_to_reports(spark, store, drop, capsys):
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     (drop / "batch_1.csv").write_text(FIRST_BATCH)
+    assert cli.main(["--store", store.root, "report", "health"], spark) == 2
     run("init")
     assert run("report", "health") == [{"sales_rows": 0}]
     assert run("load", str(drop)) == [{"files": 1, "files_failed": 0, "rows_loaded": 5, "rows_rejected": 6}]

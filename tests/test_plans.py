@@ -68,8 +68,8 @@ def test_filtering_on_the_verdict_does_not_repeat_the_cleaning(spark, folders, p
 
 
 def test_planning_an_upsert_reads_narrow_columns_and_thins_the_table_before_its_shuffle(spark, folders, plan_of):
-    stored = read_orders(spark, folders["generated"]).selectExpr("*", "'a' AS first_file", "'a' AS last_file")
+    stored = read_orders(spark, folders["generated"])
     plan = plan_of(upsert.plan_changes(stored, read_staged(spark, folders["generated"])))
-    assert {"id", "order_id", "order_date", "ship_date", "revenue", "profit", "created_at"} in columns_read(plan)
+    assert {"order_id", "order_date", "ship_date", "revenue", "profit"} in columns_read(plan)
     between = plan[: plan.index("stored_orders")].rsplit("Exchange hashpartitioning", 1)[1]
     assert "BroadcastHashJoin" in between
