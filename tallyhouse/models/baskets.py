@@ -31,7 +31,7 @@ def frequent_sets(orders: DataFrame, min_baskets: int = 3, one_in: int = 1000) -
         items = materialize(frequent.withColumn("item", F.monotonically_increasing_id()))
         numbered = lookup(contents, items.drop("baskets"), ["product_name"])
         listed = aggregate(numbered, BASKET, items="sort_array(collect_list(item))")
-        baskets = scratch.materialize(listed.select("items").where("array_size(items) >= 2"))
+        baskets = scratch.materialize(listed.where("array_size(items) >= 2"))
         pairs = materialize(count_pairs(with_sql(baskets, prefix="0L")).where(enough).drop("prefix"))
         triples = materialize(count_pairs(_by_first_item(scratch, baskets, pairs)).where(enough))
     sets = stack([triples.toDF("item_1", "item_2", "item_3", "baskets"), pairs.toDF("item_1", "item_2", "baskets")])
@@ -57,7 +57,7 @@ def _with_names_and_lift(sets: DataFrame, items: DataFrame, total: int) -> DataF
 def _by_first_item(scratch: Scratch, baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each basket once per item that can begin a triple, cut down to that item's later frequent partners."""
     partners = aggregate(pairs.withColumnRenamed("left", "prefix"), ["prefix"], partners="collect_list(right)")
-    starts = baskets.where("array_size(items) >= 3").selectExpr("explode(items) AS prefix", "items")
+    starts = baskets.where("array_size(items) >= 3").selectExpr(*BASKET, "items", "explode(items) AS prefix")
     projected = lookup(starts, scratch.materialize(partners.where("array_size(partners) >= 2")), ["prefix"])
     return projected.selectExpr("prefix", "array_intersect(items, partners) AS items").where("array_size(items) >= 2")
 

@@ -41,11 +41,9 @@ def churn_risk(orders: DataFrame, horizon_days: int = 180, backtest: bool = True
 
 def _customer_states(orders: DataFrame, horizon_days: int, cutoff_days_ago: int) -> DataFrame:
     """Each customer's features at the cutoff and, as a training example, one horizon before it."""
-    latest = overall(orders, "max(order_date)")
     visits = orders.where("customer_id IS NOT NULL").select("customer_id", "order_date").distinct()
-    viewed = with_sql(
-        visits.withColumn("days_ago", F.datediff(latest, "order_date")), is_example="explode(array(false, true))"
-    )
+    dated = visits.withColumn("days_ago", F.datediff(overall(orders, "max(order_date)"), "order_date"))
+    viewed = with_sql(dated, is_example="explode(array(false, true))")
     aged = with_sql(viewed, age=f"days_ago - {cutoff_days_ago} - IF(is_example, {horizon_days}, 0)")
     states = aggregate(
         aged,
@@ -62,12 +60,11 @@ def _customer_states(orders: DataFrame, horizon_days: int, cutoff_days_ago: int)
 
 def _fit(examples: DataFrame) -> str | None:
     """A logistic model of ``churned`` as an expression over the features; none if there is too little to learn from."""
-    rarer = aggregate(examples, [], rarer="least(count_if(churned), count_if(NOT churned))").collect()[0].rarer
+    (rarer,) = examples.selectExpr("least(count_if(churned), count_if(NOT churned))").first()
     if rarer < MIN_EXAMPLES:
         return None
-    training = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        with_sql(examples, label="double(churned)")
-    )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    training = assembler.transform(with_sql(examples, label="double(churned)"))
     model = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4).fit(training)
     terms = (f"({float(weight)!r}D) * {name}" for name, weight in zip(FEATURES, model.coefficients))
     return f"1 / (1 + exp(-(({model.intercept!r}D) + {' + '.join(terms)})))"

@@ -18,12 +18,12 @@ def identity_groups(orders: DataFrame) -> DataFrame:
     that very many share gives as many links, not their square.
     """
     known = orders.where("customer_id IS NOT NULL")
+    addressed = known.where("customer_name IS NOT NULL AND city IS NOT NULL")
     with Scratch(orders.sparkSession) as scratch:
-        sightings = known.where("customer_name IS NOT NULL AND city IS NOT NULL").select("customer_id", *ADDRESS)
-        shared = aggregate(
-            sightings, ADDRESS, hub="min(customer_id)", last="max(customer_id)"
-        ).where("hub < last").drop("last")
-        links = lookup(sightings, scratch.materialize(shared), ADDRESS).selectExpr("customer_id AS a", "hub AS b")
+        sightings = scratch.materialize(addressed.select("customer_id", *ADDRESS).distinct())
+        addresses = aggregate(sightings, ADDRESS, hub="min(customer_id)", ids="count(*)")
+        shared = scratch.materialize(addresses.where("ids > 1").drop("ids"))
+        links = lookup(sightings, shared, ADDRESS).selectExpr("customer_id AS a", "hub AS b")
         roots = connected_components(scratch, links).withColumnRenamed("node", "customer_id")
         customers = aggregate(known, ["customer_id"], revenue=REVENUE).join(roots, "customer_id", "left")
         members = materialize(with_sql(customers, group_id="coalesce(root, customer_id)").drop("root"))

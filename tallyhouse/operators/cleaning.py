@@ -80,9 +80,8 @@ def clamp_discount(rows: DataFrame) -> DataFrame:
 
 def derive_revenue(rows: DataFrame) -> DataFrame:
     """Replace the sender's revenue wherever the file has price, quantity and discount."""
-    return with_sql(
-        rows, revenue=f"IF({REVENUE_IS_DERIVED}, {to_cents('unit_price * quantity * (1D - discount)')}, revenue)"
-    )
+    derived = to_cents("unit_price * quantity * (1D - discount)")
+    return with_sql(rows, revenue=f"IF({REVENUE_IS_DERIVED}, {derived}, revenue)")
 
 
 def derive_profit(rows: DataFrame) -> DataFrame:

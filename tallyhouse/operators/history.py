@@ -17,9 +17,8 @@ IN_TURN = "OVER (PARTITION BY order_id ORDER BY source_file NULLS FIRST)"
 def _states(stored: DataFrame, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each order's successive values as ``state``; the stored row has a null ``source_file``."""
     state = f"struct({', '.join(columns)}) AS state"
-    handed_over = staged.select("order_id", "source_file", *columns).distinct().selectExpr(
-        "order_id", "source_file", state
-    )
+    distinct = staged.select("order_id", "source_file", *columns).distinct()
+    handed_over = distinct.selectExpr("order_id", "source_file", state)
     return stored.selectExpr("order_id", "string(NULL) AS source_file", state).unionByName(handed_over)
 
 

@@ -12,6 +12,8 @@ BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.tallyhouse.rowsPerSalt"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_ROWS_PER_SALT = 1_000_000
+
+# What a word of the Bloom filter and a value of a row take in a broadcast hash table.
 BYTES_PER_FILTER_WORD = 40
 BYTES_PER_VALUE = 16
 
@@ -27,7 +29,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor. Runs a job over it."""
     widths = " + ".join(map(_bytes_of, table.schema))
-    (size,) = aggregate(table, [], size=f"coalesce(sum({BYTES_PER_VALUE}L + {widths}), 0)").collect()[0]
+    (size,) = table.selectExpr(f"coalesce(sum({BYTES_PER_VALUE}L + {widths}), 0)").first()
     return size <= broadcast_limit(table.sparkSession)
 
 
@@ -53,7 +55,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads the rows of each hot key over many tasks and copies only its match.
 
-    The salt is a hash of the row, so a task that is run again sends every row to the same place.
+    The salt is a hash of the row, so a task that is run again sends every row to the same place. Rows
+    should be distinct, or their copies stay together.
     """
     on = list(on)
     least = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))

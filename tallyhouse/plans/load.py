@@ -119,7 +119,7 @@ def load_feed(
     load = Load(store, rules)
     for group in _consecutive_groups(feed, commits):
         with Scratch(store.spark) as scratch:
-            records = _pending_records(scratch, group, store.read(AUDIT_LOG)) if pending_only else group
+            records = _pending_records(scratch, group, _successes(store)) if pending_only else group
             if records is not None:
                 load.commit_records(scratch, records)
     return LoadResult(load.run_at, refresh_summaries(store))
@@ -129,7 +129,7 @@ def load_csv_folder(store: Store, folder: str, pending_only: bool = False, rules
     """Load every ``.csv`` file of a drop folder, or only those that the audit log does not show as loaded."""
     load, names = Load(store, rules), csv_files.list_csv_files(store.spark, folder)
     if pending_only:
-        names = pending_names(store, names)
+        names = names_not_in(names, _successes(store))
     if names:
         with Scratch(store.spark) as scratch:
             load.commit_csv_files(scratch, folder, names)
@@ -154,23 +154,27 @@ def load_csv_file(store: Store, folder: str, stem: str, rules: Rules = STANDARD_
     return LoadResult(load.run_at, snapshot, orders.select(*ORDER_COLUMNS, action.alias("action")))
 
 
-def pending_files(records: DataFrame, audit_log: DataFrame) -> DataFrame:
-    """The ``source_file`` values of some records that no audit row shows as a success."""
-    loaded = audit_log.where("status = 'success'").select("source_file").distinct()
-    return records.select("source_file").distinct().join(loaded, "source_file", "left_anti")
+def files_not_in(records: DataFrame, audit_rows: DataFrame) -> DataFrame:
+    """The ``source_file`` values of some records that none of the audit rows has."""
+    logged = audit_rows.select("source_file").distinct()
+    return records.select("source_file").distinct().join(logged, "source_file", "left_anti")
 
 
-def pending_names(store: Store, names: Sequence[str]) -> list[str]:
-    """Those of a folder's file names that no audit row shows as a success."""
+def names_not_in(names: Sequence[str], audit_rows: DataFrame) -> list[str]:
+    """Those of a folder's file names that none of the audit rows has."""
     if not names:
         return []
-    listed = small_table(store.spark, {"source_file": "string"}, [(name,) for name in names])
-    return sorted(row.source_file for row in pending_files(listed, store.read(AUDIT_LOG)).collect())
+    listed = small_table(audit_rows.sparkSession, {"source_file": "string"}, [(name,) for name in names])
+    return sorted(row.source_file for row in files_not_in(listed, audit_rows).collect())
 
 
-def _pending_records(scratch: Scratch, feed: DataFrame, audit_log: DataFrame) -> DataFrame | None:
+def _successes(store: Store) -> DataFrame:
+    return store.read(AUDIT_LOG).where("status = 'success'")
+
+
+def _pending_records(scratch: Scratch, feed: DataFrame, successes: DataFrame) -> DataFrame | None:
     """The records of the pending files, if there are any. The range of their names reaches the scan."""
-    pending = scratch.materialize(pending_files(feed, audit_log))
+    pending = scratch.materialize(files_not_in(feed, successes))
     first, last = pending.selectExpr("min(source_file)", "max(source_file)").first()
     if first is None:
         return None

@@ -27,9 +27,8 @@ def file_status(audit_log: DataFrame) -> DataFrame:
 
     Two aggregations stand in for a window, which a file that is retried without end would overload.
     """
-    attempts = audit_log.where("source_file IS NOT NULL").selectExpr(
-        "source_file", "struct(run_at, id) AS turn", "status", "rows_loaded"
-    )
+    named = audit_log.where("source_file IS NOT NULL")
+    attempts = named.selectExpr("source_file", "struct(run_at, id) AS turn", "status", "rows_loaded")
     successes = aggregate(
         attempts.where(SUCCEEDED), ["source_file"], success_turn="max(turn)", success_rows="max_by(rows_loaded, turn)"
     )

@@ -66,6 +66,5 @@ def price_outliers(orders: DataFrame, factor: int = 3, min_orders: int = 5) -> D
     compared = lookup(prices, materialize(medians.where(f"n >= {int(min_orders)}").drop("n")), ["product_name"])
     direction = f"""CASE WHEN unit_price > {factor} * median_price THEN 'high'
                          WHEN {factor} * unit_price < median_price THEN 'low' END"""
-    return compared.selectExpr(
-        *prices.columns, "median_price", f"{direction} AS direction"
-    ).where("direction IS NOT NULL")
+    judged = compared.selectExpr(*prices.columns, "median_price", f"{direction} AS direction")
+    return judged.where("direction IS NOT NULL")

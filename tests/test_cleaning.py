@@ -1,8 +1,11 @@
 """The cleaning rules, one cell at a time. The dirty cells are made up for the tests."""
 
 import math
+import random
+from datetime import date
+from decimal import Decimal
 
-from tallyhouse.operators import cleaning
+from tallyhouse.operators import cleaning, validation
 from tests.builders import feed, values
 
 
@@ -59,6 +62,34 @@ def test_amounts_are_rounded_as_doubles_half_to_even(spark):
     assert cleaned(spark, "cost", expected) == expected
 
 
+def test_random_amounts_are_stored_as_python_would_read_and_round_them(spark):
+    draw = random.Random(5)
+    cells = ["".join(draw.choices("0123456789" * 2 + "55..+-e", k=draw.randrange(1, 14))) for _ in range(3000)]
+
+    def stored(cell):
+        try:
+            cents = float(cell) * 100
+        except ValueError:
+            cents = 0
+        return Decimal(round(cents)) / 100 if abs(cents) < 10**12 - 0.5 else None
+
+    rows = validation.screen(cleaning.clean(feed(spark, *({"cost": cell} for cell in cells))))
+    assert [row.cost for row in rows.orderBy("row_num").collect()] == list(map(stored, cells))
+
+
+def test_random_days_exist_exactly_when_the_calendar_has_them(spark):
+    draw = random.Random(6)
+    expected = {}
+    for _ in range(1500):
+        year, month, day = draw.choice((0, 4, 100, 1582, 1900, 2000, 2023)), draw.randrange(14), draw.randrange(33)
+        try:
+            real = date(year, month, day).isoformat()
+        except ValueError:
+            real = None
+        expected |= {f"{year:04}-{month:02}-{day:02}": real, f"{month}/{day}/{year:04}": real}
+    assert cleaned(spark, "order_date", expected) == expected
+
+
 def test_minus_zero_loses_its_sign(spark):
     assert math.copysign(1, cleaned(spark, "cost", ["-0.004"])["-0.004"]) == 1
 
