@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_month
-from tallyhouse.functions.sql import aggregate, stack, with_sql
+from tallyhouse.functions.sql import aggregate, with_sql
 from tallyhouse.operators import upsert
 from tallyhouse.operators.joins import broadcast_limit
 from tallyhouse.sources.scratch import Scratch
@@ -38,23 +38,23 @@ def plan_merge(scratch: Scratch, draft: Draft, staged: DataFrame, by_file_name:
 def write_changes(draft: Draft, changes: DataFrame, load_time: datetime) -> None:
     """Write planned changes to the order table.
 
-    Only months in which a stored order really changes are rewritten; new orders are appended. Adopted
-    data has no month folders, so its first correction moves all of it into the store.
+    New orders are appended, and only months in which a stored order really changes are rewritten. Their
+    rows are not shuffled, unless the corrections are too many to broadcast or the files need merging.
+    Adopted data has no month folders, so its first correction moves all of it into the store.
     """
     base = draft.base
-    sizes = aggregate(
-        with_sql(changes, month=year_month("stored_date")),
-        ["month"],
-        size=f"sum({CORRECTION_BYTES} + octet_length(order_id) + octet_length(last_file))",
-    )
-    corrections = dict(sizes.collect())
-    has_inserts = corrections.pop(None, None) is not None
-    parts, rewritten = [], []
-    if corrections:
-        rewritten = base.folders_of(SALES, {*corrections, None})
-        few = sum(corrections.values()) <= broadcast_limit(base.store.spark)
-        parts.append(upsert.apply_corrections(base.scan(SALES, rewritten), changes, few))
-    if has_inserts:
-        parts.append(upsert.new_orders(base.scan(SALES), changes, load_time))
-    if parts:
-        draft.append(SALES, stack(parts), replacing=rewritten)
+    size = f"sum({CORRECTION_BYTES} + octet_length(order_id) + octet_length(last_file))"
+    sizes = dict(aggregate(with_sql(changes, month=year_month("stored_date")), ["month"], size=size).collect())
+    has_inserts = sizes.pop(None, None) is not None
+    if not sizes:
+        if has_inserts:
+            draft.append(SALES, upsert.new_orders(base.scan(SALES), changes, load_time))
+        return
+    rewritten = base.folders_of(SALES, {*sizes, None})
+    few = sum(sizes.values()) <= broadcast_limit(base.store.spark)
+    corrected = upsert.apply_corrections(base.scan(SALES, rewritten), changes, few)
+    inserted = upsert.new_orders(base.scan(SALES), changes, load_time) if has_inserts else corrected.limit(0)
+    if few and base.is_well_sized(SALES, rewritten):
+        draft.append(SALES, inserted, replacing=rewritten, unmoved=corrected)
+    else:
+        draft.append(SALES, inserted.unionByName(corrected), replacing=rewritten)

@@ -47,6 +47,11 @@ class Folder:
         statuses = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
         return sorted(status.getPath().getName() for status in statuses if status.isFile())
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """The bytes and the number of files below one of the folder's entries."""
+        summary = self._fs.getContentSummary(self._child(name))
+        return summary.getLength(), summary.getFileCount()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

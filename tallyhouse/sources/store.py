@@ -31,6 +31,9 @@ MONTH = "year_month"
 # A month that appends have spread over this many folders is rewritten into one by the next append.
 MAX_FOLDERS_PER_MONTH = 16
 
+# Below this mean size, opening files costs more than reading them.
+MIN_FILE_BYTES = 4 * 1024 * 1024
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job changed the store after this one had read it; run this one again."""
@@ -125,6 +128,13 @@ class Snapshot:
         """The table's folders, or those of some months; month ``None`` stands for adopted data."""
         return [path for path in self.folders.get(table.name, []) if months is None or month_of(path) in months]
 
+    def is_well_sized(self, table: Table, folders: Collection[str]) -> bool:
+        """Whether some folders are split by month already, into files that are not too small."""
+        if any(map(is_adopted, folders)):
+            return False
+        usages = list(map(Folder(self.store.spark, f"{self.store.root}/{table.name}").usage, folders))
+        return sum(size for size, _ in usages) >= MIN_FILE_BYTES * sum(files for _, files in usages)
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist."""
         return self.scan(table).selectExpr(*table.types)
@@ -182,14 +192,20 @@ class Draft:
         """
         self._folders[table.name] = self._write(table, rows, clustered)
 
-    def append(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add rows to a table that is split by month, in place of the folders named in ``replacing``."""
+    def append(
+        self, table: Table, rows: DataFrame, replacing: Collection[str] = (), unmoved: DataFrame | None = None
+    ) -> None:
+        """Add rows to a table that is split by month, in place of the folders named in ``replacing``.
+
+        ``unmoved`` are further rows that come straight from month folders, and so need no shuffle.
+        """
         kept = [path for path in self.base.folders_of(table) if path not in replacing]
         spread = Counter(map(month_of, kept))
         crowded = [path for path in kept if spread[month_of(path)] >= MAX_FOLDERS_PER_MONTH]
         if crowded:
             rows = _conform(table, rows).unionByName(self.base.scan(table, crowded).drop(MONTH))
-        self._folders[table.name] = [path for path in kept if path not in crowded] + self._write(table, rows)
+        written = self._write(table, rows, unmoved=unmoved)
+        self._folders[table.name] = [path for path in kept if path not in crowded] + written
 
     def commit(self) -> Snapshot:
         """Publish all changes in one step."""
@@ -199,7 +215,9 @@ class Draft:
         self.base.store.publish(snapshot)
         return snapshot
 
-    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, clustered: bool = False, unmoved: DataFrame | None = None
+    ) -> list[str]:
         folder = Folder(self.base.store.spark, f"{self.base.store.root}/{table.name}")
         rows = _with_month(table, _conform(table, rows))
         if not table.month_of:
@@ -210,6 +228,8 @@ class Draft:
             rows = rows.repartitionByRange(MONTH, *table.sort_by, "id")
         else:
             rows = rows.hint("rebalance", MONTH)
+        if unmoved is not None:
+            rows = rows.unionByName(_with_month(table, _conform(table, unmoved)))
         writer = rows.sortWithinPartitions(MONTH, *table.sort_by).write.options(**table.write_options)
         writer.partitionBy(MONTH).parquet(f"{folder.path}/{self._name}")
         return folder.glob(f"{self._name}/{MONTH}=*")

@@ -11,6 +11,7 @@ from tallyhouse.plans.duckdb_sql import UPSERTED_ORDERS
 from tallyhouse.plans.merge import merge_staged
 from tallyhouse.plans.refresh import obsolete_folders, refresh_summaries
 from tallyhouse.schema import ORDER_COLUMNS
+from tallyhouse.sources import store as store_module
 from tallyhouse.sources.datasets import read_orders, read_staged
 from tallyhouse.sources.tables import MONTHLY_SUMMARY, PRODUCT_SUMMARY, PRODUCTS, REGIONS, SALES
 from tests.builders import catalog, orders, staged, values
@@ -56,7 +57,9 @@ def test_only_months_with_a_real_correction_are_rewritten(spark, store):
     assert merge_staged(store, batches).version == after.version
 
 
-def test_merging_in_turn_equals_merging_at_once_and_keeps_the_summaries_exact(spark, store, folders):
+@pytest.mark.parametrize("min_file_bytes", [0, 10**9], ids=["rewritten in place", "rewritten with a shuffle"])
+def test_merging_in_turn_equals_merging_at_once(spark, store, folders, monkeypatch, min_file_bytes):
+    monkeypatch.setattr(store_module, "MIN_FILE_BYTES", min_file_bytes)
     data = folders["awkward"]
     layout.store_orders(store, read_orders(spark, data))
     for files in ("source_file < 'a'", "source_file BETWEEN 'a' AND 'b'", "source_file > 'b'"):
@@ -70,6 +73,13 @@ def test_merging_in_turn_equals_merging_at_once_and_keeps_the_summaries_exact(sp
     assert_same_table(final.scan(PRODUCT_SUMMARY).toArrow(), product_summary(table).toArrow())
 
 
+def test_a_rewrite_merges_small_files(spark, store):
+    for name in "AB":
+        merge_staged(store, staged(spark, {"order_id": name}))
+    assert len(store.read(SALES).inputFiles()) == 2
+    assert len(merge_staged(store, staged(spark, {"order_id": "A", "profit": "0"})).read(SALES).inputFiles()) == 1
+
+
 def test_summaries_are_adjusted_from_the_changed_months_alone(spark, store):
     stored = orders(spark, {"order_date": "2024-01-01"}, {"order_date": "2024-02-01", "discount": "0.30"})
     layout.store_orders(store, stored)
