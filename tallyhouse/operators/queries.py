@@ -103,10 +103,8 @@ def conform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field and kind of the first failure of every uncleaned record."""
-    checks = validation.text_checks()
-    return validation.as_sent(read_feed(spark, data_dir)).selectExpr(
-        *RECORD_KEY, *(f"{validation.first_failure(checks, part)} AS {part}" for part in ("field", "reason"))
-    )
+    sent = validation.as_sent(read_feed(spark, data_dir))
+    return validation.with_first_failure(sent, validation.text_checks()).select(*RECORD_KEY, "field", "reason")
 
 
 def first_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Checks are data. The same list gives a row's first error, all its failures or a
 projection without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -134,37 +134,43 @@ def as_sent(feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return with_sql(texts, price_value=cells.as_number("price_value"), discount_value=cells.as_number("discount_value"))
 
 
-def first_failure(checks: Sequence[Check], part: str) -> str:
-    """The ``field``, ``reason`` or ``message`` of the first check that a row fails; null if it fails none."""
-    outcomes = (check.message if part == "message" else literal(getattr(check, part)) for check in checks)
-    branches = (f"WHEN {check.fails} THEN {outcome}" for check, outcome in zip(checks, outcomes))
-    return f"CASE {' '.join(branches)} END"
+def _of_first_failure(checks: Sequence[Check], outcome: Callable[[Check], str]) -> str:
+    """A column with the outcome of the first check that a row fails; null if it fails none."""
+    branches = (f"WHEN {check.fails} THEN {outcome(check)}" for check in checks)
+    return computed_once(f"CASE {' '.join(branches)} END")
 
 
 def _at_row(message: str) -> str:
     return f"concat('Row ', row_num, ': ', {message})"
 
 
+def with_first_failure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add the ``field`` and ``reason`` of the first check that a row fails; both are null if it passes."""
+    kind = _of_first_failure(checks, lambda check: f"array({literal(check.field)}, {literal(check.reason)})")
+    return with_sql(with_sql(rows, kind=kind), field="kind[0]", reason="kind[1]").drop("kind")
+
+
 def with_first_error(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add ``error``: the row's number and its first failure, null if it passes."""
-    return with_sql(rows, error=computed_once(_at_row(first_failure(checks, "message"))))
+    """Add the ``message`` of a row's first failure, and as ``error`` the same after the row's number."""
+    judged = with_sql(rows, message=_of_first_failure(checks, lambda check: check.message))
+    return with_sql(judged, error=_at_row("message"))
 
 
 def all_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per record and failed check, with ``field``, ``reason`` and ``error``."""
+    failing = with_sql(rows, fails=_of_first_failure(checks, lambda check: "true")).where("fails")
     failures = (
         f"IF({check.fails}, struct({literal(check.field)} AS field, {literal(check.reason)} AS reason, "
         f"{check.message} AS message), NULL)"
         for check in checks
     )
-    failing = with_sql(rows, failed=computed_once(first_failure(checks, "field"))).where("failed IS NOT NULL")
     found = failing.selectExpr(*RECORD_KEY, f"inline(array_compact(array({', '.join(failures)})))")
     return found.selectExpr(*RECORD_KEY, "field", "reason", f"{_at_row('message')} AS error")
 
 
 def validate(cleaned: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add ``error`` and ``valid`` by the business rules alone."""
-    return with_sql(with_first_error(cleaned, value_checks(rules)), valid="error IS NULL")
+    return with_sql(with_first_error(cleaned, value_checks(rules)), valid="message IS NULL").drop("message")
 
 
 def screen(cleaned: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

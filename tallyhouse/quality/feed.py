@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import cells
 from tallyhouse.functions.measures import fraction
-from tallyhouse.functions.sql import aggregate, computed_once, literal, one_of, overall, with_sql
+from tallyhouse.functions.sql import aggregate, literal, one_of, overall, with_sql
 from tallyhouse.operators import cleaning, validation
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
 from tallyhouse.schema import DATE_COLUMNS, NUMBER_COLUMNS, ORDER_COLUMNS
@@ -42,8 +42,8 @@ def duplicate_summary(feed: DataFrame) -> DataFrame:
 
 def rejection_reasons(feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each reason for rejecting cleaned rows, with its rows, files, share and first example."""
-    reason = computed_once(validation.first_failure(validation.value_checks(rules), "message"))
-    rejected = with_sql(cleaning.clean(feed), reason=reason).where("reason IS NOT NULL")
+    judged = validation.with_first_error(cleaning.clean(feed), validation.value_checks(rules))
+    rejected = judged.where("message IS NOT NULL").withColumnRenamed("message", "reason")
     per_file = aggregate(rejected, ["reason", "source_file"], rejected_rows="count(*)", row_num="min(row_num)")
     reasons = materialize(
         aggregate(

@@ -28,6 +28,9 @@ UNFINISHED_RECORD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
 # A record is put together in one task. One that swallows whole blocks of this size comes from a stray quote.
 MAX_QUOTED_BYTES = 64 * 1024 * 1024
 
+# Splitting lines into fields is the costly step; small row groups let several tasks share a block's lines.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024 * 1024)}
+
 ORDER_COLUMN_ARRAY = f"array({', '.join(map(literal, ORDER_COLUMNS))})"
 
 
@@ -51,7 +54,7 @@ def list_csv_files(spark: SparkSession, folder: str, hidden_only: bool = False)
 def read_csv_files(scratch: Scratch, folder: str, names: Iterable[str]) -> Delivery:
     """Read the named files of a folder. The result stays readable as long as ``scratch`` does."""
     names = sorted(names)
-    lines = scratch.materialize(_count_records(_read_lines(scratch, folder, names)))
+    lines = scratch.materialize(_count_records(_read_lines(scratch, folder, names)), SMALL_ROW_GROUPS)
     blocks = scratch.materialize(_settle_blocks(lines))
     listed = small_table(
         scratch.spark,

@@ -4,6 +4,7 @@ A written table cuts the lineage, outlives any executor and tells the planner it
 """
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,10 @@ class Scratch:
         self.spark = spark
         self.folder = OwnFolder(spark, shared_folder(spark), "scratch")
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once and keep them until the job ends."""
+    def materialize(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute rows once and keep them until the job ends; ``options`` go to the Parquet writer."""
         path = f"{self.folder.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**options or {}).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
