@@ -25,6 +25,16 @@ from tallyhouse.llm.frames import column, utf8
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16. The tiktoken library takes them for symbols.
+NEWER_CODE_POINTS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\w+", lambda code: chr(int(code[0], 16)), NEWER_CODE_POINTS).translate({10: None, 32: None}) + "]"
+
 # Pads the matrices, and is the rank of a pair that does not merge.
 NO_TOKEN = np.iinfo(np.int32).max
 BYTES_AT_ONCE = 4 << 20
@@ -78,6 +88,8 @@ class Vocabulary:
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"a byte-level vocabulary needs a token for every byte; {missing[0]} has none")
         self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
+        older_classes = regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{_NEWER}]", pattern)
+        self.newer, self.older_pattern = regex.compile(_NEWER), regex.compile(older_classes, regex.VERSION1)
         self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
@@ -117,10 +129,11 @@ class Vocabulary:
         return pa.concat_arrays(decoded)
 
     def _encode_part(self, texts: Sequence[bytes]) -> pa.Array:
-        number_of = defaultdict(count().__next__)
-        split = (self.pattern.findall(text.decode("utf-8", "surrogateescape")) for text in texts)
-        numbered = [np.fromiter(map(number_of.__getitem__, pieces), np.int32, len(pieces)) for pieces in split]
-        ids, starts, lengths = self._encode_pieces([piece.encode("utf-8", "surrogateescape") for piece in number_of])
+        distinct, numbered = _numbered_pieces(texts, self.pattern)
+        # The pattern that leaves out the newer characters is slower, and splits all other text alike.
+        if self.newer.search("".join(set("".join(distinct)))):
+            distinct, numbered = _numbered_pieces(texts, self.older_pattern)
+        ids, starts, lengths = self._encode_pieces([piece.encode("utf-8", "surrogateescape") for piece in distinct])
         numbers = np.concatenate(numbered)
         offsets = offsets_of(lengths[numbers])[offsets_of([len(pieces) for pieces in numbered])]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[ranges(starts[numbers], lengths[numbers])])
@@ -188,6 +201,14 @@ class Vocabulary:
         return tokens[:-1]
 
 
+def _numbered_pieces(texts: Sequence[bytes], pattern: regex.Pattern) -> tuple[list[str], list[np.ndarray]]:
+    """The distinct pieces of some texts, and each text as indexes into them."""
+    number_of = defaultdict(count().__next__)
+    split = (pattern.findall(text.decode("utf-8", "surrogateescape")) for text in texts)
+    numbered = [np.fromiter(map(number_of.__getitem__, pieces), np.int32, len(pieces)) for pieces in split]
+    return list(number_of), numbered
+
+
 class _WithCode:
     """Unpickles as the given object. Broadcasts use plain pickle, which would need its class on the executors."""
 
