@@ -22,8 +22,8 @@ FEATURES = {
     "log_overdue": "ln(1 + double(recency_days) * visits / (tenure_days - recency_days + 90))",
 }
 
-# With fewer examples of either outcome, recency alone is the better guide.
-MIN_EXAMPLES = 50
+# The fitted model is shrunk towards plain recency, which counts for so many examples of the rarer outcome.
+RECENCY_EXAMPLES = 50
 
 
 def churn_risk(orders: DataFrame, horizon_days: int = 180, backtest: bool = True) -> DataFrame:
@@ -33,7 +33,10 @@ def churn_risk(orders: DataFrame, horizon_days: int = 180, backtest: bool = True
     """
     states = materialize(_customer_states(orders, horizon_days, horizon_days if backtest else 0))
     examples = states.where("is_example")
-    risk = _fit(examples) or f"double(recency_days) / (recency_days + {horizon_days})"
+    (rarer,) = examples.selectExpr("least(count_if(churned), count_if(NOT churned))").first()
+    trust = rarer / (rarer + RECENCY_EXAMPLES)
+    by_recency = f"double(recency_days) / (recency_days + {horizon_days})"
+    risk = f"{trust!r}D * {_fit(examples) if rarer else 0} + {1 - trust!r}D * {by_recency}"
     return states.where("NOT is_example").selectExpr(
         "customer_id", "recency_days", f"{'churned' if backtest else 'boolean(NULL)'} AS churned", f"{risk} AS risk"
     )
@@ -58,11 +61,8 @@ def _customer_states(orders: DataFrame, horizon_days: int, cutoff_days_ago: int)
     return with_sql(states.where("visits > 0"), **FEATURES)
 
 
-def _fit(examples: DataFrame) -> str | None:
-    """A logistic model of ``churned`` as an expression over the features; none if there is too little to learn from."""
-    (rarer,) = examples.selectExpr("least(count_if(churned), count_if(NOT churned))").first()
-    if rarer < MIN_EXAMPLES:
-        return None
+def _fit(examples: DataFrame) -> str:
+    """A logistic model of ``churned`` as an expression over the features; both outcomes must occur."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     training = assembler.transform(with_sql(examples, label="double(churned)"))
     model = LogisticRegression(regParam=0.005, maxIter=25, tol=1e-4).fit(training)

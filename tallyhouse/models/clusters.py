@@ -15,16 +15,12 @@ Point = list[float]
 
 COORDINATES = {"r": "ln(1 + recency_days)", "f": "ln(orders)", "m": "ln(1 + greatest(revenue, 0))"}
 
-# Customers are pooled in cells a twentieth of a standard deviation wide, unless that leaves very few.
-CELLS_PER_DEVIATION = 20
-MIN_CELLS = 100
-
 
 def cluster_customers(orders: DataFrame, k: int = 5, attempts: int = 4) -> DataFrame:
     """Each customer's ``cluster``, numbered from the one that spends most.
 
-    The centres are fitted on the weighted means of a fine grid, whose size does not follow the number
-    of customers, and the best of several starts is kept. Every customer then joins the nearest centre.
+    The centres are fitted on the distinct points, weighted by their customers, and the best of several
+    starts is kept. Every customer then joins the nearest centre.
     """
     customers = materialize(activity(orders))
     points = _standardized(with_sql(customers, **COORDINATES))
@@ -48,22 +44,12 @@ def _standardized(points: DataFrame) -> DataFrame:
     return with_sql(points, **scaled)
 
 
-def _pooled(points: DataFrame, on_grid: bool) -> DataFrame:
-    """The ``mean`` and ``weight`` of the points in each cell of the grid, or of each set of equal points."""
-    cell = (f"floor({name} * {CELLS_PER_DEVIATION})" if on_grid else name for name in COORDINATES)
-    mean = (f"avg({name})" for name in COORDINATES)
-    celled = with_sql(points, cell=f"struct({', '.join(cell)})")
-    return aggregate(celled, ["cell"], mean=f"array({', '.join(mean)})", weight="double(count(*))").drop("cell")
-
-
 def _fit_centres(scratch: Scratch, points: DataFrame, k: int, attempts: int) -> list[Point]:
-    cells = scratch.materialize(_pooled(points, on_grid=True))
-    if cells.count() < MIN_CELLS:
-        cells = scratch.materialize(_pooled(points, on_grid=False))
-        few = cells.take(k + 1)
-        if len(few) <= k:
-            return _by_spending([cell.mean for cell in few] or [[0.0] * len(COORDINATES)])
-    training = cells.select(array_to_vector("mean").alias("features"), "weight")
+    located = with_sql(points, point=f"array({', '.join(COORDINATES)})")
+    distinct = scratch.materialize(aggregate(located, ["point"], weight="double(count(*))"))
+    if len(few := distinct.take(k + 1)) <= k:
+        return _by_spending([row.point for row in few] or [[0.0] * len(COORDINATES)])
+    training = distinct.select(array_to_vector("point").alias("features"), "weight")
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=k, seed=seed, weightCol="weight", initSteps=3, maxIter=100, tol=0.01).fit(training)

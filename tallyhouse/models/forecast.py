@@ -1,9 +1,12 @@
 """Monthly revenue forecasts per region and category.
 
-Revenue is too noisy to show its own season and trend, because a few large orders move it. Both are
-therefore taken from the number of all orders. A month's orders are forecast as those of the last twelve
-months, times their damped growth, times the calendar month's usual share of a year. Each series then
-earns what it usually has per order of the whole table. Recent years weigh more in what is usual.
+Revenue is too noisy to show its own season and trend, because a few large orders move it, so both are taken
+from numbers of orders. A forecast is the series' usual monthly revenue, brought forward by the growth of all
+orders, times the calendar month's factor over all series, times the series' own departure from that factor.
+
+Every month of history counts, recent ones more. Each factor is a ratio of seen to expected orders that is
+shrunk towards 1, so a short or thin history leads smoothly to a flat mean. How far a series' own season is
+trusted is estimated from the months before the forecast: from how much more the series differ than chance explains.
 """
 
 from pyspark.sql import DataFrame
@@ -15,11 +18,13 @@ from tallyhouse.sources.scratch import materialize
 
 SERIES = ("region", "category")
 
-# The weight of a year relative to the one after it.
+# The weight of a month relative to the same month a year later.
 YEAR_WEIGHT = 0.7
 
-# Last year's growth is believed within this range, and carried on to this power.
-MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
+# Growth and the common season start from this many imagined orders that show neither.
+PRIOR_ORDERS = 1
+
+# Growth is carried into the future to this power.
 DAMPING = 0.8
 
 
@@ -27,50 +32,67 @@ def forecast_revenue(orders: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecasts for the ``horizon`` months to come, and as a test for the latest ones, made without them."""
     dated = with_sql(orders, month=ORDER_MONTH)
     monthly = materialize(aggregate(dated, [*SERIES, "month"], orders=ORDERS, revenue=REVENUE))
-    steps = with_sql(_fit(_seen_from_origins(monthly, horizon), horizon), step=f"explode(sequence(0, {horizon - 1}))")
-    forecasts = with_sql(steps, month="add_months(origin, step)", forecast="coalesce(level * season[step], flat, 0D)")
-    actual = f"IF(kind = 'test', {money('coalesce(revenue, 0)')}, NULL) AS actual"
-    return forecasts.join(monthly, [*SERIES, "month"], "left").selectExpr(*SERIES, "month", "kind", actual, "forecast")
+    months = _with_growth(_seen_from_origins(monthly, horizon))
+    forecasts = with_sql(
+        _with_seasons(months).where("months_back <= 0"),
+        forecast=f"coalesce(level, 0) * pow(growth, {DAMPING} * -months_back / 12) * common_season * own_season",
+    )
+    actual = f"IF(kind = 'test', {money('revenue')}, NULL) AS actual"
+    return forecasts.selectExpr(*SERIES, "month", "kind", actual, "forecast")
 
 
 def _seen_from_origins(monthly: DataFrame, horizon: int) -> DataFrame:
-    """Each month as seen from the ``origin``, the first forecast month, of the test and of the future.
+    """Every series' every month up to the horizon, for the test and for the future; months without orders too.
 
-    ``year`` counts back from 0 and is null from the origin on. Only whole years of history have a
-    ``weight``, so that every calendar month weighs the same.
+    ``months_back`` counts from the first forecast month, and only the months before it have a ``weight``.
     """
-    spanned = monthly.withColumn("span", overall(monthly, "struct(min(month) AS first, max(month) AS last)"))
-    kinds = with_sql(spanned, kind="explode(array('test', 'future'))")
+    span = overall(monthly, "struct(min(month) AS first, max(month) AS last)")
+    kinds = with_sql(
+        monthly.select(*SERIES).distinct().withColumn("span", span), kind="explode(array('test', 'future'))"
+    )
     origins = with_sql(kinds, origin=f"add_months(span.last, IF(kind = 'test', {1 - horizon}, 1))")
-    aged = with_sql(
-        origins,
-        months_known=months_apart("span.first", "origin"),
-        months_back=months_apart("month", "origin"),
+    steps = f"explode(sequence({1 - horizon}, greatest(int({months_apart('span.first', 'origin')}), 0)))"
+    grid = with_sql(with_sql(origins, months_back=steps), month="add_months(origin, -months_back)")
+    return with_sql(
+        grid.join(monthly, [*SERIES, "month"], "left"),
+        orders="coalesce(orders, 0)",
+        revenue="coalesce(revenue, 0)",
+        weight=f"IF(months_back > 0, pow({YEAR_WEIGHT}, months_back / 12), 0D)",
     )
-    years = with_sql(aged, year="IF(months_back > 0, (months_back - 1) DIV 12, NULL)")
-    return with_sql(years, weight=f"IF(year < months_known DIV 12, pow({YEAR_WEIGHT}, year), 0D)")
-
-
-def _fit(history: DataFrame, horizon: int) -> DataFrame:
-    """Per kind and series: a yearly ``level``, each step's ``season``, and a ``flat`` mean for short histories."""
-    last_year = "sum(IF(year = 0, orders, 0))"
-    year_before = "sum(IF(year = 1 AND months_known >= 24, orders, 0))"
-    growth = f"least(greatest(coalesce(try_divide({last_year}, {year_before}), 1), {MIN_GROWTH}), {MAX_GROWTH})"
-    seasons = (
-        f"try_divide(sum(IF(pmod(months_back + {step}, 12) = 0, weight * orders, 0)), sum(weight * orders))"
-        for step in range(horizon)
+
+
+def _with_growth(months: DataFrame) -> DataFrame:
+    """Add the yearly ``growth`` of all orders, from the months that have a counterpart a year before."""
+    paired = with_sql(
+        months, year_before=f"lag(orders, 12) OVER (PARTITION BY kind, {', '.join(SERIES)} ORDER BY month)"
     )
-    totals = aggregate(
-        history,
-        ["kind"],
-        usual_orders="sum(weight * orders)",
-        coming_orders=f"{last_year} * pow({growth}, {DAMPING})",
-        season=f"array({', '.join(seasons)})",
+    now, then = (_sum(f"IF(year_before IS NULL, 0, weight * {name})") for name in ("orders", "year_before"))
+    return with_sql(paired, growth=f"({now} + {PRIOR_ORDERS}) / ({then} + {PRIOR_ORDERS})")
+
+
+def _with_seasons(months: DataFrame) -> DataFrame:
+    """Add each series' ``level`` of revenue at the origin, the ``common_season`` and the series' ``own_season``."""
+    # What a month at the origin's level would have shown: older months count as smaller ones.
+    aged = with_sql(months, calendar_month="month(month)", exposure="weight * pow(growth, -months_back / 12)")
+    cell = (*SERIES, "calendar_month")
+    usual = f"{_sum('weight * orders')} * try_divide({_sum('exposure', 'calendar_month')}, {_sum('exposure')})"
+    sums = with_sql(
+        aged,
+        level=f"try_divide({_sum('weight * revenue', *SERIES)}, {_sum('exposure', *SERIES)})",
+        common_season=f"({_sum('weight * orders', 'calendar_month')} + {PRIOR_ORDERS}) / (coalesce({usual}, 0) + {PRIOR_ORDERS})",
+        seen=_sum("weight * orders", *cell),
+        expected=f"{_sum('weight * orders', 'calendar_month')} * try_divide({_sum('weight * orders', *SERIES)}, {_sum('weight * orders')})",
+        chance=_sum("weight * weight * orders", *cell),
     )
-    series = aggregate(
-        history,
-        ["kind", "origin", *SERIES],
-        usual_revenue="sum(weight * revenue)",
-        flat="sum(IF(year >= 0, double(revenue) / months_known, NULL))",
+    # The latest twelve months hold each series and calendar month once.
+    excess, scale = (
+        _sum(f"IF(months_back BETWEEN 1 AND 12, {term}, 0)")
+        for term in ("pow(seen - expected, 2) - chance", "pow(expected, 2)")
     )
-    return with_sql(series.join(totals, "kind"), level="coming_orders * try_divide(usual_revenue, usual_orders)")
+    spread = with_sql(sums, variance=f"greatest(try_divide({excess}, {scale}), 0)")
+    return with_sql(spread, own_season="coalesce((1 + variance * seen) / (1 + variance * expected), 1)")
+
+
+def _sum(value: str, *within: str) -> str:
+    """A sum beside each row; the rows are one per series and month, however many orders there are."""
+    return f"sum({value}) OVER (PARTITION BY {', '.join(('kind', *within))})"

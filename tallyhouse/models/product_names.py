@@ -1,8 +1,9 @@
 """Mapping the product names in the orders to catalog products, however they were spelled.
 
-A name is tried as it is, then without regard to case, accents, punctuation and spacing, and then
-allowing for one slip of the pen. Model numbers and sizes must agree in any case, because ``Desk 146``
-and ``Desk 148`` are different products. A name that fits several products is not mapped.
+A name is tried as it is, then without regard to case, accents, punctuation and spacing, and then allowing
+for a slip of the pen in one or two words. Only a word that the catalog does not know can be a slip, and
+the product must be of a category that the name was sold under. Model numbers and sizes must agree in any
+case, because ``Desk 146`` and ``Desk 148`` are different products. A name that fits several is not mapped.
 """
 
 import unicodedata
@@ -11,10 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.measures import ORDERS, PROFIT, REVENUE
-from tallyhouse.functions.sql import aggregate, literal, with_sql
-from tallyhouse.operators.joins import lookup, possibly_among
+from tallyhouse.functions.sql import aggregate, literal, matches, with_sql
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 # Latin letters with accents, and the letters that remain without them.
 ACCENTED = {
@@ -27,11 +28,11 @@ ACCENTED = {
 INVISIBLE = r"[\p{M}\p{Cf}]"
 SEPARATORS = r"[^\p{L}\p{N}+#]+"
 
-# What tells models apart: numbers, and words of one or two letters such as sizes.
-MODEL_MARKS = r"\p{N}+|(?<![\p{L}\p{N}])\p{L}{1,2}(?![\p{L}\p{N}])"
+# The catalog words that may be misspelt. Those with digits, and sizes of one or two letters, tell models apart.
+SPELLABLE = r"\p{L}{3,}"
 
-# A shorter name has too few letters to tell a slip from another word.
-MIN_LENGTH_FOR_SLIPS = 8
+# A name with more unknown words than this is taken for another product.
+SLIPPED_WORDS = 2
 
 
 def plain_name(name: str) -> str:
@@ -43,10 +44,8 @@ def plain_name(name: str) -> str:
 
 
 def _with_plain_name(rows: DataFrame) -> DataFrame:
-    """Add ``plain`` and a hash of its model ``marks``. A name of punctuation alone stands for itself."""
-    plain = with_sql(rows, plain=plain_name("product_name"))
-    marks = f"xxhash64(regexp_extract_all(plain, {literal(MODEL_MARKS)}, 0))"
-    return with_sql(plain, plain="IF(plain = '', product_name, plain)", marks=marks)
+    """Add ``plain``. A name of punctuation alone stands for itself."""
+    return with_sql(with_sql(rows, plain=plain_name("product_name")), plain="IF(plain = '', product_name, plain)")
 
 
 def consolidate_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,12 +54,15 @@ def consolidate_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     ``match`` is ``exact``, ``normalized``, ``misspelt``, ``ambiguous`` or ``unlisted``. The last two have
     no product; variants of an unlisted name get its most ordered spelling as their canonical name.
     """
-    sold = aggregate(orders, ["product_name"], orders=ORDERS, revenue=REVENUE, profit=PROFIT)
-    products = catalog.selectExpr("product_name", "struct(id, product_name AS name) AS product")
+    sold = aggregate(
+        orders, ["product_name"], orders=ORDERS, revenue=REVENUE, profit=PROFIT, categories="collect_set(category)"
+    )
+    products = catalog.selectExpr("product_name", "category", "struct(id, product_name AS name) AS product")
     names, listed = run_together(
         orders.sparkSession, *(partial(materialize, _with_plain_name(rows)) for rows in (sold, products))
     )
-    resolved = materialize(_resolve(names, listed))
+    with Scratch(orders.sparkSession) as scratch:
+        resolved = materialize(_resolve(scratch, names, listed))
     joined = lookup(names, resolved, ["plain"]).join(products, "product_name", "left")
     return joined.selectExpr(
         "product_name",
@@ -85,16 +87,25 @@ def consolidated_totals(names: DataFrame) -> DataFrame:
     )
 
 
-def _resolve(names: DataFrame, listed: DataFrame) -> DataFrame:
+def _resolve(scratch: Scratch, names: DataFrame, listed: DataFrame) -> DataFrame:
     """Per plain name of the orders: the product ``found``, the ``match`` and the ``usual_name``."""
-    key = ["plain", "marks"]
-    spellings = aggregate(names, key, usual_name="min(struct(-orders, product_name)).product_name")
-    alike = aggregate(listed, key, low="min(product)", high="max(product)")
-    strangers = spellings.join(alike, key, "left_anti")
+    spellings = aggregate(
+        names,
+        ["plain"],
+        usual_name="min(struct(-orders, product_name)).product_name",
+        categories="array_distinct(flatten(collect_set(categories)))",
+    )
     # Keeping the two extremes per key tells one product from several without pairing names.
-    reachable = aggregate(_slips(possibly_among(alike, strangers, "marks")), ["slip"], low="min(low)", high="max(high)")
-    near = aggregate(_slips(strangers).join(reachable, "slip"), key, near_low="min(low)", near_high="max(high)")
-    return spellings.join(alike, key, "left").join(near, key, "left").selectExpr(
+    alike = aggregate(listed, ["plain"], low="min(product)", high="max(product)")
+    strangers = scratch.materialize(spellings.join(alike, "plain", "left_anti"))
+    reachable = aggregate(
+        with_sql(listed, reading=_unspaced("plain")), ["reading", "category"], low="min(product)", high="max(product)"
+    )
+    confirmed = _readings(scratch, strangers, listed).join(reachable, "reading").where(
+        "array_contains(categories, category)"
+    )
+    near = aggregate(confirmed, ["plain"], near_low="min(low)", near_high="max(high)")
+    return spellings.join(alike, "plain", "left").join(near, "plain", "left").selectExpr(
         "plain",
         "usual_name",
         "CASE WHEN low = high THEN low WHEN near_low = near_high THEN near_low END AS found",
@@ -103,11 +114,40 @@ def _resolve(names: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _slips(names: DataFrame) -> DataFrame:
-    """Each name once per way to leave out at most one character, as the key ``slip``.
-
-    Two names share a key if they differ by one added, dropped, wrong or moved character.
+def _readings(scratch: Scratch, strangers: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each name as it is and with its unknown words put right in every way, without regard to spaces."""
+    vocabulary = scratch.materialize(listed.selectExpr("explode(split(plain, ' ')) AS word").distinct())
+    words = strangers.selectExpr("plain", "posexplode(split(plain, ' ')) AS (position, word)")
+    unknown = words.select("word").distinct().join(vocabulary, "word", "left_anti")
+    options = scratch.materialize(_corrections(unknown, vocabulary))
+    slips = aggregate(lookup(words, options, ["word"]), ["plain"], slips="collect_list(struct(position, options))")
+    names = strangers.join(slips.where(f"size(slips) <= {SLIPPED_WORDS}"), "plain", "left")
+    readings = with_sql(names, words="split(plain, ' ')")
+    for turn in range(SLIPPED_WORDS):
+        slip = f"get(slips, {turn})"
+        tried = with_sql(readings, meant=f"explode(array_prepend(coalesce({slip}.options, array()), NULL))")
+        readings = with_sql(
+            tried, words=f"transform(words, (word, at) -> IF(at = {slip}.position, coalesce(meant, word), word))"
+        )
+    return readings.selectExpr("plain", "categories", f"{_unspaced("array_join(words, ' ')")} AS reading")
+
+
+def _corrections(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per unknown ``word`` its ``options``: the catalog words with one letter more, less, other or swapped.
+
+    Such words share a key that leaves out at most one letter, and the edit distance confirms them.
     """
-    long_enough = names.where(f"length(plain) >= {MIN_LENGTH_FOR_SLIPS}")
-    gaps = with_sql(long_enough, gap="explode(sequence(0, length(plain)))")
-    return with_sql(gaps, slip="xxhash64(marks, concat(left(plain, gap), substring(plain, gap + 2)))")
+
+    def keyed(words: DataFrame, name: str) -> DataFrame:
+        gaps = f"transform(sequence(0, length({name})), gap -> left({name}, gap) || substring({name}, gap + 2))"
+        return words.selectExpr(name, f"explode(array_distinct({gaps})) AS key")
+
+    meant = vocabulary.where(matches("word", SPELLABLE)).selectExpr("word AS meant")
+    pairs = keyed(unknown.where(matches("word", r"\p{L}+")), "word").join(keyed(meant, "meant"), "key")
+    swapped = "exists(sequence(1, length(word)), at -> meant = overlay(word, reverse(substring(word, at, 2)), at))"
+    return aggregate(pairs.where(f"levenshtein(word, meant) = 1 OR {swapped}"), ["word"], options="collect_set(meant)")
+
+
+def _unspaced(name: str) -> str:
+    """A name without its spaces, except those between numbers."""
+    return f"regexp_replace({name}, {literal(r'(?<!\p{N}) | (?!\p{N})')}, '')"

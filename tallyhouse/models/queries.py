@@ -66,3 +66,11 @@ def product_name_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidated_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and profit per product, with all its spellings counted together."""
     return product_names.consolidated_totals(product_name_consolidation(spark, data_dir))
+
+
+def phone_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand-typed product name of the phone orders, mapped to its catalog product."""
+    return product_names.consolidate_names(
+        read_dataset(spark, data_dir, "phone_orders").where("product_name IS NOT NULL"),
+        read_dataset(spark, data_dir, "product_catalog"),
+    )

@@ -1,11 +1,12 @@
 """Recommending to customers products that they have not bought yet.
 
-A customer's taste shows in their favourites: products that they buy often and few others buy at all.
-Everyone with the same favourite forms a peer group, and what a group buys gives rules of the form
-"favourite, then product". A product's score is its share of all purchases plus the confidence of every
-rule that leads to it from one of the customer's favourites.
+Customers fall into taste groups, which label propagation finds in the graph of all purchases: in turn every
+customer and every product joins the group that it has most to do with beyond chance. A product's score for
+a group is the number of its members who bought it, heavy buyers counting less, plus a little for its share
+among all customers.
 
-Purchases are only ever paired with a customer's few favourites, so the work is linear in the purchases.
+All members of a group rank the products alike, so only the first few that are new to a customer can win.
+Every step is therefore linear in the purchases, and the top of the ranking is exact.
 """
 
 from pyspark.sql import DataFrame
@@ -14,94 +15,98 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import aggregate, overall, stack, with_sql
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import running_totals, top_per_group
-from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch, materialize
 
-FAVOURITES = 5
-MIN_BUYERS_OF_FAVOURITE = 5
+PROPAGATION_ROUNDS = 4
 
-# A rule's confidence is the product's share of the peer group's purchases, which count as if there were
-# this many more. Confidences of one favourite add up to less than 1, so it has fewer than 100 rules.
-SHRINKAGE = 100
-MIN_CONFIDENCE = 0.01
+# What all customers buy counts in every group as so many purchases.
+PRIOR_PURCHASES = 10
 
 RANKS_PER_CHUNK = 10_000
 
+# The key under which all products are ranked by their share alone. Groups are named by a product.
+EVERYONE = "struct(true AS is_all, '' AS name)"
+
 
 def recommend(orders: DataFrame, count: int = 10, test_days: int = 90) -> DataFrame:
     """Each customer's best ``count`` new products, learned without the last ``test_days``.
 
     ``bought_later`` tells whether the customer bought the product in those days.
     """
+    latest = overall(orders, "max(order_date)")
+    dated = orders.where("customer_id IS NOT NULL").withColumn("is_test", F.datediff(latest, "order_date") < test_days)
     with Scratch(orders.sparkSession) as scratch:
-        purchases = scratch.materialize(_purchases(orders, test_days))
-        trained = purchases.where("times > 0")
-        products, customers = run_together(
-            scratch.spark,
-            lambda: scratch.materialize(_ranked_products(trained)),
-            lambda: scratch.materialize(aggregate(trained, ["customer_id"], bought="count(*)")),
+        purchases = scratch.materialize(
+            aggregate(dated, ["customer_id", "product_name"], times="count_if(NOT is_test)", later="bool_or(is_test)")
+        )
+        owned = purchases.where("times > 0")
+        products, customers = (
+            scratch.materialize(aggregate(owned, [side], degree="sum(times)", partners="count(*)"))
+            for side in ("product_name", "customer_id")
+        )
+        members = _taste_groups(scratch, owned, products, customers).join(customers, "customer_id")
+        members = scratch.materialize(
+            members.selectExpr("customer_id", "struct(false AS is_all, label AS name) AS taste", "partners AS bought")
+        )
+        lists = stack([members, with_sql(members, taste=EVERYONE)])
+        scored = lookup(
+            _first_ranks(lists, count), scratch.materialize(_rankings(owned, products, members)), ["taste", "rank"]
         )
-        history = scratch.materialize(lookup(purchases, products, ["product_name"]).drop("product_name", "share"))
-        owned = history.where("times > 0")
-        favourites = scratch.materialize(_favourites(owned, customers.count()))
-        rules = scratch.materialize(_rules(scratch, owned, favourites, customers))
-        suggestions = stack([lookup(favourites, rules, ["favourite"]), _most_popular(customers, count)])
-        scored = lookup(_new_to_customer(suggestions, history), products.drop("buyers"), ["rank"])
-        best = top_per_group(scored, ["customer_id"], "round(confidence + share, 12) DESC, rank", count)
+        best = top_per_group(_new_to_customer(scored, purchases), ["customer_id"], "score DESC, product_name", count)
         return materialize(best.select("customer_id", "position", "product_name", "bought_later"))
 
 
-def _purchases(orders: DataFrame, test_days: int) -> DataFrame:
-    """Per customer and product, the ``times`` it was ordered in training and whether it was ordered ``later``."""
-    latest = overall(orders, "max(order_date)")
-    dated = orders.where("customer_id IS NOT NULL").withColumn("is_test", F.datediff(latest, "order_date") < test_days)
-    return aggregate(dated, ["customer_id", "product_name"], times="count_if(NOT is_test)", later="bool_or(is_test)")
-
+def _taste_groups(scratch: Scratch, owned: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer's ``label``. Every move is the one that raises the bipartite graph's modularity most."""
+    (total,) = products.selectExpr("coalesce(sum(degree), 1)").first()
 
-def _ranked_products(trained: DataFrame) -> DataFrame:
-    """The products by popularity, with a ``rank`` from 1 that serves as their key."""
-    buyers = aggregate(trained, ["product_name"], buyers="count(*)")
-    ranked = running_totals(buyers, [F.desc("buyers"), "product_name"], {"rank": "1", "reached": "buyers"})
-    return ranked.selectExpr("product_name", "rank", "buyers", "buyers / reached_overall AS share")
+    def follow(labelled: DataFrame, side: str, followers: DataFrame, other_side: str) -> DataFrame:
+        masses = aggregate(labelled, ["label"], mass="sum(degree)")
+        votes = lookup(owned, labelled.drop("degree").join(masses, "label"), [side])
+        ties = aggregate(votes, [other_side, "label", "mass"], times="sum(times)").join(followers, other_side)
+        chosen = f"max(struct(times - double(degree) * mass / {total}, label)).label"
+        return scratch.materialize(aggregate(ties, [other_side, "degree"], label=chosen))
 
+    by_product = products.selectExpr("product_name", "degree", "product_name AS label")
+    by_customer = follow(by_product, "product_name", customers, "customer_id")
+    for _ in range(PROPAGATION_ROUNDS - 1):
+        by_product = follow(by_customer, "customer_id", products, "product_name")
+        by_customer = follow(by_product, "product_name", customers, "customer_id")
+    return by_customer.drop("degree")
 
-def _favourites(owned: DataFrame, customer_count: int) -> DataFrame:
-    """Each customer's most telling products: often ordered by them, and rare among all customers."""
-    shared = owned.where(f"buyers >= {MIN_BUYERS_OF_FAVOURITE}")
-    weighted = with_sql(shared, weight=f"times * ln({customer_count} / buyers)")
-    best = top_per_group(weighted, ["customer_id"], "weight DESC, rank", FAVOURITES)
-    return best.selectExpr("customer_id", "rank AS favourite")
 
+def _rankings(owned: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``taste`` the products that its members bought, and for everyone all products, with score and rank."""
+    priors = products.withColumn("prior", PRIOR_PURCHASES * F.col("partners") / overall(products, "sum(partners)"))
+    # Whole numbers add up alike in any order, which keeps ties the same from run to run.
+    bought = lookup(owned, members, ["customer_id"])
+    votes = aggregate(bought, ["taste", "product_name"], votes="sum(bigint(1e6 / sqrt(bought)))")
+    scores = stack([
+        votes.join(priors, "product_name").selectExpr("taste", "product_name", "votes / 1e6 + prior AS score"),
+        priors.selectExpr(f"{EVERYONE} AS taste", "product_name", "prior AS score"),
+    ])
+    return running_totals(scores, [F.desc("score"), "product_name"], {"rank": "1"}, ["taste"]).drop("rank_overall")
 
-def _rules(scratch: Scratch, owned: DataFrame, favourites: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per ``favourite``, the products that its peer group buys, with their ``confidence``."""
-    members = favourites.join(customers, "customer_id")
-    groups = scratch.materialize(aggregate(members, ["favourite"], group_purchases="sum(bought - 1)"))
-    paired = lookup(owned.select("customer_id", "rank"), favourites, ["customer_id"]).where("rank != favourite")
-    counts = lookup(aggregate(paired, ["favourite", "rank"], peers="count(*)"), groups, ["favourite"])
-    rules = counts.selectExpr("favourite", "rank", f"peers / (group_purchases + {SHRINKAGE}) AS confidence")
-    return rules.where(f"confidence >= {MIN_CONFIDENCE}")
 
+def _first_ranks(lists: DataFrame, count: int) -> DataFrame:
+    """For each customer and ranking, so many first ranks that ``count`` of them are new to the customer.
 
-def _most_popular(customers: DataFrame, count: int) -> DataFrame:
-    """For each customer, so many of the most popular ranks that ``count`` of them are new to the customer.
-
-    No product beyond these can win without a rule, so the ranking stays exact. The ranks of a customer
-    who has bought a great deal are listed in chunks, on many tasks.
+    The ranks of a customer who has bought a great deal are listed in chunks, on many tasks.
     """
-    needed = with_sql(customers, last=f"bought + {count}")
-    chunks = with_sql(needed, first=f"explode(sequence(1L, last, {RANKS_PER_CHUNK}))")
+    chunks = with_sql(
+        with_sql(lists, last=f"bought + {count}"), first=f"explode(sequence(1L, last, {RANKS_PER_CHUNK}))"
+    )
     ranks = f"explode(sequence(first, least(first + {RANKS_PER_CHUNK - 1}, last)))"
-    return chunks.repartition("customer_id", "first").selectExpr("customer_id", f"{ranks} AS rank", "0D AS confidence")
+    return chunks.repartition("customer_id", "first").selectExpr("customer_id", "taste", f"{ranks} AS rank")
 
 
-def _new_to_customer(suggestions: DataFrame, history: DataFrame) -> DataFrame:
-    """Each suggested product once, unless the customer has it. The history joins in as rows of its own."""
+def _new_to_customer(scored: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each offered product once, unless the customer has it. The purchases join in as rows of their own."""
     candidates = aggregate(
-        stack([suggestions, history]),
-        ["customer_id", "rank"],
-        confidence="sum(confidence)",
+        stack([scored.select("customer_id", "product_name", "score"), purchases]),
+        ["customer_id", "product_name"],
+        score="max(score)",
         is_owned="count_if(times > 0) > 0",
         bought_later="count_if(later) > 0",
     )
-    return candidates.where("confidence IS NOT NULL AND NOT is_owned")
+    return candidates.where("score IS NOT NULL AND NOT is_owned")

@@ -33,6 +33,7 @@ def stored(folder):
         queries.segment_imputation,
         queries.product_recommendations,
         queries.consolidated_product_totals,
+        queries.phone_order_products,
     ],
 )
 def test_no_orders_give_no_rows(spark, folders, query):
@@ -78,13 +79,27 @@ def test_the_forecast_carries_on_season_and_growth_without_seeing_the_test_month
     known = [{"order_date": date(year, month, 9)} for year, month in months for _ in range(count(year, month))]
     surprise = {"order_date": "2024-06-30", "region": "West", "revenue": "1000000"}
     rows = forecast.forecast_revenue(orders(spark, *known, surprise)).where("kind = 'test'").orderBy("region", "month")
-    expected = [90 * count(2023, month) * 1.5**forecast.DAMPING for month in range(1, 7)]
-    assert values(rows, "forecast") == pytest.approx(expected + [0] * 6)
+    expected = [90 * count(2023, month) * 1.5 for month in range(1, 7)]
+    assert values(rows, "forecast") == pytest.approx(expected + [0] * 6, rel=0.1)
 
 
-def test_a_short_history_is_forecast_by_its_mean(spark):
+def test_series_with_seasons_of_their_own_are_forecast_no_worse_than_by_last_year(spark, folders):
+    thinned = "category = 'Furniture' AND month(order_date) > 6 OR category = 'Technology' AND month(order_date) <= 6"
+    table = read_orders(spark, folders["generated"]).where(f"NOT ({thinned}) OR pmod(xxhash64(order_id), 2) = 0")
+    later = table.selectExpr("region", "category", "add_months(trunc(order_date, 'month'), 12) AS month", "revenue")
+    tested = forecast.forecast_revenue(table).where("kind = 'test'")
+    both = tested.join(
+        later.groupBy("region", "category", "month").sum("revenue"), ["region", "category", "month"], "left"
+    )
+    error, naive_error = both.selectExpr(
+        "sum(abs(forecast - actual))", "sum(abs(coalesce(`sum(revenue)`, 0) - actual))"
+    ).first()
+    assert error <= 1.1 * float(naive_error)
+
+
+def test_a_short_history_is_forecast_near_its_mean(spark):
     rows = forecast.forecast_revenue(orders(spark, {"order_date": "2024-01-01"}, {"order_date": "2024-03-01"}))
-    assert values(rows.orderBy("month"), "forecast") == [0] * 6 + [60] * 6
+    assert values(rows.orderBy("month"), "forecast") == pytest.approx([0] * 6 + [60] * 6, rel=0.01)
 
 
 def chance_of_right_order(scores, positives):
@@ -244,7 +259,8 @@ def test_pair_counts_do_not_depend_on_the_tile_size(spark):
 
 def test_names_are_mapped_unless_they_could_be_another_product(spark):
     listed = catalog(
-        spark, "Caf\xe9 Table 146", "Desk Lamp 7, Grey", "Marker Red", "Marker Rod", "Rain Coat XL", "Mat", "MAT"
+        spark, "Caf\xe9 Table 146", "Desk Lamp 7, Grey", "Marker Red", "Marker Rod", "Rain Coat XL", "Mat", "MAT",
+        "Stapler", "Notebook", "Gel Pen Blue 12", "Desk Lamp Pink", "Pine Shelf",
     )
     # The misspellings are made up for the test.
     expected = {
@@ -259,12 +275,20 @@ def test_names_are_mapped_unless_they_could_be_another_product(spark):
         "Marker Rid": (None, "ambiguous"),
         "MAT": (7, "exact"),
         "mat": (None, "ambiguous"),
+        "Staplr": (8, "misspelt"),
+        "Notebok": (9, "misspelt"),
+        "Gel Pn Blue 12": (10, "misspelt"),
+        "Gle Pen Bleu 12": (10, "misspelt"),
+        "Desk Lamp Pine": (None, "unlisted"),
         "Hat": (None, "unlisted"),
         "hat ": (None, "unlisted"),
         "???": (None, "unlisted"),
         "!!!": (None, "unlisted"),
     }
-    table = orders(spark, *({"product_name": name} for name in [*expected, "hat "]))
+    categories = {"Hat": "Office Supplies", "hat ": "Office Supplies"}
+    table = orders(
+        spark, *({"product_name": name, "category": categories.get(name, "Furniture")} for name in [*expected, "hat "])
+    )
     names = product_names.consolidate_names(table, listed)
     assert {row.product_name: (row.product_id, row.match) for row in names.collect()} == expected
     totals = {
@@ -273,12 +297,19 @@ def test_names_are_mapped_unless_they_could_be_another_product(spark):
     assert (totals["Caf\xe9 Table 146"], totals["hat "], totals["???"]) == ((3, 3), (2, 3), (1, 1))
 
 
-def test_damaged_catalog_names_find_their_way_back(spark, folders):
-    listed = spark.read.parquet(f"{folders['generated']}/product_catalog.parquet")
-    # Each name loses its third letter and its case; the damage is made up for the test.
-    damaged = {name[:2].upper() + name[3:].upper(): id for id, name in values(listed, "id", "product_name")}
-    found = product_names.consolidate_names(
-        orders(spark, *({"product_name": name} for name in damaged)), listed
-    ).collect()
-    assert all(row.product_id in (None, damaged[row.product_name]) for row in found)
-    assert sum(row.product_id is not None for row in found) >= 0.98 * len(damaged)
+def test_precision_and_recall_over_all_kinds_of_slips_with_unlisted_look_alikes(spark, folders):
+    products = spark.read.parquet(f"{folders['generated']}/product_catalog.parquet")
+    listed, draw, truth = products.where("id % 5 != 0"), random.Random(5), {}
+    # The damage is made up for the test; every fifth product is left out of the catalog.
+    for id, name, category in values(products, "id", "product_name", "category"):
+        spots = [at for at in range(1, len(name) - 1) if name[at - 1 : at + 2].isalpha()]
+        for kind in range(4):
+            at, letter = draw.choice(spots), draw.choice("abcdefghijklmnopqrstuvwxyz")
+            slip = (name[at + 1], letter + name[at : at + 2], letter + name[at + 1], name[at + 1] + name[at])[kind]
+            truth[(name[:at] + slip + name[at + 2 :]).upper()] = (id if id % 5 else None, category)
+    table = orders(spark, *({"product_name": name, "category": category} for name, (_, category) in truth.items()))
+    found = values(
+        product_names.consolidate_names(table, listed).where("product_id IS NOT NULL"), "product_name", "product_id"
+    )
+    right = sum(truth[name][0] == id for name, id in found)
+    assert right >= 0.995 * len(found) and right >= 0.98 * sum(id is not None for id, _ in truth.values())
