@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import layout, load, publish, refresh, setup
+from tallyhouse.operators.validation import Rules
+from tallyhouse.plans import layout, load, publish, refresh, repair, setup
 from tallyhouse.quality import audit
 from tallyhouse.quality.orders import integrity
 from tallyhouse.reports import products, sales
 from tallyhouse.session import build_session
 from tallyhouse.sources.json_records import json_lines, write_json_records
+from tallyhouse.sources.scratch import owned_results
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import (
     AUDIT_LOG,
@@ -57,9 +59,9 @@ def run_init(store: Store, options: argparse.Namespace) -> None:
 def run_load(store: Store, options: argparse.Namespace) -> int:
     """Load the CSV files of a folder; the exit code is 1 if a file failed."""
     if options.file:
-        result = load.load_csv_file(store, options.folder, options.file)
+        result = load.load_csv_file(store, options.folder, options.file, _rules(options))
     else:
-        result = load.load_csv_folder(store, options.folder, options.pending)
+        result = load.load_csv_folder(store, options.folder, options.pending, options.commits, _rules(options))
     totals = result.report()
     print(json.dumps(totals))
     return 1 if totals["files_failed"] else 0
@@ -67,7 +69,12 @@ def run_load(store: Store, options: argparse.Namespace) -> int:
 
 def run_watch(store: Store, options: argparse.Namespace) -> None:
     """Load each CSV file of a folder once, as it arrives."""
-    stream_csv_folder(store, options.folder, every=options.every).awaitTermination()
+    stream_csv_folder(store, options.folder, every=options.every, rules=_rules(options)).awaitTermination()
+
+
+def run_repair(store: Store, options: argparse.Namespace) -> None:
+    """Try the stored rejected rows again, with labels in any case and the given date formats."""
+    print(json.dumps(dict(repair.repair_rejected(store, _rules(options)).groupBy("outcome").count().collect())))
 
 
 def run_refresh(store: Store, options: argparse.Namespace) -> None:
@@ -97,11 +104,15 @@ def run_export(store: Store, options: argparse.Namespace) -> None:
 
 
 def run_obsolete(store: Store, options: argparse.Namespace) -> None:
-    """List the store's folders that are no longer needed."""
+    """List the store's folders and files that are no longer needed."""
     for path in refresh.obsolete_folders(store):
         print(path)
 
 
+def _rules(options: argparse.Namespace) -> Rules:
+    return Rules(extra_date_formats=options.date_format)
+
+
 def _emit(rows: DataFrame, folder: str | None) -> None:
     if folder:
         write_json_records(rows, folder)
@@ -128,9 +139,12 @@ def build_parser() -> argparse.ArgumentParser:
     choice = loading.add_mutually_exclusive_group()
     choice.add_argument("--file", help="load only this file, named without .csv")
     choice.add_argument("--pending", action="store_true", help="skip files that the audit log shows as loaded")
+    loading.add_argument("--commits", type=int, default=1, help="commit in so many groups; --pending resumes")
     watching = command("watch", run_watch)
     watching.add_argument("folder")
     watching.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    for subparser in (loading, watching, command("repair", run_repair)):
+        subparser.add_argument("--date-format", action="append", default=[], help="also read dates such as d.M.yyyy")
     command("refresh", run_refresh).add_argument("--recluster", action="store_true", help="also re-sort the orders")
     reporting = command("report", run_report)
     reporting.add_argument("name", choices=REPORTS)
@@ -154,4 +168,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.run is not run_init and store.latest().version == 0:
         logger.error("%s holds no store; run init first", store.root)
         return 2
-    return options.run(store, options) or 0
+    with owned_results(store.spark):
+        return options.run(store, options) or 0

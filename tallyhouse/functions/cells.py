@@ -4,6 +4,9 @@ Spark's own casts are too generous for delivered data (they take ``1d`` for a nu
 ``2024-01-05 junk`` for a date), so every cast is guarded by a pattern.
 """
 
+import re
+from collections.abc import Sequence
+
 from tallyhouse.functions.sql import literal, matches, one_of
 
 # Unicode White_Space and the four information separators U+001C to U+001F.
@@ -27,6 +30,7 @@ ISO_DAY = rf"{YEAR}-\d\d-\d\d"
 COMPACT_DAY = rf"({YEAR})(\d\d)(\d\d)"
 US_DAY = rf"(\d\d?)/(\d\d?)/({YEAR})"
 TIME_OF_DAY = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+DATE_FIELDS = {"yyyy": YEAR, "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
 WHOLE_NUMBER = r"[+-]?\d++"
 NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))"
 
@@ -62,14 +66,27 @@ def as_text(cell: str) -> str:
     return f"CASE WHEN {one_of(cell, NULL_MARKS)} THEN NULL WHEN {_may_be_padded(cell)} THEN {trimmed} ELSE {cell} END"
 
 
-def as_date(text: str) -> str:
-    """The day written as ``yyyy-MM-dd``, with or without a time, or as ``M/d/yyyy``; else null."""
+def as_date(text: str, extra_formats: Sequence[str] = ()) -> str:
+    """The day written as ``yyyy-MM-dd``, with or without a time, as ``M/d/yyyy`` or in an extra format; else null."""
+    if extra_formats:
+        return f"coalesce({', '.join([as_date(text), *(_in_format(text, notation) for notation in extra_formats)])})"
     return f"""try_cast(CASE
         WHEN {matches(text, f"{ISO_DAY}(?:{TIME_OF_DAY})?")} THEN substring({text}, 1, 10)
         WHEN {matches(text, US_DAY)} THEN regexp_replace({text}, {literal(US_DAY)}, '$3-$1-$2')
     END AS date)"""
 
 
+def _in_format(text: str, notation: str) -> str:
+    """The day written in a notation of ``yyyy``, ``MM`` or ``M``, ``dd`` or ``d`` and other characters; else null."""
+    parts = re.split(f"({'|'.join(DATE_FIELDS)})", notation)
+    order = [field[0] for field in parts[1::2]]
+    if sorted(order) != sorted("yMd"):
+        raise ValueError(f"the date format {notation!r} needs one year, one month and one day")
+    pattern = "".join(f"({DATE_FIELDS[part]})" if index % 2 else re.escape(part) for index, part in enumerate(parts))
+    iso = "-".join(f"${order.index(field) + 1}" for field in "yMd")
+    return f"try_cast(IF({matches(text, pattern)}, regexp_replace({text}, {literal(pattern)}, '{iso}'), NULL) AS date)"
+
+
 def as_iso_date(text: str) -> str:
     """The day written as ``yyyy-MM-dd`` or ``yyyyMMdd``; else null."""
     return f"""try_cast(CASE

@@ -52,9 +52,9 @@ def default_segment(feed: DataFrame) -> DataFrame:
     return with_sql(feed, segment=f"IF({is_absent('segment')}, {literal(DEFAULT_SEGMENT)}, segment)")
 
 
-def parse_dates(feed: DataFrame) -> DataFrame:
-    """Turn the normalized date cells into dates, null where they are unreadable."""
-    return with_sql(feed, **{name: cells.as_date(name) for name in DATE_COLUMNS})
+def parse_dates(feed: DataFrame, extra_formats: Sequence[str] = ()) -> DataFrame:
+    """Turn the normalized date cells into dates, null where they are unreadable even in the extra formats."""
+    return with_sql(feed, **{name: cells.as_date(name, extra_formats) for name in DATE_COLUMNS})
 
 
 def coerce_numerics(feed: DataFrame) -> DataFrame:
@@ -94,10 +94,10 @@ def derive_amounts(rows: DataFrame) -> DataFrame:
     return derive_profit(derive_revenue(clamp_discount(rows)))
 
 
-def clean_cells(feed: DataFrame, done: Sequence[str] = ()) -> DataFrame:
+def clean_cells(feed: DataFrame, done: Sequence[str] = (), date_formats: Sequence[str] = ()) -> DataFrame:
     """Clean every record by itself, which also works on a stream; ``done`` columns are normalized already."""
     normalized = normalize_nulls(feed, [name for name in ORDER_COLUMNS if name not in done])
-    return derive_amounts(coerce_numerics(parse_dates(default_segment(normalized))))
+    return derive_amounts(coerce_numerics(parse_dates(default_segment(normalized), date_formats)))
 
 
 def _with_copy_key(feed: DataFrame) -> DataFrame:
@@ -133,3 +133,8 @@ def count_copies(feed: DataFrame) -> DataFrame:
 def clean(feed: DataFrame) -> DataFrame:
     """The whole cleaning stage. Copies go first, so that no work is spent on them."""
     return clean_cells(keep_last(feed), done=["order_id"])
+
+
+def clean_keeping_cells(distinct: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Clean the records that ``keep_last`` kept, with their uncleaned ``cells`` beside them."""
+    return clean_cells(with_sql(distinct, cells=f"struct({', '.join(ORDER_COLUMNS)})"), ["order_id"], date_formats)

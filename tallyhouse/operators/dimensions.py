@@ -36,20 +36,32 @@ def missing_regions(regions: DataFrame) -> DataFrame:
 
 
 def latest_product_facts(orders: DataFrame) -> DataFrame:
-    """Each sold product's labels and unit cost, as of its latest order."""
+    """Each sold product's labels and unit cost, as of its latest order; null if it does not fit the catalog."""
     latest = aggregate(
         orders, ["product_name"], latest="max(struct(order_date, order_id, category, sub_category, cost, quantity))"
     )
     unit_cost = rounded_ratio("latest.cost", "latest.quantity", places=2, precision=12)
-    return latest.selectExpr("product_name", "latest.category", "latest.sub_category", f"{unit_cost} AS base_cost")
+    return latest.selectExpr(
+        "product_name",
+        "latest.category",
+        "latest.sub_category",
+        f"try_cast({unit_cost} AS {PRODUCT_TYPES['base_cost']}) AS base_cost",
+    )
 
 
 def with_sold_products(catalog: DataFrame, facts: DataFrame, load_time: datetime) -> DataFrame:
-    """The catalog with ``latest_product_facts`` applied; listed products keep their id and creation time."""
-    columns = ("category", "sub_category", "base_cost")
-    news = facts.selectExpr("product_name", f"struct({', '.join(columns)}) AS sold")
+    """The catalog with ``latest_product_facts`` applied; listed products keep their id and creation time.
+
+    Without a usable unit cost, a listed product keeps its own and a new one gets 0.
+    """
+    news = facts.selectExpr("product_name", "struct(category, sub_category, base_cost) AS sold")
     listed = catalog.join(news, "product_name", "left").selectExpr(
-        "id", "product_name", *(f"IF(sold IS NULL, {name}, sold.{name}) AS {name}" for name in columns), "created_at"
+        "id",
+        "product_name",
+        *(f"IF(sold IS NULL, {name}, sold.{name}) AS {name}" for name in ("category", "sub_category")),
+        "coalesce(sold.base_cost, base_cost) AS base_cost",
+        "created_at",
     )
-    unlisted = assign_ids(facts.join(catalog, "product_name", "left_anti"), catalog, ["product_name"])
-    return listed.unionByName(unlisted.withColumn("created_at", F.lit(load_time)).select(*PRODUCT_TYPES))
+    unlisted = assign_ids(facts.join(catalog, "product_name", "left_anti"), last_id(catalog), ["product_name"])
+    defaults = {"created_at": F.lit(load_time), "base_cost": F.expr("coalesce(base_cost, 0.00)")}
+    return listed.unionByName(unlisted.withColumns(defaults).select(*PRODUCT_TYPES))

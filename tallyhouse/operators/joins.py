@@ -17,6 +17,9 @@ DEFAULT_ROWS_PER_SALT = 1_000_000
 BYTES_PER_FILTER_WORD = 40
 BYTES_PER_VALUE = 16
 
+# With more keys than this to a word, the Bloom filter would let over a third of all rows through.
+MAX_KEYS_PER_FILTER_WORD = 24
+
 # A key is hot only if it holds more than one in this many rows, so there are never more hot keys.
 MAX_HOT_KEYS = 10_000
 
@@ -62,7 +65,10 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     least = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     rows_per_salt = max(least, rows.count() // MAX_HOT_KEYS + 1)
     sizes = aggregate(rows, on, salts=f"int(ceil(count(*) / {rows_per_salt}))")
-    hot = F.broadcast(sizes.where("salts > 1"))
+    found = sizes.where("salts > 1").toArrow()
+    if not found.num_rows:
+        return rows.join(table, on, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema))
     hashable = (f"`{column.name}`" for column in rows.schema if not isinstance(column.dataType, MapType))
     row_hash = f"xxhash64({', '.join(hashable)})"
     spread = with_sql(rows.join(hot, on, "left"), salt=f"int(pmod({row_hash}, coalesce(salts, 1)))").drop("salts")
@@ -70,14 +76,17 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return spread.join(copied, [*on, "salt"], how).drop("salt")
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def possibly_among(rows: DataFrame, keys: DataFrame, key: str, key_count: int = 0) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``, and a few others, found without shuffling ``rows``.
 
     It thins out a large table before an exact join with a much smaller one. The keys set bits in a Bloom
     filter of 64-bit words. The broadcast limit fixes the number of words, so more keys only let more
-    rows through: about one in fifty for 12 million keys at the default.
+    rows through: about one in fifty for 12 million keys at the default. If ``key_count`` shows that the
+    filter would not help, none is built.
     """
     words = max(1, broadcast_limit(rows.sparkSession) // BYTES_PER_FILTER_WORD)
+    if key_count > MAX_KEYS_PER_FILTER_WORD * words:
+        return rows
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
 
     def located(table: DataFrame) -> DataFrame:

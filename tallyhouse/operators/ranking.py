@@ -15,15 +15,15 @@ def last_id(rows: DataFrame) -> Column:
     return overall(rows, "greatest(max(id), 0)")
 
 
-def assign_ids(rows: DataFrame, existing: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add an ``id`` that is above zero and all ids of ``existing`` and rises with a unique sort key.
+def assign_ids(rows: DataFrame, above: Column, order_by: Sequence[str]) -> DataFrame:
+    """Add an ``id`` that is greater than ``above`` and rises with a unique sort key.
 
     Each range of the key is numbered by its own task, which leaves gaps between ranges. A task that is
     run again gets the same range and gives out the same ids.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     numbered = ordered.withColumn("id", F.monotonically_increasing_id())
-    return numbered.withColumn("id", last_id(existing) + F.col("id") + 1)
+    return numbered.withColumn("id", above + F.col("id") + 1)
 
 
 def running_totals(

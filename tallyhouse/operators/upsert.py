@@ -4,14 +4,12 @@ Any number of files merge in one pass. Applying them in name order comes to the
 order's fixed columns from its first file and its correctable ones from its last.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate, with_sql
-from tallyhouse.operators.joins import possibly_among
+from tallyhouse.functions.sql import aggregate, literal, with_sql
 from tallyhouse.operators.ranking import assign_ids
 from tallyhouse.schema import CORRECTABLE_COLUMNS, FIXED_COLUMNS, STORED_TYPES
 
@@ -19,6 +17,10 @@ LINEAGE = ("first_file", "last_file")
 CORRECTED = (*CORRECTABLE_COLUMNS, "last_file")
 STORED_COLUMNS = (*STORED_TYPES, *LINEAGE)
 
+DIFFERS = " OR ".join(f"NOT {name} <=> stored.{name}" for name in CORRECTABLE_COLUMNS)
+IS_NEWER = "stored.last_file IS NULL OR last_file > stored.last_file"
+TOUCHES_STORED_ROW = "action IN ('update', 'replace', 'delete')"
+
 
 def collapse(staged: DataFrame) -> DataFrame:
     """One row per staged order, with the names of its first and last file."""
@@ -31,57 +33,82 @@ def collapse(staged: DataFrame) -> DataFrame:
     return ends.selectExpr("order_id", "first.*", "last.*")
 
 
-def plan_changes(stored: DataFrame, staged: DataFrame, by_file_name: bool = False) -> DataFrame:
-    """What the staged rows do to the table: one row per order that changes, with its ``action``.
+def with_confirmations(stored: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Stored rows whose ``last_file`` also counts the later files that sent the order unchanged."""
+    latest = aggregate(confirmations, ["order_id"], confirmed="max(last_file)")
+    return with_sql(
+        stored.join(latest, "order_id", "left"), last_file="greatest(last_file, confirmed)"
+    ).drop("confirmed")
 
-    The action is ``insert`` or ``update``, and ``stored_date`` tells where an updated order lies. With
-    ``by_file_name``, files take effect in name order even if they arrive in another: a correction older
-    than the stored one is ignored, and a file older than the one that inserted an order will
-    ``replace`` the order's fixed columns.
 
-    Only the key and a few narrow columns of the table are read, and orders that were certainly not
-    staged are dropped in the scan. So the shuffle follows the size of the load, not that of the table.
-    """
-    planned = _in_name_order(stored, staged) if by_file_name else _on_top(stored, staged)
-    return with_sql(planned, stored_date="stored.order_date").drop("stored").where("action IS NOT NULL")
+def plan_changes(stored: DataFrame, staged: DataFrame, by_file_name: bool = False) -> DataFrame:
+    """What the staged rows do to located stored rows: one row per order that they affect, with its ``action``.
 
+    The action is ``insert``, ``update``, or ``confirm`` for an unchanged order from a file later than its last.
+    ``stored_date`` and ``stored_file`` tell where a known order lies. With ``by_file_name``, files take effect
+    in name order even if they arrive in another: a correction older than the stored one is ignored, and a file
+    older than the one that inserted an order will ``replace`` the order's fixed columns.
 
-def _beside_stored(stored: DataFrame, staged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each staged order with some columns of its stored row as ``stored``, null for a new order."""
-    known = possibly_among(stored, staged, "order_id")
-    state = f"struct(order_date, {', '.join(columns)}) AS stored"
-    return collapse(staged).join(known.selectExpr("order_id", state), "order_id", "left")
+    Only the key and a few narrow columns of the stored rows are used.
+    """
+    identity = ("id", "created_at", "first_file") if by_file_name else ()
+    state = f"struct({', '.join(('order_date', 'stored_file', *identity, *CORRECTED))}) AS stored"
+    beside = collapse(staged).join(stored.selectExpr("order_id", state), "order_id", "left")
+    planned = _in_name_order(beside) if by_file_name else _on_top(beside)
+    located = with_sql(planned, stored_date="stored.order_date", stored_file="stored.stored_file")
+    return located.drop("stored").where("action IS NOT NULL")
 
 
-def _on_top(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    differs = " OR ".join(f"NOT {name} <=> stored.{name}" for name in CORRECTABLE_COLUMNS)
+def _on_top(beside: DataFrame) -> DataFrame:
     return with_sql(
-        _beside_stored(stored, staged, CORRECTABLE_COLUMNS),
-        action=f"CASE WHEN stored IS NULL THEN 'insert' WHEN {differs} THEN 'update' END",
+        beside,
+        action=f"CASE WHEN stored IS NULL THEN 'insert' WHEN {DIFFERS} THEN 'update' WHEN {IS_NEWER} THEN 'confirm' END",
         id="bigint(NULL)",
         created_at="timestamp(NULL)",
     )
 
 
-def _in_name_order(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    is_newer = "stored.last_file IS NULL OR last_file > stored.last_file"
+def _in_name_order(beside: DataFrame) -> DataFrame:
     return with_sql(
-        _beside_stored(stored, staged, ("id", "created_at", "first_file", *CORRECTED)),
+        beside,
         action=f"""CASE WHEN stored IS NULL THEN 'insert'
                         WHEN first_file < stored.first_file THEN 'replace'
-                        WHEN {is_newer} THEN 'update' END""",
+                        WHEN {IS_NEWER} THEN IF({DIFFERS}, 'update', 'confirm') END""",
         id="stored.id",
         created_at="stored.created_at",
-        **{name: f"IF({is_newer}, {name}, stored.{name})" for name in CORRECTED},
+        **{name: f"IF({IS_NEWER}, {name}, stored.{name})" for name in CORRECTED},
+    )
+
+
+def plan_withdrawal(stored: DataFrame, before: DataFrame, others: DataFrame, name: str) -> DataFrame:
+    """One row per located stored order of the withdrawn batch ``name``, with the values it would have without it.
+
+    ``before`` holds these orders as they were before any batch, and ``others`` their rows in all other batches.
+    The ``action`` is ``delete`` for an order that only the batch had, ``replace`` for one that bears its trace,
+    and else null. ``altered`` tells whether an order column changes.
+    """
+    old = before.selectExpr("order_id", f"struct(first_file, {', '.join((*FIXED_COLUMNS, *CORRECTED))}) AS old")
+    now = stored.selectExpr(
+        "order_id", "id", "created_at", "stored_file", f"struct({', '.join(STORED_COLUMNS)}) AS now"
+    )
+    wanted = with_sql(
+        now.join(old, "order_id", "left").join(collapse(others), "order_id", "left"),
+        gone="old IS NULL AND last_file IS NULL",
+        **{column: f"IF(old IS NULL, {column}, old.{column})" for column in ("first_file", *FIXED_COLUMNS)},
+        **{column: f"IF(last_file IS NULL, old.{column}, {column})" for column in CORRECTED},
     )
+    altered = " OR ".join(f"NOT {column} <=> now.{column}" for column in (*FIXED_COLUMNS, *CORRECTABLE_COLUMNS))
+    traced = f"{literal(name)} IN (now.first_file, now.last_file)"
+    action = f"CASE WHEN gone THEN 'delete' WHEN {altered} OR {traced} THEN 'replace' END"
+    return with_sql(wanted, altered=altered, action=action, stored_date="now.order_date").drop("old", "now", "gone")
 
 
 def apply_corrections(stored: DataFrame, changes: DataFrame, few: bool = False) -> DataFrame:
-    """Stored rows after the planned updates and replacements; ``stored`` must hold all that they touch.
+    """Stored rows after the planned updates, replacements and deletions; ``stored`` must hold all that they touch.
 
     ``few`` says that the corrections were measured to fit in a broadcast.
     """
-    fixes = changes.where("action != 'insert'").selectExpr("order_id", f"struct(action, {', '.join(CORRECTED)}) AS fix")
+    fixes = changes.where(TOUCHES_STORED_ROW).selectExpr("order_id", f"struct(action, {', '.join(CORRECTED)}) AS fix")
     kept = stored.join(F.broadcast(fixes) if few else fixes, "order_id", "left").where(
         "fix IS NULL OR fix.action = 'update'"
     )
@@ -91,7 +118,7 @@ def apply_corrections(stored: DataFrame, changes: DataFrame, few: bool = False)
     )
 
 
-def new_orders(stored: DataFrame, changes: DataFrame, load_time: datetime) -> DataFrame:
+def new_orders(changes: DataFrame, last_id: Column, load_time: datetime) -> DataFrame:
     """The planned inserts, created at ``load_time``, with new ids that rise from file to file."""
-    inserts = assign_ids(changes.where("action = 'insert'"), stored, ["first_file", "order_id"])
+    inserts = assign_ids(changes.where("action = 'insert'"), last_id, ["first_file", "order_id"])
     return inserts.withColumn("created_at", F.lit(load_time)).selectExpr(*STORED_COLUMNS)

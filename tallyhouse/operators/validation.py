@@ -6,6 +6,7 @@ projection without a shuffle.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,16 @@ from tallyhouse.schema import AMOUNT_COLUMNS, MAX_LENGTHS, ORDER_TYPES, RECORD_K
 
 @dataclass(frozen=True)
 class Rules:
-    """The columns that must be filled and the labels that are known. Case matters."""
+    """The columns that must be filled and the labels that are known. Case matters.
+
+    ``extra_date_formats``, such as ``d.M.yyyy``, are tried in turn on dates that are in no standard notation.
+    """
 
     required: Sequence[str] = REQUIRED_COLUMNS
     regions: Sequence[str] = ("East", "West", "Central", "South")
     categories: Sequence[str] = ("Technology", "Furniture", "Office Supplies")
     segments: Sequence[str] = ("Consumer", "Corporate", "Home Office")
+    extra_date_formats: Sequence[str] = ()
 
 
 STANDARD_RULES = Rules()
@@ -177,13 +182,15 @@ def screen(cleaned: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Decide which cleaned rows a load accepts, and put their values in the order table's types.
 
     ``error`` is null for accepted rows. A value that the table would refuse costs only its own row.
+    A rejected row keeps its uncleaned ``cells``, if it has them.
     """
     shape = [MALFORMED] if "malformed" in cleaned.columns else []
     judged = with_first_error(cleaned, [*shape, *value_checks(rules), *limit_checks()])
     costed = with_sql(judged, cost="coalesce(cost, 0D)")
     amounts = {name: cells.as_decimal(name, ORDER_TYPES[name]) for name in AMOUNT_COLUMNS}
     conformed = with_sql(costed, quantity="try_cast(quantity AS int)", **amounts)
-    return conformed.selectExpr(*RECORD_KEY, *ORDER_TYPES, "error")
+    evidence = [f"IF(error IS NULL, NULL, {name}) AS {name}" for name in ("absent_columns", "cells")]
+    return conformed.selectExpr(*RECORD_KEY, *ORDER_TYPES, "error", *(evidence if "cells" in cleaned.columns else ()))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -192,5 +199,19 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """The screened rows that do not load, each with its reason."""
-    return screened.where("error IS NOT NULL").selectExpr(*RECORD_KEY, "order_id", "error")
+    """The screened rows that do not load, each with its reason and any uncleaned cells."""
+    return screened.where("error IS NOT NULL").drop(*(name for name in ORDER_TYPES if name != "order_id"))
+
+
+def respell_labels(feed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Turn uncleaned cells that differ from a known label only in padding and ASCII case into that label."""
+    known = {"region": rules.regions, "category": rules.categories, "segment": rules.segments}
+
+    def folded(text: str) -> str:
+        return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+    def respelt(name: str) -> str:
+        branches = (f"WHEN {folded(literal(label))} THEN {literal(label)}" for label in known[name])
+        return f"CASE {folded(cells.stripped(name))} {' '.join(branches)} ELSE {name} END"
+
+    return with_sql(feed, **{name: respelt(name) for name in known})

@@ -3,7 +3,17 @@
 The tests compare the Spark jobs with these statements. Surrogate ids are left out; their values are free.
 """
 
-from tallyhouse.operators.duckdb_sql import ACCEPTED_ROWS, ALL_COLUMNS, LENGTHS, SCREENED_ROWS
+from tallyhouse.operators.duckdb_sql import (
+    ACCEPTED_ROWS,
+    ALL_COLUMNS,
+    CATEGORIES,
+    LENGTHS,
+    REGIONS,
+    SCREENED_ROWS,
+    SEGMENTS,
+    day,
+    strip,
+)
 from tallyhouse.reports import duckdb_sql as reports
 
 
@@ -69,9 +79,11 @@ FROM (VALUES ('East', 'America/New_York'), ('West', 'America/Los_Angeles'), ('Ce
 WHERE name NOT IN (SELECT region_name FROM sales_regions)"""
 
 REFRESHED_PRODUCTS = f"""
-SELECT product_name, category, sub_category, {reports.rounded("cost", "quantity::BIGINT", 2, 12)} AS base_cost,
-       product_name NOT IN (SELECT product_name FROM product_catalog) AS is_new
-FROM stored_orders QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY order_date DESC, order_id DESC) = 1
+SELECT product_name, latest.category, latest.sub_category,
+       coalesce(TRY_CAST(unit_cost AS DECIMAL(10,2)), base_cost, 0)::DECIMAL(10,2) AS base_cost, base_cost IS NULL AS is_new
+FROM (SELECT *, {reports.rounded("cost", "quantity::BIGINT", 2, 12)} AS unit_cost FROM stored_orders
+      QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY order_date DESC, order_id DESC) = 1) latest
+LEFT JOIN product_catalog USING (product_name)
 UNION ALL
 SELECT product_name, category, sub_category, base_cost, false FROM product_catalog ANTI JOIN stored_orders
     USING (product_name)"""
@@ -115,3 +127,58 @@ SELECT sheet, month, region, category, sub_category, revenue, profit, units, ord
     UNION ALL BY NAME SELECT 'region' AS sheet, * FROM ({reports.REGION_SHEET})
     UNION ALL BY NAME SELECT 'mix' AS sheet, * FROM ({reports.MIX_SHEET})
     UNION ALL BY NAME SELECT 'kpi' AS sheet, * FROM ({reports.KPI_SHEET}))"""
+
+WITHDRAWN_ORDERS = f"""
+WITH largest AS (SELECT source_file FROM staged_orders GROUP BY 1 ORDER BY count(DISTINCT order_id) DESC, 1 LIMIT 1),
+with_batch AS ({UPSERTED_ORDERS}),
+without_batch AS ({merged("(FROM staged_orders ANTI JOIN largest USING (source_file))")})
+SELECT order_id, without_batch.* EXCLUDE (order_id),
+       CASE WHEN without_batch.region IS NULL THEN 'deleted'
+            WHEN with_batch IS DISTINCT FROM without_batch THEN 'changed' ELSE 'unchanged' END AS action
+FROM with_batch LEFT JOIN without_batch USING (order_id)
+WHERE order_id IN (SELECT order_id FROM staged_orders JOIN largest USING (source_file))"""
+
+
+def _respelt(name: str, labels: str) -> str:
+    """A cell, or the label that it spells in another ASCII case."""
+    cell = strip(name)
+    found = f"list_filter([{labels[1:-1]}], lambda label: lower(label) = lower({cell}) AND strlen({cell}) = length({cell}))"
+    return f"coalesce({found}[1], {name}) AS {name}"
+
+
+def _redated(name: str) -> str:
+    """A cell, or the ISO day that it spells in one of the extra notations."""
+    cell = strip(name)
+    notations = {r"\d{4}/\d\d?/\d\d?": "%Y/%m/%d", r"\d{8}": "%Y%m%d", r"\d\d?/\d\d?/\d{4}": "%d/%m/%Y"}
+    extra = " ".join(
+        f"WHEN regexp_full_match({cell}, '{shape}') THEN try_strptime({cell}, '{form}')"
+        for shape, form in notations.items()
+    )
+    found = f"coalesce({day(cell)}, (CASE {extra} END)::DATE)"
+    return f"IF(year({found}) > 0, strftime({found}, '%Y-%m-%d'), {name}) AS {name}"
+
+
+def _over_mended(statement: str) -> str:
+    return statement.replace("order_feed", "mended")
+
+
+REPAIR_OUTCOMES = f"""
+WITH first_load AS MATERIALIZED ({ACCEPTED_ROWS}),
+loaded AS MATERIALIZED ({merged("first_load")}),
+mended AS MATERIALIZED (
+    SELECT * REPLACE ({_respelt("region", REGIONS)}, {_respelt("category", CATEGORIES)}, {_respelt("segment", SEGMENTS)},
+                      {_redated("order_date")}, {_redated("ship_date")})
+    FROM order_feed SEMI JOIN (FROM ({SCREENED_ROWS}) WHERE NOT accepted) USING (source_file, row_num)),
+applied AS MATERIALIZED (
+    FROM ({_over_mended(ACCEPTED_ROWS)}) r
+    WHERE NOT EXISTS (FROM first_load f WHERE f.order_id = r.order_id AND f.source_file > r.source_file)),
+outcomes AS (
+    SELECT source_file, row_num, order_id,
+           CASE WHEN NOT accepted THEN 'rejected'
+                WHEN NOT EXISTS (FROM applied a WHERE a.order_id = r.order_id AND a.source_file = r.source_file) THEN 'superseded'
+                WHEN order_id IN (SELECT order_id FROM loaded)
+                  OR EXISTS (FROM applied a WHERE a.order_id = r.order_id AND a.source_file < r.source_file) THEN 'updated'
+                ELSE 'inserted' END AS outcome
+    FROM ({_over_mended(SCREENED_ROWS)}) r)
+SELECT outcomes.*, order_date, ship_date, region, revenue
+FROM outcomes LEFT JOIN ({merged("applied", "loaded")}) USING (order_id)"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import aggregate, stack, with_sql
 from tallyhouse.operators import cleaning, validation
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import assign_ids, running_totals
+from tallyhouse.operators.ranking import assign_ids, last_id, running_totals
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
 from tallyhouse.plans.merge import plan_merge, write_changes
 from tallyhouse.plans.refresh import refresh_summaries
@@ -24,6 +24,7 @@ from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.session import run_together
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.datasets import small_table
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import AUDIT_LOG, REJECTED_ROWS, SALES
@@ -47,7 +48,7 @@ class LoadResult:
         return self.snapshot.read(AUDIT_LOG).where(F.col("run_at") == F.lit(self.run_at))
 
     def rejected_rows(self) -> DataFrame:
-        """The rows that this load rejected, each with its reason."""
+        """The rows that this load rejected, each with its reason and its cells as delivered."""
         return self.snapshot.read(REJECTED_ROWS).where(F.col("run_at") == F.lit(self.run_at))
 
     def report(self) -> dict[str, int]:
@@ -89,7 +90,8 @@ class Load:
         ``files`` names the files that have no records, with an ``error_msg`` for those that failed.
         """
         draft, run_at = self.store.begin(self.marks), F.lit(self.run_at)
-        screened = scratch.materialize(validation.screen(cleaning.clean(records), self.rules))
+        cleaned = cleaning.clean_keeping_cells(cleaning.keep_last(records), self.rules.extra_date_formats)
+        screened = scratch.materialize(validation.screen(cleaned, self.rules))
         staged = validation.accepted(screened)
         changes = plan_merge(scratch, draft, staged, self.by_file_name)
 
@@ -97,7 +99,8 @@ class Load:
             draft.append(REJECTED_ROWS, validation.rejected(screened).withColumn("run_at", run_at))
 
         def write_audit_rows() -> None:
-            outcomes = assign_ids(_outcomes(screened, changes, files), draft.base.read(AUDIT_LOG), ["source_file"])
+            above = last_id(draft.base.read(AUDIT_LOG))
+            outcomes = assign_ids(_outcomes(screened, changes, files), above, ["source_file"])
             draft.append(AUDIT_LOG, outcomes.withColumn("run_at", run_at))
 
         write_orders = partial(write_changes, draft, changes, self.run_at)
@@ -125,26 +128,46 @@ def load_feed(
     return LoadResult(load.run_at, refresh_summaries(store))
 
 
-def load_csv_folder(store: Store, folder: str, pending_only: bool = False, rules: Rules = STANDARD_RULES) -> LoadResult:
-    """Load every ``.csv`` file of a drop folder, or only those that the audit log does not show as loaded."""
-    load, names = Load(store, rules), csv_files.list_csv_files(store.spark, folder)
-    if pending_only:
-        names = names_not_in(names, _successes(store))
-    if names:
-        with Scratch(store.spark) as scratch:
-            load.commit_csv_files(scratch, folder, names)
-    else:
+def load_csv_folder(
+    store: Store, folder: str, pending_only: bool = False, commits: int = 1, rules: Rules = STANDARD_RULES
+) -> LoadResult:
+    """Load every ``.csv`` file of a drop folder, or only those that the audit log does not show as loaded.
+
+    With ``pending_only`` and several ``commits``, the same call resumes a load that was stopped.
+    """
+    names = csv_files.list_csv_files(store.spark, folder)
+    return load_csv_files(
+        store, folder, names_not_in(names, _successes(store)) if pending_only else names, commits, rules
+    )
+
+
+def load_csv_files(
+    store: Store, folder: str, names: Sequence[str], commits: int = 1, rules: Rules = STANDARD_RULES
+) -> LoadResult:
+    """Load the named files in name order, in so many consecutive groups, each committed and logged by itself.
+
+    A file that has vanished leaves no trace, and one that cannot be read is logged as an error.
+    """
+    load, names = Load(store, rules), sorted(names)
+    if not names:
         logger.warning("%s has no CSV files to load", folder)
+    for group in range(commits):
+        if own := names[len(names) * group // commits : len(names) * (group + 1) // commits]:
+            with Scratch(store.spark) as scratch:
+                load.commit_csv_files(scratch, folder, own)
     return LoadResult(load.run_at, refresh_summaries(store))
 
 
 def load_csv_file(store: Store, folder: str, stem: str, rules: Rules = STANDARD_RULES) -> LoadResult:
-    """Load the one file ``<stem>.csv``. If there is none, nothing is loaded and no audit row is written."""
+    """Load the one file ``<stem>.csv``. If there is none, nothing is loaded and no audit row is written.
+
+    The summaries are refreshed unless the file has no valid row.
+    """
     load, name = Load(store, rules), stem + csv_files.SUFFIX
-    if name in csv_files.list_csv_files(store.spark, folder):
+    if Folder(store.spark, folder).file_size(name) is not None:
         with Scratch(store.spark) as scratch:
             loaded = materialize(load.commit_csv_files(scratch, folder, [name]).select("order_id"))
-        snapshot = refresh_summaries(store)
+        snapshot = store.latest() if loaded.isEmpty() else refresh_summaries(store)
         orders = snapshot.read(SALES).join(loaded, "order_id", "left_semi")
     else:
         logger.warning("%s has no file %s", folder, name)

@@ -1,21 +1,28 @@
-"""Merging staged batches into the stored order table."""
+"""Merging staged batches into the stored order table, and taking a batch out again."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import year_month
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate
 from tallyhouse.operators import upsert
-from tallyhouse.operators.joins import broadcast_limit
-from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.store import Draft, Snapshot, Store
-from tallyhouse.sources.tables import SALES
+from tallyhouse.operators.joins import broadcast_limit, possibly_among
+from tallyhouse.operators.ranking import last_id
+from tallyhouse.plans.refresh import refresh_summaries
+from tallyhouse.schema import ORDER_COLUMNS
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.store import Draft, Snapshot, Store, last_id_mark
+from tallyhouse.sources.tables import CONFIRMATIONS, SALES
 
 # The size of one correction in a join, apart from its order id and file name.
 CORRECTION_BYTES = 128
 
+# Below this mean size, opening files costs more than reading them, so a rewrite merges them.
+MIN_FILE_BYTES = 4 * 1024 * 1024
+
 
 def merge_staged(store: Store, staged: DataFrame, load_time: datetime | None = None) -> Snapshot:
     """Apply staged batches in name order, all in one commit. Applying them again changes nothing."""
@@ -25,36 +32,100 @@ def merge_staged(store: Store, staged: DataFrame, load_time: datetime | None = N
     return draft.commit()
 
 
-def plan_merge(scratch: Scratch, draft: Draft, staged: DataFrame, by_file_name: bool = False) -> DataFrame:
-    """The changes that staged rows make to the order table, computed once for all their uses.
+def stored_among(state: Snapshot, keys: DataFrame) -> DataFrame:
+    """The located stored orders that ``keys`` names, and a few others, with their true ``last_file``.
 
-    Order ids tend to rise with time, so their range lets Parquet skip the old months for a recent load.
+    Order ids tend to rise with time, so their range lets Parquet skip the old months for a recent load, and
+    a Bloom filter drops most other orders in the scan. So a shuffle follows the keys, not the table.
     """
-    first, last = staged.selectExpr("min(order_id)", "max(order_id)").first()
-    stored = draft.base.scan(SALES).where(F.col("order_id").between(first, last))
-    return scratch.materialize(upsert.plan_changes(stored, staged, by_file_name))
+    first, last, count = keys.selectExpr("min(order_id)", "max(order_id)", "count(*)").first()
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return possibly_among(rows.where(F.col("order_id").between(first, last)), keys, "order_id", count)
+
+    stored = narrowed(state.scan(SALES, located=True))
+    return upsert.with_confirmations(
+        stored, narrowed(state.read(CONFIRMATIONS))
+    ) if state.folders_of(CONFIRMATIONS) else stored
+
+
+def plan_merge(scratch: Scratch, draft: Draft, staged: DataFrame, by_file_name: bool = False) -> DataFrame:
+    """The changes that staged rows make to the order table, computed once for all their uses."""
+    return scratch.materialize(upsert.plan_changes(stored_among(draft.base, staged), staged, by_file_name))
 
 
 def write_changes(draft: Draft, changes: DataFrame, load_time: datetime) -> None:
-    """Write planned changes to the order table.
+    """Write planned changes: new orders are appended, and only files in which an order changes are rewritten."""
+    kinds = changes.selectExpr(
+        f"IF({upsert.TOUCHES_STORED_ROW}, 'rewrite', action) AS kind",
+        f"IF({upsert.TOUCHES_STORED_ROW}, stored_file, NULL) AS file",
+        f"{CORRECTION_BYTES} + octet_length(order_id) + coalesce(octet_length(last_file), 0) AS size",
+    )
+    work = aggregate(kinds, ["kind", "file"], size="sum(size)").collect()
+    rewrites, found = [row for row in work if row.kind == "rewrite"], {row.kind for row in work}
+    jobs = []
+    if found & {"insert", "rewrite"}:
+        jobs.append(partial(_write_orders, draft, changes, rewrites, load_time if "insert" in found else None))
+    if "confirm" in found:
+        confirmed = changes.where("action = 'confirm'").selectExpr("order_id", "stored_date AS order_date", "last_file")
+        jobs.append(partial(draft.append, CONFIRMATIONS, confirmed))
+    if jobs:
+        run_together(changes.sparkSession, *jobs)
+
+
+def withdraw_batch(store: Store, staged: DataFrame, name: str, before: Snapshot) -> DataFrame:
+    """Undo the batch ``name`` in one commit, as if it had never come, and refresh the summaries.
+
+    ``staged`` must hold every batch that was merged since the state ``before``, which must still be readable.
+    Later corrections stay, and orders that remain keep their id and creation time. Withdrawing again changes
+    nothing. Returns each of the batch's orders as now stored, ``deleted``, ``changed`` or ``unchanged``.
+    """
+    draft, is_withdrawn = store.begin(), F.col("source_file") == name
+    with Scratch(store.spark) as scratch:
+        keys = materialize(staged.where(is_withdrawn).select("order_id").distinct())
+        now, then, others = (
+            rows.join(keys, "order_id", "left_semi")
+            for rows in (stored_among(draft.base, keys), stored_among(before, keys), staged.where(~is_withdrawn))
+        )
+        planned = materialize(upsert.plan_withdrawal(now, then, others, name))
+        write_changes(draft, planned.where("action IS NOT NULL"), datetime.now(UTC))
+        _forget_confirmations(draft, name)
+    draft.commit()
+    stored = stored_among(refresh_summaries(store), keys).select(*ORDER_COLUMNS)
+    outcomes = keys.join(planned.select("order_id", "altered"), "order_id", "left").join(stored, "order_id", "left")
+    action = "CASE WHEN order_date IS NULL THEN 'deleted' WHEN altered THEN 'changed' ELSE 'unchanged' END"
+    return outcomes.selectExpr(*ORDER_COLUMNS, f"{action} AS action")
+
+
+def _write_orders(draft: Draft, changes: DataFrame, rewrites: list, insert_time: datetime | None) -> None:
+    """Rewritten rows are not shuffled, unless the corrections are too many to broadcast or the files are small.
 
-    New orders are appended, and only months in which a stored order really changes are rewritten. Their
-    rows are not shuffled, unless the corrections are too many to broadcast or the files need merging.
     Adopted data has no month folders, so its first correction moves all of it into the store.
     """
-    base = draft.base
-    size = f"sum({CORRECTION_BYTES} + octet_length(order_id) + octet_length(last_file))"
-    sizes = dict(aggregate(with_sql(changes, month=year_month("stored_date")), ["month"], size=size).collect())
-    has_inserts = sizes.pop(None, None) is not None
-    if not sizes:
-        if has_inserts:
-            draft.append(SALES, upsert.new_orders(base.scan(SALES), changes, load_time))
-        return
-    rewritten = base.folders_of(SALES, {*sizes, None})
-    few = sum(sizes.values()) <= broadcast_limit(base.store.spark)
-    corrected = upsert.apply_corrections(base.scan(SALES, rewritten), changes, few)
-    inserted = upsert.new_orders(base.scan(SALES), changes, load_time) if has_inserts else corrected.limit(0)
-    if few and base.is_well_sized(SALES, rewritten):
-        draft.append(SALES, inserted, replacing=rewritten, unmoved=corrected)
+    base, mark = draft.base, last_id_mark(SALES)
+    files = [row.file.path for row in rewrites if row.file.path]
+    paths = files + (base.folders_of(SALES, {None}) if len(files) < len(rewrites) else [])
+    few = sum(row.size for row in rewrites) <= broadcast_limit(base.store.spark)
+    corrected = upsert.apply_corrections(base.scan(SALES, paths), changes, few)
+    inserted = corrected.limit(0)
+    if insert_time:
+        above = F.lit(base.marks[mark]) if mark in base.marks else last_id(base.scan(SALES))
+        inserted = upsert.new_orders(changes, above, insert_time)
+    if not rewrites:
+        draft.append(SALES, inserted)
+    elif few and paths == files and sum(row.file.bytes for row in rewrites) >= MIN_FILE_BYTES * len(files):
+        draft.append(SALES, inserted, replacing=paths, unmoved=corrected)
     else:
-        draft.append(SALES, inserted.unionByName(corrected), replacing=rewritten)
+        draft.append(SALES, inserted.unionByName(corrected), replacing=paths)
+    if insert_time:
+        (draft.marks[mark],) = base.scan(SALES, draft.written(SALES)).selectExpr("max(id)").first()
+    elif mark in base.marks:
+        draft.marks[mark] = base.marks[mark]
+
+
+def _forget_confirmations(draft: Draft, name: str) -> None:
+    mentions = draft.base.scan(CONFIRMATIONS, located=True).where(F.col("last_file") == name)
+    if files := [row.path for row in mentions.select("stored_file.path").distinct().collect()]:
+        draft.append(
+            CONFIRMATIONS, draft.base.scan(CONFIRMATIONS, files).where(F.col("last_file") != name), replacing=files
+        )

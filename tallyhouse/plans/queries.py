@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate, literal, stack
 from tallyhouse.operators.ranking import last_id
-from tallyhouse.plans import layout, load, publish, refresh, setup
+from tallyhouse.operators.validation import Rules
+from tallyhouse.plans import layout, load, merge, publish, refresh, repair, setup
 from tallyhouse.plans.layout import Slice
 from tallyhouse.plans.merge import merge_staged
 from tallyhouse.schema import ORDER_COLUMNS
@@ -44,7 +45,14 @@ def load_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed onto the order table and return the stored report of the rows that it turned down."""
     run = load.load_feed(new_store(spark, data_dir, SALES), read_feed(spark, data_dir))
-    return run.rejected_rows().drop("run_at")
+    return run.rejected_rows().select("source_file", "row_num", "order_id", "error")
+
+
+def repair_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, repair the stored rejected records with three more date notations, and tell what became of each."""
+    store = new_store(spark, data_dir, SALES)
+    load.load_feed(store, read_feed(spark, data_dir))
+    return repair.repair_rejected(store, Rules(extra_date_formats=("yyyy/M/d", "yyyyMMdd", "d/M/yyyy")))
 
 
 def load_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +77,16 @@ def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     ).read(SALES).selectExpr(*ORDER_COLUMNS)
 
 
+def withdraw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged batches, withdraw the one with most orders, and return those orders as now stored."""
+    store, staged = new_store(spark, data_dir, SALES), read_staged(spark, data_dir)
+    before = store.latest()
+    merge_staged(store, staged)
+    sizes = aggregate(staged, ["source_file"], orders="count(DISTINCT order_id)")
+    largest = sizes.orderBy(F.desc("orders"), "source_file").first()
+    return merge.withdraw_batch(store, staged, largest.source_file if largest else "", before)
+
+
 def row_metadata(
     spark: SparkSession, data_dir: str, load_time: datetime = datetime(2025, 8, 1, tzinfo=UTC)
 ) -> DataFrame:

@@ -21,7 +21,7 @@ def refresh_summaries(store: Store) -> Snapshot:
     draft = store.begin()
     now = draft.base
     then = store.at(now.marks.get(SUMMARIZED_VERSION, 0))
-    old, new = set(then.folders_of(SALES)), set(now.folders_of(SALES))
+    old, new = set(then.paths_beside(SALES, now.folders_of(SALES))), set(now.folders_of(SALES))
     if SUMMARIZED_VERSION in now.marks and old == new:
         return now
     if old & new and not any(map(is_adopted, old | new)):
@@ -37,7 +37,7 @@ def refresh_summaries(store: Store) -> Snapshot:
 
 
 def _adjusted(now: Snapshot, removed: list[str], added: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Both summaries after some folders of the order table were replaced by others.
+    """Both summaries after some folders or files of the order table were replaced by others.
 
     Distinct customers cannot be added up, so changed months are counted again. Product sums can.
     """

@@ -72,6 +72,11 @@ FEED_TYPES = {
 }
 STAGED_TYPES = {"source_file": "string", "staged_at": "timestamp", **ORDER_TYPES}
 STORED_TYPES = {"id": "bigint", **ORDER_TYPES, "created_at": "timestamp"}
+RESTORED_TYPES = {"row_no": "bigint", **STORED_TYPES}
+PHONE_ORDER_TYPES = {
+    name: STORED_TYPES[name]
+    for name in ("id", "order_id", "order_date", "category", "product_name", "quantity", "revenue", "profit")
+}
 PRODUCT_TYPES = {
     "id": "bigint",
     "product_name": "string",

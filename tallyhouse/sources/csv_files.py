@@ -3,15 +3,22 @@
 Spark's CSV reader does not fit: it matches files by column position, tells no record its position,
 and reads a file with line feeds inside quotes in a single task. So files are read as lines, in blocks,
 however large they are. A block cannot know whether it starts inside a quoted field, so its records are
-counted for both cases; a pass over one summary row per block then settles which case holds.
+counted for both cases in the task that reads it; a pass over one summary row per block then settles which
+case holds. Only records of several lines are ever shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import aggregate, literal, matches, with_sql
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.sources.datasets import small_table
 from tallyhouse.sources.filesystem import Folder, exact_path, listing_in_place
@@ -25,8 +32,8 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 UNFINISHED_RECORD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
 
-# A record is put together in one task. One that swallows whole blocks of this size comes from a stray quote.
-MAX_QUOTED_BYTES = 64 * 1024 * 1024
+# The error classes with which Spark blames a file rather than the job.
+FILE_ERRORS = ("[FAILED_READ_FILE", "[PATH_NOT_FOUND]")
 
 # Splitting lines into fields is the costly step; small row groups let several tasks share a block's lines.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024 * 1024)}
@@ -46,27 +53,35 @@ class Delivery(NamedTuple):
     records: DataFrame
 
 
-def list_csv_files(spark: SparkSession, folder: str, hidden_only: bool = False) -> list[str]:
-    """The names in a folder that end in ``.csv``, in name order; or those of them that Spark's sources pass over."""
-    return Folder(spark, folder).files(f"[_.]*{SUFFIX}" if hidden_only else f"*{SUFFIX}")
+def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder that end in ``.csv``, in name order."""
+    return Folder(spark, folder).files(f"*{SUFFIX}")
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's file sources take a name for metadata and pass over it."""
+    return name.startswith(("_", "."))
 
 
 def read_csv_files(scratch: Scratch, folder: str, names: Iterable[str]) -> Delivery:
-    """Read the named files of a folder. The result stays readable as long as ``scratch`` does."""
-    names = sorted(names)
-    lines = scratch.materialize(_count_records(_read_lines(scratch, folder, names)), SMALL_ROW_GROUPS)
+    """Read the named files of a folder. The result stays readable as long as ``scratch`` does.
+
+    A file that is gone is left out. One that cannot be read to its end has an error and no records.
+    """
+    lines, errors = _store_lines(scratch, Folder(scratch.spark, folder), sorted(names))
     blocks = scratch.materialize(_settle_blocks(lines))
     listed = small_table(
         scratch.spark,
-        {"source_file": "string", "load_order": "bigint"},
-        [(name, position) for position, name in enumerate(names, start=1)],
+        {"source_file": "string", "load_order": "bigint", "read_error": "string"},
+        [(name, position, error) for position, (name, error) in enumerate(errors.items(), start=1)],
     )
     headers = blocks.where("block = 0").drop("block", "begins_quoted", "records_before", "field_indexes")
     files = with_sql(
         listed.join(headers, "source_file", "left"),
-        error_msg="coalesce(error_msg, IF(header_width IS NULL, 'the file has no header line', NULL))",
+        error_msg="coalesce(read_error, error_msg, IF(header_width IS NULL, 'the file has no header line', NULL))",
     )
-    return Delivery(files, _pick_columns(_assemble_records(lines, blocks.where("error_msg IS NULL"))))
+    records = _pick_columns(_assemble_records(lines, blocks.where("error_msg IS NULL")))
+    return Delivery(files.drop("read_error"), records)
 
 
 def read_csv_folder(scratch: Scratch, folder: str) -> Delivery:
@@ -93,19 +108,47 @@ def describe_files(delivery: Delivery) -> DataFrame:
     )
 
 
-def _read_lines(scratch: Scratch, folder: str, names: list[str]) -> DataFrame:
-    """The files' lines, each with the block that it was read in and a position that rises within it.
+def _store_lines(scratch: Scratch, source: Folder, names: list[str]) -> tuple[DataFrame, dict[str, str | None]]:
+    """The counted lines of the files that can be read whole, and for each file that exists why it cannot.
 
-    Spark takes a name that begins with a dot or an underscore for metadata, and cannot open a local file
-    with a colon in its name. Such a file is read from a copy.
+    When Spark blames a file, that one is set aside and the read starts again, so no file is ever half read.
+    """
+    errors: dict[str, str | None] = dict.fromkeys(names)
+    copies = _copy_unusable(scratch, source, errors)
+    while True:
+        direct = [name for name, error in errors.items() if not error and name not in copies.values()]
+        paths = [f"{source.path}/{name}" for name in direct] + [f"{scratch.folder.path}/{copy}" for copy in copies]
+        try:
+            lines = scratch.materialize(_count_records(_read_lines(scratch.spark, paths, copies)), SMALL_ROW_GROUPS)
+            break
+        except (PySparkException, Py4JJavaError) as failure:
+            report = next((line for line in str(failure).splitlines() if any(kind in line for kind in FILE_ERRORS)), "")
+            present = set(source.names(f"*{SUFFIX}"))
+            blamed = [name for name in direct if name not in present or f"/{name}. " in unquote(report) + " "]
+            if not report or not blamed:
+                raise
+            errors.update(dict.fromkeys(blamed, "the file cannot be read to its end"))
+    return lines, {name: error for name, error in errors.items() if not error or source.has(name)}
+
+
+def _copy_unusable(scratch: Scratch, source: Folder, errors: dict[str, str | None]) -> dict[str, str]:
+    """Copy hidden files, and local ones with a colon in their name, which Spark cannot open where they are.
+
+    Returns the original name of each copy, and notes in ``errors`` the files that could not be copied.
     """
-    spark, source = scratch.spark, Folder(scratch.spark, folder)
-    unusable = {name for name in names if name.startswith(("_", ".")) or (source.is_local and ":" in name)}
-    paths = [f"{source.path}/{name}" for name in names if name not in unusable]
-    copies = {f"copy-{index}": name for index, name in enumerate(unusable)}
-    for copy, name in copies.items():
-        source.copy_to(name, scratch.folder, copy)
-        paths.append(f"{scratch.folder.path}/{copy}")
+    copies = {}
+    for index, name in enumerate(errors):
+        if is_hidden(name) or (source.is_local and ":" in name):
+            try:
+                source.copy_to(name, scratch.folder, f"copy-{index}")
+                copies[f"copy-{index}"] = name
+            except Py4JJavaError as failure:
+                errors[name] = f"the file cannot be copied for reading: {failure.java_exception.getMessage()}"
+    return copies
+
+
+def _read_lines(spark: SparkSession, paths: list[str], copies: dict[str, str]) -> DataFrame:
+    """The files' lines, each with the block that it was read in and a position that rises within it."""
     with listing_in_place(spark):
         text = spark.read.text([exact_path(path) for path in paths])
     lines = text.selectExpr(
@@ -123,7 +166,7 @@ def _ends_quoted(text: str) -> str:
 
 
 def _follow_quotes(pieces: DataFrame, sequence: str) -> DataFrame:
-    """Work out whether each of a sequence of lines or blocks begins inside a quoted field.
+    """Work out whether each of a sequence of blocks begins inside a quoted field.
 
     ``exit_0`` and ``exit_1`` say whether a piece ends inside quotes if it begins outside or inside.
     Adds ``quoted_0`` and ``quoted_1``: whether it begins inside if the whole sequence begins outside or
@@ -141,23 +184,44 @@ def _follow_quotes(pieces: DataFrame, sequence: str) -> DataFrame:
 
 
 def _count_records(lines: DataFrame) -> DataFrame:
-    """Number the records within each block, for a block that begins outside and inside quotes."""
-    sequence = "PARTITION BY source_file, block ORDER BY position"
+    """Number the records within each block, for a block that begins outside and inside quotes.
+
+    A block's lines pass through their scan task together and in order, so this needs no shuffle. It follows
+    the quotes as ``_follow_quotes`` does, and carries state and count from one batch of lines to the next.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, inside, counted = None, [], []
+        for batch in batches:
+            keys = batch["block_key"].to_numpy()
+            bounds = [0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+            for start, stop in zip(bounds, bounds[1:]):
+                if keys[start] != current:
+                    current, inside, counted = keys[start], [False, True], [0, 0]
+                part = batch.slice(start, stop - start)
+                exit_0, exit_1, blank = (np.asarray(part[name]) for name in ("exit_0", "exit_1", "blank"))
+                flipped = np.logical_xor.accumulate(exit_0 & ~exit_1)
+                forced_at = np.maximum.accumulate(np.where(exit_0 == exit_1, np.arange(len(part)), -1))
+                for case in (0, 1):
+                    ends_inside = np.where(forced_at >= 0, (exit_0 ^ flipped)[forced_at], inside[case]) ^ flipped
+                    quoted = np.concatenate(([inside[case]], ends_inside[:-1]))
+                    records = counted[case] + np.cumsum(~quoted & ~blank)
+                    inside[case], counted[case] = ends_inside[-1], records[-1]
+                    part = part.append_column(f"quoted_{case}", pa.array(quoted))
+                    part = part.append_column(f"record_{case}", pa.array(records))
+                yield part
+
     quote = literal('"')
     marked = with_sql(
         lines,
+        block_key="xxhash64(source_file, block)",
         exit_0=f"contains(line, {quote}) AND {_ends_quoted('line')}",
         exit_1=f"NOT contains(line, {quote}) OR {_ends_quoted(f'concat({quote}, line)')}",
         blank="line < '!' AND btrim(line, ' \t') = ''",
         legible="is_valid_utf8(line)",
-        size="octet_length(line) + 1",
-    )
-    so_far = f"OVER ({sequence} ROWS UNBOUNDED PRECEDING)"
-    counted = with_sql(
-        _follow_quotes(marked, sequence),
-        record_0=f"count_if(NOT quoted_0 AND NOT blank) {so_far}",
-        record_1=f"count_if(NOT quoted_1 AND NOT blank) {so_far}",
     )
+    added = "quoted_0 boolean, record_0 bigint, quoted_1 boolean, record_1 bigint"
+    counted = marked.mapInArrow(count, f"{marked.schema.toDDL().replace(' NOT NULL', '')}, {added}").drop("block_key")
     return with_sql(counted, opening_line="IF(record_0 = 1 AND (quoted_0 OR NOT blank), line, NULL)")
 
 
@@ -171,7 +235,6 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         records_0="max(record_0)",
         records_1="max(record_1)",
         legible="bool_and(legible)",
-        size="sum(size)",
         opening="sort_array(collect_list(IF(opening_line IS NULL, NULL, struct(position, opening_line))))",
     )
     sequence = "PARTITION BY source_file ORDER BY block"
@@ -184,7 +247,6 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         f"sum({records}) OVER ({sequence}) - {records} AS records_before",
         f"first(nullif(array_join(opening.opening_line, '\n'), ''), true) {whole_file} AS header",
         f"last(IF(quoted_0, exit_1, exit_0)) {whole_file} AS unclosed",
-        f"sum(IF(quoted_0 AND records_1 = 0, size, 0)) {whole_file} AS swallowed",
         f"bool_and(legible) {whole_file} AS legible",
     )
     header = f"regexp_replace(header, '^{BYTE_ORDER_MARK}', '')"
@@ -200,7 +262,6 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         f"array_size(names) - array_size(array_intersect({ORDER_COLUMN_ARRAY}, names)) AS extra_columns",
         f"""CASE WHEN NOT legible THEN 'the file is not valid UTF-8'
                  WHEN unclosed OR {_ends_quoted('header')} THEN 'a quoted field is never closed'
-                 WHEN swallowed > {MAX_QUOTED_BYTES} THEN 'a quoted field runs on through whole blocks'
             END AS error_msg""",
     )
 
@@ -209,7 +270,11 @@ def _assemble_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The text of every record after the header. Only records of several lines are shuffled."""
     layout = ("header_width", "field_indexes", "absent_columns")
     placed = with_sql(
-        lines.join(blocks, ["source_file", "block"]),
+        lookup(
+            lines,
+            blocks.select("source_file", "block", "begins_quoted", "records_before", *layout),
+            ["source_file", "block"],
+        ),
         row_num="records_before + IF(begins_quoted, record_1, record_0)",
         is_piece="IF(begins_quoted, quoted_1, quoted_0) OR exit_0",
     )

@@ -11,6 +11,8 @@ DATASET_TYPES = {
     "order_feed": schema.FEED_TYPES,
     "staged_orders": schema.STAGED_TYPES,
     "stored_orders": schema.STORED_TYPES,
+    "restored_orders": schema.RESTORED_TYPES,
+    "phone_orders": schema.PHONE_ORDER_TYPES,
     "product_catalog": schema.PRODUCT_TYPES,
     "sales_regions": schema.REGION_TYPES,
     "etl_runs": schema.AUDIT_TYPES,

@@ -20,6 +20,7 @@ class Folder:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._path_of = self._hadoop.Path
+        self._jvm = spark.sparkContext._jvm
         given = self._path_of(str(path))
         self._fs = given.getFileSystem(self._conf)
         self._root = self._fs.makeQualified(given)
@@ -36,21 +37,38 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
+    def file_size(self, name: str) -> int | None:
+        """The bytes of a file directly inside; none if there is no such file."""
+        path = self._child(name)
+        return self._fs.getFileStatus(path).getLen() if "/" not in name and self._fs.isFile(path) else None
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths below the folder that match a pattern such as ``*/part-*``, in order."""
-        statuses = self._fs.globStatus(self._path_of(f"{exact_path(self.path)}/{pattern}")) or []
+        statuses = self._fs.globStatus(self._path_of(f"{exact_path(self.path)}/{pattern}"))
         depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in statuses)
+        return sorted("/".join(path.split("/")[-depth:]) for path in self._paths(statuses))
 
-    def files(self, pattern: str = "*") -> list[str]:
-        """The names of the files directly inside that match a glob pattern, in code point order."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the files and folders directly inside that match a glob pattern, in code point order."""
         statuses = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
-        return sorted(status.getPath().getName() for status in statuses if status.isFile())
+        return sorted(path.rpartition("/")[2] for path in self._paths(statuses))
 
-    def usage(self, name: str) -> tuple[int, int]:
-        """The bytes and the number of files below one of the folder's entries."""
-        summary = self._fs.getContentSummary(self._child(name))
-        return summary.getLength(), summary.getFileCount()
+    def files(self, pattern: str = "*") -> list[str]:
+        """Those of ``names`` that are files."""
+        statuses = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
+        names = (path.rpartition("/")[2] for path in self._paths(statuses))
+        return sorted(name for name, status in zip(names, statuses) if status.isFile())
+
+    def _paths(self, statuses) -> list[str]:
+        """The paths of file statuses, fetched from the JVM in one call rather than in several for each."""
+        if statuses is None:
+            return []
+        joined = self._jvm.scala.Predef.genericWrapArray(self._hadoop.FileUtil.stat2Paths(statuses)).mkString("\0")
+        return joined.split("\0") if joined else []
+
+    def bytes_below(self, name: str) -> int:
+        """The bytes of all files below one of the folder's entries."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

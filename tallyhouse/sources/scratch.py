@@ -3,31 +3,36 @@
 A written table cuts the lineage, outlives any executor and tells the planner its real size.
 """
 
-import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.datasets import write_dataset
 from tallyhouse.sources.filesystem import OwnFolder
 
+RESULTS_SETTING = "spark.tallyhouse.resultsFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may do without it."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without it, and then uses its own folder, which Spark removes when it stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder, or in that of an open ``owned_results`` block."""
+    return f"{spark.conf.get(RESULTS_SETTING, None) or shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +40,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_dataset(rows, fresh_path(rows.sparkSession, "table"))
 
 
+@contextmanager
+def owned_results(spark: SparkSession) -> Iterator[None]:
+    """Own the tables behind the DataFrames that jobs of this session return in the block; they go at its end."""
+    outer, folder = spark.conf.get(RESULTS_SETTING, ""), OwnFolder(spark, shared_folder(spark), "results")
+    spark.conf.set(RESULTS_SETTING, folder.path)
+    try:
+        yield
+    finally:
+        spark.conf.set(RESULTS_SETTING, outer)
+        folder.remove()
+
+
 class Scratch:
     """The intermediate tables of one job; used in a ``with`` block, they are removed at its end."""
 

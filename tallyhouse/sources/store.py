@@ -1,17 +1,17 @@
 """A folder of Parquet tables that change together or not at all.
 
 Spark writes every change to new folders. A small commit file then lists the folders that make up each
-table; until it appears, readers see the state before, and nothing they read is ever overwritten::
+table, or the remaining files of a folder in which some were replaced. Until it appears, readers see the
+state before, and nothing they read is ever overwritten::
 
     <root>/commits/0000000007.json
-    <root>/sales/draft=<id>/year_month=202403/part-*.parquet
+    <root>/sales/draft=<generation>-<id>/year_month=202403/part-*.parquet
 
 One job writes at a time. A second one that started from the same state fails when it commits.
 """
 
 import json
 from bisect import bisect
-from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -28,11 +28,13 @@ from tallyhouse.sources.tables import Table
 DRAFT = "draft"
 MONTH = "year_month"
 
-# A month that appends have spread over this many folders is rewritten into one by the next append.
-MAX_FOLDERS_PER_MONTH = 16
+# Where a scanned row lies, if asked for: its file as a commit would list it, and that file's size.
+STORED_FILE = "stored_file"
 
-# Below this mean size, opening files costs more than reading them.
-MIN_FILE_BYTES = 4 * 1024 * 1024
+# So many small folders of one month and generation are folded into one of the next generation. A row is
+# thus rewritten a logarithmic number of times, and never again once its folder is large.
+FOLDERS_PER_FOLD = 16
+LARGE_FOLDER_BYTES = 64 * 1024 * 1024
 
 
 class ConcurrentCommit(RuntimeError):
@@ -40,9 +42,9 @@ class ConcurrentCommit(RuntimeError):
 
 
 def month_of(folder: str) -> int | None:
-    """The month whose rows a table folder holds; none if it is not split by month."""
+    """The month whose rows a table's folder or file holds; none if the table is not split by month."""
     _, marker, month = folder.rpartition(f"/{MONTH}=")
-    return int(month) if marker and not is_adopted(folder) else None
+    return int(month.partition("/")[0]) if marker and not is_adopted(folder) else None
 
 
 def is_adopted(folder: str) -> bool:
@@ -50,6 +52,16 @@ def is_adopted(folder: str) -> bool:
     return not folder.startswith(f"{DRAFT}=")
 
 
+def _folder_of(path: str) -> str:
+    """The month folder that a listed path is or lies in."""
+    return path if is_adopted(path) else "/".join(path.split("/")[:2])
+
+
+def last_id_mark(table: Table) -> str:
+    """The mark that holds a table's greatest id so far. Any write drops it, unless its job sets it again."""
+    return f"last_id:{table.name}"
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
@@ -91,7 +103,7 @@ class Store:
         return draft
 
     def unused_folders(self, oldest_needed: int) -> list[str]:
-        """The folders that no version from ``oldest_needed`` on refers to, such as those of a crashed job.
+        """The folders and files that no version from ``oldest_needed`` on refers to, such as a crashed job's.
 
         The library deletes none of them. An operator may, while no job is writing.
         """
@@ -100,7 +112,9 @@ class Store:
         root = Folder(self.spark, self.root)
         months = set(root.glob(f"*/{DRAFT}=*/{MONTH}=*"))
         unsplit = set(root.glob(f"*/{DRAFT}=*")) - {path.rpartition("/")[0] for path in months}
-        return sorted(f"{self.root}/{path}" for path in (months | unsplit) - used)
+        split = {path.rpartition("/")[0] for path in used if path.count("/") == 3} & months - used
+        files = {file for folder in split for file in root.glob(f"{folder}/part-*")}
+        return sorted(f"{self.root}/{path}" for path in (months - split | unsplit | files) - used)
 
     def publish(self, snapshot: "Snapshot") -> None:
         """Make a drafted state the current one."""
@@ -128,30 +142,44 @@ class Snapshot:
         """The table's folders, or those of some months; month ``None`` stands for adopted data."""
         return [path for path in self.folders.get(table.name, []) if months is None or month_of(path) in months]
 
-    def is_well_sized(self, table: Table, folders: Collection[str]) -> bool:
-        """Whether some folders are split by month already, into files that are not too small."""
-        if any(map(is_adopted, folders)):
-            return False
-        usages = list(map(Folder(self.store.spark, f"{self.store.root}/{table.name}").usage, folders))
-        return sum(size for size, _ in usages) >= MIN_FILE_BYTES * sum(files for _, files in usages)
+    def paths_beside(self, table: Table, others: Collection[str]) -> list[str]:
+        """The table's paths, with a folder spelt out as its files wherever ``others`` names a file in it."""
+        split = {_folder_of(path) for path in others if path != _folder_of(path)}
+        folder = Folder(self.store.spark, f"{self.store.root}/{table.name}")
+        listed = (folder.glob(f"{path}/part-*") if path in split else [path] for path in self.folders_of(table))
+        return [path for paths in listed for path in paths]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist."""
         return self.scan(table).selectExpr(*table.types)
 
-    def scan(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all or the given folders, with the bookkeeping columns and ``year_month``."""
+    def scan(self, table: Table, folders: Iterable[str] | None = None, located: bool = False) -> DataFrame:
+        """The rows of all or the given folders and files, with the bookkeeping columns and ``year_month``.
+
+        ``located`` adds ``stored_file``, a struct of ``path`` and ``bytes``; adopted rows have an empty path.
+        """
         spark, base = self.store.spark, f"{self.store.root}/{table.name}"
         folders = self.folders_of(table) if folders is None else list(folders)
         own = [exact_path(f"{base}/{path}") for path in folders if not is_adopted(path)]
         adopted = [exact_path(path) for path in folders if is_adopted(path)]
         types = {**table.stored_types, MONTH: "int"} if table.month_of else table.stored_types
+
+        def placed(rows: DataFrame, path: str, size: str) -> DataFrame:
+            return rows.selectExpr(
+                "*", f"struct({path} AS path, {size} AS bytes) AS {STORED_FILE}"
+            ) if located else rows
+
         parts = []
         if own:
             with listing_in_place(spark):
-                parts.append(spark.read.schema(ddl(types)).option("basePath", base).parquet(*own).drop(DRAFT))
+                rows = spark.read.schema(ddl(types)).option("basePath", base).parquet(*own)
+            parts.append(
+                placed(rows, "substring_index(_metadata.file_path, '/', -3)", "_metadata.file_size").drop(DRAFT)
+            )
         if adopted or not own:
-            parts.append(_with_month(table, spark.read.schema(ddl(table.stored_types)).parquet(*adopted)))
+            parts.append(
+                placed(_with_month(table, spark.read.schema(ddl(table.stored_types)).parquet(*adopted)), "''", "0L")
+            )
         return stack(parts)
 
 
@@ -170,7 +198,6 @@ class Draft:
         self.base = base
         self.marks = dict(base.marks)
         self._folders = dict(base.folders)
-        self._name = f"{DRAFT}={uuid4().hex}"
 
     def create(self, table: Table) -> None:
         """Create an empty table with its schema, unless the table exists."""
@@ -182,6 +209,7 @@ class Draft:
         """Start a table from existing Parquet data, which is read in place and never changed."""
         if self._folders.get(table.name):
             raise ValueError(f"table {table.name} already has data")
+        self.marks.pop(last_id_mark(table), None)
         self._folders[table.name] = [Folder(self.base.store.spark, path).path]
 
     def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
@@ -195,17 +223,33 @@ class Draft:
     def append(
         self, table: Table, rows: DataFrame, replacing: Collection[str] = (), unmoved: DataFrame | None = None
     ) -> None:
-        """Add rows to a table that is split by month, in place of the folders named in ``replacing``.
+        """Add rows to a table that is split by month, in place of the folders and files in ``replacing``.
 
         ``unmoved`` are further rows that come straight from month folders, and so need no shuffle.
         """
-        kept = [path for path in self.base.folders_of(table) if path not in replacing]
-        spread = Counter(map(month_of, kept))
-        crowded = [path for path in kept if spread[month_of(path)] >= MAX_FOLDERS_PER_MONTH]
-        if crowded:
-            rows = _conform(table, rows).unionByName(self.base.scan(table, crowded).drop(MONTH))
-        written = self._write(table, rows, unmoved=unmoved)
-        self._folders[table.name] = [path for path in kept if path not in crowded] + written
+        replacing = set(replacing)
+        kept = [path for path in self.base.paths_beside(table, replacing) if path not in replacing]
+        written, generation = self._write(table, rows, unmoved=unmoved), 0
+        while crowded := self._crowded(table, kept + written, set(map(month_of, written)), generation):
+            kept, generation = [path for path in kept + written if path not in crowded], generation + 1
+            written = self._write(table, self.base.scan(table, crowded), generation=generation)
+        self._folders[table.name] = kept + written
+
+    def written(self, table: Table) -> list[str]:
+        """The folders that this draft has added to a table."""
+        earlier = set(map(_folder_of, self.base.folders_of(table)))
+        return [path for path in self._folders[table.name] if _folder_of(path) not in earlier]
+
+    def _crowded(self, table: Table, paths: list[str], months: set[int], generation: int) -> set[str]:
+        """The small folders of a generation in those months that have enough of them; only recent ones are measured."""
+        folder, crowded = Folder(self.base.store.spark, f"{self.base.store.root}/{table.name}"), set()
+        peers = [path for path in paths if path.startswith(f"{DRAFT}={generation}-") and path == _folder_of(path)]
+        for month in months:
+            recent = [path for path in peers if month_of(path) == month][-2 * FOLDERS_PER_FOLD :]
+            if len(recent) >= FOLDERS_PER_FOLD:
+                small = [path for path in recent if folder.bytes_below(path) < LARGE_FOLDER_BYTES]
+                crowded.update(small if len(small) >= FOLDERS_PER_FOLD else ())
+        return crowded
 
     def commit(self) -> Snapshot:
         """Publish all changes in one step."""
@@ -216,13 +260,15 @@ class Draft:
         return snapshot
 
     def _write(
-        self, table: Table, rows: DataFrame, clustered: bool = False, unmoved: DataFrame | None = None
+        self, table: Table, rows: DataFrame, clustered: bool = False, unmoved: DataFrame | None = None, generation: int = 0
     ) -> list[str]:
+        self.marks.pop(last_id_mark(table), None)
+        name = f"{DRAFT}={generation}-{uuid4().hex}"
         folder = Folder(self.base.store.spark, f"{self.base.store.root}/{table.name}")
         rows = _with_month(table, _conform(table, rows))
         if not table.month_of:
-            rows.write.parquet(f"{folder.path}/{self._name}")
-            return [self._name]
+            rows.write.parquet(f"{folder.path}/{name}")
+            return [name]
         # Either way a large month is spread over many tasks, and small ones do not become tiny files.
         if clustered:
             rows = rows.repartitionByRange(MONTH, *table.sort_by, "id")
@@ -231,8 +277,8 @@ class Draft:
         if unmoved is not None:
             rows = rows.unionByName(_with_month(table, _conform(table, unmoved)))
         writer = rows.sortWithinPartitions(MONTH, *table.sort_by).write.options(**table.write_options)
-        writer.partitionBy(MONTH).parquet(f"{folder.path}/{self._name}")
-        return folder.glob(f"{self._name}/{MONTH}=*")
+        writer.partitionBy(MONTH).parquet(f"{folder.path}/{name}")
+        return folder.glob(f"{name}/{MONTH}=*")
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:

@@ -44,8 +44,15 @@ SALES = Table(
     },
 )
 
-# A unit cost derived from an order can be as large as the order's cost.
-PRODUCTS = Table("products", {**schema.PRODUCT_TYPES, "base_cost": "decimal(12,2)"})
+# The later files that sent an order unchanged. Noting them here spares the order's wide row a rewrite.
+CONFIRMATIONS = Table(
+    "order_confirmations",
+    {"order_id": "string", "order_date": "date", "last_file": "string"},
+    month_of="order_date",
+    sort_by=("order_id",),
+)
+
+PRODUCTS = Table("products", schema.PRODUCT_TYPES)
 
 REGIONS = Table("regions", schema.REGION_TYPES)
 
@@ -53,7 +60,15 @@ AUDIT_LOG = Table("etl_runs", {**schema.AUDIT_TYPES, "rows_inserted": "bigint"},
 
 REJECTED_ROWS = Table(
     "rejected_rows",
-    {"run_at": "timestamp", "source_file": "string", "row_num": "bigint", "order_id": "string", "error": "string"},
+    {
+        "run_at": "timestamp",
+        "source_file": "string",
+        "row_num": "bigint",
+        "order_id": "string",
+        "error": "string",
+        "absent_columns": "array<string>",
+        "cells": f"struct<{schema.ddl(dict.fromkeys(schema.ORDER_COLUMNS, 'string'))}>",
+    },
     month_of=utc_day("run_at"),
     sort_by=schema.RECORD_KEY,
 )

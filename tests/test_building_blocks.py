@@ -52,15 +52,21 @@ def test_the_key_filter_never_loses_a_match(spark, configure, filter_bytes, most
     assert len(set(passed)) == len(passed) <= most
 
 
+def test_no_key_filter_is_built_for_more_keys_than_it_can_tell_apart(spark, configure):
+    configure(joins.BROADCAST_LIMIT_SETTING, 400)
+    rows = spark.range(5000).selectExpr("id AS key")
+    assert joins.possibly_among(rows, rows, "key", key_count=5000) is rows
+
+
 def test_ids_are_unique_and_rise_with_the_key(spark, many_tasks):
     rows = spark.range(500).selectExpr("hash(id) AS key").repartition(5)
-    ids = values(ranking.assign_ids(rows, spark.range(90, 100), ["key"]).orderBy("key"), "id")
+    ids = values(ranking.assign_ids(rows, ranking.last_id(spark.range(90, 100)), ["key"]).orderBy("key"), "id")
     assert ids == sorted(set(ids)) and ids[0] == 100 and len(ids) == 500
 
 
 def test_ids_are_the_same_when_lost_shuffle_output_is_computed_again(spark, many_tasks):
     rows = spark.range(2000).selectExpr("hash(id) AS key").repartition(5)
-    numbered = ranking.assign_ids(rows, spark.range(1), ["key"]).repartition(3, "key")
+    numbered = ranking.assign_ids(rows, ranking.last_id(spark.range(1)), ["key"]).repartition(3, "key")
     first = sorted(numbered.collect())
     local_executor = spark.sparkContext._jsc.sc().env()
     local_executor.mapOutputTracker().removeOutputsOnExecutor(local_executor.executorId())

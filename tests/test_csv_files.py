@@ -70,14 +70,29 @@ def test_a_file_that_cannot_be_read_fails_alone(read):
     assert values(delivery.records, "order_id") == ["K1"]
 
 
-def test_stray_quotes_far_apart_fail_the_file_instead_of_making_one_huge_record(read, configure, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_QUOTED_BYTES", 500)
-    configure("spark.sql.files.maxPartitionBytes", 200)
-    plain = "K1,Albany\n" * 100
-    delivery = read({"long.csv": f"order_id,city\n{plain}", "stray.csv": f'order_id,city\nK2,"Troy\n{plain}K3,5"\n'})
-    errors = values(delivery.files.orderBy("load_order"), "error_msg")
-    assert errors == [None, "a quoted field runs on through whole blocks"]
-    assert values(delivery.records, "source_file") == ["long.csv"] * 100
+@pytest.mark.parametrize("block_bytes", [200, 10**6])
+def test_a_field_that_spans_many_blocks_reads_the_same_at_any_split_size(read, configure, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    city = "Troy\n" + "K1,Albany\n" * 100
+    delivery = read({"long.csv": f'order_id,city\nK2,"{city}"\nK3,Waco\n'})
+    assert values(
+        delivery.records.orderBy("row_num"), "row_num", "order_id", "city"
+    ) == [(2, "K2", city), (3, "K3", "Waco")]
+
+
+def test_vanished_and_unreadable_files_leave_the_others_readable(spark, tmp_path):
+    for name in ("a.csv", "bad b+%20.csv", "c.csv", "e.csv"):
+        (tmp_path / name).write_text(f"order_id\n{name}\n")
+    # Deliberately wrong checksums, which make the file system fail the read.
+    for name in ("bad b+%20.csv", "e.csv"):
+        (tmp_path / f".{name}.crc").write_bytes(b"crc\0\0\0\2\0bad!")
+    with Scratch(spark) as scratch:
+        names = [*csv_files.list_csv_files(spark, str(tmp_path)), "_gone.csv", "gone.csv"]
+        delivery = csv_files.read_csv_files(scratch, str(tmp_path), names)
+        assert sorted(values(delivery.records, "order_id")) == ["a.csv", "c.csv"]
+        failed = {name: error is not None for name, error in values(delivery.files, "source_file", "error_msg")}
+        assert failed == {"a.csv": False, "bad b+%20.csv": True, "c.csv": False, "e.csv": True}
 
 
 def test_any_file_name_will_do(read, tmp_path):

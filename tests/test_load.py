@@ -5,7 +5,9 @@ import json
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.operators.validation import Rules
 from tallyhouse.plans import load
+from tallyhouse.plans.repair import repair_rejected
 from tallyhouse.reports import sales
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import AUDIT_LOG, MONTHLY_SUMMARY, SALES
@@ -101,6 +103,37 @@ def test_a_name_without_a_file_leaves_no_trace(store, drop):
     assert store.latest().version == 0
 
 
+def test_a_file_without_valid_rows_is_logged_but_refreshes_nothing(store, drop):
+    (drop / "a.csv").write_text(csv_text({"region": "North"}))
+    result = load.load_csv_file(store, str(drop), "a")
+    assert values(result.audit_rows(), *COUNTS) == [("a.csv", 0, 0, 1, "success")]
+    assert not result.snapshot.has(MONTHLY_SUMMARY)
+
+
+def test_rejected_rows_are_repaired_from_their_stored_cells(spark, store):
+    records = feed(
+        spark,
+        {"order_id": "K1", "region": " wEST", "order_date": "5.3.2024"},
+        {"order_id": "K2", "segment": "CONSUMER", "quantity": "4"},
+        {"order_id": "K3", "region": "North"},
+        {"order_id": "K2", "source_file": "0.csv"},
+        {"order_id": "K1", "source_file": "b.csv", "category": "furniture", "quantity": "6"},
+    )
+    assert values(load.load_feed(store, records).rejected_rows().where("row_num = 2"), "cells.region") == [" wEST"]
+    load.load_feed(store, feed(spark, {"order_id": "K2", "source_file": "c.csv"}))
+    rules = Rules(extra_date_formats=["d.M.yyyy"])
+    assert values(repair_rejected(store, rules).orderBy("row_num"), "outcome", "order_date", "region", "revenue") == [
+        ("inserted", "2024-03-05", "West", "270.00"),
+        ("superseded", "2024-03-05", "East", "90.00"),
+        ("rejected", None, None, None),
+        ("updated", "2024-03-05", "West", "270.00"),
+    ]
+    repaired = store.latest()
+    assert sum(map(float, values(repaired.read(MONTHLY_SUMMARY), "total_revenue"))) == 360
+    repair_rejected(store, rules)
+    assert store.latest().version == repaired.version
+
+
 def test_an_interrupted_load_resumes_where_it_stopped(spark, store, monkeypatch):
     records = feed(
         spark,

@@ -6,14 +6,13 @@ import pytest
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.operators.summaries import monthly_summary, product_summary
-from tallyhouse.plans import layout, setup
+from tallyhouse.plans import layout, merge, setup
 from tallyhouse.plans.duckdb_sql import UPSERTED_ORDERS
-from tallyhouse.plans.merge import merge_staged
+from tallyhouse.plans.merge import merge_staged, withdraw_batch
 from tallyhouse.plans.refresh import obsolete_folders, refresh_summaries
 from tallyhouse.schema import ORDER_COLUMNS
-from tallyhouse.sources import store as store_module
 from tallyhouse.sources.datasets import read_orders, read_staged
-from tallyhouse.sources.tables import MONTHLY_SUMMARY, PRODUCT_SUMMARY, PRODUCTS, REGIONS, SALES
+from tallyhouse.sources.tables import CONFIRMATIONS, MONTHLY_SUMMARY, PRODUCT_SUMMARY, PRODUCTS, REGIONS, SALES
 from tests.builders import catalog, orders, staged, values
 from tests.compare import assert_matches_sql, assert_same_table
 
@@ -59,7 +58,7 @@ def test_only_months_with_a_real_correction_are_rewritten(spark, store):
 
 @pytest.mark.parametrize("min_file_bytes", [0, 10**9], ids=["rewritten in place", "rewritten with a shuffle"])
 def test_merging_in_turn_equals_merging_at_once(spark, store, folders, monkeypatch, min_file_bytes):
-    monkeypatch.setattr(store_module, "MIN_FILE_BYTES", min_file_bytes)
+    monkeypatch.setattr(merge, "MIN_FILE_BYTES", min_file_bytes)
     data = folders["awkward"]
     layout.store_orders(store, read_orders(spark, data))
     for files in ("source_file < 'a'", "source_file BETWEEN 'a' AND 'b'", "source_file > 'b'"):
@@ -77,7 +76,54 @@ def test_a_rewrite_merges_small_files(spark, store):
     for name in "AB":
         merge_staged(store, staged(spark, {"order_id": name}))
     assert len(store.read(SALES).inputFiles()) == 2
-    assert len(merge_staged(store, staged(spark, {"order_id": "A", "profit": "0"})).read(SALES).inputFiles()) == 1
+    corrections = staged(spark, *({"order_id": name, "profit": "0"} for name in "AB"))
+    assert len(merge_staged(store, corrections).read(SALES).inputFiles()) == 1
+
+
+def test_one_correction_in_a_month_of_several_files_rewrites_one_file(spark, store, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 2)
+    layout.store_orders(store, orders(spark, *[{}] * 6))
+    before = set(refresh_summaries(store).read(SALES).inputFiles())
+    merge_staged(store, staged(spark, {"order_id": "K3", "revenue": "1.00"}))
+    final = refresh_summaries(store)
+    after = set(final.read(SALES).inputFiles())
+    assert len(before) >= 3 and len(before - after) == len(after - before) == 1
+    assert values(final.read(PRODUCT_SUMMARY), "order_count", "total_revenue") == [(6, "451.00")]
+    assert values(final.read(MONTHLY_SUMMARY), "order_count", "total_revenue") == [(6, "451.00")]
+    merge_staged(store, staged(spark, {"order_id": "N"}))
+    refresh_summaries(store)
+    unused = [path.rpartition("/")[2] for path in obsolete_folders(store) if "/sales/" in path]
+    assert unused == [path.rpartition("/")[2] for path in before - after]
+
+
+def test_an_insert_takes_the_last_id_from_the_commit(spark, store, monkeypatch):
+    layout.store_orders(store, orders(spark, {"id": 40}))
+    merge_staged(store, staged(spark, {"order_id": "A"}))
+    merge_staged(store, staged(spark, {"order_id": "A", "profit": "0"}))
+    monkeypatch.setattr(merge, "last_id", None)
+    assert values(merge_staged(store, staged(spark, {"order_id": "B"})).read(SALES).orderBy("id"), "id") == [40, 41, 42]
+
+
+def test_a_withdrawn_batch_leaves_no_trace_and_later_corrections_stay(spark, store):
+    before = layout.store_orders(store, orders(spark, {}, {}, {}))
+    wrong = [{"order_id": name, "source_file": "b.csv", "revenue": "1.00"} for name in ("K1", "K2", "M", "N")]
+    later = [{"order_id": name, "source_file": "c.csv", "region": "West", "revenue": "2.00"} for name in ("K2", "N")]
+    batches = staged(spark, *wrong, {"order_id": "K3", "source_file": "b.csv"}, *later)
+    identity = set(merge_staged(store, batches).read(SALES).select("order_id", "id", "created_at").collect())
+    assert values(
+        withdraw_batch(store, batches, "b.csv", before).orderBy("order_id"), "region", "revenue", "action"
+    ) == [
+        ("East", "90.00", "changed"),
+        ("East", "2.00", "unchanged"),
+        ("East", "90.00", "unchanged"),
+        (None, None, "deleted"),
+        ("West", "2.00", "changed"),
+    ]
+    final = store.latest()
+    assert set(final.read(SALES).select("order_id", "id", "created_at").collect()) < identity
+    assert values(final.read(PRODUCT_SUMMARY), "total_revenue") == ["184.00"] and final.read(CONFIRMATIONS).isEmpty()
+    withdraw_batch(store, batches, "b.csv", before)
+    assert store.latest().version == final.version
 
 
 def test_summaries_are_adjusted_from_the_changed_months_alone(spark, store):

@@ -6,9 +6,14 @@ import pytest
 
 from tallyhouse.operators import cleaning, upsert, validation
 from tallyhouse.operators import queries as operators
+from tallyhouse.plans.merge import stored_among
+from tallyhouse.plans.queries import new_store
 from tallyhouse.quality import queries as quality
 from tallyhouse.reports import queries as reports
-from tallyhouse.sources.datasets import read_feed, read_orders, read_staged
+from tallyhouse.sources import csv_files
+from tallyhouse.sources.datasets import read_feed, read_staged
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.tables import SALES
 
 
 @pytest.fixture
@@ -68,8 +73,22 @@ def test_filtering_on_the_verdict_does_not_repeat_the_cleaning(spark, folders, p
 
 
 def test_planning_an_upsert_reads_narrow_columns_and_thins_the_table_before_its_shuffle(spark, folders, plan_of):
-    stored = read_orders(spark, folders["generated"])
-    plan = plan_of(upsert.plan_changes(stored, read_staged(spark, folders["generated"])))
-    assert {"order_id", "order_date", "ship_date", "revenue", "profit"} in columns_read(plan)
+    staged = read_staged(spark, folders["generated"])
+    stored = stored_among(new_store(spark, folders["generated"], SALES).latest(), staged)
+    plan = plan_of(upsert.plan_changes(stored, staged))
+    assert {"order_id", "order_date", "ship_date", "revenue", "profit", "last_file"} in columns_read(plan)
     between = plan[: plan.index("stored_orders")].rsplit("Exchange hashpartitioning", 1)[1]
     assert "BroadcastHashJoin" in between
+
+
+def test_reading_csv_files_shuffles_only_records_of_several_lines(spark, tmp_path, plan_of, monkeypatch):
+    (tmp_path / "a.csv").write_text('order_id,city\nK1,Troy\nK2,"two\nlines"\n')
+    with Scratch(spark) as scratch:
+        stored, materialize = [], scratch.materialize
+        monkeypatch.setattr(
+            scratch, "materialize", lambda rows, *options: stored.append(rows) or materialize(rows, *options)
+        )
+        records = csv_files.read_csv_folder(scratch, str(tmp_path)).records
+        assert not re.search("Exchange|Sort|Window", plan_of(stored[0]))
+        assert re.findall(r"Exchange hashpartitioning.*\n.*", plan_of(records))[0].count("partial_collect_list") == 1
+        assert plan_of(records).count("Exchange hashpartitioning") == 1

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.sources import store as store_module
-from tallyhouse.sources.scratch import Scratch, shared_folder
+from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.scratch import Scratch, materialize, owned_results, shared_folder
 from tallyhouse.sources.store import ConcurrentCommit, Store, month_of
 from tallyhouse.sources.tables import REGIONS, SALES
 from tests.builders import orders, values
@@ -50,12 +51,19 @@ def test_the_latest_version_is_found_after_any_number_of_commits(store):
     assert store.begin().commit().version == 18
 
 
-def test_a_month_spread_over_many_folders_is_folded_by_the_next_append(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_MONTH", 2)
-    for name in "ABC":
-        snapshot = append(store, orders(spark, {"order_id": name}))
-    assert [month_of(path) for path in snapshot.folders_of(SALES)] == [202403]
-    assert sorted(values(snapshot.read(SALES), "order_id")) == ["A", "B", "C"]
+def test_small_appends_are_folded_by_generation_and_a_large_folder_is_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 3)
+    (large,) = append(
+        store, orders(spark, *({"customer_id": f"C{number}"} for number in range(5000)))
+    ).folders_of(SALES)
+    monkeypatch.setattr(store_module, "LARGE_FOLDER_BYTES", Folder(spark, f"{store.root}/sales").bytes_below(large))
+    for number in range(13):
+        snapshot = append(store, orders(spark, {"order_id": f"S{number}"}))
+    folders = snapshot.folders_of(SALES)
+    assert large in folders and set(map(month_of, folders)) == {202403}
+    # Thirteen is 9 + 3 + 1, and a folder's generation is how often its rows were rewritten.
+    assert sorted(path.removeprefix("draft=").partition("-")[0] for path in folders if path != large) == ["0", "1", "2"]
+    assert snapshot.read(SALES).select("order_id").distinct().count() == snapshot.read(SALES).count() == 5013
 
 
 def test_extreme_dates_survive_under_a_root_with_an_awkward_name(spark, tmp_path):
@@ -82,3 +90,10 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed_with_the_job(sp
         folder = Path(scratch.folder.path.removeprefix("file:"))
         assert folder.parent == Path(shared_folder(spark).removeprefix("file:")) and folder.exists()
     assert not folder.exists() and folder.parent.exists()
+
+
+def test_the_tables_behind_results_go_with_their_owner(spark):
+    with owned_results(spark):
+        (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists() and materialize(spark.range(3)).count() == 3
