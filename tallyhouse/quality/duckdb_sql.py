@@ -111,3 +111,18 @@ JOIN (SELECT product_name, list_sort(list(unit_price))[(count(*) + 1) // 2] AS m
     GROUP BY 1 HAVING count(*) >= 5)
 USING (product_name)
 WHERE unit_price > 3 * median_price OR 3 * unit_price < median_price"""
+
+_COMPARED = sorted({"id", "created_at", *COLUMNS} - {"order_id"})
+
+COPY_DIFFERENCES = f"""
+WITH compared AS (
+    SELECT order_id, count(row_no) AS copies, count(s.id) > 0 AS is_stored,
+           concat_ws(',', {each("IF(bool_or(r.@ IS DISTINCT FROM s.@), '@', NULL)", _COMPARED)}) AS changed,
+           (coalesce(sum(r.revenue), 0) - coalesce(min(s.revenue), 0))::DECIMAL(23,2) AS revenue_gap
+    FROM restored_orders r FULL JOIN stored_orders s USING (order_id) GROUP BY order_id)
+SELECT order_id,
+       CASE WHEN copies = 0 THEN 'lost' WHEN NOT is_stored THEN 'extra' WHEN copies > 1 THEN 'repeated' ELSE 'changed' END AS status,
+       copies, IF(status IN ('lost', 'extra'), NULL, changed) AS changed_columns, revenue_gap
+FROM compared WHERE status != 'changed' OR changed != ''"""
+
+RESTORED_CONSTRAINT_VIOLATIONS = CONSTRAINT_VIOLATIONS.replace("stored_orders", "restored_orders")

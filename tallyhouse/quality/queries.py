@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.quality import audit, feed, orders
+from tallyhouse.quality import audit, copies, feed, orders
 from tallyhouse.sources.datasets import read_dataset, read_feed, read_orders
 
 
@@ -54,3 +54,13 @@ def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders priced far from their product's usual price."""
     return orders.price_outliers(read_orders(spark, data_dir))
+
+
+def reconcile_order_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders on which the restored copy and the order table disagree, with the revenue at stake."""
+    return copies.reconcile_copy(read_orders(spark, data_dir), read_dataset(spark, data_dir, "restored_orders"))
+
+
+def restored_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the restored copy break each constraint of the order table."""
+    return orders.integrity(read_dataset(spark, data_dir, "restored_orders"))

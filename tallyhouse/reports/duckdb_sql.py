@@ -203,3 +203,23 @@ SELECT cohort_month, date_diff('month', cohort_month, {MONTH})::INTEGER AS month
        {CUSTOMERS} AS active_customers,
        {CUSTOMERS} / cohort_size AS retention, {REVENUE} AS revenue
 FROM stored_orders JOIN joined USING (customer_id) GROUP BY 1, 2, 3"""
+
+REVENUE_BRIDGE = """
+WITH sold AS (
+    SELECT year(order_date)::INT AS year, region, category, product_name, sum(quantity) AS q,
+           sum((unit_price * 100)::HUGEINT * quantity) AS g, sum((revenue * 100)::HUGEINT) AS r
+    FROM stored_orders GROUP BY ALL),
+paired AS (
+    SELECT year, region, category, a.r AS r0, b.r AS r1, (b.q - a.q) * a.r AS v, b.g * a.q - b.q * a.g AS p,
+           sign(v) * ((2 * abs(v) + a.q) // (2 * a.q)) AS volume, sign(p) * ((2 * abs(p) + a.q) // (2 * a.q)) AS price
+    FROM (SELECT * REPLACE (year + 1 AS year) FROM sold) a FULL JOIN sold b USING (year, region, category, product_name))
+SELECT year, region, category,
+       (coalesce(sum(r0), 0)::DECIMAL(34,0) * 0.01)::DECIMAL(22,2) AS previous_revenue,
+       (coalesce(sum(r1), 0)::DECIMAL(34,0) * 0.01)::DECIMAL(22,2) AS revenue,
+       (coalesce(sum(r1) FILTER (r0 IS NULL), 0)::DECIMAL(34,0) * 0.01)::DECIMAL(22,2) AS new_products,
+       (coalesce(-sum(r0) FILTER (r1 IS NULL), 0)::DECIMAL(34,0) * 0.01)::DECIMAL(22,2) AS lost_products,
+       (coalesce(sum(volume), 0)::DECIMAL(34,0) * 0.01)::DECIMAL(32,2) AS volume_effect,
+       (coalesce(sum(price), 0)::DECIMAL(34,0) * 0.01)::DECIMAL(32,2) AS price_effect,
+       (coalesce(sum(r1 - r0 - volume - price), 0)::DECIMAL(34,0) * 0.01)::DECIMAL(32,2) AS discount_effect
+FROM paired WHERE year > (SELECT min(year) FROM sold) AND year <= (SELECT max(year) FROM sold)
+GROUP BY year, region, category"""

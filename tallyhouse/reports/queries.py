@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.reports import customers, dashboard, estimates, products, sales, trends
+from tallyhouse.reports import bridge, customers, dashboard, estimates, products, sales, trends
 from tallyhouse.sources.datasets import read_dataset, read_orders, write_dataset
 from tallyhouse.sources.scratch import fresh_path
 
@@ -185,3 +185,8 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a weighted one-percent sample of the orders, balanced by region and category."""
     return write_dataset(estimates.stratified_sample(read_orders(spark, data_dir)), fresh_path(spark, "order-sample"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in revenue per region and category, split into range, volume, price and discount."""
+    return bridge.revenue_bridge(read_orders(spark, data_dir))

@@ -84,6 +84,17 @@ def _cell(draw: random.Random, column: str, ids: int) -> str | None:
     return draw.choice({"date": DATE_CELLS, "string": LABEL_CELLS}.get(kind, NUMBER_CELLS))
 
 
+def _damaged_copy(stored: list[dict]) -> list[dict]:
+    """Rows lost, doubled, renamed, and with one value gone or taken from another row."""
+    draw, copy = random.Random(0), []
+    for row in stored:
+        for _ in range(draw.choice((0, 1, 1, 1, 1, 2))):
+            column = draw.choice(list(row))
+            edits = ({}, {}, {column: None}, {column: draw.choice(stored)[column]}, {"order_id": "UNKNOWN"})
+            copy.append({**row, **draw.choice(edits), "row_no": len(copy)})
+    return copy
+
+
 def datasets(rows: int, seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every dataset; the order table has ``rows`` of them."""
     draw = random.Random(seed)
@@ -96,14 +107,14 @@ def datasets(rows: int, seed: int = 7) -> dict[str, list[dict]]:
     ]
     for row in staged[::2]:
         row.update(revenue="10.00", profit="0.00", ship_date=None)
+    stored = [
+        {**_order(draw, f"K{number}"), "id": 3 * number - 5, "created_at": draw.choice(INSTANTS)}
+        for number in range(rows)
+    ]
     return {
-        "stored_orders": [
-            {
-                **_order(draw, f"K{number}"),
-                "id": 3 * number - 5,
-                "created_at": draw.choice(INSTANTS),
-            } for number in range(rows)
-        ],
+        "stored_orders": stored,
+        "restored_orders": _damaged_copy(stored),
+        "phone_orders": stored,
         "staged_orders": draw.sample(staged + staged[::5], len(staged + staged[::5])),
         "order_feed": [
             {
