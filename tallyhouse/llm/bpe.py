@@ -37,7 +37,7 @@ _NEWER = "[" + regex.sub(r"\w+", lambda code: chr(int(code[0], 16)), NEWER_CODE_
 
 # Pads the matrices, and is the rank of a pair that does not merge.
 NO_TOKEN = np.iinfo(np.int32).max
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
 TOKENS_AT_ONCE = 1 << 20
 WIDEST_MATRIX = 512
 
@@ -87,9 +87,8 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"a byte-level vocabulary needs a token for every byte; {missing[0]} has none")
-        self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
-        older_classes = regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{_NEWER}]", pattern)
-        self.newer, self.older_pattern = regex.compile(_NEWER), regex.compile(older_classes, regex.VERSION1)
+        self.ranks, self.pattern = dict(ranks), pattern
+        self.older_pattern = "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{_NEWER}]", pattern)
         self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
@@ -131,7 +130,7 @@ class Vocabulary:
     def _encode_part(self, texts: Sequence[bytes]) -> pa.Array:
         distinct, numbered = _numbered_pieces(texts, self.pattern)
         # The pattern that leaves out the newer characters is slower, and splits all other text alike.
-        if self.newer.search("".join(set("".join(distinct)))):
+        if regex.search(_NEWER, "".join(set("".join(distinct)))):
             distinct, numbered = _numbered_pieces(texts, self.older_pattern)
         ids, starts, lengths = self._encode_pieces([piece.encode("utf-8", "surrogateescape") for piece in distinct])
         numbers = np.concatenate(numbered)
@@ -201,10 +200,11 @@ class Vocabulary:
         return tokens[:-1]
 
 
-def _numbered_pieces(texts: Sequence[bytes], pattern: regex.Pattern) -> tuple[list[str], list[np.ndarray]]:
+def _numbered_pieces(texts: Sequence[bytes], pattern: str) -> tuple[list[str], list[np.ndarray]]:
     """The distinct pieces of some texts, and each text as indexes into them."""
     number_of = defaultdict(count().__next__)
-    split = (pattern.findall(text.decode("utf-8", "surrogateescape")) for text in texts)
+    find_pieces = regex.compile(pattern).findall
+    split = (find_pieces(text.decode("utf-8", "surrogateescape")) for text in texts)
     numbered = [np.fromiter(map(number_of.__getitem__, pieces), np.int32, len(pieces)) for pieces in split]
     return list(number_of), numbered
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 import struct
 
@@ -44,6 +45,10 @@ def test_every_character_is_split_like_the_library_does(vocabulary):
     assert [hex(ord(text[0])) for text, own in zip(texts, ids.to_pylist()) if own != encode(text)] == []
 
 
+def test_a_vocabulary_survives_the_trip_to_the_executors(vocabulary):
+    assert_encodes_like_the_library(pickle.loads(pickle.dumps(bpe._WithCode(vocabulary))), ["it's \u0558's"])
+
+
 def test_very_long_pieces(vocabulary):
     letters = "".join(random.Random(0).choices("etaoinshré", k=20_000))
     assert_encodes_like_the_library(vocabulary, ["a" * 30_001, " " * 5000 + "x", "=" * 513, "ab" * 4000, letters, "語" * 700])
