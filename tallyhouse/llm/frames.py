@@ -14,18 +14,25 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Parquet options for intermediate tables with large cells: small row groups keep readers' batches small.
 BULKY_ROWS = {"compression": "zstd", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # A job's shuffle files go as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers keep the memory of their largest batch for as long as they live.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 @contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Have each job that writes a table delete its shuffle files as it ends, not at some garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def lean_jobs(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of a block, which write tables, with little disk and little memory outside the heap."""
+    before = {key: spark.conf.get(key) for key in LEAN_SETTINGS}
+    for key, value in LEAN_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def quoted(name: str) -> str:

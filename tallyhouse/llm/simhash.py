@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate
 from tallyhouse.llm.arrays import flat_list, ranges, slices_within, spanning_links
-from tallyhouse.llm.frames import attach, carried, column, unpacked, utf8
+from tallyhouse.llm.frames import attach, carried, column, lean_jobs, unpacked, utf8
 from tallyhouse.llm.tiles import tile_pairs, with_component
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -23,7 +23,8 @@ from tallyhouse.sources.scratch import Scratch, materialize
 BITS = 64
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 19
+FINGERPRINTS_PER_TASK = 20_000
 
 
 def simhash_groups(
@@ -44,11 +45,13 @@ def simhash_groups(
     columns are ignored, and an empty table gives an empty result.
     """
     keyed = docs.select(column(id_column).cast("long").alias("id"), fingerprint(text_column, shingle_words).alias("bits"))
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, lean_jobs(docs.sparkSession):
         prints = scratch.materialize(keyed)
         distinct = scratch.materialize(aggregate(prints.where("id IS NOT NULL"), ["bits"], node="min(id)"))
         masks = ", ".join(f"struct({mask}L AS mask, bits & {mask}L AS key)" for mask in covering_masks(max_distance))
-        members = distinct.selectExpr(f"explode(array({masks})) AS bucket", "struct(node, bits) AS member")
+        # A small file of fingerprints makes many rows, so it is dealt out before they are made.
+        spread = distinct.repartition(distinct.count() // FINGERPRINTS_PER_TASK + 1)
+        members = spread.selectExpr(f"explode(array({masks})) AS bucket", "struct(node, bits) AS member")
         near = tile_pairs(scratch, members, tile_size).mapInArrow(
             lambda batches: _near_links(batches, max_distance), "a long, b long"
         )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import aggregate, stack
 from tallyhouse.llm.arrays import flat_bytes, merge_intervals, offsets_of, slices_within
 from tallyhouse.llm.difference_cover import SuffixSort
-from tallyhouse.llm.frames import BULKY_ROWS, carried, column, shuffles_removed, unpacked, utf8
+from tallyhouse.llm.frames import BULKY_ROWS, carried, column, lean_jobs, unpacked, utf8
 from tallyhouse.llm.parcels import unpack
 from tallyhouse.llm.repeat_screen import suspect_segments
 from tallyhouse.llm.suffix_orders import OFFSET
@@ -53,7 +53,7 @@ def remove_repeats(
         "tie": F.xxhash64(utf8(text_column), column(id_column).isNull()),
     }
     pieces = docs.select(*(key.alias(name) for name, key in identity.items()), F.lit(0).alias("start"), utf8(text_column).alias("data"))
-    with Scratch(docs.sparkSession) as scratch, shuffles_removed(docs.sparkSession):
+    with Scratch(docs.sparkSession) as scratch, lean_jobs(docs.sparkSession):
         found = []
         for share in ANCHOR_SHARES:
             pieces, copies = _distinct_suspects(scratch, pieces, min_bytes, int(share * min_bytes))

@@ -1,13 +1,20 @@
 """Comparing the members of groups tile by tile, so that no task ever holds a whole large group."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate
+from tallyhouse.llm.arrays import spanning_links
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch
 
+LINKS_PER_TASK = 500_000
+
 
 def tile_pairs(scratch: Scratch, members: DataFrame, tile_size: int) -> DataFrame:
     """For rows ``(bucket, member)``, rows ``(left, right, diagonal)`` in which all members of a bucket meet.
@@ -34,6 +41,25 @@ def tile_pairs(scratch: Scratch, members: DataFrame, tile_size: int) -> DataFram
 
 
 def with_component(scratch: Scratch, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``, the least ``node`` that a row's ``node`` reaches over links ``(a, b)``."""
-    roots = lookup(nodes, connected_components(scratch, links), ["node"], "left")
+    """Add ``component_id``, the least ``node`` that a row's ``node`` reaches over links ``(a, b)``.
+
+    Each task first turns a bounded share of the links into stars, which leaves few passes to the global search.
+    """
+    stored = scratch.materialize(links)
+    stars = stored.coalesce(stored.count() // LINKS_PER_TASK + 1).mapInArrow(_stars, "a long, b long")
+    roots = lookup(nodes, connected_components(scratch, stars), ["node"], "left")
     return roots.withColumn("component_id", F.coalesce("root", "node")).drop("root")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contracted() -> pa.RecordBatch:
+        return pa.record_batch(list(spanning_links(*(np.concatenate([batch[end] for batch in held]) for end in "ab"))), ["a", "b"])
+
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (count := count + len(batch)) >= 2 * LINKS_PER_TASK:
+            yield contracted()
+            held, count = [], 0
+    if held:
+        yield contracted()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate, literal
-from tallyhouse.llm.frames import BULKY_ROWS, column, shuffles_removed, utf8
+from tallyhouse.llm.frames import BULKY_ROWS, column, lean_jobs, utf8
 from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -99,7 +99,7 @@ class Archive:
         fresh = rows.select("address", "payload").dropDuplicates(["address"])
         if self.folder.has("payloads"):
             fresh = fresh.join(self._read("payloads", PAYLOAD_SCHEMA).select("address"), "address", "left_anti")
-        with shuffles_removed(self.spark):
+        with lean_jobs(self.spark):
             fresh.write.mode("append").options(**BULKY_ROWS).parquet(f"{self.folder.path}/payloads")
             headers = rows.selectExpr("header", "address", "bigint(length(payload)) AS length")
             headers.write.mode("append").option("compression", "zstd").parquet(f"{self.folder.path}/headers")
