@@ -23,6 +23,7 @@ from tallyhouse.llm.arrays import offsets_of, ranges, run_starts
 from tallyhouse.llm.frames import BULKY_ROWS
 from tallyhouse.llm.parcels import pack, unpack
 from tallyhouse.llm.suffix_orders import OFFSET, Block, CoverOrder, DirectOrder, Level, Order, offsets_in, rank_records
+from tallyhouse.sources.filesystem import OwnFolder, exact_path
 from tallyhouse.sources.scratch import Scratch
 
 # A symbol this narrow is its own name, and a prefix this short is sorted as it is: neither would shrink.
@@ -53,6 +54,7 @@ class SuffixSort:
 
     def __init__(self, scratch: Scratch, suffixes_per_range: int):
         self.scratch, self.suffixes_per_range = scratch, suffixes_per_range
+        self._stored: OwnFolder | None = None
 
     def repeats(self, blocks: DataFrame, size: int, depth: int) -> DataFrame:
         """Rows ``(block, records)`` with the offsets whose ``depth`` bytes also start at an earlier position.
@@ -95,7 +97,16 @@ class SuffixSort:
             lambda home, parcels: home.append_column(into, _ranks_by_position(parcels, width)),
             f"{homes.schema.toDDL()}, {into} binary",
         )
-        return self.scratch.materialize(ranked, BULKY_ROWS), width
+        return self._store(ranked), width
+
+    def _store(self, blocks: DataFrame) -> DataFrame:
+        """Write the blocks and remove their previous version, of which they hold all that is still needed."""
+        folder = OwnFolder(self.scratch.spark, self.scratch.folder.path, "blocks")
+        blocks.write.options(**BULKY_ROWS).parquet(folder.path)
+        if self._stored:
+            self._stored.remove()
+        self._stored = folder
+        return self.scratch.spark.read.schema(blocks.schema).parquet(exact_path(folder.path))
 
     def _ranges(self, blocks: DataFrame, order: Order) -> Ranges:
         size = order.level.size + 1
