@@ -35,12 +35,14 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     suffixes_per_task: int = 500_000,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Add the ``spans`` of each text that are removed, as byte offsets ``(start, stop)``, and its ``kept_bytes``.
 
     A byte is removed if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts earlier: in a
     document with a smaller id, or further left in its own. Strings never cross documents, may overlap, and are
-    judged on the input. The spans are maximal and in order; they may begin or end inside a character.
+    judged on the input. The spans are maximal and in order; they may begin or end inside a character,
+    whose remains ``whole_characters`` takes out of ``kept_bytes``.
 
     A null text is empty. A null id comes after all others. Rows equal in id and text are one document and
     get the same result; different texts under one id are ordered by their hash. Input columns with the added
@@ -63,22 +65,11 @@ def remove_repeats(
     marked = carried(docs, **identity).join(covered, ["id", "tie"], "left")
     text = F.coalesce(F.col("row")[text_column].cast("binary"), F.lit(b""))
     # Texts without a repeat need not visit Python.
-    cut = marked.select("row", _cut(F.when(F.col("covered").isNotNull(), text), F.col("covered")).alias("cut"))
+    cut = marked.select("row", _cut(F.when(F.col("covered").isNotNull(), text), F.col("covered"), whole_characters).alias("cut"))
     spans = F.coalesce("cut.spans", F.array().cast(SPANS))
     return unpacked(cut, {"spans": spans, "kept_bytes": F.coalesce("cut.kept_bytes", text)})
 
 
-def whole_characters(data: Column) -> Column:
-    """Bytes as text, without the remains of characters that a cut has split."""
-
-    @F.arrow_udf("string")
-    def decode_ignoring(values: pa.Array) -> pa.Array:
-        return pa.array([value and value.decode("utf-8", "ignore") for value in values.to_pylist()], pa.string())
-
-    text = data.cast("string")
-    return F.coalesce(decode_ignoring(F.when(~F.is_valid_utf8(text), data)), text)
-
-
 def _distinct_suspects(scratch: Scratch, pieces: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of equal suspect segments, and the spans of the others, which repeat it."""
     with Scratch(scratch.spark) as own:
@@ -131,7 +122,7 @@ def _spans_of_block(block: pa.Table, parcels: pa.Table, window: int) -> pa.Table
     return pa.table([origins.field("id"), origins.field("tie"), *spans], ["id", "tie", "start", "stop"])
 
 
-def _cut(data: Column, covered: Column) -> Column:
+def _cut(data: Column, covered: Column, whole_characters: bool) -> Column:
     """The union of the covered spans, and the bytes outside them; null for null."""
     result = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})), "kept_bytes": pa.binary()})
 
@@ -142,7 +133,9 @@ def _cut(data: Column, covered: Column) -> Column:
                 kept.append(text[reached:start])
                 spans.append({"start": start})
             spans[-1]["stop"] = reached = max(reached, stop)
-        return {"spans": spans, "kept_bytes": b"".join(kept) + text[reached:]}
+        kept.append(text[reached:])
+        parts = [part.decode("utf-8", "ignore").encode() for part in kept] if whole_characters else kept
+        return {"spans": spans, "kept_bytes": b"".join(parts)}
 
     @F.arrow_udf(f"spans {SPANS}, kept_bytes binary")
     def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
