@@ -11,7 +11,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.frames import BULKY_ROWS, carried, unpacked
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.llm.suffix_dedup import remove_repeats, whole_characters
+from tallyhouse.llm.suffix_dedup import remove_repeats
 from tallyhouse.sources.scratch import Scratch, materialize
 
 
@@ -31,8 +31,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Every row stays, also if nothing of its text does. A text without a repeat, null included, is unchanged.
     """
-    cut = remove_repeats(carried(docs, doc_id=F.col("doc_id"), text=F.col("text")), queries.MIN_REPEAT_BYTES)
-    cut = cut.select("row", F.when(F.size("spans") > 0, whole_characters(F.col("kept_bytes"))).alias("rest"))
+    texts = carried(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cut = remove_repeats(texts, queries.MIN_REPEAT_BYTES, whole_characters=True)
+    cut = cut.select("row", F.when(F.size("spans") > 0, F.col("kept_bytes").cast("string")).alias("rest"))
     renewed = {"text": F.col("rest"), "n_chars": F.length("rest")}
     row = F.col("row")
     for name in renewed.keys() & docs.columns:
