@@ -33,7 +33,9 @@ NEWER_CODE_POINTS = """
 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
-_NEWER = "[" + regex.sub(r"\w+", lambda code: chr(int(code[0], 16)), NEWER_CODE_POINTS).translate({10: None, 32: None}) + "]"
+_NEWER = "[" + regex.sub(
+    r"\w+", lambda code: chr(int(code[0], 16)), NEWER_CODE_POINTS
+).translate({10: None, 32: None}) + "]"
 
 # Pads the matrices, and is the rank of a pair that does not merge.
 NO_TOKEN = np.iinfo(np.int32).max

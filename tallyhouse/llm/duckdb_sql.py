@@ -54,7 +54,8 @@ SELECT doc_id, size, source_size, target FROM sizes JOIN targets ON sizes.source
 TEXT_MEASURES = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ),
 numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split),

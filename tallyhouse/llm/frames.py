@@ -62,12 +62,6 @@ def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *(c.alias(n) for n, c in added.items()))
 
 
-def with_struct(rows: DataFrame, value: Column) -> DataFrame:
-    """Add the fields of a struct value as columns."""
-    both = carried(rows, value=value)
-    return unpacked(both, {name: F.col("value")[name] for name in both.schema["value"].dataType.names})
-
-
 def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """Add the other columns of a stored ``table`` with one row per ``key``; they are null without a match.
 

@@ -35,7 +35,8 @@ EQUIVALENT_WORDS = {
 EQUIVALENT_PHRASES = {"copyrightowner": "copyrightholder"}
 
 _MARGIN = r"[^\p{L}\p{N}\n©]*+"
-_COPYRIGHT_LINE = r"(?:copyright[ \t]*(?:\(c\)|©|\d{4}|[<\[])|©|c\)[ \t]*\d{4})[^\n]*" + rf"(?:\n{_MARGIN}all rights reserved)?"
+_COPYRIGHT_OPENING = r"(?:copyright[ \t]*(?:\(c\)|©|\d{4}|[<\[])|©|c\)[ \t]*\d{4})"
+_COPYRIGHT_LINE = rf"{_COPYRIGHT_OPENING}[^\n]*(?:\n{_MARGIN}all rights reserved)?"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)][ \t]"
 _LINE_NOISE = literal(rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})")
 _PUNCTUATION = literal(r"[^a-z0-9\n\p{L}\p{N}]+")
@@ -49,11 +50,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def license_digests(licenses: DataFrame) -> DataFrame:
     """One row per canonical ``digest`` with the least ``license_id`` that has it; blank texts have none."""
     whole = licenses.selectExpr("license_id", f"{_joined(_canonical_lines('text'))} AS canonical")
-    digests = whole.where("canonical != '' AND license_id IS NOT NULL").selectExpr("license_id", "sha2(canonical, 256) AS digest")
+    digests = whole.where("canonical != '' AND license_id IS NOT NULL").selectExpr(
+        "license_id", "sha2(canonical, 256) AS digest"
+    )
     return aggregate(digests, ["digest"], license_id="min(license_id)")
 
 
-def scan_licenses(docs: DataFrame, licenses: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, licenses: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Per document id the ``license_id`` that its entire text is, or null, and all ``licenses`` found in it.
 
     The second is a sorted array that also covers every entire paragraph and line, since a notice usually
@@ -65,7 +70,9 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_column: str = "doc_id
     lines = texts.selectExpr("id", f"{_canonical_lines('text')} AS lines")
     # A paragraph of one line, or that is the entire text, is tried as such.
     paragraphs = r"filter(split(lines, '\n\n+'), paragraph -> paragraph != lines AND contains(paragraph, '\n'))"
-    units = lines.selectExpr("id", rf"posexplode(concat(array(lines), {paragraphs}, split(lines, '\n'))) AS (position, unit)")
+    units = lines.selectExpr(
+        "id", rf"posexplode(concat(array(lines), {paragraphs}, split(lines, '\n'))) AS (position, unit)"
+    )
     digests = units.selectExpr("id", "position = 0 AS entire", f"sha2({_joined('unit')}, 256) AS digest")
     matched = lookup(digests, materialize(license_digests(licenses)), ["digest"], "left")
     found = aggregate(

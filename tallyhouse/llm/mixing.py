@@ -95,4 +95,6 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     numbered = running_totals(sources, [F.col("source").asc_nulls_last()], {"number": "1"})
     cycle = F.array(*(F.lit(float(weight)) for weight in weights))
-    return numbered.select("source", "source_size", F.get(cycle, F.expr(f"int((number - 1) % {len(weights)})")).alias("weight"))
+    return numbered.select(
+        "source", "source_size", F.get(cycle, F.expr(f"int((number - 1) % {len(weights)})")).alias("weight")
+    )

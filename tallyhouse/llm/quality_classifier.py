@@ -132,7 +132,9 @@ def fit_quality_model(
     agreed = aggregate(marks.where("label IN (0, 1)"), ["id"], label="IF(min(label) = max(label), min(label), NULL)")
     known = agreed.where("label IS NOT NULL")
     present = known.join(texts.select("id").distinct(), "id")
-    bad, good = (present.where(f"label = {label}").orderBy(F.xxhash64("id"), "id").limit(rows_per_class) for label in (0, 1))
+    bad, good = (
+        present.where(f"label = {label}").orderBy(F.xxhash64("id"), "id").limit(rows_per_class) for label in (0, 1)
+    )
     sample = texts.join(F.broadcast(bad.union(good)), "id").select("id", "label", _features("text").alias("features"))
     sample = aggregate(sample, ["id", "label"], features="min(features)").toArrow().sort_by("id")
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
@@ -145,7 +147,9 @@ def fit_quality_model(
     bins = texts.select("id", F.floor(ranker.strength("text") / BIN_WIDTH).alias("bin"))
     bins = aggregate(bins, ["id", "bin"], docs="count(*)").join(known, "id", "left")
     counts = aggregate(bins, ["bin"], docs="sum(docs)", good="count_if(label = 1)", bad="count_if(label = 0)")
-    return QualityModel(ranker, *_quantile_cut(counts.toArrow().sort_by("bin"), reject_share, score_at_cut), score_at_cut)
+    return QualityModel(
+        ranker, *_quantile_cut(counts.toArrow().sort_by("bin"), reject_share, score_at_cut), score_at_cut
+    )
 
 
 def fit_ranker(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-3) -> Ranker:

@@ -28,7 +28,8 @@ def _count_of(characters: str) -> str:
 
 _WORDS = f"regexp_extract_all(text, {literal(WORD)}, 0)"
 _LINES = f"filter(split(text, {literal(chr(10))}), line -> line RLIKE {literal(WORD)})"
-_WINDOWS = "transform(sequence(0, size(words) - 3), i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS gram, i))"
+_GRAM = "concat_ws(' ', words[i], words[i + 1], words[i + 2])"
+_WINDOWS = f"transform(sequence(0, size(words) - 3), i -> struct({_GRAM} AS gram, i))"
 _REPEATED = "filter(windows, (w, at) -> w.gram = get(windows, at - 1).gram OR w.gram = get(windows, at + 1).gram)"
 _COVERED = f"size(array_distinct(flatten(transform({_REPEATED}, w -> array(w.i, w.i + 1, w.i + 2)))))"
 
@@ -40,7 +41,9 @@ MEASURES = {
     # Lines with a word that equal an earlier line.
     "n_dup_lines": _let("lines", _LINES, "size(lines) - size(array_distinct(lines))"),
     # Words inside three-word windows that the text holds twice or more; sorting brings such windows together.
-    "n_repeat_words": _let("words", _WORDS, f"IF(size(words) < 4, 0, {_let('windows', f'sort_array({_WINDOWS})', _COVERED)})"),
+    "n_repeat_words": _let(
+        "words", _WORDS, f"IF(size(words) < 4, 0, {_let('windows', f'sort_array({_WINDOWS})', _COVERED)})"
+    ),
     "n_lines": f"size({_LINES})",
     "n_capitals": _count_of(r"\p{Lu}"),
     "n_digits": _count_of("[0-9]"),

@@ -82,7 +82,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licences, and the same as one comma-separated text for tools without arrays."""
     found = licenses.scan_licenses(read_table(spark, data_dir, "documents"), licenses.known_licenses(spark))
-    return found.selectExpr("doc_id", "license_id", "array_join(licenses, ',') AS licenses", "size(licenses) AS n_licenses")
+    return found.selectExpr(
+        "doc_id", "license_id", "array_join(licenses, ',') AS licenses", "size(licenses) AS n_licenses"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def suspect_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> DataF
     keyed = pieces.where(F.length("data") >= window).withColumn("piece", F.xxhash64("id", "tie", "start"))
     (size,) = keyed.selectExpr("coalesce(sum(length(data)), 0)").first()
     buckets = 2 * size // (window - anchor_bytes + 2) // RUNS_PER_BUCKET + 1
-    runs = keyed.select("piece", "data").mapInArrow(lambda rows: _send_runs(rows, window, anchor_bytes, buckets), PARCELS)
+    runs = keyed.select("piece", "data").mapInArrow(
+        lambda rows: _send_runs(rows, window, anchor_bytes, buckets), PARCELS
+    )
     suspects = runs.groupBy("bucket").applyInArrow(lambda parcels: _repeated_runs(parcels, buckets), PARCELS)
     spans = suspects.groupBy("bucket").applyInArrow(
         lambda parcels: _segments(parcels, window), "piece long, offset int, length int"
@@ -53,7 +55,9 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, window:
         chosen = _choose_anchors(data[begin : begin + STRETCH], choices, anchor_bytes)
         opens = run_starts(chosen)
         # Runs also end where a piece's windows begin and end.
-        edges = offsets[np.searchsorted(offsets, begin) : np.searchsorted(offsets, begin + STRETCH, side="right")] - begin
+        edges = offsets[
+            np.searchsorted(offsets, begin) : np.searchsorted(offsets, begin + STRETCH, side="right")
+        ] - begin
         edges = np.concatenate((edges, edges - window + 1))
         opens[edges[(edges >= 0) & (edges < len(opens))]] = True
         firsts = np.flatnonzero(opens)
@@ -97,7 +101,9 @@ def _mark_repeated(runs: np.ndarray) -> np.ndarray:
     return leads
 
 
-def _send_runs(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_runs(
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
     """Send one run per anchor to the anchor's bucket. The others are known to repeat and spread by their piece."""
     for batch in batches:
         data, offsets = flat_bytes(batch["data"])
@@ -129,5 +135,9 @@ def _segments(parcels: pa.Table, window: int) -> pa.Table:
     regular = np.repeat(starts, forced) + ranges(np.zeros_like(forced), forced) * MOST_WINDOWS_PER_SEGMENT
     cuts = np.union1d(regular, marks[1:][np.diff(marks) >= 2 * window])
     stops = np.minimum(np.append(cuts[1:], ends[-1]), ends[np.searchsorted(starts, cuts, side="right") - 1])
-    columns = [pieces[cuts >> 32].view(np.int64), (cuts & 0xFFFFFFFF).astype(np.int32), (stops - cuts + window - 1).astype(np.int32)]
+    columns = [
+        pieces[cuts >> 32].view(np.int64),
+        (cuts & 0xFFFFFFFF).astype(np.int32),
+        (stops - cuts + window - 1).astype(np.int32),
+    ]
     return pa.table(columns, ["piece", "offset", "length"])

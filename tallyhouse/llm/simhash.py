@@ -44,7 +44,9 @@ def simhash_groups(
     row and connect their groups. A row without an id is in no group: its ``component_id`` is null. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    keyed = docs.select(column(id_column).cast("long").alias("id"), fingerprint(text_column, shingle_words).alias("bits"))
+    keyed = docs.select(
+        column(id_column).cast("long").alias("id"), fingerprint(text_column, shingle_words).alias("bits")
+    )
     with Scratch(docs.sparkSession) as scratch, lean_jobs(docs.sparkSession):
         prints = scratch.materialize(keyed)
         distinct = scratch.materialize(aggregate(prints.where("id IS NOT NULL"), ["bits"], node="min(id)"))

@@ -54,7 +54,9 @@ def remove_repeats(
         "id": F.coalesce(column(id_column).cast("long"), F.lit(LAST_ID)),
         "tie": F.xxhash64(utf8(text_column), column(id_column).isNull()),
     }
-    pieces = docs.select(*(key.alias(name) for name, key in identity.items()), F.lit(0).alias("start"), utf8(text_column).alias("data"))
+    pieces = docs.select(
+        *(key.alias(name) for name, key in identity.items()), F.lit(0).alias("start"), utf8(text_column).alias("data")
+    )
     with Scratch(docs.sparkSession) as scratch, lean_jobs(docs.sparkSession):
         found = []
         for share in ANCHOR_SHARES:
@@ -65,12 +67,16 @@ def remove_repeats(
     marked = carried(docs, **identity).join(covered, ["id", "tie"], "left")
     text = F.coalesce(F.col("row")[text_column].cast("binary"), F.lit(b""))
     # Texts without a repeat need not visit Python.
-    cut = marked.select("row", _cut(F.when(F.col("covered").isNotNull(), text), F.col("covered"), whole_characters).alias("cut"))
+    cut = marked.select(
+        "row", _cut(F.when(F.col("covered").isNotNull(), text), F.col("covered"), whole_characters).alias("cut")
+    )
     spans = F.coalesce("cut.spans", F.array().cast(SPANS))
     return unpacked(cut, {"spans": spans, "kept_bytes": F.coalesce("cut.kept_bytes", text)})
 
 
-def _distinct_suspects(scratch: Scratch, pieces: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _distinct_suspects(
+    scratch: Scratch, pieces: DataFrame, window: int, anchor_bytes: int
+) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of equal suspect segments, and the spans of the others, which repeat it."""
     with Scratch(scratch.spark) as own:
         segments = own.materialize(suspect_segments(pieces, window, anchor_bytes), BULKY_ROWS)
@@ -88,7 +94,9 @@ def _repeats_among(scratch: Scratch, segments: DataFrame, window: int, suffixes_
     (size,) = segments.selectExpr("coalesce(sum(length(data)), 0)").first()
     in_order = segments.repartitionByRange(size // (4 * suffixes_per_task) + 1, "id", "tie", "start")
     blocks = scratch.materialize(
-        in_order.sortWithinPartitions("id", "tie", "start").mapInArrow(lambda rows: _pack_blocks(rows, suffixes_per_task), BLOCKS),
+        in_order.sortWithinPartitions("id", "tie", "start").mapInArrow(
+            lambda rows: _pack_blocks(rows, suffixes_per_task), BLOCKS
+        ),
         BULKY_ROWS,
     )
     repeats = SuffixSort(scratch, suffixes_per_task).repeats(blocks.drop("origins"), size, window)
@@ -124,7 +132,9 @@ def _spans_of_block(block: pa.Table, parcels: pa.Table, window: int) -> pa.Table
 
 def _cut(data: Column, covered: Column, whole_characters: bool) -> Column:
     """The union of the covered spans, and the bytes outside them; null for null."""
-    result = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})), "kept_bytes": pa.binary()})
+    result = pa.struct(
+        {"spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})), "kept_bytes": pa.binary()}
+    )
 
     def cut_one(text: bytes, covered: list[dict]) -> dict:
         spans, kept, reached = [], [], 0
@@ -139,6 +149,8 @@ def _cut(data: Column, covered: Column, whole_characters: bool) -> Column:
 
     @F.arrow_udf(f"spans {SPANS}, kept_bytes binary")
     def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut_one(text.as_py(), own.as_py()) if own.is_valid else {} for text, own in zip(texts, spans)], result)
+        return pa.array(
+            [cut_one(text.as_py(), own.as_py()) if own.is_valid else {} for text, own in zip(texts, spans)], result
+        )
 
     return cut_spans(data, covered)

@@ -143,7 +143,9 @@ class CoverOrder:
         symbol, rank = self.level.width, self.rank_width
         rank_at, tail_at = 2 * symbol + ((residue + shift) % 3 - 1) * rank, 2 * symbol + 2 * rank
         picked = np.take(records, members, axis=0)
-        parts = picked[:, : shift * symbol], picked[:, rank_at : rank_at + rank], picked[:, tail_at + shift * symbol : -OFFSET.itemsize]
+        parts = picked[:, : shift * symbol], picked[:, rank_at : rank_at + rank], picked[
+            :, tail_at + shift * symbol : -OFFSET.itemsize
+        ]
         return np.hstack(parts)
 
 
@@ -168,7 +170,9 @@ def offsets_in(records: np.ndarray) -> np.ndarray:
 
 def rank_records(ranks: np.ndarray, width: int, records: np.ndarray) -> np.ndarray:
     """Records of ranks in ``width`` bytes, with the offsets of the given ones."""
-    return np.hstack((ranks.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :], records[:, -OFFSET.itemsize :]))
+    return np.hstack(
+        (ranks.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :], records[:, -OFFSET.itemsize :])
+    )
 
 
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,9 @@ def tile_pairs(scratch: Scratch, members: DataFrame, tile_size: int) -> DataFram
         "bucket", "tile", "members", "explode(sequence(0, tiles - 1)) AS partner"
     )
     pairs = aggregate(
-        copies.selectExpr("bucket", "least(tile, partner) AS low", "greatest(tile, partner) AS high", "tile", "members"),
+        copies.selectExpr(
+            "bucket", "least(tile, partner) AS low", "greatest(tile, partner) AS high", "tile", "members"
+        ),
         ["bucket", "low", "high"],
         left="any_value(IF(tile = low, members, NULL), true)",
         right="any_value(IF(tile = high, members, NULL), true)",
@@ -53,7 +55,9 @@ def with_component(scratch: Scratch, nodes: DataFrame, links: DataFrame) -> Data
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def contracted() -> pa.RecordBatch:
-        return pa.record_batch(list(spanning_links(*(np.concatenate([batch[end] for batch in held]) for end in "ab"))), ["a", "b"])
+        return pa.record_batch(
+            list(spanning_links(*(np.concatenate([batch[end] for batch in held]) for end in "ab"))), ["a", "b"]
+        )
 
     held, count = [], 0
     for batch in batches:

@@ -112,7 +112,9 @@ class Archive:
         """
         headers = self._read("headers", HEADER_SCHEMA)
         is_revisit = (warc_field("WARC-Type") == "revisit") & (F.col("length") == 0)
-        referring = headers.withColumns({"revisit": is_revisit, "target": F.when(is_revisit, warc_field("WARC-Refers-To"))})
+        referring = headers.withColumns(
+            {"revisit": is_revisit, "target": F.when(is_revisit, warc_field("WARC-Refers-To"))}
+        )
         named = headers.where(~is_revisit).select(warc_field("WARC-Record-ID").alias("target"), "address")
         targets = named.join(referring.select("target").distinct(), "target")
         with Scratch(self.spark) as scratch:
@@ -126,7 +128,9 @@ class Archive:
                 )
             )
         payloads = self._read("payloads", PAYLOAD_SCHEMA)
-        intact = payloads.select("address", F.when(_address("payload") == F.col("address"), F.col("payload")).alias("stored"))
+        intact = payloads.select(
+            "address", F.when(_address("payload") == F.col("address"), F.col("payload")).alias("stored")
+        )
         verified = "coalesce(stored, raise_error('payload ' || lower(hex(address)) || ' is damaged or missing'))"
         return salted_join(resolved, intact, ["address"], "left").selectExpr(
             "header", f"IF(revisit, X'', {verified}) AS payload", f"IF(dangling, NULL, {verified}) AS full_payload"
@@ -136,7 +140,9 @@ class Archive:
         return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{name}")
 
 
-def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10_000, compression: str = "none") -> None:
+def write_warc_files(
+    records: DataFrame, folder: str, records_per_file: int = 10_000, compression: str = "none"
+) -> None:
     """Write records as WARC files into a new folder, plain or with ``gzip``."""
     blocks = records.select(F.concat(utf8("header"), utf8("payload")).cast("string"))
     blocks.write.option("maxRecordsPerFile", records_per_file).text(folder, compression=compression, lineSep=BLANK_LINE)

@@ -20,7 +20,9 @@ def prose(seed: object, words: int) -> str:
     """Invented words in sentences and lines."""
     draws = random.Random(str(seed))
     return "".join(
-        "".join(draws.choices(_SYLLABLES, k=draws.randint(1, 4))) + draws.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0]
+        "".join(
+            draws.choices(_SYLLABLES, k=draws.randint(1, 4))
+        ) + draws.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0]
         for _ in range(words)
     ).strip()
 
@@ -28,7 +30,12 @@ def prose(seed: object, words: int) -> str:
 def junk(seed: int) -> str:
     """Prose spoilt in one of four ways."""
     words = prose(("junk", seed), 80 + seed).split()
-    spoilt = ("### ".join(words), "!! ".join(words).upper(), " | ".join(words), " ".join(word for word in words[:8] for _ in range(20)))
+    spoilt = (
+        "### ".join(words),
+        "!! ".join(words).upper(),
+        " | ".join(words),
+        " ".join(word for word in words[:8] for _ in range(20)),
+    )
     return spoilt[seed % 4]
 
 
@@ -71,8 +78,19 @@ def write_datasets(folder: Path, empty: bool = False) -> str:
     """The four corpus datasets with nulls, copies, and empty and long values, or with no rows."""
     shared = prose("shared", 70)
     texts = [prose(number, 60 + 7 * number) for number in range(40)] + [junk(number) for number in range(24)]
-    texts += [None, "", " \t\n", "one", "a b a b a b", "x\n\nx\n \n \nx\r\ny", "😀 a\u00a0b\u2003c\x1cd <&>", prose("long", 30_000)]
-    texts += [texts[3], texts[3], texts[30] + " end", f"{texts[5]}é{shared}", f"{prose('other', 90)}è{shared}", "z" * 3000]
+    texts += [
+        None,
+        "",
+        " \t\n",
+        "one",
+        "a b a b a b",
+        "x\n\nx\n \n \nx\r\ny",
+        "😀 a\u00a0b\u2003c\x1cd <&>",
+        prose("long", 30_000),
+    ]
+    texts += [
+        texts[3], texts[3], texts[30] + " end", f"{texts[5]}é{shared}", f"{prose('other', 90)}è{shared}", "z" * 3000
+    ]
     sources = ["web", "Web", None, "", "books", "é", "😀", "\uffff", "web", "web"]
     urls = [
         None, "", "example.com/en/", "://", "http://com", "http://com/", "HTTP://WWW.Example.COM/en/a?x=/es/",
@@ -80,8 +98,29 @@ def write_datasets(folder: Path, empty: bool = False) -> str:
         "http://x.net/es/#y", "http://x.net?/fr/", "http://x.net:80/fr/", "http://É.net/fr/\n", "x://.net/es/://com/",
         "http://www.example.com.evil.org/en/", "http://a.www.example.com/en/",
     ]
-    bodies = [None, "", "é" * 500, "é" * 500, "x" * 999, "x" * 999, "\r\n\r\nWARC/1.1\r\n" * 100, "é" * 500, prose("page", 9000)]
-    vectors = [[1.0, 0.0], [1.0, 0.0], [1.0, 0.3], [1.0, 0.7], [0.0, 0.0], None, [1.0, None], [float("nan"), 1.0], [], [1.0, 0.0]]
+    bodies = [
+        None,
+        "",
+        "é" * 500,
+        "é" * 500,
+        "x" * 999,
+        "x" * 999,
+        "\r\n\r\nWARC/1.1\r\n" * 100,
+        "é" * 500,
+        prose("page", 9000),
+    ]
+    vectors = [
+        [1.0, 0.0],
+        [1.0, 0.0],
+        [1.0, 0.3],
+        [1.0, 0.7],
+        [0.0, 0.0],
+        None,
+        [1.0, None],
+        [float("nan"), 1.0],
+        [],
+        [1.0, 0.0],
+    ]
     tables = {
         "documents": {
             "doc_id": pa.array([3 * number - 5 for number in range(len(texts))], pa.int64()),

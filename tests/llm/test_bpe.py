@@ -22,7 +22,9 @@ def vocabulary() -> bpe.Vocabulary:
 
 
 def library_encoder(vocabulary: bpe.Vocabulary):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def assert_encodes_like_the_library(vocabulary: bpe.Vocabulary, texts: list[str]) -> None:
@@ -34,8 +36,12 @@ def assert_encodes_like_the_library(vocabulary: bpe.Vocabulary, texts: list[str]
 
 def test_awkward_texts(vocabulary):
     spaces = "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u180e\u2000\u200b\u2028\u2029\u202f\u205f\u3000\ufeff"
-    texts = ["", " ", "it's I'LL we've", "<|endoftext|>", "a  b   \n\n c ", "½ ٣3 Ⅷ", "😀👩‍👩‍👧", "\0", prose("bpe", 3000)]
-    assert_encodes_like_the_library(vocabulary, texts + [f"a{space * times}b.{space}" for space in spaces for times in (1, 3)])
+    texts = [
+        "", " ", "it's I'LL we've", "<|endoftext|>", "a  b   \n\n c ", "½ ٣3 Ⅷ", "😀👩‍👩‍👧", "\0", prose("bpe", 3000)
+    ]
+    assert_encodes_like_the_library(
+        vocabulary, texts + [f"a{space * times}b.{space}" for space in spaces for times in (1, 3)]
+    )
 
 
 def test_every_character_is_split_like_the_library_does(vocabulary):
@@ -51,13 +57,20 @@ def test_a_vocabulary_survives_the_trip_to_the_executors(vocabulary):
 
 def test_very_long_pieces(vocabulary):
     letters = "".join(random.Random(0).choices("etaoinshré", k=20_000))
-    assert_encodes_like_the_library(vocabulary, ["a" * 30_001, " " * 5000 + "x", "=" * 513, "ab" * 4000, letters, "語" * 700])
+    assert_encodes_like_the_library(
+        vocabulary, ["a" * 30_001, " " * 5000 + "x", "=" * 513, "ab" * 4000, letters, "語" * 700]
+    )
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", min_size=1, max_size=30), min_size=1))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
+    st.lists(st.text("ab", min_size=1, max_size=30), min_size=1),
+)
 def test_vocabularies_whose_ranks_are_in_any_order(tokens, words):
-    ranks = {token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + [t.encode() for t in tokens])}
+    ranks = {
+        token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + [t.encode() for t in tokens])
+    }
     assert_encodes_like_the_library(bpe.Vocabulary(ranks), [*words, "".join(words) * (600 // len("".join(words)) + 1)])
 
 
@@ -84,6 +97,9 @@ def test_the_query_matches_the_library(spark, corpus_folders, vocabulary, data):
     encode, expected = library_encoder(vocabulary), []
     for doc in queries.read_table(spark, corpus_folders[data], "documents").collect():
         ids = encode(doc.text or "")
-        digests = (hashlib.sha256(value).hexdigest() for value in (struct.pack(f"<{len(ids)}I", *ids), (doc.text or "").encode()))
+        digests = (
+            hashlib.sha256(value).hexdigest()
+            for value in (struct.pack(f"<{len(ids)}I", *ids), (doc.text or "").encode())
+        )
         expected.append((doc.doc_id, len(ids), *digests))
     assert sorted(map(tuple, queries.token_round_trip(spark, corpus_folders[data]).collect())) == sorted(expected)

@@ -13,7 +13,16 @@ from tallyhouse.llm.quality_rules import RuleEstimate
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import assert_clashing_kept, documents, frame, junk, prose, with_clashing
 
-URL_RULES = ["# comment", "block ads*.example/", "block /*.exe", "allow a.example/x+y(1)", "block a.example/x", "allow tie.test/", "block tie.test/", "block *z*"]
+URL_RULES = [
+    "# comment",
+    "block ads*.example/",
+    "block /*.exe",
+    "allow a.example/x+y(1)",
+    "block a.example/x",
+    "allow tie.test/",
+    "block tie.test/",
+    "block *z*",
+]
 URL_CASES = [
     ("http://ads7.example/", "ads*.example/", "block"),
     ("http://m.ads.example/a", "ads*.example/", "block"),
@@ -53,10 +62,18 @@ def test_licences_match_in_any_layout_but_not_with_other_words(spark):
     cases = [
         (f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n{mit}\n", "MIT", ["MIT"]),
         (f"/* © 1999 Nobody Ltd\r\n{commented}\r\n */", "MIT", ["MIT"]),
-        (bsd.replace("1. ", "* ").replace("2. ", "- ").replace("copyright holder", "copyright\nowner"), "BSD-3-Clause", ["BSD-3-Clause"]),
+        (
+            bsd.replace("1. ", "* ").replace("2. ", "- ").replace("copyright holder", "copyright\nowner"),
+            "BSD-3-Clause",
+            ["BSD-3-Clause"],
+        ),
         (f"Copyright 2001 Nobody\nAll rights reserved.\n\n{LICENSE_TEXTS['ISC']}", "ISC", ["ISC"]),
         (f"{prose(1, 50)}\n\n{LICENSE_TEXTS['MPL-2.0']}\n\n{prose(2, 50_000)}", None, ["MPL-2.0"]),
-        (f"{prose(3, 50)}\nLicenced under CC BY-NC 4.0\nAll rights reserved.", None, ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"]),
+        (
+            f"{prose(3, 50)}\nLicenced under CC BY-NC 4.0\nAll rights reserved.",
+            None,
+            ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"],
+        ),
         (mit.replace("free of charge", "for a fee"), None, []),
         ("It is not released under the MIT License.", None, []),
         ("Copyright 2020 Nobody", None, []),
@@ -65,13 +82,17 @@ def test_licences_match_in_any_layout_but_not_with_other_words(spark):
     ]
     rows = [(number or None, text) for number, (text, _, _) in enumerate(cases)]
     found = licenses.scan_licenses(documents(spark, rows + rows[:2]), licenses.known_licenses(spark)).collect()
-    assert sorted((row.doc_id or 0, row.license_id, row.licenses) for row in found) == [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert sorted(
+        (row.doc_id or 0, row.license_id, row.licenses) for row in found
+    ) == [(n, *case[1:]) for n, case in enumerate(cases)]
 
 
 @pytest.mark.parametrize("data", ["generated", "empty"])
 def test_the_licence_query_finds_notices_on_their_own_line(spark, corpus_folders, data):
     docs = queries.read_table(spark, corpus_folders[data], "documents").collect()
-    found = {row.doc_id: row.licenses.split(",") for row in queries.document_licenses(spark, corpus_folders[data]).collect()}
+    found = {
+        row.doc_id: row.licenses.split(",") for row in queries.document_licenses(spark, corpus_folders[data]).collect()
+    }
     assert len(found) == len(docs)
     for doc in docs:
         assert "MIT" in found[doc.doc_id] or "Released under the MIT License." not in doc.text.split("\n")
@@ -91,7 +112,9 @@ def test_estimates_tell_a_dear_rule_from_a_cheap_one(spark):
 
 
 def test_the_cascade_stops_at_the_first_failure_and_runs_no_python(spark):
-    rows = [(number, junk(number)) for number in range(4)] + [(4, None), (5, ""), (None, prose(0, 100)), (None, prose(0, 100))]
+    rows = [(number, junk(number)) for number in range(4)] + [
+        (4, None), (5, ""), (None, prose(0, 100)), (None, prose(0, 100))
+    ]
     result = quality_rules.apply_rules(documents(spark, rows).selectExpr("*", "0 AS kept"), measures=["n_words"])
     verdicts = sorted(((row.doc_id, row.failed_rule, row.kept) for row in result.collect()), key=str)
     failed = ["symbols", "capitals", "symbols", "repeated_phrases", "too_short", "too_short"]
@@ -107,7 +130,9 @@ def test_the_ranker_learns_from_preferences_that_a_middle_value_is_best():
     features = draws.uniform(-1, 1, (600, 2))
     one, other = draws.integers(0, 400, (2, 4000))
     merit = -np.abs(features[:, 0])
-    ranker = fit_ranker(features, np.where(merit[one] > merit[other], one, other), np.where(merit[one] > merit[other], other, one))
+    ranker = fit_ranker(
+        features, np.where(merit[one] > merit[other], one, other), np.where(merit[one] > merit[other], other, one)
+    )
     assert np.corrcoef(ranker.basis(features[400:]) @ ranker.weights, merit[400:])[0, 1] > 0.98
 
 
@@ -123,7 +148,9 @@ def test_the_classifier_on_odd_rows_and_with_a_given_quantile(spark):
     assert len({row.score for row in scored if not row.text}) == 1
     assert_clashing_kept(result)
     half = fit_quality_model(docs, labels, reject_share=0.5, n_pairs=2000)
-    assert 0.45 < half.reject_share <= 0.5 and half.apply(docs).where("NOT kept").count() == round(204 * half.reject_share)
+    assert 0.45 < half.reject_share <= 0.5 and half.apply(docs).where("NOT kept").count() == round(
+        204 * half.reject_share
+    )
     assert fit_quality_model(docs, labels.where("quality = 1")).apply(docs).where("NOT kept").isEmpty()
 
 

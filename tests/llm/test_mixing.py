@@ -22,17 +22,25 @@ SIZES = [("a", 10), ("b", 40), ("c", 950), ("d", 0), (None, 1000), ("e", None)]
     ],
 )
 def test_the_excess_of_full_sources_is_shared_by_weight(spark, weights, share, expected):
-    rates = mixing.source_rates(frame(spark, "source string, size long", SIZES), weights, F.col("size"), share).collect()
-    assert {row.source: row.target for row in rates} == pytest.approx({source: expected.get(source, 0) for source, _ in SIZES})
+    rates = mixing.source_rates(
+        frame(spark, "source string, size long", SIZES), weights, F.col("size"), share
+    ).collect()
+    assert {row.source: row.target for row in rates} == pytest.approx(
+        {source: expected.get(source, 0) for source, _ in SIZES}
+    )
 
 
 def test_documents_are_repeated_by_their_rate_alike_in_any_partitioning(spark):
     rows = [(number, "hot" if number % 4 else "rare", "two words") for number in range(4000)]
-    docs = with_clashing(frame(spark, "doc_id long, source string, text string", [*rows, (None, "rare", None), (0, "rare", "")]))
+    docs = with_clashing(
+        frame(spark, "doc_id long, source string, text string", [*rows, (None, "rare", None), (0, "rare", "")])
+    )
     mixed = mixing.mix_sources(docs, {"hot": 2, "rare": 3})
     copies = Counter((row.doc_id, row.source) for row in mixed.where("text != ''").collect())
     assert mixed.columns == docs.columns
-    assert {source: {n for (_, own), n in copies.items() if own == source} for source in ("hot", "rare")} == {"hot": {1}, "rare": {2, 3}}
+    assert {
+        source: {n for (_, own), n in copies.items() if own == source} for source in ("hot", "rare")
+    } == {"hot": {1}, "rare": {2, 3}}
     assert sum(n for (_, source), n in copies.items() if source == "rare") == pytest.approx(2400, rel=0.03)
     assert sum(copies.values()) == pytest.approx(4000, rel=0.03)
     assert mixing.mix_sources(docs.repartition(7), {"hot": 2, "rare": 3}).exceptAll(mixed).isEmpty()

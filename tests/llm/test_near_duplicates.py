@@ -61,7 +61,9 @@ def test_some_mask_avoids_any_bits_within_the_radius(radius):
 def test_simhash_groups_with_a_crowd_of_near_copies_in_small_tiles(spark):
     words, draws = prose("crowd", 300).split(), random.Random(0)
     texts = [" ".join(word if draws.random() > 0.006 else "edit" for word in words) for _ in range(150)]
-    texts += [None, "", " \n", "One", "oNE", "É", "é", "a b c", prose("long", 70_000), *(prose(n, 30) for n in range(20))]
+    texts += [
+        None, "", " \n", "One", "oNE", "É", "é", "a b c", prose("long", 70_000), *(prose(n, 30) for n in range(20))
+    ]
     rows = [(1000 - 7 * number, text) for number, text in enumerate(texts)]
     rows += [rows[0], (rows[-1][0], texts[-2])]
     result = simhash_groups(documents(spark, [*rows, (None, "one")]), tile_size=4).collect()
@@ -78,7 +80,9 @@ def test_one_document_of_each_group_stays(spark):
 @pytest.mark.parametrize("data", ["generated", "empty"])
 def test_the_simhash_query_matches_all_pairs(spark, corpus_folders, data):
     rows = queries.read_table(spark, corpus_folders[data], "documents").select("doc_id", "text").collect()
-    assert sorted(map(tuple, queries.simhash_near_duplicates(spark, corpus_folders[data]).collect())) == plain_simhash_groups(rows)
+    assert sorted(
+        map(tuple, queries.simhash_near_duplicates(spark, corpus_folders[data]).collect())
+    ) == plain_simhash_groups(rows)
 
 
 @pytest.mark.parametrize("width", [2, 64, 1500])
@@ -93,9 +97,13 @@ def test_embedding_groups_near_the_threshold_in_small_tiles(spark):
     draws = np.random.default_rng(0)
     crowd = (draws.standard_normal(16) + 0.33 * draws.standard_normal((120, 16))).tolist()
     angle = np.arccos(0.93)
-    vectors = [(vector, "a") for vector in crowd + crowd[:3] * 4] + [(crowd[0], "b"), (crowd[0], None), (crowd[0], None)]
+    vectors = [(vector, "a") for vector in crowd + crowd[:3] * 4] + [
+        (crowd[0], "b"), (crowd[0], None), (crowd[0], None)
+    ]
     vectors += [([np.cos(turn).item(), np.sin(turn).item()], "a") for turn in (0, angle - 1e-9, -angle - 1e-9)]
-    vectors += [(odd, "a") for odd in (None, [], [0.0, -0.0], [1.0, None], [float("inf"), 1.0], [float("nan"), 1.0])] * 2
+    vectors += [
+        (odd, "a") for odd in (None, [], [0.0, -0.0], [1.0, None], [float("inf"), 1.0], [float("nan"), 1.0])
+    ] * 2
     rows = [(500 - number, vector, label) for number, (vector, label) in enumerate(vectors)]
     table = frame(spark, "vec_id long, embedding array<double>, label string", [*rows, (None, crowd[0], "a")])
     result = embedding_groups(with_clashing(table), tile_size=16).collect()
@@ -106,10 +114,16 @@ def test_embedding_groups_near_the_threshold_in_small_tiles(spark):
 def test_rows_that_share_an_id_connect_their_groups(spark):
     rows = [(1, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [0.0, 1.0]), (3, [0.0, 1.0])]
     result = embedding_groups(frame(spark, "vec_id long, embedding array<float>", rows), label_column=None)
-    assert sorted(map(tuple, result.collect())) == [(1, 1, 1, True), *[(3, 2, 1, False)] * 2, (5, 1, 1, False), (5, 2, 1, False)]
+    assert sorted(map(tuple, result.collect())) == [
+        (1, 1, 1, True), *[(3, 2, 1, False)] * 2, (5, 1, 1, False), (5, 2, 1, False)
+    ]
 
 
 @pytest.mark.parametrize("data", ["generated", "awkward", "empty"])
 def test_the_embedding_query_matches_all_pairs(spark, corpus_folders, data):
-    rows = queries.read_table(spark, corpus_folders[data], "embeddings").select("vec_id", "embedding", "label").collect()
-    assert sorted(map(tuple, queries.embedding_near_duplicates(spark, corpus_folders[data]).collect())) == plain_embedding_groups(rows)
+    rows = queries.read_table(
+        spark, corpus_folders[data], "embeddings"
+    ).select("vec_id", "embedding", "label").collect()
+    assert sorted(
+        map(tuple, queries.embedding_near_duplicates(spark, corpus_folders[data]).collect())
+    ) == plain_embedding_groups(rows)

@@ -68,7 +68,9 @@ def test_equal_windows_get_equal_anchors_and_every_window_gets_one():
     passage = prose("passage", 9000).encode()
     texts = [passage, b"x" * 100, b"ab" * 200 + passage + b"!", passage[77:]]
     offsets = offsets_of([len(text) for text in texts])
-    runs = repeat_screen.anchor_runs(np.frombuffer(b"".join(texts), np.uint8), offsets, np.arange(4, dtype=np.uint64), 100, 35)
+    runs = repeat_screen.anchor_runs(
+        np.frombuffer(b"".join(texts), np.uint8), offsets, np.arange(4, dtype=np.uint64), 100, 35
+    )
     anchors, covered = {}, []
     for anchor, piece, start, windows, _ in runs.tolist():
         for at in range(start, start + windows):
@@ -83,7 +85,10 @@ def test_the_suffix_sort_alone_finds_every_repeat_through_several_recursions(spa
     segments = [base[draws.randrange(300) :][: draws.randint(depth, 600)] + bytes([number]) for number in range(16)]
     segments += [b"\0" * 2500, b"abc" * 300, base]
     groups = [segments[start : start + 4] for start in range(0, len(segments), 4)]
-    rows = [(7 * number, b"".join(group), np.array([len(s) for s in group], "<u4").tobytes()) for number, group in enumerate(groups)]
+    rows = [
+        (7 * number, b"".join(group), np.array([len(s) for s in group], "<u4").tobytes())
+        for number, group in enumerate(groups)
+    ]
     seen, expected = set(), set()
     for number, group in enumerate(groups):
         for begin, segment in zip(offsets_of([len(s) for s in group]).tolist(), group):
@@ -101,7 +106,16 @@ def test_odd_rows_and_hot_passages_match_brute_force(spark):
     passage, exact = prose("hot", 60), "".join(random.Random(0).choices("abcdefghij", k=100))
     texts = [f"{prose(number, 20)} {passage} {prose(-number, 9)}" for number in range(1, 60)]
     texts += [None, "", "short", "short", f"1{exact}2", f"3{exact}4", f"5{exact[:99]}6", exact[:50], exact[50:]]
-    texts += ["a" * 150_000, "a" * 100, "é" * 51, "ab" * 400, texts[0], prose("long", 20_000) * 2, f"è{passage}", f"é{passage}"]
+    texts += [
+        "a" * 150_000,
+        "a" * 100,
+        "é" * 51,
+        "ab" * 400,
+        texts[0],
+        prose("long", 20_000) * 2,
+        f"è{passage}",
+        f"é{passage}",
+    ]
     rows = [(10 * number - 20, text) for number, text in enumerate(texts)]
     result = remove_repeats(documents(spark, [*rows, rows[0], rows[1], (None, passage)]), suffixes_per_task=3000)
     expected = brute_force([(text or "").encode() for text in (*texts, passage)], 100)

@@ -31,7 +31,9 @@ def as_bytes(records) -> list[tuple[bytes, bytes]]:
 
 
 def test_the_largest_page_is_the_response(records):
-    described = records.select(warc.page_id_in("WARC-Record-ID"), warc.warc_field("warc-type"), warc.page_id_in("WARC-Refers-To"))
+    described = records.select(
+        warc.page_id_in("WARC-Record-ID"), warc.warc_field("warc-type"), warc.page_id_in("WARC-Refers-To")
+    )
     responses = [(number, "response", None) for number in (3, 3, 4, 5, None)]
     assert sorted(map(tuple, described.collect()), key=str) == [(1, "revisit", 3), (2, "revisit", 3), *responses]
 
