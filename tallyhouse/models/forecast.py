@@ -75,13 +75,14 @@ def _with_seasons(months: DataFrame) -> DataFrame:
     # What a month at the origin's level would have shown: older months count as smaller ones.
     aged = with_sql(months, calendar_month="month(month)", exposure="weight * pow(growth, -months_back / 12)")
     cell = (*SERIES, "calendar_month")
-    usual = f"{_sum('weight * orders')} * try_divide({_sum('exposure', 'calendar_month')}, {_sum('exposure')})"
+    everywhere, in_month, in_series = (_sum("weight * orders", *keys) for keys in ((), ("calendar_month",), SERIES))
+    usual = f"{everywhere} * try_divide({_sum('exposure', 'calendar_month')}, {_sum('exposure')})"
     sums = with_sql(
         aged,
         level=f"try_divide({_sum('weight * revenue', *SERIES)}, {_sum('exposure', *SERIES)})",
-        common_season=f"({_sum('weight * orders', 'calendar_month')} + {PRIOR_ORDERS}) / (coalesce({usual}, 0) + {PRIOR_ORDERS})",
+        common_season=f"({in_month} + {PRIOR_ORDERS}) / (coalesce({usual}, 0) + {PRIOR_ORDERS})",
         seen=_sum("weight * orders", *cell),
-        expected=f"{_sum('weight * orders', 'calendar_month')} * try_divide({_sum('weight * orders', *SERIES)}, {_sum('weight * orders')})",
+        expected=f"{in_month} * try_divide({in_series}, {everywhere})",
         chance=_sum("weight * weight * orders", *cell),
     )
     # The latest twelve months hold each series and calendar month once.

@@ -175,7 +175,8 @@ applied AS MATERIALIZED (
 outcomes AS (
     SELECT source_file, row_num, order_id,
            CASE WHEN NOT accepted THEN 'rejected'
-                WHEN NOT EXISTS (FROM applied a WHERE a.order_id = r.order_id AND a.source_file = r.source_file) THEN 'superseded'
+                WHEN NOT EXISTS (FROM applied a WHERE a.order_id = r.order_id AND a.source_file = r.source_file)
+                    THEN 'superseded'
                 WHEN order_id IN (SELECT order_id FROM loaded)
                   OR EXISTS (FROM applied a WHERE a.order_id = r.order_id AND a.source_file < r.source_file) THEN 'updated'
                 ELSE 'inserted' END AS outcome

@@ -121,7 +121,8 @@ WITH compared AS (
            (coalesce(sum(r.revenue), 0) - coalesce(min(s.revenue), 0))::DECIMAL(23,2) AS revenue_gap
     FROM restored_orders r FULL JOIN stored_orders s USING (order_id) GROUP BY order_id)
 SELECT order_id,
-       CASE WHEN copies = 0 THEN 'lost' WHEN NOT is_stored THEN 'extra' WHEN copies > 1 THEN 'repeated' ELSE 'changed' END AS status,
+       CASE WHEN copies = 0 THEN 'lost' WHEN NOT is_stored THEN 'extra'
+            WHEN copies > 1 THEN 'repeated' ELSE 'changed' END AS status,
        copies, IF(status IN ('lost', 'extra'), NULL, changed) AS changed_columns, revenue_gap
 FROM compared WHERE status != 'changed' OR changed != ''"""
 
