@@ -8,7 +8,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhouse.llm.arrays import run_starts
 
@@ -67,7 +66,7 @@ class DirectOrder:
 
     def records(self, block: Block, positions: np.ndarray) -> np.ndarray:
         """The records of the suffixes at some positions."""
-        return np.hstack((windows(self.level.symbols(block), positions, self.level.depth), _offset_bytes(positions)))
+        return _joined(windows(self.level.symbols(block), positions, self.level.depth), _offset_bytes(positions))
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         """For each record the number of those with a smaller prefix."""
@@ -106,22 +105,22 @@ class CoverOrder:
         symbols, ranks = self.level.symbols(block), block["ranks"].reshape(-1, self.rank_width)
         # The next positions at 1 and at 2 modulo 3, as indexes into the two halves of the sample.
         one, two = (positions + 1) // 3, (len(symbols) + 1) // 3 + positions // 3
-        return np.hstack((
+        return _joined(
             windows(symbols, positions, 2),
             np.take(ranks, one, axis=0),
             np.take(ranks, two, axis=0),
             windows(symbols, positions + self.ranked_depth, self.level.depth - self.ranked_depth),
             _offset_bytes(positions),
-        ))
+        )
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         """For each record the number of those with a smaller prefix, by merging the three residues pairwise."""
         members = _by_residue(records)
-        ranks = np.zeros(len(records), np.int64)
+        picked, ranks = [np.take(records, own, axis=0) for own in members], np.zeros(len(records), np.int64)
         for first, second in ((0, 1), (1, 2), (2, 0)):
             shift = COMMON_SHIFT[first][second]
             both = np.concatenate((members[first], members[second]))
-            order, smaller = sort_keys(np.vstack([self._keys(records, members[r], r, shift) for r in (first, second)]))
+            order, smaller = sort_keys(np.vstack([self._keys(picked[r], r, shift) for r in (first, second)]))
             # A residue meets itself in two merges; its own smaller records count in the one where it is first.
             is_second = order >= len(members[first])
             seconds_before = np.concatenate(([0], np.cumsum(is_second)))[smaller]
@@ -130,23 +129,22 @@ class CoverOrder:
 
     def slots(self, records: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         """Twice the number of the sorted, distinct splitters below each record, plus one if it equals one."""
-        slots, bounds = np.zeros(len(records), np.int64), _by_residue(splitters)
+        slots, bounds = np.zeros(len(records), np.int64), [splitters[own] for own in _by_residue(splitters)]
         for own, members in enumerate(_by_residue(records)):
-            keys = {shift: self._keys(records, members, own, shift) for shift in set(COMMON_SHIFT[own])}
+            picked = np.take(records, members, axis=0)
+            keys = {shift: self._keys(picked, own, shift) for shift in set(COMMON_SHIFT[own])}
             slots[members] = sum(
-                _slots(keys[shift], self._keys(splitters, bounds[other], other, shift))
+                _slots(keys[shift], self._keys(bounds[other], other, shift))
                 for other, shift in enumerate(COMMON_SHIFT[own])
             )
         return slots
 
-    def _keys(self, records: np.ndarray, members: np.ndarray, residue: int, shift: int) -> np.ndarray:
+    def _keys(self, records: np.ndarray, residue: int, shift: int) -> np.ndarray:
         symbol, rank = self.level.width, self.rank_width
-        rank_at, tail_at = 2 * symbol + ((residue + shift) % 3 - 1) * rank, 2 * symbol + 2 * rank
-        picked = np.take(records, members, axis=0)
-        parts = picked[:, : shift * symbol], picked[:, rank_at : rank_at + rank], picked[
-            :, tail_at + shift * symbol : -OFFSET.itemsize
-        ]
-        return np.hstack(parts)
+        rank_at, tail_at = 2 * symbol + ((residue + shift) % 3 - 1) * rank, (2 + shift) * symbol + 2 * rank
+        return _joined(
+            records[:, : shift * symbol], records[:, rank_at : rank_at + rank], records[:, tail_at : -OFFSET.itemsize]
+        )
 
 
 Order = DirectOrder | CoverOrder
@@ -160,48 +158,64 @@ def sampled(length: int) -> np.ndarray:
 def windows(symbols: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
     """The bytes of ``depth`` symbols from each of some positions."""
     width = symbols.shape[1]
-    return sliding_window_view(symbols.reshape(-1), depth * width)[::width][positions]
+    cells = np.ndarray(max(len(symbols) - depth + 1, 0), f"V{depth * width}", symbols, strides=width)
+    return cells[positions].view(np.uint8).reshape(-1, depth * width)
 
 
 def offsets_in(records: np.ndarray) -> np.ndarray:
     """The offsets with which records end."""
-    return np.ascontiguousarray(records[:, -OFFSET.itemsize :]).view(OFFSET).ravel()
+    return records[:, -OFFSET.itemsize :].view(OFFSET).flatten()
 
 
 def rank_records(ranks: np.ndarray, width: int, records: np.ndarray) -> np.ndarray:
     """Records of ranks in ``width`` bytes, with the offsets of the given ones."""
-    return np.hstack(
-        (ranks.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :], records[:, -OFFSET.itemsize :])
-    )
+    return _joined(ranks.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :], records[:, -OFFSET.itemsize :])
 
 
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of rows of bytes, and for each row in that order the number of smaller rows.
 
-    Rows are sorted as 64-bit numbers on their first bytes, and only unsettled runs go on to the next ones.
+    Each pass sorts 64-bit numbers made of a row's run, its next bits and its index, which is several times
+    faster than sorting indexes. Only runs whose rows still differ go on to the next pass.
     """
-    order, opens, used = np.arange(len(keys)), np.arange(len(keys)) == 0, 0
-    unsettled, rest = order.copy(), keys
+    places = np.arange(len(keys))
+    order, opens, unsettled, used = places.copy(), places == 0, places, 0
+    words = [_numbers(keys[:, start : start + 8]) for start in range(0, keys.shape[1], 8)]
+    run = np.zeros(len(keys), np.uint64)
     while len(unsettled):
-        run = np.cumsum(opens[unsettled]) - 1
-        taken = min((64 - int(run[-1]).bit_length()) // 8, keys.shape[1] - used)
-        numbers = _numbers(rest[:, :taken]) | run.astype(np.uint64) << np.uint64(8 * taken % 64)
-        by_number = np.argsort(numbers)
-        order[unsettled], opens[unsettled] = order[unsettled][by_number], run_starts(numbers[by_number])
-        if (used := used + taken) == keys.shape[1]:
-            break
-        rest = np.take(rest[:, taken:], by_number, axis=0)
-        run = np.cumsum(opens[unsettled]) - 1
+        index_bits = len(run).bit_length()
+        taken = min(64 - index_bits - int(run[-1]).bit_length(), 64 - used)
+        numbers = run << taken | words[0] << used >> 64 - taken
+        numbers = np.sort(numbers << index_bits | places[: len(run)].view(np.uint64))
+        moved, firsts = (numbers & (1 << index_bits) - 1).view(np.int64), run_starts(numbers >> index_bits)
+        order[unsettled], opens[unsettled] = order[unsettled][moved], firsts
+        finished, used = divmod(used + taken, 64)
+        words, differs = [word[moved] for word in words[finished:]], np.zeros(len(run), bool)
+        for word in words:
+            differs |= run_starts(word)
+        run = np.cumsum(firsts) - 1
         mixed = np.zeros(run[-1] + 1, bool)
-        mixed[run[run_starts(_strings(rest)) & ~opens[unsettled]]] = True
-        unsettled, rest = unsettled[mixed[run]], rest[mixed[run]]
-    return order, np.maximum.accumulate(np.where(opens, np.arange(len(keys)), 0))
+        mixed[run[differs & ~firsts]] = True
+        left = np.flatnonzero(mixed[run])
+        unsettled, words, run = unsettled[left], [word[left] for word in words], np.cumsum(firsts[left], dtype="u8") - 1
+    return order, np.maximum.accumulate(places * opens)
+
+
+def _joined(*parts: np.ndarray) -> np.ndarray:
+    """Rows of bytes side by side. NumPy copies a row as one cell much faster than byte by byte."""
+    widths = [part.shape[1] for part in parts]
+    rows = np.empty((len(parts[0]), sum(widths)), np.uint8)
+    for part, width, stop in zip(parts, widths, np.cumsum(widths)):
+        if width:
+            rows[:, stop - width : stop].view(f"V{width}")[:] = part.view(f"V{width}")
+    return rows
 
 
 def _numbers(keys: np.ndarray) -> np.ndarray:
-    padded = np.zeros((len(keys), 8), np.uint8)
-    padded[:, 8 - keys.shape[1] :] = keys
-    return padded.view(">u8").ravel().astype(np.uint64)
+    """Up to eight bytes of each row as the leading bytes of a number."""
+    if keys.shape[1] < 8:
+        keys = _joined(keys, np.zeros((len(keys), 8 - keys.shape[1]), np.uint8))
+    return keys.view(">u8")[:, 0].astype(np.uint64)
 
 
 def _strings(keys: np.ndarray) -> np.ndarray:
