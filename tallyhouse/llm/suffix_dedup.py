@@ -59,10 +59,14 @@ def remove_repeats(
     )
     with Scratch(docs.sparkSession) as scratch, lean_jobs(docs.sparkSession):
         found = []
-        for share in ANCHOR_SHARES:
-            pieces, copies = _distinct_suspects(scratch, pieces, min_bytes, int(share * min_bytes))
-            found.append(copies)
-        found.append(_repeats_among(scratch, pieces, min_bytes, suffixes_per_task))
+        # The screens' texts are removed before the sort, which is when the disk is fullest.
+        with Scratch(docs.sparkSession) as screening:
+            for share in ANCHOR_SHARES:
+                pieces, copies = _distinct_suspects(screening, pieces, min_bytes, int(share * min_bytes))
+                found.append(scratch.materialize(copies))
+            blocks, size = _store_blocks(scratch, pieces, suffixes_per_task)
+        repeats = SuffixSort(scratch, suffixes_per_task).repeats(blocks.drop("origins"), size, min_bytes)
+        found.append(_spans_of(repeats, blocks, min_bytes))
         covered = materialize(aggregate(stack(found), ["id", "tie"], covered="collect_set(struct(start, stop))"))
     marked = carried(docs, **identity).join(covered, ["id", "tie"], "left")
     text = F.coalesce(F.col("row")[text_column].cast("binary"), F.lit(b""))
@@ -78,28 +82,27 @@ def _distinct_suspects(
     scratch: Scratch, pieces: DataFrame, window: int, anchor_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of equal suspect segments, and the spans of the others, which repeat it."""
-    with Scratch(scratch.spark) as own:
-        segments = own.materialize(suspect_segments(pieces, window, anchor_bytes), BULKY_ROWS)
-        keyed = segments.selectExpr("unhex(sha2(data, 256)) AS digest", "struct(id, tie, start) AS origin", "data")
-        distinct = aggregate(keyed, ["digest"], origin="min(origin)", data="any_value(data)").select("origin.*", "data")
-        earliest = scratch.materialize(distinct, BULKY_ROWS)
-        later = segments.selectExpr("id", "tie", "start", "start + length(data) AS stop").join(
-            earliest.select("id", "tie", "start"), ["id", "tie", "start"], "left_anti"
-        )
-        return earliest, scratch.materialize(later)
+    segments = scratch.materialize(suspect_segments(pieces, window, anchor_bytes), BULKY_ROWS)
+    keyed = segments.selectExpr("unhex(sha2(data, 256)) AS digest", "struct(id, tie, start) AS origin", "data")
+    distinct = aggregate(keyed, ["digest"], origin="min(origin)", data="any_value(data)").select("origin.*", "data")
+    earliest = scratch.materialize(distinct, BULKY_ROWS)
+    later = segments.selectExpr("id", "tie", "start", "start + length(data) AS stop").join(
+        earliest.select("id", "tie", "start"), ["id", "tie", "start"], "left_anti"
+    )
+    return earliest, later
 
 
-def _repeats_among(scratch: Scratch, segments: DataFrame, window: int, suffixes_per_task: int) -> DataFrame:
-    """The spans ``(id, tie, start, stop)`` that repeated windows cover in some segments."""
+def _store_blocks(scratch: Scratch, segments: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The segments as a table of blocks in the order of the corpus, and its bytes of text."""
     (size,) = segments.selectExpr("coalesce(sum(length(data)), 0)").first()
-    in_order = segments.repartitionByRange(size // (4 * suffixes_per_task) + 1, "id", "tie", "start")
-    blocks = scratch.materialize(
-        in_order.sortWithinPartitions("id", "tie", "start").mapInArrow(
-            lambda rows: _pack_blocks(rows, suffixes_per_task), BLOCKS
-        ),
-        BULKY_ROWS,
-    )
-    repeats = SuffixSort(scratch, suffixes_per_task).repeats(blocks.drop("origins"), size, window)
+    ranged = segments.repartitionByRange(size // (4 * block_bytes) + 1, "id", "tie", "start")
+    in_order = ranged.sortWithinPartitions("id", "tie", "start")
+    blocks = in_order.mapInArrow(lambda rows: _pack_blocks(rows, block_bytes), BLOCKS)
+    return scratch.materialize(blocks, BULKY_ROWS), size
+
+
+def _spans_of(repeats: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
+    """The spans ``(id, tie, start, stop)`` that the repeated windows of the blocks cover."""
     return blocks.drop("text").groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(
         lambda block, parcels: _spans_of_block(block, parcels, window), "id long, tie long, start int, stop int"
     )
