@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import ORDER_MONTH
 from tallyhouse.functions.measures import MARGIN_PCT, ORDERS, PROFIT, REVENUE, UNITS, fraction, money
-from tallyhouse.functions.sql import aggregate, overall, with_sql
+from tallyhouse.functions.sql import aggregate, with_sql
 from tallyhouse.operators.ranking import value_at
 
 
@@ -14,8 +14,9 @@ def revenue_growth(orders: DataFrame) -> DataFrame:
     """Per region and month of the table's whole span: revenue, year to date, and growth on last month and year."""
     monthly = aggregate(with_sql(orders, month=ORDER_MONTH), ["region", "month"], revenue=REVENUE)
     series = aggregate(monthly, ["region"], revenues="map_from_entries(collect_list(struct(month, revenue)))")
-    span = overall(orders, "sequence(trunc(min(order_date), 'month'), max(order_date), INTERVAL 1 MONTH)")
-    months = with_sql(series.withColumn("span", span), month="explode(span)")
+    # These windows see one row per region, which saves a second scan of the orders.
+    first, last = "min(array_min(map_keys(revenues))) OVER ()", "max(array_max(map_keys(revenues))) OVER ()"
+    months = with_sql(with_sql(series, span=f"sequence({first}, {last}, INTERVAL 1 MONTH)"), month="explode(span)")
     filled = months.selectExpr("region", "month", f"{money('coalesce(try_element_at(revenues, month), 0)')} AS revenue")
 
     def growth(months_back: int) -> str:
