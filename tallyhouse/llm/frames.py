@@ -3,8 +3,11 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tallyhouse.operators.joins import lookup
 
@@ -35,6 +38,11 @@ def lean_jobs(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def arrow_type(kind: str | DataType) -> pa.DataType:
+    """The Arrow type in which a task must return values of a Spark type."""
+    return to_arrow_type(DataType.fromDDL(kind) if isinstance(kind, str) else kind)
+
+
 def quoted(name: str) -> str:
     """A column name as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
