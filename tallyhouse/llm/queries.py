@@ -9,13 +9,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, licenses, mixing, quality_rules, url_filter, warc
+from tallyhouse.llm import alignment, bpe, licenses, mixing, quality_rules, url_filter, warc
 from tallyhouse.llm.embedding_dedup import embedding_groups
+from tallyhouse.llm.frames import lean_jobs
+from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.quality_classifier import QualityModel, fit_quality_model
 from tallyhouse.llm.simhash import simhash_groups
 from tallyhouse.llm.suffix_dedup import remove_repeats
+from tallyhouse.llm.token_pair import TokenizerPair
 from tallyhouse.sources.datasets import dataset_path
-from tallyhouse.sources.scratch import fresh_path, materialize
+from tallyhouse.sources.scratch import Scratch, fresh_path, materialize
 
 COSINE_THRESHOLD = 0.93
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
@@ -26,6 +29,8 @@ SOURCE_WEIGHTS, MAX_REPEATS = (1, 2, 3), 3
 QUALITY_CUT, FOLDS = 0.3, 5
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_REPEAT_BYTES = 100
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+NEIGHBOURS, QUERY_EVERY = 5, 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,3 +137,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' ids line up in every document; their files' folder defaults to ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair.from_files(*(os.path.join(folder, name) for name in ALIGNED_FILES))
+    with Scratch(spark) as scratch, lean_jobs(spark):
+        aligned = alignment.align_tokenizers(scratch, read_table(spark, data_dir, "documents"), pair).documents
+        digest = alignment.groups_digest(pair).alias("groups_sha256")
+        return materialize(aligned.select("doc_id", *alignment.MEASURES, digest))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    return found.orderBy("query_id", "rank")
