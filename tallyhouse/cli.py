@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.validation import Rules
-from tallyhouse.plans import layout, load, publish, refresh, repair, setup
+from tallyhouse.plans import layout, load, migrate, publish, refresh, repair, setup
 from tallyhouse.quality import audit
 from tallyhouse.quality.orders import integrity
 from tallyhouse.reports import products, sales
+from tallyhouse.schema import RESTORED_TYPES, ddl
 from tallyhouse.session import build_session
+from tallyhouse.sources.filesystem import exact_path
 from tallyhouse.sources.json_records import json_lines, write_json_records
 from tallyhouse.sources.scratch import owned_results
 from tallyhouse.sources.store import Snapshot, Store
@@ -22,6 +24,7 @@ from tallyhouse.sources.tables import (
     MONTHLY_SUMMARY,
     PRODUCT_SUMMARY,
     PRODUCTS,
+    QUARANTINE,
     REGIONS,
     REJECTED_ROWS,
     SALES,
@@ -45,6 +48,7 @@ REPORTS: dict[str, Callable[[Snapshot, argparse.Namespace], DataFrame]] = {
     "files": lambda state, _: audit.file_status(state.read(AUDIT_LOG)),
     "load-totals": lambda state, _: audit.daily_totals(state.read(AUDIT_LOG)),
     "rejected": lambda state, _: state.read(REJECTED_ROWS),
+    "quarantine": lambda state, _: state.read(QUARANTINE),
 }
 
 
@@ -52,6 +56,8 @@ def run_init(store: Store, options: argparse.Namespace) -> None:
     """Create the tables that are absent and add the standard regions."""
     if options.orders:
         setup.adopt_orders(store, options.orders)
+    if options.dump:
+        migrate.adopt_dump(store, store.spark.read.schema(ddl(RESTORED_TYPES)).parquet(exact_path(options.dump)))
     setup.initialize(store)
     refresh.refresh_summaries(store)
 
@@ -68,8 +74,14 @@ def run_load(store: Store, options: argparse.Namespace) -> int:
 
 
 def run_watch(store: Store, options: argparse.Namespace) -> None:
-    """Load each CSV file of a folder once, as it arrives."""
-    stream_csv_folder(store, options.folder, every=options.every, rules=_rules(options)).awaitTermination()
+    """Load each version of each CSV file of a folder once, as it arrives."""
+    settings = {"every": options.every, "rules": _rules(options), "by_file_name": not options.as_they_come}
+    stream_csv_folder(store, options.folder, **settings).awaitTermination()
+
+
+def run_publish(store: Store, options: argparse.Namespace) -> None:
+    """Publish the order table and both summaries as catalog views that follow all later commits."""
+    publish.publish_relations(store, options.database)
 
 
 def run_repair(store: Store, options: argparse.Namespace) -> None:
@@ -92,7 +104,7 @@ def run_report(store: Store, options: argparse.Namespace) -> None:
 
 def run_sql(store: Store, options: argparse.Namespace) -> None:
     """Give the result of a query over the store's tables as JSON records."""
-    publish.publish_relations(store.latest(), (*CORE_TABLES, REJECTED_ROWS))
+    publish.name_in_session(store.latest(), (*CORE_TABLES, REJECTED_ROWS, QUARANTINE))
     _emit(store.spark.sql(options.query), options.out)
 
 
@@ -133,7 +145,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("init", run_init).add_argument("--orders", help="an existing Parquet order table to start from")
+    origin = command("init", run_init).add_mutually_exclusive_group()
+    origin.add_argument("--orders", help="an existing, sound Parquet order table to start from")
+    origin.add_argument("--dump", help="an unchecked Parquet dump with row_no; refused rows go to the quarantine")
     loading = command("load", run_load)
     loading.add_argument("folder")
     choice = loading.add_mutually_exclusive_group()
@@ -143,6 +157,8 @@ def build_parser() -> argparse.ArgumentParser:
     watching = command("watch", run_watch)
     watching.add_argument("folder")
     watching.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    watching.add_argument("--as-they-come", action="store_true", help="apply files in order of arrival, not of name")
+    command("publish", run_publish).add_argument("--database", default="default", help="where the views are created")
     for subparser in (loading, watching, command("repair", run_repair)):
         subparser.add_argument("--date-format", action="append", default=[], help="also read dates such as d.M.yyyy")
     command("refresh", run_refresh).add_argument("--recluster", action="store_true", help="also re-sort the orders")

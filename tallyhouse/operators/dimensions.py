@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import rounded_ratio
-from tallyhouse.functions.sql import aggregate
+from tallyhouse.functions.sql import aggregate, stack
 from tallyhouse.operators.ranking import assign_ids, last_id
-from tallyhouse.schema import PRODUCT_TYPES, REGION_TYPES
+from tallyhouse.schema import PRODUCT_EVIDENCE, PRODUCT_TYPES, REGION_TYPES
 from tallyhouse.sources.datasets import small_table
 
 # The sales regions that every installation has, with their time zones.
@@ -20,6 +20,8 @@ STANDARD_REGIONS = {
     "South": "America/Chicago",
 }
 
+EVIDENCE = f"struct({', '.join(PRODUCT_EVIDENCE)})"
+
 
 def missing_regions(regions: DataFrame) -> DataFrame:
     """The standard regions whose exact name the dimension lacks, as new rows for it."""
@@ -35,22 +37,36 @@ def missing_regions(regions: DataFrame) -> DataFrame:
     return missing.withColumn("id", last_id(regions) + F.col("position")).select(*REGION_TYPES)
 
 
-def latest_product_facts(orders: DataFrame) -> DataFrame:
-    """Each sold product's labels and unit cost, as of its latest order; null if it does not fit the catalog."""
-    latest = aggregate(
-        orders, ["product_name"], latest="max(struct(order_date, order_id, category, sub_category, cost, quantity))"
+def latest_orders(orders: DataFrame) -> DataFrame:
+    """Each sold product's order with the greatest date, and then order id."""
+    return aggregate(orders, ["product_name"], latest=f"max({EVIDENCE})").select("product_name", "latest.*")
+
+
+def adjust_latest_orders(latest: DataFrame, moved: DataFrame) -> DataFrame:
+    """``latest_orders`` after orders have left the table, with the ``sign`` -1, and entered it, with 1.
+
+    If a product's latest order has left and none as late has entered, its order is unknown and null.
+    """
+    rows = stack([latest.selectExpr("*", "0 AS sign"), moved.select(*latest.columns, "sign")])
+    signs = {"removed": -1, "stored": 0, "added": 1}
+    ends = aggregate(
+        rows, ["product_name"], **{name: f"max({EVIDENCE}) FILTER (WHERE sign = {sign})" for name, sign in signs.items()}
     )
-    unit_cost = rounded_ratio("latest.cost", "latest.quantity", places=2, precision=12)
+    is_as_late = "(added.order_date, added.order_id) >= (stored.order_date, stored.order_id)"
+    now = f"IF(removed = stored, IF({is_as_late}, added, NULL), greatest(stored, added))"
+    return ends.selectExpr("product_name", f"{now} AS latest").select("product_name", "latest.*")
+
+
+def product_facts(latest: DataFrame) -> DataFrame:
+    """The labels and unit cost of each of the ``latest_orders``; the cost is null if it does not fit the catalog."""
+    unit_cost = rounded_ratio("cost", "quantity", places=2, precision=12)
     return latest.selectExpr(
-        "product_name",
-        "latest.category",
-        "latest.sub_category",
-        f"try_cast({unit_cost} AS {PRODUCT_TYPES['base_cost']}) AS base_cost",
+        "product_name", "category", "sub_category", f"try_cast({unit_cost} AS {PRODUCT_TYPES['base_cost']}) AS base_cost"
     )
 
 
 def with_sold_products(catalog: DataFrame, facts: DataFrame, load_time: datetime) -> DataFrame:
-    """The catalog with ``latest_product_facts`` applied; listed products keep their id and creation time.
+    """The catalog with ``product_facts`` applied; listed products keep their id and creation time.
 
     Without a usable unit cost, a listed product keeps its own and a new one gets 0.
     """

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, MapType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, MapType, StringType, StructField
 
 from tallyhouse.functions.sql import aggregate, with_sql
 
@@ -38,7 +38,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _bytes_of(column: StructField) -> str:
     """A generous estimate of a value's size in memory; nested values are measured by their text."""
-    if isinstance(column.dataType, StringType):
+    if isinstance(column.dataType, (StringType, BinaryType)):
         return f"{BYTES_PER_VALUE} + coalesce(octet_length(`{column.name}`), 0)"
     if isinstance(column.dataType, AtomicType):
         return str(BYTES_PER_VALUE)

@@ -1,21 +1,25 @@
 """Summaries of the order table, built afresh or brought up to date from a change."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import measures
 from tallyhouse.functions.dates import ORDER_MONTH
-from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.functions.sql import aggregate, stack, with_sql
 
+MONTHLY_KEY = ("month", "region", "category")
+CUSTOMER_KEY = (*MONTHLY_KEY, "customer_id")
 PRODUCT_KEY = ("product_name", "category", "sub_category")
 
-# The product summary's sums, and what one order adds to each.
-PRODUCT_SUMS = {
-    "order_count": "1",
-    "total_units": "quantity",
-    "total_revenue": "revenue",
-    "total_profit": "profit",
-    "total_discount": "discount",
-}
+# The summaries' sums, and what one order adds to each.
+MONTHLY_SUMS = {"order_count": "1", "total_units": "quantity", "total_revenue": "revenue", "total_profit": "profit"}
+PRODUCT_SUMS = {**MONTHLY_SUMS, "total_discount": "discount"}
+
+# Stored counts are sorted by this hash. Any number of customers so comes to a bounded list of values for a scan.
+CUSTOMER_SLOT = "int(pmod(xxhash64(customer_id), 1024))"
+
+SUMMED_REVENUE, SUMMED_PROFIT = measures.money("sum(total_revenue)"), measures.money("sum(total_profit)")
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -52,36 +56,78 @@ def monthly_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_orders(orders: DataFrame) -> DataFrame:
+    """Each customer's ``order_count`` in each group of the monthly summary."""
+    known = with_sql(orders.where("customer_id IS NOT NULL"), month=ORDER_MONTH)
+    return with_sql(aggregate(known, CUSTOMER_KEY, order_count=measures.ORDERS), slot=CUSTOMER_SLOT)
+
+
+def signed(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Orders that left the table, with the ``sign`` -1, and orders that entered it, with 1."""
+    return removed.selectExpr("*", "-1 AS sign").unionByName(added.selectExpr("*", "1 AS sign"))
+
+
+def customer_changes(moved: DataFrame) -> DataFrame:
+    """What signed orders add to each customer's sums in each group. Orders that were only rewritten cancel out."""
+    parts = _contributions(with_sql(moved, month=ORDER_MONTH), CUSTOMER_KEY, MONTHLY_SUMS)
+    net = aggregate(parts, CUSTOMER_KEY, **{name: f"sum({name})" for name in MONTHLY_SUMS})
+    return with_sql(net.where(" OR ".join(f"{name} != 0" for name in MONTHLY_SUMS)), slot=CUSTOMER_SLOT)
+
+
+def adjust_monthly_summary(summary: DataFrame, changes: DataFrame, counts: DataFrame) -> DataFrame:
+    """The monthly summary after ``customer_changes``; a group that has lost all its orders has no row.
+
+    A group gains a customer whose orders in it rise from zero, and loses one whose orders fall to zero. ``counts``
+    must hold all earlier ``customer_orders`` of the customers whose count changes, and may hold others.
+    """
+    earlier = counts.selectExpr(*CUSTOMER_KEY, "order_count AS earlier")
+    before, gained = "coalesce(sum(earlier), 0)", "coalesce(sum(order_count), 0)"
+    per_customer = aggregate(
+        stack([changes, earlier]),
+        CUSTOMER_KEY,
+        **{name: f"sum({name})" for name in MONTHLY_SUMS},
+        unique_customers=f"IF(customer_id IS NULL, 0, bigint({before} + {gained} > 0) - bigint({before} > 0))",
+    )
+    totals = aggregate(
+        stack([summary, per_customer]),
+        MONTHLY_KEY,
+        total_revenue=SUMMED_REVENUE,
+        total_profit=SUMMED_PROFIT,
+        total_units="sum(total_units)",
+        order_count="sum(order_count)",
+        unique_customers="sum(unique_customers)",
+        profit_margin_pct=measures.margin_pct(SUMMED_PROFIT, SUMMED_REVENUE),
+    )
+    return totals.where("order_count > 0")
+
+
 def product_summary(orders: DataFrame) -> DataFrame:
     """Orders, units, revenue, profit, mean discount and margin per product.
 
     ``total_discount`` is kept beside the mean, so that the summary can be adjusted exactly.
     """
-    return _total_products(_contributions(orders))
+    return _total_products(_contributions(orders.selectExpr("*", "1 AS sign"), PRODUCT_KEY, PRODUCT_SUMS))
 
 
-def adjust_product_summary(summary: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """The product summary after some orders left the table and others entered it."""
-    parts = summary.select(*PRODUCT_KEY, *PRODUCT_SUMS).unionByName(
-        _contributions(removed, "-")
-    ).unionByName(_contributions(added))
+def adjust_product_summary(summary: DataFrame, moved: DataFrame) -> DataFrame:
+    """The product summary after some ``signed`` orders have left and entered the table."""
+    parts = summary.select(*PRODUCT_KEY, *PRODUCT_SUMS).unionByName(_contributions(moved, PRODUCT_KEY, PRODUCT_SUMS))
     return _total_products(parts).where("order_count > 0")
 
 
-def _contributions(orders: DataFrame, sign: str = "") -> DataFrame:
-    return orders.selectExpr(*PRODUCT_KEY, *(f"{sign}{value} AS {name}" for name, value in PRODUCT_SUMS.items()))
+def _contributions(moved: DataFrame, key: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    return moved.selectExpr(*key, *(f"IF(sign < 0, -{value}, {value}) AS {name}" for name, value in sums.items()))
 
 
 def _total_products(parts: DataFrame) -> DataFrame:
-    revenue, profit = measures.money("sum(total_revenue)"), measures.money("sum(total_profit)")
     return aggregate(
         parts,
         PRODUCT_KEY,
         order_count="sum(order_count)",
         total_units="sum(total_units)",
-        total_revenue=revenue,
-        total_profit=profit,
+        total_revenue=SUMMED_REVENUE,
+        total_profit=SUMMED_PROFIT,
         avg_discount=measures.fraction("sum(total_discount)", "sum(order_count)"),
-        profit_margin_pct=measures.margin_pct(profit, revenue),
+        profit_margin_pct=measures.margin_pct(SUMMED_PROFIT, SUMMED_REVENUE),
         total_discount=measures.money("sum(total_discount)"),
     )

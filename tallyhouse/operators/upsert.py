@@ -19,6 +19,7 @@ STORED_COLUMNS = (*STORED_TYPES, *LINEAGE)
 
 DIFFERS = " OR ".join(f"NOT {name} <=> stored.{name}" for name in CORRECTABLE_COLUMNS)
 IS_NEWER = "stored.last_file IS NULL OR last_file > stored.last_file"
+IS_NOT_OLDER = "stored.last_file IS NULL OR last_file >= stored.last_file"
 TOUCHES_STORED_ROW = "action IN ('update', 'replace', 'delete')"
 
 
@@ -73,10 +74,11 @@ def _in_name_order(beside: DataFrame) -> DataFrame:
         beside,
         action=f"""CASE WHEN stored IS NULL THEN 'insert'
                         WHEN first_file < stored.first_file THEN 'replace'
-                        WHEN {IS_NEWER} THEN IF({DIFFERS}, 'update', 'confirm') END""",
+                        WHEN ({IS_NOT_OLDER}) AND ({DIFFERS}) THEN 'update'
+                        WHEN {IS_NEWER} THEN 'confirm' END""",
         id="stored.id",
         created_at="stored.created_at",
-        **{name: f"IF({IS_NEWER}, {name}, stored.{name})" for name in CORRECTED},
+        **{name: f"IF({IS_NOT_OLDER}, {name}, stored.{name})" for name in CORRECTED},
     )
 
 

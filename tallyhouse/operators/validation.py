@@ -52,6 +52,10 @@ def _missing(field: str) -> Check:
     return Check(field, "missing", f"{field} IS NULL", literal(f"missing required field '{field}'"))
 
 
+def _not_null(field: str) -> Check:
+    return Check(field, "null", f"{field} IS NULL", literal(f"{field} must not be null"))
+
+
 def _unknown(field: str, labels: Sequence[str]) -> Check:
     return Check(field, "unknown", f"NOT {one_of(field, labels)}", _quoting(f"unknown {field}", field))
 
@@ -111,7 +115,7 @@ def limit_checks() -> list[Check]:
         **{name: f"abs({name}) < 1e10" for name in ("revenue", "cost", "profit")},
     }
     return [
-        *(Check(name, "null", f"{name} IS NULL", literal(f"{name} must not be null")) for name in REQUIRED_COLUMNS),
+        *map(_not_null, REQUIRED_COLUMNS),
         *(
             Check(name, "length", f"length({name}) > {limit}", literal(f"{name} is longer than {limit} characters"))
             for name, limit in MAX_LENGTHS.items()
@@ -120,6 +124,15 @@ def limit_checks() -> list[Check]:
     ]
 
 
+def stored_checks() -> list[Check]:
+    """What the order table refuses in a complete row, which gets no default, id or creation time from a load."""
+    return [
+        *limit_checks(),
+        *map(_not_null, ("id", "cost", "created_at")),
+        Check("discount", "range", "discount NOT BETWEEN 0 AND 1", literal("discount is out of range")),
+    ]
+
+
 MALFORMED = Check("record", "malformed", "malformed", "'more fields than the header'")
 
 
@@ -155,6 +168,11 @@ def with_first_failure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return with_sql(with_sql(rows, kind=kind), field="kind[0]", reason="kind[1]").drop("kind")
 
 
+def with_reason(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add as ``reason`` the message of a row's first failure; null if it passes."""
+    return with_sql(rows, reason=_of_first_failure(checks, lambda check: check.message))
+
+
 def with_first_error(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add the ``message`` of a row's first failure, and as ``error`` the same after the row's number."""
     judged = with_sql(rows, message=_of_first_failure(checks, lambda check: check.message))

@@ -183,3 +183,46 @@ outcomes AS (
     FROM ({_over_mended(SCREENED_ROWS)}) r)
 SELECT outcomes.*, order_date, ship_date, region, revenue
 FROM outcomes LEFT JOIN ({merged("applied", "loaded")}) USING (order_id)"""
+
+
+def _relations_after(commit_no: int, batches: str) -> str:
+    """The three relations once the batches that meet a condition on ``from_end``, counted from 1, are merged."""
+    return f"""(
+WITH sales AS MATERIALIZED ({merged(f"(FROM numbered WHERE {batches})")})
+SELECT {commit_no} AS commit_no, * FROM (
+    SELECT 'sales' AS relation, count(*) AS order_count, {reports.UNITS} AS total_units,
+           {reports.REVENUE} AS total_revenue, {reports.PROFIT} AS total_profit FROM sales
+    UNION ALL BY NAME SELECT 'mv_monthly_revenue' AS relation, * FROM ({reports.monthly_summary_of("sales")})
+    UNION ALL BY NAME SELECT 'mv_product_performance' AS relation, * FROM ({reports.product_summary_of("sales")})))"""
+
+
+_BATCHES_BY_COMMIT = ("false", "from_end > 2", "from_end > 1", "true", "from_end != 2", "from_end > 2")
+
+RELATIONS_BY_COMMIT = f"""
+WITH numbered AS (SELECT *, dense_rank() OVER (ORDER BY source_file DESC) AS from_end FROM staged_orders)
+SELECT commit_no, relation, month, region, product_name, category, sub_category, order_count, unique_customers,
+       total_units, total_revenue, total_profit, avg_discount, profit_margin_pct
+FROM ({" UNION ALL ".join(_relations_after(*commit) for commit in enumerate(_BATCHES_BY_COMMIT))})"""
+
+_KEEPS_LIMITS = f"""
+{" AND ".join(f"coalesce(length({name}), 0) <= {limit}" for name, limit in LENGTHS.items())}
+AND COLUMNS('^(id|order_id|order_date|region|category|product_name|created_at)$') IS NOT NULL
+AND quantity >= 1 AND unit_price >= 0 AND discount BETWEEN 0 AND 1 AND abs(COLUMNS('^(revenue|cost|profit)$')) < 1e10"""
+
+DUMP_OUTCOMES = f"""
+WITH RECURSIVE sound AS (SELECT row_no, id, order_id FROM restored_orders WHERE {_KEEPS_LIMITS}),
+passes AS (
+    SELECT *, false AS is_kept FROM sound
+    UNION ALL
+    SELECT row_no, id, order_id,
+           row_no = min(row_no) OVER (PARTITION BY id) AND row_no = min(row_no) OVER (PARTITION BY order_id)
+    FROM (FROM passes QUALIFY NOT bool_or(is_kept) OVER (PARTITION BY id)
+                          AND NOT bool_or(is_kept) OVER (PARTITION BY order_id))),
+kept AS (FROM passes WHERE is_kept),
+holders AS (
+    SELECT sound.row_no, least(by_id.row_no, by_order.row_no) AS holder
+    FROM sound LEFT JOIN kept by_id ON by_id.id = sound.id LEFT JOIN kept by_order ON by_order.order_id = sound.order_id)
+SELECT row_no, id, order_id, revenue,
+       CASE WHEN holder IS NULL THEN 'invalid' WHEN holder = row_no THEN 'kept' ELSE 'duplicate' END AS outcome,
+       nullif(holder, row_no) AS blocked_by
+FROM restored_orders LEFT JOIN holders USING (row_no)"""

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import measures
 from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.sql import literal, stack
-from tallyhouse.sources.store import MONTH, Snapshot, Store
+from tallyhouse.operators.zorder import z_order
+from tallyhouse.plans.refresh import follow_orders, keep_current
+from tallyhouse.sources.store import MONTH, PUBLISHED, Snapshot, Store
 from tallyhouse.sources.tables import SALES
 
+# How often the values of each column that slices use are halved. Together that makes 65,536 cells a month.
+HALVINGS = {"customer_id": 7, "segment": 2, "region": 2, "category": 2, "sub_category": 3}
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -28,19 +33,27 @@ class Slice:
 
 
 def store_orders(store: Store, orders: DataFrame) -> Snapshot:
-    """Write orders as the whole order table, by month and clustered by the columns that slices use."""
+    """Write orders as the whole order table, by month and in Z-order of the other columns that slices use."""
     draft = store.begin()
-    draft.replace(SALES, orders, clustered=True)
+    draft.replace(SALES, orders, _cluster_order(orders))
+    if draft.base.marked(PUBLISHED):
+        follow_orders(draft)
     return draft.commit()
 
 
 def recluster(store: Store) -> Snapshot:
-    """Restore the order table's layout after many loads, leaving every row as it is."""
+    """Restore the order table's layout after many loads. Every row stays as it is, and so do current summaries."""
     draft = store.begin()
-    draft.replace(SALES, draft.base.scan(SALES), clustered=True)
+    orders = draft.base.scan(SALES)
+    draft.replace(SALES, orders, _cluster_order(orders))
+    keep_current(draft)
     return draft.commit()
 
 
+def _cluster_order(orders: DataFrame) -> tuple[str, ...]:
+    return z_order(orders, HALVINGS, "id"), "customer_id", "id"
+
+
 def select(orders: DataFrame, wanted: Slice) -> DataFrame:
     """A slice of a scan of the order table.
 

@@ -1,15 +1,17 @@
 """The load: clean, de-duplicate, validate and upsert delivered files, log them and refresh the summaries.
 
-All files of a load go through one plan rather than one after another. Their orders, rejected rows and
-audit rows appear in a single commit, so no file is ever half applied and the log is always true.
+All files of a load go through one plan rather than one after another. Their orders, rejected rows, audit rows and
+summaries appear in a single commit, so no file is ever half applied and the log and the summaries are always true.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +20,25 @@ from tallyhouse.operators import cleaning, validation
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import assign_ids, last_id, running_totals
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
+from tallyhouse.plans import versions
 from tallyhouse.plans.merge import plan_merge, write_changes
-from tallyhouse.plans.refresh import refresh_summaries
+from tallyhouse.plans.refresh import follow_orders, refresh_summaries
 from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.session import run_together
 from tallyhouse.sources import csv_files
-from tallyhouse.sources.datasets import small_table
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import Scratch, materialize
-from tallyhouse.sources.store import Snapshot, Store
-from tallyhouse.sources.tables import AUDIT_LOG, REJECTED_ROWS, SALES
+from tallyhouse.sources.store import Draft, Snapshot, Store
+from tallyhouse.sources.tables import AUDIT_LOG, REJECTED_ROWS, SALES, UNCHANGED_DELIVERIES
 
 logger = logging.getLogger(__name__)
 
+# How often a commit is begun if a file changes or fails just while its records are being read.
+READ_ATTEMPTS = 3
+
+# What the audit log takes from the first pass over a CSV file.
+FILE_FACTS = ("error_msg", "cause", "file_bytes", "file_digest", "stamp")
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -69,46 +77,84 @@ class LoadResult:
 class Load:
     """The settings of one load, and the step that commits files with them.
 
-    ``by_file_name`` lets files take effect in name order even across loads. ``marks`` are committed with
-    the files, for a caller that must know later whether they were loaded.
+    ``by_file_name`` lets files take effect in name order even across loads.
     """
 
     store: Store
     rules: Rules = STANDARD_RULES
     by_file_name: bool = False
-    marks: Mapping[str, int] = field(default_factory=dict)
     run_at: datetime = field(default_factory=partial(datetime.now, UTC))
 
-    def commit_csv_files(self, scratch: Scratch, folder: str, names: Sequence[str]) -> DataFrame:
-        """Commit the named files of a folder. One that cannot be read is logged as an error; the others load."""
-        delivery = csv_files.read_csv_files(scratch, folder, names)
-        return self.commit_records(scratch, delivery.records, delivery.files)
-
-    def commit_records(self, scratch: Scratch, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
-        """Screen records once, commit their orders, rejected rows and audit rows, and return the accepted ones.
+    def commit_csv_files(self, scratch: Scratch, folder: str, manifest: DataFrame) -> DataFrame | None:
+        """Commit the files of a manifest and return their accepted rows, unless there was no file to try.
 
-        ``files`` names the files that have no records, with an ``error_msg`` for those that failed.
+        A file that cannot be read is logged with its cause; the others load. If the manifest comes from
+        ``versions.worth_reading``, files that turn out to be no news are neither loaded nor logged.
         """
-        draft, run_at = self.store.begin(self.marks), F.lit(self.run_at)
+        for attempts_left in reversed(range(READ_ATTEMPTS)):
+            delivery, draft = csv_files.read_manifest(scratch, folder, manifest), self.store.begin()
+            if "loaded" in manifest.columns:
+                counts = (f"count_if({kind})" for kind in (versions.IS_UNCHANGED, versions.IS_NEWS))
+                unchanged, news = delivery.files.selectExpr(*counts).first()
+                if unchanged:
+                    seen = delivery.files.where(versions.IS_UNCHANGED)
+                    draft.append(UNCHANGED_DELIVERIES, seen.withColumn("run_at", F.lit(self.run_at)))
+                if not news:
+                    draft.commit()
+                    return None
+                delivery = delivery.only(versions.IS_NEWS)
+            try:
+                return self.commit_records(scratch, draft, delivery.records, delivery.files)
+            except (PySparkException, Py4JJavaError) as failure:
+                if csv_files.LOST_BETWEEN_PASSES not in str(failure) or not attempts_left:
+                    raise
+                logger.warning("a file of %s changed or failed while it was read; reading again", folder)
+
+    def commit_records(
+        self, scratch: Scratch, draft: Draft, records: DataFrame, files: DataFrame | None = None
+    ) -> DataFrame:
+        """Screen records once, commit all that follows from them, and return the accepted ones.
+
+        ``files`` has the ``FILE_FACTS`` of all files, also of those that have failed or hold no records.
+        """
+        run_at = F.lit(self.run_at)
         cleaned = cleaning.clean_keeping_cells(cleaning.keep_last(records), self.rules.extra_date_formats)
         screened = scratch.materialize(validation.screen(cleaned, self.rules))
         staged = validation.accepted(screened)
-        changes = plan_merge(scratch, draft, staged, self.by_file_name)
 
         def write_rejected_rows() -> None:
-            draft.append(REJECTED_ROWS, validation.rejected(screened).withColumn("run_at", run_at))
+            loaded = screened if files is None else files.where("cause IS NULL")
+            _replace_rejected_rows(scratch, draft, validation.rejected(screened).withColumn("run_at", run_at), loaded)
+
+        def write_orders(changes: DataFrame) -> None:
+            write_changes(draft, changes, self.run_at)
+            if draft.so_far().folders_of(SALES) != draft.base.folders_of(SALES):
+                follow_orders(draft)
 
-        def write_audit_rows() -> None:
+        def write_audit_rows(changes: DataFrame) -> None:
             above = last_id(draft.base.read(AUDIT_LOG))
             outcomes = assign_ids(_outcomes(screened, changes, files), above, ["source_file"])
             draft.append(AUDIT_LOG, outcomes.withColumn("run_at", run_at))
 
-        write_orders = partial(write_changes, draft, changes, self.run_at)
-        run_together(self.store.spark, write_orders, write_rejected_rows, write_audit_rows)
+        def merge() -> None:
+            changes = plan_merge(scratch, draft, staged, self.by_file_name)
+            run_together(scratch.spark, partial(write_orders, changes), partial(write_audit_rows, changes))
+
+        run_together(scratch.spark, merge, write_rejected_rows)
         snapshot = draft.commit()
         logger.info("committed version %d of %s", snapshot.version, self.store.root)
         return staged
 
+    def commit_in_groups(self, folder: str, manifest: DataFrame, commits: int) -> LoadResult:
+        """Commit the files of a stored manifest in name order, in so many consecutive groups."""
+        if manifest.isEmpty():
+            logger.info("%s has no CSV files to load", folder)
+        else:
+            for group in _consecutive_groups(manifest, commits):
+                with Scratch(self.store.spark) as scratch:
+                    self.commit_csv_files(scratch, folder, group)
+        return LoadResult(self.run_at, refresh_summaries(self.store))
+
 
 def load_feed(
     store: Store, feed: DataFrame, pending_only: bool = False, commits: int = 1, rules: Rules = STANDARD_RULES
@@ -122,40 +168,36 @@ def load_feed(
     load = Load(store, rules)
     for group in _consecutive_groups(feed, commits):
         with Scratch(store.spark) as scratch:
-            records = _pending_records(scratch, group, _successes(store)) if pending_only else group
+            records = _pending_records(scratch, group, store.read(AUDIT_LOG)) if pending_only else group
             if records is not None:
-                load.commit_records(scratch, records)
+                load.commit_records(scratch, store.begin(), records)
     return LoadResult(load.run_at, refresh_summaries(store))
 
 
 def load_csv_folder(
     store: Store, folder: str, pending_only: bool = False, commits: int = 1, rules: Rules = STANDARD_RULES
 ) -> LoadResult:
-    """Load every ``.csv`` file of a drop folder, or only those that the audit log does not show as loaded.
+    """Load every ``.csv`` file of a drop folder, or only those whose bytes are not those of their last load.
 
-    With ``pending_only`` and several ``commits``, the same call resumes a load that was stopped.
+    With ``pending_only`` and several ``commits``, the same call resumes a load that was stopped, and does not read
+    the files again that were loaded before.
     """
-    names = csv_files.list_csv_files(store.spark, folder)
-    return load_csv_files(
-        store, folder, names_not_in(names, _successes(store)) if pending_only else names, commits, rules
-    )
+    with Scratch(store.spark) as scratch:
+        manifest = csv_files.list_folder(scratch, folder)
+        if pending_only:
+            manifest = scratch.materialize(versions.worth_reading(store.latest(), manifest, retry_failed=True))
+        return Load(store, rules).commit_in_groups(folder, manifest, commits)
 
 
 def load_csv_files(
-    store: Store, folder: str, names: Sequence[str], commits: int = 1, rules: Rules = STANDARD_RULES
+    store: Store, folder: str, names: Iterable[str], commits: int = 1, rules: Rules = STANDARD_RULES
 ) -> LoadResult:
     """Load the named files in name order, in so many consecutive groups, each committed and logged by itself.
 
     A file that has vanished leaves no trace, and one that cannot be read is logged as an error.
     """
-    load, names = Load(store, rules), sorted(names)
-    if not names:
-        logger.warning("%s has no CSV files to load", folder)
-    for group in range(commits):
-        if own := names[len(names) * group // commits : len(names) * (group + 1) // commits]:
-            with Scratch(store.spark) as scratch:
-                load.commit_csv_files(scratch, folder, own)
-    return LoadResult(load.run_at, refresh_summaries(store))
+    with Scratch(store.spark) as scratch:
+        return Load(store, rules).commit_in_groups(folder, csv_files.list_named(scratch, folder, names), commits)
 
 
 def load_csv_file(store: Store, folder: str, stem: str, rules: Rules = STANDARD_RULES) -> LoadResult:
@@ -166,7 +208,8 @@ def load_csv_file(store: Store, folder: str, stem: str, rules: Rules = STANDARD_
     load, name = Load(store, rules), stem + csv_files.SUFFIX
     if Folder(store.spark, folder).file_size(name) is not None:
         with Scratch(store.spark) as scratch:
-            loaded = materialize(load.commit_csv_files(scratch, folder, [name]).select("order_id"))
+            accepted = load.commit_csv_files(scratch, folder, csv_files.list_named(scratch, folder, [name]))
+            loaded = materialize(accepted.select("order_id"))
         snapshot = store.latest() if loaded.isEmpty() else refresh_summaries(store)
         orders = snapshot.read(SALES).join(loaded, "order_id", "left_semi")
     else:
@@ -177,27 +220,10 @@ def load_csv_file(store: Store, folder: str, stem: str, rules: Rules = STANDARD_
     return LoadResult(load.run_at, snapshot, orders.select(*ORDER_COLUMNS, action.alias("action")))
 
 
-def files_not_in(records: DataFrame, audit_rows: DataFrame) -> DataFrame:
-    """The ``source_file`` values of some records that none of the audit rows has."""
-    logged = audit_rows.select("source_file").distinct()
-    return records.select("source_file").distinct().join(logged, "source_file", "left_anti")
-
-
-def names_not_in(names: Sequence[str], audit_rows: DataFrame) -> list[str]:
-    """Those of a folder's file names that none of the audit rows has."""
-    if not names:
-        return []
-    listed = small_table(audit_rows.sparkSession, {"source_file": "string"}, [(name,) for name in names])
-    return sorted(row.source_file for row in files_not_in(listed, audit_rows).collect())
-
-
-def _successes(store: Store) -> DataFrame:
-    return store.read(AUDIT_LOG).where("status = 'success'")
-
-
-def _pending_records(scratch: Scratch, feed: DataFrame, successes: DataFrame) -> DataFrame | None:
+def _pending_records(scratch: Scratch, feed: DataFrame, audit_log: DataFrame) -> DataFrame | None:
     """The records of the pending files, if there are any. The range of their names reaches the scan."""
-    pending = scratch.materialize(files_not_in(feed, successes))
+    loaded = audit_log.where("status = 'success'").select("source_file").distinct()
+    pending = scratch.materialize(feed.select("source_file").distinct().join(loaded, "source_file", "left_anti"))
     first, last = pending.selectExpr("min(source_file)", "max(source_file)").first()
     if first is None:
         return None
@@ -205,7 +231,7 @@ def _pending_records(scratch: Scratch, feed: DataFrame, successes: DataFrame) ->
 
 
 def _consecutive_groups(feed: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a feed into runs of files in name order, of equal length as far as possible."""
+    """Cut a feed or a manifest into runs of files in name order, of equal length as far as possible."""
     if count == 1:
         return [feed]
     files = running_totals(feed.select("source_file").distinct(), ["source_file"], {"position": "1"})
@@ -214,19 +240,37 @@ def _consecutive_groups(feed: DataFrame, count: int) -> list[DataFrame]:
     return [feed.where(F.col("source_file").between(low, high)) for _, low, high in sorted(bounds)]
 
 
+def _replace_rejected_rows(scratch: Scratch, draft: Draft, rejected: DataFrame, loaded: DataFrame) -> None:
+    """Store rejected rows in place of those that earlier loads left for the ``source_file`` names of ``loaded``."""
+    stale = []
+    if draft.base.folders_of(REJECTED_ROWS):
+        names = scratch.materialize(loaded.selectExpr("source_file", "true AS is_replaced").distinct())
+        first, last = names.selectExpr("min(source_file)", "max(source_file)").first()
+        stored = draft.base.scan(REJECTED_ROWS, located=True).where(F.col("source_file").between(first, last))
+        mentions = stored.select("source_file", "stored_file.path").distinct().join(names, "source_file")
+        if stale := [row.path for row in mentions.select("path").distinct().collect()]:
+            others = lookup(draft.base.scan(REJECTED_ROWS, stale), names, ["source_file"], "left")
+            rejected = rejected.unionByName(others.where("is_replaced IS NULL").select(*REJECTED_ROWS.types))
+    draft.append(REJECTED_ROWS, rejected, replacing=stale)
+
+
 def _outcomes(screened: DataFrame, changes: DataFrame, files: DataFrame | None) -> DataFrame:
     """One row per file with its counts and status."""
     evidence = [
-        screened.selectExpr("source_file", "error IS NULL AS is_loaded", "string(NULL) AS error_msg"),
+        screened.selectExpr("source_file", "error IS NULL AS is_loaded"),
         changes.where("action = 'insert'").selectExpr("first_file AS source_file", "true AS is_inserted"),
     ]
     if files is not None:
-        evidence.append(files.select("source_file", "error_msg"))
+        evidence.append(files.select("source_file"))
     counts = aggregate(
         stack(evidence),
-        ["source_file", "error_msg"],
+        ["source_file"],
         rows_loaded="count_if(is_loaded)",
         rows_rejected="count_if(NOT is_loaded)",
         rows_inserted="count_if(is_inserted)",
     )
-    return with_sql(counts, status="IF(error_msg IS NULL, 'success', 'error')")
+    if files is None:
+        described = with_sql(counts, **dict.fromkeys(FILE_FACTS, "NULL"))
+    else:
+        described = counts.join(files.select("source_file", *FILE_FACTS), "source_file")
+    return with_sql(described, status="IF(cause IS NULL, 'success', 'error')")

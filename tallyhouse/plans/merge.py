@@ -1,5 +1,6 @@
 """Merging staged batches into the stored order table, and taking a batch out again."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -10,11 +11,11 @@ from tallyhouse.functions.sql import aggregate
 from tallyhouse.operators import upsert
 from tallyhouse.operators.joins import broadcast_limit, possibly_among
 from tallyhouse.operators.ranking import last_id
-from tallyhouse.plans.refresh import refresh_summaries
+from tallyhouse.plans.refresh import follow_orders
 from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch, materialize
-from tallyhouse.sources.store import Draft, Snapshot, Store, last_id_mark
+from tallyhouse.sources.store import PUBLISHED, Draft, Snapshot, Store, last_id_mark
 from tallyhouse.sources.tables import CONFIRMATIONS, SALES
 
 # The size of one correction in a join, apart from its order id and file name.
@@ -23,12 +24,44 @@ CORRECTION_BYTES = 128
 # Below this mean size, opening files costs more than reading them, so a rewrite merges them.
 MIN_FILE_BYTES = 4 * 1024 * 1024
 
+# Begins the mark of each batch that was withdrawn.
+WITHDRAWN = "withdrawn:"
 
-def merge_staged(store: Store, staged: DataFrame, load_time: datetime | None = None) -> Snapshot:
-    """Apply staged batches in name order, all in one commit. Applying them again changes nothing."""
-    draft = store.begin()
+
+def merge_staged(
+    store: Store,
+    staged: DataFrame,
+    load_time: datetime | None = None,
+    *,
+    with_summaries: bool = False,
+    by_file_name: bool = False,
+    marks: Mapping[str, int] | None = None,
+) -> Snapshot:
+    """Apply staged batches in name order, all in one commit. Applying them again changes nothing.
+
+    Batches that were withdrawn are left out. The summaries are part of the commit if asked, and always in a store
+    whose relations are published. ``by_file_name`` lets batches take effect in name order even across merges, and
+    ``marks`` are committed with them.
+    """
+    draft = store.begin(marks)
     with Scratch(store.spark) as scratch:
-        write_changes(draft, plan_merge(scratch, draft, staged), load_time or datetime.now(UTC))
+        changes = plan_merge(scratch, draft, not_withdrawn(draft.base, staged), by_file_name)
+        write_changes(draft, changes, load_time or datetime.now(UTC))
+    if with_summaries or draft.base.marked(PUBLISHED):
+        follow_orders(draft)
+    return draft.commit()
+
+
+def not_withdrawn(state: Snapshot, rows: DataFrame) -> DataFrame:
+    """The rows whose ``source_file`` is no withdrawn batch."""
+    withdrawn = state.marked(WITHDRAWN)
+    return rows.where(~F.col("source_file").isin(withdrawn)) if withdrawn else rows
+
+
+def readmit_batch(store: Store, name: str) -> Snapshot:
+    """Forget that a batch was withdrawn, so that the next merge that is given it applies it."""
+    draft = store.begin()
+    draft.marks.pop(WITHDRAWN + name, None)
     return draft.commit()
 
 
@@ -74,24 +107,23 @@ def write_changes(draft: Draft, changes: DataFrame, load_time: datetime) -> None
 
 
 def withdraw_batch(store: Store, staged: DataFrame, name: str, before: Snapshot) -> DataFrame:
-    """Undo the batch ``name`` in one commit, as if it had never come, and refresh the summaries.
+    """Undo the batch ``name`` as if it had never come, in one commit with the summaries.
 
-    ``staged`` must hold every batch that was merged since the state ``before``, which must still be readable.
+    ``staged`` must hold every batch that was merged since the state ``before``, which must still be readable. The
+    store remembers the name, so later withdrawals, merges and repairs pass over the batch although it is still staged.
     Later corrections stay, and orders that remain keep their id and creation time. Withdrawing again changes
     nothing. Returns each of the batch's orders as now stored, ``deleted``, ``changed`` or ``unchanged``.
     """
-    draft, is_withdrawn = store.begin(), F.col("source_file") == name
-    with Scratch(store.spark) as scratch:
-        keys = materialize(staged.where(is_withdrawn).select("order_id").distinct())
-        now, then, others = (
-            rows.join(keys, "order_id", "left_semi")
-            for rows in (stored_among(draft.base, keys), stored_among(before, keys), staged.where(~is_withdrawn))
-        )
-        planned = materialize(upsert.plan_withdrawal(now, then, others, name))
-        write_changes(draft, planned.where("action IS NOT NULL"), datetime.now(UTC))
-        _forget_confirmations(draft, name)
-    draft.commit()
-    stored = stored_among(refresh_summaries(store), keys).select(*ORDER_COLUMNS)
+    draft = store.begin({WITHDRAWN + name: 1})
+    keys = materialize(staged.where(F.col("source_file") == name).select("order_id").distinct())
+    now, then, others = (
+        rows.join(keys, "order_id", "left_semi")
+        for rows in (stored_among(draft.base, keys), stored_among(before, keys), not_withdrawn(draft.so_far(), staged))
+    )
+    planned = materialize(upsert.plan_withdrawal(now, then, others, name))
+    write_changes(draft, planned.where("action IS NOT NULL"), datetime.now(UTC))
+    run_together(store.spark, partial(_forget_confirmations, draft, name), partial(follow_orders, draft))
+    stored = stored_among(draft.commit(), keys).select(*ORDER_COLUMNS)
     outcomes = keys.join(planned.select("order_id", "altered"), "order_id", "left").join(stored, "order_id", "left")
     action = "CASE WHEN order_date IS NULL THEN 'deleted' WHEN altered THEN 'changed' ELSE 'unchanged' END"
     return outcomes.selectExpr(*ORDER_COLUMNS, f"{action} AS action")

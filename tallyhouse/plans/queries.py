@@ -5,6 +5,7 @@ from them, and returns what it reads back from there.
 """
 
 from datetime import UTC, date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import aggregate, literal, stack
 from tallyhouse.operators.ranking import last_id
 from tallyhouse.operators.validation import Rules
-from tallyhouse.plans import layout, load, merge, publish, refresh, repair, setup
+from tallyhouse.plans import layout, load, merge, migrate, publish, refresh, repair, setup
 from tallyhouse.plans.layout import Slice
 from tallyhouse.plans.merge import merge_staged
 from tallyhouse.schema import ORDER_COLUMNS
@@ -134,10 +135,49 @@ def sales_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.slice_totals({name: layout.select(orders, wanted) for name, wanted in slices.items()})
 
 
+def _published(store: Store) -> str:
+    """Publish a store's relations in a database of its own, and return that one's name."""
+    database = f"store_{uuid4().hex}"
+    publish.publish_relations(store, database)
+    return database
+
+
 def publish_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order table and both summaries by name, and total each of them through SQL."""
-    publish.publish_relations(refresh.refresh_summaries(new_store(spark, data_dir, SALES)))
-    return publish.relation_totals(spark)
+    return publish.relation_totals(spark, _published(new_store(spark, data_dir, SALES)))
+
+
+def live_dashboard_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other sessions see under the published names at first, and after each of five commits.
+
+    Three commits merge the staged batches, the last two batches one at a time. Two more withdraw these again.
+    """
+    store, staged, seen = new_store(spark, data_dir, SALES), read_staged(spark, data_dir), fresh_path(spark, "seen")
+    database, before, batch = _published(store), store.latest(), F.col("source_file")
+    latest = [row.source_file for row in staged.select(batch).distinct().orderBy(batch.desc()).take(2)]
+    last_two = [None, None, *reversed(latest)][-2:]
+
+    def look(commit_no: int) -> None:
+        publish.relation_rows(spark.newSession(), database).write.parquet(f"{seen}/commit_no={commit_no}")
+
+    look(0)
+    merge_staged(store, staged.where(~batch.isin(latest)))
+    look(1)
+    for commit_no, name in enumerate(last_two, start=2):
+        if name is not None:
+            merge_staged(store, staged.where(batch == name))
+        look(commit_no)
+    for commit_no, name in enumerate(last_two, start=4):
+        if name is not None:
+            merge.withdraw_batch(store, staged, name, before)
+        look(commit_no)
+    return spark.read.parquet(seen).selectExpr("int(commit_no) AS commit_no", "* EXCEPT (commit_no)")
+
+
+def adopt_restored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the restored copy the order table of an empty store, and tell what became of each of its rows."""
+    dump = read_dataset(spark, data_dir, "restored_orders")
+    return migrate.dump_outcomes(migrate.adopt_dump(new_store(spark, data_dir), dump))
 
 
 def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,53 +1,133 @@
-"""Keeping the stored summaries in step with the order table."""
+"""Keeping the summaries and the product dimension in step with the order table.
+
+A commit lists the order table's files, so the files that two versions do not share hold exactly the rows that left
+the table and those that entered it. The derived tables are adjusted from these, whichever jobs made the change and
+however many commits ago they were last brought up to date. The rest of the order table is not read.
+"""
+
+from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import year_month
-from tallyhouse.operators.summaries import adjust_product_summary, monthly_summary, product_summary
+from tallyhouse.operators import dimensions, summaries
+from tallyhouse.operators.joins import possibly_among
 from tallyhouse.session import run_together
-from tallyhouse.sources.store import Snapshot, Store, is_adopted, month_of
-from tallyhouse.sources.tables import MONTHLY_SUMMARY, PRODUCT_SUMMARY, SALES
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.store import Draft, Snapshot, Store
+from tallyhouse.sources.tables import CUSTOMER_ORDERS, LATEST_ORDERS, MONTHLY_SUMMARY, PRODUCT_SUMMARY, PRODUCTS, SALES
 
-# The mark that names the store version whose order table the summaries describe.
+# The marks that name the store versions whose order table the summaries and the product dimension describe.
 SUMMARIZED_VERSION = "summarized_version"
+CATALOGUED_VERSION = "catalogued_version"
 
 
-def refresh_summaries(store: Store) -> Snapshot:
-    """Bring both summaries up to date in one commit; readers have the old ones until then.
+class Change(NamedTuple):
+    """The order table's files that are gone since some version, and those that are new."""
 
-    The work follows the months that changed since the last refresh, however many loads ago that was,
-    so a refresh that failed is made up for by the next. Current summaries are left alone.
-    """
+    removed: list[str]
+    added: list[str]
+    is_total: bool
+
+    @classmethod
+    def since(cls, now: Snapshot, mark: str) -> "Change | None":
+        """What has changed since the version that a mark names; everything if there is no such mark."""
+        then = now.store.at(now.marks.get(mark, 0))
+        old, new = set(then.paths_beside(SALES, now.folders_of(SALES))), set(now.folders_of(SALES))
+        if mark in now.marks and old == new:
+            return None
+        return cls(sorted(old - new), sorted(new - old), is_total=not old & new)
+
+    def rows(self, now: Snapshot) -> DataFrame:
+        """The orders in these files, with the ``sign`` -1 or 1."""
+        return summaries.signed(now.scan(SALES, self.removed), now.scan(SALES, self.added))
+
+
+def refresh_summaries(store: Store) -> Snapshot:
+    """Bring the derived tables up to date in one commit; readers have the old ones until then."""
     draft = store.begin()
-    now = draft.base
-    then = store.at(now.marks.get(SUMMARIZED_VERSION, 0))
-    old, new = set(then.paths_beside(SALES, now.folders_of(SALES))), set(now.folders_of(SALES))
-    if SUMMARIZED_VERSION in now.marks and old == new:
-        return now
-    if old & new and not any(map(is_adopted, old | new)):
-        monthly, products = _adjusted(now, removed=sorted(old - new), added=sorted(new - old))
-    else:
-        orders = now.scan(SALES)
-        monthly, products = monthly_summary(orders), product_summary(orders)
-    run_together(
-        store.spark, lambda: draft.replace(MONTHLY_SUMMARY, monthly), lambda: draft.replace(PRODUCT_SUMMARY, products)
-    )
-    draft.marks[SUMMARIZED_VERSION] = now.version
+    follow_orders(draft)
     return draft.commit()
 
 
-def _adjusted(now: Snapshot, removed: list[str], added: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Both summaries after some folders or files of the order table were replaced by others.
+def follow_orders(draft: Draft) -> None:
+    """Add the derived tables for a draft's order table to it, so that they appear in the same commit."""
+    now = draft.so_far()
+    jobs = [_follow_with_summaries, follow_products] if CATALOGUED_VERSION in now.marks else [_follow_with_summaries]
+    run_together(now.store.spark, *(partial(job, draft, now) for job in jobs))
 
-    Distinct customers cannot be added up, so changed months are counted again. Product sums can.
-    """
-    months = {month_of(path) for path in removed + added}
-    unchanged = now.read(MONTHLY_SUMMARY).where(f"{year_month('month')} NOT IN ({', '.join(map(str, sorted(months)))})")
-    monthly = unchanged.unionByName(monthly_summary(now.scan(SALES, now.folders_of(SALES, months))))
-    return monthly, adjust_product_summary(now.scan(PRODUCT_SUMMARY), now.scan(SALES, removed), now.scan(SALES, added))
+
+def keep_current(draft: Draft) -> None:
+    """Note that a draft only moves orders between files, so that the derived tables that are current stay so."""
+    for mark in (SUMMARIZED_VERSION, CATALOGUED_VERSION):
+        if not Change.since(draft.base, mark):
+            draft.marks[mark] = draft.so_far().version
 
 
 def obsolete_folders(store: Store) -> list[str]:
-    """The folders that neither the current tables nor the next refresh of the summaries need."""
+    """The folders that neither the current tables nor the next refresh need."""
     now = store.latest()
-    return store.unused_folders(oldest_needed=now.marks.get(SUMMARIZED_VERSION, now.version))
+    return store.unused_folders(min(now.marks.get(mark, now.version) for mark in (SUMMARIZED_VERSION, CATALOGUED_VERSION)))
+
+
+def _follow_with_summaries(draft: Draft, now: Snapshot) -> None:
+    if not (change := Change.since(now, SUMMARIZED_VERSION)):
+        return
+    if change.is_total or not now.has(CUSTOMER_ORDERS):
+        orders = now.scan(SALES)
+        jobs = (
+            lambda: draft.replace(CUSTOMER_ORDERS, summaries.customer_orders(orders)),
+            lambda: draft.replace(MONTHLY_SUMMARY, summaries.monthly_summary(orders)),
+            lambda: draft.replace(PRODUCT_SUMMARY, summaries.product_summary(orders)),
+        )
+    else:
+        moved = change.rows(now)
+        jobs = (
+            lambda: _adjust_monthly_summary(draft, now, moved),
+            lambda: draft.replace(PRODUCT_SUMMARY, summaries.adjust_product_summary(now.scan(PRODUCT_SUMMARY), moved)),
+        )
+    run_together(now.store.spark, *jobs)
+    draft.marks[SUMMARIZED_VERSION] = now.version
+
+
+def _adjust_monthly_summary(draft: Draft, now: Snapshot, moved: DataFrame) -> None:
+    """A correction moves no order between customers, so the stored counts are then neither read nor written.
+
+    Otherwise the months pick their folders, the slots their pages, and a Bloom filter the rows that are shuffled.
+    """
+    with Scratch(now.store.spark) as scratch:
+        changes = scratch.materialize(summaries.customer_changes(moved))
+        recounted = changes.where("customer_id IS NOT NULL AND order_count != 0")
+        months, slots, count = recounted.selectExpr(
+            f"collect_set({year_month('month')})", "array_join(collect_set(slot), ', ')", "count(*)"
+        ).first()
+        counts, jobs = now.scan(CUSTOMER_ORDERS, now.folders_of(CUSTOMER_ORDERS, months)), []
+        if count:
+            counts = possibly_among(counts.where(f"slot IN ({slots})"), recounted, "customer_id", count)
+            jobs.append(partial(draft.append, CUSTOMER_ORDERS, recounted))
+        adjusted = summaries.adjust_monthly_summary(now.read(MONTHLY_SUMMARY), changes, counts)
+        run_together(scratch.spark, partial(draft.replace, MONTHLY_SUMMARY, adjusted), *jobs)
+
+
+def follow_products(draft: Draft, now: Snapshot) -> None:
+    """Add the product dimension for the order table of ``now``, the draft's state so far, to the draft.
+
+    Only a product that has lost its latest order, as by a withdrawal, is looked for in the whole table.
+    """
+    if not (change := Change.since(now, CATALOGUED_VERSION)):
+        return
+    with Scratch(now.store.spark) as scratch:
+        if change.is_total:
+            latest = dimensions.latest_orders(now.scan(SALES))
+        else:
+            adjusted = scratch.materialize(dimensions.adjust_latest_orders(now.read(LATEST_ORDERS), change.rows(now)))
+            latest, lost = adjusted.where("order_id IS NOT NULL"), adjusted.where("order_id IS NULL")
+            if count := lost.count():
+                found = dimensions.latest_orders(possibly_among(now.scan(SALES), lost, "product_name", count))
+                latest = latest.unionByName(found.join(lost, "product_name", "left_semi"))
+        draft.replace(LATEST_ORDERS, latest)
+    facts = dimensions.product_facts(draft.so_far().read(LATEST_ORDERS))
+    draft.replace(PRODUCTS, dimensions.with_sold_products(now.read(PRODUCTS), facts, datetime.now(UTC)))
+    draft.marks[CATALOGUED_VERSION] = now.version

@@ -1,14 +1,11 @@
 """Giving stored rejected records a second chance, under more lenient readings of dates and labels."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import aggregate, with_sql
 from tallyhouse.operators import cleaning, validation
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
-from tallyhouse.plans.merge import merge_staged, stored_among
-from tallyhouse.plans.refresh import refresh_summaries
+from tallyhouse.plans.merge import merge_staged, not_withdrawn, stored_among
 from tallyhouse.schema import RECORD_KEY
 from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.store import Store
@@ -18,13 +15,15 @@ from tallyhouse.sources.tables import REJECTED_ROWS
 def repair_rejected(store: Store, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Read the rejected records again, with labels in any case and the extra date formats of ``rules``.
 
-    Those that now pass are merged in name order, unless their order has since come in a later file, and the
-    summaries are refreshed. Repairing again changes no order. Returns each record's ``outcome``: ``rejected``,
-    ``superseded``, ``inserted`` or ``updated``, beside its order's dates, region and revenue as now stored.
+    Only the records of each file's last successful load are stored, so a version that was replaced never comes
+    back, and neither does a withdrawn batch. Those that now pass are merged in name order, unless their order has
+    since come in a later file, and the summaries follow. Repairing again changes no order. Returns each record's
+    ``outcome``: ``rejected``, ``superseded``, ``inserted`` or ``updated``, beside its order's dates, region and
+    revenue as now stored.
     """
     state = store.latest()
-    latest = aggregate(state.read(REJECTED_ROWS), RECORD_KEY, record="max_by(struct(absent_columns, cells), run_at)")
-    records = validation.respell_labels(latest.select(*RECORD_KEY, "record.absent_columns", "record.cells.*"), rules)
+    rejected = not_withdrawn(state, state.read(REJECTED_ROWS))
+    records = validation.respell_labels(rejected.select(*RECORD_KEY, "absent_columns", "cells.*"), rules)
     with Scratch(store.spark) as scratch:
         cleaned = cleaning.clean_cells(records, ["order_id"], rules.extra_date_formats)
         screened = scratch.materialize(validation.screen(cleaned, rules))
@@ -34,11 +33,9 @@ def repair_rejected(store: Store, rules: Rules = STANDARD_RULES) -> DataFrame:
         outcome = """CASE WHEN source_file < last_file THEN 'superseded'
                           WHEN is_stored IS NULL AND source_file = first_file THEN 'inserted' ELSE 'updated' END"""
         repaired = scratch.materialize(with_sql(passing.join(earliest, "order_id"), outcome=outcome))
-        merge_staged(store, validation.accepted(repaired.where("outcome != 'superseded'")), datetime.now(UTC))
+        merged = merge_staged(store, validation.accepted(repaired.where("outcome != 'superseded'")), with_summaries=True)
         failing = with_sql(screened.where("error IS NOT NULL"), outcome="'rejected'")
         columns = (*RECORD_KEY, "order_id", "outcome")
         outcomes = materialize(repaired.select(*columns).union(failing.select(*columns)))
-    stored = stored_among(refresh_summaries(store), outcomes).select(
-        "order_id", "order_date", "ship_date", "region", "revenue"
-    )
+    stored = stored_among(merged, outcomes).select("order_id", "order_date", "ship_date", "region", "revenue")
     return outcomes.join(stored, "order_id", "left").select(*columns, *stored.columns[1:])

@@ -1,18 +1,17 @@
 """Setting up a store and maintaining its dimensions."""
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal, stack
 from tallyhouse.operators import dimensions
+from tallyhouse.plans.refresh import follow_products
 from tallyhouse.quality.orders import integrity
 from tallyhouse.schema import ddl
 from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import exact_path
-from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Snapshot, Store
 from tallyhouse.sources.tables import CORE_TABLES, PRODUCTS, REGIONS, SALES, Table
 
@@ -57,11 +56,12 @@ def _add_missing_regions(draft: Draft) -> None:
 
 
 def refresh_products(store: Store) -> Snapshot:
-    """List every sold product in the product dimension, with the labels and cost of its latest order."""
+    """List every sold product in the product dimension, with the labels and cost of its latest order.
+
+    From then on the dimension follows the order table whenever the summaries do.
+    """
     draft = store.begin()
-    with Scratch(store.spark) as scratch:
-        facts = scratch.materialize(dimensions.latest_product_facts(draft.base.read(SALES)))
-        draft.replace(PRODUCTS, dimensions.with_sold_products(draft.base.read(PRODUCTS), facts, datetime.now(UTC)))
+    follow_products(draft, draft.so_far())
     return draft.commit()
 
 

@@ -9,25 +9,21 @@ from tallyhouse.functions.measures import ORDERS, REVENUE, money
 from tallyhouse.functions.sql import aggregate, stack, with_sql
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import exact_quantiles
-from tallyhouse.operators.validation import Check, limit_checks
+from tallyhouse.operators.validation import stored_checks
+from tallyhouse.schema import UNIQUE_KEYS
 from tallyhouse.sources.scratch import materialize
 
-KEYS = ("id", "order_id")
-
 
 def integrity(orders: DataFrame) -> DataFrame:
     """Every rule of the order table with the number of rows that break it; all zero for a sound table.
 
     Parquet enforces no constraints. Loads keep them, but a table that was written elsewhere may not.
     """
-    checks = [
-        *limit_checks(),
-        *(Check(name, "null", f"{name} IS NULL", "NULL") for name in ("id", "cost", "created_at")),
-        Check("discount", "range", "discount NOT BETWEEN 0 AND 1", "NULL"),
-    ]
-    counts = (f"struct('{check.field}', '{check.reason}', count_if({check.fails}))" for check in checks)
+    counts = (f"struct('{check.field}', '{check.reason}', count_if({check.fails}))" for check in stored_checks())
     broken = aggregate(orders, [], counts=f"array({', '.join(counts)})").selectExpr("inline(counts)")
-    repeats = (orders.selectExpr(f"'{key}'", "'unique'", f"count({key}) - count(DISTINCT {key})") for key in KEYS)
+    repeats = (
+        orders.selectExpr(f"'{key}'", "'unique'", f"count({key}) - count(DISTINCT {key})") for key in UNIQUE_KEYS
+    )
     return stack(part.toDF("column_name", "rule", "violations") for part in (broken, *repeats))
 
 

@@ -60,6 +60,12 @@ REQUIRED_COLUMNS = (
 CORRECTABLE_COLUMNS = ("revenue", "profit", "ship_date")
 FIXED_COLUMNS = tuple(name for name in ORDER_COLUMNS if name not in ("order_id", *CORRECTABLE_COLUMNS))
 
+# No two stored orders share a value of either of these columns.
+UNIQUE_KEYS = ("id", "order_id")
+
+# What the product dimension needs of an order; the greatest of these tuples is a product's latest order.
+PRODUCT_EVIDENCE = ("order_date", "order_id", "category", "sub_category", "cost", "quantity")
+
 # A record is identified by its file and its position there; the header is row 1.
 RECORD_KEY = ("source_file", "row_num")
 

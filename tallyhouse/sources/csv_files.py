@@ -1,98 +1,163 @@
 """Delivered CSV files as one table of text cells, each file read by its own header.
 
-Spark's CSV reader does not fit: it matches files by column position, tells no record its position,
-and reads a file with line feeds inside quotes in a single task. So files are read as lines, in blocks,
-however large they are. A block cannot know whether it starts inside a quoted field, so its records are
-counted for both cases in the task that reads it; a pass over one summary row per block then settles which
-case holds. Only records of several lines are ever shuffled.
+Spark's CSV reader does not fit: it matches files by column position, tells no record its position, reads a file
+with line feeds inside quotes in a single task, and lets one unreadable file end the job. So a folder's *manifest*,
+one row per file, is cut into byte ranges, which tasks read twice:
+
+1. A block cannot know whether it begins inside a quoted field, so it is summarised for both cases, in one row. A
+   failure to read it is such a row too. Windows over the summaries settle each block's case and each file's fate.
+2. The blocks of sound files, now with the exact bounds and numbers of their records, are split into cells.
+
+No text is shuffled or stored, and neither names nor content pass through the driver.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import aggregate, literal, matches, with_sql
-from tallyhouse.operators.joins import lookup
-from tallyhouse.schema import ORDER_COLUMNS
-from tallyhouse.sources.datasets import small_table
-from tallyhouse.sources.filesystem import Folder, exact_path, listing_in_place
+from tallyhouse.functions.sql import aggregate, literal, with_sql
+from tallyhouse.schema import ORDER_COLUMNS, ddl
+from tallyhouse.sources.csv_blocks import DIGEST_WORDS, SUMMARY_TYPES, Fields, summarize_block
+from tallyhouse.sources.datasets import arrow_schema, small_table
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.task_files import DropFolder, manifest_batch
 
 SUFFIX = ".csv"
-BYTE_ORDER_MARK = "\ufeff"
+MANIFEST_TYPES = {"source_file": "string", "file_bytes": "bigint", "stamp": "string", "load_order": "bigint"}
 
-# A quote opens a field only at its start; elsewhere, as in 27" Wide, it is an ordinary character.
-QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
-UNFINISHED_RECORD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
+# A block is what a task holds at once; a smaller spark.sql.files.maxPartitionBytes makes it smaller.
+BLOCK_BYTES = 8 * 1024 * 1024
+TASK_BYTES = 128 * 1024 * 1024
+OPEN_COST_BYTES = 512 * 1024
 
-# The error classes with which Spark blames a file rather than the job.
-FILE_ERRORS = ("[FAILED_READ_FILE", "[PATH_NOT_FOUND]")
+# The causes for which a file fails. For the fourth, ``storage``, the message is the storage's own.
+FAULTS = {
+    "encoding": "the file is not valid UTF-8",
+    "quoting": "a quoted field is never closed",
+    "no_header": "the file has no header line",
+}
 
-# Splitting lines into fields is the costly step; small row groups let several tasks share a block's lines.
-SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024 * 1024)}
+# Begins the error with which a job ends if a file that the first pass found sound changes or fails in the second.
+LOST_BETWEEN_PASSES = "[FILE_LOST_BETWEEN_PASSES]"
 
 ORDER_COLUMN_ARRAY = f"array({', '.join(map(literal, ORDER_COLUMNS))})"
 
 
-class Delivery(NamedTuple):
-    """CSV files that were read together.
+@dataclass(frozen=True)
+class Delivery:
+    """CSV files after the first pass; the second runs whenever ``records`` is read."""
 
-    ``files`` has one row per file: ``source_file``, ``load_order``, ``header_width``, ``absent_columns``,
-    ``extra_columns`` and ``error_msg``, which says why a file cannot be read. ``records`` has the feed's
-    columns for the readable files, and ``surplus_fields`` and ``malformed`` for records of the wrong width.
-    """
+    folder: str
+    blocks: DataFrame
+    tasks: int
 
-    files: DataFrame
-    records: DataFrame
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file that still exists: its manifest row, ``file_digest``, ``header_width``,
+        ``absent_columns`` and ``extra_columns``, and for one that cannot be loaded its ``cause`` and ``error_msg``.
+        """
+        return self.blocks.where("start = 0").drop("start", "first_byte", "end_byte", "records_before", "field_indexes")
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """The feed's columns for the sound files, with ``surplus_fields`` and ``malformed`` for records of the
+        wrong width. A record with too many fields keeps none.
+        """
+        return with_sql(self.read(ORDER_COLUMNS), malformed="surplus_fields > 0")
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files in a folder that end in ``.csv``, in name order."""
-    return Folder(spark, folder).files(f"*{SUFFIX}")
+    def only(self, condition: str) -> "Delivery":
+        """The files that meet a condition on the columns of ``files``."""
+        return replace(self, blocks=self.blocks.where(condition))
+
+    def read(self, columns: Sequence[str]) -> DataFrame:
+        """The records with only some of the order columns; the other fields are not copied."""
 
+        def split(folder: DropFolder, block: dict) -> pa.RecordBatch:
+            try:
+                with folder.open(block["source_file"], block["file_bytes"], block["stamp"]) as file:
+                    fields = Fields(file.read(block["first_byte"], block["end_byte"]))
+            except OSError as failure:
+                raise OSError(f"{LOST_BETWEEN_PASSES} {block['source_file']}: {failure}") from failure
+            surplus, indexes = fields.widths - block["header_width"], dict(zip(ORDER_COLUMNS, block["field_indexes"]))
+            cells = {
+                "source_file": pa.repeat(block["source_file"], len(surplus)),
+                "row_num": block["records_before"] + 1 + np.arange(len(surplus)),
+                "absent_columns": pa.repeat(pa.scalar(block["absent_columns"], pa.list_(pa.string())), len(surplus)),
+                **{name: fields.column(indexes[name], (surplus <= 0) & (indexes[name] >= 0)) for name in columns},
+                "surplus_fields": surplus.astype(np.int32),
+            }
+            return pa.record_batch(cells).slice(0 if block["records_before"] else 1)
+
+        types = {"source_file": "string", "row_num": "bigint", "absent_columns": "array<string>"}
+        types |= dict.fromkeys(columns, "string") | {"surplus_fields": "int"}
+        blocks = self.blocks.where("cause IS NULL AND first_byte IS NOT NULL")
+        return _for_each_block(blocks.repartition(self.tasks), self.folder, split, types)
+
+
+def list_folder(scratch: Scratch, folder: str) -> DataFrame:
+    """The manifest of the files in a folder whose names end in ``.csv``, as listed by one task."""
+    start = scratch.spark.range(1, numPartitions=1)
+    return _manifest(scratch, folder, start, lambda drop, _: drop.entries(SUFFIX))
+
+
+def list_named(scratch: Scratch, folder: str, names: Iterable[str]) -> DataFrame:
+    """The manifest of the named files of a folder, whether they exist or not."""
+    wanted = small_table(scratch.spark, {"names": "array<string>"}, [(sorted(set(names)),)])
+    return _manifest(scratch, folder, wanted, lambda drop, batch: map(drop.entry, batch["names"][0].as_py()))
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's file sources take a name for metadata and pass over it."""
-    return name.startswith(("_", "."))
 
+def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder's manifest, for a caller that wants to choose among them."""
+    with Scratch(spark) as scratch:
+        return sorted(row.source_file for row in list_folder(scratch, folder).collect())
 
-def read_csv_files(scratch: Scratch, folder: str, names: Iterable[str]) -> Delivery:
-    """Read the named files of a folder. The result stays readable as long as ``scratch`` does.
 
-    A file that is gone is left out. One that cannot be read to its end has an error and no records.
+def read_manifest(scratch: Scratch, folder: str, manifest: DataFrame) -> Delivery:
+    """Run the first pass over the files of a stored manifest; further columns that it has stay with their files.
+
+    A file that is gone is left out. One that cannot be read to its end has a cause and no records, and costs no
+    further pass. The result stays readable as long as ``scratch`` does and the files stay as they are.
     """
-    lines, errors = _store_lines(scratch, Folder(scratch.spark, folder), sorted(names))
-    blocks = scratch.materialize(_settle_blocks(lines))
-    listed = small_table(
-        scratch.spark,
-        {"source_file": "string", "load_order": "bigint", "read_error": "string"},
-        [(name, position, error) for position, (name, error) in enumerate(errors.items(), start=1)],
-    )
-    headers = blocks.where("block = 0").drop("block", "begins_quoted", "records_before", "field_indexes")
-    files = with_sql(
-        listed.join(headers, "source_file", "left"),
-        error_msg="coalesce(read_error, error_msg, IF(header_width IS NULL, 'the file has no header line', NULL))",
-    )
-    records = _pick_columns(_assemble_records(lines, blocks.where("error_msg IS NULL")))
-    return Delivery(files.drop("read_error"), records)
+    spark, path = scratch.spark, Folder(scratch.spark, folder).path
+    block_bytes = min(BLOCK_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    more_blocks = f"greatest(file_bytes - 1, 0) DIV {block_bytes}"
+    count, size = manifest.selectExpr(f"sum({more_blocks} + 1)", f"sum(file_bytes + {OPEN_COST_BYTES})").first()
+    tasks = min(count, max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)) if count else 1
+    types = dict(manifest.dtypes) | {"start": "bigint", **SUMMARY_TYPES, "is_gone": "boolean", "read_error": "string"}
+    schema = arrow_schema(types)
+
+    def summarize(drop: DropFolder, block: dict) -> pa.RecordBatch:
+        try:
+            with drop.open(block["source_file"], block["file_bytes"], block["stamp"]) as file:
+                summary = summarize_block(file, block["start"], block["start"] + block_bytes)
+        except OSError as failure:
+            summary = {"is_gone": isinstance(failure, FileNotFoundError), "read_error": str(failure) or repr(failure)}
+        return pa.RecordBatch.from_pylist([block | summary], schema)
+
+    blocks = with_sql(manifest, start=f"explode(sequence(0L, ({more_blocks}) * {block_bytes}, {block_bytes}L))")
+    summaries = _for_each_block(blocks.repartition(tasks), path, summarize, types)
+    return Delivery(path, scratch.materialize(_settle_blocks(summaries, manifest.columns)), tasks)
+
+
+def read_csv_files(scratch: Scratch, folder: str, names: Iterable[str]) -> Delivery:
+    """Read the named files of a folder."""
+    return read_manifest(scratch, folder, list_named(scratch, folder, names))
 
 
 def read_csv_folder(scratch: Scratch, folder: str) -> Delivery:
     """Read all CSV files of a folder."""
-    return read_csv_files(scratch, folder, list_csv_files(scratch.spark, folder))
+    return read_manifest(scratch, folder, list_folder(scratch, folder))
 
 
 def describe_files(delivery: Delivery) -> DataFrame:
     """Each file's place in the load, its record counts and how its header departs from the schema."""
     counts = aggregate(
-        delivery.records,
+        delivery.read(columns=()),
         ["source_file"],
         records="count(*)",
         over_wide="count_if(surplus_fields > 0)",
@@ -108,209 +173,71 @@ def describe_files(delivery: Delivery) -> DataFrame:
     )
 
 
-def _store_lines(scratch: Scratch, source: Folder, names: list[str]) -> tuple[DataFrame, dict[str, str | None]]:
-    """The counted lines of the files that can be read whole, and for each file that exists why it cannot.
-
-    When Spark blames a file, that one is set aside and the read starts again, so no file is ever half read.
-    """
-    errors: dict[str, str | None] = dict.fromkeys(names)
-    copies = _copy_unusable(scratch, source, errors)
-    while True:
-        direct = [name for name, error in errors.items() if not error and name not in copies.values()]
-        paths = [f"{source.path}/{name}" for name in direct] + [f"{scratch.folder.path}/{copy}" for copy in copies]
-        try:
-            lines = scratch.materialize(_count_records(_read_lines(scratch.spark, paths, copies)), SMALL_ROW_GROUPS)
-            break
-        except (PySparkException, Py4JJavaError) as failure:
-            report = next((line for line in str(failure).splitlines() if any(kind in line for kind in FILE_ERRORS)), "")
-            present = set(source.names(f"*{SUFFIX}"))
-            blamed = [name for name in direct if name not in present or f"/{name}. " in unquote(report) + " "]
-            if not report or not blamed:
-                raise
-            errors.update(dict.fromkeys(blamed, "the file cannot be read to its end"))
-    return lines, {name: error for name, error in errors.items() if not error or source.has(name)}
-
-
-def _copy_unusable(scratch: Scratch, source: Folder, errors: dict[str, str | None]) -> dict[str, str]:
-    """Copy hidden files, and local ones with a colon in their name, which Spark cannot open where they are.
-
-    Returns the original name of each copy, and notes in ``errors`` the files that could not be copied.
-    """
-    copies = {}
-    for index, name in enumerate(errors):
-        if is_hidden(name) or (source.is_local and ":" in name):
-            try:
-                source.copy_to(name, scratch.folder, f"copy-{index}")
-                copies[f"copy-{index}"] = name
-            except Py4JJavaError as failure:
-                errors[name] = f"the file cannot be copied for reading: {failure.java_exception.getMessage()}"
-    return copies
-
-
-def _read_lines(spark: SparkSession, paths: list[str], copies: dict[str, str]) -> DataFrame:
-    """The files' lines, each with the block that it was read in and a position that rises within it."""
-    with listing_in_place(spark):
-        text = spark.read.text([exact_path(path) for path in paths])
-    lines = text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-    )
-    return lines.replace(copies, subset=["source_file"]) if copies else lines
+def _manifest(
+    scratch: Scratch, folder: str, one_row: DataFrame, entries: Callable[[DropFolder, pa.RecordBatch], Iterable[tuple]]
+) -> DataFrame:
+    path, schema = Folder(scratch.spark, folder).path, arrow_schema(MANIFEST_TYPES)
 
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (manifest_batch(entries(DropFolder(path), batch), schema) for batch in batches)
 
-def _ends_quoted(text: str) -> str:
-    """Whether text that begins a record stops in the middle of a quoted field."""
-    return matches(text, UNFINISHED_RECORD)
+    return scratch.materialize(one_row.mapInArrow(look, ddl(MANIFEST_TYPES)))
 
 
-def _follow_quotes(pieces: DataFrame, sequence: str) -> DataFrame:
-    """Work out whether each of a sequence of blocks begins inside a quoted field.
+def _for_each_block(
+    blocks: DataFrame, folder: str, work: Callable[[DropFolder, dict], pa.RecordBatch], types: Mapping[str, str]
+) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop = DropFolder(folder)
+        return (work(drop, block) for batch in batches for block in batch.to_pylist())
 
-    ``exit_0`` and ``exit_1`` say whether a piece ends inside quotes if it begins outside or inside.
-    Adds ``quoted_0`` and ``quoted_1``: whether it begins inside if the whole sequence begins outside or
-    inside. A piece keeps the state, flips it or forces it, so the state is the last forced one,
-    flipped as often as pieces have flipped it since.
-    """
-    before = f"OVER ({sequence} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    flipped = with_sql(pieces, flips=f"count_if(exit_0 AND NOT exit_1) {before}")
-    forced = with_sql(flipped, forced=f"last(IF(exit_0 = exit_1, int(exit_0) + flips, NULL), true) {before}")
-    return with_sql(
-        forced,
-        quoted_0="(coalesce(forced, 0) + flips) % 2 = 1",
-        quoted_1="(coalesce(forced, 1) + flips) % 2 = 1",
-    ).drop("flips", "forced")
+    return blocks.mapInArrow(run, ddl(types))
 
 
-def _count_records(lines: DataFrame) -> DataFrame:
-    """Number the records within each block, for a block that begins outside and inside quotes.
+def _settle_blocks(summaries: DataFrame, listed: Sequence[str]) -> DataFrame:
+    """One row per block: the bytes and numbers of the records that begin in it, and all about its file.
 
-    A block's lines pass through their scan task together and in order, so this needs no shuffle. It follows
-    the quotes as ``_follow_quotes`` does, and carries state and count from one batch of lines to the next.
+    A block keeps the quoting state, flips it or forces it. So a block begins in the last forced state, flipped as
+    often as blocks have flipped it since.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, inside, counted = None, [], []
-        for batch in batches:
-            keys = batch["block_key"].to_numpy()
-            bounds = [0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
-            for start, stop in zip(bounds, bounds[1:]):
-                if keys[start] != current:
-                    current, inside, counted = keys[start], [False, True], [0, 0]
-                part = batch.slice(start, stop - start)
-                exit_0, exit_1, blank = (np.asarray(part[name]) for name in ("exit_0", "exit_1", "blank"))
-                flipped = np.logical_xor.accumulate(exit_0 & ~exit_1)
-                forced_at = np.maximum.accumulate(np.where(exit_0 == exit_1, np.arange(len(part)), -1))
-                for case in (0, 1):
-                    ends_inside = np.where(forced_at >= 0, (exit_0 ^ flipped)[forced_at], inside[case]) ^ flipped
-                    quoted = np.concatenate(([inside[case]], ends_inside[:-1]))
-                    records = counted[case] + np.cumsum(~quoted & ~blank)
-                    inside[case], counted[case] = ends_inside[-1], records[-1]
-                    part = part.append_column(f"quoted_{case}", pa.array(quoted))
-                    part = part.append_column(f"record_{case}", pa.array(records))
-                yield part
-
-    quote = literal('"')
-    marked = with_sql(
-        lines,
-        block_key="xxhash64(source_file, block)",
-        exit_0=f"contains(line, {quote}) AND {_ends_quoted('line')}",
-        exit_1=f"NOT contains(line, {quote}) OR {_ends_quoted(f'concat({quote}, line)')}",
-        blank="line < '!' AND btrim(line, ' \t') = ''",
-        legible="is_valid_utf8(line)",
-    )
-    added = "quoted_0 boolean, record_0 bigint, quoted_1 boolean, record_1 bigint"
-    counted = marked.mapInArrow(count, f"{marked.schema.toDDL().replace(' NOT NULL', '')}, {added}").drop("block_key")
-    return with_sql(counted, opening_line="IF(record_0 = 1 AND (quoted_0 OR NOT blank), line, NULL)")
-
-
-def _settle_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block: how it begins, how many records precede it, and its file's header or error."""
-    summaries = aggregate(
-        lines,
-        ["source_file", "block"],
-        exit_0="max_by(IF(quoted_0, exit_1, exit_0), position)",
-        exit_1="max_by(IF(quoted_1, exit_1, exit_0), position)",
-        records_0="max(record_0)",
-        records_1="max(record_1)",
-        legible="bool_and(legible)",
-        opening="sort_array(collect_list(IF(opening_line IS NULL, NULL, struct(position, opening_line))))",
-    )
-    sequence = "PARTITION BY source_file ORDER BY block"
-    whole_file = f"OVER ({sequence} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    records = "IF(quoted_0, records_1, records_0)"
-    settled = _follow_quotes(summaries, sequence).selectExpr(
-        "source_file",
-        "block",
-        "quoted_0 AS begins_quoted",
-        f"sum({records}) OVER ({sequence}) - {records} AS records_before",
-        f"first(nullif(array_join(opening.opening_line, '\n'), ''), true) {whole_file} AS header",
-        f"last(IF(quoted_0, exit_1, exit_0)) {whole_file} AS unclosed",
-        f"bool_and(legible) {whole_file} AS legible",
-    )
-    header = f"regexp_replace(header, '^{BYTE_ORDER_MARK}', '')"
-    named = with_sql(settled, names=f"transform({_split_fields(header)}, name -> {_unquoted('name')})")
-    return named.selectExpr(
-        "source_file",
-        "block",
-        "begins_quoted",
-        "records_before",
-        "array_size(names) AS header_width",
-        f"transform({ORDER_COLUMN_ARRAY}, name -> int(array_position(names, name)) - 1) AS field_indexes",
-        f"array_except({ORDER_COLUMN_ARRAY}, names) AS absent_columns",
-        f"array_size(names) - array_size(array_intersect({ORDER_COLUMN_ARRAY}, names)) AS extra_columns",
-        f"""CASE WHEN NOT legible THEN 'the file is not valid UTF-8'
-                 WHEN unclosed OR {_ends_quoted('header')} THEN 'a quoted field is never closed'
-            END AS error_msg""",
-    )
-
+    def over(first: str, last: str) -> str:
+        return f"OVER (PARTITION BY source_file ORDER BY start ROWS BETWEEN {first} AND {last})"
 
-def _assemble_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The text of every record after the header. Only records of several lines are shuffled."""
-    layout = ("header_width", "field_indexes", "absent_columns")
-    placed = with_sql(
-        lookup(
-            lines,
-            blocks.select("source_file", "block", "begins_quoted", "records_before", *layout),
-            ["source_file", "block"],
-        ),
-        row_num="records_before + IF(begins_quoted, record_1, record_0)",
-        is_piece="IF(begins_quoted, quoted_1, quoted_0) OR exit_0",
+    before, whole_file = over("UNBOUNDED PRECEDING", "1 PRECEDING"), over("UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING")
+    flipped = with_sql(summaries, flips=f"count_if(exit_0 AND NOT exit_1) {before}")
+    forced = with_sql(flipped, forced=f"last(IF(exit_0 = exit_1, int(exit_0) + flips, NULL), true) {before}")
+    begins_inside = "(coalesce(forced, 0) + flips) % 2 = 1"
+    chosen = with_sql(
+        forced, **{name: f"IF({begins_inside}, {name}_1, {name}_0)" for name in ("records", "first_byte", "exit")}
     )
-    numbered = placed.where("row_num > 1")
-    whole = numbered.where("NOT is_piece AND NOT blank").selectExpr("source_file", "row_num", *layout, "line AS record")
-    joined = aggregate(
-        numbered.where("is_piece"),
-        ["source_file", "row_num", *layout],
-        record="array_join(sort_array(collect_list(struct(block, position, line))).line, '\n')",
+    next_record = "lead(first_byte) IGNORE NULLS OVER (PARTITION BY source_file ORDER BY start)"
+    digest = ", ".join(f"lpad(hex(bit_xor({word}) {whole_file}), 16, '0')" for word in DIGEST_WORDS)
+    settled = with_sql(
+        chosen,
+        end_byte=f"coalesce({next_record}, file_bytes)",
+        records_before=f"coalesce(sum(records) {before}, 0)",
+        header=f"first(header) {whole_file}",
+        is_gone=f"bool_or(is_gone) {whole_file}",
+        read_error=f"first(read_error, true) {whole_file}",
+        is_utf8=f"bool_and(is_utf8) {whole_file}",
+        is_unclosed=f"last(exit) {whole_file}",
+        file_digest=f"lower(concat({digest}))",
     )
-    return whole.unionByName(joined)
-
-
-def _split_fields(record: str) -> str:
-    """A record's fields, still in their quotes."""
-    quoted = f"regexp_extract_all(concat({record}, ','), {literal(f'({FIELD}),')})"
-    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ',', -1))"""
-
-
-def _unquoted(field: str) -> str:
-    """A field's value, without the quotes around it and with doubled quotes made single."""
-    inner = f"""regexp_replace({field}, {literal(f'^"({QUOTED_TEXT})"')}, '$1')"""
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
-def _pick_columns(records: DataFrame) -> DataFrame:
-    """Give each order column the field under its name; a record with too many fields keeps none."""
-    split = with_sql(records, fields=_split_fields("record"))
-    measured = with_sql(split, surplus_fields="array_size(fields) - header_width")
-    picked = "transform(field_indexes, index -> IF(surplus_fields > 0, NULL, get(fields, index)))"
-    values = with_sql(measured, cells=f"transform({picked}, cell -> nullif({_unquoted('cell')}, ''))")
-    return values.selectExpr(
-        "source_file",
-        "row_num",
-        "absent_columns",
-        *(f"cells[{index}] AS {name}" for index, name in enumerate(ORDER_COLUMNS)),
-        "surplus_fields",
-        "surplus_fields > 0 AS malformed",
+    judged = with_sql(
+        settled.where("is_gone IS NOT TRUE"),
+        cause="""CASE WHEN read_error IS NOT NULL THEN 'storage' WHEN NOT is_utf8 THEN 'encoding'
+                      WHEN is_unclosed THEN 'quoting' WHEN header IS NULL THEN 'no_header' END""",
+    )
+    messages = " ".join(f"WHEN '{cause}' THEN {literal(message)}" for cause, message in FAULTS.items())
+    return judged.selectExpr(
+        *listed,
+        *("start", "first_byte", "end_byte", "records_before"),
+        "IF(read_error IS NULL, file_digest, NULL) AS file_digest",
+        "array_size(header) AS header_width",
+        f"transform({ORDER_COLUMN_ARRAY}, name -> int(array_position(header, name)) - 1) AS field_indexes",
+        f"array_except({ORDER_COLUMN_ARRAY}, header) AS absent_columns",
+        f"array_size(header) - array_size(array_intersect({ORDER_COLUMN_ARRAY}, header)) AS extra_columns",
+        "cause",
+        f"CASE cause {messages} ELSE read_error END AS error_msg",
     )

@@ -4,6 +4,8 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse import schema
 
@@ -54,3 +56,8 @@ def small_table(spark: SparkSession, types: Mapping[str, str], rows: Sequence[Se
     """A few rows known to the program, as a local relation that needs no Python worker."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(types)}
     return spark.createDataFrame(pa.table(columns), schema.ddl(types))
+
+
+def arrow_schema(types: Mapping[str, str]) -> pa.Schema:
+    """The Arrow schema in which a task must return columns of these Spark types."""
+    return to_arrow_schema(StructType.fromDDL(schema.ddl(types)))

@@ -17,16 +17,14 @@ class Folder:
     """A folder on the file system that its path names; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._path_of = self._hadoop.Path
         self._jvm = spark.sparkContext._jvm
         given = self._path_of(str(path))
-        self._fs = given.getFileSystem(self._conf)
+        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
         self.path = self._root.toString()
-        self.is_local = self.path.startswith("file:")
-        if self.is_local:
+        if self.path.startswith("file:"):
             # The checksum layer over local files litters folders and rejects names with a colon.
             self._fs = self._fs.getRawFileSystem()
 
@@ -48,17 +46,6 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in self._paths(statuses))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The names of the files and folders directly inside that match a glob pattern, in code point order."""
-        statuses = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
-        return sorted(path.rpartition("/")[2] for path in self._paths(statuses))
-
-    def files(self, pattern: str = "*") -> list[str]:
-        """Those of ``names`` that are files."""
-        statuses = self._fs.listStatus(self._root, self._hadoop.GlobFilter(pattern))
-        names = (path.rpartition("/")[2] for path in self._paths(statuses))
-        return sorted(name for name, status in zip(names, statuses) if status.isFile())
-
     def _paths(self, statuses) -> list[str]:
         """The paths of file statuses, fetched from the JVM in one call rather than in several for each."""
         if statuses is None:
@@ -90,11 +77,6 @@ class Folder:
             self._fs.delete(pending, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def copy_to(self, name: str, target: "Folder", target_name: str) -> None:
-        """Copy one file into another folder."""
-        source, copy = self._child(name), target._child(target_name)
-        self._hadoop.FileUtil.copy(self._fs, source, target._fs, copy, False, self._conf)
-
 
 class OwnFolder(Folder):
     """A folder with a fresh name below ``parent``; the only kind that the library ever removes."""

@@ -11,18 +11,27 @@ One job writes at a time. A second one that started from the same state fails wh
 """
 
 import json
+import logging
 from bisect import bisect
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.sql import stack, with_sql
 from tallyhouse.schema import ddl
+from tallyhouse.session import run_together
+from tallyhouse.sources import views
 from tallyhouse.sources.filesystem import Folder, exact_path, listing_in_place
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import PUBLISHED_TABLES, Table
+
+logger = logging.getLogger(__name__)
 
 # The partition columns that the folder names spell.
 DRAFT = "draft"
@@ -31,6 +40,9 @@ MONTH = "year_month"
 # Where a scanned row lies, if asked for: its file as a commit would list it, and that file's size.
 STORED_FILE = "stored_file"
 
+# Begins the mark of each catalog database whose views follow the commits.
+PUBLISHED = "published:"
+
 # So many small folders of one month and generation are folded into one of the next generation. A row is
 # thus rewritten a logarithmic number of times, and never again once its folder is large.
 FOLDERS_PER_FOLD = 16
@@ -117,12 +129,17 @@ class Store:
         return sorted(f"{self.root}/{path}" for path in (months - split | unsplit | files) - used)
 
     def publish(self, snapshot: "Snapshot") -> None:
-        """Make a drafted state the current one."""
+        """Make a drafted state the current one. If the catalog is out of reach, the views catch up at the next."""
         commit = json.dumps({"folders": snapshot.folders, "marks": snapshot.marks}, indent=1)
         try:
             self._commits.publish_text(_commit_name(snapshot.version), commit)
         except FileExistsError as taken:
             raise ConcurrentCommit(f"version {snapshot.version} of {self.root} already exists") from taken
+        for database in snapshot.marked(PUBLISHED):
+            try:
+                snapshot.show_in(database)
+            except (PySparkException, Py4JJavaError):
+                logger.exception("version %d is committed, but the views in %s are behind", snapshot.version, database)
 
 
 @dataclass(frozen=True)
@@ -138,6 +155,21 @@ class Snapshot:
         """Whether the table was created."""
         return table.name in self.folders
 
+    def marked(self, prefix: str) -> list[str]:
+        """The rest of the names of all marks that begin with a prefix."""
+        return [mark.removeprefix(prefix) for mark in self.marks if mark.startswith(prefix)]
+
+    def show_in(self, database: str) -> None:
+        """Point the views of the published tables in a catalog database at this state."""
+        spark, root = self.store.spark, self.store.root
+
+        def point(table: Table) -> None:
+            own, adopted = ([path for path in self.folders_of(table) if is_adopted(path) == kind] for kind in (False, True))
+            views.point_view(spark, database, table, f"{root}/{table.name}", own, adopted)
+
+        views.create_database(spark, database, f"{root}/catalog/{database}")
+        run_together(spark, *(partial(point, table) for table in PUBLISHED_TABLES))
+
     def folders_of(self, table: Table, months: Collection[int | None] | None = None) -> list[str]:
         """The table's folders, or those of some months; month ``None`` stands for adopted data."""
         return [path for path in self.folders.get(table.name, []) if months is None or month_of(path) in months]
@@ -212,13 +244,13 @@ class Draft:
         self.marks.pop(last_id_mark(table), None)
         self._folders[table.name] = [Folder(self.base.store.spark, path).path]
 
-    def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+    def replace(self, table: Table, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table.
 
-        ``clustered`` gives every file its own range of the sort order and ``id``, which lets slices skip
-        whole files and costs one more pass over the rows.
+        ``cluster_by`` is SQL for a unique order within each month, in place of the table's own. Every file gets its
+        own range of it, which lets slices skip whole files and costs one more pass over the rows.
         """
-        self._folders[table.name] = self._write(table, rows, clustered)
+        self._folders[table.name] = self._write(table, rows, cluster_by)
 
     def append(
         self, table: Table, rows: DataFrame, replacing: Collection[str] = (), unmoved: DataFrame | None = None
@@ -251,16 +283,25 @@ class Draft:
                 crowded.update(small if len(small) >= FOLDERS_PER_FOLD else ())
         return crowded
 
+    def so_far(self) -> Snapshot:
+        """The state that a commit would publish now."""
+        return Snapshot(self.base.store, self.base.version + 1, dict(self._folders), dict(self.marks))
+
     def commit(self) -> Snapshot:
         """Publish all changes in one step."""
         if (self._folders, self.marks) == (self.base.folders, self.base.marks):
             return self.base
-        snapshot = Snapshot(self.base.store, self.base.version + 1, self._folders, self.marks)
+        snapshot = self.so_far()
         self.base.store.publish(snapshot)
         return snapshot
 
     def _write(
-        self, table: Table, rows: DataFrame, clustered: bool = False, unmoved: DataFrame | None = None, generation: int = 0
+        self,
+        table: Table,
+        rows: DataFrame,
+        cluster_by: Sequence[str] = (),
+        unmoved: DataFrame | None = None,
+        generation: int = 0,
     ) -> list[str]:
         self.marks.pop(last_id_mark(table), None)
         name = f"{DRAFT}={generation}-{uuid4().hex}"
@@ -270,13 +311,11 @@ class Draft:
             rows.write.parquet(f"{folder.path}/{name}")
             return [name]
         # Either way a large month is spread over many tasks, and small ones do not become tiny files.
-        if clustered:
-            rows = rows.repartitionByRange(MONTH, *table.sort_by, "id")
-        else:
-            rows = rows.hint("rebalance", MONTH)
+        order = [F.expr(value) for value in (MONTH, *(cluster_by or table.sort_by))]
+        rows = rows.repartitionByRange(*order) if cluster_by else rows.hint("rebalance", MONTH)
         if unmoved is not None:
             rows = rows.unionByName(_with_month(table, _conform(table, unmoved)))
-        writer = rows.sortWithinPartitions(MONTH, *table.sort_by).write.options(**table.write_options)
+        writer = rows.sortWithinPartitions(*order).write.options(**table.write_options)
         writer.partitionBy(MONTH).parquet(f"{folder.path}/{name}")
         return folder.glob(f"{name}/{MONTH}=*")
 

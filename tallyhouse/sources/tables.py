@@ -29,8 +29,9 @@ class Table:
         return {**self.types, **self.bookkeeping}
 
 
-# Month folders serve date slices. The sort order and small pages let Parquet's statistics skip to a region,
-# category, sub-category or segment, and the Bloom filter skips row groups without a given customer.
+# Month folders serve date slices. Within a load's files, the sort order and small pages let Parquet's statistics
+# skip to a label, and the Bloom filter skips row groups without a given customer. ``plans.layout`` does better for
+# the table as a whole.
 SALES = Table(
     "sales",
     schema.STORED_TYPES,
@@ -54,10 +55,31 @@ CONFIRMATIONS = Table(
 
 PRODUCTS = Table("products", schema.PRODUCT_TYPES)
 
+# Each sold product's latest order, from which the product dimension takes its labels and cost.
+LATEST_ORDERS = Table(
+    "product_latest_orders", {name: schema.ORDER_TYPES[name] for name in ("product_name", *schema.PRODUCT_EVIDENCE)}
+)
+
 REGIONS = Table("regions", schema.REGION_TYPES)
 
-AUDIT_LOG = Table("etl_runs", {**schema.AUDIT_TYPES, "rows_inserted": "bigint"}, month_of=utc_day("run_at"))
+# One row per attempt to load a file. For a CSV file it tells which version was read, and the cause of a failure.
+AUDIT_LOG = Table(
+    "etl_runs",
+    {**schema.AUDIT_TYPES, "rows_inserted": "bigint", "cause": "string", "file_bytes": "bigint", "file_digest": "string"},
+    bookkeeping={"stamp": "string"},
+    month_of=utc_day("run_at"),
+    sort_by=("source_file",),
+)
 
+# The files that came again with the bytes of their last load. Their new stamps spare them another read.
+UNCHANGED_DELIVERIES = Table(
+    "unchanged_deliveries",
+    {"run_at": "timestamp", "source_file": "string", "file_bytes": "bigint", "stamp": "string"},
+    month_of=utc_day("run_at"),
+    sort_by=("source_file",),
+)
+
+# The records that each file's last successful load turned down.
 REJECTED_ROWS = Table(
     "rejected_rows",
     {
@@ -88,6 +110,21 @@ MONTHLY_SUMMARY = Table(
     },
 )
 
+# What keeps the monthly summary's distinct customers exact: a customer's rows add up to their orders in the group.
+CUSTOMER_ORDERS = Table(
+    "monthly_customer_orders",
+    {
+        "month": "date",
+        "region": "string",
+        "category": "string",
+        "customer_id": "string",
+        "slot": "int",
+        "order_count": "bigint",
+    },
+    month_of="month",
+    sort_by=("slot", "customer_id"),
+)
+
 PRODUCT_SUMMARY = Table(
     "mv_product_performance",
     {
@@ -104,4 +141,11 @@ PRODUCT_SUMMARY = Table(
     bookkeeping={"total_discount": "decimal(22,2)"},
 )
 
+# The rows of a dump that the order table refused, and where in the dump the others stood.
+QUARANTINE = Table(
+    "quarantined_orders", {**schema.RESTORED_TYPES, "outcome": "string", "reason": "string", "blocked_by": "bigint"}
+)
+DUMP_POSITIONS = Table("dump_positions", {"id": "bigint", "row_no": "bigint"})
+
+PUBLISHED_TABLES = (SALES, MONTHLY_SUMMARY, PRODUCT_SUMMARY)
 CORE_TABLES = (SALES, PRODUCTS, REGIONS, AUDIT_LOG, MONTHLY_SUMMARY, PRODUCT_SUMMARY)

@@ -3,12 +3,18 @@
 import csv
 import io
 import random
+import struct
+import zlib
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
-from tallyhouse.sources import csv_files
+from tallyhouse.sources import csv_blocks, csv_files
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.task_files import OpenFile
 from tests.builders import values
+from tests.observe import counting_jobs
 
 
 @pytest.fixture
@@ -126,3 +132,71 @@ def test_records_and_their_positions_do_not_depend_on_where_a_file_is_split(read
     assert values(delivery.records.orderBy("row_num"), "row_num", "order_id", "city", "state") == [
         (number, *(cell or None for cell in row)) for number, row in enumerate(records, start=2)
     ]
+
+
+def test_any_number_of_unreadable_files_costs_no_further_job_and_each_tells_its_cause(spark, read, tmp_path):
+    with counting_jobs(spark) as sound:
+        assert read({f"{number:02}.csv": f"order_id\nK{number}\n" for number in range(14)}).records.count() == 14
+    # Deliberately wrong checksums for ten files, and three other faults.
+    faults = {f".{number:02}.csv.crc": b"crc\0\0\0\2\0bad!" for number in range(10)}
+    with counting_jobs(spark) as damaged:
+        delivery = read(faults | {"10.csv": b"order_id\n\xff\n", "11.csv": 'order_id\n"\n', "12.csv": "\n"})
+        assert delivery.records.count() == 1
+    assert len(damaged) == len(sound)
+    outcomes = values(delivery.files.orderBy("load_order"), "cause", "error_msg")
+    assert [cause for cause, _ in outcomes] == ["storage"] * 10 + ["encoding", "quoting", "no_header", None]
+    assert all(message.startswith("checksum error at byte 0") for _, message in outcomes[:10])
+
+
+def test_the_storage_speaks_for_itself(spark, tmp_path):
+    (tmp_path / "loop.csv").symlink_to("loop.csv")
+    (tmp_path / "good.csv").write_text("order_id\nK1\n")
+    with Scratch(spark) as scratch:
+        files = csv_files.read_csv_files(scratch, str(tmp_path), ["good.csv", "loop.csv"]).files.orderBy("load_order")
+        good, (cause, message) = values(files, "cause", "error_msg")
+    assert good == (None, None) and cause == "storage" and "Too many levels of symbolic links" in message
+
+
+def test_a_fault_in_one_block_fails_the_whole_file_and_right_checksums_pass(read, configure):
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    content = b"order_id\n" + b"K1\n" * 500
+    sums = b"crc\0" + struct.pack(">4I", 512, *(zlib.crc32(content[at : at + 512]) for at in (0, 512, 1024)))
+    delivery = read({"a.csv": content, ".a.csv.crc": sums, "b.csv": content[:-2] + b"2\n", ".b.csv.crc": sums})
+    assert values(delivery.records.groupBy("source_file").count()) == [("a.csv", 500)]
+    assert "at byte 1024" in delivery.files.where("cause = 'storage'").first().error_msg
+
+
+def test_the_digest_follows_the_bytes_and_not_the_blocks(read, configure):
+    one, other = (b"order_id".ljust(csv_blocks.DIGEST_PART_BYTES - 1, fill) + b"\n" for fill in (b"x", b"y"))
+    files = {"a.csv": one + other + b"K1", "b.csv": one + other + b"K1", "c.csv": other + one + b"K1", "d.csv": one + other + b"K2"}
+    whole = values(read(files).files.orderBy("load_order"), "file_digest")
+    configure("spark.sql.files.maxPartitionBytes", 300_001)
+    assert values(read({}).files.orderBy("load_order"), "file_digest") == whole
+    assert whole[0] == whole[1] and len(set(whole)) == 3
+
+
+def test_a_file_that_changes_between_the_passes_is_never_read_in_part(read, tmp_path):
+    delivery = read({"a.csv": "order_id\nK1\n"})
+    (tmp_path / "a.csv").write_text("order_id\nK2\n")
+    with pytest.raises(PythonException, match="a.csv: the file has changed"):
+        delivery.records.collect()
+
+
+def test_blocks_of_random_text_give_the_records_of_the_standard_reader():
+    draw = random.Random(5)
+    for _ in range(400):
+        text = "h,i,j\n" + "".join(draw.choices(['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "\xe9"], k=30))
+        content, size, starts, is_open = text.encode(), draw.randrange(1, 20), [], False
+        for start in range(0, len(content), size):
+            summary = csv_blocks.summarize_block(OpenFile(pa.BufferReader(content), len(content), None), start, start + size)
+            starts += [summary[f"first_byte_{is_open:d}"]] * summary[f"records_{is_open:d}"]
+            is_open = summary[f"exit_{is_open:d}"]
+            assert summary["is_utf8"] and summary["header"] == (None if start else ["h", "i", "j"])
+        *expected, last = [row for row in csv.reader(io.StringIO(text + "\nend", newline="")) if row]
+        assert is_open == (last != ["end"])
+        if not is_open:
+            bounds, found = [*sorted(set(starts)), len(content)], []
+            for fields in (csv_blocks.Fields(content[start:stop]) for start, stop in zip(bounds, bounds[1:])):
+                columns = [fields.column(index, fields.widths > 0).to_pylist() for index in range(max(fields.widths))]
+                found += [[cell or "" for cell in row[:width]] for row, width in zip(zip(*columns), fields.widths)]
+            assert found == expected and len(starts) == len(expected)

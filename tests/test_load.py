@@ -195,4 +195,5 @@ def test_the_command_line_from_set_up_to_reports(spark, store, drop, capsys):
         "files": 1,
         "load-totals": 1,
         "rejected": 6,
+        "quarantine": 0,
     }

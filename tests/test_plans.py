@@ -81,14 +81,12 @@ def test_planning_an_upsert_reads_narrow_columns_and_thins_the_table_before_its_
     assert "BroadcastHashJoin" in between
 
 
-def test_reading_csv_files_shuffles_only_records_of_several_lines(spark, tmp_path, plan_of, monkeypatch):
-    (tmp_path / "a.csv").write_text('order_id,city\nK1,Troy\nK2,"two\nlines"\n')
+def test_reading_csv_files_neither_stores_nor_shuffles_their_text(spark, tmp_path, plan_of, monkeypatch):
+    (tmp_path / "a.csv").write_text("order_id,city\n" + 'K1,Troy\nK2,"two\nlines"\n' * 500)
     with Scratch(spark) as scratch:
         stored, materialize = [], scratch.materialize
-        monkeypatch.setattr(
-            scratch, "materialize", lambda rows, *options: stored.append(rows) or materialize(rows, *options)
-        )
+        monkeypatch.setattr(scratch, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
         records = csv_files.read_csv_folder(scratch, str(tmp_path)).records
-        assert not re.search("Exchange|Sort|Window", plan_of(stored[0]))
-        assert re.findall(r"Exchange hashpartitioning.*\n.*", plan_of(records))[0].count("partial_collect_list") == 1
-        assert plan_of(records).count("Exchange hashpartitioning") == 1
+        assert [table.count() for table in stored] == [1, 1] and records.count() == 1000
+        assert "Troy" not in str([table.collect() for table in stored])
+        assert not re.search("Exchange|Sort|Window", plan_of(records).partition("MapInArrow")[0])
