@@ -1,9 +1,10 @@
 """Mapping the product names in the orders to catalog products, however they were spelled.
 
-A name is tried as it is, then without regard to case, accents, punctuation and spacing, and then allowing
-for a slip of the pen in one or two words. Only a word that the catalog does not know can be a slip, and
-the product must be of a category that the name was sold under. Model numbers and sizes must agree in any
-case, because ``Desk 146`` and ``Desk 148`` are different products. A name that fits several is not mapped.
+A name is tried as it is, then without regard to case, accents, punctuation and spacing, and then allowing for a slip
+of the pen in any number of words. Only a word that the catalog does not know can be a slip, and the product must be
+of a category that the name was sold under. Model numbers and sizes must agree in any case, because ``Desk 146`` and
+``Desk 148`` are different products, and a brand that is spelt one way too often for chance is another brand. A name
+that fits several products is not mapped.
 """
 
 import unicodedata
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.measures import ORDERS, PROFIT, REVENUE
-from tallyhouse.functions.sql import aggregate, literal, matches, with_sql
+from tallyhouse.functions.sql import aggregate, literal, matches, stack, with_sql
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -28,11 +29,13 @@ ACCENTED = {
 INVISIBLE = r"[\p{M}\p{Cf}]"
 SEPARATORS = r"[^\p{L}\p{N}+#]+"
 
-# The catalog words that may be misspelt. Those with digits, and sizes of one or two letters, tell models apart.
-SPELLABLE = r"\p{L}{3,}"
+# A word of so few letters is a size or a mere connective; the catalog decides which.
+SHORT_WORD = r"\p{L}{1,2}"
 
-# A name with more unknown words than this is taken for another product.
-SLIPPED_WORDS = 2
+# A generous share of orders with a slip. Slips spread over a name's letters, four kinds and, if they bring in a new
+# letter, the alphabet. A brand is not taken for a slip if its orders are less likely than this.
+SLIP_RATE, SLIP_KINDS, OTHER_LETTERS = 0.5, 4, 25
+LEAST_CHANCE = 0.002
 
 
 def plain_name(name: str) -> str:
@@ -51,8 +54,9 @@ def _with_plain_name(rows: DataFrame) -> DataFrame:
 def consolidate_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every name in the orders with its ``product_id``, ``canonical_name``, kind of ``match`` and totals.
 
-    ``match`` is ``exact``, ``normalized``, ``misspelt``, ``ambiguous`` or ``unlisted``. The last two have
-    no product; variants of an unlisted name get its most ordered spelling as their canonical name.
+    ``match`` is ``exact``, ``normalized``, ``misspelt``, ``ambiguous``, ``unlisted`` or, for the orders without a
+    name, ``unnamed``. The last three have no product; variants of an unlisted name get its most ordered spelling as
+    their canonical name. The totals add up to those of the orders.
     """
     sold = aggregate(
         orders, ["product_name"], orders=ORDERS, revenue=REVENUE, profit=PROFIT, categories="collect_set(category)"
@@ -63,12 +67,12 @@ def consolidate_names(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     with Scratch(orders.sparkSession) as scratch:
         resolved = materialize(_resolve(scratch, names, listed))
-    joined = lookup(names, resolved, ["plain"]).join(products, "product_name", "left")
+    joined = lookup(names, resolved, ["plain"], "left").join(products, "product_name", "left")
     return joined.selectExpr(
         "product_name",
         "coalesce(product.id, found.id) AS product_id",
         "coalesce(product.name, found.name, IF(match = 'unlisted', usual_name, product_name)) AS canonical_name",
-        "IF(product IS NULL, match, 'exact') AS match",
+        "IF(product IS NULL, coalesce(match, 'unnamed'), 'exact') AS match",
         "orders",
         "revenue",
         "profit",
@@ -90,21 +94,18 @@ def consolidated_totals(names: DataFrame) -> DataFrame:
 def _resolve(scratch: Scratch, names: DataFrame, listed: DataFrame) -> DataFrame:
     """Per plain name of the orders: the product ``found``, the ``match`` and the ``usual_name``."""
     spellings = aggregate(
-        names,
+        names.where("plain IS NOT NULL"),
         ["plain"],
         usual_name="min(struct(-orders, product_name)).product_name",
         categories="array_distinct(flatten(collect_set(categories)))",
+        orders="sum(orders)",
     )
     # Keeping the two extremes per key tells one product from several without pairing names.
     alike = aggregate(listed, ["plain"], low="min(product)", high="max(product)")
-    strangers = scratch.materialize(spellings.join(alike, "plain", "left_anti"))
-    reachable = aggregate(
-        with_sql(listed, reading=_unspaced("plain")), ["reading", "category"], low="min(product)", high="max(product)"
-    )
-    confirmed = _readings(scratch, strangers, listed).join(reachable, "reading").where(
-        "array_contains(categories, category)"
-    )
-    near = aggregate(confirmed, ["plain"], near_low="min(low)", near_high="max(high)")
+    strangers = scratch.materialize(_with_numbers(spellings.join(alike, "plain", "left_anti")))
+    fits = scratch.materialize(_fitting_products(scratch, strangers, _with_numbers(listed)))
+    confirmed = _without_other_brands(fits, spellings.join(alike, "plain").selectExpr("low AS product", "orders"))
+    near = aggregate(confirmed, ["plain"], near_low="min(product)", near_high="max(product)")
     return spellings.join(alike, "plain", "left").join(near, "plain", "left").selectExpr(
         "plain",
         "usual_name",
@@ -114,25 +115,70 @@ def _resolve(scratch: Scratch, names: DataFrame, listed: DataFrame) -> DataFrame
     )
 
 
-def _readings(scratch: Scratch, strangers: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each name as it is and with its unknown words put right in every way, without regard to spaces."""
-    vocabulary = scratch.materialize(listed.selectExpr("explode(split(plain, ' ')) AS word").distinct())
-    words = strangers.selectExpr("plain", "posexplode(split(plain, ' ')) AS (position, word)")
-    unknown = words.select("word").distinct().join(vocabulary, "word", "left_anti")
-    options = scratch.materialize(_corrections(unknown, vocabulary))
-    slips = aggregate(lookup(words, options, ["word"]), ["plain"], slips="collect_list(struct(position, options))")
-    names = strangers.join(slips.where(f"size(slips) <= {SLIPPED_WORDS}"), "plain", "left")
-    readings = with_sql(names, words="split(plain, ' ')")
-    for turn in range(SLIPPED_WORDS):
-        slip = f"get(slips, {turn})"
-        tried = with_sql(readings, meant=f"explode(array_prepend(coalesce({slip}.options, array()), NULL))")
-        readings = with_sql(
-            tried, words=f"transform(words, (word, at) -> IF(at = {slip}.position, coalesce(meant, word), word))"
-        )
-    return readings.selectExpr("plain", "categories", f"{_unspaced("array_join(words, ' ')")} AS reading")
-
-
-def _corrections(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _with_numbers(names: DataFrame) -> DataFrame:
+    """Add a name's ``numbers``, which must agree, and the name ``unspaced``."""
+    return with_sql(names, numbers=f"regexp_extract_all(plain, {literal(r'\p{N}+')}, 0)", unspaced="replace(plain, ' ')")
+
+
+def _fitting_products(scratch: Scratch, strangers: DataFrame, listed: DataFrame) -> DataFrame:
+    """The products that each name spells if, apart from spaces, every word is read as itself or as an option.
+
+    Products are filed under their numbers and each of their words. A name fetches those of its most selective word,
+    and each is checked in one walk along the name, so combinations of slips are never listed.
+    """
+    products = listed.selectExpr("product", "category", "numbers", "unspaced AS meant", "split(plain, ' ') AS words")
+    index = scratch.materialize(with_sql(products, option="explode(array_distinct(words))"))
+    words = strangers.selectExpr("plain", "numbers", "posexplode(split(plain, ' ')) AS (position, word)")
+    unknown = words.select("word").distinct().join(index.selectExpr("option AS word").distinct(), "word", "left_anti")
+    corrections = scratch.materialize(_corrections(unknown, _spellable(products)))
+    read = with_sql(lookup(words, corrections, ["word"], "left"), options="array_prepend(coalesce(options, array()), word)")
+
+    filed = aggregate(index, ["numbers", "option"], products="count(*)")
+    offers = with_sql(read, option="explode(options)").join(filed, ["numbers", "option"])
+    selective = aggregate(
+        aggregate(offers, ["plain", "position", "options"], products="sum(products)"),
+        ["plain"],
+        rarest="min(struct(products, options)).options",
+    )
+    readings = aggregate(read, ["plain"], readings="sort_array(collect_list(struct(position, options))).options")
+    asking = with_sql(strangers.join(selective, "plain").join(readings, "plain"), option="explode(rarest)")
+    onward = "transform(filter(ways, way -> startswith(substring(meant, at + 1), way)), way -> at + length(way))"
+    reached = f"aggregate(readings, array(0), (ends, ways) -> array_distinct(flatten(transform(ends, at -> {onward}))))"
+    corrected = asking.join(index, ["numbers", "option"]).where(f"array_contains({reached}, length(meant))")
+    respaced = with_sql(strangers, meant="unspaced").join(products, ["numbers", "meant"])
+    fits = stack([corrected, respaced]).where("array_contains(categories, category)")
+    brand, meant_brand = "substring_index(plain, ' ', 1)", "words[0]"
+    has_slipped = f"size(words) > 1 AND array_position(readings[0], {meant_brand}) > 1 AND unspaced != meant"
+    return fits.selectExpr(
+        "plain", "orders", "product", f"IF({has_slipped}, struct({brand} AS written, {meant_brand} AS meant), NULL) AS brand"
+    ).distinct()
+
+
+def _without_other_brands(fits: DataFrame, spelt_right: DataFrame) -> DataFrame:
+    """Leave out the names whose first word is off in a way that too many of the product's orders share."""
+    totals = aggregate(stack([fits, spelt_right]), ["product"], total="sum(orders)")
+    brands = aggregate(fits.where("brand IS NOT NULL"), ["product", "brand"], n="sum(orders)").join(totals, "product")
+    has_new_letter = "size(array_except(split(brand.written, ''), split(brand.meant, ''))) > 0"
+    expected = f"total * {SLIP_RATE}D / ({SLIP_KINDS} * length(product.name) * IF({has_new_letter}, {OTHER_LETTERS}, 1))"
+    # Once a slip has been made, it is made n times with a chance of at most expected^(n - 1) / n!.
+    log_chance = f"(n - 1) * ln({expected}) - (n * ln(n) - n + ln(2 * pi() * n) / 2)"
+    return fits.join(brands.where(f"{log_chance} < ln({LEAST_CHANCE})"), ["product", "brand"], "left_anti")
+
+
+def _spellable(products: DataFrame) -> DataFrame:
+    """The catalog words that may be misspelt: those of letters, except short ones that tell products apart.
+
+    A short word does so if it ends a name, as sizes do, or if two names differ in nothing else.
+    """
+    places = products.selectExpr("words", "posexplode(words) AS (at, meant)").where(matches("meant", r"\p{L}+"))
+    short = with_sql(
+        places.where(matches("meant", SHORT_WORD)), rest="transform(words, (word, place) -> IF(place = at, '', word))"
+    )
+    rivals = aggregate(short, ["rest"], rivals="collect_set(meant)").where("size(rivals) > 1 OR element_at(rest, -1) = ''")
+    return places.select("meant").subtract(rivals.selectExpr("explode(rivals)"))
+
+
+def _corrections(unknown: DataFrame, spellable: DataFrame) -> DataFrame:
     """Per unknown ``word`` its ``options``: the catalog words with one letter more, less, other or swapped.
 
     Such words share a key that leaves out at most one letter, and the edit distance confirms them.
@@ -142,12 +188,6 @@ def _corrections(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
         gaps = f"transform(sequence(0, length({name})), gap -> left({name}, gap) || substring({name}, gap + 2))"
         return words.selectExpr(name, f"explode(array_distinct({gaps})) AS key")
 
-    meant = vocabulary.where(matches("word", SPELLABLE)).selectExpr("word AS meant")
-    pairs = keyed(unknown.where(matches("word", r"\p{L}+")), "word").join(keyed(meant, "meant"), "key")
+    pairs = keyed(unknown.where(matches("word", r"\p{L}+")), "word").join(keyed(spellable, "meant"), "key")
     swapped = "exists(sequence(1, length(word)), at -> meant = overlay(word, reverse(substring(word, at, 2)), at))"
     return aggregate(pairs.where(f"levenshtein(word, meant) = 1 OR {swapped}"), ["word"], options="collect_set(meant)")
-
-
-def _unspaced(name: str) -> str:
-    """A name without its spaces, except those between numbers."""
-    return f"regexp_replace({name}, {literal(r'(?<!\p{N}) | (?!\p{N})')}, '')"

@@ -71,6 +71,5 @@ def consolidated_product_totals(spark: SparkSession, data_dir: str) -> DataFrame
 def phone_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hand-typed product name of the phone orders, mapped to its catalog product."""
     return product_names.consolidate_names(
-        read_dataset(spark, data_dir, "phone_orders").where("product_name IS NOT NULL"),
-        read_dataset(spark, data_dir, "product_catalog"),
+        read_dataset(spark, data_dir, "phone_orders"), read_dataset(spark, data_dir, "product_catalog")
     )

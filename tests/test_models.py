@@ -313,3 +313,51 @@ def test_precision_and_recall_over_all_kinds_of_slips_with_unlisted_look_alikes(
     )
     right = sum(truth[name][0] == id for name, id in found)
     assert right >= 0.995 * len(found) and right >= 0.98 * sum(id is not None for id, _ in truth.values())
+
+
+def test_any_number_of_words_may_slip_and_the_catalog_tells_sizes_from_connectives(spark):
+    listed = catalog(spark, "Acme Leather Office Chair", "Chest of Drawers 3", "Coat S Blue", "Coat M Blue")
+    # The misspellings are made up for the test.
+    expected = {
+        "Acme Lether Ofice Chiar": 1,
+        "Amce Leathr Officce Chiar": 1,
+        "AcmeLeather Ofice Chair": 1,
+        "Chest fo Drawrs 3": 2,
+        "Coat L Blue": None,
+        "Acne Leather Office Chair": None,
+        "Acne Lether Office Chair": None,
+        None: None,
+    }
+    names = product_names.consolidate_names(orders(spark, *({"product_name": name} for name in expected)), listed)
+    assert dict(values(names, "product_name", "product_id")) == expected
+
+
+def test_precision_and_recall_with_several_slips_and_unlisted_brands_one_letter_off(spark, folders):
+    products, draw, typed = spark.read.parquet(f"{folders['generated']}/product_catalog.parquet"), random.Random(6), []
+
+    def slipped(word: str) -> str:
+        at, letter = draw.randrange(len(word) - 1), draw.choice("abcdefghijklmnopqrstuvwxyz")
+        slips = (word[at + 1], letter + word[at : at + 2], letter + word[at + 1], word[at + 1] + word[at])
+        return word[:at] + draw.choice(slips) + word[at + 2 :]
+
+    # The damage is made up for the test; every fourth product has an unlisted twin of another brand.
+    for id, name, category in values(products, "id", "product_name", "category"):
+        twin = name[:2] + ("q" if name[2] != "q" else "w") + name[3:]
+        for true_id, true_name in [(id, name)] * 4 + [(None, twin)] * 6 * (id % 4 == 0):
+            words = [
+                slipped(word) if word.isalpha() and len(word) > 2 and draw.random() < (0.6 if place else 0.15) else word
+                for place, word in enumerate(true_name.split(" "))
+            ]
+            typed.append((" ".join(words), category, true_id))
+    table = orders(spark, *({"product_name": name, "category": category} for name, category, _ in typed))
+    found = dict(values(product_names.consolidate_names(table, products), "product_name", "product_id"))
+    right = sum(found[name] == true_id for name, _, true_id in typed if true_id is not None)
+    assert right >= 0.99 * sum(found[name] is not None for name, _, _ in typed)
+    assert right >= 0.98 * sum(true_id is not None for _, _, true_id in typed)
+
+
+def test_the_phone_orders_totals_are_those_of_their_table(spark, folders):
+    table = spark.read.parquet(f"{folders['generated']}/phone_orders.parquet")
+    names = queries.phone_order_products(spark, folders["generated"])
+    assert values(names.selectExpr("sum(orders)", "sum(revenue)")) == values(table.selectExpr("count(*)", "sum(revenue)"))
+    assert values(names.where("product_name IS NULL"), "match") == ["unnamed"]
