@@ -29,6 +29,14 @@ CLOCK_TICK_SECONDS = 1
 CHECKSUM_MARK, CHECKSUM_BYTES = b"crc\0", 4
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a fully qualified Hadoop path, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
 class DropFolder:
     """A folder, given by its fully qualified Hadoop path.
 
@@ -36,12 +44,8 @@ class DropFolder:
     """
 
     def __init__(self, path: str):
-        scheme, _, rest = path.partition(":")
-        self._is_local = scheme == "file"
-        if self._is_local:
-            self._fs, self._root = fs.LocalFileSystem(), rest
-        else:
-            self._fs, self._root = fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+        self._fs, self._root = locate(path)
+        self._is_local = isinstance(self._fs, fs.LocalFileSystem)
 
     def entries(self, suffix: str) -> list[tuple[str, int, str | None]]:
         """The name, size and stamp of every file directly inside whose name has that ending, in name order."""
