@@ -1,4 +1,4 @@
-"""The wording of common short licences and of the notices that name a licence, by SPDX identifier."""
+"""Common licences and the notices that name them, by SPDX identifier."""
 
 from collections.abc import Iterator
 
@@ -76,6 +76,36 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The published texts of the long licences, as ``license_digests`` describes them: opening, size and digest. Those
+# with an appendix are listed also without it, and the GNU ones also from their preamble on, without an address.
+LONG_LICENSES = [
+    ("Apache-2.0", b"apacheli", 8273, "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", b"apacheli", 7428, "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Artistic-1.0-Perl", b"theartis", 4832, "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("BSD-3-Clause", b"redistri", 1145, "6f3cace02a6df9041aef9c2a334279febd77e3401e7cdb9fb15084d084079567"),
+    ("CC0-1.0", b"creative", 5595, "2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f"),
+    ("GFDL-1.2", b"gnufreed", 16237, "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", b"gnufreed", 18252, "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", b"gnugener", 9677, "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0", b"gnugener", 7755, "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-1.0", b"preamble", 7572, "ecc10314beaee521dc0fbb821d065346f843eae307fd9a439d6295e2712495a2"),
+    ("GPL-2.0", b"gnugener", 14118, "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", b"gnugener", 11957, "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-2.0", b"preamble", 11774, "f6c64d2147f328b6bf6fcde7b9c1e72723d46e048bc725478e537db4f5d96c83"),
+    ("GPL-3.0", b"gnugener", 27678, "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("GPL-3.0", b"gnugener", 25685, "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("GPL-3.0", b"preamble", 25546, "4edd3315e263cfd47dbf8763f2b6713d2fb80e098ed84f0aa0f96bff16235307"),
+    ("LGPL-2.0", b"gnulibra", 19895, "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", b"gnulibra", 18379, "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.0", b"preamble", 18091, "9eaa1c0faa64e5754c820a340b6e71f10742bc2a07a2eefdb3fcccfe89387e40"),
+    ("LGPL-2.1", b"gnulesse", 20780, "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", b"gnulesse", 19266, "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-2.1", b"preamble", 18944, "abf68c631c704dc73b0c741bbfda5caaab5120cc6bcafed61a9354304966d8c7"),
+    ("LGPL-3.0", b"gnulesse", 5854, "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", b"mozillap", 18645, "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"),
+    ("MPL-2.0", b"mozillap", 11895, "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+]
+
 # What titles and notices call each licence, besides its identifier.
 LICENSE_NAMES = {
     "MIT": ("MIT License", "MIT License (MIT)"),

@@ -1,21 +1,29 @@
 """Finding licences by the digest of a canonical form, which ignores all that does not change their meaning.
 
-Texts and known licences go through the same expressions, and an equality join on SHA-256 does the rest.
+Texts and known licences go through the same expressions, and an equality join on SHA-256 does the rest. Besides
+the entire text, every run of whole lines is tried that begins like a known licence and is exactly as long.
 """
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate, literal
+from tallyhouse.functions.sql import aggregate, literal, stack
 from tallyhouse.llm.frames import column
-from tallyhouse.llm.license_texts import known_wordings
-from tallyhouse.operators.joins import lookup
+from tallyhouse.llm.license_texts import LONG_LICENSES, known_wordings
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.sources.datasets import small_table
 from tallyhouse.sources.scratch import materialize
 
+# A known licence's canonical form is described by its first so many bytes, its size in bytes and its SHA-256.
+OPENING_BYTES = 8
+DIGEST_TYPES = {"license_id": "string", "opening": "binary", "size": "int", "digest": "string"}
+
 # Spellings that count as equal, and the one that stands for both.
 EQUIVALENT_WORDS = {
     "&": "and",
@@ -32,28 +40,37 @@ EQUIVALENT_WORDS = {
     "whilst": "while",
 }
 # These may span a line end, so they are replaced once the white space is gone.
-EQUIVALENT_PHRASES = {"copyrightowner": "copyrightholder"}
+EQUIVALENT_PHRASES = {"copyright owner": "copyright holder"}
 
 _MARGIN = r"[^\p{L}\p{N}\n©]*+"
-_COPYRIGHT_OPENING = r"(?:copyright[ \t]*(?:\(c\)|©|\d{4}|[<\[])|©|c\)[ \t]*\d{4})"
-_COPYRIGHT_LINE = rf"{_COPYRIGHT_OPENING}[^\n]*(?:\n{_MARGIN}all rights reserved)?"
+_COPYRIGHT_OPENING = r"(?:copyright[ \t]*(?:\(c\)|©|\d{4}|[<\[{])|©|c\)[ \t]*\d{4})"
+_RESERVED = "all rights reserved"
+# A statement ends with its sentence. A full stop within a word, after an initial or title, or before an address or
+# a further holder ends none.
+_INNER_STOP = r"\.(?![ \t])|(?<=\b(?:\p{L}|co|dr|jr|mr|mrs|ms|prof|sr))\.|\.(?=[ \t]++(?:[<(]|and\b|or\b|http))"
+_COPYRIGHT = rf"{_COPYRIGHT_OPENING}(?:(?!{_RESERVED})[^.;\n]|{_INNER_STOP})*+"
+_RESERVATION = rf"{_MARGIN}\n?{_MARGIN}{_RESERVED}"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)][ \t]"
-_LINE_NOISE = literal(rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})")
+_LINE_NOISE = literal(rf"(?md)^{_MARGIN}(?:{_COPYRIGHT}(?:{_RESERVATION})?|{_LIST_NUMBER})")
+_RESERVING_LINE = literal(rf"(?md)^{_MARGIN}{_COPYRIGHT}{_RESERVATION}")
 _PUNCTUATION = literal(r"[^a-z0-9\n\p{L}\p{N}]+")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in ``license_id`` and ``text`` pairs; any table of that shape can be used instead."""
-    return small_table(spark, {"license_id": "string", "text": "string"}, list(known_wordings()))
-
-
-def license_digests(licenses: DataFrame) -> DataFrame:
-    """One row per canonical ``digest`` with the least ``license_id`` that has it; blank texts have none."""
-    whole = licenses.selectExpr("license_id", f"{_joined(_canonical_lines('text'))} AS canonical")
-    digests = whole.where("canonical != '' AND license_id IS NOT NULL").selectExpr(
-        "license_id", "sha2(canonical, 256) AS digest"
+    """The built-in catalogue. ``license_digests`` makes rows for it from any other texts."""
+    wordings = small_table(spark, {"license_id": "string", "text": "string"}, list(known_wordings()))
+    return stack([license_digests(wordings), small_table(spark, DIGEST_TYPES, LONG_LICENSES)])
+
+
+def license_digests(texts: DataFrame) -> DataFrame:
+    """The ``DIGEST_TYPES`` of rows of ``license_id`` and ``text``; blank texts and null ids have none."""
+    whole = texts.selectExpr("license_id", f"binary(replace({_canonical_lines('text')}, '\n')) AS canonical")
+    return whole.where("length(canonical) > 0 AND license_id IS NOT NULL").selectExpr(
+        "license_id",
+        f"substring(canonical, 1, {OPENING_BYTES}) AS opening",
+        "length(canonical) AS size",
+        "sha2(canonical, 256) AS digest",
     )
-    return aggregate(digests, ["digest"], license_id="min(license_id)")
 
 
 def scan_licenses(
@@ -61,37 +78,70 @@ def scan_licenses(
 ) -> DataFrame:
     """Per document id the ``license_id`` that its entire text is, or null, and all ``licenses`` found in it.
 
-    The second is a sorted array that also covers every entire paragraph and line, since a notice usually
-    stands alone on one. Case, white space, punctuation, list numbers, copyright lines and equivalent
-    spellings are ignored; any other difference is no match. A null or empty text has no licence. Rows that
-    share an id, or have none, count as one document. Other columns are ignored; an empty table gives no rows.
+    The second is a sorted array that also covers every run of whole lines, such as the header of a source file. Case,
+    white space, punctuation, list numbers, copyright statements and equivalent spellings are ignored; any other
+    difference is no match, also terms that follow a statement on its line. A statement that reserves all rights
+    counts as that notice, unless the document has a licence. Of ids with one digest the least is reported.
+
+    A null or empty text has no licence, and a very long one costs time in proportion. Rows that share an id, or have
+    none, count as one document. Other columns are ignored; an empty table gives no rows.
     """
+    known = materialize(aggregate(licenses, ["digest", "opening", "size"], license_id="min(license_id)"))
     texts = docs.select(column(id_column).alias("id"), F.coalesce(column(text_column), F.lit("")).alias("text"))
-    lines = texts.selectExpr("id", f"{_canonical_lines('text')} AS lines")
-    # A paragraph of one line, or that is the entire text, is tried as such.
-    paragraphs = r"filter(split(lines, '\n\n+'), paragraph -> paragraph != lines AND contains(paragraph, '\n'))"
-    units = lines.selectExpr(
-        "id", rf"posexplode(concat(array(lines), {paragraphs}, split(lines, '\n'))) AS (position, unit)"
+    reserves = f"contains(lower(text), '{_RESERVED}') AND lower(text) RLIKE {_RESERVING_LINE}"
+    lines = texts.selectExpr("id", f"binary({_canonical_lines('text')}) AS lines", f"{reserves} AS reserves")
+    reservation = f"IF(reserves, sha2(replace('{_RESERVED}', ' '), 256), '')"
+    digests = lines.select("id", "reserves", _run_digests(known).alias("runs")).selectExpr(
+        "id", f"posexplode(array_prepend(runs, {reservation})) AS (position, digest)"
     )
-    digests = units.selectExpr("id", "position = 0 AS entire", f"sha2({_joined('unit')}, 256) AS digest")
-    matched = lookup(digests, materialize(license_digests(licenses)), ["digest"], "left")
+    is_reservation, is_entire = "position = 0", "position = 1"
+    matched = lookup(digests, known.select("digest", "license_id"), ["digest"], "left")
+    granted = f"collect_set(license_id) FILTER (WHERE NOT {is_reservation})"
     found = aggregate(
-        matched.where("entire OR license_id IS NOT NULL"),
+        matched.where(f"{is_entire} OR license_id IS NOT NULL"),
         ["id"],
-        license_id="min(IF(entire, license_id, NULL))",
-        licenses="sort_array(collect_set(license_id))",
+        license_id=f"min(license_id) FILTER (WHERE {is_entire})",
+        licenses=f"sort_array(IF(size({granted}) > 0, {granted}, collect_set(license_id)))",
     )
     return found.withColumnRenamed("id", id_column)
 
 
+def _run_digests(known: DataFrame) -> Column:
+    """The digest of all canonical ``lines``, followed by those of the runs of lines that could be a licence.
+
+    The openings of a catalogue too large to broadcast are left out, and runs are then chosen by their size alone.
+    """
+    prefix = OPENING_BYTES if fits_broadcast(known) else 0
+    shapes = known.selectExpr(f"substring(opening, 1, {prefix}) AS opening", "size")
+    shapes = aggregate(shapes, ["opening"], sizes="collect_set(size)")
+    shared = known.sparkSession.sparkContext.broadcast({bytes(row.opening): row.sizes for row in shapes.collect()})
+    widths = {len(opening) for opening in shared.value}
+
+    def runs(lines: bytes) -> Iterator[bytes]:
+        text, edges = lines.replace(b"\n", b""), set(accumulate(map(len, lines.split(b"\n")), initial=0))
+        yield text
+        for start in edges:
+            for width in widths:
+                sizes = shared.value.get(text[start : start + width], ())
+                yield from (text[start : start + size] for size in sizes if start + size in edges)
+
+    @F.arrow_udf("array<string>")
+    def digest_runs(texts: pa.Array) -> pa.Array:
+        digests = [[hashlib.sha256(run).hexdigest() for run in runs(lines.as_py())] for lines in texts]
+        return pa.array(digests, pa.list_(pa.string()))
+
+    return digest_runs("lines")
+
+
 def _canonical_lines(text: str) -> str:
     """Only lower-case letters, digits and line feeds."""
     spelt = _replaced(f"regexp_replace(lower({text}), {_LINE_NOISE}, '')", EQUIVALENT_WORDS)
-    return f"regexp_replace({spelt}, {_PUNCTUATION}, '')"
+    lines = f"regexp_replace({spelt}, {_PUNCTUATION}, '')"
+    return reduce(lambda sql, gap: _replaced(sql, _closed_up(EQUIVALENT_PHRASES, gap)), ("", "\n"), lines)
 
 
-def _joined(lines: str) -> str:
-    return _replaced(rf"replace({lines}, '\n', '')", EQUIVALENT_PHRASES)
+def _closed_up(phrases: Mapping[str, str], gap: str) -> dict[str, str]:
+    return {phrase.replace(" ", gap): meant.replace(" ", gap) for phrase, meant in phrases.items()}
 
 
 def _replaced(text: str, spellings: Mapping[str, str]) -> str:
