@@ -9,6 +9,7 @@ import io
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tallyhouse.llm.frames import BULKY_ROWS, column, lean_jobs, utf8
 from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.task_files import locate
 
 CRLF = "\r\n"
 BLANK_LINE = 2 * CRLF
@@ -27,6 +29,7 @@ RECORD_SCHEMA = "header binary, payload binary"
 HEADER_SCHEMA = "header binary, address binary, length bigint"
 PAYLOAD_SCHEMA = "address binary, payload binary"
 BYTES_PER_BATCH = 8 << 20
+GZIP_MARK = b"\x1f\x8b"
 
 
 def page_records(
@@ -108,7 +111,8 @@ class Archive:
         """Every record as it was added, in no order, with its ``full_payload``.
 
         That is its own payload or, for an empty revisit, that of the record it refers to; null if the archive
-        lacks that record. Each payload is hashed again, and a damaged or missing one fails the job.
+        lacks that record. Each payload is hashed again, and a damaged or missing one fails the job. An archive to
+        which nothing was added has no records.
         """
         headers = self._read("headers", HEADER_SCHEMA)
         is_revisit = (warc_field("WARC-Type") == "revisit") & (F.col("length") == 0)
@@ -137,7 +141,7 @@ class Archive:
         )
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{name}")
+        return self.spark.read.schema(schema).parquet(*[f"{self.folder.path}/{name}"] * self.folder.has(name))
 
 
 def write_warc_files(
@@ -149,8 +153,12 @@ def write_warc_files(
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files of up to 2 GB, one task a file. A broken record fails the job."""
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(_parse_files, RECORD_SCHEMA)
+    """The records of plain or gzipped WARC files of any size. A broken record fails the job.
+
+    The format has no split points, so a file is streamed through one task, which holds a batch of records at a time.
+    """
+    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS path")
+    return files.mapInArrow(_parse_files, RECORD_SCHEMA)
 
 
 def _address(payload: str) -> Column:
@@ -164,10 +172,10 @@ def _lines(*lines: str) -> str:
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"header": pa.binary(), "payload": pa.binary()})
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            data, pending, size = content.as_py(), [], 0
-            stream = gzip.GzipFile(fileobj=io.BytesIO(data)) if data.startswith(b"\x1f\x8b") else io.BytesIO(data)
+    for path in (unquote(uri) for batch in batches for uri in batch["path"].to_pylist()):
+        filesystem, inner_path = locate(path)
+        with io.BufferedReader(filesystem.open_input_stream(inner_path, compression=None)) as file:
+            stream, pending, size = gzip.GzipFile(fileobj=file) if file.peek().startswith(GZIP_MARK) else file, [], 0
             for header, payload in _parse_records(stream, path):
                 pending.append({"header": header, "payload": payload})
                 size += len(header) + len(payload)

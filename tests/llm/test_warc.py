@@ -74,3 +74,13 @@ def test_a_damaged_payload_fails_the_read(spark, tmp_path):
     pq.write_table(damaged, tmp_path / "copy" / "payloads" / "part.parquet")
     with pytest.raises(Exception, match="damaged or missing"):
         warc.Archive(spark, str(tmp_path / "copy")).records().collect()
+
+
+def test_an_archive_without_records_reads_as_empty(spark, tmp_path):
+    assert warc.Archive(spark, str(tmp_path / "archive")).records().isEmpty()
+
+
+def test_files_are_streamed_and_never_become_one_cell(spark, records, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", 10)
+    warc.write_warc_files(records, str(tmp_path / "a b+%20"))
+    assert as_bytes(warc.read_warc_files(spark, str(tmp_path / "a b+%20"))) == as_bytes(records)
