@@ -2,10 +2,13 @@
 
 In the Bradley-Terry model one document is preferred to another with the probability ``sigmoid(s1 - s2)``.
 The score ``s`` is linear in features of the text alone, so it is fitted by logistic loss on the feature
-differences of the pairs.
+differences of the pairs. Labels seldom show text that looks right but is no language, so good documents are also
+preferred to scrambled copies of good ones.
 """
 
 import math
+import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate
-from tallyhouse.llm.frames import carried, column, unpacked, utf8
+from tallyhouse.functions.sql import aggregate, with_sql
+from tallyhouse.llm.frames import BULKY_ROWS, carried, column, unpacked, utf8
+from tallyhouse.sources.scratch import Scratch
 
 # Kinds of bytes whose shares of a text are features.
 BYTE_KINDS = (
@@ -34,20 +38,29 @@ BYTE_KINDS = (
     bytes(range(0x80, 0x100)),
 )
 _KIND_OF_BYTE = np.array([[byte in kind for kind in BYTE_KINDS] for byte in range(256)], np.float64)
-N_FEATURES = len(BYTE_KINDS) + 8
+# The shares of a text's pairs of adjacent bytes, hashed to this many features, tell a language from noise.
+PAIR_FEATURES = 256
+_FEATURE_OF_PAIR = ((np.arange(1 << 16, dtype=np.uint32) * np.uint32(0x9E3779B1)) >> 24).astype(np.uint8)
+N_FEATURES = len(BYTE_KINDS) + 8 + PAIR_FEATURES
 
-# The score bends at these quantiles of each feature, so that too little can be as bad as too much.
+# What the letters of a scrambled copy are drawn from, and one in how many good documents has a copy.
+SCRAMBLING_ALPHABETS = (BYTE_KINDS[0], BYTE_KINDS[0], BYTE_KINDS[2])
+SCRAMBLED_ONE_IN = 2
+
+# The score bends at these quantiles of each other feature, so that too little can be as bad as too much.
 KNOT_QUANTILES = (0.0, 0.1, 0.3, 0.5, 0.7, 0.9)
-# Scores are counted in bins of this width up to this magnitude, which bounds the histogram.
-BIN_WIDTH = 0.01
-LARGEST_SCORE = 100.0
+TEXTS_AT_ONCE, PAIRS_AT_ONCE = 512, 2048
+# Strengths are counted in bins of this width. The outermost take all beyond them, which bounds the histogram.
+BIN_WIDTH, OUTERMOST_BIN = 0.01, 10_000
 
 
 def text_features(text: bytes) -> np.ndarray:
-    """Shares of kinds of bytes, length, word and line length, and repetition, all over the whole text."""
+    """Shares of kinds of bytes, length, word and line length, repetition and byte pairs, all over the whole text."""
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
     n_words, n_lines = max(len(words), 1), max(len(lines), 1)
-    shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE / max(len(text), 1)
+    data = np.frombuffer(text, np.uint8).astype(np.intp)
+    shares = np.bincount(data, minlength=256) @ _KIND_OF_BYTE / max(len(text), 1)
+    pairs = np.bincount(_FEATURE_OF_PAIR[data[:-1] << 8 | data[1:]], minlength=PAIR_FEATURES) / max(len(text), 1)
     triples = set(zip(words, words[1:], words[2:]))
     shape = (
         math.log1p(len(words)),
@@ -59,51 +72,66 @@ def text_features(text: bytes) -> np.ndarray:
         (len(lines) - len(set(lines))) / n_lines,
         sum(line.rstrip()[-1] in b".!?" for line in lines) / n_lines,
     )
-    return np.concatenate((np.sqrt(shares), shape))
+    return np.concatenate((np.sqrt(shares), shape, np.sqrt(pairs * PAIR_FEATURES)))
+
+
+def scrambled(text: bytes) -> bytes:
+    """A text of the same shape whose lower-case letters are random letters or digits."""
+    draws, data = np.random.default_rng(zlib.crc32(text)), np.frombuffer(text, np.uint8)
+    alphabet = np.frombuffer(SCRAMBLING_ALPHABETS[draws.integers(len(SCRAMBLING_ALPHABETS))], np.uint8)
+    return np.where(_KIND_OF_BYTE[data, 0] > 0, draws.choice(alphabet, len(data)), data).tobytes()
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """A score that is the sum of one piecewise linear function per feature."""
+    """A score that is the sum of one function per feature: piecewise linear for those with knots, else linear."""
 
     knots: np.ndarray
     spreads: np.ndarray
     weights: np.ndarray
 
     def basis(self, features: np.ndarray) -> np.ndarray:
-        """How far each feature lies above each of its knots, in units of its spread."""
-        above = np.maximum(features[:, :, None] - self.knots, 0) / self.spreads[:, None]
-        return above.reshape(len(features), self.knots.size)
+        """How far each feature lies above each of its knots, in units of its spread; then the other features."""
+        bent, straight = np.hsplit(features, [len(self.knots)])
+        above = np.maximum(bent[:, :, None] - self.knots, 0) / self.spreads[:, None]
+        return np.hstack((above.reshape(len(features), self.knots.size), straight), dtype=features.dtype)
 
     def strength(self, text_column: str) -> Column:
-        """The Bradley-Terry score of a text, held within the histogram's range; a null text is empty."""
+        """The Bradley-Terry score of a text; a null text is empty."""
 
         @F.arrow_udf("double")
         def quality_strength(texts: pa.Array) -> pa.Array:
-            scores = np.einsum("ij,j->i", self.basis(_feature_matrix(texts)), self.weights)
-            return pa.array(np.clip(scores, -LARGEST_SCORE, LARGEST_SCORE))
+            parts = (_feature_matrix(texts[at : at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE))
+            return pa.array(np.concatenate([np.einsum("ij,j->i", self.basis(part), self.weights) for part in parts]))
 
         return quality_strength(utf8(text_column))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A ranker, the share of the corpus that it rejects, and the strength at that quantile."""
+    """A ranker, the share of a corpus that it rejects, the strength at that quantile, and the stored strengths."""
 
     ranker: Ranker
     reject_share: float
     cut: float
     score_at_cut: float
+    strengths: DataFrame
 
     def apply(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1 and ``score_at_cut`` at the cut, and ``kept`` for those not below it.
 
-        Every row is scored, a null text as an empty one, and equal texts alike. Input columns with the added
-        names are replaced. Nothing is shuffled.
+        Every row is scored, a null text as an empty one, and equal texts alike. A very long text takes some
+        fifty times its size in memory. Input columns with the added names are replaced. Nothing is shuffled.
         """
-        odds_against = (1 / self.score_at_cut - 1) * F.exp(self.cut - self.ranker.strength(text_column))
-        scored = carried(docs, score=1 / (1 + odds_against))
-        return unpacked(scored, {"score": F.col("score"), "kept": F.col("score") >= self.score_at_cut})
+        return self._judged(carried(docs, strength=self.ranker.strength(text_column)))
+
+    def corpus(self) -> DataFrame:
+        """The same for the ``kept_columns`` of the corpus that the cut was found on, without scoring it again."""
+        return self._judged(self.strengths)
+
+    def _judged(self, strengths: DataFrame) -> DataFrame:
+        score = 1 / (1 + (1 / self.score_at_cut - 1) * F.exp(self.cut - F.col("strength")))
+        return unpacked(strengths, {"score": score, "kept": score >= self.score_at_cut})
 
 
 def fit_quality_model(
@@ -116,6 +144,7 @@ def fit_quality_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
+    kept_columns: Sequence[str] = (),
 ) -> QualityModel:
     """Learn that documents labelled 1 are preferred to those labelled 0, and find the cut on all of ``docs``.
 
@@ -125,7 +154,8 @@ def fit_quality_model(
     ``score_at_cut`` and losing a good one the rest of 1. Documents tied at the cut are kept.
 
     Labels that are not 0 or 1, contradict each other or have no document or id are ignored. If a label has
-    no documents left, there are no preferences: all texts score alike and all are kept.
+    no documents left, there are no preferences: all texts score alike and all are kept. That also holds for an
+    empty table. Every document is scored once, and stored with its ``kept_columns``, by default its id.
     """
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
@@ -135,37 +165,62 @@ def fit_quality_model(
     bad, good = (
         present.where(f"label = {label}").orderBy(F.xxhash64("id"), "id").limit(rows_per_class) for label in (0, 1)
     )
-    sample = texts.join(F.broadcast(bad.union(good)), "id").select("id", "label", _features("text").alias("features"))
-    sample = aggregate(sample, ["id", "label"], features="min(features)").toArrow().sort_by("id")
+    has_copy = f"label = 1 AND pmod(hash(id), {SCRAMBLED_ONE_IN}) = 0"
+    sample = texts.join(F.broadcast(bad.union(good)), "id").selectExpr(
+        "*", f"explode(IF({has_copy}, array(false, true), array(false))) AS is_copy"
+    )
+    sample = aggregate(sample.withColumn("features", _features()), ["id", "is_copy", "label"], features="min(features)")
+    sample = sample.toArrow().sort_by([("id", "ascending"), ("is_copy", "ascending")])
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    worse, better = (np.flatnonzero(sample["label"].to_numpy() == label) for label in (0, 1))
-    if not len(worse) or not len(better):
-        level = Ranker(np.zeros((N_FEATURES, 1)), np.ones(N_FEATURES), np.zeros(N_FEATURES))
-        return QualityModel(level, 0.0, -1.0, score_at_cut)
-    draws = np.random.default_rng(0)
-    ranker = fit_ranker(features, draws.choice(better, n_pairs), draws.choice(worse, n_pairs))
-    bins = texts.select("id", F.floor(ranker.strength("text") / BIN_WIDTH).alias("bin"))
-    bins = aggregate(bins, ["id", "bin"], docs="count(*)").join(known, "id", "left")
-    counts = aggregate(bins, ["bin"], docs="sum(docs)", good="count_if(label = 1)", bad="count_if(label = 0)")
-    return QualityModel(
-        ranker, *_quantile_cut(counts.toArrow().sort_by("bin"), reject_share, score_at_cut), score_at_cut
+    is_copy, is_good = np.asarray(sample["is_copy"], bool), sample["label"].to_numpy() == 1
+    has_preferences = is_good.any() and not is_good.all()
+    if has_preferences:
+        draws, is_better = np.random.default_rng(0), is_good & ~is_copy
+        ranker = fit_ranker(features, *(draws.choice(np.flatnonzero(side), n_pairs) for side in (is_better, ~is_better)))
+    else:
+        ranker = Ranker(np.zeros((0, 1)), np.ones(0), np.zeros(N_FEATURES))
+
+    row = F.struct(*map(column, kept_columns or [id_column]))
+    scored = docs.select(row.alias("row"), column(id_column).alias("id"), ranker.strength(text_column).alias("strength"))
+    strengths = Scratch(docs.sparkSession).materialize(scored, BULKY_ROWS)
+    if not has_preferences:
+        return QualityModel(ranker, 0.0, -1.0, score_at_cut, strengths)
+    copies = pa.table({"strength": ranker.basis(features[is_copy]) @ ranker.weights})
+    counted = aggregate(strengths, ["id", "strength"], docs="count(*)").join(known, "id", "left").unionByName(
+        docs.sparkSession.createDataFrame(copies).selectExpr("strength", "0L AS docs", "0 AS label"), True
     )
+    bins = with_sql(counted, bin=f"least(greatest(floor(strength / {BIN_WIDTH}), -{OUTERMOST_BIN}), {OUTERMOST_BIN})")
+    counts = aggregate(bins, ["bin"], docs="sum(docs)", good="count_if(label = 1)", bad="count_if(label = 0)")
+    share, cut = _quantile_cut(counts.toArrow().sort_by("bin"), reject_share, score_at_cut)
+    return QualityModel(ranker, share, cut, score_at_cut, strengths)
 
 
 def fit_ranker(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-3) -> Ranker:
-    """Minimise the mean logistic loss of preferences between rows of ``features``, with a ridge penalty."""
-    spreads = np.maximum(features.std(axis=0), 0.01)
-    knots = np.quantile(features, KNOT_QUANTILES, axis=0).T
-    basis = Ranker(knots, spreads, np.zeros(knots.size)).basis(features)
-    differences, weights = basis[winners] - basis[losers], np.zeros(knots.size)
+    """Minimise the mean logistic loss of preferences between rows of ``features``, with a ridge penalty.
+
+    The loss and its gradient are exact. The curvature, which only steers, comes from the pairs that are still close.
+    """
+    bent = features[:, : N_FEATURES - PAIR_FEATURES]
+    knots, spreads = np.quantile(bent, KNOT_QUANTILES, axis=0).T, np.maximum(bent.std(axis=0), 0.01)
+    basis = Ranker(knots, spreads, np.zeros(0)).basis(features)
+    weights = np.zeros(basis.shape[1])
+
+    def margins(trial: np.ndarray) -> np.ndarray:
+        strengths = np.einsum("ij,j->i", basis, trial)
+        return strengths[winners] - strengths[losers]
 
     def loss(trial: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ trial).mean() + penalty / 2 * trial @ trial
+        return np.logaddexp(0, -margins(trial)).mean() + penalty / 2 * trial @ trial
 
     for _ in range(50):
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = penalty * weights - upset @ differences / len(upset)
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / len(upset) + penalty * np.eye(len(weights))
+        upset = np.exp(-np.logaddexp(0, margins(weights)))
+        pull = np.bincount(winners, upset, len(basis)) - np.bincount(losers, upset, len(basis))
+        gradient = penalty * weights - np.einsum("i,ij->j", pull, basis) / len(upset)
+        doubt, curvature = upset * (1 - upset), penalty * np.eye(len(weights))
+        close = np.flatnonzero(doubt >= doubt.mean() / 100)
+        for some in np.array_split(close, len(close) // PAIRS_AT_ONCE + 1):
+            scaled = np.float32((basis[winners[some]] - basis[losers[some]]) * np.sqrt(doubt[some, None] / len(upset)))
+            curvature += scaled.T @ scaled
         step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-9:
             break
@@ -179,13 +234,15 @@ def _feature_matrix(texts: pa.Array) -> np.ndarray:
     return np.array([text_features(text.as_py()) for text in texts]).reshape(len(texts), N_FEATURES)
 
 
-def _features(text_column: str) -> Column:
-    @F.arrow_udf("array<double>")
-    def quality_features(texts: pa.Array) -> pa.Array:
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * N_FEATURES
-        return pa.ListArray.from_arrays(offsets, _feature_matrix(texts).ravel())
+def _features() -> Column:
+    """The features of ``text``, or of its scrambled copy where ``is_copy``."""
+
+    @F.arrow_udf("array<float>")
+    def quality_features(texts: pa.Array, is_copy: pa.Array) -> pa.Array:
+        shown = (scrambled(text.as_py()) if copy.as_py() else text.as_py() for text, copy in zip(texts, is_copy))
+        return pa.array([text_features(text).astype(np.float32) for text in shown], pa.list_(pa.float32()))
 
-    return quality_features(utf8(text_column))
+    return quality_features(utf8("text"), "is_copy")
 
 
 def _quantile_cut(histogram: pa.Table, reject_share: float | None, score_at_cut: float) -> tuple[float, float]:

@@ -5,6 +5,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyhouse.llm import alignment, bpe, licenses, mixing, quality_rules, url_
 from tallyhouse.llm.embedding_dedup import embedding_groups
 from tallyhouse.llm.frames import lean_jobs
 from tallyhouse.llm.neighbours import nearest_neighbours
-from tallyhouse.llm.quality_classifier import QualityModel, fit_quality_model
+from tallyhouse.llm.quality_classifier import fit_quality_model
 from tallyhouse.llm.simhash import simhash_groups
 from tallyhouse.llm.suffix_dedup import remove_repeats
 from tallyhouse.llm.token_pair import TokenizerPair
@@ -107,15 +108,15 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier learnt from the labels that are not held out, with its cut among the scores of ``docs``."""
-    return fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out()), score_at_cut=QUALITY_CUT)
+def quality_scored(spark: SparkSession, docs: DataFrame, data_dir: str, kept_columns: Sequence[str]) -> DataFrame:
+    """Some columns of ``docs`` with ``score`` and ``kept``, as learnt from the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return fit_quality_model(docs, labels, score_at_cut=QUALITY_CUT, kept_columns=kept_columns).corpus()
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and predicted label."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = quality_model(spark, docs, data_dir).apply(docs)
+    scored = quality_scored(spark, read_table(spark, data_dir, "documents"), data_dir, ["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", F.col("kept").cast("int").alias("predicted"))
 
 

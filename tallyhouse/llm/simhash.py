@@ -70,12 +70,19 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents whose id is the least of their group, with all their columns; those without an id stay."""
+    """The documents whose id is the least of their group, with all their columns; those without an id stay.
+
+    Of several rows with that id only one stays, the least as text.
+    """
     groups = simhash_groups(docs, shingle_words, max_distance, id_column, text_column)
-    losers = groups.where(column(id_column) != F.col("component_id")).select(column(id_column).alias("key"))
-    dropped = materialize(losers.distinct().withColumn("dropped", F.lit(True)))
-    marked = attach(carried(docs), F.col("row")[id_column].cast("long"), dropped)
-    return unpacked(marked.where("dropped IS NULL"), {})
+    ids = aggregate(groups.withColumnRenamed(id_column, "key"), ["key", "component_id"], times="count(*)")
+    odd = materialize(ids.where("key != component_id OR times > 1").selectExpr("key", "key != component_id AS loses"))
+    marked = attach(carried(docs), F.col("row")[id_column].cast("long"), odd)
+    kept = marked.where("loses IS NULL").select("row")
+    if not odd.where("NOT loses").isEmpty():
+        repeated = marked.where("NOT loses").groupBy(F.col("row")[id_column])
+        kept = kept.union(repeated.agg(F.expr("min_by(row, string(row)) AS only")).select("only"))
+    return unpacked(kept, {})
 
 
 def fingerprint(text_column: str, shingle_words: int) -> Column:

@@ -5,6 +5,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
+from tallyhouse.functions.sql import literal
 from tallyhouse.llm import queries
 from tallyhouse.sources.scratch import materialize
 from tests.llm.corpora import assert_clashing_kept, junk, prose, with_clashing
@@ -51,3 +52,14 @@ def test_the_mix_is_what_gets_encoded(stages):
 
 def test_an_empty_corpus_gives_no_rows(spark, corpus_folders):
     assert corpus_pipeline.run(spark, corpus_folders["empty"]).isEmpty()
+
+
+def test_a_whole_run_keeps_one_of_repeated_rows_and_copes_with_null_ids(spark, corpus_folders, tmp_path, monkeypatch):
+    docs, labels = (queries.read_table(spark, corpus_folders["awkward"], name) for name in ("documents", "labels"))
+    repeated = docs.where("doc_id = 55")
+    nameless = repeated.selectExpr("bigint(NULL)", literal(prose("nameless", 90)), *docs.columns[2:])
+    docs.union(repeated).union(repeated).union(nameless).write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(queries, "MAX_REPEATS", 1)
+    ids = [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert {55, None} <= set(ids) and len(set(ids)) == len(ids)
