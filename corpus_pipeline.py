@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of ``documents``, and ``run``
 writes each result to the shared folder, so that no stage is ever computed again for the sake of the next.
+
+In every stage, further columns pass through whatever their names, texts are taken whole however long they are, and
+an empty table gives an empty result. Repeated rows are treated alike, except that the SimHash stage keeps only one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +19,13 @@ from tallyhouse.sources.scratch import Scratch, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. A null text is scored as an empty one."""
-    scored = queries.quality_model(spark, docs, data_dir).apply(carried(docs, text=F.col("text")))
-    return unpacked(scored.where("kept"), {})
+    """Drop the documents that the classifier rejects. A null text is scored as an empty one; ties at the cut stay."""
+    texts = carried(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    return unpacked(queries.quality_scored(spark, texts, data_dir, ["row"]).where("kept"), {})
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group. Null and blank texts form one group."""
+    """Keep one row, of the least id, of each SimHash group. Null and blank texts form one; rows without an id stay."""
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
