@@ -18,6 +18,9 @@ from tallyhouse.sources.scratch import Scratch, materialize
 
 BASKET = ("customer_id", "order_date")
 
+# A basket of up to so many frequent items is copied whole for each of them; a larger one is never copied.
+SMALL_BASKET = 32
+
 
 def frequent_sets(orders: DataFrame, min_baskets: int = 3, one_in: int = 1000) -> DataFrame:
     """The sets in at least ``min_baskets`` baskets and in one of every ``one_in``, with support and lift."""
@@ -55,11 +58,20 @@ def _with_names_and_lift(sets: DataFrame, items: DataFrame, total: int) -> DataF
 
 
 def _by_first_item(scratch: Scratch, baskets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each basket once per item that can begin a triple, cut down to that item's later frequent partners."""
+    """Each basket once per item that can begin a triple, cut down to that item's later frequent partners.
+
+    A large basket, such as a marketplace's day, is taken apart instead: each item asks for its partners, and those
+    that the basket holds are gathered again. That costs no more than there are frequent pairs, on many tasks.
+    """
     partners = aggregate(pairs.withColumnRenamed("left", "prefix"), ["prefix"], partners="collect_list(right)")
-    starts = baskets.where("array_size(items) >= 3").selectExpr(*BASKET, "items", "explode(items) AS prefix")
-    projected = lookup(starts, scratch.materialize(partners.where("array_size(partners) >= 2")), ["prefix"])
-    return projected.selectExpr("prefix", "array_intersect(items, partners) AS items").where("array_size(items) >= 2")
+    partners = scratch.materialize(partners.where("array_size(partners) >= 2"))
+    small = baskets.where(f"array_size(items) BETWEEN 3 AND {SMALL_BASKET}").selectExpr("*", "explode(items) AS prefix")
+    copied = lookup(small, partners, ["prefix"]).selectExpr("prefix", "array_intersect(items, partners) AS items")
+    held = baskets.where(f"array_size(items) > {SMALL_BASKET}").selectExpr(*BASKET, "explode(items) AS item")
+    starts = held.withColumnRenamed("item", "prefix").repartition(*BASKET, "prefix")
+    asked = lookup(starts, partners, ["prefix"]).selectExpr(*BASKET, "prefix", "explode(partners) AS item")
+    gathered = aggregate(asked.join(held, [*BASKET, "item"], "left_semi"), [*BASKET, "prefix"], items="collect_list(item)")
+    return copied.union(gathered.select("prefix", "items")).where("array_size(items) >= 2")
 
 
 def count_pairs(baskets: DataFrame, tile: int = 2048) -> DataFrame:

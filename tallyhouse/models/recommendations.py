@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate, overall, stack, with_sql
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_for
 from tallyhouse.operators.ranking import running_totals, top_per_group
 from tallyhouse.sources.scratch import Scratch, materialize
 
@@ -58,11 +58,16 @@ def recommend(orders: DataFrame, count: int = 10, test_days: int = 90) -> DataFr
 
 def _taste_groups(scratch: Scratch, owned: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's ``label``. Every move is the one that raises the bipartite graph's modularity most."""
-    (total,) = products.selectExpr("coalesce(sum(degree), 1)").first()
+    total, longest = products.selectExpr("coalesce(sum(degree), 1)", "coalesce(max(octet_length(product_name)), 0)").first()
+    # A side's labels always have one row per member, so its largest possible table is measured once for all rounds.
+    joins = {
+        side: lookup_for(with_sql(members, label=f"space({longest})"))
+        for side, members in (("product_name", products), ("customer_id", customers))
+    }
 
     def follow(labelled: DataFrame, side: str, followers: DataFrame, other_side: str) -> DataFrame:
         masses = aggregate(labelled, ["label"], mass="sum(degree)")
-        votes = lookup(owned, labelled.drop("degree").join(masses, "label"), [side])
+        votes = joins[side](owned, labelled.drop("degree").join(masses, "label"), [side])
         ties = aggregate(votes, [other_side, "label", "mass"], times="sum(times)").join(followers, other_side)
         chosen = f"max(struct(times - double(degree) * mass / {total}, label)).label"
         return scratch.materialize(aggregate(ties, [other_side, "degree"], label=chosen))

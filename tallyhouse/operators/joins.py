@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows, and small when one side is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +50,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     ``table`` is read twice, so it should be stored or materialized. ``how`` is an inner or left join.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return lookup_for(table)(rows, table, on, how)
+
+
+def lookup_for(largest: DataFrame) -> Callable[..., DataFrame]:
+    """The join that ``lookup`` would use, measured once for any number of tables that are no larger."""
+    return _broadcast_join if fits_broadcast(largest) else salted_join
+
+
+def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    return rows.join(F.broadcast(table), list(on), how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

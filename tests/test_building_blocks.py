@@ -139,3 +139,9 @@ def test_a_margin_is_rounded_once_half_away_from_zero(spark, pairs):
     )
     margins = frame(spark, types, rows).orderBy("turn").selectExpr(margin_pct("profit", "revenue")).collect()
     assert [margin for (margin,) in margins] == [exact(p, r) if r else None for p, r in pairs]
+
+
+def test_binary_values_are_measured_before_a_broadcast(spark, configure):
+    configure(joins.BROADCAST_LIMIT_SETTING, 5000)
+    tables = (spark.range(10).selectExpr(f"binary(space({size})) AS blob") for size in (10, 1000))
+    assert list(map(joins.fits_broadcast, tables)) == [True, False]

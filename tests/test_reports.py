@@ -10,7 +10,9 @@ import pandas as pd
 import pytest
 
 from tallyhouse.plans import layout, publish
-from tallyhouse.reports import estimates, products, queries, sales
+from tallyhouse.quality.copies import reconcile_copy
+from tallyhouse.quality.orders import integrity
+from tallyhouse.reports import bridge, estimates, products, queries, sales
 from tallyhouse.sources.datasets import read_orders
 from tallyhouse.sources.tables import SALES
 from tests.builders import catalog, orders, values
@@ -179,3 +181,29 @@ def test_the_sample_is_the_orders_with_the_least_hashes_however_they_are_stored(
     assert set(values(estimates.stratified_sample(crowd.repartition(5)), "order_id")) == set(
         values(expected, "order_id")
     )
+
+
+def test_a_revenue_bridge_worked_out_by_hand(spark):
+    table = orders(
+        spark,
+        {"order_date": "2023-05-01", "quantity": "3", "unit_price": "10.00", "revenue": "25.00"},
+        {"order_date": "2024-05-01", "quantity": "5", "unit_price": "12.00", "revenue": "48.00"},
+        {"order_date": "2023-05-01", "product_name": "Lamp", "revenue": "7.00"},
+        {"order_date": "2024-05-01", "product_name": "Desk", "revenue": "100.00"},
+    )
+    # Two more stools at 25/3 each, five at a price 2 higher, and what is left of their 23 more revenue.
+    parts = ("100.00", "-7.00", "16.67", "10.00", "-3.67")
+    assert values(bridge.revenue_bridge(table)) == [(2024, "East", "Furniture", "32.00", "148.00", *parts)]
+
+
+def test_a_damaged_copy_worked_out_by_hand(spark):
+    # The damage is made up for the test.
+    copy = orders(spark, {}, {"revenue": "80.00", "city": None}, {}, {"id": 3, "order_id": "K3"}, {"order_id": None})
+    assert values(reconcile_copy(orders(spark, {}, {}, {}, {}), copy).orderBy("order_id")) == [
+        (None, "extra", 1, None, "90.00"),
+        ("K2", "changed", 1, "city,revenue", "-10.00"),
+        ("K3", "repeated", 2, "", "90.00"),
+        ("K4", "lost", 0, None, "-90.00"),
+    ]
+    broken = [("id", "unique", 1), ("order_id", "null", 1), ("order_id", "unique", 1)]
+    assert sorted(values(integrity(copy).where("violations > 0"))) == broken
