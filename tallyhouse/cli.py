@@ -46,6 +46,7 @@ REPORTS: dict[str, Callable[[Snapshot, argparse.Namespace], DataFrame]] = {
     "regions": lambda state, _: sales.regions_with_sales(state.read(REGIONS), state.read(SALES)),
     "integrity": lambda state, _: integrity(state.read(SALES)),
     "files": lambda state, _: audit.file_status(state.read(AUDIT_LOG)),
+    "versions": lambda state, _: audit.file_versions(state.read(AUDIT_LOG)),
     "load-totals": lambda state, _: audit.daily_totals(state.read(AUDIT_LOG)),
     "rejected": lambda state, _: state.read(REJECTED_ROWS),
     "quarantine": lambda state, _: state.read(QUARANTINE),

@@ -35,6 +35,7 @@ NO_ORDERS = "(SELECT * FROM stored_orders WHERE false)"
 UPSERTED_ORDERS = merged("staged_orders")
 LOADED_ORDERS = merged(f"({ACCEPTED_ROWS})")
 LOADED_MONTHLY_SUMMARY = reports.monthly_summary_of(f"({LOADED_ORDERS})")
+UPSERTED_MONTHLY_SUMMARY = reports.monthly_summary_of(f"({UPSERTED_ORDERS})")
 UPSERTED_PRODUCT_SUMMARY = reports.product_summary_of(f"({UPSERTED_ORDERS})")
 
 REJECTED_ROWS = f"""
@@ -78,15 +79,21 @@ FROM (VALUES ('East', 'America/New_York'), ('West', 'America/Los_Angeles'), ('Ce
     ('South', 'America/Chicago')) v(name, zone)
 WHERE name NOT IN (SELECT region_name FROM sales_regions)"""
 
-REFRESHED_PRODUCTS = f"""
+
+def _with_sold_products(catalog: str, orders: str) -> str:
+    return f"""
 SELECT product_name, latest.category, latest.sub_category,
        coalesce(TRY_CAST(unit_cost AS DECIMAL(10,2)), base_cost, 0)::DECIMAL(10,2) AS base_cost, base_cost IS NULL AS is_new
-FROM (SELECT *, {reports.rounded("cost", "quantity::BIGINT", 2, 12)} AS unit_cost FROM stored_orders
+FROM (SELECT *, {reports.rounded("cost", "quantity::BIGINT", 2, 12)} AS unit_cost FROM {orders}
       QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY order_date DESC, order_id DESC) = 1) latest
-LEFT JOIN product_catalog USING (product_name)
+LEFT JOIN {catalog} listed USING (product_name)
 UNION ALL
-SELECT product_name, category, sub_category, base_cost, false FROM product_catalog ANTI JOIN stored_orders
-    USING (product_name)"""
+SELECT product_name, category, sub_category, base_cost, false FROM {catalog} ANTI JOIN {orders} USING (product_name)"""
+
+
+REFRESHED_PRODUCTS = _with_sold_products("product_catalog", "stored_orders")
+UPSERTED_PRODUCTS = f"""
+SELECT * EXCLUDE (is_new) FROM ({_with_sold_products(f"({REFRESHED_PRODUCTS})", f"({UPSERTED_ORDERS})")})"""
 
 _PERIOD = "order_date BETWEEN DATE '2024-03-15' AND DATE '2024-04-14'"
 _SLICES = {

@@ -104,6 +104,22 @@ def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_summaries(store).read(PRODUCT_SUMMARY)
 
 
+def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the last staged batch by itself, and return the monthly summary as adjusted from the files it changed."""
+    store, staged = new_store(spark, data_dir, SALES), read_staged(spark, data_dir)
+    is_last = F.col("source_file") == staged.selectExpr("max(source_file)").first()[0]
+    merge_staged(store, staged.where(~is_last), with_summaries=True)
+    return merge_staged(store, staged.where(is_last), with_summaries=True).read(MONTHLY_SUMMARY)
+
+
+def refresh_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the product dimension, merge the staged orders that are new, and return the dimension that followed them."""
+    store = new_store(spark, data_dir, SALES, PRODUCTS)
+    setup.refresh_products(store)
+    merge_staged(store, read_staged(spark, data_dir).join(store.read(SALES), "order_id", "left_anti"))
+    return setup.refresh_products(store).read(PRODUCTS).drop("created_at")
+
+
 def seed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the missing standard regions and return the dimension, with the added rows flagged."""
     regions = setup.seed_regions(new_store(spark, data_dir, REGIONS)).read(REGIONS)

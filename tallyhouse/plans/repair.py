@@ -1,11 +1,14 @@
 """Giving stored rejected records a second chance, under more lenient readings of dates and labels."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import aggregate, with_sql
 from tallyhouse.operators import cleaning, validation
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
-from tallyhouse.plans.merge import merge_staged, not_withdrawn, stored_among
+from tallyhouse.plans.merge import not_withdrawn, plan_merge, stored_among, write_changes
+from tallyhouse.plans.refresh import follow_orders
 from tallyhouse.schema import RECORD_KEY
 from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.store import Store
@@ -17,11 +20,12 @@ def repair_rejected(store: Store, rules: Rules = STANDARD_RULES) -> DataFrame:
 
     Only the records of each file's last successful load are stored, so a version that was replaced never comes
     back, and neither does a withdrawn batch. Those that now pass are merged in name order, unless their order has
-    since come in a later file, and the summaries follow. Repairing again changes no order. Returns each record's
-    ``outcome``: ``rejected``, ``superseded``, ``inserted`` or ``updated``, beside its order's dates, region and
-    revenue as now stored.
+    since come in a later file. In the same commit the summaries follow and the merged records cease to be rejected,
+    so repairing again changes no order. Returns each record's ``outcome``: ``rejected``, ``superseded``,
+    ``inserted`` or ``updated``, beside its order's dates, region and revenue as now stored.
     """
-    state = store.latest()
+    draft = store.begin()
+    state = draft.base
     rejected = not_withdrawn(state, state.read(REJECTED_ROWS))
     records = validation.respell_labels(rejected.select(*RECORD_KEY, "absent_columns", "cells.*"), rules)
     with Scratch(store.spark) as scratch:
@@ -33,9 +37,13 @@ def repair_rejected(store: Store, rules: Rules = STANDARD_RULES) -> DataFrame:
         outcome = """CASE WHEN source_file < last_file THEN 'superseded'
                           WHEN is_stored IS NULL AND source_file = first_file THEN 'inserted' ELSE 'updated' END"""
         repaired = scratch.materialize(with_sql(passing.join(earliest, "order_id"), outcome=outcome))
-        merged = merge_staged(store, validation.accepted(repaired.where("outcome != 'superseded'")), with_summaries=True)
+        applied = repaired.where("outcome != 'superseded'")
+        if not applied.isEmpty():
+            write_changes(draft, plan_merge(scratch, draft, validation.accepted(applied)), datetime.now(UTC))
+            draft.replace(REJECTED_ROWS, state.read(REJECTED_ROWS).join(applied, list(RECORD_KEY), "left_anti"))
+        follow_orders(draft)
         failing = with_sql(screened.where("error IS NOT NULL"), outcome="'rejected'")
         columns = (*RECORD_KEY, "order_id", "outcome")
         outcomes = materialize(repaired.select(*columns).union(failing.select(*columns)))
-    stored = stored_among(merged, outcomes).select("order_id", "order_date", "ship_date", "region", "revenue")
+    stored = stored_among(draft.commit(), outcomes).select("order_id", "order_date", "ship_date", "region", "revenue")
     return outcomes.join(stored, "order_id", "left").select(*columns, *stored.columns[1:])

@@ -41,3 +41,22 @@ def file_status(audit_log: DataFrame) -> DataFrame:
         rows_loaded="max(success_rows)",
         failures_since="count_if(success_turn IS NULL OR turn > success_turn)",
     )
+
+
+def file_versions(audit_log: DataFrame) -> DataFrame:
+    """Every version of a file that was read: its size and digest, attempts, and whether it is the one loaded last.
+
+    ``first_name`` is the name under which the same bytes came first, which exposes a file sent under two names.
+    """
+    versions = aggregate(
+        audit_log.where("file_digest IS NOT NULL"),
+        ["source_file", "file_bytes", "file_digest"],
+        attempts="count(*)",
+        first_id="min(id)",
+        loaded_id=f"max(id) FILTER (WHERE {SUCCEEDED})",
+    )
+    current = aggregate(versions, ["source_file"], current_id="max(loaded_id)")
+    origins = aggregate(versions, ["file_digest"], first_name="min_by(source_file, first_id)")
+    return versions.join(current, "source_file").join(origins, "file_digest").selectExpr(
+        *versions.columns[:4], "coalesce(loaded_id = current_id, false) AS is_current", "first_name"
+    )

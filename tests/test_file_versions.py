@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.plans import load, versions
 from tallyhouse.plans.repair import repair_rejected
+from tallyhouse.quality.audit import file_versions
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import AUDIT_LOG, MONTHLY_SUMMARY, REJECTED_ROWS, SALES
@@ -66,6 +67,20 @@ def test_a_mended_file_retires_its_rejected_rows_and_a_broken_resend_does_not(st
     assert values(repair_rejected(store), "source_file", "outcome") == [("b.csv", "inserted")]
     assert values(store.read(SALES).orderBy("order_id"), "revenue") == ["99.00", "5.00"]
 
+    # A repaired record is applied once; it does not undo a correction that comes after the repair.
+    (drop / "a.csv").write_text(csv_text(priced("7.00", order_id="K2")))
+    (drop / "c.csv").write_bytes(b"\xff")
+    load.load_csv_folder(store, str(drop), pending_only=True)
+    assert repair_rejected(store).isEmpty() and values(store.read(SALES).where("order_id = 'K2'"), "revenue") == ["7.00"]
+    history = values(file_versions(store.read(AUDIT_LOG)), "source_file", "attempts", "is_current", "first_name")
+    assert sorted(history) == [
+        *[("a.csv", 1, False, "a.csv")] * 2,
+        ("a.csv", 1, True, "a.csv"),
+        ("b.csv", 1, True, "b.csv"),
+        ("b.csv", 2, False, "b.csv"),
+        ("c.csv", 1, False, "b.csv"),
+    ]
+
 
 def test_a_name_that_a_feed_has_loaded_counts_as_loaded(spark, store, drop):
     load.load_feed(store, feed(spark, {"source_file": "a.csv"}))

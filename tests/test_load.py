@@ -177,6 +177,8 @@ def test_the_command_line_from_set_up_to_reports(spark, store, drop, capsys):
         {"period": "2023-01-01", "revenue": 280.0, "profit": 86.0, "orders": 3},
         {"period": "2024-01-01", "revenue": 300.12, "profit": 120.07, "orders": 2},
     ]
+    run("publish", "--database", "from_command_line")
+    assert spark.newSession().table("from_command_line.sales").count() == 5
     run("refresh")
     (phone,) = run("sql", "SELECT id FROM products WHERE product_name = 'Phone'")
     assert [row["total_revenue"] for row in run("report", "products", "--product-id", str(phone["id"]))] == [480.0]
@@ -193,6 +195,7 @@ def test_the_command_line_from_set_up_to_reports(spark, store, drop, capsys):
         "regions": 4,
         "integrity": 31,
         "files": 1,
+        "versions": 1,
         "load-totals": 1,
         "rejected": 6,
         "quarantine": 0,
