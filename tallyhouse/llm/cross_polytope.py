@@ -10,6 +10,8 @@ from math import log, log2, prod, sqrt
 
 import numpy as np
 
+from tallyhouse.llm.arrays import ranges
+
 ROTATION_ROUNDS = 3
 VALUES_AT_ONCE = 1 << 18
 
@@ -62,21 +64,28 @@ class CrossPolytope:
     def probes(self, units: np.ndarray, count: int) -> np.ndarray:
         """Each vector's ``count`` most promising keys of all tables, best first.
 
-        A bucket's promise is a sum over its hashes, so keeping the best partial sums after each hash loses none.
+        A bucket's promise is that of its table's best, less a shortfall in each hash. So keeping the best after each
+        hash loses none. The i-th best with the j-th nearest vertex is matched by i * j others and often not even tried.
         """
         count, parts = min(count, self.bucket_count), []
-        beam = self.tables if len(self.axes) == 1 else max(count, self.tables)
-        for some in _in_steps(units, 2 * self.axes[0] * beam):
+        for some in _in_steps(units, 2 * self.axes[0] * self.tables + count * (2 * self.axes[0]).bit_length()):
             rows = np.arange(len(some))[:, None]
             tables = np.tile(np.arange(self.tables), (len(some), 1))
-            keys, promise = np.zeros_like(tables), np.zeros(tables.shape, np.float32)
-            for nearness in self._nearness(some):
-                vertices = nearness.shape[2]
-                # The more vertices compete, the nearer a vector must be to the one that it is filed under.
-                sums = (promise[:, :, None] + sqrt(log(vertices)) * nearness[rows, tables]).reshape(len(some), -1)
+            # The more vertices compete, the nearer a vector must be to the one that it is filed under.
+            hashes = [sqrt(log(nearness.shape[2])) * nearness for nearness in self._nearness(some)]
+            keys, promise = np.zeros_like(tables), sum(nearness.max(axis=2) for nearness in hashes)
+            for shortfalls in (nearness.max(axis=2, keepdims=True) - nearness for nearness in hashes):
+                vertices = shortfalls.shape[2]
+                # Only buckets of one table share their shortfalls, so places are counted within each table.
+                places = np.cumsum(tables[:, :, None] == np.arange(self.tables), axis=1)
+                best_places = np.take_along_axis(places, tables[:, :, None], axis=2).min(axis=(0, 2))
+                tried = np.minimum(vertices, count // best_places)
+                parents, turns = np.repeat(np.arange(len(tried)), tried), ranges(np.zeros_like(tried), tried)
+                vertex = np.argsort(shortfalls, kind="stable")[rows, tables[:, parents], turns]
+                sums = promise[:, parents] - shortfalls[rows, tables[:, parents], vertex]
                 best = np.argsort(-sums, axis=1, kind="stable")[:, :count]
-                parents, vertex = np.divmod(best, vertices)
-                tables, keys, promise = tables[rows, parents], keys[rows, parents] * vertices + vertex, sums[rows, best]
+                keys = keys[rows, parents[best]] * vertices + vertex[rows, best]
+                tables, promise = tables[rows, parents[best]], sums[rows, best]
             parts.append(keys * self.tables + tables)
         return np.concatenate(parts)
 

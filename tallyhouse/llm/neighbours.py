@@ -6,7 +6,7 @@ share of their true neighbours. Queries meet a bucket's vectors in tiles, and ea
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from math import ceil
 
 import numpy as np
@@ -71,11 +71,11 @@ def nearest_neighbours(
         rows = scratch.materialize(firsts.drop("position"))
         sizes = dict(rows.groupBy("width").count().collect())
         hashers = {width: CrossPolytope.for_rows(width, n, bucket_rows, tables, seed) for width, n in sizes.items()}
-        index = scratch.materialize(_with_keys(rows, hashers, CrossPolytope.buckets))
+        index = scratch.materialize(_with_keys(rows, hashers))
         asked = scratch.materialize(_usable(queries, id_column, vector_column).where(F.col("width").isin(list(sizes))))
         probes, found = _fit_probes(index, asked, hashers, k, recall, sample_queries), []
         while True:
-            probing = scratch.materialize(_with_keys(asked, hashers, lambda hasher, units: hasher.probes(units, probes)))
+            probing = scratch.materialize(_with_keys(asked, hashers, probes))
             found += _search(scratch, index, probing, k, tables, tile_size)
             ranked = scratch.materialize(_ranked(stack(found), k))
             unexhausted = [width for width, hasher in hashers.items() if probes < hasher.bucket_count]
@@ -130,10 +130,15 @@ def _by_width(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     return ((width, rows.filter(pa.array(widths == width))) for width in np.unique(widths).tolist())
 
 
-def _with_keys(rows: DataFrame, hashers: Hashers, keys_of: Callable[[CrossPolytope, np.ndarray], np.ndarray]) -> DataFrame:
+def _with_keys(rows: DataFrame, hashers: Hashers, probes: int = 0) -> DataFrame:
+    """Add the ``keys`` of each vector's own buckets, or of so many that it probes."""
+    step = max(1, VALUES_AT_ONCE // max(probes, 1))
+
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for width, part in (split for batch in batches for split in _by_width(batch)):
-            keys = keys_of(hashers[width], _Vectors(part).units)
+        slices = (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
+        for width, part in (split for some in slices for split in _by_width(some)):
+            hasher, units = hashers[width], _Vectors(part).units
+            keys = hasher.probes(units, probes) if probes else hasher.buckets(units)
             offsets = np.arange(len(part) + 1) * keys.shape[1]
             yield part.append_column("keys", pa.ListArray.from_arrays(offsets, keys.ravel()))
 

@@ -67,6 +67,7 @@ def test_probes_begin_with_an_own_bucket_and_reach_every_bucket_once():
     every = hasher.probes(vectors, 10**6)
     assert hasher.axes == (4, 4, 2) and (np.sort(every) == np.arange(3 * 256)).all()
     assert (hasher.buckets(vectors) == every[:, :1]).any(axis=1).all()
+    assert all((hasher.probes(vectors, count) == every[:, :count]).all() for count in (1, 5, 20, 300))
 
 
 @pytest.mark.parametrize("data", ["generated", "awkward", "empty"])
