@@ -1,6 +1,6 @@
 """Laying out the order table for slices, and reading slices from it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -12,12 +12,15 @@ from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.sql import literal, stack
 from tallyhouse.operators.zorder import z_order
 from tallyhouse.plans.refresh import follow_orders, keep_current
-from tallyhouse.sources.store import MONTH, PUBLISHED, Snapshot, Store
+from tallyhouse.sources.store import MONTH, PUBLISHED, Draft, Snapshot, Store, month_of
 from tallyhouse.sources.tables import SALES
 
 # How often the values of each column that slices use are halved. Together that makes 65,536 cells a month.
 HALVINGS = {"customer_id": 7, "segment": 2, "region": 2, "category": 2, "sub_category": 3}
 
+# The mark that names the last store version in which every month was clustered.
+CLUSTERED_VERSION = "clustered_version"
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -35,23 +38,31 @@ class Slice:
 def store_orders(store: Store, orders: DataFrame) -> Snapshot:
     """Write orders as the whole order table, by month and in Z-order of the other columns that slices use."""
     draft = store.begin()
-    draft.replace(SALES, orders, _cluster_order(orders))
+    _write_clustered(draft, orders)
     if draft.base.marked(PUBLISHED):
         follow_orders(draft)
     return draft.commit()
 
 
 def recluster(store: Store) -> Snapshot:
-    """Restore the order table's layout after many loads. Every row stays as it is, and so do current summaries."""
+    """Restore the layout of the months that loads have changed since they were last clustered.
+
+    Other months are neither read nor written. Every row stays as it is, and so do summaries that are current.
+    """
     draft = store.begin()
-    orders = draft.base.scan(SALES)
-    draft.replace(SALES, orders, _cluster_order(orders))
-    keep_current(draft)
+    now, then = draft.base, store.at(draft.marks.get(CLUSTERED_VERSION, 0))
+    changed = set(map(month_of, set(now.folders_of(SALES)) - set(then.folders_of(SALES))))
+    if changed:
+        # Adopted data has no month folders and may hold any month.
+        untouched = [path for path in now.folders_of(SALES) if not changed & {None, month_of(path)}]
+        _write_clustered(draft, now.scan(SALES, sorted(set(now.folders_of(SALES)) - set(untouched))), untouched)
+        keep_current(draft)
     return draft.commit()
 
 
-def _cluster_order(orders: DataFrame) -> tuple[str, ...]:
-    return z_order(orders, HALVINGS, "id"), "customer_id", "id"
+def _write_clustered(draft: Draft, orders: DataFrame, keeping: Sequence[str] = ()) -> None:
+    draft.replace(SALES, orders, (z_order(orders, HALVINGS, "id"), "customer_id", "id"), keeping)
+    draft.marks[CLUSTERED_VERSION] = draft.so_far().version
 
 
 def select(orders: DataFrame, wanted: Slice) -> DataFrame:

@@ -26,22 +26,22 @@ def adopt_dump(store: Store, dump: DataFrame) -> Snapshot:
         raise ValueError(f"the order table of {store.root} already has rows")
     checked = validation.with_reason(dump, validation.stored_checks())
     with Scratch(store.spark) as scratch:
-        blocked = blocked_rows(scratch, checked.where("reason IS NULL"), "row_no", UNIQUE_KEYS)
+        sound = scratch.materialize(checked.where("reason IS NULL").select("row_no", *UNIQUE_KEYS))
+        blocked = blocked_rows(scratch, sound, "row_no", UNIQUE_KEYS)
         judged = with_sql(
             lookup(checked, blocked, ["row_no"], "left"),
             outcome="CASE WHEN reason IS NOT NULL THEN 'invalid' WHEN blocked_by IS NOT NULL THEN 'duplicate' END",
             reason="coalesce(reason, concat('row ', blocked_by, ' has the same id or order_id'))",
         )
-        kept = judged.where("outcome IS NULL")
 
         def write_orders() -> None:
-            draft.replace(SALES, kept)
+            draft.replace(SALES, judged.where("outcome IS NULL"))
             follow_orders(draft)
 
         run_together(
             store.spark,
             write_orders,
-            lambda: draft.replace(DUMP_POSITIONS, kept),
+            lambda: draft.replace(DUMP_POSITIONS, sound.join(blocked, "row_no", "left_anti")),
             lambda: draft.replace(QUARANTINE, judged.where("outcome IS NOT NULL")),
         )
     return draft.commit()

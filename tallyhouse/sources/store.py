@@ -244,13 +244,15 @@ class Draft:
         self.marks.pop(last_id_mark(table), None)
         self._folders[table.name] = [Folder(self.base.store.spark, path).path]
 
-    def replace(self, table: Table, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table.
+    def replace(
+        self, table: Table, rows: DataFrame, cluster_by: Sequence[str] = (), keeping: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole table, apart from the folders and files in ``keeping``.
 
         ``cluster_by`` is SQL for a unique order within each month, in place of the table's own. Every file gets its
         own range of it, which lets slices skip whole files and costs one more pass over the rows.
         """
-        self._folders[table.name] = self._write(table, rows, cluster_by)
+        self._folders[table.name] = [*keeping, *self._write(table, rows, cluster_by)]
 
     def append(
         self, table: Table, rows: DataFrame, replacing: Collection[str] = (), unmoved: DataFrame | None = None

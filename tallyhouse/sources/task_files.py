@@ -5,6 +5,7 @@ and either fail the whole job for one unreadable file or hide why they skipped i
 """
 
 import os
+import re
 import sys
 import time
 import zlib
@@ -28,6 +29,9 @@ CLOCK_TICK_SECONDS = 1
 # Hadoop keeps a local file's CRC-32 sums beside it: this mark, the bytes per sum, and the sums, four bytes each.
 CHECKSUM_MARK, CHECKSUM_BYTES = b"crc\0", 4
 
+# How a listing spells the bytes of a name that are not UTF-8.
+ESCAPED_BYTE = re.compile(r"\\x[89a-f][0-9a-f]")
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a fully qualified Hadoop path, and the path within it."""
@@ -50,24 +54,24 @@ class DropFolder:
     def entries(self, suffix: str) -> list[tuple[str, int, str | None]]:
         """The name, size and stamp of every file directly inside whose name has that ending, in name order."""
         listed = self._fs.get_file_info(fs.FileSelector(self._root))
-        files = [info for info in listed if info.is_file and info.path.endswith(suffix)]
+        files = [(name, info) for info in listed if info.is_file and (name := _name_of(info)).endswith(suffix)]
         if not self._is_local:
             # Whatever is written after this pause gets a later stamp, and whatever before it is read.
             time.sleep(CLOCK_TICK_SECONDS)
-        return sorted((info.path.rpartition("/")[2], *self._size_and_stamp(info)) for info in files)
+        return sorted((name, *self._size_and_stamp(name, info)) for name, info in files)
 
     def entry(self, name: str) -> tuple[str, int, str | None]:
         """The same for one name. If that fails there is no stamp, and opening the file will tell why."""
         try:
-            return name, *self._size_and_stamp(self._fs.get_file_info(f"{self._root}/{name}"))
+            return name, *self._size_and_stamp(name, self._fs.get_file_info(f"{self._root}/{name}"))
         except OSError:
             return name, 0, None
 
-    def _size_and_stamp(self, info: fs.FileInfo) -> tuple[int, str | None]:
+    def _size_and_stamp(self, name: str, info: fs.FileInfo) -> tuple[int, str | None]:
         if not self._is_local:
             return (info.size, str(info.mtime_ns)) if info.is_file else (0, None)
         try:
-            status = os.stat(info.path)
+            status = os.stat(f"{self._root}/{name}")
         except OSError:
             return 0, None
         # A sender can set the time of modification back, but not that of the change of status.
@@ -75,8 +79,19 @@ class DropFolder:
 
     @contextmanager
     def open(self, name: str, size: int, stamp: str | None) -> Iterator["OpenFile"]:
-        """The version of a file that was listed. Any failure is an ``OSError``, and so is another version."""
-        with self._fs.open_input_file(f"{self._root}/{name}") as stream:
+        """The version of a file that was listed. Any failure is an ``OSError``, and so is another version.
+
+        It is a ``FileNotFoundError`` only if the file is really gone, not if this machine cannot see the folder.
+        """
+        try:
+            stream = self._fs.open_input_file(f"{self._root}/{name}")
+        except FileNotFoundError as missing:
+            if ESCAPED_BYTE.search(name):
+                raise OSError("the file's name is not UTF-8") from missing
+            if self._fs.get_file_info(self._root).type != fs.FileType.Directory:
+                raise OSError(f"the folder is out of reach: {missing}") from missing
+            raise
+        with stream:
             yield OpenFile(stream, size, f"{self._root}/.{name}.crc" if self._is_local else None)
         if self.entry(name) != (name, size, stamp):
             raise OSError("the file has changed since it was listed")
@@ -114,6 +129,14 @@ class OpenFile:
                     raise OSError(f"checksum error at byte {first + at}, by {self._checksum_path}")
 
 
+def _name_of(info: fs.FileInfo) -> str:
+    try:
+        path = info.path
+    except UnicodeDecodeError as undecodable:
+        path = undecodable.object.decode(errors="backslashreplace")
+    return path.rpartition("/")[2]
+
+
 def manifest_batch(entries: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Entries of a ``DropFolder``, in name order, as rows of a manifest."""
     rows = [(*entry, position) for position, entry in enumerate(entries, start=1)]

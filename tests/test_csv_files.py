@@ -200,3 +200,10 @@ def test_blocks_of_random_text_give_the_records_of_the_standard_reader():
                 columns = [fields.column(index, fields.widths > 0).to_pylist() for index in range(max(fields.widths))]
                 found += [[cell or "" for cell in row[:width]] for row, width in zip(zip(*columns), fields.widths)]
             assert found == expected and len(starts) == len(expected)
+
+
+def test_an_unspeakable_name_or_a_folder_out_of_reach_is_a_failure_and_not_a_vanished_file(spark, read, tmp_path):
+    delivery = read({"caf\udce9.csv": "order_id\nK1\n", "good.csv": "order_id\nK2\n"})
+    assert sorted(values(delivery.files, "source_file", "cause")) == [("caf\\xe9.csv", "storage"), ("good.csv", None)]
+    with Scratch(spark) as scratch:
+        assert values(csv_files.read_csv_files(scratch, str(tmp_path / "unmounted"), ["a.csv"]).files, "cause") == ["storage"]

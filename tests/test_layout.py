@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 
 from tallyhouse.functions.sql import with_sql
 from tallyhouse.plans import layout
+from tallyhouse.plans.merge import merge_staged
 from tallyhouse.plans.refresh import refresh_summaries
 from tallyhouse.sources.datasets import read_orders
 from tallyhouse.sources.tables import SALES
-from tests.builders import orders, values
+from tests.builders import orders, staged, values
+from tests.observe import unreadable
 
 
 def share_read(state, column: str) -> float:
@@ -33,10 +35,13 @@ def test_slices_of_every_column_skip_most_row_groups(spark, store, folders, conf
     assert sorted(clustered.read(SALES).collect()) == sorted(one_month.collect())
 
 
-def test_reclustering_odd_labels_changes_no_row_and_keeps_the_summaries_current(spark, store):
-    table = orders(spark, *({"customer_id": label, "segment": label} for label in (None, "", "it's", "\\", "${a}", "\0")))
-    layout.store_orders(store, table)
-    refresh_summaries(store)
-    clustered = layout.recluster(store)
-    assert sorted(clustered.read(SALES).collect()) == table.collect()
-    assert refresh_summaries(store).version == clustered.version
+def test_reclustering_touches_only_changed_months_and_keeps_rows_and_summaries(spark, store):
+    labels = (None, "", "it's", "\\", "${a}", "\0")
+    table = orders(spark, {"order_date": "2024-01-01"}, *({"customer_id": label, "segment": label} for label in labels))
+    first = layout.store_orders(store, table)
+    merged = merge_staged(store, staged(spark, {"order_id": "N"}), with_summaries=True)
+    with unreadable(first.scan(SALES, first.folders_of(SALES, {202401})).inputFiles()):
+        clustered = layout.recluster(store)
+    assert [len(state.folders_of(SALES, {202403})) for state in (merged, clustered)] == [2, 1]
+    assert sorted(clustered.scan(SALES).collect()) == sorted(merged.scan(SALES).collect())
+    assert refresh_summaries(store).version == layout.recluster(store).version == clustered.version
