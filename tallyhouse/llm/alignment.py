@@ -91,7 +91,8 @@ def align_tokenizers(
     common = scratch.spark.sparkContext.broadcast([values.to_numpy() for values in commonest.columns])
 
     long = _fragments(table, table.rows.where("chunks > 1").repartition("row", "chunk"), common)
-    aligned = _fragments(table, table.rows.where("chunks = 1"), common).unionByName(_composed(long, most_chunks, fan_in))
+    short = _fragments(table, table.rows.where("chunks = 1"), common)
+    aligned = short.unionByName(_composed(long, most_chunks, fan_in))
     if commonest.num_rows == room:
         aligned = with_sql(
             aligned.join(_rare_link_scores(table, counts, common), "row", "left"),

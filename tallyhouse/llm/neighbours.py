@@ -154,7 +154,7 @@ def _fit_probes(index: DataFrame, asked: DataFrame, hashers: Hashers, k: int, re
         parts = (split for batch in batches for split in _by_width(batch))
         return (sample[width].nearest(_Vectors(part), k) for width, part in parts if width in sample)
 
-    true = top_per_group(index.drop("keys").mapInArrow(compare_with_all, MATCHES), ["query_id"], "score DESC, vec_id", k)
+    true = _ranked(index.drop("keys").mapInArrow(compare_with_all, MATCHES), k)
     missed = index.join(F.broadcast(true), F.col("id") == F.col("vec_id")).select("width", "query_id", "keys").collect()
     total, needs, tried = len(missed), [], 1
     while len(needs) < recall * total:

@@ -176,12 +176,13 @@ def fit_quality_model(
     has_preferences = is_good.any() and not is_good.all()
     if has_preferences:
         draws, is_better = np.random.default_rng(0), is_good & ~is_copy
-        ranker = fit_ranker(features, *(draws.choice(np.flatnonzero(side), n_pairs) for side in (is_better, ~is_better)))
+        winners, losers = (draws.choice(np.flatnonzero(side), n_pairs) for side in (is_better, ~is_better))
+        ranker = fit_ranker(features, winners, losers)
     else:
         ranker = Ranker(np.zeros((0, 1)), np.ones(0), np.zeros(N_FEATURES))
 
     row = F.struct(*map(column, kept_columns or [id_column]))
-    scored = docs.select(row.alias("row"), column(id_column).alias("id"), ranker.strength(text_column).alias("strength"))
+    scored = docs.select(row, column(id_column), ranker.strength(text_column)).toDF("row", "id", "strength")
     strengths = Scratch(docs.sparkSession).materialize(scored, BULKY_ROWS)
     if not has_preferences:
         return QualityModel(ranker, 0.0, -1.0, score_at_cut, strengths)

@@ -56,7 +56,8 @@ def plain_alignment(text: str | None) -> tuple[list, list]:
     ]
     if not text or b"".join(pieces) != f" {text}".encode():
         return [], []
-    a_ids, a_ends, b_ends = encoding.ids, [0, *accumulate(map(len, encoding.tokens))], [0, *accumulate(map(len, pieces))]
+    a_ids = encoding.ids
+    a_ends, b_ends = ([0, *accumulate(map(len, spelt))] for spelt in (encoding.tokens, pieces))
     cuts = [(bisect_left(a_ends, cut), bisect_left(b_ends, cut)) for cut in sorted(set(a_ends) & set(b_ends))]
     groups = [(a_ids[one[0] : other[0]], b_ids[one[1] : other[1]]) for one, other in zip(cuts, cuts[1:])]
     links = [

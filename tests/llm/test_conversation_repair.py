@@ -45,7 +45,7 @@ def assert_matches_plain(spark, scratch, conversations, **settings):
 
 
 def test_the_search_finds_the_best_of_all_edit_scripts():
-    kinds = [(role, text) for role in ("system", "user", "assistant", "tool") for text in ("{}.", "{}")] + [("user", "")]
+    kinds = [*product(("system", "user", "assistant", "tool"), ("{}.", "{}")), ("user", "")]
     for count in range(4):
         for drawn in product(kinds, repeat=count):
             messages = [(role, text.format(number)) for number, (role, text) in enumerate(drawn)]

@@ -19,13 +19,15 @@ def test_the_fit_equals_plain_gradient_descent_on_the_same_loss():
     differences = ranker.basis(features)[winners] - ranker.basis(features)[losers]
     weights, rate = np.zeros(differences.shape[1]), 1 / (penalty + np.linalg.norm(differences, 2) ** 2 / 4 / 120)
     for _ in range(3000):
-        weights -= rate * (penalty * weights - (differences / (1 + np.exp(differences @ weights))[:, None]).mean(axis=0))
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights -= rate * (penalty * weights - upsets @ differences / len(upsets))
     assert np.abs(ranker.basis(features) @ (ranker.weights - weights)).max() < 1e-3
 
 
 def test_noise_in_the_shape_of_good_documents_is_rejected_and_the_corpus_is_scored_once(spark, corpus_folders):
     docs, labels = (queries.read_table(spark, corpus_folders["generated"], name) for name in ("documents", "labels"))
-    model, draws = fit_quality_model(docs, labels.where(~queries.held_out()), kept_columns=docs.columns), random.Random(1)
+    model = fit_quality_model(docs, labels.where(~queries.held_out()), kept_columns=docs.columns)
+    draws = random.Random(1)
     scored = model.corpus()
     assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
     assert sorted(scored.collect()) == sorted(model.apply(docs).collect())
@@ -34,7 +36,8 @@ def test_noise_in_the_shape_of_good_documents_is_rejected_and_the_corpus_is_scor
     # Deliberately corrupted copies of documents that the model keeps and has not learnt from.
     good = [row.text for row in scored.where(queries.held_out()).where("kept").collect()]
     noise = [re.sub("[a-z]", lambda _: draws.choice(string.ascii_lowercase), text) for text in good]
-    assert len(noise) > 100 and model.apply(documents(spark, enumerate([*noise, "1234 5678"]))).where("kept").count() <= 2
+    verdicts = model.apply(documents(spark, enumerate([*noise, "1234 5678"])))
+    assert len(noise) > 100 and verdicts.where("kept").count() <= 2
 
 
 def test_an_empty_corpus_gives_no_scores(spark, corpus_folders):
