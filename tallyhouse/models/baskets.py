@@ -70,7 +70,8 @@ def _by_first_item(scratch: Scratch, baskets: DataFrame, pairs: DataFrame) -> Da
     held = baskets.where(f"array_size(items) > {SMALL_BASKET}").selectExpr(*BASKET, "explode(items) AS item")
     starts = held.withColumnRenamed("item", "prefix").repartition(*BASKET, "prefix")
     asked = lookup(starts, partners, ["prefix"]).selectExpr(*BASKET, "prefix", "explode(partners) AS item")
-    gathered = aggregate(asked.join(held, [*BASKET, "item"], "left_semi"), [*BASKET, "prefix"], items="collect_list(item)")
+    found = asked.join(held, [*BASKET, "item"], "left_semi")
+    gathered = aggregate(found, [*BASKET, "prefix"], items="collect_list(item)")
     return copied.union(gathered.select("prefix", "items")).where("array_size(items) >= 2")
 
 

@@ -28,6 +28,7 @@ ACCENTED = {
 # Combining accents and zero-width characters; and what separates words, which + and # do not.
 INVISIBLE = r"[\p{M}\p{Cf}]"
 SEPARATORS = r"[^\p{L}\p{N}+#]+"
+NUMBER = r"\p{N}+"
 
 # A word of so few letters is a size or a mere connective; the catalog decides which.
 SHORT_WORD = r"\p{L}{1,2}"
@@ -117,7 +118,7 @@ def _resolve(scratch: Scratch, names: DataFrame, listed: DataFrame) -> DataFrame
 
 def _with_numbers(names: DataFrame) -> DataFrame:
     """Add a name's ``numbers``, which must agree, and the name ``unspaced``."""
-    return with_sql(names, numbers=f"regexp_extract_all(plain, {literal(r'\p{N}+')}, 0)", unspaced="replace(plain, ' ')")
+    return with_sql(names, numbers=f"regexp_extract_all(plain, {literal(NUMBER)}, 0)", unspaced="replace(plain, ' ')")
 
 
 def _fitting_products(scratch: Scratch, strangers: DataFrame, listed: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def _fitting_products(scratch: Scratch, strangers: DataFrame, listed: DataFrame)
     words = strangers.selectExpr("plain", "numbers", "posexplode(split(plain, ' ')) AS (position, word)")
     unknown = words.select("word").distinct().join(index.selectExpr("option AS word").distinct(), "word", "left_anti")
     corrections = scratch.materialize(_corrections(unknown, _spellable(products)))
-    read = with_sql(lookup(words, corrections, ["word"], "left"), options="array_prepend(coalesce(options, array()), word)")
+    options = "array_prepend(coalesce(options, array()), word)"
+    read = with_sql(lookup(words, corrections, ["word"], "left"), options=options)
 
     filed = aggregate(index, ["numbers", "option"], products="count(*)")
     offers = with_sql(read, option="explode(options)").join(filed, ["numbers", "option"])
@@ -150,7 +152,10 @@ def _fitting_products(scratch: Scratch, strangers: DataFrame, listed: DataFrame)
     brand, meant_brand = "substring_index(plain, ' ', 1)", "words[0]"
     has_slipped = f"size(words) > 1 AND array_position(readings[0], {meant_brand}) > 1 AND unspaced != meant"
     return fits.selectExpr(
-        "plain", "orders", "product", f"IF({has_slipped}, struct({brand} AS written, {meant_brand} AS meant), NULL) AS brand"
+        "plain",
+        "orders",
+        "product",
+        f"IF({has_slipped}, struct({brand} AS written, {meant_brand} AS meant), NULL) AS brand",
     ).distinct()
 
 
@@ -159,7 +164,8 @@ def _without_other_brands(fits: DataFrame, spelt_right: DataFrame) -> DataFrame:
     totals = aggregate(stack([fits, spelt_right]), ["product"], total="sum(orders)")
     brands = aggregate(fits.where("brand IS NOT NULL"), ["product", "brand"], n="sum(orders)").join(totals, "product")
     has_new_letter = "size(array_except(split(brand.written, ''), split(brand.meant, ''))) > 0"
-    expected = f"total * {SLIP_RATE}D / ({SLIP_KINDS} * length(product.name) * IF({has_new_letter}, {OTHER_LETTERS}, 1))"
+    alternatives = f"{SLIP_KINDS} * length(product.name) * IF({has_new_letter}, {OTHER_LETTERS}, 1)"
+    expected = f"total * {SLIP_RATE}D / ({alternatives})"
     # Once a slip has been made, it is made n times with a chance of at most expected^(n - 1) / n!.
     log_chance = f"(n - 1) * ln({expected}) - (n * ln(n) - n + ln(2 * pi() * n) / 2)"
     return fits.join(brands.where(f"{log_chance} < ln({LEAST_CHANCE})"), ["product", "brand"], "left_anti")
@@ -174,7 +180,8 @@ def _spellable(products: DataFrame) -> DataFrame:
     short = with_sql(
         places.where(matches("meant", SHORT_WORD)), rest="transform(words, (word, place) -> IF(place = at, '', word))"
     )
-    rivals = aggregate(short, ["rest"], rivals="collect_set(meant)").where("size(rivals) > 1 OR element_at(rest, -1) = ''")
+    tells_apart = "size(rivals) > 1 OR element_at(rest, -1) = ''"
+    rivals = aggregate(short, ["rest"], rivals="collect_set(meant)").where(tells_apart)
     return places.select("meant").subtract(rivals.selectExpr("explode(rivals)"))
 
 

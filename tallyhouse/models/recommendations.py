@@ -58,7 +58,9 @@ def recommend(orders: DataFrame, count: int = 10, test_days: int = 90) -> DataFr
 
 def _taste_groups(scratch: Scratch, owned: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's ``label``. Every move is the one that raises the bipartite graph's modularity most."""
-    total, longest = products.selectExpr("coalesce(sum(degree), 1)", "coalesce(max(octet_length(product_name)), 0)").first()
+    total, longest = products.selectExpr(
+        "coalesce(sum(degree), 1)", "coalesce(max(octet_length(product_name)), 0)"
+    ).first()
     # A side's labels always have one row per member, so its largest possible table is measured once for all rounds.
     joins = {
         side: lookup_for(with_sql(members, label=f"space({longest})"))

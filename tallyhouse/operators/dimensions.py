@@ -50,7 +50,9 @@ def adjust_latest_orders(latest: DataFrame, moved: DataFrame) -> DataFrame:
     rows = stack([latest.selectExpr("*", "0 AS sign"), moved.select(*latest.columns, "sign")])
     signs = {"removed": -1, "stored": 0, "added": 1}
     ends = aggregate(
-        rows, ["product_name"], **{name: f"max({EVIDENCE}) FILTER (WHERE sign = {sign})" for name, sign in signs.items()}
+        rows,
+        ["product_name"],
+        **{name: f"max({EVIDENCE}) FILTER (WHERE sign = {sign})" for name, sign in signs.items()},
     )
     is_as_late = "(added.order_date, added.order_id) >= (stored.order_date, stored.order_id)"
     now = f"IF(removed = stored, IF({is_as_late}, added, NULL), greatest(stored, added))"
@@ -61,7 +63,10 @@ def product_facts(latest: DataFrame) -> DataFrame:
     """The labels and unit cost of each of the ``latest_orders``; the cost is null if it does not fit the catalog."""
     unit_cost = rounded_ratio("cost", "quantity", places=2, precision=12)
     return latest.selectExpr(
-        "product_name", "category", "sub_category", f"try_cast({unit_cost} AS {PRODUCT_TYPES['base_cost']}) AS base_cost"
+        "product_name",
+        "category",
+        "sub_category",
+        f"try_cast({unit_cost} AS {PRODUCT_TYPES['base_cost']}) AS base_cost",
     )
 
 

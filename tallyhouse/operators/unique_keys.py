@@ -53,7 +53,8 @@ def _with_holder(rows: DataFrame, holders: dict[str, DataFrame]) -> DataFrame:
 
 
 def _first_for_all_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return reduce(lambda one, other: one.join(other, "turn"), (aggregate(rows, [key], turn="min(turn)") for key in keys))
+    firsts = (aggregate(rows, [key], turn="min(turn)") for key in keys)
+    return reduce(lambda one, other: one.join(other, "turn"), firsts)
 
 
 def _earliest(rows: DataFrame, most: int) -> DataFrame:

@@ -228,7 +228,8 @@ passes AS (
 kept AS (FROM passes WHERE is_kept),
 holders AS (
     SELECT sound.row_no, least(by_id.row_no, by_order.row_no) AS holder
-    FROM sound LEFT JOIN kept by_id ON by_id.id = sound.id LEFT JOIN kept by_order ON by_order.order_id = sound.order_id)
+    FROM sound LEFT JOIN kept by_id ON by_id.id = sound.id
+               LEFT JOIN kept by_order ON by_order.order_id = sound.order_id)
 SELECT row_no, id, order_id, revenue,
        CASE WHEN holder IS NULL THEN 'invalid' WHEN holder = row_no THEN 'kept' ELSE 'duplicate' END AS outcome,
        nullif(holder, row_no) AS blocked_by

@@ -49,6 +49,7 @@ def adopt_dump(store: Store, dump: DataFrame) -> Snapshot:
 
 def dump_outcomes(state: Snapshot) -> DataFrame:
     """What became of every row of the dump, as read from the table and the quarantine."""
-    kept = with_sql(state.read(SALES).join(state.read(DUMP_POSITIONS), "id"), outcome="'kept'", blocked_by="bigint(NULL)")
+    placed = state.read(SALES).join(state.read(DUMP_POSITIONS), "id")
+    kept = with_sql(placed, outcome="'kept'", blocked_by="bigint(NULL)")
     columns = ("row_no", "id", "order_id", "revenue", "outcome", "blocked_by")
     return kept.select(*columns).union(state.read(QUARANTINE).select(*columns))

@@ -168,8 +168,9 @@ def live_dashboard_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Three commits merge the staged batches, the last two batches one at a time. Two more withdraw these again.
     """
-    store, staged, seen = new_store(spark, data_dir, SALES), read_staged(spark, data_dir), fresh_path(spark, "seen")
-    database, before, batch = _published(store), store.latest(), F.col("source_file")
+    store, staged, seen = new_store(spark, data_dir), read_staged(spark, data_dir), fresh_path(spark, "seen")
+    before = layout.store_orders(store, read_orders(spark, data_dir))
+    database, batch = _published(store), F.col("source_file")
     latest = [row.source_file for row in staged.select(batch).distinct().orderBy(batch.desc()).take(2)]
     last_two = [None, None, *reversed(latest)][-2:]
 

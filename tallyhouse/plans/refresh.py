@@ -69,7 +69,8 @@ def keep_current(draft: Draft) -> None:
 def obsolete_folders(store: Store) -> list[str]:
     """The folders that neither the current tables nor the next refresh need."""
     now = store.latest()
-    return store.unused_folders(min(now.marks.get(mark, now.version) for mark in (SUMMARIZED_VERSION, CATALOGUED_VERSION)))
+    followed = (now.marks.get(mark, now.version) for mark in (SUMMARIZED_VERSION, CATALOGUED_VERSION))
+    return store.unused_folders(oldest_needed=min(followed))
 
 
 def _follow_with_summaries(draft: Draft, now: Snapshot) -> None:

@@ -13,7 +13,7 @@ from tallyhouse.schema import ddl
 from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import exact_path
 from tallyhouse.sources.store import Draft, Snapshot, Store
-from tallyhouse.sources.tables import CORE_TABLES, PRODUCTS, REGIONS, SALES, Table
+from tallyhouse.sources.tables import CORE_TABLES, REGIONS, SALES, Table
 
 
 def initialize(store: Store) -> Snapshot:

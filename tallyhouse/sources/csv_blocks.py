@@ -43,7 +43,8 @@ def summarize_block(file: OpenFile, start: int, stop: int) -> dict:
         first = int(starts[0]) if len(starts) else None
         summary |= {f"records_{case}": len(starts), f"first_byte_{case}": first, f"exit_{case}": ends_inside}
     for part in range(start + -start % DIGEST_PART_BYTES, min(stop, file.size), DIGEST_PART_BYTES):
-        digest ^= np.frombuffer(hashlib.sha256(part.to_bytes(8) + file.read(part, part + DIGEST_PART_BYTES)).digest(), ">i8")
+        hashed = hashlib.sha256(part.to_bytes(8) + file.read(part, part + DIGEST_PART_BYTES))
+        digest ^= np.frombuffer(hashed.digest(), digest.dtype)
     return summary | dict(zip(DIGEST_WORDS, digest.tolist())) | {"header": None if start else _header(file)}
 
 
@@ -64,7 +65,7 @@ class Fields:
         is_plain[is_plain] = np.searchsorted(quotes, stops[is_plain]) - np.searchsorted(quotes, starts[is_plain]) == 2
         edges = np.column_stack((starts + is_plain, stops - is_plain))
         self._is_escaped, self._is_empty = is_quoted & ~is_plain, edges[:, 0] == edges[:, 1]
-        self._fields_and_gaps = pa.LargeStringArray.from_buffers(edges.size - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        self._fields_and_gaps = pa.LargeStringArray.from_buffers(edges.size - 1, *map(pa.py_buffer, (edges, data)))
 
     def column(self, index: int, wanted: np.ndarray) -> pa.Array:
         """One field of every record; null if it is empty, if the record lacks it or if it is not wanted."""
@@ -96,7 +97,9 @@ def _is_utf8(lines: bytes) -> bool:
     return True
 
 
-def _inside_quotes(data: np.ndarray, quotes: np.ndarray, positions: np.ndarray, first_field: int = 0) -> list[np.ndarray]:
+def _inside_quotes(
+    data: np.ndarray, quotes: np.ndarray, positions: np.ndarray, first_field: int = 0
+) -> list[np.ndarray]:
     """Whether the positions lie inside a quoted field, if the lines begin outside one and if they begin inside.
 
     An even run of quotes changes nothing. An odd run at the start of a field flips the state. Any other leaves it

@@ -164,7 +164,8 @@ class Snapshot:
         spark, root = self.store.spark, self.store.root
 
         def point(table: Table) -> None:
-            own, adopted = ([path for path in self.folders_of(table) if is_adopted(path) == kind] for kind in (False, True))
+            own = [path for path in self.folders_of(table) if not is_adopted(path)]
+            adopted = [path for path in self.folders_of(table) if is_adopted(path)]
             views.point_view(spark, database, table, f"{root}/{table.name}", own, adopted)
 
         views.create_database(spark, database, f"{root}/catalog/{database}")

@@ -65,7 +65,13 @@ REGIONS = Table("regions", schema.REGION_TYPES)
 # One row per attempt to load a file. For a CSV file it tells which version was read, and the cause of a failure.
 AUDIT_LOG = Table(
     "etl_runs",
-    {**schema.AUDIT_TYPES, "rows_inserted": "bigint", "cause": "string", "file_bytes": "bigint", "file_digest": "string"},
+    {
+        **schema.AUDIT_TYPES,
+        "rows_inserted": "bigint",
+        "cause": "string",
+        "file_bytes": "bigint",
+        "file_digest": "string",
+    },
     bookkeeping={"stamp": "string"},
     month_of=utc_day("run_at"),
     sort_by=("source_file",),

@@ -20,8 +20,8 @@ from pyspark import cloudpickle
 # This code travels with its tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Hadoop's schemes that Arrow knows under another name.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Hadoop's schemes for which Arrow has a client of its own, and their names there. Any other is opened through libhdfs.
+ARROW_SCHEMES = {"s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 
 # Object stores tell the time of a change only in whole seconds.
 CLOCK_TICK_SECONDS = 1
@@ -38,7 +38,10 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+    if scheme in ARROW_SCHEMES:
+        return fs.FileSystem.from_uri(f"{ARROW_SCHEMES[scheme]}:{quote(rest, '/:@')}")
+    authority, inner_path = re.fullmatch(r"(?://([^/]*))?(.*)", rest, re.DOTALL).groups()
+    return fs.HadoopFileSystem(f"{scheme}://{authority or '/'}", port=0), inner_path
 
 
 class DropFolder:
@@ -125,7 +128,7 @@ class OpenFile:
         with open(self._checksum_path, "rb") as sums:
             sums.seek(len(CHECKSUM_MARK) + CHECKSUM_BYTES * (1 + first // self._bytes_per_sum))
             for at in range(0, len(data), self._bytes_per_sum):
-                if zlib.crc32(data[at : at + self._bytes_per_sum]).to_bytes(CHECKSUM_BYTES) != sums.read(CHECKSUM_BYTES):
+                if zlib.crc32(data[at : at + self._bytes_per_sum]) != int.from_bytes(sums.read(CHECKSUM_BYTES)):
                     raise OSError(f"checksum error at byte {first + at}, by {self._checksum_path}")
 
 

@@ -8,9 +8,10 @@ import zlib
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 
-from tallyhouse.sources import csv_blocks, csv_files
+from tallyhouse.sources import csv_blocks, csv_files, task_files
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.task_files import OpenFile
 from tests.builders import values
@@ -168,7 +169,8 @@ def test_a_fault_in_one_block_fails_the_whole_file_and_right_checksums_pass(read
 
 def test_the_digest_follows_the_bytes_and_not_the_blocks(read, configure):
     one, other = (b"order_id".ljust(csv_blocks.DIGEST_PART_BYTES - 1, fill) + b"\n" for fill in (b"x", b"y"))
-    files = {"a.csv": one + other + b"K1", "b.csv": one + other + b"K1", "c.csv": other + one + b"K1", "d.csv": one + other + b"K2"}
+    contents = (one + other + b"K1", one + other + b"K1", other + one + b"K1", one + other + b"K2")
+    files = {f"{name}.csv": content for name, content in zip("abcd", contents)}
     whole = values(read(files).files.orderBy("load_order"), "file_digest")
     configure("spark.sql.files.maxPartitionBytes", 300_001)
     assert values(read({}).files.orderBy("load_order"), "file_digest") == whole
@@ -188,7 +190,8 @@ def test_blocks_of_random_text_give_the_records_of_the_standard_reader():
         text = "h,i,j\n" + "".join(draw.choices(['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "\xe9"], k=30))
         content, size, starts, is_open = text.encode(), draw.randrange(1, 20), [], False
         for start in range(0, len(content), size):
-            summary = csv_blocks.summarize_block(OpenFile(pa.BufferReader(content), len(content), None), start, start + size)
+            file = OpenFile(pa.BufferReader(content), len(content), None)
+            summary = csv_blocks.summarize_block(file, start, start + size)
             starts += [summary[f"first_byte_{is_open:d}"]] * summary[f"records_{is_open:d}"]
             is_open = summary[f"exit_{is_open:d}"]
             assert summary["is_utf8"] and summary["header"] == (None if start else ["h", "i", "j"])
@@ -206,4 +209,21 @@ def test_an_unspeakable_name_or_a_folder_out_of_reach_is_a_failure_and_not_a_van
     delivery = read({"caf\udce9.csv": "order_id\nK1\n", "good.csv": "order_id\nK2\n"})
     assert sorted(values(delivery.files, "source_file", "cause")) == [("caf\\xe9.csv", "storage"), ("good.csv", None)]
     with Scratch(spark) as scratch:
-        assert values(csv_files.read_csv_files(scratch, str(tmp_path / "unmounted"), ["a.csv"]).files, "cause") == ["storage"]
+        unreachable = csv_files.read_csv_files(scratch, str(tmp_path / "unmounted"), ["a.csv"])
+        assert values(unreachable.files, "cause") == ["storage"]
+
+
+def test_a_folder_that_is_not_local_is_known_by_what_its_file_system_tells(tmp_path, monkeypatch):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "_a.csv").write_text("order_id\nK1\n")
+    bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(task_files, "locate", lambda path: (bucket, "drop"))
+    folder = task_files.DropFolder("s3a://bucket/drop")
+    (entry,) = folder.entries(".csv")
+    with folder.open(*entry) as file:
+        assert file.read(9, 99) == b"K1\n"
+    (tmp_path / "drop" / "_a.csv").write_text("order_id\nK2\n")
+    with pytest.raises(OSError, match="has changed"), folder.open(*entry):
+        pass
+    with pytest.raises(FileNotFoundError), folder.open(*folder.entry("gone.csv")):
+        pass

@@ -1,4 +1,4 @@
-"""Files that are delivered again: batch loads, the stream and repairs agree on what is loaded. The files are made up."""
+"""Made-up files that are delivered again: batch loads, the stream and repairs agree on what is loaded."""
 
 import os
 
@@ -71,7 +71,8 @@ def test_a_mended_file_retires_its_rejected_rows_and_a_broken_resend_does_not(st
     (drop / "a.csv").write_text(csv_text(priced("7.00", order_id="K2")))
     (drop / "c.csv").write_bytes(b"\xff")
     load.load_csv_folder(store, str(drop), pending_only=True)
-    assert repair_rejected(store).isEmpty() and values(store.read(SALES).where("order_id = 'K2'"), "revenue") == ["7.00"]
+    assert repair_rejected(store).isEmpty()
+    assert values(store.read(SALES).where("order_id = 'K2'"), "revenue") == ["7.00"]
     history = values(file_versions(store.read(AUDIT_LOG)), "source_file", "attempts", "is_current", "first_name")
     assert sorted(history) == [
         *[("a.csv", 1, False, "a.csv")] * 2,

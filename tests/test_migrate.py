@@ -66,6 +66,7 @@ def test_a_dump_is_split_into_table_and_quarantine_and_later_ids_lie_above(spark
     ]
     assert state.read(QUARANTINE).select(*dump.columns).exceptAll(dump).isEmpty()
     assert state.version == 1 and sum(values(state.read(MONTHLY_SUMMARY), "order_count")) == 3
-    assert values(merge_staged(store, staged(spark, {"order_id": "N"})).read(SALES).orderBy("id"), "id") == [1, 3, 70, 71]
+    merged = merge_staged(store, staged(spark, {"order_id": "N"}))
+    assert values(merged.read(SALES).orderBy("id"), "id") == [1, 3, 70, 71]
     with pytest.raises(ValueError, match="already has rows"):
         adopt_dump(store, dump)

@@ -359,5 +359,6 @@ def test_precision_and_recall_with_several_slips_and_unlisted_brands_one_letter_
 def test_the_phone_orders_totals_are_those_of_their_table(spark, folders):
     table = spark.read.parquet(f"{folders['generated']}/phone_orders.parquet")
     names = queries.phone_order_products(spark, folders["generated"])
-    assert values(names.selectExpr("sum(orders)", "sum(revenue)")) == values(table.selectExpr("count(*)", "sum(revenue)"))
+    totals = values(table.selectExpr("count(*)", "sum(revenue)"))
+    assert values(names.selectExpr("sum(orders)", "sum(revenue)")) == totals
     assert values(names.where("product_name IS NULL"), "match") == ["unnamed"]

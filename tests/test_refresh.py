@@ -46,12 +46,14 @@ def test_new_orders_need_no_old_order_and_only_their_months_counts(spark, store)
     setup.refresh_products(store)
     before = refresh_summaries(store)
     customers = {"L": "C1", "M": "C2", "N": None, "A": "C2"}
-    merge_staged(store, staged(spark, *({"order_id": key, "customer_id": value, "cost": "9.00"} for key, value in customers.items())))
+    new = [{"order_id": key, "customer_id": value, "cost": "9.00"} for key, value in customers.items()]
+    merge_staged(store, staged(spark, *new))
     other_months = {path for path in files_of(before, CUSTOMER_ORDERS) if "202401" in path}
     with unreadable(files_of(before, SALES) | other_months):
         after = refresh_summaries(store)
     assert values(after.read(MONTHLY_SUMMARY).orderBy("month"), "order_count", "unique_customers") == [(1, 1), (5, 2)]
-    assert values(after.read(PRODUCTS).orderBy("id"), "product_name", "base_cost") == [("Lamp", "30.00"), ("Stool", "4.50")]
+    products = after.read(PRODUCTS).orderBy("id")
+    assert values(products, "product_name", "base_cost") == [("Lamp", "30.00"), ("Stool", "4.50")]
 
 
 def test_derived_tables_equal_a_rebuild_through_inserts_corrections_and_withdrawals(spark, store):
@@ -68,13 +70,15 @@ def test_derived_tables_equal_a_rebuild_through_inserts_corrections_and_withdraw
         }
 
     untouched = {"order_date": "2020-01-01", "product_name": "Pen"}
-    before = layout.store_orders(store, orders(spark, *(random_order() for _ in range(12)), {**untouched, "order_id": "Z"}))
+    stored = [*(random_order() for _ in range(12)), {**untouched, "order_id": "Z"}]
+    before = layout.store_orders(store, orders(spark, *stored))
     rows = [
         {**random_order(), "source_file": name, "order_id": f"K{number}"}
         for name in "abc"
         for number in draw.sample(range(1, 30), 12)
     ]
-    batches = staged(spark, *rows, {"source_file": "b", "order_id": "Y", "order_date": "2025-05-05", "product_name": "Kite"})
+    alone = {"source_file": "b", "order_id": "Y", "order_date": "2025-05-05", "product_name": "Kite"}
+    batches = staged(spark, *rows, alone)
     setup.refresh_products(store)
     refresh_summaries(store)
     merge_staged(store, batches.where("source_file = 'a'"))
