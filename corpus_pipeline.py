@@ -15,7 +15,7 @@ from tallyhouse.llm.frames import BULKY_ROWS, carried, unpacked
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.suffix_dedup import remove_repeats
-from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.scratch import Scratch, materialize, owned_results
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,5 +69,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = queries.read_table(spark, data_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in steps:
-            docs = scratch.materialize(stage(spark, docs, data_dir), BULKY_ROWS)
+            with owned_results(spark):
+                docs = scratch.materialize(stage(spark, docs, data_dir), BULKY_ROWS)
         return materialize(last(spark, docs, data_dir))

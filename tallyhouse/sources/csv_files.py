@@ -123,7 +123,7 @@ def read_manifest(scratch: Scratch, folder: str, manifest: DataFrame) -> Deliver
     A file that is gone is left out. One that cannot be read to its end has a cause and no records, and costs no
     further pass. The result stays readable as long as ``scratch`` does and the files stay as they are.
     """
-    spark, path = scratch.spark, Folder(scratch.spark, folder).path
+    spark, path = scratch.spark, Folder(scratch.spark, folder).resolved_path()
     block_bytes = min(BLOCK_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
     more_blocks = f"greatest(file_bytes - 1, 0) DIV {block_bytes}"
     count, size = manifest.selectExpr(f"sum({more_blocks} + 1)", f"sum(file_bytes + {OPEN_COST_BYTES})").first()
@@ -176,7 +176,7 @@ def describe_files(delivery: Delivery) -> DataFrame:
 def _manifest(
     scratch: Scratch, folder: str, one_row: DataFrame, entries: Callable[[DropFolder, pa.RecordBatch], Iterable[tuple]]
 ) -> DataFrame:
-    path, schema = Folder(scratch.spark, folder).path, arrow_schema(MANIFEST_TYPES)
+    path, schema = Folder(scratch.spark, folder).resolved_path(), arrow_schema(MANIFEST_TYPES)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (manifest_batch(entries(DropFolder(path), batch), schema) for batch in batches)

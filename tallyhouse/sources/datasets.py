@@ -46,9 +46,9 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "staged_orders")
 
 
-def write_dataset(rows: DataFrame, path: str) -> DataFrame:
+def write_dataset(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read back from it."""
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -31,6 +31,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_of(f"{self.path}/{name}")
 
+    def resolved_path(self) -> str:
+        """The folder's path on the file system that really holds it, behind any mount table such as ViewFs."""
+        return self._fs.resolvePath(self._root).toString() if self._fs.exists(self._root) else self.path
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._child(name))

@@ -35,9 +35,9 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{spark.conf.get(RESULTS_SETTING, None) or shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once and keep them, for a result that is read after the job has returned."""
-    return write_dataset(rows, fresh_path(rows.sparkSession, "table"))
+    return write_dataset(rows, fresh_path(rows.sparkSession, "table"), options)
 
 
 @contextmanager
@@ -61,9 +61,7 @@ class Scratch:
 
     def materialize(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Compute rows once and keep them until the job ends; ``options`` go to the Parquet writer."""
-        path = f"{self.folder.path}/{uuid4().hex}"
-        rows.write.options(**options or {}).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return write_dataset(rows, f"{self.folder.path}/{uuid4().hex}", options)
 
     def __enter__(self) -> "Scratch":
         return self

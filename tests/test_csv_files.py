@@ -227,3 +227,11 @@ def test_a_folder_that_is_not_local_is_known_by_what_its_file_system_tells(tmp_p
         pass
     with pytest.raises(FileNotFoundError), folder.open(*folder.entry("gone.csv")):
         pass
+
+
+def test_a_folder_behind_a_mount_table_is_read_where_it_really_lies(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.csv").write_text("order_id\nK1\n")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.orders.link./inbox", tmp_path.as_uri())
+    with Scratch(spark) as scratch:
+        assert values(csv_files.read_csv_folder(scratch, "viewfs://orders/inbox/drop").records, "order_id") == ["K1"]
