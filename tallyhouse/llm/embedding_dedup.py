@@ -2,20 +2,21 @@
 
 A unit vector is ``scale * codes + error`` with codes from -127 to 127, and the length of ``error`` is
 measured. By the Cauchy-Schwarz inequality the product of two quantised vectors is off by at most
-``e1 + e2 + e1 * e2``, so a pair whose estimate plus that bound is below the threshold cannot be a link.
+``e1 + e2 + e1 * e2``, so an estimate that is further than that from the threshold decides its pair. Vectors are
+quantised once and only their codes are copied to tiles. Full vectors are fetched for the pairs left in doubt.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate
-from tallyhouse.llm.arrays import spanning_links
-from tallyhouse.llm.frames import column
+from tallyhouse.llm.arrays import binary_array, flat_bytes, spanning_links
+from tallyhouse.llm.frames import arrow_type, column, lean_jobs
 from tallyhouse.llm.tiles import tile_pairs, with_component
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -27,6 +28,11 @@ VALUES_AT_ONCE = 1 << 21
 USABLE = """id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
+CODED = "struct<codes: binary, scale: double, error: double>"
+# A tile pair tells a vector's number of ``links``, or a link ``(a, b)`` of its spanning forest, or that a vector of
+# its left or right side is in doubt; then ``(a, b)`` names the tile pair.
+FINDINGS = "serial long, links long, a long, b long, is_left boolean"
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -34,7 +40,7 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
-    tile_size: int = 1024,
+    tile_size: int = 4096,
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, the least id it reaches as ``component_id``, and ``kept``.
 
@@ -55,25 +61,20 @@ def embedding_groups(
         column(vector_column).alias("vector"),
     )
     digest = "unhex(sha2(to_json(struct(label, vector)), 256))"
-    with Scratch(vectors.sparkSession) as scratch:
+    with Scratch(vectors.sparkSession) as scratch, lean_jobs(vectors.sparkSession):
         keyed = scratch.materialize(rows.withColumn("key", F.expr(f"IF({USABLE}, {digest}, NULL)")))
         usable = keyed.where("key IS NOT NULL")
+        distinct = aggregate(usable, ["key", "label"], node="min(id)", copies="count(*)", vector="any_value(vector)")
         distinct = scratch.materialize(
-            aggregate(usable, ["key", "label"], node="min(id)", copies="count(*)", vector="any_value(vector)")
-        )
-        members = distinct.selectExpr(
-            "struct(label, size(vector) AS width) AS bucket", "struct(node, key, copies, vector) AS member"
-        )
-        found = scratch.materialize(
-            tile_pairs(scratch, members, tile_size).mapInArrow(
-                lambda batches: _compare_tiles(batches, threshold), "key binary, links long, a long, b long"
-            )
+            distinct.withColumns({"serial": F.monotonically_increasing_id(), "coded": _coded("vector")})
         )
-        degrees = aggregate(found.where("key IS NOT NULL"), ["key"], links="sum(links)")
+        found = _find_links(scratch, distinct, threshold, tile_size)
+        degrees = aggregate(found.where("links IS NOT NULL"), ["serial"], links="sum(links)")
         shared = aggregate(usable, ["id"], several="min(key) != max(key)").where("several")
         shared_id_links = usable.select("id", "key").distinct().join(shared, "id").join(distinct, "key")
-        links = found.where("key IS NULL").select("a", "b").union(shared_id_links.select("id", "node"))
-        classes = with_component(scratch, distinct.select("key", "node", "copies"), links).join(degrees, "key", "left")
+        links = found.where("serial IS NULL").select("a", "b").union(shared_id_links.select("id", "node"))
+        classes = with_component(scratch, distinct.select("key", "serial", "node", "copies"), links)
+        classes = classes.join(degrees, "serial", "left")
         classes = scratch.materialize(
             classes.selectExpr("key", "component_id", "copies - 1 + coalesce(links, 0) AS n_links")
         )
@@ -90,7 +91,7 @@ def embedding_groups(
 class Quantised:
     """Vectors as unit vectors in double precision, and as 8-bit codes with a scale and an error length each."""
 
-    units: np.ndarray
+    units: np.ndarray | None
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
@@ -106,46 +107,110 @@ class Quantised:
         codes = np.rint(units / scales[:, None]).astype(np.int8)
         return cls(units, codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
 
-    def upper_bounds(self, other: "Quantised") -> np.ndarray:
-        """For every pair a number that its cosine does not exceed."""
+    @classmethod
+    def of_tile(cls, tile: pa.StructArray) -> "Quantised":
+        """A tile's members with their stored codes, and as unit vectors if it has their full vectors."""
+        codes, scales, errors = tile.field("coded").flatten()
+        units = cls.of(_matrix(tile.field("vector"))).units if "vector" in tile.type.names else None
+        return cls(units, flat_bytes(codes)[0].view(np.int8).reshape(len(tile), -1), *map(np.asarray, (scales, errors)))
+
+    def estimates(self, other: "Quantised") -> tuple[np.ndarray, np.ndarray]:
+        """For every pair an estimate of its cosine, and by how much that can be off."""
         # NumPy has no fast integer product; floats hold these sums of integers exactly.
         exact = np.float32 if self.codes.shape[1] * LARGEST_CODE**2 < 2**24 else np.float64
-        bounds = (self.codes.astype(exact) @ other.codes.astype(exact).T) * self.scales[:, None]
-        bounds *= other.scales
-        bounds += (1 + self.errors[:, None]) * (1 + other.errors) - 1 + ROUNDING_SLACK
-        return bounds
-
-
-def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Rows ``(key, links)`` that count a vector's links into the other tile, and rows ``(a, b)`` that span them."""
-    for batch in batches:
-        for left, right, diagonal in zip(batch["left"], batch["right"], batch["diagonal"].to_pylist()):
-            left, right = left.values, right.values
-            one, other = _links(_quantised(left), _quantised(right), diagonal, threshold)
-            if not len(one):
-                continue
-            for side, own, partner, theirs in ((left, one, right, other), (right, other, left, one)):
-                links = np.bincount(own, partner.field("copies").to_numpy()[theirs], len(side)).astype(np.int64)
-                linked = np.flatnonzero(links)
-                nothing = pa.nulls(len(linked), pa.int64())
-                yield _found(side.field("key").take(linked), links[linked], nothing, nothing)
-            a, b = spanning_links(left.field("node").to_numpy()[one], right.field("node").to_numpy()[other])
-            yield _found(pa.nulls(len(a), pa.binary()), pa.nulls(len(a), pa.int64()), a, b)
-
-
-def _found(*columns) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["key", "links", "a", "b"])
-
-
-def _quantised(tile: pa.StructArray) -> Quantised:
-    return Quantised.of(tile.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(tile), -1))
-
-
-def _links(left: Quantised, right: Quantised, diagonal: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    possible = left.upper_bounds(right) >= threshold
-    one, other = np.nonzero(np.triu(possible, 1) if diagonal else possible)
-    linked, step = np.empty(len(one), bool), max(1, VALUES_AT_ONCE // left.units.shape[1])
-    for start in range(0, len(one), step):
-        part = slice(start, start + step)
-        linked[part] = np.einsum("ij,ij->i", left.units[one[part]], right.units[other[part]]) >= threshold
-    return one[linked], other[linked]
+        products = (self.codes.astype(exact) @ other.codes.astype(exact).T) * self.scales[:, None]
+        products *= other.scales
+        return products, (1 + self.errors[:, None]) * (1 + other.errors) - (1 - ROUNDING_SLACK)
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _coded(vector_column: str) -> Column:
+    @F.arrow_udf(CODED)
+    def quantise(vectors: pa.Array) -> pa.Array:
+        widths, parts = vectors.value_lengths().to_numpy(), []
+        for width in np.unique(widths):
+            made = Quantised.of(_matrix(vectors.filter(pa.array(widths == width))))
+            codes = binary_array(made.codes.ravel(), np.arange(len(made.codes) + 1) * width)
+            parts.append(pa.StructArray.from_arrays([codes, made.scales, made.errors], ["codes", "scale", "error"]))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(widths, kind="stable")))
+
+    return quantise(vector_column)
+
+
+def _find_links(scratch: Scratch, distinct: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The ``FINDINGS`` of the links that the codes prove, and of those that the full vectors confirm."""
+    schema = pa.schema(arrow_type(FINDINGS))
+
+    def compared(pairs: DataFrame, compare: Callable[[_TilePair], Iterator[dict]]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for left, right, diagonal in (row for batch in batches for row in zip(*batch.columns)):
+                for columns in compare(_TilePair(left.values, right.values, diagonal.as_py(), threshold)):
+                    blank = pa.nulls(len(next(iter(columns.values()))))
+                    yield pa.record_batch({name: columns.get(name, blank) for name in schema.names}).cast(schema)
+
+        return scratch.materialize(pairs.select("left", "right", "diagonal").mapInArrow(run, FINDINGS))
+
+    member = "node, serial, copies, coded"
+    members = distinct.selectExpr("struct(label, length(coded.codes)) AS bucket", f"struct({member}) AS member")
+    screened = compared(tile_pairs(scratch, members, tile_size), _TilePair.screen)
+    fetched = distinct.join(screened.where("is_left IS NOT NULL"), "serial")
+    sides = aggregate(
+        fetched.selectExpr("a", "b", "is_left", f"struct({member}, vector) AS member"),
+        ["a", "b"],
+        left="collect_list(member) FILTER (WHERE is_left)",
+        right="collect_list(member) FILTER (WHERE NOT is_left)",
+        diagonal="a = b",
+    )
+    return screened.union(compared(sides, _TilePair.confirm))
+
+
+class _TilePair:
+    """Two tiles, compared a band of left members at a time. On the diagonal a pair counts once, by its serials."""
+
+    def __init__(self, left: pa.StructArray, right: pa.StructArray, diagonal: bool, threshold: float):
+        self.left, self.right, self.diagonal, self.threshold = left, right, diagonal, threshold
+        self.columns = Quantised.of_tile(right)
+
+    def screen(self) -> Iterator[dict]:
+        """The findings of the certain links, and the members of the pairs in doubt."""
+        lefts, rights = [], np.zeros(len(self.right), bool)
+        for band, _, certain, doubtful in self._bands():
+            yield from self._findings(band, *np.nonzero(certain))
+            lefts.append(doubtful.any(axis=1))
+            rights |= doubtful.any(axis=0)
+        serials = [tile.field("serial").to_numpy() for tile in (self.left, self.right)]
+        for is_left, wanted in ((True, serials[0][np.concatenate(lefts)]), (False, serials[1][rights])):
+            tile_pair = {"a": serials[0].min(), "b": serials[1].min(), "is_left": is_left}
+            yield {"serial": wanted} | {name: np.full(len(wanted), value) for name, value in tile_pair.items()}
+
+    def confirm(self) -> Iterator[dict]:
+        """The findings of the pairs in doubt that reach the threshold in double precision."""
+        for band, rows, _, doubtful in self._bands():
+            one, other = np.nonzero(doubtful)
+            linked, step = np.empty(len(one), bool), max(1, VALUES_AT_ONCE // rows.units.shape[1])
+            for start in range(0, len(one), step):
+                part = slice(start, start + step)
+                cosines = np.einsum("ij,ij->i", rows.units[one[part]], self.columns.units[other[part]])
+                linked[part] = cosines >= self.threshold
+            yield from self._findings(band, one[linked], other[linked])
+
+    def _bands(self) -> Iterator[tuple[pa.StructArray, Quantised, np.ndarray, np.ndarray]]:
+        step = max(1, VALUES_AT_ONCE // len(self.right))
+        for band in (self.left[start : start + step] for start in range(0, len(self.left), step)):
+            rows = Quantised.of_tile(band)
+            estimates, slack = rows.estimates(self.columns)
+            possible = estimates + slack >= self.threshold
+            if self.diagonal:
+                possible &= band.field("serial").to_numpy()[:, None] < self.right.field("serial").to_numpy()
+            certain = possible & (estimates - slack >= self.threshold)
+            yield band, rows, certain, possible & ~certain
+
+    def _findings(self, band: pa.StructArray, one: np.ndarray, other: np.ndarray) -> Iterator[dict]:
+        for side, own, partner, theirs in ((band, one, self.right, other), (self.right, other, band, one)):
+            links = np.bincount(own, partner.field("copies").to_numpy()[theirs], len(side)).astype(np.int64)
+            yield {"serial": side.field("serial").to_numpy()[links > 0], "links": links[links > 0]}
+        ends = spanning_links(band.field("node").to_numpy()[one], self.right.field("node").to_numpy()[other])
+        yield dict(zip("ab", ends))

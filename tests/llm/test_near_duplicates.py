@@ -89,8 +89,9 @@ def test_the_simhash_query_matches_all_pairs(spark, corpus_folders, data):
 def test_no_cosine_exceeds_its_bound_and_the_bound_is_tight(width):
     draws = np.random.default_rng(width)
     vectors = Quantised.of(draws.standard_normal((200, width)) * 10.0 ** draws.integers(-300, 300, (200, 1)))
-    excess = vectors.upper_bounds(vectors) - vectors.units @ vectors.units.T
-    assert vectors.codes.dtype == np.int8 and 0 <= excess.min() and excess.max() < 0.04
+    estimates, slack = vectors.estimates(vectors)
+    off = np.abs(estimates - vectors.units @ vectors.units.T)
+    assert vectors.codes.dtype == np.int8 and (off <= slack).all() and (off + slack).max() < 0.04
 
 
 def test_embedding_groups_near_the_threshold_in_small_tiles(spark):
