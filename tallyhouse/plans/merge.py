@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import aggregate
+from tallyhouse.functions.sql import aggregate, stack
 from tallyhouse.operators import upsert
 from tallyhouse.operators.joins import broadcast_limit, possibly_among
 from tallyhouse.operators.ranking import last_id
+from tallyhouse.plans.changes import FOLLOWERS, note_change
 from tallyhouse.plans.refresh import follow_orders
 from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.session import run_together
@@ -138,23 +139,35 @@ def _write_orders(draft: Draft, changes: DataFrame, rewrites: list, insert_time:
     files = [row.file.path for row in rewrites if row.file.path]
     paths = files + (base.folders_of(SALES, {None}) if len(files) < len(rewrites) else [])
     few = sum(row.size for row in rewrites) <= broadcast_limit(base.store.spark)
-    corrected = upsert.apply_corrections(base.scan(SALES, paths), changes, few)
+    rewritten = base.scan(SALES, paths)
+    corrected = upsert.apply_corrections(rewritten, changes, few)
     inserted = corrected.limit(0)
     if insert_time:
         above = F.lit(base.marks[mark]) if mark in base.marks else last_id(base.scan(SALES))
         inserted = upsert.new_orders(changes, above, insert_time)
     if not rewrites:
-        draft.append(SALES, inserted)
+        write = partial(draft.append, SALES, inserted)
     elif few and paths == files and sum(row.file.bytes for row in rewrites) >= MIN_FILE_BYTES * len(files):
-        draft.append(SALES, inserted, replacing=paths, unmoved=corrected)
+        write = partial(draft.append, SALES, inserted, replacing=paths, unmoved=corrected)
     else:
-        draft.append(SALES, inserted.unionByName(corrected), replacing=paths)
+        write = partial(draft.append, SALES, inserted.unionByName(corrected), replacing=paths)
+    run_together(base.store.spark, write, partial(_note_changes, draft, rewritten, changes, few))
     if insert_time:
         (draft.marks[mark],) = base.scan(SALES, draft.written(SALES)).selectExpr("max(id)").first()
     elif mark in base.marks:
         draft.marks[mark] = base.marks[mark]
 
 
+def _note_changes(draft: Draft, rewritten: DataFrame, changes: DataFrame, few: bool) -> None:
+    """Tell the derived tables, if there are any, which few orders of the rewritten files really change."""
+    if any(mark in draft.marks for mark in FOLLOWERS):
+        keys = changes.where(upsert.TOUCHES_STORED_ROW).select("order_id")
+        with Scratch(changes.sparkSession) as scratch:
+            old = scratch.materialize(rewritten.join(F.broadcast(keys) if few else keys, "order_id", "left_semi"))
+            new = stack([upsert.apply_corrections(old, changes, few), changes.where("action = 'insert'")])
+            note_change(draft, old, new)
+
+
 def _forget_confirmations(draft: Draft, name: str) -> None:
     mentions = draft.base.scan(CONFIRMATIONS, located=True).where(F.col("last_file") == name)
     if files := [row.path for row in mentions.select("stored_file.path").distinct().collect()]:

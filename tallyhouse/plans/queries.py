@@ -105,7 +105,7 @@ def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the last staged batch by itself, and return the monthly summary as adjusted from the files it changed."""
+    """Merge the last staged batch by itself, and return the monthly summary as adjusted from what it changed."""
     store, staged = new_store(spark, data_dir, SALES), read_staged(spark, data_dir)
     is_last = F.col("source_file") == staged.selectExpr("max(source_file)").first()[0]
     merge_staged(store, staged.where(~is_last), with_summaries=True)

@@ -1,49 +1,23 @@
 """Keeping the summaries and the product dimension in step with the order table.
 
-A commit lists the order table's files, so the files that two versions do not share hold exactly the rows that left
-the table and those that entered it. The derived tables are adjusted from these, whichever jobs made the change and
-however many commits ago they were last brought up to date. The rest of the order table is not read.
+They are adjusted from the orders that left and entered the table, whichever jobs made the change and however many
+commits ago they were last brought up to date. The rest of the order table is not read.
 """
 
 from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import year_month
 from tallyhouse.operators import dimensions, summaries
 from tallyhouse.operators.joins import possibly_among
+from tallyhouse.plans.changes import CATALOGUED_VERSION, FOLLOWERS, SUMMARIZED_VERSION, Change
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Draft, Snapshot, Store
 from tallyhouse.sources.tables import CUSTOMER_ORDERS, LATEST_ORDERS, MONTHLY_SUMMARY, PRODUCT_SUMMARY, PRODUCTS, SALES
 
-# The marks that name the store versions whose order table the summaries and the product dimension describe.
-SUMMARIZED_VERSION = "summarized_version"
-CATALOGUED_VERSION = "catalogued_version"
-
-
-class Change(NamedTuple):
-    """The order table's files that are gone since some version, and those that are new."""
-
-    removed: list[str]
-    added: list[str]
-    is_total: bool
-
-    @classmethod
-    def since(cls, now: Snapshot, mark: str) -> "Change | None":
-        """What has changed since the version that a mark names; everything if there is no such mark."""
-        then = now.store.at(now.marks.get(mark, 0))
-        old, new = set(then.paths_beside(SALES, now.folders_of(SALES))), set(now.folders_of(SALES))
-        if mark in now.marks and old == new:
-            return None
-        return cls(sorted(old - new), sorted(new - old), is_total=not old & new)
-
-    def rows(self, now: Snapshot) -> DataFrame:
-        """The orders in these files, with the ``sign`` -1 or 1."""
-        return summaries.signed(now.scan(SALES, self.removed), now.scan(SALES, self.added))
-
 
 def refresh_summaries(store: Store) -> Snapshot:
     """Bring the derived tables up to date in one commit; readers have the old ones until then."""
@@ -61,7 +35,7 @@ def follow_orders(draft: Draft) -> None:
 
 def keep_current(draft: Draft) -> None:
     """Note that a draft only moves orders between files, so that the derived tables that are current stay so."""
-    for mark in (SUMMARIZED_VERSION, CATALOGUED_VERSION):
+    for mark in FOLLOWERS:
         if not Change.since(draft.base, mark):
             draft.marks[mark] = draft.so_far().version
 
@@ -69,8 +43,7 @@ def keep_current(draft: Draft) -> None:
 def obsolete_folders(store: Store) -> list[str]:
     """The folders that neither the current tables nor the next refresh need."""
     now = store.latest()
-    followed = (now.marks.get(mark, now.version) for mark in (SUMMARIZED_VERSION, CATALOGUED_VERSION))
-    return store.unused_folders(oldest_needed=min(followed))
+    return store.unused_folders(oldest_needed=min(now.marks.get(mark, now.version) for mark in FOLLOWERS))
 
 
 def _follow_with_summaries(draft: Draft, now: Snapshot) -> None:
@@ -84,7 +57,7 @@ def _follow_with_summaries(draft: Draft, now: Snapshot) -> None:
             lambda: draft.replace(PRODUCT_SUMMARY, summaries.product_summary(orders)),
         )
     else:
-        moved = change.rows(now)
+        moved = change.rows()
         jobs = (
             lambda: _adjust_monthly_summary(draft, now, moved),
             lambda: draft.replace(PRODUCT_SUMMARY, summaries.adjust_product_summary(now.scan(PRODUCT_SUMMARY), moved)),
@@ -123,7 +96,7 @@ def follow_products(draft: Draft, now: Snapshot) -> None:
         if change.is_total:
             latest = dimensions.latest_orders(now.scan(SALES))
         else:
-            adjusted = scratch.materialize(dimensions.adjust_latest_orders(now.read(LATEST_ORDERS), change.rows(now)))
+            adjusted = scratch.materialize(dimensions.adjust_latest_orders(now.read(LATEST_ORDERS), change.rows()))
             latest, lost = adjusted.where("order_id IS NOT NULL"), adjusted.where("order_id IS NULL")
             if count := lost.count():
                 found = dimensions.latest_orders(possibly_among(now.scan(SALES), lost, "product_name", count))

@@ -66,6 +66,9 @@ UNIQUE_KEYS = ("id", "order_id")
 # What the product dimension needs of an order; the greatest of these tuples is a product's latest order.
 PRODUCT_EVIDENCE = ("order_date", "order_id", "category", "sub_category", "cost", "quantity")
 
+# What the summaries and the product dimension together need of an order.
+DERIVED_FROM = (*PRODUCT_EVIDENCE, "product_name", "region", "customer_id", "discount", "revenue", "profit")
+
 # A record is identified by its file and its position there; the header is row 1.
 RECORD_KEY = ("source_file", "row_num")
 

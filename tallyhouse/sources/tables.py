@@ -53,6 +53,11 @@ CONFIRMATIONS = Table(
     sort_by=("order_id",),
 )
 
+# What one merge did: each order that it changed as it was, with the sign -1, and as it is, with 1.
+ORDER_CHANGES = Table(
+    "order_changes", {"sign": "int", **{name: schema.ORDER_TYPES[name] for name in schema.DERIVED_FROM}}
+)
+
 PRODUCTS = Table("products", schema.PRODUCT_TYPES)
 
 # Each sold product's latest order, from which the product dimension takes its labels and cost.

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.summaries import customer_orders, monthly_summary, product_summary
 from tallyhouse.plans import layout, load, publish, setup
+from tallyhouse.plans.changes import SUMMARIZED_VERSION, Change
 from tallyhouse.plans.merge import merge_staged, readmit_batch, withdraw_batch
 from tallyhouse.plans.refresh import refresh_summaries
 from tallyhouse.sources.store import Store
@@ -28,19 +29,44 @@ def assert_as_if_rebuilt(state):
         assert_same_table(state.read(LATEST_ORDERS).toArrow(), dimensions.latest_orders(table).toArrow())
 
 
-def test_a_correction_is_summarized_from_the_rewritten_file_alone(spark, store, configure):
-    configure("spark.sql.files.maxRecordsPerFile", 2)
+def test_a_correction_is_summarized_without_reading_any_order_file_or_customer_count(spark, store):
     layout.store_orders(store, orders(spark, *({"customer_id": f"C{number % 3}"} for number in range(8))))
     before = refresh_summaries(store)
     merged = merge_staged(store, staged(spark, {"order_id": "K3", "revenue": "1.00"}))
-    untouched = files_of(before, SALES) & files_of(merged, SALES)
-    with unreadable(untouched | files_of(before, CUSTOMER_ORDERS)):
+    moved = Change.since(merged, SUMMARIZED_VERSION).rows()
+    assert sorted(values(moved, "sign", "order_id", "revenue")) == [(-1, "K3", "90.00"), (1, "K3", "1.00")]
+    with unreadable(files_of(before, SALES) | files_of(merged, SALES) | files_of(before, CUSTOMER_ORDERS)):
         after = refresh_summaries(store)
-    assert len(untouched) == 3 and after.folders_of(CUSTOMER_ORDERS) == before.folders_of(CUSTOMER_ORDERS)
+    assert after.folders_of(CUSTOMER_ORDERS) == before.folders_of(CUSTOMER_ORDERS)
     assert values(after.read(MONTHLY_SUMMARY), "total_revenue", "unique_customers") == [("631.00", 3)]
+
+
+def test_a_change_that_no_merge_noted_is_summarized_from_the_changed_files_alone(spark, store, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 2)
+    layout.store_orders(store, orders(spark, *({"customer_id": f"C{number % 7}"} for number in range(8))))
+    setup.refresh_products(store)
+    before = refresh_summaries(store)
+    (file,) = values(before.scan(SALES, located=True).where("order_id = 'K3'"), "stored_file.path")
+    draft = store.begin()
+    draft.append(SALES, before.scan(SALES, [file]).where("order_id != 'K3'"), replacing=[file])
+    draft.commit()
+    untouched = files_of(before, SALES) & files_of(merge_staged(store, staged(spark, {"order_id": "N"})), SALES)
+    with unreadable(untouched):
+        after = refresh_summaries(store)
+    assert len(untouched) == 3 and values(after.read(MONTHLY_SUMMARY), "order_count", "unique_customers") == [(8, 6)]
     assert_as_if_rebuilt(after)
 
 
+def test_an_order_that_comes_and_is_replaced_between_two_refreshes_counts_as_it_ends(spark, store):
+    layout.store_orders(store, orders(spark, {}))
+    setup.refresh_products(store)
+    refresh_summaries(store)
+    for name, day in (("b.csv", "2025-01-01"), ("a.csv", "2023-01-01")):
+        row = {"order_id": "N", "source_file": name, "order_date": day, "customer_id": name}
+        merge_staged(store, staged(spark, row), by_file_name=True)
+    assert_as_if_rebuilt(refresh_summaries(store))
+
+
 def test_new_orders_need_no_old_order_and_only_their_months_counts(spark, store):
     layout.store_orders(store, orders(spark, {}, {"order_date": "2024-01-01", "product_name": "Lamp"}))
     setup.refresh_products(store)
