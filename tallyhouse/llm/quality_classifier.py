@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import aggregate, with_sql
 from tallyhouse.llm.frames import BULKY_ROWS, carried, column, unpacked, utf8
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import materialize
 
 # Kinds of bytes whose shares of a text are features.
 BYTE_KINDS = (
@@ -42,6 +42,8 @@ _KIND_OF_BYTE = np.array([[byte in kind for kind in BYTE_KINDS] for byte in rang
 PAIR_FEATURES = 256
 _FEATURE_OF_PAIR = ((np.arange(1 << 16, dtype=np.uint32) * np.uint32(0x9E3779B1)) >> 24).astype(np.uint8)
 N_FEATURES = len(BYTE_KINDS) + 8 + PAIR_FEATURES
+# The training sample is gathered in half precision.
+PACKED_FEATURE = np.dtype("<f2")
 
 # What the letters of a scrambled copy are drawn from, and one in how many good documents has a copy.
 SCRAMBLING_ALPHABETS = (BYTE_KINDS[0], BYTE_KINDS[0], BYTE_KINDS[2])
@@ -93,8 +95,9 @@ class Ranker:
     def basis(self, features: np.ndarray) -> np.ndarray:
         """How far each feature lies above each of its knots, in units of its spread; then the other features."""
         bent, straight = np.hsplit(features, [len(self.knots)])
-        above = np.maximum(bent[:, :, None] - self.knots, 0) / self.spreads[:, None]
-        return np.hstack((above.reshape(len(features), self.knots.size), straight), dtype=features.dtype)
+        above = np.maximum(bent[:, :, None] - self.knots.astype(features.dtype), 0)
+        above /= self.spreads[:, None]
+        return np.hstack((above.reshape(len(features), self.knots.size), straight))
 
     def strength(self, text_column: str) -> Column:
         """The Bradley-Terry score of a text; a null text is empty."""
@@ -161,18 +164,7 @@ def fit_quality_model(
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
     agreed = aggregate(marks.where("label IN (0, 1)"), ["id"], label="IF(min(label) = max(label), min(label), NULL)")
     known = agreed.where("label IS NOT NULL")
-    present = known.join(texts.select("id").distinct(), "id")
-    bad, good = (
-        present.where(f"label = {label}").orderBy(F.xxhash64("id"), "id").limit(rows_per_class) for label in (0, 1)
-    )
-    has_copy = f"label = 1 AND pmod(hash(id), {SCRAMBLED_ONE_IN}) = 0"
-    sample = texts.join(F.broadcast(bad.union(good)), "id").selectExpr(
-        "*", f"explode(IF({has_copy}, array(false, true), array(false))) AS is_copy"
-    )
-    sample = aggregate(sample.withColumn("features", _features()), ["id", "is_copy", "label"], features="min(features)")
-    sample = sample.toArrow().sort_by([("id", "ascending"), ("is_copy", "ascending")])
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    is_copy, is_good = np.asarray(sample["is_copy"], bool), sample["label"].to_numpy() == 1
+    features, is_good, is_copy = _labelled_sample(texts, known, rows_per_class)
     has_preferences = is_good.any() and not is_good.all()
     if has_preferences:
         draws, is_better = np.random.default_rng(0), is_good & ~is_copy
@@ -183,7 +175,7 @@ def fit_quality_model(
 
     row = F.struct(*map(column, kept_columns or [id_column]))
     scored = docs.select(row, column(id_column), ranker.strength(text_column)).toDF("row", "id", "strength")
-    strengths = Scratch(docs.sparkSession).materialize(scored, BULKY_ROWS)
+    strengths = materialize(scored, BULKY_ROWS)
     if not has_preferences:
         return QualityModel(ranker, 0.0, -1.0, score_at_cut, strengths)
     copies = pa.table({"strength": ranker.basis(features[is_copy]) @ ranker.weights})
@@ -231,17 +223,33 @@ def fit_ranker(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, pe
     return Ranker(knots, spreads, weights)
 
 
+def _labelled_sample(texts: DataFrame, known: DataFrame, rows_per_class: int) -> tuple[np.ndarray, ...]:
+    """The features of some documents and scrambled copies, whether each is labelled 1, and whether it is a copy."""
+    present = known.join(texts.select("id").distinct(), "id")
+    bad, good = (
+        present.where(f"label = {label}").orderBy(F.xxhash64("id"), "id").limit(rows_per_class) for label in (0, 1)
+    )
+    has_copy = f"label = 1 AND pmod(hash(id), {SCRAMBLED_ONE_IN}) = 0"
+    shown = texts.join(F.broadcast(bad.union(good)), "id").selectExpr(
+        "*", f"explode(IF({has_copy}, array(false, true), array(false))) AS is_copy"
+    )
+    sample = aggregate(shown.withColumn("packed", _packed_features()), ["id", "is_copy", "label"], packed="min(packed)")
+    sample = sample.toArrow().sort_by([("id", "ascending"), ("is_copy", "ascending")])
+    features = np.frombuffer(b"".join(sample["packed"].to_pylist()), PACKED_FEATURE).reshape(-1, N_FEATURES)
+    return features.astype(np.float32), sample["label"].to_numpy() == 1, np.asarray(sample["is_copy"], bool)
+
+
 def _feature_matrix(texts: pa.Array) -> np.ndarray:
     return np.array([text_features(text.as_py()) for text in texts]).reshape(len(texts), N_FEATURES)
 
 
-def _features() -> Column:
+def _packed_features() -> Column:
     """The features of ``text``, or of its scrambled copy where ``is_copy``."""
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def quality_features(texts: pa.Array, is_copy: pa.Array) -> pa.Array:
         shown = (scrambled(text.as_py()) if copy.as_py() else text.as_py() for text, copy in zip(texts, is_copy))
-        return pa.array([text_features(text).astype(np.float32) for text in shown], pa.list_(pa.float32()))
+        return pa.array([text_features(text).astype(PACKED_FEATURE).tobytes() for text in shown], pa.binary())
 
     return quality_features(utf8("text"), "is_copy")
 
