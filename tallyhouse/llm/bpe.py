@@ -222,7 +222,11 @@ class _WithCode:
 
 
 class Tokenizer:
-    """A vocabulary on the executors, as column functions. Its size is that of the vocabulary, not of the data."""
+    """A vocabulary on the executors, as column functions. Its size is that of the vocabulary, not of the data.
+
+    Every row is handled by itself, so repeated rows give equal results and an empty table gives none. A very long
+    text is encoded whole by one task, and its ids must fit one cell of 2 GB.
+    """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
         self.shared = spark.sparkContext.broadcast(_WithCode(vocabulary))

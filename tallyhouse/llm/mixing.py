@@ -82,7 +82,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: every document, with unchanged columns, as many times as ``with_copies`` says.
 
-    ``size`` is a document's tokens, by default the words of its ``text``. An empty table stays empty.
+    ``size`` is a document's tokens, by default the words of its ``text``. An empty table stays empty. A very long
+    document is taken whole or not at all, so a source that a few such dominate can miss its target by their size.
     """
     rates = source_rates(docs, weights, word_count() if size is None else size, share, max_repeats, source_column)
     counted = with_copies(carried(docs, doc_id=column(id_column), source=column(source_column)), rates, seed)

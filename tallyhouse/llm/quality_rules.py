@@ -88,7 +88,7 @@ def apply_rules(
     computed only for texts that get as far as a rule that needs it. About ``sample_rows`` rows decide the
     order, and every row is judged. A null text is empty, so it is too short. A rule that gives null passes
     the text. Repeated rows are judged alike, input columns with the added names are replaced, and an empty
-    table gives no rows.
+    table gives no rows. A very long text is measured whole; its word windows are sorted in one task's heap.
     """
     texts = carried(docs, text=F.coalesce(column(text_column), F.lit("")))
     terms = {name: name if name in measures else f"bigint({sql})" for name, sql in MEASURES.items()}

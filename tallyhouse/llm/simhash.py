@@ -42,7 +42,8 @@ def simhash_groups(
 
     A null or blank text has fingerprint zero and links like any other. Rows that share an id each get a
     row and connect their groups. A row without an id is in no group: its ``component_id`` is null. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A very long text is hashed whole by one task,
+    with time and memory in proportion to its words.
     """
     keyed = docs.select(
         column(id_column).cast("long").alias("id"), fingerprint(text_column, shingle_words).alias("bits")

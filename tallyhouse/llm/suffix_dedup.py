@@ -46,7 +46,8 @@ def remove_repeats(
 
     A null text is empty. A null id comes after all others. Rows equal in id and text are one document and
     get the same result; different texts under one id are ordered by their hash. Input columns with the added
-    names are replaced, and an empty table gives no rows.
+    names are replaced, and an empty table gives no rows. A very long text, up to 2 GB, is screened and cut by one
+    task, but sorted by many.
     """
     if not SHORTEST_WINDOW <= min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be from {SHORTEST_WINDOW} to {LONGEST_WINDOW}")

@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     with its own, and ``*`` stands for any characters within the host or the path. An empty or null host fits
     all hosts, a null path is empty, and rules with another verdict are ignored. The longest rule wins, then
     ``block``, then the first in code point order. Every input row gets one row, repeated ones too, and input
-    columns with the added names are replaced.
+    columns with the added names are replaced. A very long URL is matched whole, and an empty table gives no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")

@@ -45,7 +45,8 @@ def page_records(
     Among equal payloads of at least ``min_revisit_bytes`` the page with the largest id is the response, and
     the others are revisits that refer to it and carry no payload. Null HTML is empty, and a null URL is
     ``about:invalid``; line ends in a URL are escaped. Pages without an id, and all that are tied for the
-    largest, are responses. Repeated rows give repeated records, and other columns are ignored.
+    largest, are responses. Repeated rows give repeated records, and other columns are ignored. A page may be as
+    long as one cell of 2 GB, and an empty table gives no records.
     """
     rows = pages.select(
         column(id_column).cast("long").alias("id"), column(url_column).alias("url"), utf8(html_column).alias("body")
