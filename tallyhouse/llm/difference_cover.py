@@ -6,22 +6,22 @@ names by recursion, and merge all suffixes through those ranks. Each level cover
 one above, so the recursion ends as soon as the prefix length is reached.
 
 The text lies in blocks, one row each. Every sort is a sample sort over all blocks: suffixes are shuffled to
-ranges between splitters, ordered there, and their ranks shuffled back to their blocks. Suffixes that equal a
-splitter need no ordering and stay spread by block, so a prefix that is very common burdens no single task.
+ranges between splitters, ordered there, and their ranks shuffled back to their blocks. Both ways lead through as
+many relays as the size calls for, so more text makes more ranges and never larger ones.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import offsets_of, ranges, run_starts
 from tallyhouse.llm.frames import BULKY_ROWS
-from tallyhouse.llm.parcels import pack, unpack
+from tallyhouse.llm.parcels import unpack
+from tallyhouse.llm.relays import FAN_OUT, Relays
+from tallyhouse.llm.sample_sort import SampleSort, Suffixes
 from tallyhouse.llm.suffix_orders import OFFSET, Block, CoverOrder, DirectOrder, Level, Order, offsets_in, rank_records
 from tallyhouse.sources.filesystem import OwnFolder, exact_path
 from tallyhouse.sources.scratch import Scratch
@@ -30,32 +30,24 @@ from tallyhouse.sources.scratch import Scratch
 NAME_BYTES = 4
 DIRECT_BYTES = 40
 
-# These bound the sample that the splitters are chosen from. Beyond so many ranges, each range grows.
-MOST_RANGES = 1 << 16
-SAMPLES_PER_RANGE = 32
-# Each range has ranks for this many times its expected size.
+# Each range has ranks for this many times its expected size, which random splitters do not come near.
 RANK_HEADROOM = 8
 
-SUFFIX_PARCELS = "slot long, spread long, block long, records binary"
-REPLIES = "block long, records binary"
-
-
-@dataclass(frozen=True)
-class Ranges:
-    """The splitters of one sort. A suffix's rank is its slot times ``stride`` plus its rank in the slot."""
-
-    splitters: Broadcast
-    stride: int
-    rank_width: int
+# What a range tells the blocks: for some of its suffixes, the block and a record.
+Answer = Callable[[Suffixes], tuple[np.ndarray, np.ndarray]]
 
 
 class SuffixSort:
     """Sorts the suffixes of blocks ``(block, text, lengths)``, whose text is segments of the 32-bit ``lengths``."""
 
-    def __init__(self, scratch: Scratch, suffixes_per_range: int):
-        self.scratch, self.suffixes_per_range = scratch, suffixes_per_range
+    def __init__(self, scratch: Scratch, suffixes_per_range: int, fan_out: int = FAN_OUT):
+        self.scratch, self.suffixes_per_range, self.fan_out = scratch, suffixes_per_range, fan_out
         self._stored: OwnFolder | None = None
 
+    def relays(self, size: int) -> Relays:
+        """The way to the ranges, or to the blocks, of a string of ``size`` symbols."""
+        return Relays(size // self.suffixes_per_range + 1, self.fan_out)
+
     def repeats(self, blocks: DataFrame, size: int, depth: int) -> DataFrame:
         """Rows ``(block, records)`` with the offsets whose ``depth`` bytes also start at an earlier position.
 
@@ -69,36 +61,47 @@ class SuffixSort:
             return wanted
 
         text = Level(lambda block: block["text"].reshape(-1, 1), whole_prefixes, 1, depth, size)
-        blocks, order = self._prepare(blocks, text)
-        suffixes = _by_slot(blocks, order, self._ranges(blocks, order))
-        return suffixes.applyInArrow(lambda parcels: _compare_adjacent(parcels, order), REPLIES)
+        homeward = self.relays(size)
+        blocks, order = self._prepare(blocks, text, homeward)
+        return self._sort(blocks, order, lambda held: _compare_adjacent(held, order), OFFSET, homeward)
 
-    def _prepare(self, blocks: DataFrame, level: Level) -> tuple[DataFrame, Order]:
+    def _prepare(self, blocks: DataFrame, level: Level, homeward: Relays) -> tuple[DataFrame, Order]:
         """An order for a level's suffixes, and the blocks with the ranks of the sample if it needs them."""
         if level.depth * level.width <= DIRECT_BYTES:
             return blocks, DirectOrder(level)
         sample, own_columns = level.sample(), blocks.columns
         if sample.width > NAME_BYTES:
             names = f"names_{len(own_columns)}"
-            blocks, width = self._rank(blocks, DirectOrder(sample.each_symbol()), own_columns, names)
+            blocks, width = self._rank(blocks, DirectOrder(sample.each_symbol()), own_columns, names, homeward)
             sample = sample.renamed(names, width)
-        blocks, width = self._rank(*self._prepare(blocks, sample), own_columns, "ranks")
+        blocks, width = self._rank(*self._prepare(blocks, sample, homeward), own_columns, "ranks", homeward)
         return blocks, CoverOrder(level, width)
 
-    def _rank(self, blocks: DataFrame, order: Order, kept: Sequence[str], into: str) -> tuple[DataFrame, int]:
-        """The ``kept`` columns of the blocks and a new one of ranks by position, with the bytes of a rank."""
-        bounds = self._ranges(blocks, order)
-        stride, width = bounds.stride, bounds.rank_width
-        replies = _by_slot(blocks, order, bounds).applyInArrow(
-            lambda parcels: _rank_slot(parcels, order, stride, width), REPLIES
-        )
+    def _rank(
+        self, blocks: DataFrame, order: Order, kept: Sequence[str], into: str, homeward: Relays
+    ) -> tuple[DataFrame, int]:
+        """The ``kept`` columns of the blocks and a new one of ranks by position, with the bytes of a rank.
+
+        A suffix's rank is its range times a fixed stride, plus its rank in the range.
+        """
+        count = self.relays(order.level.size).nodes
+        stride = RANK_HEADROOM * math.ceil(order.level.size / count) + 1024
+        width = math.ceil((count * stride).bit_length() / 8)
+        reply = np.dtype([("rank", f"V{width}"), ("offset", OFFSET)])
+        replies = self._sort(blocks, order, lambda held: _rank_range(held, order, stride, width), reply, homeward)
         homes = blocks.select(*kept)
-        ranked = homes.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-            lambda home, parcels: home.append_column(into, _ranks_by_position(parcels, width)),
+        ranked = homeward.grouped(homes, "block").cogroup(homeward.grouped(replies, "block")).applyInArrow(
+            lambda home, parcels: home.append_column(into, _ranks_by_position(parcels, reply)),
             f"{homes.schema.toDDL()}, {into} binary",
         )
         return self._store(ranked), width
 
+    def _sort(self, blocks: DataFrame, order: Order, answer: Answer, reply: np.dtype, homeward: Relays) -> DataFrame:
+        """Bring the suffixes of each range together; rows ``(block, records)`` hold the answers of all ranges."""
+        sort = SampleSort(self.scratch, blocks, order, self.relays(order.level.size))
+        sent = sort.each_range(lambda held: homeward.send(held.node, *answer(held)))
+        return homeward.deliver(sent, reply).selectExpr("target AS block", "records")
+
     def _store(self, blocks: DataFrame) -> DataFrame:
         """Write the blocks and remove their previous version, of which they hold all that is still needed."""
         folder = OwnFolder(self.scratch.spark, self.scratch.folder.path, "blocks")
@@ -108,92 +111,27 @@ class SuffixSort:
         self._stored = folder
         return self.scratch.spark.read.schema(blocks.schema).parquet(exact_path(folder.path))
 
-    def _ranges(self, blocks: DataFrame, order: Order) -> Ranges:
-        size = order.level.size + 1
-        count = min(MOST_RANGES, math.ceil(size / self.suffixes_per_range))
-        splitters = np.empty((0, order.width), np.uint8)
-        if count > 1:
-            rate = min(1.0, count * SAMPLES_PER_RANGE / size)
-            drawn = blocks.mapInArrow(lambda rows: _draw(rows, order, rate), "records binary").toArrow()
-            sample = unpack(drawn["records"], np.dtype((np.uint8, order.width)))[0]
-            ranks = order.ranks(sample)
-            chosen = np.argsort(ranks)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-            splitters = sample[chosen[run_starts(ranks[chosen])]]
-        stride = RANK_HEADROOM * math.ceil(size / count) + 1024
-        width = math.ceil(((2 * len(splitters) + 1) * stride).bit_length() / 8)
-        return Ranges(blocks.sparkSession.sparkContext.broadcast(splitters), stride, width)
-
-
-def _blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
-    for batch in batches:
-        cells = batch.drop_columns("block")
-        for row, number in enumerate(batch["block"].to_pylist()):
-            yield number, {name: np.frombuffer(cells[name][row].as_buffer(), np.uint8) for name in cells.schema.names}
-
-
-def _draw(batches: Iterator[pa.RecordBatch], order: Order, rate: float) -> Iterator[pa.RecordBatch]:
-    for number, block in _blocks_in(batches):
-        positions, draws = np.flatnonzero(order.level.wanted(block)), np.random.default_rng(number)
-        if count := draws.binomial(len(positions), rate):
-            yield pa.record_batch([[order.records(block, draws.choice(positions, count)).tobytes()]], ["records"])
-
-
-def _by_slot(blocks: DataFrame, order: Order, bounds: Ranges) -> GroupedData:
-    """The wanted suffixes by slot: even slots lie between splitters, and odd ones equal a splitter.
-
-    A block sends only its first suffix of an odd slot to meet those of other blocks. For the rest ``spread``
-    is not zero, which keeps them in a group of their own.
-    """
-    splitters = bounds.splitters
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in _blocks_in(batches):
-            records = order.records(block, np.flatnonzero(order.level.wanted(block)))
-            slots = order.slots(records, splitters.value)
-            surplus = slots % 2 == 1
-            equal = np.flatnonzero(surplus)
-            surplus[equal[np.unique(slots[equal], return_index=True)[1]]] = False
-            routes, cells = pack(2 * slots + surplus, records)
-            columns = [routes // 2, routes % 2 * (number + 1), np.full(len(routes), number), cells]
-            yield pa.record_batch(columns, ["slot", "spread", "block", "records"])
-
-    return blocks.mapInArrow(send, SUFFIX_PARCELS).groupBy("slot", "spread")
-
-
-def _received(parcels: pa.Table, order: Order) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A slot's records in the order of the text, its blocks, and for each record the index of its block."""
-    parcels = parcels.sort_by("block")
-    records, counts = unpack(parcels["records"], np.dtype((np.uint8, order.width)))
-    return records, parcels["block"].to_numpy(), np.repeat(np.arange(len(counts)), counts)
-
-
-def _replies(blocks: np.ndarray, homes: np.ndarray, records: np.ndarray) -> pa.Table:
-    addressed, cells = pack(homes, records)
-    return pa.table([blocks[addressed], cells], ["block", "records"])
-
-
-def _rank_slot(parcels: pa.Table, order: Order, stride: int, width: int) -> pa.Table:
-    records, blocks, homes = _received(parcels, order)
-    slot = parcels["slot"][0].as_py()
-    ranks = np.zeros(len(records), np.int64) if slot % 2 else order.ranks(records)
-    if ranks.max() >= stride:
-        raise OverflowError(f"a range holds {len(records)} suffixes, {RANK_HEADROOM} times more than expected")
-    return _replies(blocks, homes, rank_records(slot * stride + ranks, width, records))
-
-
-def _ranks_by_position(parcels: pa.Table, width: int) -> pa.Array:
-    records = unpack(parcels["records"], np.dtype([("rank", f"V{width}"), ("offset", OFFSET)]))[0]
-    ranks = np.zeros(records["offset"].max() + 1, f"V{width}")
+
+def _rank_range(held: Suffixes, order: Order, stride: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    unsettled, records = held.unsettled()
+    ranks, within = held.ranges * stride, order.ranks(records)
+    if within.max(initial=0) >= stride:
+        raise OverflowError(f"a range holds {len(records)} suffixes; the text is far larger than its stated size")
+    ranks[unsettled] += within
+    return held.blocks, rank_records(ranks, width, held.records)
+
+
+def _ranks_by_position(parcels: pa.Table, reply: np.dtype) -> pa.Array:
+    records = unpack(parcels["records"], reply)[0]
+    ranks = np.zeros(records["offset"].max() + 1, reply["rank"])
     ranks[records["offset"]] = records["rank"]
     return pa.array([ranks.tobytes()], pa.binary())
 
 
-def _compare_adjacent(parcels: pa.Table, order: Order) -> pa.Table:
-    """Build a slot's part of the suffix array, and report the suffixes whose prefix equals the one before."""
-    records, blocks, homes = _received(parcels, order)
-    repeated = np.ones(len(records), bool)
-    if not parcels["spread"][0].as_py():
-        ranks = order.ranks(records)
-        suffix_array = np.sort(ranks << 32 | np.arange(len(records))) & 0xFFFFFFFF
-        repeated[suffix_array] = ~run_starts(ranks[suffix_array])
-    return _replies(blocks, homes[repeated], offsets_in(records)[repeated])
+def _compare_adjacent(held: Suffixes, order: Order) -> tuple[np.ndarray, np.ndarray]:
+    """Build a range's part of the suffix array, and report the suffixes whose prefix equals the one before."""
+    unsettled, records = held.unsettled()
+    ranks, repeated = order.ranks(records), np.ones(len(held.records), bool)
+    suffix_array = np.sort(ranks << 32 | np.arange(len(records))) & 0xFFFFFFFF
+    repeated[unsettled[suffix_array]] = ~run_starts(ranks[suffix_array])
+    return held.blocks[repeated], offsets_in(held.records)[repeated]

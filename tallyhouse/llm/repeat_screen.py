@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flat_bytes, merge_intervals, ranges, run_starts, slices_within
-from tallyhouse.llm.parcels import pack, unpack
+from tallyhouse.llm.parcels import unpack
+from tallyhouse.llm.relays import FAN_OUT, PARCELS, Relays
 
 # Consecutive windows of one piece that share an anchor. ``repeated`` is set once the anchor is seen twice.
 RUN = np.dtype([("anchor", "<u8"), ("piece", "<u8"), ("start", "<u4"), ("windows", "<u2"), ("repeated", "?")])
-PARCELS = "bucket long, runs binary"
-RUNS_PER_BUCKET = 500_000
 BYTES_AT_ONCE = 4 << 20
 # Anchors are chosen in stretches of this many bytes, whose positions fit in 16 bits beside a 16-bit hash.
 STRETCH = 1 << 16
@@ -27,19 +26,22 @@ ANCHORS_PER_CUT = 8
 MOST_WINDOWS_PER_SEGMENT = 1 << 16
 
 
-def suspect_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def suspect_segments(
+    pieces: DataFrame, window: int, anchor_bytes: int, runs_per_bucket: int, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut pieces ``(id, tie, start, data)`` down to segments of that shape that hold every repeated window.
 
     No window lies in two segments; where a passage is cut in two, both carry the bytes they share.
     """
     keyed = pieces.where(F.length("data") >= window).withColumn("piece", F.xxhash64("id", "tie", "start"))
     (size,) = keyed.selectExpr("coalesce(sum(length(data)), 0)").first()
-    buckets = 2 * size // (window - anchor_bytes + 2) // RUNS_PER_BUCKET + 1
-    runs = keyed.select("piece", "data").mapInArrow(
-        lambda rows: _send_runs(rows, window, anchor_bytes, buckets), PARCELS
+    relays = Relays(2 * size // (window - anchor_bytes + 2) // runs_per_bucket + 1, fan_out)
+    sent = keyed.select("piece", "data").mapInArrow(
+        lambda rows: _send_runs(rows, window, anchor_bytes, relays), PARCELS
     )
-    suspects = runs.groupBy("bucket").applyInArrow(lambda parcels: _repeated_runs(parcels, buckets), PARCELS)
-    spans = suspects.groupBy("bucket").applyInArrow(
+    runs = relays.deliver(sent, RUN, lambda node, buckets, held: _divert_repeated(node, buckets, held, relays))
+    suspects = relays.grouped(runs, "target").applyInArrow(lambda parcels: _repeated_runs(parcels, relays), PARCELS)
+    spans = relays.grouped(relays.deliver(suspects, RUN), "target").applyInArrow(
         lambda parcels: _segments(parcels, window), "piece long, offset int, length int"
     )
     segments = keyed.join(spans, "piece").selectExpr(
@@ -102,7 +104,7 @@ def _mark_repeated(runs: np.ndarray) -> np.ndarray:
 
 
 def _send_runs(
-    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, relays: Relays
 ) -> Iterator[pa.RecordBatch]:
     """Send one run per anchor to the anchor's bucket. The others are known to repeat and spread by their piece."""
     for batch in batches:
@@ -111,21 +113,38 @@ def _send_runs(
         for part in slices_within(np.diff(offsets), BYTES_AT_ONCE):
             bounds = offsets[part.start : part.stop + 1]
             runs = anchor_runs(data[bounds[0] : bounds[-1]], bounds - bounds[0], keys[part], window, anchor_bytes)
-            route = np.where(_mark_repeated(runs), runs["anchor"] >> np.uint64(8), runs["piece"])
-            yield pa.record_batch(list(pack(route % np.uint64(buckets), runs)), ["bucket", "runs"])
+            buckets = np.where(_mark_repeated(runs), _anchor_buckets(runs, relays), _piece_buckets(runs, relays))
+            yield from relays.send(batch["piece"][part.start].as_py(), buckets, runs).to_batches()
 
 
-def _repeated_runs(parcels: pa.Table, buckets: int) -> pa.Table:
+def _anchor_buckets(runs: np.ndarray, relays: Relays) -> np.ndarray:
+    return ((runs["anchor"] >> np.uint64(8)) % np.uint64(relays.nodes)).view(np.int64)
+
+
+def _piece_buckets(runs: np.ndarray, relays: Relays) -> np.ndarray:
+    return (runs["piece"] % np.uint64(relays.nodes)).view(np.int64)
+
+
+def _divert_repeated(node: int, buckets: np.ndarray, runs: np.ndarray, relays: Relays) -> np.ndarray:
+    """Where runs of one anchor meet in a relay, mark them and let only one go on to the anchor's bucket."""
+    bound = np.flatnonzero(buckets == _anchor_buckets(runs, relays))
+    met, buckets = runs[bound], buckets.copy()
+    buckets[bound[~_mark_repeated(met)]] = node
+    runs[bound] = met
+    return buckets
+
+
+def _repeated_runs(parcels: pa.Table, relays: Relays) -> pa.Table:
     """Keep the runs whose anchor repeats, and send them to the bucket of their piece."""
-    runs = unpack(parcels["runs"], RUN)[0].copy()
+    runs = unpack(parcels["records"], RUN)[0].copy()
     _mark_repeated(runs)
     runs = runs[runs["repeated"]]
-    return pa.table(list(pack(runs["piece"] % np.uint64(buckets), runs)), ["bucket", "runs"])
+    return relays.send(parcels["target"][0].as_py(), _piece_buckets(runs, relays), runs)
 
 
 def _segments(parcels: pa.Table, window: int) -> pa.Table:
     """Join each piece's runs into segments, and cut these at chosen anchors and at the greatest length."""
-    runs = unpack(parcels["runs"], RUN)[0]
+    runs = unpack(parcels["records"], RUN)[0]
     pieces, number = np.unique(runs["piece"], return_inverse=True)
     places = number << 32 | runs["start"]
     order = np.argsort(places)

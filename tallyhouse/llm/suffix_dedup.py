@@ -17,6 +17,7 @@ from tallyhouse.llm.arrays import flat_bytes, merge_intervals, offsets_of, slice
 from tallyhouse.llm.difference_cover import SuffixSort
 from tallyhouse.llm.frames import BULKY_ROWS, carried, column, lean_jobs, unpacked, utf8
 from tallyhouse.llm.parcels import unpack
+from tallyhouse.llm.relays import FAN_OUT, Relays
 from tallyhouse.llm.repeat_screen import suspect_segments
 from tallyhouse.llm.suffix_orders import OFFSET
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -36,6 +37,7 @@ def remove_repeats(
     text_column: str = "text",
     suffixes_per_task: int = 500_000,
     whole_characters: bool = False,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add the ``spans`` of each text that are removed, as byte offsets ``(start, stop)``, and its ``kept_bytes``.
 
@@ -48,6 +50,9 @@ def remove_repeats(
     get the same result; different texts under one id are ordered by their hash. Input columns with the added
     names are replaced, and an empty table gives no rows. A very long text, up to 2 GB, is screened and cut by one
     task, but sorted by many.
+
+    About ``suffixes_per_task`` suffixes are held in memory at once and dealt out to at most ``fan_out`` others, at
+    any size of corpus. Neither changes the result.
     """
     if not SHORTEST_WINDOW <= min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be from {SHORTEST_WINDOW} to {LONGEST_WINDOW}")
@@ -63,11 +68,13 @@ def remove_repeats(
         # The screens' texts are removed before the sort, which is when the disk is fullest.
         with Scratch(docs.sparkSession) as screening:
             for share in ANCHOR_SHARES:
-                pieces, copies = _distinct_suspects(screening, pieces, min_bytes, int(share * min_bytes))
+                suspects = suspect_segments(pieces, min_bytes, int(share * min_bytes), suffixes_per_task, fan_out)
+                pieces, copies = _distinct_segments(screening, suspects)
                 found.append(scratch.materialize(copies))
             blocks, size = _store_blocks(scratch, pieces, suffixes_per_task)
-        repeats = SuffixSort(scratch, suffixes_per_task).repeats(blocks.drop("origins"), size, min_bytes)
-        found.append(_spans_of(repeats, blocks, min_bytes))
+        sort = SuffixSort(scratch, suffixes_per_task, fan_out)
+        repeats = sort.repeats(blocks.drop("origins"), size, min_bytes)
+        found.append(_spans_of(repeats, blocks, min_bytes, sort.relays(size)))
         covered = materialize(aggregate(stack(found), ["id", "tie"], covered="collect_set(struct(start, stop))"))
     marked = carried(docs, **identity).join(covered, ["id", "tie"], "left")
     text = F.coalesce(F.col("row")[text_column].cast("binary"), F.lit(b""))
@@ -79,11 +86,9 @@ def remove_repeats(
     return unpacked(cut, {"spans": spans, "kept_bytes": F.coalesce("cut.kept_bytes", text)})
 
 
-def _distinct_suspects(
-    scratch: Scratch, pieces: DataFrame, window: int, anchor_bytes: int
-) -> tuple[DataFrame, DataFrame]:
+def _distinct_segments(scratch: Scratch, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of equal suspect segments, and the spans of the others, which repeat it."""
-    segments = scratch.materialize(suspect_segments(pieces, window, anchor_bytes), BULKY_ROWS)
+    segments = scratch.materialize(suspects, BULKY_ROWS)
     keyed = segments.selectExpr("unhex(sha2(data, 256)) AS digest", "struct(id, tie, start) AS origin", "data")
     distinct = aggregate(keyed, ["digest"], origin="min(origin)", data="any_value(data)").select("origin.*", "data")
     earliest = scratch.materialize(distinct, BULKY_ROWS)
@@ -102,9 +107,9 @@ def _store_blocks(scratch: Scratch, segments: DataFrame, block_bytes: int) -> tu
     return scratch.materialize(blocks, BULKY_ROWS), size
 
 
-def _spans_of(repeats: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
+def _spans_of(repeats: DataFrame, blocks: DataFrame, window: int, relays: Relays) -> DataFrame:
     """The spans ``(id, tie, start, stop)`` that the repeated windows of the blocks cover."""
-    return blocks.drop("text").groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(
+    return relays.grouped(blocks.drop("text"), "block").cogroup(relays.grouped(repeats, "block")).applyInArrow(
         lambda block, parcels: _spans_of_block(block, parcels, window), "id long, tie long, start int, stop int"
     )
 

@@ -79,8 +79,11 @@ def test_equal_windows_get_equal_anchors_and_every_window_gets_one():
     assert covered == [(piece, at) for piece, text in enumerate(texts) for at in range(len(text) - 99)]
 
 
-def test_the_suffix_sort_alone_finds_every_repeat_through_several_recursions(spark):
-    draws, depth = random.Random(1), 330
+@pytest.mark.parametrize(
+    ("depth", "per_range", "fan_out", "hops"), [(330, 1500, 1024, 1), (100, 500, 5, 2), (44, 500, 3, 3)]
+)
+def test_the_suffix_sort_alone_finds_every_repeat_through_several_recursions(spark, depth, per_range, fan_out, hops):
+    draws = random.Random(1)
     base = bytes(draws.choices(b"\0ab\xff", k=900))
     segments = [base[draws.randrange(300) :][: draws.randint(depth, 600)] + bytes([number]) for number in range(16)]
     segments += [b"\0" * 2500, b"abc" * 300, base]
@@ -98,7 +101,9 @@ def test_the_suffix_sort_alone_finds_every_repeat_through_several_recursions(spa
                 seen.add(segment[start : start + depth])
     with Scratch(spark) as scratch:
         blocks = scratch.materialize(frame(spark, "block long, text binary, lengths binary", rows))
-        found = SuffixSort(scratch, 1500).repeats(blocks, sum(map(len, segments)), depth).collect()
+        sort, size = SuffixSort(scratch, per_range, fan_out), sum(map(len, segments))
+        assert len(sort.relays(size).spans) == hops
+        found = sort.repeats(blocks, size, depth).collect()
     assert {(row.block, offset) for row in found for offset in np.frombuffer(row.records, "<u4").tolist()} == expected
 
 
@@ -127,6 +132,16 @@ def test_odd_rows_and_hot_passages_match_brute_force(spark):
     assert_clashing_kept(result)
 
 
+def test_screen_and_sort_match_brute_force_through_relays(spark):
+    draws, words = random.Random(5), prose("shared", 400).split()
+    stretches = [" ".join(words[draws.randrange(350) :][: draws.randint(5, 50)]) for _ in range(50)]
+    texts = [f"{prose(number, 25)} {stretch} {'=' * (40 + number)}" for number, stretch in enumerate(stretches)]
+    docs = documents(spark, list(enumerate(texts))).repartition(8, "doc_id")
+    found = remove_repeats(docs, min_bytes=44, suffixes_per_task=500, fan_out=4).orderBy("doc_id").collect()
+    expected = brute_force([text.encode() for text in texts], 44)
+    assert [([tuple(span) for span in row.spans], row.kept_bytes) for row in found] == expected
+
+
 @pytest.mark.parametrize("data", ["generated", "empty"])
 def test_the_query_matches_brute_force(spark, corpus_folders, data):
     docs = sorted(queries.read_table(spark, corpus_folders[data], "documents").select("doc_id", "text").collect())
