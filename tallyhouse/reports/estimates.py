@@ -13,6 +13,9 @@ SKETCH_BITS = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# A region's sketches, one per task, are first merged in so many lanes.
+SKETCH_LANES = 1024
+
 # The sample's hash range is cut into 2^16 slots, of which only one per stratum has to be sorted.
 SLOT_BITS = 16
 STRATUM = ("region", "category")
@@ -47,15 +50,24 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = 2000) -> DataFrame:
     return with_sql(groups, **quantiles).drop("cents")
 
 
-def heavy_hitters(orders: DataFrame, share: float = 0.005) -> DataFrame:
+def heavy_hitters(orders: DataFrame, share: float = 0.005, lanes: int = SKETCH_LANES) -> DataFrame:
     """The products with about ``share`` of a region's orders or more, from one small sketch per task.
 
     The sketch miscounts by less than a tenth of ``share``. Reporting from nine tenths therefore keeps
-    every product that reaches the share, and none below eight tenths of it.
+    every product that reaches the share, and none below eight tenths of it. The bound holds however sketches
+    are merged, so they are merged in ``lanes`` first, and no task has to take all those of a large region.
     """
     reported, tracked = round(1.25 / share), round(50 / share)
-    sketch = f"approx_top_k(product_name, {reported}, {tracked})"
-    regions = aggregate(orders, ["region"], region_orders=ORDERS, frequent=sketch)
+    sketches = aggregate(
+        orders.selectExpr("region", "product_name", f"spark_partition_id() % {int(lanes)} AS lane"),
+        ["region", "lane"],
+        orders=ORDERS,
+        sketch=f"approx_top_k_accumulate(product_name, {tracked})",
+    )
+    merged = aggregate(
+        sketches, ["region"], region_orders="sum(orders)", sketch=f"approx_top_k_combine(sketch, {tracked})"
+    )
+    regions = with_sql(merged, frequent=f"approx_top_k_estimate(sketch, {reported})")
     products = regions.selectExpr("region", "inline(frequent) AS (product_name, estimated_orders)", "region_orders")
     return products.where(f"estimated_orders >= {0.9 * share} * region_orders")
 

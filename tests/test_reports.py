@@ -162,6 +162,19 @@ def test_heavy_hitters_are_complete_and_well_counted(spark, folders, data):
             assert count < 0.005 * size
 
 
+@pytest.mark.parametrize("lanes", [1, 5])
+def test_heavy_hitters_keep_their_bound_when_full_sketches_are_merged_in_lanes(spark, lanes):
+    size = 240_000
+    name = "CASE WHEN id % 200 = 0 THEN 'Spread' WHEN id < 1300 THEN 'Bunched' WHEN id % 260 = 1 THEN 'Rare' END"
+    table = spark.range(size, numPartitions=12).selectExpr(
+        "'East' AS region", f"coalesce({name}, string(id)) AS product_name"
+    )
+    found = {row.product_name: row for row in estimates.heavy_hitters(table, lanes=lanes).collect()}
+    assert found.keys() == {"Spread", "Bunched"}
+    for product, count in (("Spread", 1200), ("Bunched", 1293)):
+        assert abs(found[product].estimated_orders - count) <= 0.0005 * size and found[product].region_orders == size
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_the_sample_has_the_right_size_weights_and_spread(spark, folders, data):
     sample = queries.dashboard_sample(spark, folders[data]).toArrow().to_pandas()
