@@ -78,6 +78,21 @@ def repair_conversations(
     return _repaired(_whole_pieces(marked.where("total IS NULL"))).union(_repaired(with_sql(placed, is_whole="false")))
 
 
+def repaired_turns(pieces: DataFrame) -> DataFrame:
+    """The repaired conversations as rows of ``conv_id``, ``turn``, ``role`` and ``text``, numbered from 0 without gaps.
+
+    The pieces of a long conversation are numbered along sorted ranges, in many tasks. A conversation of which nothing
+    is left has no rows.
+    """
+    parts = pieces.where("NOT is_whole").selectExpr("struct(conv_id) AS conv", "piece", "messages")
+    placed = running_totals(parts, ["piece"], {"stop": "size(messages)"}, ["conv"])
+    starts = pieces.where("is_whole").selectExpr("conv_id", "0L AS start", "messages").union(
+        placed.selectExpr("conv.conv_id", "stop - size(messages) AS start", "messages")
+    )
+    messages = starts.selectExpr("conv_id", "start", "posexplode(messages) AS (place, message)")
+    return messages.selectExpr("conv_id", "start + place AS turn", "message.role", "message.text")
+
+
 def repair_report(pieces: DataFrame) -> DataFrame:
     """Per conversation its ``COUNTS``, whole ``audit`` and the SHA-256 of its ``role:text`` lines.
 

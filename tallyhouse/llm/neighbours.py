@@ -86,6 +86,33 @@ def nearest_neighbours(
             probes *= PROBE_GROWTH
 
 
+def recall_per_query(
+    found: DataFrame,
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    tile_size: int = 1024,
+) -> DataFrame:
+    """Audit a search: per ``query_id`` the number of its ``k`` true neighbours (``wanted``) and of those ``reached``.
+
+    The probes are fitted on a sample, so this tells how the other queries fared. Every query is compared with every
+    vector, in tiles, so the cost is their product. Rows take part and tie as in ``nearest_neighbours``; a query
+    without any candidate has no row, and a match that ``found`` repeats counts once.
+    """
+    spark = vectors.sparkSession
+    with Scratch(spark) as scratch, lean_jobs(spark):
+        index, asked = (
+            scratch.materialize(with_sql(_usable(table, id_column, vector_column), keys="array(0L)"))
+            for table in (vectors, queries)
+        )
+        (true,) = _search(scratch, index, asked, k, tables=1, tile_size=tile_size)
+        claimed = found.selectExpr("query_id", "vec_id", "true AS is_found").distinct()
+        judged = true.join(claimed, ["query_id", "vec_id"], "left")
+        return materialize(aggregate(judged, ["query_id"], wanted="count(*)", reached="count(is_found)"))
+
+
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = table.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
     return with_sql(aggregate(rows.where(USABLE), ["id"], vector="min(vector)"), width="size(vector)")

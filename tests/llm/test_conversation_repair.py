@@ -1,12 +1,13 @@
 """Conversation repair against plain versions. All chat turns here are made up for the tests."""
 
+import hashlib
 import random
 from itertools import product
 
 import pytest
 
 from tallyhouse.llm import edit_search
-from tallyhouse.llm.conversation_repair import repair_conversations, repair_report
+from tallyhouse.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
 from tallyhouse.sources.scratch import Scratch
 from tests.llm import plain_repair
@@ -104,3 +105,20 @@ def test_long_conversations_are_repaired_in_pieces_as_if_whole(
 
 def test_an_empty_table_gives_no_rows(spark, scratch):
     assert repair_report(repair_conversations(scratch, frame(spark, SCHEMA, []))).isEmpty()
+
+
+def test_the_repaired_turns_are_numbered_across_pieces_and_spell_the_plain_repair(spark, scratch):
+    draws = random.Random(11)
+    conversations = {
+        conv_id: [(2 * turn, draws.choice(ROLES[:10]), f"Line {draws.randrange(25)}.") for turn in range(length)]
+        for conv_id, length in ((1, 3), (2, 40), (None, 20))
+    }
+    rows = [(3, 0, "user", " "), *((conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns)]
+    pieces = repair_conversations(scratch, spark.createDataFrame(rows, SCHEMA), piece_turns=6)
+    found = sorted(repaired_turns(scratch.materialize(pieces)).collect(), key=lambda row: row.turn)
+    assert {row.conv_id for row in found} == conversations.keys()
+    for conv_id, turns in conversations.items():
+        own = [row for row in found if row.conv_id == conv_id]
+        lines = "\n".join(f"{row.role}:{row.text}" for row in own)
+        assert [row.turn for row in own] == list(range(len(own)))
+        assert hashlib.sha256(lines.encode()).hexdigest() == plain_repair.report(turns)[-1]

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.cross_polytope import CrossPolytope, hadamard
-from tallyhouse.llm.neighbours import nearest_neighbours
+from tallyhouse.llm.neighbours import nearest_neighbours, recall_per_query
 from tests.llm.corpora import frame, with_clashing
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -103,3 +103,15 @@ def test_a_query_that_finds_too_few_probes_further(spark):
     rows = list(enumerate(units(9, 4, 9).tolist()))
     table = frame(spark, SCHEMA, rows)
     checked_recall(nearest_neighbours(table, table, recall=0.01, tables=2), cosines(rows, set(range(9))))
+
+
+def test_the_recall_audit_counts_the_true_neighbours_of_every_query(spark):
+    rows = [*enumerate(units(60, 6, 9).tolist()), (60, None), (61, [0.0] * 6), (62, [1.0]), (63, [2.0]), (64, [1.0] * 2)]
+    asking = {0, 7, 14, 21, 60, 61, 62, 64}
+    ranked = {query: sorted(scores, key=scores.get, reverse=True) for query, scores in cosines(rows, asking).items()}
+    claims = {0: ranked[0][:5] * 2, 7: ranked[7][3:8], 14: ranked[14][-5:], 62: [63]}
+    pairs = [(query, other) for query, others in claims.items() for other in others]
+    vectors, found = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(pairs, "query_id long, vec_id long")
+    audit = recall_per_query(found, vectors, vectors.where(vectors.vec_id.isin(asking)), tile_size=3)
+    assert sorted(map(tuple, audit.collect())) == [(0, 5, 5), (7, 5, 2), (14, 5, 0), (21, 5, 0), (62, 1, 1)]
+    assert recall_per_query(found, vectors.limit(0), vectors).isEmpty()
