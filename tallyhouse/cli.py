@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.validation import Rules
-from tallyhouse.plans import layout, load, migrate, publish, refresh, repair, setup
+from tallyhouse.plans import drift, layout, load, migrate, publish, refresh, repair, setup
 from tallyhouse.quality import audit
 from tallyhouse.quality.orders import integrity
 from tallyhouse.reports import products, sales
@@ -45,6 +45,7 @@ REPORTS: dict[str, Callable[[Snapshot, argparse.Namespace], DataFrame]] = {
     "products": lambda state, options: products.detail(state.read(PRODUCTS), state.read(SALES), options.product_id),
     "regions": lambda state, _: sales.regions_with_sales(state.read(REGIONS), state.read(SALES)),
     "integrity": lambda state, _: integrity(state.read(SALES)),
+    "drift": lambda state, _: drift.derived_drift(state),
     "files": lambda state, _: audit.file_status(state.read(AUDIT_LOG)),
     "versions": lambda state, _: audit.file_versions(state.read(AUDIT_LOG)),
     "load-totals": lambda state, _: audit.daily_totals(state.read(AUDIT_LOG)),
@@ -94,6 +95,8 @@ def run_refresh(store: Store, options: argparse.Namespace) -> None:
     """Bring the product dimension and both summaries up to date."""
     if options.recluster:
         layout.recluster(store)
+    if options.full:
+        refresh.rebuild_derived(store)
     setup.refresh_products(store)
     refresh.refresh_summaries(store)
 
@@ -162,7 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("publish", run_publish).add_argument("--database", default="default", help="where the views are created")
     for subparser in (loading, watching, command("repair", run_repair)):
         subparser.add_argument("--date-format", action="append", default=[], help="also read dates such as d.M.yyyy")
-    command("refresh", run_refresh).add_argument("--recluster", action="store_true", help="also re-sort the orders")
+    refreshing = command("refresh", run_refresh)
+    refreshing.add_argument("--recluster", action="store_true", help="also re-sort the orders")
+    refreshing.add_argument("--full", action="store_true", help="compute them from all orders, not from the changes")
     reporting = command("report", run_report)
     reporting.add_argument("name", choices=REPORTS)
     reporting.add_argument("--granularity", default="month", help="for timeseries: month or year")

@@ -234,3 +234,41 @@ SELECT row_no, id, order_id, revenue,
        CASE WHEN holder IS NULL THEN 'invalid' WHEN holder = row_no THEN 'kept' ELSE 'duplicate' END AS outcome,
        nullif(holder, row_no) AS blocked_by
 FROM restored_orders LEFT JOIN holders USING (row_no)"""
+
+
+def _drift(relation: str, summary: str, key: str, *measures: str) -> str:
+    """The groups in which a summary of ``{orders}`` differs between the stored and the upserted orders."""
+    same_key = " AND ".join(f"was.{name} IS NOT DISTINCT FROM due.{name}" for name in key.split())
+    names = ", ".join(f"IF(was.{name} IS DISTINCT FROM due.{name}, '{name}', NULL)" for name in sorted(measures))
+    return f"""
+SELECT '{relation}' AS relation, {", ".join(f"due.{name}" for name in key.split())},
+       IF(was.order_count IS NULL, 'missing', 'changed') AS status,
+       IF(was.order_count IS NULL, NULL, concat_ws(',', {names})) AS changed_columns
+FROM ({summary.format(orders="upserted")}) due LEFT JOIN ({summary.format(orders="stored_orders")}) was ON {same_key}"""
+
+
+_TOTALS = ("order_count", "total_units", "total_revenue", "total_profit", "profit_margin_pct")
+_PRODUCT_TOTALS = f"""
+SELECT product_name, category, sub_category, count(*) AS order_count, {reports.UNITS} AS total_units,
+       {reports.REVENUE} AS total_revenue, {reports.PROFIT} AS total_profit, {reports.MARGIN_PCT} AS profit_margin_pct,
+       round(avg(discount), 12) AS avg_discount, sum(discount) AS total_discount
+FROM {{orders}} GROUP BY 1, 2, 3"""
+_CUSTOMER_COUNTS = f"""
+SELECT {reports.MONTH} AS month, region, category, customer_id, count(*) AS order_count
+FROM {{orders}} WHERE customer_id IS NOT NULL GROUP BY 1, 2, 3, 4"""
+_DRIFTS = (
+    _drift(
+        "mv_monthly_revenue", reports.monthly_summary_of("{orders}"), "month region category",
+        *_TOTALS, "unique_customers",
+    ),
+    _drift(
+        "mv_product_performance", _PRODUCT_TOTALS, "product_name category sub_category",
+        *_TOTALS, "avg_discount", "total_discount",
+    ),
+    _drift("monthly_customer_orders", _CUSTOMER_COUNTS, "month region category customer_id", "order_count"),
+)
+
+STALE_GROUPS = f"""
+WITH upserted AS MATERIALIZED ({UPSERTED_ORDERS})
+SELECT relation, month, region, category, sub_category, product_name, customer_id, status, changed_columns
+FROM ({" UNION ALL BY NAME ".join(_DRIFTS)}) WHERE changed_columns IS DISTINCT FROM ''"""

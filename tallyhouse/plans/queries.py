@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import aggregate, literal, stack
 from tallyhouse.operators.ranking import last_id
 from tallyhouse.operators.validation import Rules
-from tallyhouse.plans import layout, load, merge, migrate, publish, refresh, repair, setup
+from tallyhouse.plans import drift, layout, load, merge, migrate, publish, refresh, repair, setup
 from tallyhouse.plans.layout import Slice
 from tallyhouse.plans.merge import merge_staged
 from tallyhouse.schema import ORDER_COLUMNS
@@ -112,11 +112,18 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_staged(store, staged.where(is_last), with_summaries=True).read(MONTHLY_SUMMARY)
 
 
+def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the summaries, merge the staged batches without a refresh, and list the groups that are then wrong."""
+    store = new_store(spark, data_dir, SALES)
+    refresh.rebuild_derived(store)
+    return drift.derived_drift(merge_staged(store, read_staged(spark, data_dir)))
+
+
 def refresh_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the product dimension, merge the staged orders that are new, and return the dimension that followed them."""
+    """Fill the product dimension, merge the staged batches, and return the dimension that followed their changes."""
     store = new_store(spark, data_dir, SALES, PRODUCTS)
     setup.refresh_products(store)
-    merge_staged(store, read_staged(spark, data_dir).join(store.read(SALES), "order_id", "left_anti"))
+    merge_staged(store, read_staged(spark, data_dir))
     return setup.refresh_products(store).read(PRODUCTS).drop("created_at")
 
 

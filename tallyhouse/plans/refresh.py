@@ -4,6 +4,7 @@ They are adjusted from the orders that left and entered the table, whichever job
 commits ago they were last brought up to date. The rest of the order table is not read.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -26,11 +27,22 @@ def refresh_summaries(store: Store) -> Snapshot:
     return draft.commit()
 
 
-def follow_orders(draft: Draft) -> None:
+def rebuild_derived(store: Store) -> Snapshot:
+    """Compute the derived tables anew from all orders, in one commit, without relying on what they hold.
+
+    That mends any drift and nets the stored customer counts. Products keep their ids.
+    """
+    draft = store.begin()
+    follow_orders(draft, afresh=True)
+    return draft.commit()
+
+
+def follow_orders(draft: Draft, afresh: bool = False) -> None:
     """Add the derived tables for a draft's order table to it, so that they appear in the same commit."""
     now = draft.so_far()
     jobs = [_follow_with_summaries, follow_products] if CATALOGUED_VERSION in now.marks else [_follow_with_summaries]
-    run_together(now.store.spark, *(partial(job, draft, now) for job in jobs))
+    state = replace(now, marks={}) if afresh else now
+    run_together(now.store.spark, *(partial(job, draft, state) for job in jobs))
 
 
 def keep_current(draft: Draft) -> None:

@@ -180,6 +180,7 @@ def test_the_command_line_from_set_up_to_reports(spark, store, drop, capsys):
     run("publish", "--database", "from_command_line")
     assert spark.newSession().table("from_command_line.sales").count() == 5
     run("refresh")
+    run("refresh", "--full")
     (phone,) = run("sql", "SELECT id FROM products WHERE product_name = 'Phone'")
     assert [row["total_revenue"] for row in run("report", "products", "--product-id", str(phone["id"]))] == [480.0]
     assert {name: len(run("report", name)) for name in cli.REPORTS} == {
@@ -194,6 +195,7 @@ def test_the_command_line_from_set_up_to_reports(spark, store, drop, capsys):
         "products": 4,
         "regions": 4,
         "integrity": 31,
+        "drift": 0,
         "files": 1,
         "versions": 1,
         "load-totals": 1,
