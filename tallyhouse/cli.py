@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.validation import Rules
-from tallyhouse.plans import drift, layout, load, migrate, publish, refresh, repair, setup
+from tallyhouse.plans import drift, layout, load, merge, migrate, publish, refresh, repair, setup, withdrawal
 from tallyhouse.quality import audit
 from tallyhouse.quality.orders import integrity
 from tallyhouse.reports import products, sales
@@ -91,6 +91,22 @@ def run_repair(store: Store, options: argparse.Namespace) -> None:
     print(json.dumps(dict(repair.repair_rejected(store, _rules(options)).groupBy("outcome").count().collect())))
 
 
+def run_withdraw(store: Store, options: argparse.Namespace) -> int:
+    """Undo a loaded CSV file; the exit code is 1 if the folder's files do not allow that."""
+    try:
+        orders = withdrawal.withdraw_csv_file(store, options.folder, options.name, _rules(options))
+    except withdrawal.CannotReplay as refusal:
+        logger.error("%s is not withdrawn: %s", options.name, refusal)
+        return 1
+    print(json.dumps(dict(orders.groupBy("action").count().collect())))
+    return 0
+
+
+def run_readmit(store: Store, options: argparse.Namespace) -> None:
+    """Let loads take a withdrawn file name again."""
+    merge.readmit_batch(store, options.name)
+
+
 def run_refresh(store: Store, options: argparse.Namespace) -> None:
     """Bring the product dimension and both summaries up to date."""
     if options.recluster:
@@ -163,7 +179,11 @@ def build_parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", help="keep running and look this often, such as '1 minute'")
     watching.add_argument("--as-they-come", action="store_true", help="apply files in order of arrival, not of name")
     command("publish", run_publish).add_argument("--database", default="default", help="where the views are created")
-    for subparser in (loading, watching, command("repair", run_repair)):
+    withdrawing = command("withdraw", run_withdraw)
+    withdrawing.add_argument("folder")
+    for subparser in (withdrawing, command("readmit", run_readmit)):
+        subparser.add_argument("name", help="the file's name, with .csv")
+    for subparser in (loading, watching, withdrawing, command("repair", run_repair)):
         subparser.add_argument("--date-format", action="append", default=[], help="also read dates such as d.M.yyyy")
     refreshing = command("refresh", run_refresh)
     refreshing.add_argument("--recluster", action="store_true", help="also re-sort the orders")

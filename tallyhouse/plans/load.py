@@ -2,6 +2,7 @@
 
 All files of a load go through one plan rather than one after another. Their orders, rejected rows, audit rows and
 summaries appear in a single commit, so no file is ever half applied and the log and the summaries are always true.
+A file whose name was withdrawn is neither loaded nor logged until it is readmitted.
 """
 
 import logging
@@ -21,7 +22,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import assign_ids, last_id, running_totals
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
 from tallyhouse.plans import versions
-from tallyhouse.plans.merge import plan_merge, write_changes
+from tallyhouse.plans.merge import WITHDRAWN, not_withdrawn, plan_merge, write_changes
 from tallyhouse.plans.refresh import follow_orders, refresh_summaries
 from tallyhouse.schema import ORDER_COLUMNS
 from tallyhouse.session import run_together
@@ -118,8 +119,7 @@ class Load:
         ``files`` has the ``FILE_FACTS`` of all files, also of those that have failed or hold no records.
         """
         run_at = F.lit(self.run_at)
-        cleaned = cleaning.clean_keeping_cells(cleaning.keep_last(records), self.rules.extra_date_formats)
-        screened = scratch.materialize(validation.screen(cleaned, self.rules))
+        screened = scratch.materialize(screen_records(records, self.rules))
         staged = validation.accepted(screened)
 
         def write_rejected_rows() -> None:
@@ -147,6 +147,7 @@ class Load:
 
     def commit_in_groups(self, folder: str, manifest: DataFrame, commits: int) -> LoadResult:
         """Commit the files of a stored manifest in name order, in so many consecutive groups."""
+        manifest = not_withdrawn(self.store.latest(), manifest)
         if manifest.isEmpty():
             logger.info("%s has no CSV files to load", folder)
         else:
@@ -156,6 +157,12 @@ class Load:
         return LoadResult(self.run_at, refresh_summaries(self.store))
 
 
+def screen_records(records: DataFrame, rules: Rules) -> DataFrame:
+    """Each order's last record in each file, cleaned and with its verdict."""
+    cleaned = cleaning.clean_keeping_cells(cleaning.keep_last(records), rules.extra_date_formats)
+    return validation.screen(cleaned, rules)
+
+
 def load_feed(
     store: Store, feed: DataFrame, pending_only: bool = False, commits: int = 1, rules: Rules = STANDARD_RULES
 ) -> LoadResult:
@@ -166,7 +173,7 @@ def load_feed(
     resumable: after a stop, the same call goes on with the first group that was not committed.
     """
     load = Load(store, rules)
-    for group in _consecutive_groups(feed, commits):
+    for group in _consecutive_groups(not_withdrawn(store.latest(), feed), commits):
         with Scratch(store.spark) as scratch:
             records = _pending_records(scratch, group, store.read(AUDIT_LOG)) if pending_only else group
             if records is not None:
@@ -206,14 +213,14 @@ def load_csv_file(store: Store, folder: str, stem: str, rules: Rules = STANDARD_
     The summaries are refreshed unless the file has no valid row.
     """
     load, name = Load(store, rules), stem + csv_files.SUFFIX
-    if Folder(store.spark, folder).file_size(name) is not None:
+    if Folder(store.spark, folder).file_size(name) is not None and name not in store.latest().marked(WITHDRAWN):
         with Scratch(store.spark) as scratch:
             accepted = load.commit_csv_files(scratch, folder, csv_files.list_named(scratch, folder, [name]))
             loaded = materialize(accepted.select("order_id"))
         snapshot = store.latest() if loaded.isEmpty() else refresh_summaries(store)
         orders = snapshot.read(SALES).join(loaded, "order_id", "left_semi")
     else:
-        logger.warning("%s has no file %s", folder, name)
+        logger.warning("%s has no file %s, or it was withdrawn", folder, name)
         snapshot = store.latest()
         orders = snapshot.read(SALES).limit(0)
     action = F.when(F.col("created_at") == F.lit(load.run_at), "inserted").otherwise("updated")

@@ -111,7 +111,7 @@ def withdraw_batch(store: Store, staged: DataFrame, name: str, before: Snapshot)
     """Undo the batch ``name`` as if it had never come, in one commit with the summaries.
 
     ``staged`` must hold every batch that was merged since the state ``before``, which must still be readable. The
-    store remembers the name, so later withdrawals, merges and repairs pass over the batch although it is still staged.
+    store remembers the name, so later withdrawals, loads, merges and repairs pass over the batch if it is still there.
     Later corrections stay, and orders that remain keep their id and creation time. Withdrawing again changes
     nothing. Returns each of the batch's orders as now stored, ``deleted``, ``changed`` or ``unchanged``.
     """
