@@ -106,7 +106,7 @@ def test_a_query_that_finds_too_few_probes_further(spark):
 
 
 def test_the_recall_audit_counts_the_true_neighbours_of_every_query(spark):
-    rows = [*enumerate(units(60, 6, 9).tolist()), (60, None), (61, [0.0] * 6), (62, [1.0]), (63, [2.0]), (64, [1.0] * 2)]
+    rows = list(enumerate([*units(60, 6, 9).tolist(), None, [0.0] * 6, [1.0], [2.0], [1.0] * 2]))
     asking = {0, 7, 14, 21, 60, 61, 62, 64}
     ranked = {query: sorted(scores, key=scores.get, reverse=True) for query, scores in cosines(rows, asking).items()}
     claims = {0: ranked[0][:5] * 2, 7: ranked[7][3:8], 14: ranked[14][-5:], 62: [63]}
