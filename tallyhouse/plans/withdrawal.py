@@ -78,8 +78,9 @@ def _first_version_with(now: Snapshot, name: str) -> int:
 
 
 def _require_only_loads(before: Snapshot, now: Snapshot) -> None:
+    tables = (SALES, CONFIRMATIONS, AUDIT_LOG)
     for old, new in pairwise(map(now.store.at, range(before.version, now.version + 1))):
-        written = {table for table in (SALES, CONFIRMATIONS, AUDIT_LOG) if old.folders_of(table) != new.folders_of(table)}
+        written = {table for table in tables if old.folders_of(table) != new.folders_of(table)}
         was_out, is_out = set(old.marked(WITHDRAWN)), set(new.marked(WITHDRAWN))
         is_explained = AUDIT_LOG in written or is_out > was_out or new.marks.get(CLUSTERED_VERSION) == new.version
         if was_out - is_out or (written and not is_explained):
