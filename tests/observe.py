@@ -34,3 +34,13 @@ def unreadable(uris: Iterable[str]) -> Iterator[None]:
     finally:
         for path, content in contents.items():
             path.write_bytes(content)
+
+
+@contextmanager
+def measuring_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds the bytes that each stage of the block wrote to a shuffle, once it has ended."""
+    context, sizes = spark.sparkContext, []
+    with counting_jobs(spark) as jobs:
+        yield sizes
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    sizes.extend(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
