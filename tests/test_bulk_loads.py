@@ -70,3 +70,26 @@ def test_new_orders_are_merged_and_numbered_without_a_shuffle(spark, store, by_f
         row["order_id"]: (row["product_name"], "2.00" if row["order_id"] == "K2" else "90.00") for row in rows[1:]
     }
     assert sum(shuffled) < ALL_NAMES / 2
+
+
+def wide_records():
+    """The same orders with the text of their names in cells that no summary needs."""
+    names = ((row["order_id"], row["product_name"]) for row in wide_rows())
+    return [
+        {"order_id": order_id, "city": name[:100], "customer_name": name[100:200], "state": name[200:]}
+        for order_id, name in names
+    ]
+
+
+def test_a_load_shuffles_only_the_records_that_have_copies(spark, store):
+    copies = [{"order_id": " K1 ", "quantity": "4"}, {"order_id": "K2", "region": "North"}]
+    records = materialize(feed(spark, *wide_records(), *copies, {"order_id": None}, {"order_id": "N/A"}))
+    with measuring_shuffles(spark) as shuffled:
+        result = load.load_feed(store, records)
+    assert values(result.snapshot.read(SALES).where("order_id IN ('K1', 'K2')"), "city", "quantity") == [("Albany", 4)]
+    assert values(result.snapshot.read(MONTHLY_SUMMARY), "order_count", "total_units") == [(COUNT - 1, 2 * COUNT)]
+    assert values(result.rejected_rows().orderBy("row_num"), "error") == [
+        f"Row {COUNT + 3}: unknown region 'North'",
+        f"Row {COUNT + 5}: missing required field 'order_id'",
+    ]
+    assert sum(shuffled) < ALL_NAMES / 2
