@@ -93,3 +93,19 @@ def test_a_load_shuffles_only_the_records_that_have_copies(spark, store):
         f"Row {COUNT + 5}: missing required field 'order_id'",
     ]
     assert sum(shuffled) < ALL_NAMES / 2
+
+
+def test_a_file_that_is_sent_again_has_its_text_shuffled_only_once(spark, store, tmp_path):
+    (drop := tmp_path / "drop").mkdir()
+    rows = wide_records()
+    (drop / "a.csv").write_text(csv_text({**rows[0], "region": "east"}, *rows[1:]))
+    assert load.load_csv_folder(store, str(drop)).rejected_rows().count() == 1
+    (drop / "a.csv").write_text(csv_text(*rows, {"order_id": "K2", "quantity": "4"}))
+    with Scratch(spark) as scratch:
+        delivery = csv_files.read_csv_folder(scratch, str(drop))
+        with measuring_shuffles(spark) as shuffled:
+            accepted = load.Load(store).commit_records(scratch, store.begin(), delivery.records, delivery.files)
+        assert accepted.count() == COUNT
+    assert values(store.read(MONTHLY_SUMMARY), "order_count", "total_revenue") == [(COUNT, f"{90 * COUNT + 90}.00")]
+    assert store.read(REJECTED_ROWS).count() == 0
+    assert sum(shuffled) < 2 * ALL_NAMES
