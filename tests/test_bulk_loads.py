@@ -109,3 +109,12 @@ def test_a_file_that_is_sent_again_has_its_text_shuffled_only_once(spark, store,
     assert values(store.read(MONTHLY_SUMMARY), "order_count", "total_revenue") == [(COUNT, f"{90 * COUNT + 90}.00")]
     assert store.read(REJECTED_ROWS).count() == 0
     assert sum(shuffled) < 2 * ALL_NAMES
+
+
+def test_a_repair_shuffles_only_the_orders_that_it_corrects(spark, store):
+    miscased = ({"order_id": f"K{number}", "region": "east", "quantity": "4"} for number in range(1, 251))
+    load.load_feed(store, feed(spark, *wide_records(), *({**row, "source_file": "b.csv"} for row in miscased)))
+    with measuring_shuffles(spark) as shuffled:
+        outcomes = repair_rejected(store)
+    assert values(outcomes, "outcome", "revenue") == [("updated", "180.00")] * 250
+    assert sum(shuffled) < ALL_NAMES / 2
