@@ -118,3 +118,16 @@ def test_a_repair_shuffles_only_the_orders_that_it_corrects(spark, store):
         outcomes = repair_rejected(store)
     assert values(outcomes, "outcome", "revenue") == [("updated", "180.00")] * 250
     assert sum(shuffled) < ALL_NAMES / 2
+
+
+def test_pending_files_are_loaded_without_shuffling_their_records(spark, store):
+    loaded = {"order_id": "K1", "source_file": "0.csv"}
+    load.load_feed(store, feed(spark, loaded))
+    records = materialize(feed(spark, loaded, *wide_records()))
+    with measuring_shuffles(spark) as shuffled:
+        load.load_feed(store, records, pending_only=True)
+    assert values(store.read(AUDIT_LOG).orderBy("id"), "source_file", "rows_loaded", "rows_inserted") == [
+        ("0.csv", 1, 1),
+        ("a.csv", COUNT, COUNT - 1),
+    ]
+    assert sum(shuffled) < ALL_NAMES / 2
