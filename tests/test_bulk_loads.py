@@ -99,7 +99,9 @@ def test_a_file_that_is_sent_again_has_its_text_shuffled_only_once(spark, store,
     (drop := tmp_path / "drop").mkdir()
     rows = wide_records()
     (drop / "a.csv").write_text(csv_text({**rows[0], "region": "east"}, *rows[1:]))
-    assert load.load_csv_folder(store, str(drop)).rejected_rows().count() == 1
+    with measuring_shuffles(spark) as shuffled:
+        first = load.load_csv_folder(store, str(drop))
+    assert first.rejected_rows().count() == 1 and sum(shuffled) < ALL_NAMES / 2
     (drop / "a.csv").write_text(csv_text(*rows, {"order_id": "K2", "quantity": "4"}))
     with Scratch(spark) as scratch:
         delivery = csv_files.read_csv_folder(scratch, str(drop))
@@ -111,6 +113,20 @@ def test_a_file_that_is_sent_again_has_its_text_shuffled_only_once(spark, store,
     assert sum(shuffled) < 2 * ALL_NAMES
 
 
+def test_a_withdrawal_shuffles_only_the_rows_of_its_own_orders(spark, store):
+    before = layout.store_orders(store, orders(spark, {"order_id": "A"}))
+    wrong = [{"order_id": name, "source_file": "b.csv", "revenue": "1.00"} for name in ("K1", "N")]
+    batches = materialize(staged(spark, *wide_records(), *wrong))
+    merge.merge_staged(store, batches, with_summaries=True)
+    with measuring_shuffles(spark) as shuffled:
+        outcomes = merge.withdraw_batch(store, batches, "b.csv", before)
+    assert sorted(values(outcomes, "order_id", "revenue", "action")) == [
+        ("K1", "90.00", "changed"),
+        ("N", None, "deleted"),
+    ]
+    assert max(shuffled) < ALL_NAMES / 2
+
+
 def test_a_repair_shuffles_only_the_orders_that_it_corrects(spark, store):
     miscased = ({"order_id": f"K{number}", "region": "east", "quantity": "4"} for number in range(1, 251))
     load.load_feed(store, feed(spark, *wide_records(), *({**row, "source_file": "b.csv"} for row in miscased)))
