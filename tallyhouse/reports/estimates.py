@@ -56,17 +56,18 @@ def heavy_hitters(orders: DataFrame, share: float = 0.005, lanes: int = SKETCH_L
     The sketch miscounts by less than a tenth of ``share``. Reporting from nine tenths therefore keeps
     every product that reaches the share, and none below eight tenths of it. The bound holds however sketches
     are merged, so they are merged in ``lanes`` first, and no task has to take all those of a large region.
+    With no more tasks than lanes there is nothing to merge in a lane, and that shuffle is left out.
     """
     reported, tracked = round(1.25 / share), round(50 / share)
-    sketches = aggregate(
-        orders.selectExpr("region", "product_name", f"spark_partition_id() % {int(lanes)} AS lane"),
-        ["region", "lane"],
-        orders=ORDERS,
-        sketch=f"approx_top_k_accumulate(product_name, {tracked})",
-    )
-    merged = aggregate(
-        sketches, ["region"], region_orders="sum(orders)", sketch=f"approx_top_k_combine(sketch, {tracked})"
-    )
+    names, sketch = orders.select("region", "product_name"), f"approx_top_k_accumulate(product_name, {tracked})"
+    if names.rdd.getNumPartitions() <= lanes:
+        merged = aggregate(names, ["region"], region_orders=ORDERS, sketch=sketch)
+    else:
+        in_lanes = with_sql(names, lane=f"spark_partition_id() % {int(lanes)}")
+        sketches = aggregate(in_lanes, ["region", "lane"], orders=ORDERS, sketch=sketch)
+        merged = aggregate(
+            sketches, ["region"], region_orders="sum(orders)", sketch=f"approx_top_k_combine(sketch, {tracked})"
+        )
     regions = with_sql(merged, frequent=f"approx_top_k_estimate(sketch, {reported})")
     products = regions.selectExpr("region", "inline(frequent) AS (product_name, estimated_orders)", "region_orders")
     return products.where(f"estimated_orders >= {0.9 * share} * region_orders")
