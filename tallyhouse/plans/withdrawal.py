@@ -49,7 +49,7 @@ def withdraw_csv_file(store: Store, folder: str, name: str, rules: Rules = STAND
         _require_name_order(loaded)
         manifest = scratch.materialize(csv_files.list_folder(scratch, folder).join(loaded, "source_file", "left_semi"))
         delivery = csv_files.read_manifest(scratch, folder, manifest)
-        staged = validation.accepted(screen_records(scratch, delivery.records, rules, delivery.files))
+        staged = validation.accepted(screen_records(scratch, delivery.records, rules, delivery.files, delivery.keys))
         _require_same_readings(loaded, delivery.files, staged)
         return withdraw_batch(store, staged, name, before)
 

@@ -147,3 +147,33 @@ def test_pending_files_are_loaded_without_shuffling_their_records(spark, store):
         ("a.csv", COUNT, COUNT - 1),
     ]
     assert sum(shuffled) < ALL_NAMES / 2
+
+
+@pytest.mark.parametrize("limit, passes", [(30_000, 1), (3000, 2)], ids=["bitmap fits", "bitmap too large"])
+def test_a_bulk_delivery_finds_its_copies_without_splitting_all_cells(
+    spark, store, tmp_path, configure, monkeypatch, limit, passes
+):
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    (drop := tmp_path / "drop").mkdir()
+    copies = [{"order_id": f" K{number} ", "quantity": "4"} for number in (1, 62, 63, 64)]
+    odd = [{"order_id": "K2", "segment": "Consumer,surplus"}, {"order_id": ""}, {"order_id": "N/A"}]
+    (drop / "a.csv").write_text(csv_text(*wide_records(), *copies, *odd))
+    (drop / "b.csv").write_text(csv_text({"order_id": "K1", "quantity": "6"}))
+    split, read = spark.sparkContext.accumulator(0), csv_files.Delivery.read
+
+    def count(batches):
+        for batch in batches:
+            split.add(batch.num_rows)
+            yield batch
+
+    def counted_read(delivery, columns):
+        rows = read(delivery, columns)
+        return rows.mapInArrow(count, rows.schema) if "city" in columns else rows
+
+    monkeypatch.setattr(csv_files.Delivery, "read", counted_read)
+    result = load.load_csv_folder(store, str(drop))
+    replaced = result.snapshot.read(SALES).where("quantity = 4").orderBy("order_id")
+    assert values(replaced, "order_id", "revenue") == [("K1", "270.00"), *((f"K{n}", "180.00") for n in (62, 63, 64))]
+    assert values(result.audit_rows().orderBy("id"), "rows_loaded", "rows_rejected") == [(COUNT, 2), (1, 0)]
+    assert values(result.rejected_rows().orderBy("row_num"), "row_num") == [COUNT + 6, COUNT + 8]
+    assert split.value == passes * (COUNT + 8)
