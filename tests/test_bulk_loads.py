@@ -177,3 +177,17 @@ def test_a_bulk_delivery_finds_its_copies_without_splitting_all_cells(
     assert values(result.audit_rows().orderBy("id"), "rows_loaded", "rows_rejected") == [(COUNT, 2), (1, 0)]
     assert values(result.rejected_rows().orderBy("row_num"), "row_num") == [COUNT + 6, COUNT + 8]
     assert split.value == passes * (COUNT + 8)
+
+
+def test_many_rejected_records_replace_earlier_ones_without_a_shuffle(spark, store):
+    load.load_feed(store, feed(spark, *({"source_file": name, "region": "Old"} for name in ("0.csv", "a.csv"))))
+    rows = [{**row, "region": "North"} for row in wide_records()]
+    records = materialize(feed(spark, *rows))
+    with measuring_shuffles(spark) as shuffled:
+        load.load_feed(store, records)
+    rejected = store.read(REJECTED_ROWS).orderBy("source_file", "row_num")
+    assert values(rejected, "source_file", "cells.region", "cells.city") == [
+        ("0.csv", "Old", "Albany"),
+        *(("a.csv", "North", row["city"]) for row in rows),
+    ]
+    assert sum(shuffled) < ALL_NAMES / 2
