@@ -5,11 +5,13 @@ from random import Random
 import pytest
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from tallyhouse.operators.summaries import customer_orders
 from tallyhouse.plans import layout, load, merge, setup
+from tallyhouse.plans.refresh import refresh_summaries
 from tallyhouse.plans.repair import repair_rejected
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.scratch import Scratch, materialize
-from tallyhouse.sources.tables import AUDIT_LOG, MONTHLY_SUMMARY, REJECTED_ROWS, SALES
+from tallyhouse.sources.tables import AUDIT_LOG, CUSTOMER_ORDERS, MONTHLY_SUMMARY, REJECTED_ROWS, SALES
 from tests.builders import csv_text, feed, orders, staged, values
 from tests.observe import measuring_shuffles
 
@@ -191,3 +193,18 @@ def test_many_rejected_records_replace_earlier_ones_without_a_shuffle(spark, sto
         *(("a.csv", "North", row["city"]) for row in rows),
     ]
     assert sum(shuffled) < ALL_NAMES / 2
+
+
+def test_building_the_summaries_shuffles_customers_only_for_their_stored_counts(spark, store):
+    customers = [{"customer_id": row["product_name"][:20]} for row in wide_rows()]
+    nameless = [{"customer_id": None}, {"customer_id": None, "region": "West"}]
+    table = layout.store_orders(store, orders(spark, *customers, customers[0], *nameless)).scan(SALES)
+    with measuring_shuffles(spark) as for_counts:
+        store.begin().replace(CUSTOMER_ORDERS, customer_orders(table))
+    with measuring_shuffles(spark) as shuffled:
+        summary = refresh_summaries(store).read(MONTHLY_SUMMARY)
+    assert values(summary.orderBy("region"), "order_count", "unique_customers", "total_revenue") == [
+        (COUNT + 2, COUNT, f"{90 * (COUNT + 2)}.00"),
+        (1, 0, "90.00"),
+    ]
+    assert sum(shuffled) < 1.1 * sum(for_counts)
