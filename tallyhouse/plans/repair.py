@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import aggregate, with_sql
 from tallyhouse.operators import cleaning, validation
+from tallyhouse.operators.joins import split_among
 from tallyhouse.operators.validation import STANDARD_RULES, Rules
-from tallyhouse.plans.merge import not_withdrawn, plan_merge, stored_among, write_changes
+from tallyhouse.plans.merge import is_bulk, not_withdrawn, packed, plan_merge, stored_among, write_changes
 from tallyhouse.plans.refresh import follow_orders
 from tallyhouse.schema import RECORD_KEY
 from tallyhouse.sources.scratch import Scratch, materialize
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import REJECTED_ROWS
 
+RECORD_HASH = f"xxhash64({', '.join(RECORD_KEY)})"
+
 
 def repair_rejected(store: Store, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Read the rejected records again, with labels in any case and the extra date formats of ``rules``.
@@ -40,10 +43,21 @@ def repair_rejected(store: Store, rules: Rules = STANDARD_RULES) -> DataFrame:
         applied = repaired.where("outcome != 'superseded'")
         if not applied.isEmpty():
             write_changes(draft, plan_merge(scratch, draft, validation.accepted(applied)), datetime.now(UTC))
-            draft.replace(REJECTED_ROWS, state.read(REJECTED_ROWS).join(applied, list(RECORD_KEY), "left_anti"))
+            _retire(draft, applied)
         follow_orders(draft)
         failing = with_sql(screened.where("error IS NOT NULL"), outcome="'rejected'")
         columns = (*RECORD_KEY, "order_id", "outcome")
         outcomes = materialize(repaired.select(*columns).union(failing.select(*columns)))
     stored = stored_among(draft.commit(), outcomes).select("order_id", "order_date", "ship_date", "region", "revenue")
     return outcomes.join(stored, "order_id", "left").select(*columns, *stored.columns[1:])
+
+
+def _retire(draft: Draft, applied: DataFrame) -> None:
+    """Take the applied records out of the rejected ones. Of a bulk, those that surely stay are not shuffled."""
+    rejected, unmoved = draft.base.read(REJECTED_ROWS), None
+    if is_bulk(rejected.sparkSession, count := rejected.count()):
+        stored, leaving = (with_sql(rows, record_hash=RECORD_HASH) for rows in (rejected, applied))
+        rejected, others = split_among(stored, leaving, "record_hash")
+        unmoved = packed(others, count)
+    remaining = rejected.join(applied, list(RECORD_KEY), "left_anti")
+    draft.append(REJECTED_ROWS, remaining, replacing=draft.base.folders_of(REJECTED_ROWS), unmoved=unmoved)

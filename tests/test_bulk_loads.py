@@ -208,3 +208,15 @@ def test_building_the_summaries_shuffles_customers_only_for_their_stored_counts(
         (1, 0, "90.00"),
     ]
     assert sum(shuffled) < 1.1 * sum(for_counts)
+
+
+def test_a_repair_does_not_shuffle_the_records_that_stay_rejected(spark, store):
+    rows = [{**row, "region": "North" if number % 100 else "east"} for number, row in enumerate(wide_records())]
+    load.load_feed(store, feed(spark, *rows))
+    with measuring_shuffles(spark) as shuffled:
+        outcomes = repair_rejected(store)
+    assert values(outcomes.orderBy("row_num"), "outcome") == (["inserted"] + ["rejected"] * 99) * (COUNT // 100)
+    assert values(store.read(REJECTED_ROWS).orderBy("row_num"), "cells.city") == [
+        row["city"] for row in rows if row["region"] == "North"
+    ]
+    assert sum(shuffled) < ALL_NAMES / 2
