@@ -220,3 +220,19 @@ def test_a_repair_does_not_shuffle_the_records_that_stay_rejected(spark, store):
         row["city"] for row in rows if row["region"] == "North"
     ]
     assert sum(shuffled) < ALL_NAMES / 2
+
+
+def test_a_small_pending_file_does_not_shuffle_the_adopted_table_that_it_corrects(spark, store, tmp_path):
+    rows = wide_records()
+    rows[0]["order_date"] = "2021-01-01"
+    orders(spark, *rows).write.parquet(str(tmp_path / "orders"))
+    setup.adopt(store, {SALES: str(tmp_path / "orders")})
+    records = feed(spark, *({"order_id": name, "quantity": "4"} for name in ("K1", "K2", "N")))
+    with measuring_shuffles(spark) as shuffled:
+        result = load.load_feed(store, records, pending_only=True)
+    assert values(result.audit_rows(), "rows_loaded", "rows_inserted") == [(3, 1)]
+    assert values(store.read(SALES).orderBy("id"), "city", "revenue") == [
+        *((row["city"], "180.00" if number < 2 else "90.00") for number, row in enumerate(rows)),
+        ("Albany", "180.00"),
+    ]
+    assert sum(shuffled) < ALL_NAMES / 2
